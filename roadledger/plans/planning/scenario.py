@@ -1,0 +1,82 @@
+"""What the real trips would look like if the planning assumptions held.
+
+The results have the shape of the operational tables and no personal data, so they also serve as a seeded
+stand-in for them when a warehouse is sized or a job is tried out.
+"""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from roadledger.functions.draws import Draws
+from roadledger.functions.temporal import add_seconds, timestamp_literal
+from roadledger.operators.allocation import repeat_rows
+from roadledger.plans.planning.assignments import HOURLY_WEIGHTS
+from roadledger.plans.planning.timetable import LATE_MINUTES, ON_TIME_MINUTES, allocate_load, due_time
+
+# Planning assumptions: ranges that values are drawn from evenly, weights, and probabilities.
+DURATION_OVER_ESTIMATE = (0.8, 1.3)
+LITERS_PER_KM = (0.08, 0.15)
+LOAD_OVER_CAPACITY = (0.4, 0.9)
+STOP_COUNT_WEIGHTS = {2: 0.1, 3: 0.2, 4: 0.4, 5: 0.2, 6: 0.1}
+ON_TIME_PROBABILITY = 0.9
+SIGNATURE_PROBABILITY = 0.95
+
+
+def projected_trips(trips: DataFrame, vehicles: DataFrame, routes: DataFrame, as_of: datetime, seed: int) -> DataFrame:
+    """Trips with their day, crew and route kept, and their hour, duration, fuel and load drawn.
+
+    A trip needs a departure, a known vehicle and a route with an estimate. Those that would not have arrived
+    before ``as_of`` are in progress.
+    """
+    draws = Draws(seed, "trip_id")
+    minute_of_day = draws.weighted("hour", dict(enumerate(HOURLY_WEIGHTS))) * 60 + draws.integer("minute", 0, 59)
+    midnight = F.col("departure_datetime").cast("date").cast("timestamp_ntz")
+    seconds = F.col("estimated_duration_hours") * 3600 * draws.uniform("duration", *DURATION_OVER_ESTIMATE)
+    arrival = add_seconds("departure_datetime", seconds.cast("bigint"))
+    arrived = arrival < timestamp_literal(as_of)
+    fuel = F.col("distance_km") * draws.uniform("fuel", *LITERS_PER_KM)
+    load = F.col("capacity_kg") * draws.uniform("load", *LOAD_OVER_CAPACITY)
+    return (
+        trips.where(F.col("departure_datetime").isNotNull())
+        .join(routes.where(F.col("estimated_duration_hours") > 0), "route_id")
+        .join(vehicles.select("vehicle_id", "capacity_kg"), "vehicle_id")
+        .withColumn("departure_datetime", add_seconds(midnight, minute_of_day * 60))
+        .select(
+            "trip_id",
+            "vehicle_id",
+            "driver_id",
+            "route_id",
+            "departure_datetime",
+            F.when(arrived, arrival).alias("arrival_datetime"),
+            fuel.cast("decimal(10,2)").alias("fuel_consumed_liters"),
+            load.cast("decimal(10,2)").alias("total_weight_kg"),
+            F.when(arrived, "completed").otherwise("in_progress").alias("status"),
+        )
+    )
+
+
+def projected_stops(trips: DataFrame, seed: int) -> DataFrame:
+    """Two to six evenly spaced stops for each loaded trip, with a random part of the load and an outcome."""
+    sized = trips.withColumn("stops", Draws(seed, "trip_id").weighted("stops", STOP_COUNT_WEIGHTS))
+    stops = repeat_rows(sized, "trip_id", "stops", "number").withColumn("stop_index", (F.col("number") - 1).cast("int"))
+
+    draws = Draws(seed, "trip_id", "stop_index")
+    delay = F.when(draws.chance("punctual", ON_TIME_PROBABILITY), draws.integer("delay", *ON_TIME_MINUTES)).otherwise(
+        draws.integer("delay", *LATE_MINUTES)
+    )
+    finished = F.col("arrival_datetime").isNotNull()
+    return (
+        allocate_load(stops, trips, draws.exponential("weight").cast("decimal(10,8)"))
+        .withColumn("scheduled_datetime", due_time())
+        .select(
+            "trip_id",
+            "stop_index",
+            F.col("allocated_kg").alias("package_weight_kg"),
+            "scheduled_datetime",
+            F.when(finished, add_seconds("scheduled_datetime", delay * 60)).alias("delivered_datetime"),
+            F.when(finished, "delivered").otherwise("pending").alias("delivery_status"),
+            (finished & draws.chance("signature", SIGNATURE_PROBABILITY)).alias("recipient_signature"),
+        )
+    )
