@@ -39,7 +39,8 @@ def whole_seconds_between(start: ColumnLike, end: ColumnLike) -> Column:
 
 def minutes_between(start: ColumnLike, end: ColumnLike) -> Column:
     """Unrounded minutes, as a double."""
-    return seconds_between(start, end).cast("double") / 60
+    microseconds = F.call_function("div", column(end) - column(start), interval(timedelta(microseconds=1)))
+    return microseconds / 60_000_000
 
 
 def add_seconds(moment: ColumnLike, seconds: Column) -> Column:

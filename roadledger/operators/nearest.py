@@ -1,49 +1,70 @@
 """Distance from each point to the nearest of its key's sites."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.functions.geo import KM_PER_DEGREE, is_finite_point, planar_km
 
-CELL_DEGREES = 0.05
 
-# Any site this close lies in a cell next to the point's own; the margin absorbs rounding at cell borders.
-_CERTAIN_KM = 0.99 * CELL_DEGREES * KM_PER_DEGREE
+class SiteIndex:
+    """Lists of sites, one per ``key``, laid on a grid whose cells are a little wider than ``near_km``.
 
+    Any site within ``near_km`` of a point lies in the point's cell or one next to it. Such a point is therefore
+    compared with a handful of sites, and only the others with their key's whole list.
+    """
 
-def with_nearest_km(rows: DataFrame, site_lists: DataFrame, key: str, point: str, sites: str, name: str) -> DataFrame:
-    """Add the exact distance from ``point`` to the nearest in its key's list of finite ``sites``.
+    def __init__(self, site_lists: DataFrame, key: str, sites: str, near_km: float):
+        self.key = key
+        self.near_km = near_km
+        is_sound = F.forall(sites, is_finite_point)
+        around = F.expr("explode(array(-1, 0, 1))")
+        self._cells = (
+            site_lists.where(is_sound)
+            .select(F.col(key).alias("_cell_key"), F.explode(sites).alias("_near"))
+            .withColumn("_row", around)
+            .withColumn("_column", around)
+            .withColumn("_row", F.col("_row") + self._cell("_near.lat"))
+            .withColumn("_column", F.col("_column") + self._cell("_near.lon"))
+        )
+        self._whole_lists = site_lists.select(
+            F.col(key).alias("_unsettled"),
+            F.when(F.array_size(sites) > 0, float("nan")).otherwise(float("inf")).alias("_unmeasurable"),
+            F.when(is_sound, F.col(sites)).alias("_far"),
+        ).withColumn("_far", F.explode_outer("_far"))
 
-    The distance is null without a finite point or a site. Sites are indexed on a grid, so a point near one
-    is compared with a handful; only the others are compared with the whole list. ``rows`` may be a stream.
-    """
-    around = F.expr("explode(array(-1, 0, 1))")
-    index = (
-        site_lists.select(key, F.explode(sites).alias("_site"))
-        .withColumn("_north", around)
-        .withColumn("_east", around)
-        .groupBy(
-            key,
-            (_cell("_site.lat") + F.col("_north")).alias("_row"),
-            (_cell("_site.lon") + F.col("_east")).alias("_column"),
+    def distances(self, rows: DataFrame, point: str, kept: Sequence[str], name: str) -> DataFrame:
+        """The distinct ``kept`` columns, which must identify a point, with its exact distance as ``name``.
+
+        It is null for an unknown key, infinite for a null or empty list, and otherwise NaN if the point or any
+        site of the list lacks a finite coordinate.
+        """
+        matched = rows.join(self._cells, self._is_near(point), "left")
+        return self._least(matched.withColumn("_near_km", planar_km("_near", point)), point, kept, name)
+
+    def distances_if_far(self, rows: DataFrame, point: str, kept: Sequence[str], name: str) -> DataFrame:
+        """Like ``distances``, but points within ``near_km`` of a site are left out before any shuffle."""
+        unmatched = rows.join(self._cells, self._is_near(point), "left_anti")
+        return self._least(unmatched.withColumn("_near_km", F.lit(None)), point, kept, name)
+
+    def _least(self, rows: DataFrame, point: str, kept: Sequence[str], name: str) -> DataFrame:
+        far_km = F.when(is_finite_point(point), planar_km("_far", point))
+        return (
+            rows.withColumn("_unsettled", F.when(F.isnull("_near_km"), F.col(self.key)))
+            .join(self._whole_lists, "_unsettled", "left")
+            .groupBy(*kept)
+            .agg(F.min(F.coalesce("_near_km", far_km, "_unmeasurable")).alias(name))
         )
-        .agg(F.collect_list("_site").alias("_nearby"))
-    )
-
-    def nearest(candidates: str) -> Column:
-        return F.array_min(F.transform(candidates, lambda site: planar_km(site, point)))
-
-    settled = F.coalesce(F.col("_near_km") <= _CERTAIN_KM, ~is_finite_point(point))
-    whole_lists = site_lists.select(F.col(key).alias("_unsettled"), F.col(sites).alias("_all_sites"))
-    return (
-        rows.withColumns({"_row": _cell(f"{point}.lat"), "_column": _cell(f"{point}.lon")})
-        .join(index, [key, "_row", "_column"], "left")
-        .select(*rows.columns, nearest("_nearby").alias("_near_km"))
-        .withColumn("_unsettled", F.when(~settled, F.col(key)))
-        .join(whole_lists, "_unsettled", "left")
-        .select(*rows.columns, F.coalesce(nearest("_all_sites"), "_near_km").alias(name))
-    )
-
-
-def _cell(degrees: str) -> Column:
-    return F.rint(F.col(degrees) / CELL_DEGREES)
+
+    def _is_near(self, point: str) -> list[Column]:
+        return [
+            F.col(self.key) == F.col("_cell_key"),
+            self._cell(f"{point}.lat") == F.col("_row"),
+            self._cell(f"{point}.lon") == F.col("_column"),
+            planar_km("_near", point) <= self.near_km,
+        ]
+
+    def _cell(self, degrees: str) -> Column:
+        # The margin absorbs rounding at cell borders. Cell numbers stay doubles so that none can overflow.
+        return F.rint(F.col(degrees) / ((self.near_km + 0.01) / KM_PER_DEGREE))

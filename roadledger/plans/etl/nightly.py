@@ -1,7 +1,7 @@
 """The nightly job: add new delivery facts, the dimension members they use, and one row of control totals.
 
 A run is one batch of the warehouse store, so it becomes visible as a whole or not at all. A run that stopped
-is simply started again; a run that finished is recognised by its batch id and not repeated.
+is simply started again; a run that finished is recognised by its run time and not repeated.
 """
 
 import logging
@@ -30,6 +30,7 @@ from roadledger.sources.tables import Source, read_tables
 
 logger = logging.getLogger(__name__)
 
+JOB = "nightly_load"
 LOAD_ERRORS = "fact_load_errors"
 QUARANTINE = "rejected_deliveries"
 
@@ -80,11 +81,11 @@ def run_nightly_load(
     the median is taken over everything the run sees, and stored facts keep their flag. Without
     ``skip_stored`` the facts are appended blindly, which saves a join when the source holds only new rows.
     """
-    store, batch_id = Store(spark, warehouse), epoch_seconds(run_time)
-    if batch_id not in store.batches():
-        with store.begin(batch_id) as batch:
+    store = Store(spark, warehouse)
+    if not store.snapshot().has_run(JOB, run_time):
+        with store.begin(JOB, run_time) as batch:
             stage_load(batch, source, run_time, arrived_before, policy, skip_stored)
-    control = store.read(model.CONTROL).where(F.col("batch_id") == batch_id)
+    control = store.read(model.CONTROL).where((F.col("batch_id") == epoch_seconds(run_time)) & (F.col("job") == JOB))
     report = LoadReport(*control.select(*(counter.name for counter in fields(LoadReport))).collect()[0])
     logger.info("nightly load finished: %s", report)
     return report
@@ -124,7 +125,7 @@ def stage_load(
         "records_loaded": done["facts"].count(model.FACT),
         "errors": batch.count(LOAD_ERRORS),
     }
-    append_control_totals(batch, run_time, counters)
+    append_control_totals(batch, JOB, run_time, counters)
 
 
 def nightly_facts(valid: DataFrame, limit: float | None, run_time: datetime) -> DataFrame:
@@ -178,9 +179,9 @@ def fact_totals(fact: DataFrame) -> DataFrame:
     )
 
 
-def append_control_totals(batch: Batch, run_time: datetime, counters: dict[str, int]) -> None:
+def append_control_totals(batch: Batch, job: str, run_time: datetime, counters: dict[str, int]) -> None:
     """Record the batch with its counters and the totals of the stored facts, its own included."""
-    known = {name: F.lit(value) for name, value in {"batch_id": batch.batch_id, **counters}.items()}
+    known = {name: F.lit(value) for name, value in {"batch_id": epoch_seconds(run_time), "job": job, **counters}.items()}
     known["extraction_date"] = timestamp_literal(run_time)
     batch.append(model.CONTROL, model.shaped(fact_totals(batch.read(model.FACT)), model.CONTROL, known))
 

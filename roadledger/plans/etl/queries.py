@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.defaults import AUDIT_TIME, AUDITED_MOMENTS, FIRST_RUN, RECENT_RUNS, RUN_TIME
-from roadledger.functions.temporal import epoch_seconds
 from roadledger.plans.etl import nightly, staging
 from roadledger.plans.etl.on_time import policy_split
 from roadledger.plans.etl.transform import costed_deliveries, valid_trips
@@ -50,7 +49,7 @@ def incremental_fact_load(spark: SparkSession, source: Source) -> DataFrame:
     store = Store(spark, scratch_path(spark, "warehouse"))
     first, interrupted, last = RECENT_RUNS
     _replay(store, source, first)
-    nightly.stage_load(store.begin(epoch_seconds(interrupted)), source, interrupted, arrived_before=interrupted)
+    nightly.stage_load(store.begin(nightly.JOB, interrupted), source, interrupted, arrived_before=interrupted)
     _replay(store, source, interrupted, last)
     return store.read(model.FACT).select(
         "delivery_id",
@@ -66,7 +65,7 @@ def etl_control_totals(spark: SparkSession, source: Source) -> DataFrame:
     """Replay four loads and return their audit trail: counters and running totals."""
     store = Store(spark, scratch_path(spark, "warehouse"))
     _replay(store, source, FIRST_RUN, *RECENT_RUNS)
-    return store.read(model.CONTROL).drop("records_on_time", "records_delayed").orderBy("batch_id")
+    return store.read(model.CONTROL).drop("job", "records_on_time", "records_delayed").orderBy("batch_id")
 
 
 def fact_time_travel(spark: SparkSession, source: Source) -> DataFrame:

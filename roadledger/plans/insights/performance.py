@@ -5,13 +5,11 @@ from pyspark.sql import functions as F
 
 from roadledger.functions.numeric import ratio
 from roadledger.functions.temporal import minutes_between, month_number, month_start, seconds_between
+from roadledger.operators.joins import spread_join
 from roadledger.operators.percentiles import exact_percentiles
-from roadledger.plans.etl.transform import valid_deliveries
+from roadledger.plans.etl.transform import valid_trips
 from roadledger.plans.reports.demand import is_late
 
-# Estimated quantiles are off by at most one part in this many of the rows.
-QUANTILE_ACCURACY = 2000
-
 
 def route_durations(routes: DataFrame, trips: DataFrame) -> DataFrame:
     """Each route's real travel times beside its estimate, over trips that took any time."""
@@ -20,7 +18,7 @@ def route_durations(routes: DataFrame, trips: DataFrame) -> DataFrame:
     hours = F.when(F.col("estimated_duration_hours") > 0, F.col("estimated_duration_hours"))
     overrun = seconds_between(*times) - hours * 3600
     totals = (
-        timed.join(routes, "route_id")
+        spread_join(timed, routes, "route_id")
         .withColumn("delay_minutes", F.when(overrun > 0, overrun.cast("double") / 60).when(overrun <= 0, 0.0))
         .groupBy("route_id", (hours * 60).cast("double").alias("estimated_minutes"))
         .agg(
@@ -62,20 +60,18 @@ def monthly_scorecard(drivers: DataFrame, trips: DataFrame, routes: DataFrame, d
 
 
 def delivery_time_quantiles(deliveries: DataFrame, trips: DataFrame) -> DataFrame:
-    """Estimated median and slow tail of delivery times per arrival month and overall, from mergeable sketches."""
+    """The median and the slow tail of delivery times, per arrival month and overall.
+
+    All deliveries of a trip take the same time, to a hundredth of a minute. A histogram of trips weighted by
+    their deliveries is therefore a summary that stops growing with the data. It costs less than feeding each
+    delivery to a sketch, and has no error.
+    """
     quantiles = {"p50_minutes": 0.5, "p90_minutes": 0.9, "p99_minutes": 0.99}
-    minutes = F.col("delivery_time_minutes").cast("double")
-    return (
-        valid_deliveries(deliveries, trips)
-        .select(month_start("arrival_datetime").alias("month"), minutes.alias("minutes"))
-        .rollup("month")
-        .agg(
-            F.count("*").alias("deliveries"),
-            F.percentile_approx("minutes", list(quantiles.values()), QUANTILE_ACCURACY).alias("estimates"),
-        )
-        .select(
-            F.coalesce(F.date_format("month", "yyyy-MM"), F.lit("all")).alias("period"),
-            "deliveries",
-            *(F.col("estimates")[place].alias(name) for place, name in enumerate(quantiles)),
-        )
+    durations = (
+        valid_trips(deliveries, trips)
+        .groupBy(month_start("arrival_datetime").alias("month"), "delivery_time_minutes")
+        .agg(F.sum("deliveries").alias("deliveries"))
+        .withColumn("period", F.explode(F.array(F.date_format("month", "yyyy-MM"), F.lit("all"))))
     )
+    estimates = exact_percentiles(durations, ["period"], "delivery_time_minutes", quantiles, weight="deliveries")
+    return estimates.withColumnRenamed("count", "deliveries")

@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadledger.functions.geo import has_fix, planar_km
-from roadledger.operators.nearest import with_nearest_km
-from roadledger.plans.telemetry.deviation import THRESHOLD_KM, sound_waypoints
+from roadledger.functions.geo import has_fix, is_finite_point, planar_km
+from roadledger.plans.telemetry.deviation import THRESHOLD_KM, waypoint_index
 from roadledger.plans.telemetry.eta import is_given
 
 SPACING_KM = 4.0
@@ -64,10 +63,11 @@ def propose_waypoints(pings: DataFrame, routes_waypoints: DataFrame) -> DataFram
     raises false alerts, it is 'sparse' if it has gaps that explain this, 'outdated' if enough journeys agree,
     and 'unconfirmed' otherwise. Else it is 'current'. The first three are ``proposed`` for replacement.
     """
-    stored = sound_waypoints(routes_waypoints)
+    stored = routes_waypoints.where((F.array_size("waypoints") > 0) & F.forall("waypoints", is_finite_point))
     legs = F.transform("waypoints", lambda point, index: planar_km(point, F.get("waypoints", index + 1)))
     gaps = stored.select("route_id", F.array_max(legs).alias("widest_gap_km"))
-    measured = with_nearest_km(learn_corridors(pings), stored, "route_id", "point", "waypoints", "stored_distance_km")
+    learned = learn_corridors(pings)
+    measured = waypoint_index(stored).distances(learned, "point", learned.columns, "stored_distance_km")
 
     def misses_much(missed: Column) -> Column:
         return F.avg(missed.cast("int")).over(Window.partitionBy("route_id")) > TOLERATED_SHARE

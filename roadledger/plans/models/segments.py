@@ -71,8 +71,8 @@ def _centres(customers: DataFrame, features: list[Column], count: int, seed: int
         .persist()
     )
     try:
-        if not grid.count():
-            return [[0.0] * len(features)]
+        if grid.count() <= count:
+            return [point.tolist() for point, _ in grid.collect()] or [[0.0] * len(features)]
         runs = {
             str(start): partial(KMeans(k=count, weightCol="count", seed=seed + start, maxIter=100, tol=0.02).fit, grid)
             for start in range(STARTS)

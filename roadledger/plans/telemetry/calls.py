@@ -17,6 +17,7 @@ from roadledger.functions.payloads import (
 )
 from roadledger.functions.temporal import interval, timestamp_literal
 from roadledger.operators.intervals import count_followers
+from roadledger.operators.joins import spread_join
 from roadledger.plans.telemetry.deviation import check_deviation
 from roadledger.plans.telemetry.eta import is_usable_position, with_estimate
 
@@ -72,7 +73,7 @@ def verify_deliveries(events: DataFrame, deliveries_status: DataFrame) -> DataFr
         .when(F.col("_stored"), "ok")
         .otherwise("not_found")
     )
-    return requests.join(deliveries_status.withColumn("_stored", F.lit(True)), "delivery_id", "left").select(
+    return spread_join(requests, deliveries_status.withColumn("_stored", F.lit(True)), "delivery_id", "left").select(
         "event_id",
         "event_time",
         outcome.alias("outcome"),
@@ -108,7 +109,7 @@ def answer_eta_calls(events: DataFrame) -> DataFrame:
 
 
 def answer_deviation_calls(events: DataFrame, routes_waypoints: DataFrame) -> DataFrame:
-    """Answer each deviation call with the distance from the route."""
+    """Answer each deviation call, once, with the distance from the route."""
     requests = parsed_calls(events, "deviation").select(
         "event_id",
         *(as_integer(_sent(name)).alias(name) for name in ("vehicle_id", "driver_id", "route_id")),
@@ -117,15 +118,8 @@ def answer_deviation_calls(events: DataFrame, routes_waypoints: DataFrame) -> Da
     )
     # A field that was sent but could not be read looks missing to the route check.
     outcome = F.when(F.col("_incomplete"), "invalid").when(F.col("outcome") == "invalid", "error")
-    return check_deviation(requests, routes_waypoints).select(
-        "event_id",
-        "vehicle_id",
-        "driver_id",
-        "route_id",
-        outcome.otherwise(F.col("outcome")).alias("outcome"),
-        "deviation_km",
-        "is_deviated",
-    )
+    checked = check_deviation(requests, routes_waypoints, "vehicle_id", "driver_id", "route_id", "_incomplete")
+    return checked.withColumn("outcome", outcome.otherwise(F.col("outcome"))).drop("_incomplete")
 
 
 def _about_deliveries(events: DataFrame, *kinds: str) -> DataFrame:

@@ -1,10 +1,13 @@
-"""How far vehicles are from their routes. Distance is to the nearest waypoint, not to the line between two."""
+"""How far vehicles are from their routes. Distance is to the nearest waypoint, not to the line between two.
+
+A route without waypoints is infinitely far away, so that its pings raise alerts until someone maps it.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.functions.geo import is_blank_point, is_finite_point
-from roadledger.operators.nearest import with_nearest_km
+from roadledger.functions.geo import is_blank_point
+from roadledger.operators.nearest import SiteIndex
 from roadledger.plans.telemetry.eta import is_given
 
 THRESHOLD_KM = 5.0
@@ -13,61 +16,53 @@ ALERT_TYPE = "ROUTE_DEVIATION"
 PING_COLUMNS = ("event_id", "event_time", "vehicle_id", "driver_id", "route_id", "current_location")
 
 
-def has_waypoints() -> Column:
-    return F.coalesce(F.array_size("waypoints") > 0, F.lit(False))
-
+def waypoint_index(routes_waypoints: DataFrame, near_km: float = THRESHOLD_KM) -> SiteIndex:
+    return SiteIndex(routes_waypoints, "route_id", "waypoints", near_km)
 
-def sound_waypoints(routes_waypoints: DataFrame) -> DataFrame:
-    """The routes whose list is not empty and holds only finite points."""
-    return routes_waypoints.where(has_waypoints() & F.forall("waypoints", is_finite_point))
 
+def _is_complete() -> Column:
+    return is_given("vehicle_id") & is_given("route_id") & ~is_blank_point("current_location")
 
-def check_deviation(pings: DataFrame, routes_waypoints: DataFrame, threshold_km: float = THRESHOLD_KM) -> DataFrame:
-    """Every ping with its outcome and, if that is 'ok', ``is_deviated`` and its distance from the route.
 
-    ``exact_km`` is unrounded and ``deviation_km`` rounded. A route without waypoints is infinitely far away,
-    so that its pings raise alerts until someone maps it.
-    """
-    routes = routes_waypoints.select("route_id", has_waypoints().alias("_mapped"))
-    sound = sound_waypoints(routes_waypoints)
-    measured = with_nearest_km(pings, sound, "route_id", "current_location", "waypoints", "_nearest_km")
+def check_deviation(
+    pings: DataFrame, routes_waypoints: DataFrame, *kept: str, threshold_km: float = THRESHOLD_KM
+) -> DataFrame:
+    """One row per ``event_id`` with the ``kept`` columns, its outcome and, if that is 'ok', its deviation."""
+    measured = waypoint_index(routes_waypoints).distances(
+        pings.withColumn("_complete", _is_complete()), "current_location", ["event_id", *kept, "_complete"], "_km"
+    )
     outcome = (
-        F.when(~is_given("vehicle_id") | ~is_given("route_id") | is_blank_point("current_location"), "invalid")
-        .when(F.col("_mapped").isNull(), "not_found")
-        .when(F.col("_mapped") & F.col("_nearest_km").isNull(), "error")
+        F.when(~F.col("_complete"), "invalid")
+        .when(F.isnull("_km"), "not_found")
+        .when(F.isnan("_km"), "error")
         .otherwise("ok")
     )
-    return (
-        measured.join(routes, "route_id", "left")
-        .withColumn("outcome", outcome)
-        .withColumn("exact_km", F.when(F.col("outcome") == "ok", F.coalesce("_nearest_km", F.lit(float("inf")))))
-        .select(
-            *pings.columns,
-            "outcome",
-            "exact_km",
-            F.bround("exact_km", 2).alias("deviation_km"),
-            (F.col("exact_km") > threshold_km).alias("is_deviated"),
-        )
+    km = F.when(F.col("outcome") == "ok", F.col("_km"))
+    return measured.withColumn("outcome", outcome).select(
+        "event_id", *kept, "outcome", F.bround(km, 2).alias("deviation_km"), (km > threshold_km).alias("is_deviated")
     )
 
 
+def deviating_pings(pings: DataFrame, routes_waypoints: DataFrame, threshold_km: float = THRESHOLD_KM) -> DataFrame:
+    """The distinct pings more than ``threshold_km`` from their route, with the unrounded ``exact_km``."""
+    index = waypoint_index(routes_waypoints, threshold_km)
+    far = index.distances_if_far(pings.where(_is_complete()), "current_location", PING_COLUMNS, "exact_km")
+    return far.where(F.isnotnull("exact_km") & ~F.isnan("exact_km"))
+
+
 def deviation_alerts(pings: DataFrame, routes_waypoints: DataFrame, threshold_km: float = THRESHOLD_KM) -> DataFrame:
     """One alert per deviating ping. Its id comes from the event's, so a replay raises the same alert."""
-    return (
-        check_deviation(pings, routes_waypoints, threshold_km)
-        .where("is_deviated")
-        .select(
-            "event_id",
-            F.concat(F.lit("DEV-"), F.col("event_id").cast("string")).alias("alert_id"),
-            "vehicle_id",
-            "driver_id",
-            "route_id",
-            "deviation_km",
-            "current_location.lat",
-            "current_location.lon",
-            "event_time",
-            F.lit(ALERT_TYPE).alias("alert_type"),
-        )
+    return deviating_pings(pings, routes_waypoints, threshold_km).select(
+        "event_id",
+        F.concat(F.lit("DEV-"), F.col("event_id").cast("string")).alias("alert_id"),
+        "vehicle_id",
+        "driver_id",
+        "route_id",
+        F.bround("exact_km", 2).alias("deviation_km"),
+        "current_location.lat",
+        "current_location.lon",
+        "event_time",
+        F.lit(ALERT_TYPE).alias("alert_type"),
     )
 
 

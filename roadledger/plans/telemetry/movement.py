@@ -9,7 +9,7 @@ from roadledger.functions.geo import has_fix, planar_km
 from roadledger.functions.temporal import interval
 from roadledger.operators.ordered import latest, scan
 from roadledger.operators.sessions import sessionize
-from roadledger.plans.telemetry.deviation import check_deviation, has_waypoints
+from roadledger.plans.telemetry.deviation import deviating_pings
 from roadledger.plans.telemetry.eta import EVENT_ORDER, is_given
 
 EPISODE_GAP = timedelta(minutes=10)
@@ -17,9 +17,9 @@ SESSION_GAP = timedelta(minutes=30)
 
 
 def off_route_pings(pings: DataFrame, routes_waypoints: DataFrame) -> DataFrame:
-    """The pings that deviate from a mapped route."""
-    checked = check_deviation(pings, routes_waypoints.where(has_waypoints()))
-    return checked.where("is_deviated").select("event_id", "event_time", "vehicle_id", "route_id", "exact_km")
+    """The distinct pings that deviate from a mapped route."""
+    mapped = routes_waypoints.where(F.array_size("waypoints") > 0)
+    return deviating_pings(pings, mapped).drop("driver_id", "current_location")
 
 
 def deviation_episodes(off_route: DataFrame, gap: timedelta = EPISODE_GAP) -> DataFrame:

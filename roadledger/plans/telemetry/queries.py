@@ -19,7 +19,7 @@ def app_eta_responses(spark: SparkSession, source: Source) -> DataFrame:
 
 def app_deviation_responses(spark: SparkSession, source: Source) -> DataFrame:
     """The answer to each of the app's calls for a route check."""
-    return calls.answer_deviation_calls(*read_tables(spark, source, "app_events", "routes_waypoints")).distinct()
+    return calls.answer_deviation_calls(*read_tables(spark, source, "app_events", "routes_waypoints"))
 
 
 def ping_eta_estimates(spark: SparkSession, source: Source) -> DataFrame:
@@ -32,8 +32,8 @@ def ping_eta_estimates(spark: SparkSession, source: Source) -> DataFrame:
 
 def route_deviation_check(spark: SparkSession, source: Source) -> DataFrame:
     """Each ping's distance from its route, or why there is none."""
-    checked = deviation.check_deviation(*read_tables(spark, source, "gps_pings", "routes_waypoints"))
-    return checked.select("event_id", "vehicle_id", "route_id", "outcome", "deviation_km", "is_deviated").distinct()
+    pings, routes_waypoints = read_tables(spark, source, "gps_pings", "routes_waypoints")
+    return deviation.check_deviation(pings, routes_waypoints, "vehicle_id", "route_id")
 
 
 def eta_accuracy_backtest(spark: SparkSession, source: Source) -> DataFrame:

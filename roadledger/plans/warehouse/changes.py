@@ -6,17 +6,19 @@ only on which updates have been seen: not on their order, on repeats or on how t
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadledger.functions.temporal import epoch_seconds, timestamp_literal
+from roadledger.functions.temporal import timestamp_literal
 from roadledger.operators.joins import as_of_join
 from roadledger.operators.keys import SurrogateKeys
 from roadledger.operators.versions import BEGINNING, compare_states, merge_newest, version_history
 from roadledger.plans.etl.transform import has_valid_times, valid_deliveries
 from roadledger.sources.scratch import materialize, scratch_scope
-from roadledger.sources.store import Batch, Store
+from roadledger.sources.store import Batch, Snapshot, Store
+from roadledger.sources.tables import Source, read_tables
 
+JOB = "fleet_update_merge"
 VEHICLES = "vehicle_master"
 DRIVER_RECORDS = "driver_records"
 DRIVER_HISTORY = "driver_history"
@@ -53,35 +55,38 @@ def _initial_records(table: DataFrame) -> DataFrame:
     return table.withColumns({"effective_date": F.lit(None).cast("date"), "update_id": F.lit(None).cast("bigint")})
 
 
-def _begin(store: Store, merged_at: datetime | None) -> Batch:
-    return store.begin(None if merged_at is None else epoch_seconds(merged_at))
-
-
-def _is_merged(store: Store, merged_at: datetime | None) -> bool:
-    return merged_at is not None and epoch_seconds(merged_at) in store.batches()
+def merge_fleet_updates(
+    spark: SparkSession, source: Source, warehouse: str, run_time: datetime, received_since: datetime | None = None
+) -> Snapshot:
+    """Merge the updates received before ``run_time``. The first run starts from the operational tables."""
+    store = Store(spark, warehouse)
+    if (stored := store.snapshot()).has_run(JOB, run_time):
+        return stored
+    vehicles, drivers, updates = read_tables(spark, source, "vehicles", "drivers", "fleet_updates")
+    updates = received(updates, received_since, run_time)
+    with store.begin(JOB, run_time) as batch:
+        start_vehicles(batch, vehicles)
+        merge_vehicles(batch, updates)
+        start_drivers(batch, drivers)
+        merge_drivers(batch, updates)
+    return batch
 
 
 def _keyed_vehicles(records: DataFrame) -> DataFrame:
     return records.withColumn("vehicle_key", F.col("vehicle_id"))
 
 
-def start_vehicles(store: Store, vehicles: DataFrame) -> None:
+def start_vehicles(batch: Batch, vehicles: DataFrame) -> None:
     """Write the initial vehicle dimension unless the store has one."""
-    if VEHICLES not in store.snapshot():
-        store.publish(VEHICLES, _keyed_vehicles(_initial_records(vehicles)))
+    if VEHICLES not in batch:
+        batch.replace(VEHICLES, _keyed_vehicles(_initial_records(vehicles)))
 
 
-def merge_vehicles(store: Store, updates: DataFrame, merged_at: datetime | None = None) -> None:
-    """Give each vehicle the whole record with the latest effective date, then the greatest update id.
-
-    With ``merged_at`` the merge is dated for time travel, and is not repeated once it has finished.
-    """
-    if _is_merged(store, merged_at):
-        return
+def merge_vehicles(batch: Batch, updates: DataFrame) -> None:
+    """Give each vehicle the whole record with the latest effective date, then the greatest update id."""
     records = _keyed_vehicles(_update_records(updates, "vehicle"))
-    with _begin(store, merged_at) as batch:
-        merged = merge_newest(batch.read(VEHICLES), records, ["vehicle_id"], ["effective_date", "update_id"])
-        batch.replace(VEHICLES, merged)
+    merged = merge_newest(batch.read(VEHICLES), records, ["vehicle_id"], ["effective_date", "update_id"])
+    batch.replace(VEHICLES, merged)
 
 
 def vehicle_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -112,27 +117,24 @@ def driver_history(drivers: DataFrame, updates: DataFrame) -> DataFrame:
     return _keyed_versions(materialize(versions, "versions"))
 
 
-def start_drivers(store: Store, drivers: DataFrame) -> None:
+def start_drivers(batch: Batch, drivers: DataFrame) -> None:
     """Write one open version per driver unless the store has a history."""
-    if DRIVER_HISTORY not in store.snapshot():
+    if DRIVER_HISTORY not in batch:
         records = _initial_records(drivers)
-        with scratch_scope(store.spark), store.begin() as batch:
-            batch.replace_all({DRIVER_RECORDS: records, DRIVER_HISTORY: _keyed_versions(_versions(records))})
+        batch.replace_all({DRIVER_RECORDS: records, DRIVER_HISTORY: _keyed_versions(_versions(records))})
 
 
-def merge_drivers(store: Store, updates: DataFrame, merged_at: datetime | None = None) -> None:
+def merge_drivers(batch: Batch, updates: DataFrame) -> None:
     """Fit updates, backdated ones too, into the stored history. Only updated drivers are versioned anew.
 
     The winning record of every day is stored beside the versions: one that changes nothing today starts to
     matter when a backdated change is slipped in before it.
     """
-    if _is_merged(store, merged_at):
-        return
     updated = _driver_updates(updates).select("driver_id").distinct()
-    with scratch_scope(store.spark), _begin(store, merged_at) as batch:
-        batch.replace(DRIVER_RECORDS, _merged_records(batch.read(DRIVER_RECORDS), updates))
-        rebuilt = _versions(batch.read(DRIVER_RECORDS).join(updated, "driver_id", "left_semi"))
-        kept = batch.read(DRIVER_HISTORY).join(updated, "driver_id", "left_anti").drop("driver_key")
+    batch.replace(DRIVER_RECORDS, _merged_records(batch.read(DRIVER_RECORDS), updates))
+    rebuilt = _versions(batch.read(DRIVER_RECORDS).join(updated, "driver_id", "left_semi"))
+    kept = batch.read(DRIVER_HISTORY).join(updated, "driver_id", "left_anti").drop("driver_key")
+    with scratch_scope(batch.spark):
         batch.replace(DRIVER_HISTORY, _keyed_versions(materialize(kept.unionByName(rebuilt), "versions")))
 
 

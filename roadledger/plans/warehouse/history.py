@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.functions.temporal import epoch_seconds, timestamp_literal
+from roadledger.functions.temporal import timestamp_literal
 from roadledger.plans.warehouse import model
 from roadledger.sources.store import HistoryUnavailable, Snapshot, Store
 from roadledger.sources.tables import small_table
@@ -20,15 +20,15 @@ _FACT_STATE = """
 
 
 def state_at(store: Store, moment: datetime, now: datetime, retention: timedelta = RETENTION) -> Snapshot:
-    """The tables after the last batch at or before ``moment``, which must lie within the retention."""
+    """The tables after the last run at or before ``moment``, which must lie within the retention."""
     if now - moment > retention:
         raise HistoryUnavailable(f"{moment} is more than {retention.days} days before {now}")
-    return store.snapshot(epoch_seconds(moment))
+    return store.at(moment)
 
 
 def expire_history(store: Store, now: datetime, retention: timedelta = RETENTION) -> None:
     """Give up the states that no read within the retention needs. Live rows are never affected."""
-    store.expire(epoch_seconds(now - retention))
+    store.expire(now - retention)
 
 
 def fact_states(store: Store, moments: Iterable[datetime], now: datetime) -> DataFrame:
@@ -41,6 +41,7 @@ def fact_states(store: Store, moments: Iterable[datetime], now: datetime) -> Dat
             refused.append((moment, False, None, None, None, None))
             continue
         totals = F.count("*"), F.sum("revenue_per_delivery"), F.max("date_key")
-        labels = timestamp_literal(moment), F.lit(True), F.lit(state.batch_id)
-        described.append(state.read(model.FACT).agg(*labels, *totals))
+        last_load = state.read(model.CONTROL).agg(F.max("batch_id")).scalar()
+        labels = timestamp_literal(moment), F.lit(True), last_load
+        described.append(state.read(model.FACT).agg(*totals).select(*labels, "*"))
     return reduce(DataFrame.union, described, small_table(store.spark, refused, _FACT_STATE)).orderBy("as_of")

@@ -59,7 +59,7 @@ TABLES = {
         is_damaged boolean, has_signature boolean, delivery_status varchar(20),
         etl_batch_id bigint, etl_timestamp timestamp_ntz""",
     CONTROL: """
-        batch_id bigint not null, extraction_date timestamp_ntz, records_extracted bigint,
+        batch_id bigint not null, job string, extraction_date timestamp_ntz, records_extracted bigint,
         records_transformed bigint, records_loaded bigint, errors bigint, records_on_time bigint,
         records_delayed bigint, total_deliveries bigint, total_revenue decimal(20,2),
         total_fuel_liters decimal(20,2), delayed_deliveries_count bigint""",

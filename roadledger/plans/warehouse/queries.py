@@ -88,9 +88,11 @@ def vehicle_scd1_merge(spark: SparkSession, source: Source) -> DataFrame:
     """Merge the update feed into the vehicles, and say what happened to each."""
     vehicles, updates = read_tables(spark, source, "vehicles", "fleet_updates")
     store = _scratch_store(spark)
-    changes.start_vehicles(store, vehicles)
+    with store.begin() as batch:
+        changes.start_vehicles(batch, vehicles)
     before = store.read(changes.VEHICLES)
-    changes.merge_vehicles(store, updates, RUN_TIME)
+    with store.begin(changes.JOB, RUN_TIME) as batch:
+        changes.merge_vehicles(batch, updates)
     merged = changes.vehicle_changes(before, store.read(changes.VEHICLES))
     return merged.select("vehicle_id", "vehicle_key", *changes.VEHICLE_ATTRIBUTES, "action")
 
@@ -99,9 +101,11 @@ def dimension_time_travel(spark: SparkSession, source: Source) -> DataFrame:
     """Replay four vehicle merges, then recover an overwritten state and show what has changed since."""
     vehicles, updates = read_tables(spark, source, "vehicles", "fleet_updates")
     store = _scratch_store(spark)
-    changes.start_vehicles(store, vehicles)
+    with store.begin() as batch:
+        changes.start_vehicles(batch, vehicles)
     for since, merged_at in zip((None, *VEHICLE_MERGES), VEHICLE_MERGES):
-        changes.merge_vehicles(store, changes.received(updates, since, merged_at), merged_at)
+        with store.begin(changes.JOB, merged_at) as batch:
+            changes.merge_vehicles(batch, changes.received(updates, since, merged_at))
     history.expire_history(store, RUN_TIME)
     recovered = history.state_at(store, RECOVERY_POINT, RUN_TIME).read(changes.VEHICLES)
     return (
@@ -122,9 +126,12 @@ def driver_scd2_merge(spark: SparkSession, source: Source) -> DataFrame:
     """The history of all drivers after two merges: earlier years' updates, then this year's."""
     drivers, updates = read_tables(spark, source, "drivers", "fleet_updates")
     store = _scratch_store(spark)
-    changes.start_drivers(store, drivers)
-    changes.merge_drivers(store, changes.received(updates, before=YEAR_START), YEAR_START)
-    changes.merge_drivers(store, changes.received(updates, since=YEAR_START), RUN_TIME)
+    with store.begin() as batch:
+        changes.start_drivers(batch, drivers)
+    with store.begin(changes.JOB, YEAR_START) as batch:
+        changes.merge_drivers(batch, changes.received(updates, before=YEAR_START))
+    with store.begin(changes.JOB, RUN_TIME) as batch:
+        changes.merge_drivers(batch, changes.received(updates, since=YEAR_START))
     return store.read(changes.DRIVER_HISTORY)
 
 

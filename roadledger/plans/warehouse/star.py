@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadledger.functions.temporal import epoch_seconds, time_key
+from roadledger.functions.temporal import time_key
 from roadledger.operators.keys import SurrogateKeys, key_violations
 from roadledger.plans.etl.nightly import append_control_totals
 from roadledger.plans.etl.on_time import flag_on_time, on_time_limit
@@ -19,6 +19,8 @@ from roadledger.sources.scratch import materialize, scratch_scope
 from roadledger.sources.store import Snapshot, Store
 from roadledger.sources.tables import Source, read_table, read_tables
 
+JOB = "star_build"
+
 
 class BrokenKeys(RuntimeError):
     """A fact key is repeated, or does not find exactly one dimension row."""
@@ -35,14 +37,14 @@ def build_star(
 
     With a ``driver_history`` the dimension holds all its versions, and each fact points to the one in force.
     """
-    store, batch_id, as_of = Store(spark, warehouse), epoch_seconds(run_time), run_time.date()
-    if batch_id in store.batches():
-        return store.snapshot(batch_id)
+    store, as_of = Store(spark, warehouse), run_time.date()
+    if (stored := store.snapshot()).has_run(JOB, run_time):
+        return stored
 
     vehicles, drivers, routes, trips, deliveries, maintenance = read_tables(spark, source, *OPERATIONAL_TABLES)
     profiles = dimensions.customer_profiles(deliveries, trips, routes, read_table(spark, source, "customer_types"))
     crew = dimensions.dim_driver(drivers if driver_history is None else driver_history, as_of)
-    with scratch_scope(spark), store.begin(batch_id) as batch:
+    with scratch_scope(spark), store.begin(JOB, run_time) as batch:
         model.create_tables(batch)
         prepared = concurrently(
             spark,
@@ -65,7 +67,7 @@ def build_star(
         batch.replace(model.FACT, model.shaped(facts, model.FACT))
         if examples := broken_keys(batch).take(5):
             raise BrokenKeys(f"the star was not published; for example: {examples}")
-        append_control_totals(batch, run_time, {"records_loaded": batch.count(model.FACT), "errors": 0})
+        append_control_totals(batch, JOB, run_time, {"records_loaded": batch.count(model.FACT), "errors": 0})
     return batch
 
 

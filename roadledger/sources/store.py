@@ -1,13 +1,14 @@
 """A folder of tables that change together, one batch at a time.
 
-Spark writes each change to a new directory, ``<root>/<table>/<batch>-<random>``. A batch ends by publishing
-one small file, ``<root>/_commits/<batch>.json``, that lists the directories of every table. Readers follow
+Spark writes each change to a new directory, ``<root>/<table>/<version>-<random>``. A batch ends by publishing
+one small file, ``<root>/_commits/<version>.json``, that lists the directories of every table. Readers follow
 only that list, so they never see an unfinished batch, and older lists give the tables as they were. Nothing
-is overwritten or deleted. A store has one writer at a time.
+is overwritten or deleted. A store is meant for one writer at a time; a batch that was overtaken fails to commit.
 """
 
 import json
-from copy import deepcopy
+from bisect import bisect_left
+from collections.abc import Mapping
 from datetime import datetime
 from functools import partial
 from uuid import uuid4
@@ -18,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from roadledger.functions.temporal import timestamp_literal
 from roadledger.session import concurrently
-from roadledger.sources.files import list_names, publish_text, read_text
+from roadledger.sources import files
 
 Period = tuple[datetime, datetime]
 
@@ -29,21 +30,31 @@ _FORMAT_OPTIONS = {
 
 
 class HistoryUnavailable(LookupError):
-    """The requested state lies before the first batch or has expired."""
+    """The requested state lies before the first run or has expired."""
 
 
 class Snapshot:
-    """The tables of a store as one batch left them."""
+    """The tables of a store at one version, and the dated runs that led there."""
 
-    def __init__(self, store: "Store", batch_id: int | None, tables: dict):
+    def __init__(self, store: "Store", version: int, tables: dict, runs: list[dict], oldest: int = 0):
         self.spark = store.spark
         self.store = store
-        self.batch_id = batch_id
+        self.version = version
         self.tables = tables
+        self.runs = runs
+        # Versions before this one have expired.
+        self.oldest = oldest
 
     def __contains__(self, table: str) -> bool:
         return table in self.tables
 
+    def has_run(self, job: str, run_time: datetime) -> bool:
+        return any(run["job"] == job and run["time"] == run_time.isoformat() for run in self.runs)
+
+    def version_at(self, moment: datetime) -> int | None:
+        """The version that the last run at or before ``moment`` committed."""
+        return max((run["version"] for run in self.runs if run["time"] <= moment.isoformat()), default=None)
+
     def parts(self, table: str) -> list[dict]:
         """The table's directories, oldest first, each with its row count."""
         return self.tables[table]["parts"] if table in self else []
@@ -70,7 +81,7 @@ class Snapshot:
         paths = [f"{self.store.root}/{part['folder']}" for part in parts]
         rows = reader.schema(StructType.fromJson(entry["schema"])).load(paths)
         if not parts:
-            return rows.where(F.lit(False))
+            return rows.where("false")
         if during:
             first, last = entry["span"]
             start, end = map(timestamp_literal, during)
@@ -81,10 +92,6 @@ class Snapshot:
 class Batch(Snapshot):
     """Changes that only this object sees until ``commit``."""
 
-    def __init__(self, parent: Snapshot, batch_id: int):
-        super().__init__(parent.store, batch_id, deepcopy(parent.tables))
-        self.parent = parent
-
     def create(
         self, table: str, schema: StructType, file_format: str = "parquet", span: tuple[str, str] | None = None
     ) -> None:
@@ -97,7 +104,7 @@ class Batch(Snapshot):
 
     def new_path(self, name: str) -> str:
         """An unused location under ``name`` that belongs to this batch."""
-        return f"{self.store.root}/{name}/{self.batch_id}-{uuid4().hex[:12]}"
+        return f"{self.store.root}/{name}/{self.version}-{uuid4().hex[:12]}"
 
     def append(self, table: str, rows: DataFrame) -> Snapshot:
         """Add rows, creating the table if need be. Returns a snapshot that holds just those rows."""
@@ -106,11 +113,11 @@ class Batch(Snapshot):
         writer = rows.to(StructType.fromJson(entry["schema"])).write.format(entry["format"])
         writer.options(**_FORMAT_OPTIONS[entry["format"]]).save(path)
 
-        part = {"folder": path.removeprefix(f"{self.store.root}/")}
-        new_parts = [part]
-        added = Snapshot(self.store, self.batch_id, {table: {**entry, "parts": new_parts}})
-        part.update(_describe(added.read(table), entry["span"]))
-        if not part["rows"]:
+        new_parts = [{"folder": path.removeprefix(f"{self.store.root}/")}]
+        added = Snapshot(self.store, self.version, {table: {**entry, "parts": new_parts}}, [])
+        # Counted from the files rather than during the write, where a retried task could count twice.
+        new_parts[0].update(_describe(added.read(table), entry["span"]))
+        if not added.count(table):
             new_parts.clear()
         entry["parts"] += new_parts
         return added
@@ -127,14 +134,14 @@ class Batch(Snapshot):
             self.tables[table]["parts"] = []
         self.append(table, rows)
 
-    def replace_all(self, tables: dict[str, DataFrame]) -> None:
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables side by side."""
         concurrently(self.spark, {name: partial(self.replace, name, rows) for name, rows in tables.items()})
 
     def commit(self) -> None:
-        if self.store.last_batch() != self.parent.batch_id:
-            raise RuntimeError(f"another writer committed to {self.store.root} during batch {self.batch_id}")
-        publish_text(self.spark, f"{self.store.commits}/{self.batch_id}.json", json.dumps(self.tables))
+        """Publish the batch. Raises ``FileExistsError`` if another one was committed since it began."""
+        state = {"tables": self.tables, "runs": self.runs, "oldest": self.oldest}
+        files.publish_text(self.spark, self.store.commit_path(self.version), json.dumps(state))
 
     def __enter__(self) -> "Batch":
         return self
@@ -152,42 +159,56 @@ def _describe(written: DataFrame, span: tuple[str, str] | None) -> dict:
 
 
 class Store:
-    """The tables under ``root``. Batch ids only grow; dated jobs use their run time in epoch seconds."""
+    """The tables under ``root``. Versions count from 0; an empty store is at version -1."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self.commits = f"{self.root}/_commits"
 
-    def _marked(self, suffix: str) -> list[int]:
-        names = list_names(self.spark, self.commits)
-        return sorted(int(name.removesuffix(suffix)) for name in names if name.endswith(suffix))
+    def commit_path(self, version: int) -> str:
+        return f"{self.root}/_commits/{version}.json"
+
+    def version(self) -> int:
+        """The newest version, found by bisection because a stream commits too many to list each time."""
 
-    def batches(self) -> list[int]:
-        """Ids of the finished batches, ascending."""
-        return self._marked(".json")
+        def is_unused(version: int) -> bool:
+            return not files.exists(self.spark, self.commit_path(version))
 
-    def last_batch(self, as_of: int | None = None) -> int | None:
-        return max((batch for batch in self.batches() if as_of is None or batch <= as_of), default=None)
+        beyond = 1
+        while not is_unused(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, key=is_unused) - 1
 
-    def snapshot(self, as_of: int | None = None) -> Snapshot:
-        """The tables now, or after the last batch with an id up to ``as_of``."""
-        batch_id = self.last_batch(as_of)
-        if as_of is not None and (batch_id is None or batch_id not in self.retained_batches()):
-            raise HistoryUnavailable(f"{self.root} keeps no state as of {as_of}")
-        tables = {} if batch_id is None else json.loads(read_text(self.spark, f"{self.commits}/{batch_id}.json"))
-        return Snapshot(self, batch_id, tables)
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """The tables now, or at an earlier version."""
+        version = self.version() if version is None else version
+        if version < 0:
+            return Snapshot(self, version, {}, [])
+        return Snapshot(self, version, **json.loads(files.read_text(self.spark, self.commit_path(version))))
+
+    def at(self, moment: datetime) -> Snapshot:
+        """The tables as the last run at or before ``moment`` left them."""
+        latest = self.snapshot()
+        version = latest.version_at(moment)
+        if version is None or version < latest.oldest:
+            raise HistoryUnavailable(f"{self.root} keeps no state as of {moment}")
+        return self.snapshot(version)
 
     def read(self, table: str) -> DataFrame:
         return self.snapshot().read(table)
 
-    def begin(self, batch_id: int | None = None) -> Batch:
-        """Open a batch, by default the next in line. A ``with`` block commits it unless it raises."""
-        parent = self.snapshot()
-        following = 0 if parent.batch_id is None else parent.batch_id + 1
-        if batch_id is not None and batch_id < following:
-            raise ValueError(f"batch {batch_id} is not after the last batch of {self.root}")
-        return Batch(parent, following if batch_id is None else batch_id)
+    def begin(self, job: str | None = None, run_time: datetime | None = None) -> Batch:
+        """Open the next batch; a ``with`` block commits it unless it raises.
+
+        Naming the job and its run time records the run, for ``has_run`` and for reads of earlier states.
+        """
+        latest = self.snapshot()
+        batch = Batch(self, latest.version + 1, latest.tables, latest.runs, latest.oldest)
+        if run_time is not None:
+            if any(run["time"] > run_time.isoformat() for run in latest.runs):
+                raise ValueError(f"{self.root} already holds a run later than {run_time}")
+            batch.runs.append({"version": batch.version, "job": job, "time": run_time.isoformat()})
+        return batch
 
     def publish(self, table: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Replace one table in a batch of its own and return the stored rows."""
@@ -196,24 +217,22 @@ class Store:
             batch.replace(table, rows)
         return batch.read(table)
 
-    def expire(self, before: int) -> None:
-        """Give up the states that no read as of ``before`` or later needs."""
-        oldest_needed = self.last_batch(before)
-        if oldest_needed is not None and oldest_needed not in self._marked(".oldest"):
-            publish_text(self.spark, f"{self.commits}/{oldest_needed}.oldest", "")
-
-    def retained_batches(self) -> list[int]:
-        oldest = max(self._marked(".oldest"), default=0)
-        return [batch for batch in self.batches() if batch >= oldest]
+    def expire(self, before: datetime) -> None:
+        """Give up the versions that no read as of ``before`` or later needs."""
+        batch = self.begin()
+        needed = (batch.version_at(before) or 0) if batch.runs else batch.version - 1
+        if needed > batch.oldest:
+            batch.oldest = needed
+            batch.commit()
 
     def unused_folders(self) -> list[str]:
-        """Directories of expired states and abandoned batches, which the storage's owner may remove."""
-        snapshots = [self.snapshot(batch) for batch in self.retained_batches()]
-        used = {part["folder"] for state in snapshots for table in state.tables for part in state.parts(table)}
+        """Directories of expired versions and abandoned batches, which the storage's owner may remove."""
+        latest = self.snapshot()
+        retained = map(self.snapshot, range(latest.oldest, latest.version + 1))
+        used = {part["folder"] for state in retained for table in state.tables for part in state.parts(table)}
         return sorted(
             f"{self.root}/{table}/{name}"
-            for latest in snapshots[-1:]
             for table in latest.tables
-            for name in list_names(self.spark, f"{self.root}/{table}")
-            if f"{table}/{name}" not in used and int(name.split("-")[0]) <= latest.batch_id
+            for name in files.list_names(self.spark, f"{self.root}/{table}")
+            if f"{table}/{name}" not in used and not name.startswith(f"{latest.version + 1}-")
         )

@@ -16,6 +16,10 @@ def _files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 
+def statement_names() -> set[str]:
+    return set(_files())
+
+
 def expand(text: str) -> str:
     """Replace each ``{{name}}`` by that statement as a subquery."""
     return _INCLUDE.sub(lambda match: f"(\n{statement(match[1])})", text)

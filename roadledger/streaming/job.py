@@ -52,7 +52,7 @@ class StreamJob(ABC):
     def catch_up(self) -> DataFrame:
         """Process all events that have arrived and return the result."""
         self.start().awaitTermination()
-        if not self.store.batches():
+        if self.store.version() < 0:
             self._commit(self.transform(self.lookup(self.events).where("false")))
         return self.result(self.store.snapshot())
 

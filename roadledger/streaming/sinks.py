@@ -69,7 +69,7 @@ class KeyedTable:
         changes = rows.withColumn("_live", F.lit(True))
         if removed is not None:
             changes = changes.unionByName(removed.withColumn("_live", F.lit(False)))
-        changes = changes.withColumn("_batch", F.lit(batch.batch_id).cast("bigint"))
+        changes = changes.withColumn("_batch", F.lit(batch.version).cast("bigint"))
         batch.create(self.name, changes.schema, span=self.span)
         batch.append(self.name, changes)
 

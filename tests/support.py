@@ -65,7 +65,7 @@ def run_sql(source: str, text: str) -> pa.Table:
         for name in SCHEMAS:
             path = Path(source) / f"{name}.parquet"
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
-        return connection.execute(text).to_arrow_table()
+        return connection.sql(text).to_arrow_table()
 
 
 def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
