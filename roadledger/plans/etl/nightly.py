@@ -5,28 +5,29 @@ is simply started again; a run that finished is recognised by its run time and n
 """
 
 import logging
-from dataclasses import dataclass, fields
+from dataclasses import asdict, dataclass, fields
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.functions.temporal import epoch_seconds, timestamp_literal
 from roadledger.operators.conform import conform
 from roadledger.plans.etl.on_time import flag_on_time, is_on_time, on_time_limit
 from roadledger.plans.etl.transform import (
-    extract_deliveries,
-    is_valid,
+    has_valid_times,
+    has_valid_weight,
     rejected_deliveries,
+    trip_context,
+    valid_deliveries,
     with_fact_identity,
-    with_measures,
 )
 from roadledger.plans.warehouse import model
 from roadledger.session import concurrently
 from roadledger.sources.scratch import materialize, scratch_scope
 from roadledger.sources.store import Batch, Store
-from roadledger.sources.tables import Source, read_tables
+from roadledger.sources.tables import Source, read_stable, read_tables
 
 logger = logging.getLogger(__name__)
 
@@ -38,18 +39,8 @@ QUARANTINE = "rejected_deliveries"
 OBSERVED_STATUS = "Activo"
 
 _OBSERVED = ("vehicle", "driver", "route")
-_EXTRACTED = (
-    "delivery_id",
-    "trip_id",
-    "package_weight_kg",
-    "delivery_status",
-    "vehicle_id",
-    "driver_id",
-    "route_id",
-    "departure_datetime",
-    "arrival_datetime",
-    "delivery_time_minutes",
-)
+_DELIVERY_COLUMNS = ("delivery_id", "trip_id", "package_weight_kg", "delivery_status")
+_TRIP_COLUMNS = ("trip_id", "vehicle_id", "driver_id", "route_id", "departure_datetime", "arrival_datetime")
 
 
 @dataclass(frozen=True)
@@ -82,15 +73,19 @@ def run_nightly_load(
     ``skip_stored`` the facts are appended blindly, which saves a join when the source holds only new rows.
     """
     store = Store(spark, warehouse)
-    if not store.snapshot().has_run(JOB, run_time):
-        with store.begin(JOB, run_time) as batch:
-            stage_load(batch, source, run_time, arrived_before, policy, skip_stored)
-    control = store.read(model.CONTROL).where((F.col("batch_id") == epoch_seconds(run_time)) & (F.col("job") == JOB))
-    report = LoadReport(*control.select(*(counter.name for counter in fields(LoadReport))).collect()[0])
+    if store.snapshot().has_run(JOB, run_time):
+        return _recorded_report(store, run_time)
+    with store.begin(JOB, run_time) as batch:
+        report = stage_load(batch, source, run_time, arrived_before, policy, skip_stored)
     logger.info("nightly load finished: %s", report)
     return report
 
 
+def _recorded_report(store: Store, run_time: datetime) -> LoadReport:
+    control = store.read(model.CONTROL).where((F.col("batch_id") == epoch_seconds(run_time)) & (F.col("job") == JOB))
+    return LoadReport(*control.select([counter.name for counter in fields(LoadReport)]).first())
+
+
 def stage_load(
     batch: Batch,
     source: Source,
@@ -98,34 +93,65 @@ def stage_load(
     arrived_before: datetime | None = None,
     policy: str = "median",
     skip_stored: bool = True,
-) -> None:
+) -> LoadReport:
     """Write everything a run adds into ``batch``, without committing it."""
     spark = batch.spark
     model.create_tables(batch)
     with scratch_scope(spark):
-        # Reading the source once keeps the counters, the median and the facts consistent with each other.
-        extract = extract_deliveries(*read_tables(spark, source, "deliveries", "trips"), arrived_before)
-        extract = materialize(extract.select(*_EXTRACTED), "extract")
-        valid = with_measures(extract)
-        limit = on_time_limit(valid, policy)
-        facts, misfits = conform(nightly_facts(valid, limit, run_time), model.TABLES[model.FACT])
+        deliveries = read_stable(spark, source, "deliveries", _DELIVERY_COLUMNS)
+        trips = read_stable(spark, source, "trips", _TRIP_COLUMNS)
+        if arrived_before is not None:
+            trips = trips.where(F.col("arrival_datetime") < timestamp_literal(arrived_before))
+
+        # The counters, the median and the dimension members cover the whole source, but need only a row per trip.
+        tallies = materialize(_tally_trips(deliveries, trips), "trip-tallies")
+        used = tallies.where(F.col("transformed") > 0)
+        limit = on_time_limit(used, policy, weight="transformed")
+        facts = nightly_facts(valid_deliveries(deliveries, trips), limit, run_time)
+        fitting, misfits = conform(facts, model.TABLES[model.FACT])
 
         store_facts = partial(batch.insert_new, key="delivery_id") if skip_stored else batch.append
         done = concurrently(
             spark,
             {
-                "facts": partial(store_facts, model.FACT, facts),
+                "facts": partial(store_facts, model.FACT, fitting),
                 "errors": partial(batch.replace, LOAD_ERRORS, misfits),
-                "dimensions": partial(load_observed_dimensions, batch, valid),
-                "counters": partial(_count_extract, extract, limit),
+                "dimensions": partial(load_observed_dimensions, batch, used),
+                "counters": partial(_count_records, tallies, limit),
             },
         )
-    counters = {
-        **done["counters"].asDict(),
-        "records_loaded": done["facts"].count(model.FACT),
-        "errors": batch.count(LOAD_ERRORS),
-    }
-    append_control_totals(batch, JOB, run_time, counters)
+    report = LoadReport(
+        batch_id=epoch_seconds(run_time),
+        records_loaded=done["facts"].count(model.FACT),
+        errors=batch.count(LOAD_ERRORS),
+        **done["counters"],
+    )
+    append_control_totals(batch, JOB, run_time, asdict(report))
+    return report
+
+
+def _tally_trips(deliveries: DataFrame, trips: DataFrame) -> DataFrame:
+    """Per trip with deliveries: how many are ``extracted``, and how many of those are ``transformed``."""
+    counts = deliveries.groupBy("trip_id").agg(
+        F.count("*").alias("extracted"), F.count_if(has_valid_weight()).alias("transformed")
+    )
+    return (
+        trip_context(trips)
+        .join(counts, "trip_id")
+        .withColumn("transformed", F.when(has_valid_times(), F.col("transformed")).otherwise(0))
+        .drop("trip_id", "departure_datetime", "arrival_datetime")
+    )
+
+
+def _count_records(tallies: DataFrame, limit: float | None) -> dict[str, int]:
+    valid = F.col("transformed")
+    sums = tallies.agg(
+        F.sum("extracted").alias("records_extracted"),
+        F.sum(valid).alias("records_transformed"),
+        F.sum(F.when(is_on_time(limit), valid)).alias("records_on_time"),
+        F.sum(F.when(~is_on_time(limit), valid)).alias("records_delayed"),
+    )
+    return {name: total or 0 for name, total in sums.first().asDict().items()}
 
 
 def nightly_facts(valid: DataFrame, limit: float | None, run_time: datetime) -> DataFrame:
@@ -135,15 +161,6 @@ def nightly_facts(valid: DataFrame, limit: float | None, run_time: datetime) ->
     return with_fact_identity(flag_on_time(valid, limit), run_time).withColumns(keys)
 
 
-def _count_extract(extract: DataFrame, limit: float | None) -> Row:
-    return extract.agg(
-        F.count("*").alias("records_extracted"),
-        F.count_if(is_valid()).alias("records_transformed"),
-        F.count_if(is_valid() & is_on_time(limit)).alias("records_on_time"),
-        F.count_if(is_valid() & ~is_on_time(limit)).alias("records_delayed"),
-    ).first()
-
-
 def observed_dimensions(valid: DataFrame) -> dict[str, DataFrame]:
     """The vehicles, drivers and routes that ``valid`` uses, and the default customer unless it is empty."""
     members = {
@@ -181,8 +198,8 @@ def fact_totals(fact: DataFrame) -> DataFrame:
 
 def append_control_totals(batch: Batch, job: str, run_time: datetime, counters: dict[str, int]) -> None:
     """Record the batch with its counters and the totals of the stored facts, its own included."""
-    known = {name: F.lit(value) for name, value in {"batch_id": epoch_seconds(run_time), "job": job, **counters}.items()}
-    known["extraction_date"] = timestamp_literal(run_time)
+    values = {"batch_id": epoch_seconds(run_time), "job": job, **counters}
+    known = {name: F.lit(value) for name, value in values.items()} | {"extraction_date": timestamp_literal(run_time)}
     batch.append(model.CONTROL, model.shaped(fact_totals(batch.read(model.FACT)), model.CONTROL, known))
 
 

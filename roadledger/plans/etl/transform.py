@@ -44,10 +44,8 @@ def trip_context(trips: DataFrame) -> DataFrame:
     ).withColumn("delivery_time_minutes", minutes.cast("decimal(12,2)"))
 
 
-def extract_deliveries(deliveries: DataFrame, trips: DataFrame, arrived_before: datetime | None = None) -> DataFrame:
-    """Every delivery of a known trip with that trip's columns, optionally up to a cut-off."""
-    if arrived_before is not None:
-        trips = trips.where(F.col("arrival_datetime") < timestamp_literal(arrived_before))
+def extract_deliveries(deliveries: DataFrame, trips: DataFrame) -> DataFrame:
+    """Every delivery of a known trip with that trip's columns."""
     return deliveries.join(trip_context(trips), "trip_id")
 
 

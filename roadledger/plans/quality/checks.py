@@ -8,6 +8,7 @@
 """
 
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,22 +65,26 @@ def violation_rows(vehicles: DataFrame, trips: DataFrame, deliveries: DataFrame)
     return of_trips.withColumn("excess_kg", excess).unionByName(of_deliveries, allowMissingColumns=True)
 
 
-def violation_counts(vehicles: DataFrame, trips: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """One row with a count per check, and ``all_passed``."""
+def side_by_side(*summaries: DataFrame) -> DataFrame:
+    """One row with the columns of several one-row tables."""
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), summaries)
+    return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
+
+
+def violation_counts(vehicles: DataFrame, trips: DataFrame, deliveries: DataFrame, *per_trip: Column) -> DataFrame:
+    """One row with a count per check, ``all_passed``, and any aggregates of the ``deliveries`` per trip id."""
     checked = checked_trips(trips, vehicles)
     of_trips = checked.agg(*(F.count_if(check).alias(check) for check in CHECKS if check in checked.columns))
-    per_trip = deliveries.groupBy("trip_id").agg(
+    tallies = deliveries.groupBy("trip_id").agg(
         F.count("*").alias("deliveries"), F.count_if(lacks_tracking()).alias("missing_tracking")
     )
-    of_deliveries = _flag_orphans(per_trip, trips).agg(
+    of_deliveries = _flag_orphans(tallies, trips).agg(
         F.sum(F.when(F.col("orphan_deliveries"), F.col("deliveries"))).alias("orphan_deliveries"),
         F.sum("missing_tracking").alias("missing_tracking"),
+        *per_trip,
     )
-    return (
-        of_trips.unionByName(of_deliveries, allowMissingColumns=True)
-        .agg(*(F.coalesce(F.sum(check), F.lit(0)).alias(check) for check in CHECKS))
-        .withColumn("all_passed", F.greatest(*CHECKS) == 0)
-    )
+    counts = side_by_side(of_trips, of_deliveries).fillna(0, list(CHECKS))
+    return counts.withColumn("all_passed", F.greatest(*CHECKS) == 0)
 
 
 def quality_report(vehicles: DataFrame, trips: DataFrame, deliveries: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.functions.temporal import timestamp_literal
-from roadledger.plans.quality.checks import violation_counts
+from roadledger.plans.quality.checks import side_by_side, violation_counts
 from roadledger.sources.schemas import OPERATIONAL_TABLES
 from roadledger.sources.store import Store
 from roadledger.sources.tables import Source, read_table
@@ -14,31 +14,19 @@ from roadledger.sources.tables import Source, read_table
 SUMMARY = "dataset_summary"
 
 
-def deliveries_per_trip_stats(deliveries: DataFrame) -> DataFrame:
-    """Mean, least and greatest number of deliveries per trip id that occurs."""
-    return (
-        deliveries.groupBy("trip_id")
-        .count()
-        .agg(
-            F.avg("count").alias("avg_deliveries"),
-            F.min("count").alias("min_deliveries"),
-            F.max("count").alias("max_deliveries"),
-        )
-    )
-
-
 def summarize(spark: SparkSession, source: Source, summary_time: datetime) -> DataFrame:
-    """Table sizes, deliveries per trip and the verdict of the quality checks."""
+    """Table sizes, the deliveries per trip id that occurs, and the verdict of the quality checks."""
     tables = {name: read_table(spark, source, name) for name in OPERATIONAL_TABLES}
-    sizes = {f"{name}_rows": rows.agg(F.count("*")).scalar() for name, rows in tables.items()}
-    verdict = violation_counts(tables["vehicles"], tables["trips"], tables["deliveries"]).select("all_passed")
-    stats = deliveries_per_trip_stats(tables["deliveries"])
-    return stats.withColumns(sizes).select(
+    sizes = {f"{name}_rows": rows.agg(F.count("*").alias(f"{name}_rows")) for name, rows in tables.items()}
+    stats = {"avg_deliveries": F.avg, "min_deliveries": F.min, "max_deliveries": F.max}
+    per_trip = (aggregate("deliveries").alias(name) for name, aggregate in stats.items())
+    checked = violation_counts(tables["vehicles"], tables["trips"], tables["deliveries"], *per_trip)
+    return side_by_side(checked, *sizes.values()).select(
         timestamp_literal(summary_time).alias("summary_time"),
         *sizes,
         F.expr(" + ".join(sizes)).alias("total_records"),
-        *stats.columns,
-        verdict.scalar().alias("validations_passed"),
+        *stats,
+        F.col("all_passed").alias("validations_passed"),
     )
 
 

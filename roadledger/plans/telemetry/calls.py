@@ -64,6 +64,7 @@ def verify_deliveries(events: DataFrame, deliveries_status: DataFrame) -> DataFr
     requests = parsed_calls(events, "verify").select(
         "event_id",
         "event_time",
+        "received_at",
         is_blank(_sent("delivery_id")).alias("_blank"),
         F.nullif(as_integer(_sent("delivery_id")), F.lit(0)).alias("delivery_id"),
     )
@@ -76,6 +77,7 @@ def verify_deliveries(events: DataFrame, deliveries_status: DataFrame) -> DataFr
     return spread_join(requests, deliveries_status.withColumn("_stored", F.lit(True)), "delivery_id", "left").select(
         "event_id",
         "event_time",
+        "received_at",
         outcome.alias("outcome"),
         "delivery_id",
         "tracking_number",
@@ -147,7 +149,7 @@ def marks_and_requests(events: DataFrame) -> DataFrame:
     """Marks that say 'delivered' and verify calls, told apart by ``is_mark``."""
     is_mark = F.col("kind") == "mark"
     relevant = _about_deliveries(events, "mark", "verify").where(~is_mark | (F.col("status") == "delivered"))
-    return relevant.select("event_id", "event_time", "delivery_id", is_mark.alias("is_mark"))
+    return relevant.select("event_id", "event_time", "received_at", "delivery_id", is_mark.alias("is_mark"))
 
 
 def verified_marks(calls: DataFrame, within: timedelta = VERIFY_WITHIN) -> DataFrame:

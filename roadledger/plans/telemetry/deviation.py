@@ -13,7 +13,7 @@ from roadledger.plans.telemetry.eta import is_given
 THRESHOLD_KM = 5.0
 ALERT_TYPE = "ROUTE_DEVIATION"
 
-PING_COLUMNS = ("event_id", "event_time", "vehicle_id", "driver_id", "route_id", "current_location")
+PING_COLUMNS = ("event_id", "event_time", "received_at", "vehicle_id", "driver_id", "route_id", "current_location")
 
 
 def waypoint_index(routes_waypoints: DataFrame, near_km: float = THRESHOLD_KM) -> SiteIndex:
@@ -62,6 +62,7 @@ def deviation_alerts(pings: DataFrame, routes_waypoints: DataFrame, threshold_km
         "current_location.lat",
         "current_location.lon",
         "event_time",
+        "received_at",
         F.lit(ALERT_TYPE).alias("alert_type"),
     )
 

@@ -62,7 +62,7 @@ def estimate_arrivals(pings: DataFrame) -> DataFrame:
 
 
 def usable_positions(pings: DataFrame) -> DataFrame:
-    return pings.where(is_usable_position()).select(*POSITION_COLUMNS)
+    return pings.where(is_usable_position()).select(*POSITION_COLUMNS, "received_at")
 
 
 def latest_positions(pings: DataFrame) -> DataFrame:

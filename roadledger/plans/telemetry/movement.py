@@ -31,7 +31,7 @@ def deviation_episodes(off_route: DataFrame, gap: timedelta = EPISODE_GAP) -> Da
 def located_pings(pings: DataFrame) -> DataFrame:
     """The pings that say where a vehicle really was."""
     located = pings.where(is_given("vehicle_id") & has_fix("current_location"))
-    return located.select("event_id", "event_time", "vehicle_id", "current_location", "current_speed_kmh")
+    return located.select("event_id", "event_time", "received_at", "vehicle_id", "current_location", "current_speed_kmh")
 
 
 def driving_sessions(located: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:

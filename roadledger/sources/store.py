@@ -8,7 +8,7 @@ is overwritten or deleted. A store is meant for one writer at a time; a batch th
 
 import json
 from bisect import bisect_left
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import partial
 from uuid import uuid4
@@ -23,6 +23,10 @@ from roadledger.sources import files
 
 Period = tuple[datetime, datetime]
 
+# ``compact`` merges this many directories at a time, and rewrites a row at most this often.
+MERGED_TOGETHER = 16
+MOST_MERGES = 2
+
 _FORMAT_OPTIONS = {
     "parquet": {},
     "json": {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"},
@@ -63,43 +67,40 @@ class Snapshot:
         """Rows stored, as counted in the files when they were written."""
         return sum(part["rows"] for part in self.parts(table))
 
-    def period(self, table: str) -> Period | None:
-        """The first and last moment in a table that has a time span; None while it is empty."""
-        ends = [datetime.fromisoformat(part[end]) for part in self.parts(table) for end in ("first", "last")]
+    def period(self, table: str, column: str) -> Period | None:
+        """The first and last moment in one of the table's time columns; None while it is empty."""
+        ends = [datetime.fromisoformat(end) for part in self.parts(table) for end in part["periods"][column]]
         return (min(ends), max(ends)) if ends else None
 
-    def read(self, table: str, during: Period | None = None) -> DataFrame:
-        """The table's rows, or only those whose time span touches the period ``during``.
+    def read(self, table: str, **during: Period) -> DataFrame:
+        """The table's rows, or those whose named time columns lie within the given periods.
 
-        Directories outside that period are not opened.
+        Directories outside these periods are not opened.
         """
-        entry, parts = self.tables[table], self.parts(table)
-        if during:
-            start, end = (moment.isoformat() for moment in during)
-            parts = [part for part in parts if part["first"] <= end and part["last"] >= start]
+
+        def touches(part: dict, column: str) -> bool:
+            (first, last), (start, end) = part["periods"][column], during[column]
+            return first <= end.isoformat() and last >= start.isoformat()
+
+        rows = self._load(table, [part for part in self.parts(table) if all(touches(part, name) for name in during)])
+        for column, period in during.items():
+            rows = rows.where(F.col(column).between(*map(timestamp_literal, period)))
+        return rows
+
+    def _load(self, table: str, parts: Sequence[dict]) -> DataFrame:
+        entry = self.tables[table]
         reader = self.spark.read.format(entry["format"]).options(**_FORMAT_OPTIONS[entry["format"]])
         paths = [f"{self.store.root}/{part['folder']}" for part in parts]
         rows = reader.schema(StructType.fromJson(entry["schema"])).load(paths)
-        if not parts:
-            return rows.where("false")
-        if during:
-            first, last = entry["span"]
-            start, end = map(timestamp_literal, during)
-            return rows.where((F.col(first) <= end) & (F.col(last) >= start))
-        return rows
+        return rows if parts else rows.where("false")
 
 
 class Batch(Snapshot):
     """Changes that only this object sees until ``commit``."""
 
-    def create(
-        self, table: str, schema: StructType, file_format: str = "parquet", span: tuple[str, str] | None = None
-    ) -> None:
-        """Declare an empty table unless it exists.
-
-        ``span`` names the two non-null timestamp columns between which a row applies; they may be the same.
-        """
-        entry = {"schema": schema.toNullable().jsonValue(), "format": file_format, "span": span, "parts": []}
+    def create(self, table: str, schema: StructType, file_format: str = "parquet", times: Sequence[str] = ()) -> None:
+        """Declare an empty table unless it exists. ``times`` are the non-null time columns it is read by."""
+        entry = {"schema": schema.toNullable().jsonValue(), "format": file_format, "times": times, "parts": []}
         self.tables.setdefault(table, entry)
 
     def new_path(self, name: str) -> str:
@@ -109,23 +110,14 @@ class Batch(Snapshot):
     def append(self, table: str, rows: DataFrame) -> Snapshot:
         """Add rows, creating the table if need be. Returns a snapshot that holds just those rows."""
         self.create(table, rows.schema)
-        entry, path = self.tables[table], self.new_path(table)
-        writer = rows.to(StructType.fromJson(entry["schema"])).write.format(entry["format"])
-        writer.options(**_FORMAT_OPTIONS[entry["format"]]).save(path)
+        written = self._write(table, rows)
+        self.tables[table]["parts"] += written
+        return Snapshot(self.store, self.version, {table: {**self.tables[table], "parts": written}}, [])
 
-        new_parts = [{"folder": path.removeprefix(f"{self.store.root}/")}]
-        added = Snapshot(self.store, self.version, {table: {**entry, "parts": new_parts}}, [])
-        # Counted from the files rather than during the write, where a retried task could count twice.
-        new_parts[0].update(_describe(added.read(table), entry["span"]))
-        if not added.count(table):
-            new_parts.clear()
-        entry["parts"] += new_parts
-        return added
-
-    def insert_new(self, table: str, rows: DataFrame, key: str, during: Period | None = None) -> Snapshot:
-        """Append the rows whose ``key`` the table does not hold yet, looking only at the period ``during``."""
+    def insert_new(self, table: str, rows: DataFrame, key: str, **during: Period) -> Snapshot:
+        """Append the rows whose ``key`` the table does not hold yet, searching only the periods ``during``."""
         if self.count(table):
-            rows = rows.join(self.read(table, during).select(key), key, "left_anti")
+            rows = rows.join(self.read(table, **during).select(key), key, "left_anti")
         return self.append(table, rows)
 
     def replace(self, table: str, rows: DataFrame) -> None:
@@ -138,6 +130,16 @@ class Batch(Snapshot):
         """Replace several tables side by side."""
         concurrently(self.spark, {name: partial(self.replace, name, rows) for name, rows in tables.items()})
 
+    def compact(self, table: str) -> None:
+        """Merge the newest directories once enough have piled up, so that frequent appends leave few files."""
+        parts, times = self.parts(table), self.tables[table]["times"]
+        for merges in range(MOST_MERGES):
+            newest = parts[-MERGED_TOGETHER:]
+            if [part["merges"] for part in newest] == [merges] * MERGED_TOGETHER:
+                rows = self._load(table, newest)
+                rows = rows.sortWithinPartitions(*times) if times else rows
+                parts[-MERGED_TOGETHER:] = self._write(table, rows, merges + 1)
+
     def commit(self) -> None:
         """Publish the batch. Raises ``FileExistsError`` if another one was committed since it began."""
         state = {"tables": self.tables, "runs": self.runs, "oldest": self.oldest}
@@ -150,12 +152,20 @@ class Batch(Snapshot):
         if error_type is None:
             self.commit()
 
+    def _write(self, table: str, rows: DataFrame, merges: int = 0) -> list[dict]:
+        """Write one directory and describe it, unless it turns out empty."""
+        entry, path = self.tables[table], self.new_path(table)
+        writer = rows.to(StructType.fromJson(entry["schema"])).write.format(entry["format"])
+        writer.options(**_FORMAT_OPTIONS[entry["format"]]).save(path)
 
-def _describe(written: DataFrame, span: tuple[str, str] | None) -> dict:
-    if not span:
-        return {"rows": written.count()}
-    rows, first, last = written.agg(F.count("*"), F.min(span[0]), F.max(span[1])).first()
-    return {"rows": rows, "first": first and first.isoformat(), "last": last and last.isoformat()}
+        # Measured on the files rather than during the write, where a retried task could count twice.
+        part = {"folder": path.removeprefix(f"{self.store.root}/"), "merges": merges}
+        bounds = (F.array(F.min(column), F.max(column)) for column in entry["times"])
+        count, *ends = self._load(table, [part]).agg(F.count("*"), *bounds).first()
+        if not count:
+            return []
+        periods = {column: [end.isoformat() for end in both] for column, both in zip(entry["times"], ends)}
+        return [{**part, "rows": count, "periods": periods}]
 
 
 class Store:

@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from roadledger.sources.schemas import SCHEMAS
+from roadledger.sources.scratch import materialize
 
 # Pass as ``stored_names`` for systems that spell the two trip times this way.
 SHORT_TIME_NAMES = {"departure_datetime": "departure_time", "arrival_datetime": "arrival_time"}
@@ -111,6 +112,15 @@ def read_tables(spark: SparkSession, source: Source, *names: str) -> list[DataFr
     return [read_table(spark, source, name) for name in names]
 
 
+def read_stable(spark: SparkSession, source: Source, name: str, columns: Sequence[str]) -> DataFrame:
+    """Columns of a table that stay the same however often they are used.
+
+    A folder's files are listed once and do not change. A database does, so it is read once into a working table.
+    """
+    rows = read_table(spark, source, name).select(*columns)
+    return materialize(rows, name) if isinstance(source, Database) else rows
+
+
 def write_table(rows: DataFrame, target: Source, name: str) -> None:
     """Insert rows into a source table, as its declared columns and types."""
     _system(target).append(rows.to(StructType.fromDDL(SCHEMAS[name])), name)

@@ -26,7 +26,7 @@ class VerifyDeliveries(StreamJob):
         self.responses.add(batch, calls.verify_deliveries(rows, self.lookup("deliveries_status")), rows)
 
     def result(self, state: Snapshot) -> DataFrame:
-        return state.read(self.responses.name).drop("event_time")
+        return state.read(self.responses.name).drop("event_time", "received_at")
 
 
 class StatusUpsert(StreamJob):
@@ -52,7 +52,7 @@ class MarkVerification(StreamJob):
 
     events = "app_events"
     log = EventLog("marks_and_requests")
-    marks = KeyedTable("mark_verification", ["event_id"], span=("mark_time", "mark_time"))
+    marks = KeyedTable("mark_verification", ["event_id"], span=["mark_time"])
 
     def transform(self, events: DataFrame) -> DataFrame:
         return calls.marks_and_requests(events)
@@ -62,7 +62,7 @@ class MarkVerification(StreamJob):
         if new.are_first:
             self.marks.upsert(batch, calls.verified_marks(new.rows))
         elif new.period:
-            around = batch.read(self.log.name, widened(new.period, calls.VERIFY_WITHIN))
+            around = batch.read(self.log.name, event_time=widened(new.period, calls.VERIFY_WITHIN))
             touched = new.rows.select("delivery_id").distinct()
             nearby = materialize(spread_join(around, touched, "delivery_id", "left_semi"), "nearby-calls")
             # Later marks cannot have changed, and their requests were not all read.

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,33 +36,35 @@ class EventLog:
     def add(self, batch: Batch, events: DataFrame, drawn_from: DataFrame | None = None) -> Arrivals:
         """Store the events not seen before.
 
-        Copies share their ``event_time``, so only that period of the log is searched. It is measured on
-        ``drawn_from`` when the events were picked from there at some expense.
+        Copies share their ``received_at``, which is recent even for a late event, so only a short stretch of the
+        log is searched. That stretch is measured on ``drawn_from`` if the events were costly to pick from there.
         """
-        batch.create(self.name, events.schema, span=("event_time", "event_time"))
-        are_first, searched = not batch.count(self.name), None
+        batch.create(self.name, events.schema, times=("event_time", "received_at"))
+        are_first, searched = not batch.count(self.name), {}
         if not are_first:
             timed = events if drawn_from is None else drawn_from
-            searched = tuple(timed.agg(F.min("event_time"), F.max("event_time")).first())
-            if None in searched:
-                return Arrivals(batch.read(self.name).where(F.lit(False)), None, False)
-        added = batch.insert_new(self.name, events.distinct(), "event_id", searched)
-        return Arrivals(added.read(self.name), added.period(self.name), are_first)
+            first, last = timed.agg(F.min("received_at"), F.max("received_at")).first()
+            if first is None:
+                return Arrivals(batch.read(self.name).where("false"), None, False)
+            searched = {"received_at": (first, last)}
+        added = batch.insert_new(self.name, events.distinct(), "event_id", **searched)
+        batch.compact(self.name)
+        return Arrivals(added.read(self.name), added.period(self.name, "event_time"), are_first)
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key: the greatest in ``order``, and among equals the last written.
 
-    Changes are appended and resolved on reading. Once they outnumber the merged rows they are merged in, so
-    a micro-batch costs in proportion to its own size rather than to the table's.
+    Changes are appended and resolved on reading, so a micro-batch writes in proportion to its own size rather
+    than to the table's.
     """
 
     name: str
     keys: Sequence[str]
     order: Sequence[str] = ()
-    # The columns between which a row applies. A row's span may grow with later changes, but not shrink.
-    span: tuple[str, str] | None = None
+    # The time columns between which a row applies, if any. Later changes may widen a row's span, not narrow it.
+    span: Sequence[str] = ()
 
     def upsert(self, batch: Batch, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Drop the ``removed`` rows, then insert or replace ``rows``, of which there is one per key."""
@@ -70,19 +72,26 @@ class KeyedTable:
         if removed is not None:
             changes = changes.unionByName(removed.withColumn("_live", F.lit(False)))
         changes = changes.withColumn("_batch", F.lit(batch.version).cast("bigint"))
-        batch.create(self.name, changes.schema, span=self.span)
+        batch.create(self.name, changes.schema, times=self.span)
         batch.append(self.name, changes)
 
+        # Timeless keys are overwritten again and again, so superseded rows are shed when the table has doubled.
         parts = batch.parts(self.name)
-        if parts and batch.count(self.name) >= 2 * parts[0]["rows"]:
-            merged = self._resolved(batch)
-            batch.replace(self.name, merged.sortWithinPartitions(self.span[0]) if self.span else merged)
+        if not self.span and parts and batch.count(self.name) >= 2 * parts[0]["rows"]:
+            batch.replace(self.name, self._resolved(batch, {}))
+        batch.compact(self.name)
 
     def read(self, state: Snapshot, during: Period | None = None) -> DataFrame:
-        return self._resolved(state, during).drop("_live", "_batch")
-
-    def _resolved(self, state: Snapshot, during: Period | None = None) -> DataFrame:
-        rows = state.read(self.name, during)
-        if len(state.parts(self.name)) > 1:
+        """The current rows, or those whose span touches the period ``during``."""
+        periods = {}
+        if during and len(self.span) == 1:
+            periods = {self.span[0]: during}
+        elif during:
+            periods = dict(zip(self.span, [(datetime.min, during[1]), (during[0], datetime.max)]))
+        return self._resolved(state, periods).drop("_live", "_batch")
+
+    def _resolved(self, state: Snapshot, periods: dict[str, Period]) -> DataFrame:
+        rows, parts = state.read(self.name, **periods), state.parts(self.name)
+        if len(parts) > 1 or any(part["merges"] for part in parts):
             rows = newest(rows, self.keys, [*self.order, "_batch", "_live"])
         return rows.where("_live")

@@ -37,7 +37,7 @@ class EtaRefresh(StreamJob):
 
     events = "gps_pings"
     log = EventLog("positions")
-    estimates = KeyedTable("eta_refresh", ["vehicle_id", "window_start"], span=("window_start", "window_start"))
+    estimates = KeyedTable("eta_refresh", ["vehicle_id", "window_start"], span=["window_start"])
 
     def transform(self, events: DataFrame) -> DataFrame:
         return eta.usable_positions(events)
@@ -75,7 +75,7 @@ class DeviationAlerts(StreamJob):
         batch.append(self.outbox, messages)
 
     def result(self, state: Snapshot) -> DataFrame:
-        return state.read(self.history.name)
+        return state.read(self.history.name).drop("received_at")
 
 
 class SessionJob(StreamJob):
@@ -107,7 +107,7 @@ class SessionJob(StreamJob):
 
         whole = F.min("_from").alias("_from"), F.max("_to").alias("_to")
         stretches = touched.union(stale.select(*keys, "session_start", "session_end")).groupBy(keys).agg(*whole)
-        logged = batch.read(self.log.name, tuple(stretches.agg(*whole).first()))
+        logged = batch.read(self.log.name, event_time=tuple(stretches.agg(*whole).first()))
         covered = spread_join(logged, stretches, keys).where("event_time BETWEEN _from AND _to")
         pings = materialize(covered.select(*logged.columns), "session-pings")
         self.sessions.upsert(batch, self.summarize(pings), removed=stale)

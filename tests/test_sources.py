@@ -74,13 +74,23 @@ def test_earlier_states_are_readable_until_they_expire(spark, store):
 def test_reading_a_period_opens_only_the_folders_that_touch_it(frame, store):
     schema = "id int, moment timestamp_ntz"
     with store.begin() as batch:
-        batch.create("events", frame(schema, []).schema, span=("moment", "moment"))
+        batch.create("events", frame(schema, []).schema, times=["moment"])
         batch.append("events", frame(schema, [(1, "2026-01-01")]))
         batch.append("events", frame(schema, [(2, "2026-02-01"), (3, "2026-02-09")]).coalesce(1))
-    february = store.snapshot().read("events", (at("2026-01-15"), at("2026-02-01")))
+    february = store.snapshot().read("events", moment=(at("2026-01-15"), at("2026-02-01")))
     assert ids(february) == [2] and len(february.inputFiles()) == 1
 
 
+def test_frequent_appends_are_merged_a_limited_number_of_times(spark, store, monkeypatch):
+    monkeypatch.setattr("roadledger.sources.store.MERGED_TOGETHER", 2)
+    with store.begin() as batch:
+        for row in range(11):
+            batch.append("a", spark.range(row, row + 1, numPartitions=1))
+            batch.compact("a")
+    assert [part["rows"] for part in batch.parts("a")] == [4, 4, 2, 1]
+    assert ids(store.read("a")) == list(range(11))
+
+
 def test_working_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     lasting = scratch.materialize(spark.range(2), "lasting")

@@ -63,7 +63,8 @@ def troubled_runs(spark, awkward_tables, tmp_path_factory):
         job = job_type(*arguments, max_batch_bytes=1)
         return job, job.catch_up()
 
-    with ThreadPoolExecutor(max_workers=len(JOBS)) as pool:
+    with pytest.MonkeyPatch.context() as patched, ThreadPoolExecutor(max_workers=len(JOBS)) as pool:
+        patched.setattr("roadledger.sources.store.MERGED_TOGETHER", 2)
         return {name: pool.submit(run, job_type, tmp_path_factory.mktemp(name)) for name, job_type in JOBS.items()}
 
 
