@@ -36,7 +36,9 @@ STREAMS = {
     "deviation-episodes": vehicles.DeviationEpisodes,
     "vehicle-sessions": vehicles.VehicleSessions,
 }
-MODELS = {"fuel": trips.train_fuel_model, "duration": trips.train_duration_model, "late-risk": lateness.train_risk_model}
+MODELS = {
+    "fuel": trips.train_fuel_model, "duration": trips.train_duration_model, "late-risk": lateness.train_risk_model
+}
 
 
 def _print_sizes(state: Snapshot) -> None:
@@ -126,9 +128,9 @@ def migrate(spark: SparkSession, source: str, target: str) -> int:
     return 0 if compared.where("differing_rows > 0").isEmpty() else 1
 
 
-def back_up(spark: SparkSession, source: str, archive: str) -> None:
+def back_up(spark: SparkSession, source: str, archive: str, compression: str = "none") -> None:
     """Write a cold archive and verify it."""
-    backup.back_up(spark, source, archive)
+    backup.back_up(spark, source, archive, compression)
 
 
 def restore(spark: SparkSession, archive: str, target: str) -> None:

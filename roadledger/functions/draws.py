@@ -6,7 +6,6 @@ under any partitioning and after a task is retried, and it does not depend on th
 
 from collections.abc import Mapping
 from datetime import date
-from itertools import accumulate
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -43,12 +42,9 @@ class Draws:
         """Exponentially distributed with mean 1. Normalised within a group, these split a total at random."""
         return -F.log1p(-self.uniform(purpose))
 
-    def weighted(self, purpose: str, weights: Mapping[str | int, float]) -> Column:
-        """One of the keys of ``weights``, with probability in proportion to its weight."""
-        if not weights or min(weights.values()) < 0 or not any(weights.values()):
+    def weighted(self, purpose: str, weights: Mapping[str | int, int]) -> Column:
+        """One of the keys of ``weights``, with probability in proportion to its small whole-number weight."""
+        tickets = [choice for choice, weight in weights.items() for _ in range(weight)]
+        if not tickets or min(weights.values()) < 0:
             raise ValueError("weights must not be negative, and one must be positive")
-        choices = [choice for choice, weight in weights.items() if weight]
-        ends = list(accumulate(weights[choice] for choice in choices))
-        drawn = self.uniform(purpose, 0.0, ends[-1])
-        passed = sum(((drawn >= end).cast("int") for end in ends[:-1]), F.lit(0))
-        return F.get(F.lit(choices), passed)
+        return F.get(F.lit(tickets), self.integer(purpose, 0, len(tickets) - 1).cast("int"))

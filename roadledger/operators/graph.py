@@ -2,7 +2,7 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.sources.scratch import materialize
@@ -12,7 +12,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every node linked to another by the undirected edges ``a`` - ``b``.
 
     The component is the id of one of its nodes. In each pass every node moves to the neighbour, or itself,
-    with the lowest hash, and the graph is contracted to these representatives. It shrinks by a constant
+    with the lowest priority, and the graph is contracted to these representatives. It shrinks by a constant
     factor in expectation, chains and stars alike, and no task holds a neighbourhood (randomised contraction:
     Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020).
     """
@@ -22,7 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if edges.isEmpty():
             break
         neighbours = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)")
-        own, others = (F.xxhash64(F.lit(attempt), name) for name in ("node", "other"))
+        own, others = (_priority(name, attempt) for name in ("node", "other"))
         target = F.min_by(F.when(others < own, F.col("other")).otherwise(F.col("node")), F.least(own, others))
         move = materialize(neighbours.groupBy("node").agg(target.alias("component")), "moves")
         moves.append(move)
@@ -39,6 +39,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
+def _priority(node: str, attempt: int) -> Column:
+    """The id itself at first, which collapses a star around a low id at once; then a fresh hash in each pass."""
+    return F.col(node) if attempt < 2 else F.xxhash64(F.lit(attempt), node)
+
+
 def _simple(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 

@@ -1,33 +1,44 @@
 """Comparing two copies of a table."""
 
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from roadledger.session import concurrently
 
 
-def checksum(rows: DataFrame) -> tuple:
-    """The row count and the sum of 64-bit row hashes: one pass, no shuffle of rows, any row order."""
-    # The hash skips nulls, so which columns are null is hashed as well.
-    row_hash = F.xxhash64(*rows.columns, *(F.isnull(name) for name in rows.columns))
-    return tuple(rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(28,0)"))).first())
+class Comparison(NamedTuple):
+    original_rows: int
+    copied_rows: int
+    # Rows on either side without an identical row on the other; repeats count.
+    differing_rows: int
+    profile: tuple
 
 
-def row_differences(left: DataFrame, right: DataFrame) -> DataFrame:
-    """The rows that occur more often on one side, with their ``surplus``: positive on the left."""
-    signed = left.withColumn("surplus", F.lit(1)).unionByName(right.withColumn("surplus", F.lit(-1)))
-    return signed.groupBy(*left.columns).agg(F.sum("surplus").alias("surplus")).where("surplus != 0")
+def compare(original: DataFrame, copy: DataFrame, *profile: Column) -> Comparison:
+    """Compare two tables regardless of row order, computing any ``profile`` aggregates of the copy on the way.
 
+    Each side is read once for its size and the sum of its 64-bit row hashes. The rows are shuffled and
+    compared one by one only when these disagree.
+    """
+    copy = copy.select(*original.columns)
+    passes = {"original": partial(_checksum, original), "copy": partial(_checksum, copy, *profile)}
+    expected, actual = concurrently(original.sparkSession, passes).values()
+    differing = 0
+    if expected != actual[:2]:
+        differing = row_differences(original, copy).agg(F.sum(F.abs("surplus"))).first()[0] or 0
+    return Comparison(expected[0], actual[0], differing, actual[2:])
 
-def count_differences(left: DataFrame, right: DataFrame) -> int:
-    """Rows on either side without an identical row on the other; repeats count.
 
-    The tables are shuffled for a row-by-row comparison only when their checksums disagree.
-    """
-    right = right.select(*left.columns)
-    sums = concurrently(left.sparkSession, {"left": partial(checksum, left), "right": partial(checksum, right)})
-    if sums["left"] == sums["right"]:
-        return 0
-    return row_differences(left, right).agg(F.sum(F.abs("surplus"))).first()[0] or 0
+def row_differences(original: DataFrame, copy: DataFrame) -> DataFrame:
+    """The rows that occur more often on one side, with their ``surplus``: positive in the original."""
+    signed = original.withColumn("surplus", F.lit(1)).unionByName(copy.withColumn("surplus", F.lit(-1)))
+    return signed.groupBy(*original.columns).agg(F.sum("surplus").alias("surplus")).where("surplus != 0")
+
+
+def _checksum(rows: DataFrame, *others: Column) -> Row:
+    # The hash skips nulls, so which columns are null is hashed as well.
+    row_hash = F.xxhash64(*rows.columns, *(F.isnull(name) for name in rows.columns))
+    return rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(28,0)")), *others).first()

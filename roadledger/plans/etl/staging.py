@@ -1,7 +1,7 @@
 """Landing source data in the warehouse: raw JSON payloads, and operational rows fitted to its limits."""
 
 from datetime import datetime
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,6 @@ from roadledger.functions.text import full_name
 from roadledger.operators.conform import conform, storage_schema
 from roadledger.operators.versions import BEGINNING
 from roadledger.plans.warehouse import model
-from roadledger.session import concurrently
 from roadledger.sources.store import Snapshot, Store
 from roadledger.sources.tables import Source, read_table
 
@@ -30,15 +29,14 @@ _TARGETS = (
 
 def stage_payloads(spark: SparkSession, source: Source, warehouse: str, load_time: datetime) -> Snapshot:
     """Land each new app event's payload as a variant; keep those that are not JSON aside as text."""
+    loaded_at = timestamp_literal(load_time).alias("load_timestamp")
+    events = read_table(spark, source, "app_events").select("event_id", "payload", loaded_at).distinct()
     with Store(spark, warehouse).begin() as batch:
         batch.create(model.STAGING, storage_schema(model.TABLES[model.STAGING]))
-        events = read_table(spark, source, "app_events").select("event_id", "payload").distinct()
-        parsed = with_parsed(events, "payload", "raw_data").withColumn("load_timestamp", timestamp_literal(load_time))
-        tables = {
-            model.STAGING: parsed.where(F.col("raw_data").isNotNull()).drop("payload"),
-            UNREADABLE: parsed.where(F.col("raw_data").isNull()).drop("raw_data"),
-        }
-        concurrently(spark, {name: partial(batch.insert_new, name, rows, "event_id") for name, rows in tables.items()})
+        readable = with_parsed(events, "payload", "raw_data").where(F.col("raw_data").isNotNull())
+        batch.insert_new(model.STAGING, readable, "event_id")
+        unreadable = events.join(batch.read(model.STAGING).select("event_id"), "event_id", "left_anti")
+        batch.insert_new(UNREADABLE, unreadable, "event_id")
     return batch
 
 
@@ -57,8 +55,8 @@ def staged_fields(landed: Snapshot) -> DataFrame:
     return staged.unionByName(set_aside, allowMissingColumns=True)
 
 
-def load_conformed(spark: SparkSession, source: Source, warehouse: str, load_time: datetime) -> Snapshot:
-    """Replace the typed tables with the operational rows that fit them, and the reject table with the rest."""
+def load_conformed(spark: SparkSession, source: Source, output: str, load_time: datetime) -> Snapshot:
+    """Replace the typed tables in ``output`` with the operational rows that fit, and its rejects with the rest."""
     defaults = {
         "vehicle_key": F.col("vehicle_id"),
         "driver_key": F.col("driver_id"),
@@ -76,7 +74,7 @@ def load_conformed(spark: SparkSession, source: Source, warehouse: str, load_tim
         rejects.append(
             rejected.select(F.lit(name).alias("table_name"), F.col(row_id).alias("row_id"), "failed_columns", record)
         )
-    with Store(spark, warehouse).begin() as batch:
+    with Store(spark, output).begin() as batch:
         batch.replace_all({**loads, REJECTS: reduce(DataFrame.unionByName, rejects)})
     return batch
 

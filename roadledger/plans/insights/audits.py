@@ -57,9 +57,10 @@ def past_service_due(trips: DataFrame, maintenance: DataFrame) -> DataFrame:
 def double_bookings(trips: DataFrame) -> DataFrame:
     """Trips during which their vehicle or driver was also on other trips."""
     times = ("departure_datetime", "arrival_datetime")
+    resources = "stack(2, 'vehicle', vehicle_id, 'driver', driver_id) AS (resource, resource_id)"
     bookings = (
-        trips.where(F.col(times[1]) > F.col(times[0]))
-        .selectExpr("trip_id", *times, "stack(2, 'vehicle', vehicle_id, 'driver', driver_id) AS (resource, resource_id)")
+        trips.where("arrival_datetime > departure_datetime")
+        .selectExpr("trip_id", *times, resources)
         .where(F.col("resource_id").isNotNull())
     )
     return overlaps(bookings, ["resource", "resource_id"], "trip_id", *times).select(

@@ -17,9 +17,13 @@ from roadledger.sources.scratch import materialize
 SKETCH_BITS = 14
 
 
+def _named(deliveries: DataFrame) -> DataFrame:
+    return deliveries.where(F.col("customer_name") != "")
+
+
 def retention_cohorts(deliveries: DataFrame, customer_types: DataFrame) -> DataFrame:
     """Per customer type and month of first delivery, the customers served in each month after it."""
-    served = deliveries.where("delivery_status = 'delivered' AND delivered_datetime IS NOT NULL AND customer_name != ''")
+    served = _named(deliveries).where("delivery_status = 'delivered' AND delivered_datetime IS NOT NULL")
     # Both windows run over one row per month.
     active = (
         served.select("customer_name", month_start("delivered_datetime").alias("month"))
@@ -55,7 +59,7 @@ def distinct_customers(deliveries: DataFrame, trips: DataFrame, routes: DataFram
 
     The overall figure is the union of the monthly sketches, so the deliveries are read once.
     """
-    named = deliveries.where(F.col("customer_name") != "").select("trip_id", F.xxhash64("customer_name").alias("customer"))
+    named = _named(deliveries).select("trip_id", F.xxhash64("customer_name").alias("customer"))
     journeys = (
         trips.join(routes, "route_id")
         .where("departure_datetime IS NOT NULL AND destination_city IS NOT NULL")
@@ -67,7 +71,9 @@ def distinct_customers(deliveries: DataFrame, trips: DataFrame, routes: DataFram
         .agg(F.count("*").alias("deliveries"), F.hll_sketch_agg("customer", SKETCH_BITS).alias("sketch"))
         .withColumn("period", F.explode(F.array(F.date_format("month", "yyyy-MM"), F.lit("all"))))
         .groupBy("destination_city", "period")
-        .agg(F.sum("deliveries").alias("deliveries"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("customers"))
+        .agg(
+            F.sum("deliveries").alias("deliveries"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("customers")
+        )
     )
 
 
@@ -80,26 +86,31 @@ def identity_groups(deliveries: DataFrame) -> DataFrame:
 
     A group is identified by the lowest delivery id under any of its names.
     """
-    sightings = materialize(
+    sightings = _sightings(deliveries)
+    names = sightings.groupBy("customer_name", "node").agg(F.sum("deliveries").alias("deliveries"))
+    members = names.join(connected_components(_address_links(sightings)), "node", "left")
+    members = materialize(members.withColumn("component", F.coalesce("component", "node")), "members")
+    totals = {"group_id": F.min("node"), "group_names": F.count("*"), "group_deliveries": F.sum("deliveries")}
+    groups = members.groupBy("component").agg(*(total.alias(name) for name, total in totals.items()))
+    return spread_join(members, groups, "component").select("customer_name", *totals)
+
+
+def _sightings(deliveries: DataFrame) -> DataFrame:
+    """Deliveries per exact name and address. Like spellings share a ``node``: their lowest delivery id."""
+    seen = materialize(
         deliveries.where(F.trim("customer_name") != "")
         .groupBy("customer_name", "delivery_address")
-        .agg(F.min("delivery_id").alias("node"), F.count("*").alias("deliveries"))
-        .withColumns({"spelling": _normalized("customer_name"), "delivery_address": _normalized("delivery_address")}),
+        .agg(F.min("delivery_id").alias("first_id"), F.count("*").alias("deliveries"))
+        .withColumns({"spelling": _normalized("customer_name"), "address": _normalized("delivery_address")})
+        .drop("delivery_address"),
         "sightings",
     )
-    # Like spellings share one node from the start, named by their lowest delivery id.
-    spellings = sightings.groupBy("spelling").agg(F.min("node").alias("node"))
-    sightings = materialize(spread_join(sightings.drop("node"), spellings, "spelling").drop("spelling"), "sightings")
+    nodes = seen.groupBy("spelling").agg(F.min("first_id").alias("node"))
+    return materialize(spread_join(seen, nodes, "spelling").drop("spelling", "first_id"), "sightings")
 
-    # Linking everyone at an address to one of them connects them all without pairing them.
-    residents = sightings.where(F.col("delivery_address") != "")
-    anchors = residents.groupBy("delivery_address").agg(F.min("node").alias("b"), F.max("node").alias("_last"))
-    links = spread_join(residents, anchors.where("b != _last"), "delivery_address").select(F.col("node").alias("a"), "b")
 
-    names = sightings.groupBy("customer_name", "node").agg(F.sum("deliveries").alias("deliveries"))
-    members = names.join(connected_components(links), "node", "left")
-    members = materialize(members.withColumn("component", F.coalesce("component", "node")), "members")
-    groups = members.groupBy("component").agg(
-        F.min("node").alias("group_id"), F.count("*").alias("group_names"), F.sum("deliveries").alias("group_deliveries")
-    )
-    return spread_join(members, groups, "component").select("customer_name", "group_id", "group_names", "group_deliveries")
+def _address_links(sightings: DataFrame) -> DataFrame:
+    """Edges from everyone at an address to one of them, which connects them all without pairing them."""
+    residents = sightings.where(F.col("address") != "").select("address", F.col("node").alias("a"))
+    shared = residents.groupBy("address").agg(F.min("a").alias("b"), F.max("a").alias("last")).where("b != last")
+    return spread_join(residents, shared, "address").select("a", "b")

@@ -1,5 +1,6 @@
 WITH entries(vehicle_id, km, fuel, toll, service) AS (
-    SELECT vehicle_id, distance_km, 5000 * fuel_consumed_liters, toll_cost, 0 FROM trips LEFT JOIN routes USING (route_id)
+    SELECT vehicle_id, distance_km, 5000 * fuel_consumed_liters, toll_cost, 0
+    FROM trips LEFT JOIN routes USING (route_id)
     UNION ALL
     SELECT vehicle_id, 0, 0, 0, cost FROM maintenance
 )

@@ -14,7 +14,7 @@ from roadledger.plans.reports.demand import is_late
 def route_durations(routes: DataFrame, trips: DataFrame) -> DataFrame:
     """Each route's real travel times beside its estimate, over trips that took any time."""
     times = ("departure_datetime", "arrival_datetime")
-    timed = trips.where(F.col(times[1]) > F.col(times[0])).withColumn("minutes", minutes_between(*times))
+    timed = trips.where("arrival_datetime > departure_datetime").withColumn("minutes", minutes_between(*times))
     hours = F.when(F.col("estimated_duration_hours") > 0, F.col("estimated_duration_hours"))
     overrun = seconds_between(*times) - hours * 3600
     totals = (

@@ -27,7 +27,8 @@ def learn_corridors(pings: DataFrame, spacing_km: float = SPACING_KM) -> DataFra
     def on_earth(point: str) -> Column:
         return has_fix(point) & (F.abs(f"{point}.lat") <= 90) & (F.abs(f"{point}.lon") <= 180)
 
-    usable = pings.where(is_given("route_id") & on_earth("current_location") & on_earth("destination"))
+    identified = pings.where(is_given("route_id") & is_given("vehicle_id"))
+    usable = identified.where(on_earth("current_location") & on_earth("destination"))
     stage = F.floor(planar_km("current_location", "destination") / spacing_km)
     sightings = usable.select(
         "event_id",
@@ -82,6 +83,7 @@ def propose_waypoints(pings: DataFrame, routes_waypoints: DataFrame) -> DataFram
     )
     return (
         measured.join(gaps, "route_id", "left")
-        .select("route_id", "position", "point.*", "pings", "journeys", "stored_distance_km", state.alias("stored_state"))
+        .withColumn("stored_state", state)
+        .select("route_id", "position", "point.*", "pings", "journeys", "stored_distance_km", "stored_state")
         .withColumn("proposed", F.col("stored_state").isin("missing", "sparse", "outdated"))
     )

@@ -1,30 +1,36 @@
-"""Forecasting departures per city and day."""
+"""Forecasting departures per city and day.
 
+A prediction is the fleet's weekly level on that day, times the city's share of the fleet, times the weekday's
+share of a week. Pooling over cities keeps small ones from chasing noise. Days and weeks are numbered from the
+start of the forecast, so history is negative.
+"""
+
+from collections.abc import Mapping
 from datetime import date
+from statistics import fmean, median
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.sources.scratch import materialize
 
-# Whole weeks, so that every weekday counts equally.
-RECENT_DAYS = 56
-YEAR_DAYS = 364
+RECENT_WEEKS = 8
+WEEKS_PER_YEAR = 52
+
+# A week is not learned from if it is this many times above or below its neighbours, as after a standstill or a
+# bulk entry. Yearly growth is believed up to the same factor.
+USUAL_FACTOR = 2.0
 
 # With this many recent trips a city's recent share of the fleet counts as much as its long-run share.
 CREDIBLE_TRIPS = 500
 
-# The yearly growth that is believed, at the least and at the most.
-GROWTH_LIMITS = (0.5, 2.0)
-
 
 def forecast_departures(trips: DataFrame, routes: DataFrame, start: date, days: int = 28) -> DataFrame:
     """Predicted departures per origin city for ``days`` from ``start``, learned only from earlier dates.
 
-    A prediction is the fleet's recent daily level, times its growth over the same weeks a year before, times
-    the city's share and the weekday's share. Pooling over cities keeps small ones from chasing noise. The
-    real counts and the count on the same weekday of the last known week are given for comparison.
+    The real counts and the count on the same weekday of the last known week are given for comparison.
     """
+    day, weekday = F.col("day"), F.pmod("day", F.lit(7))
     daily = materialize(
         trips.join(routes, "route_id")
         .where("origin_city IS NOT NULL AND departure_datetime IS NOT NULL")
@@ -32,35 +38,19 @@ def forecast_departures(trips: DataFrame, routes: DataFrame, start: date, days:
         .agg(F.count("*").alias("trips")),
         "daily-departures",
     )
-    day, weekday = F.col("day"), F.pmod("day", F.lit(7))
-    history = daily.where(day < 0)
-
-    def trips_where(condition: Column) -> Column:
-        return F.coalesce(F.sum(F.when(condition, F.col("trips"))), F.lit(0))
-
-    def daily_level(period: Column) -> Column:
-        """Trips per day, not counting weeks in which the whole fleet stood still."""
-        return F.try_divide(trips_where(period), 7 * F.size(F.collect_set(F.when(period, F.floor(day / 7)))))
-
-    is_recent = day >= -RECENT_DAYS
-    total, recent, level, level_a_year_ago, by_weekday = history.agg(
-        trips_where(F.lit(True)),
-        trips_where(is_recent),
-        daily_level(is_recent),
-        daily_level((day + YEAR_DAYS).between(-RECENT_DAYS, -1)),
-        F.array(*(trips_where(weekday == offset) for offset in range(7))),
-    ).first()
-    growth = level / level_a_year_ago if level and level_a_year_ago else 1.0
-    growth = min(max(growth, GROWTH_LIMITS[0]), GROWTH_LIMITS[1])
-    weekday_factors = [7 * trips_then / max(total, 1) for trips_then in by_weekday]
-
-    credibility = trips_where(is_recent) / (trips_where(is_recent) + CREDIBLE_TRIPS)
-    share = credibility * trips_where(is_recent) / max(recent, 1) + (1 - credibility) * F.sum("trips") / max(total, 1)
-    last_week = F.array(*(trips_where(day == offset - 7) for offset in range(7)))
-    trend = F.pow(F.lit(growth), (day + (RECENT_DAYS + 1) / 2) / YEAR_DAYS)
+    history = daily.where(day < 0).withColumn("week", F.floor(day / 7))
+
+    # Seven numbers for each week of the calendar.
+    by_weekday = F.array(*(_trips_where(weekday == offset) for offset in range(7)))
+    weeks = dict(history.groupBy("week").agg(by_weekday).collect())
+    usual = _usual_weeks({week: sum(counts) for week, counts in weeks.items()})
+    total = max(sum(usual.values()), 1)
+    weekday_shares = [sum(weeks[week][offset] for week in usual) / total for offset in range(7)]
+
+    last_week = F.array(*(_trips_where(day == offset - 7) for offset in range(7)))
     return (
         history.groupBy("origin_city")
-        .agg(share.alias("share"), last_week.alias("last_week"))
+        .agg(_city_share(usual).alias("share"), last_week.alias("last_week"))
         .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .join(daily.where(day >= 0), ["origin_city", "day"], "left")
         .select(
@@ -68,6 +58,50 @@ def forecast_departures(trips: DataFrame, routes: DataFrame, start: date, days:
             F.date_add(F.lit(start), day).alias("forecast_date"),
             F.coalesce("trips", F.lit(0)).alias("actual_trips"),
             F.get("last_week", weekday).alias("baseline_trips"),
-            ((level or 0.0) * trend * F.col("share") * F.get(F.lit(weekday_factors), weekday)).alias("predicted_trips"),
+            (_weekly_level(usual) * F.col("share") * F.get(F.lit(weekday_shares), weekday)).alias("predicted_trips"),
         )
     )
+
+
+def _trips_where(condition: Column) -> Column:
+    return F.coalesce(F.sum(F.when(condition, F.col("trips"))), F.lit(0))
+
+
+def _usual_weeks(totals: Mapping[int, int]) -> dict[int, int]:
+    """The fleet's trips in the weeks worth learning from, oldest first."""
+
+    def is_usual(week: int) -> bool:
+        typical = median(totals[near] for near in range(week - 4, week + 5) if near in totals)
+        return 1 / USUAL_FACTOR <= totals[week] / typical <= USUAL_FACTOR
+
+    return {week: totals[week] for week in sorted(totals) if is_usual(week)}
+
+
+def _recent(usual: Mapping[int, int]) -> dict[int, int]:
+    return dict(list(usual.items())[-RECENT_WEEKS:])
+
+
+def _weekly_level(usual: Mapping[int, int]) -> Column:
+    """The recent weekly mean, carried on to ``day`` at its growth over the same weeks a year before."""
+    recent = _recent(usual)
+    if not recent:
+        return F.lit(0.0)
+    level = fmean(recent.values())
+    year_before = [usual[week - WEEKS_PER_YEAR] for week in recent if week - WEEKS_PER_YEAR in usual]
+    growth = min(max(level / fmean(year_before or [level]), 1 / USUAL_FACTOR), USUAL_FACTOR)
+    middle_day = 7 * fmean(recent) + 3
+    return level * F.pow(F.lit(growth), (F.col("day") - middle_day) / (7 * WEEKS_PER_YEAR))
+
+
+def _city_share(usual: Mapping[int, int]) -> Column:
+    """A city's part of the fleet's trips: the recent one where it rests on enough trips, else the long-run one."""
+
+    def trips_in(weeks: Mapping[int, int]) -> Column:
+        return _trips_where(F.col("week").isin(*weeks))
+
+    def share_in(weeks: Mapping[int, int]) -> Column:
+        return trips_in(weeks) / max(sum(weeks.values()), 1)
+
+    recent = _recent(usual)
+    credibility = trips_in(recent) / (trips_in(recent) + CREDIBLE_TRIPS)
+    return credibility * share_in(recent) + (1 - credibility) * share_in(usual)

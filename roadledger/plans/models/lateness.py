@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from roadledger.functions.numeric import ratio
 from roadledger.functions.temporal import iso_weekday, minutes_between, timestamp_literal
 from roadledger.operators.ordered import running_sum, scan
-from roadledger.plans.models.learning import Training, fit_logistic, release, traits
+from roadledger.plans.models.learning import Training, fit_logistic, release, score, traits
 from roadledger.plans.reports.demand import is_late
 from roadledger.sources.store import Store
 from roadledger.sources.tables import Source, read_tables
@@ -30,7 +30,7 @@ def risk_inputs(deliveries: DataFrame, trips: DataFrame, routes: DataFrame) -> D
 
 def predict_risk(model: PipelineModel, inputs: DataFrame) -> DataFrame:
     """Add ``late_probability`` to ``risk_inputs``."""
-    return model.transform(inputs).withColumn("late_probability", F.round("prediction", 6))
+    return score(model, inputs).withColumn("late_probability", F.round("prediction", 6))
 
 
 def evaluate_risk(scored: DataFrame) -> DataFrame:

@@ -37,8 +37,20 @@ class Training(NamedTuple):
 
 
 def traits(**values: ColumnLike) -> Column:
-    """Labels like ``route=7``. A null value is a trait of its own."""
-    return F.array(*(F.concat_ws("=", F.lit(name), column(value).cast("string")) for name, value in values.items()))
+    """The ``traits`` column that the models learn from and score by. Null is a value like any other."""
+    return F.struct(*(column(value).alias(name) for name, value in values.items()))
+
+
+def _with_terms(rows: DataFrame) -> DataFrame:
+    """Spell the traits out as terms like ``route=7``, each of which gets an effect."""
+    names = rows.schema["traits"].dataType.names
+    terms = (F.concat_ws("=", F.lit(name), F.col("traits")[name].cast("string")) for name in names)
+    return rows.withColumn("terms", F.array(*terms))
+
+
+def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Add the model's ``prediction``. Values it has not seen have no effect."""
+    return model.transform(_with_terms(rows)).drop("terms", "features")
 
 
 def fit_linear(rows: DataFrame, label: Column, neutral: float = 0.0, shrinkage: float = 0.3) -> PipelineModel:
@@ -55,11 +67,12 @@ def fit_logistic(rows: DataFrame, label: Column, shrinkage: float = 30.0) -> Pip
 
 def _fit(rows: DataFrame, label: Column, regression: Estimator, shrinkage: float, neutral: float) -> PipelineModel:
     cells = rows.groupBy("traits").agg(F.avg(label).alias("label"), F.count("*").alias("weight"))
+    cells = _with_terms(cells).select("terms", "label", "weight")
     # One neutral observation gives a usable model even before there is any history.
-    prior = small_table(rows.sparkSession, [(["prior"], neutral, 1)], "traits array<string>, label double, weight bigint")
+    prior = small_table(rows.sparkSession, [(["prior"], neutral, 1)], "terms array<string>, label double, weight long")
     cells = materialize(cells.unionByName(prior), "training-cells")
     regression.setRegParam(shrinkage / cells.agg(F.sum("weight")).first()[0])
-    encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_MOST_EFFECTS)
+    encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_MOST_EFFECTS)
     return Pipeline(stages=[encoder, regression]).fit(cells)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from roadledger.functions.numeric import ratio
 from roadledger.functions.temporal import iso_weekday, minutes_between, timestamp_literal
 from roadledger.operators.effects import ridge_effects
-from roadledger.plans.models.learning import Training, fit_linear, release, traits
+from roadledger.plans.models.learning import Training, fit_linear, release, score, traits
 from roadledger.sources.scratch import materialize
 from roadledger.sources.store import Store
 from roadledger.sources.tables import Source, read_tables
@@ -26,9 +26,9 @@ DRIVER_EFFECT_PENALTY = 5.0
 
 
 def _departures(trips: DataFrame, routes: DataFrame, vehicles: DataFrame) -> DataFrame:
-    fleet = vehicles.select("vehicle_id", "vehicle_type", "capacity_kg", "acquisition_date")
+    fleet = vehicles.select("vehicle_id", _vehicle_class().alias("vehicle_class"), "capacity_kg", "acquisition_date")
     departed = trips.where(F.col("departure_datetime").isNotNull())
-    return departed.join(routes, "route_id").join(fleet.withColumn("vehicle_class", _vehicle_class()), "vehicle_id", "left")
+    return departed.join(routes, "route_id").join(fleet, "vehicle_id", "left")
 
 
 def _vehicle_class() -> Column:
@@ -59,7 +59,8 @@ def fuel_inputs(trips: DataFrame, routes: DataFrame, vehicles: DataFrame) -> Dat
 
 def predict_fuel(model: PipelineModel, inputs: DataFrame) -> DataFrame:
     """Add ``predicted_liters`` to ``fuel_inputs``."""
-    return model.transform(inputs).withColumn("predicted_liters", F.round(F.exp("prediction") * F.col("distance_km"), 3))
+    liters = F.exp("prediction") * F.col("distance_km")
+    return score(model, inputs).withColumn("predicted_liters", F.round(liters, 3))
 
 
 def train_fuel_model(spark: SparkSession, source: Source, output: str, holdout_start: date) -> Training:
@@ -101,7 +102,7 @@ def duration_inputs(trips: DataFrame, routes: DataFrame, vehicles: DataFrame) ->
 def predict_duration(model: PipelineModel, inputs: DataFrame) -> DataFrame:
     """Add ``predicted_minutes`` to ``duration_inputs``."""
     minutes = F.exp("prediction") * F.col("estimated_minutes")
-    return model.transform(inputs).withColumn("predicted_minutes", F.round(minutes, 3))
+    return score(model, inputs).withColumn("predicted_minutes", F.round(minutes, 3))
 
 
 def train_duration_model(spark: SparkSession, source: Source, output: str, holdout_start: date) -> Training:

@@ -65,7 +65,8 @@ def reissue_plates(vehicles: DataFrame) -> DataFrame:
     """The first plates not in use, for vehicles whose own is missing or taken."""
     # Every vehicle either keeps a plate or needs one, so this many candidates always suffice.
     candidates = vehicles.sparkSession.range(vehicles.count()).withColumn("license_plate", plate_code("id"))
-    unused = materialize(candidates.join(vehicles.select("license_plate").distinct(), "license_plate", "left_anti"), "plates")
+    in_use = vehicles.select("license_plate").distinct()
+    unused = materialize(candidates.join(in_use, "license_plate", "left_anti"), "plates")
     free = scan(unused, [], ["id"], serial=position()).select("serial", F.col("license_plate").alias("new_plate"))
     return (
         needing_code(vehicles, "vehicle_id", "license_plate")

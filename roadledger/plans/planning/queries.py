@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadledger.defaults import SEED, TODAY
 from roadledger.plans.planning import assignments, network, scenario, servicing, timetable
-from roadledger.sources.scratch import materialize
 from roadledger.sources.tables import Source, read_table, read_tables
 
 _MIDNIGHT = datetime.combine(TODAY, time.min)
@@ -73,8 +72,8 @@ def trip_scenario(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def delivery_scenario(spark: SparkSession, source: Source) -> DataFrame:
-    """Stops, package weights and outcomes for the trips of ``trip_scenario``."""
-    return scenario.projected_stops(materialize(trip_scenario(spark, source), "projected-trips"), SEED)
+    """Stops, package weights and outcomes of the trips, drawn from the planning assumptions."""
+    return scenario.projected_stops(read_table(spark, source, "trips"), SEED)
 
 
 def vehicle_activity(spark: SparkSession, source: Source) -> DataFrame:

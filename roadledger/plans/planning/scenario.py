@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from roadledger.functions.draws import Draws
 from roadledger.functions.temporal import add_seconds, timestamp_literal
-from roadledger.operators.allocation import repeat_rows
 from roadledger.plans.planning.assignments import HOURLY_WEIGHTS
 from roadledger.plans.planning.timetable import LATE_MINUTES, ON_TIME_MINUTES, allocate_load, due_time
 
@@ -19,7 +18,7 @@ from roadledger.plans.planning.timetable import LATE_MINUTES, ON_TIME_MINUTES, a
 DURATION_OVER_ESTIMATE = (0.8, 1.3)
 LITERS_PER_KM = (0.08, 0.15)
 LOAD_OVER_CAPACITY = (0.4, 0.9)
-STOP_COUNT_WEIGHTS = {2: 0.1, 3: 0.2, 4: 0.4, 5: 0.2, 6: 0.1}
+STOP_COUNT_WEIGHTS = {2: 1, 3: 2, 4: 4, 5: 2, 6: 1}
 ON_TIME_PROBABILITY = 0.9
 SIGNATURE_PROBABILITY = 0.95
 
@@ -58,14 +57,14 @@ def projected_trips(trips: DataFrame, vehicles: DataFrame, routes: DataFrame, as
 
 
 def projected_stops(trips: DataFrame, seed: int) -> DataFrame:
-    """Two to six evenly spaced stops for each loaded trip, with a random part of the load and an outcome."""
-    sized = trips.withColumn("stops", Draws(seed, "trip_id").weighted("stops", STOP_COUNT_WEIGHTS))
-    stops = repeat_rows(sized, "trip_id", "stops", "number").withColumn("stop_index", (F.col("number") - 1).cast("int"))
+    """Two to six evenly spaced stops per trip with a departure and a load, with random weights and outcomes."""
+    departed = trips.where(F.col("departure_datetime").isNotNull())
+    sized = departed.withColumn("stops", Draws(seed, "trip_id").weighted("stops", STOP_COUNT_WEIGHTS))
+    stops = sized.withColumn("stop_index", F.explode(F.sequence(F.lit(0), F.col("stops") - 1)))
 
     draws = Draws(seed, "trip_id", "stop_index")
-    delay = F.when(draws.chance("punctual", ON_TIME_PROBABILITY), draws.integer("delay", *ON_TIME_MINUTES)).otherwise(
-        draws.integer("delay", *LATE_MINUTES)
-    )
+    punctual = draws.chance("punctual", ON_TIME_PROBABILITY)
+    delay = F.when(punctual, draws.integer("delay", *ON_TIME_MINUTES)).otherwise(draws.integer("delay", *LATE_MINUTES))
     finished = F.col("arrival_datetime").isNotNull()
     return (
         allocate_load(stops, trips, draws.exponential("weight").cast("decimal(10,8)"))

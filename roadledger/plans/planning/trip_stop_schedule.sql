@@ -7,7 +7,8 @@ WITH numbered AS (
 )
 SELECT delivery_id, trip_id, stop_index, stops,
        departure_datetime + to_seconds(
-           if(micros >= 0, micros * (2 * stop_index + 1) // (2000000::HUGEINT * stops), 900 * (2 * stop_index + 1))::BIGINT
+           CASE WHEN micros >= 0 THEN micros * (2 * stop_index + 1) // (2000000::HUGEINT * stops)
+                ELSE 900 * (2 * stop_index + 1)::HUGEINT END::BIGINT
        ) AS due_datetime,
        destination_city
 FROM numbered

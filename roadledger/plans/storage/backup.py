@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadledger.operators.reconcile import count_differences
+from roadledger.operators.reconcile import compare
 from roadledger.session import concurrently
 from roadledger.sources.archive import read_archive, write_archive
 from roadledger.sources.schemas import OPERATIONAL_TABLES, SCHEMAS
@@ -17,10 +17,10 @@ class ArchiveMismatch(RuntimeError):
     """A table does not restore to what its source holds."""
 
 
-def back_up(spark: SparkSession, source: Source, archive: str) -> None:
-    """Write every table to a new archive and prove that it restores."""
+def back_up(spark: SparkSession, source: Source, archive: str, compression: str = "none") -> None:
+    """Write every table to a new archive, compressed with a codec such as 'gzip', and prove that it restores."""
     writes = {
-        name: partial(write_archive, read_table(spark, source, name), f"{archive}/{name}", file_format)
+        name: partial(write_archive, read_table(spark, source, name), f"{archive}/{name}", file_format, compression)
         for name, file_format in FORMATS.items()
     }
     concurrently(spark, writes)
@@ -35,8 +35,8 @@ def restore(spark: SparkSession, archive: str, name: str) -> DataFrame:
 def verify(spark: SparkSession, source: Source, archive: str) -> None:
     """Raise unless every restored table equals its source."""
     comparisons = {
-        name: partial(count_differences, read_table(spark, source, name), restore(spark, archive, name))
-        for name in FORMATS
+        name: partial(compare, read_table(spark, source, name), restore(spark, archive, name)) for name in FORMATS
     }
-    if differing := {name: rows for name, rows in concurrently(spark, comparisons).items() if rows}:
+    outcomes = concurrently(spark, comparisons)
+    if differing := {name: found.differing_rows for name, found in outcomes.items() if found.differing_rows}:
         raise ArchiveMismatch(f"rows that differ in {archive}: {differing}")

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadledger.operators.reconcile import count_differences
+from roadledger.operators.reconcile import compare
 from roadledger.session import concurrently
 from roadledger.sources.schemas import OPERATIONAL_TABLES
 from roadledger.sources.store import Store
@@ -35,12 +35,13 @@ def reconcile(
     """One row per table: the size of both sides, a profile of the copy, and the rows that differ."""
     copies = Store(spark, target).snapshot()
 
-    def compare(name: str) -> tuple:
-        original, copy = read_table(spark, source, name), copies.read(name)
+    def reconciled(name: str) -> tuple:
+        copy = copies.read(name)
         key = copy.columns[0]
         null_cells = F.expr(" + ".join(f"count_if({column} IS NULL)" for column in copy.columns))
-        profile = copy.agg(F.count("*"), F.min(key), F.max(key), null_cells).first()
-        return name, tables.index(name) + 1, original.count(), *profile, count_differences(original, copy)
+        found = compare(read_table(spark, source, name), copy, F.min(key), F.max(key), null_cells)
+        load_order = tables.index(name) + 1
+        return name, load_order, found.original_rows, found.copied_rows, *found.profile, found.differing_rows
 
-    compared = concurrently(spark, {name: partial(compare, name) for name in tables})
-    return small_table(spark, compared.values(), _RECONCILIATION)
+    rows = concurrently(spark, {name: partial(reconciled, name) for name in tables})
+    return small_table(spark, rows.values(), _RECONCILIATION)

@@ -52,9 +52,10 @@ def _missing_fields(kind: str) -> Column:
 def validate_calls(events: DataFrame) -> DataFrame:
     """For each call that has required fields, those that are missing."""
     missing = F.coalesce(*(F.when(F.col("kind") == kind, _missing_fields(kind)) for kind in REQUIRED_FIELDS))
+    is_object = object_fields("body").isNotNull()
     return (
         parsed_calls(events, *REQUIRED_FIELDS)
-        .select("event_id", "kind", object_fields("body").isNotNull().alias("is_object"), missing.alias("missing_fields"))
+        .select("event_id", "kind", is_object.alias("is_object"), missing.alias("missing_fields"))
         .withColumn("outcome", F.when(F.col("missing_fields") == "", "ok").otherwise("invalid"))
     )
 
@@ -181,6 +182,7 @@ def status_disagreements(
     )
     return (
         own.join(stored, "delivery_id", "full")
-        .select("delivery_id", problem.alias("problem"), "own.delivery_status", F.col("stored.status").alias("store_status"))
+        .withColumn("problem", problem)
         .where(F.col("problem").isNotNull())
+        .select("delivery_id", "problem", "own.delivery_status", F.col("stored.status").alias("store_status"))
     )

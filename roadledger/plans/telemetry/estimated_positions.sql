@@ -1,7 +1,8 @@
 -- The usable rows of the enclosing statement's positions, with distance and estimate.
 WITH measured AS (
     SELECT *, coalesce(current_speed_kmh, 60) AS speed,
-           111 * sqrt((current_location.lat - destination.lat) ** 2 + (current_location.lon - destination.lon) ** 2) AS km,
+           111 * sqrt((current_location.lat - destination.lat) ** 2
+                      + (current_location.lon - destination.lon) ** 2) AS km,
            if(speed > 0 AND NOT isnan(speed), round_even(km / speed * 3600, 0), NULL) AS seconds
     FROM positions
     WHERE vehicle_id <> 0 AND isfinite(current_location.lat) AND isfinite(current_location.lon)

@@ -17,9 +17,11 @@ DEFAULT_SPEED_KMH = 60.0
 REFRESH = timedelta(minutes=5)
 GOOD_ESTIMATE_MINUTES = 30
 
-POSITION_COLUMNS = ("vehicle_id", "event_id", "event_time", "current_location", "destination", "current_speed_kmh")
 EVENT_ORDER = ("event_time", "event_id")
 
+_POSITION = ("vehicle_id", "event_id", "event_time", "current_location", "destination", "current_speed_kmh")
+_ESTIMATE = ("event_id", "event_time", "distance_remaining_km", "eta")
+
 
 def is_given(identifier: str) -> Column:
     """Devices send null or 0 for an id they do not have."""
@@ -61,13 +63,10 @@ def estimate_arrivals(pings: DataFrame) -> DataFrame:
     return with_estimate(pings.withColumn("outcome", outcome), F.col("outcome") == "ok")
 
 
-def usable_positions(pings: DataFrame) -> DataFrame:
-    return pings.where(is_usable_position()).select(*POSITION_COLUMNS, "received_at")
-
-
 def latest_positions(pings: DataFrame) -> DataFrame:
     """Each vehicle's last usable position with its estimate. On a stream the state is one row per vehicle."""
-    return with_estimate(newest(usable_positions(pings), ["vehicle_id"], EVENT_ORDER)).select(
+    positions = pings.where(is_usable_position()).select(*_POSITION)
+    return with_estimate(newest(positions, ["vehicle_id"], EVENT_ORDER)).select(
         "vehicle_id",
         "event_id",
         "event_time",
@@ -81,15 +80,25 @@ def latest_positions(pings: DataFrame) -> DataFrame:
     )
 
 
-def periodic_estimates(positions: DataFrame, every: timedelta = REFRESH, clock: str = "event_time") -> DataFrame:
-    """Per vehicle and clock-aligned window of distinct usable positions: their number and the last estimate."""
-    last = F.max_by(F.struct(*POSITION_COLUMNS[1:]), F.struct(*EVENT_ORDER))
-    windows = (
-        positions.groupBy("vehicle_id", F.window(clock, f"{every.total_seconds():.0f} seconds"))
-        .agg(F.count("*").alias("pings"), last.alias("last"))
+def ping_estimates(pings: DataFrame) -> DataFrame:
+    """The usable pings, reduced to their vehicle, times and estimate."""
+    estimates = with_estimate(pings.where(is_usable_position()))
+    return estimates.select("vehicle_id", "received_at", *_ESTIMATE)
+
+
+def periodic_estimates(
+    estimates: DataFrame, every: timedelta = REFRESH, clock: str = "event_time", pings: Column | None = None
+) -> DataFrame:
+    """Per vehicle and clock-aligned window of distinct ``ping_estimates``: their number and the last of them.
+
+    A row may stand for several ``pings``, so earlier results can be merged with new estimates.
+    """
+    last = F.max_by(F.struct(*_ESTIMATE), F.struct(*EVENT_ORDER))
+    return (
+        estimates.groupBy("vehicle_id", F.window(clock, f"{every.total_seconds():.0f} seconds"))
+        .agg((F.count("*") if pings is None else F.sum(pings)).alias("pings"), last.alias("last"))
         .select("vehicle_id", F.col("window.start").alias("window_start"), "pings", "last.*")
     )
-    return with_estimate(windows).drop("current_location", "destination", "current_speed_kmh", "estimated_minutes")
 
 
 def estimate_accuracy(pings: DataFrame, trips: DataFrame) -> DataFrame:

@@ -31,7 +31,9 @@ def deviation_episodes(off_route: DataFrame, gap: timedelta = EPISODE_GAP) -> Da
 def located_pings(pings: DataFrame) -> DataFrame:
     """The pings that say where a vehicle really was."""
     located = pings.where(is_given("vehicle_id") & has_fix("current_location"))
-    return located.select("event_id", "event_time", "received_at", "vehicle_id", "current_location", "current_speed_kmh")
+    return located.select(
+        "event_id", "event_time", "received_at", "vehicle_id", "current_location", "current_speed_kmh"
+    )
 
 
 def driving_sessions(located: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
@@ -39,9 +41,10 @@ def driving_sessions(located: DataFrame, gap: timedelta = SESSION_GAP) -> DataFr
     before = latest(F.struct("event_time", "current_location"), inclusive=False)
     steps = scan(located, ["vehicle_id"], EVENT_ORDER, before=before)
     continues = F.col("event_time") - F.col("before.event_time") <= interval(gap)
+    step_km = F.when(continues, planar_km("before.current_location", "current_location")).otherwise(0)
     measures = {
         "pings": (F.sum, F.lit(1)),
         "stopped_pings": (F.sum, F.col("current_speed_kmh").eqNullSafe(0).cast("int")),
-        "distance_km": (F.sum, F.when(continues, planar_km("before.current_location", "current_location")).otherwise(0)),
+        "distance_km": (F.sum, step_km),
     }
     return sessionize(steps, ["vehicle_id"], "event_time", gap, measures)

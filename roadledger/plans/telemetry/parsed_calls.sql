@@ -1,5 +1,7 @@
 -- Each app event once, with the payload fields that have their expected type, and those that were given at all.
-WITH calls AS (SELECT DISTINCT event_id, event_time, kind, if(json_valid(payload), payload, NULL) AS body FROM app_events),
+WITH calls AS (
+    SELECT DISTINCT event_id, event_time, kind, if(json_valid(payload), payload, NULL) AS body FROM app_events
+),
 typed AS (
     SELECT *,
            [if(json_type(body, path) LIKE '%BIGINT', try_cast(body ->> path AS BIGINT), NULL)

@@ -31,9 +31,11 @@ def days_of_trip_years(trips: DataFrame) -> DataFrame:
     times = ("departure_datetime", "arrival_datetime")
     first = F.make_date(F.year(F.min(F.least(*times))), F.lit(1), F.lit(1))
     last = F.make_date(F.year(F.max(F.greatest(*times))), F.lit(12), F.lit(31))
-    return trips.agg(first.alias("first"), F.datediff(last, first).alias("span")).select(
-        "first", F.explode(F.sequence(F.lit(0), "span")).alias("offset")
-    ).select(F.date_add("first", "offset").alias("full_date"))
+    return (
+        trips.agg(first.alias("first"), F.datediff(last, first).alias("span"))
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), "span")))
+        .select(F.date_add("first", "offset").alias("full_date"))
+    )
 
 
 def dim_date(

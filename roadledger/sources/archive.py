@@ -27,10 +27,10 @@ _OPTIONS = {
 }
 
 
-def write_archive(rows: DataFrame, path: str, file_format: str) -> None:
+def write_archive(rows: DataFrame, path: str, file_format: str, compression: str = "none") -> None:
     """Write a new 'csv' or 'json' archive. An existing one is never overwritten."""
     encoded = _map_text(rows, _encode) if file_format == "csv" else rows
-    encoded.write.format(file_format).options(**_OPTIONS[file_format]).save(path)
+    encoded.write.format(file_format).options(**_OPTIONS[file_format], compression=compression).save(path)
 
 
 def read_archive(spark: SparkSession, path: str, file_format: str, schema: str) -> DataFrame:

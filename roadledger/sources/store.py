@@ -82,12 +82,13 @@ class Snapshot:
             (first, last), (start, end) = part["periods"][column], during[column]
             return first <= end.isoformat() and last >= start.isoformat()
 
-        rows = self._load(table, [part for part in self.parts(table) if all(touches(part, name) for name in during)])
+        parts = [part for part in self.parts(table) if all(touches(part, column) for column in during)]
+        rows = self.read_parts(table, parts)
         for column, period in during.items():
             rows = rows.where(F.col(column).between(*map(timestamp_literal, period)))
         return rows
 
-    def _load(self, table: str, parts: Sequence[dict]) -> DataFrame:
+    def read_parts(self, table: str, parts: Sequence[dict]) -> DataFrame:
         entry = self.tables[table]
         reader = self.spark.read.format(entry["format"]).options(**_FORMAT_OPTIONS[entry["format"]])
         paths = [f"{self.store.root}/{part['folder']}" for part in parts]
@@ -136,7 +137,7 @@ class Batch(Snapshot):
         for merges in range(MOST_MERGES):
             newest = parts[-MERGED_TOGETHER:]
             if [part["merges"] for part in newest] == [merges] * MERGED_TOGETHER:
-                rows = self._load(table, newest)
+                rows = self.read_parts(table, newest)
                 rows = rows.sortWithinPartitions(*times) if times else rows
                 parts[-MERGED_TOGETHER:] = self._write(table, rows, merges + 1)
 
@@ -159,9 +160,9 @@ class Batch(Snapshot):
         writer.options(**_FORMAT_OPTIONS[entry["format"]]).save(path)
 
         # Measured on the files rather than during the write, where a retried task could count twice.
-        part = {"folder": path.removeprefix(f"{self.store.root}/"), "merges": merges}
+        part = {"folder": path.removeprefix(f"{self.store.root}/"), "version": self.version, "merges": merges}
         bounds = (F.array(F.min(column), F.max(column)) for column in entry["times"])
-        count, *ends = self._load(table, [part]).agg(F.count("*"), *bounds).first()
+        count, *ends = self.read_parts(table, [part]).agg(F.count("*"), *bounds).first()
         if not count:
             return []
         periods = {column: [end.isoformat() for end in both] for column, both in zip(entry["times"], ends)}
@@ -207,6 +208,13 @@ class Store:
     def read(self, table: str) -> DataFrame:
         return self.snapshot().read(table)
 
+    def written_after(self, table: str, version: int) -> DataFrame:
+        """All rows that the batches after ``version`` wrote to a table, also those replaced since."""
+        latest = self.snapshot()
+        later = map(self.snapshot, range(version + 1, latest.version + 1))
+        parts = [part for state in later for part in state.parts(table) if part["version"] == state.version]
+        return latest.read_parts(table, parts)
+
     def begin(self, job: str | None = None, run_time: datetime | None = None) -> Batch:
         """Open the next batch; a ``with`` block commits it unless it raises.
 

@@ -17,11 +17,11 @@ def live_estimates(pings: DataFrame, every: timedelta = eta.REFRESH, patience: s
     """
     # Watermarks need an instant; the zoneless event time is read as UTC.
     epoch = timestamp_literal(date(1970, 1, 1))
-    positions = (
-        eta.usable_positions(pings)
+    estimates = (
+        eta.ping_estimates(pings)
         .withColumn("instant", F.timestamp_seconds(seconds_between(epoch, "event_time")))
         .withWatermark("instant", patience)
         .dropDuplicates(["event_id", "instant"])
     )
-    windows = eta.periodic_estimates(positions, every, clock="instant")
+    windows = eta.periodic_estimates(estimates, every, clock="instant")
     return windows.withColumn("window_start", add_seconds(epoch, F.unix_seconds("window_start"))).drop("event_time")

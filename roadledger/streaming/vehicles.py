@@ -36,11 +36,11 @@ class EtaRefresh(StreamJob):
     """Keeps one estimate per vehicle and five minutes. A late ping corrects the window it belongs to."""
 
     events = "gps_pings"
-    log = EventLog("positions")
+    log = EventLog("ping_estimates")
     estimates = KeyedTable("eta_refresh", ["vehicle_id", "window_start"], span=["window_start"])
 
     def transform(self, events: DataFrame) -> DataFrame:
-        return eta.usable_positions(events)
+        return eta.ping_estimates(events)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         new = self.log.add(batch, rows)
@@ -50,9 +50,8 @@ class EtaRefresh(StreamJob):
         elif new.period:
             keys = list(self.estimates.keys)
             stored = self.estimates.read(batch, widened(new.period, eta.REFRESH)).join(windows, keys, "left_semi")
-            last = F.max_by(F.struct(*windows.drop(*keys, "pings").columns), F.struct(*eta.EVENT_ORDER))
-            merged = windows.unionByName(stored).groupBy(keys).agg(F.sum("pings").alias("pings"), last.alias("last"))
-            self.estimates.upsert(batch, merged.select(*keys, "pings", "last.*"))
+            both = windows.unionByName(stored)
+            self.estimates.upsert(batch, eta.periodic_estimates(both, pings=F.col("pings")))
 
     def result(self, state: Snapshot) -> DataFrame:
         return self.estimates.read(state).drop("event_time")
@@ -72,7 +71,11 @@ class DeviationAlerts(StreamJob):
         raised = self.history.add(batch, deviation.deviation_alerts(rows, self.lookup("routes_waypoints")), rows)
         messages = deviation.notifications(raised.rows)
         batch.create(self.outbox, messages.schema, "json")
-        batch.append(self.outbox, messages)
+        batch.replace(self.outbox, messages)
+
+    def messages(self, after_version: int = -1) -> DataFrame:
+        """The messages a sender has yet to deliver, given the version of the store it has dealt with."""
+        return self.store.written_after(self.outbox, after_version)
 
     def result(self, state: Snapshot) -> DataFrame:
         return state.read(self.history.name).drop("received_at")

@@ -11,8 +11,10 @@ from datetime import date, datetime, timedelta
 NAN, INF = float("nan"), float("inf")
 LARGEST, SMALLEST = 2**63 - 1, -(2**63)
 
-NAMES = ("Ana Ñu", " ana  ñu ", "ANA ÑU", "Ana Ñu", "Consumidor Final", "", " ", "x" * 200, "😀" * 201, "Bo", "Cy")
-NASTY_TEXTS = ('a,"b"\\', "line\r\nbreak\n", "\r", "\ttab ", "%N", "%0A", "\\N", "null", '""', '"', "#", "\0", "﻿x")
+NAMES = ("Ana Ñu", " ana  ñu ", "ANA ÑU", "Ana N\u0303u", "Consumidor Final", "", " ", "x" * 200, "😀" * 201, "Bo", "Cy")
+NASTY_TEXTS = (
+    'a,"b"\\', "line\r\nbreak\n", "\r", "\ttab ", "%N", "%0A", "\\N", "null", '""', '"', "#", "\0", "\ufeffx"
+)
 CITIES = ("Alba", "alba", "Ñora", "Zeta", "～", "😀", "Bruma", "Cima", "")
 DAYS = (
     date(2024, 2, 29),
@@ -151,7 +153,9 @@ class AwkwardSource:
         }
         sent = {name: wrong() if self.random.random() < 0.12 else value for name, value in fields.items()}
         text = json.dumps({name: value for name, value in sent.items() if self.random.random() < 0.93})
-        return self.one(*[text] * 24, f" {text}\n", text[:-1], f"{text} x", text + text, f"[{text}]", "", "null", "7", "{}")
+        return self.one(
+            *[text] * 24, f" {text}\n", text[:-1], f"{text} x", text + text, f"[{text}]", "", "null", "7", "{}"
+        )
 
     def call(self) -> tuple:
         sent = PING_DAY + timedelta(minutes=5 * self.random.randrange(40)) + self.jitter()

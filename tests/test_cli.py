@@ -25,7 +25,7 @@ def test_failed_checks_set_the_exit_code(awkward, empty):
 
 def test_a_backup_restores_to_a_usable_source(spark, awkward, tmp_path):
     archive, target = str(tmp_path / "archive"), str(tmp_path / "restored")
-    main(["back-up", "--source", awkward, "--archive", archive])
+    main(["back-up", "--source", awkward, "--archive", archive, "--compression", "gzip"])
     main(["restore", "--archive", archive, "--target", target])
     for name in ("maintenance", "app_events"):
         assert sorted_tuples(read_table(spark, target, name)) == sorted_tuples(read_table(spark, awkward, name))

@@ -67,19 +67,26 @@ def test_only_one_whole_json_value_is_parsed(frame):
     readable = ['{"a": 1}', " [1, 2]\n", "null", '"x"', "0", '{"a": 1, "a": 2}']
     broken = [None, "", " ", '{"a": 1', '{"a": 1} x', "{}{}", "1,2", "1]", "1,0]", "{'a': 1}", '{"a": 1,}', "NaN", "01"]
     parsed = payloads.with_parsed(frame("text string", [(text,) for text in readable + broken]), "text", "body")
-    assert dict(tuples(parsed.select("text", F.isnotnull("body")))) == {text: text in readable for text in readable + broken}
+    assert dict(tuples(parsed.select("text", F.isnotnull("body")))) == {
+        text: text in readable for text in readable + broken
+    }
 
 
 @pytest.mark.parametrize(
     "reader, expected",
     [
-        (payloads.as_integer, {"7": 7, str(-(2**63)): -(2**63), '1, "v": 2': 2, str(2**63): None, "7.0": None, '"7"': None}),
+        (
+            payloads.as_integer,
+            {"7": 7, str(-(2**63)): -(2**63), '1, "v": 2': 2, str(2**63): None, "7.0": None, '"7"': None},
+        ),
         (payloads.as_number, {"7": 7.0, "4.69094": 4.69094, "1e2": 100.0, '"7"': None, "true": None}),
         (payloads.as_text, {'" \\u00f1 "': " ñ ", '""': "", "7": None, "null": None, '["a"]': None}),
         (
             payloads.as_timestamp,
             {'"2026-06-01T08:30:00"': at("2026-06-01 08:30")}
-            | dict.fromkeys(['"2026-02-30T08:30:00"', '"2026-06-01T24:00:00"', '"2026-06-01"', '"2026-06-01T08:30:00\\n"']),
+            | dict.fromkeys(
+                ['"2026-02-30T08:30:00"', '"2026-06-01T24:00:00"', '"2026-06-01"', '"2026-06-01T08:30:00\\n"']
+            ),
         ),
         (
             payloads.is_blank,

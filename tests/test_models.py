@@ -21,7 +21,9 @@ TRAINERS = {"fuel": trips.train_fuel_model, "duration": trips.train_duration_mod
 
 def train_all(spark, source: str, folder) -> dict:
     return concurrently(
-        spark, {name: partial(train, spark, source, str(folder / name), HOLDOUT_START) for name, train in TRAINERS.items()}
+        spark, {
+            name: partial(train, spark, source, str(folder / name), HOLDOUT_START) for name, train in TRAINERS.items()
+        }
     )
 
 
@@ -41,7 +43,9 @@ def outcomes_hidden(spark, sample, tmp_path_factory) -> str:
     return write_source(
         tmp_path_factory.mktemp("hidden"),
         trips=hiding("trips", "departure_datetime", "arrival_datetime", "fuel_consumed_liters", "status"),
-        deliveries=hiding("deliveries", "scheduled_datetime", "delivered_datetime", "delivery_status", "recipient_signature"),
+        deliveries=hiding(
+            "deliveries", "scheduled_datetime", "delivered_datetime", "delivery_status", "recipient_signature"
+        ),
         routes=run_sql(sample, "FROM routes"),
         vehicles=run_sql(sample, "FROM vehicles"),
     )
@@ -52,7 +56,9 @@ def outcomes_hidden(spark, sample, tmp_path_factory) -> str:
 )
 def test_trip_models_beat_their_baselines(trained, model, unit, baseline, bound):
     rows = trained[model].predictions.where(f"actual_{unit} > 0").toPandas().astype(float)
-    error, baseline_error = ((rows[f"{guess}_{unit}"] - rows[f"actual_{unit}"]).abs().mean() for guess in ("predicted", baseline))
+    error, baseline_error = (
+        (rows[f"{guess}_{unit}"] - rows[f"actual_{unit}"]).abs().mean() for guess in ("predicted", baseline)
+    )
     assert error <= bound * baseline_error
     reported = {"rows": len(rows), "mean_absolute_error": error, "baseline_mean_absolute_error": baseline_error}
     assert trained[model].evaluation == pytest.approx(reported)
@@ -70,7 +76,9 @@ def test_predictions_depend_neither_on_later_outcomes_nor_on_row_order(spark, tr
     blind = train_all(spark, outcomes_hidden, tmp_path)
     for model, outcome in (("fuel", "actual_liters"), ("duration", "actual_minutes"), ("risk", "is_late")):
         assert blind[model].predictions.where(f"{outcome} IS NOT NULL").isEmpty()
-        assert sorted_tuples(blind[model].predictions.drop(outcome)) == sorted_tuples(trained[model].predictions.drop(outcome))
+        assert sorted_tuples(blind[model].predictions.drop(outcome)) == sorted_tuples(
+            trained[model].predictions.drop(outcome)
+        )
 
 
 def test_every_held_out_row_gets_a_usable_prediction(spark, awkward, tmp_path):
@@ -78,11 +86,16 @@ def test_every_held_out_row_gets_a_usable_prediction(spark, awkward, tmp_path):
     expectations = {
         "fuel": ("predicted_liters BETWEEN 0 AND 1e300", f"{later_trips} AND distance_km > 0"),
         "duration": ("predicted_minutes BETWEEN 1e-9 AND 1e300", f"{later_trips} AND estimated_duration_hours > 0"),
-        "risk": ("late_probability BETWEEN 0 AND 1", "SELECT delivery_id FROM deliveries WHERE scheduled_datetime >= '2026-04-01'"),
+        "risk": (
+            "late_probability BETWEEN 0 AND 1",
+            "SELECT delivery_id FROM deliveries WHERE scheduled_datetime >= '2026-04-01'",
+        ),
     }
     for model, training in train_all(spark, awkward, tmp_path).items():
         usable, held_out = expectations[model]
-        assert [row[:1] for row in sorted_tuples(training.predictions.where(usable))] == sorted_tuples(run_sql(awkward, held_out))
+        assert [row[:1] for row in sorted_tuples(training.predictions.where(usable))] == sorted_tuples(
+            run_sql(awkward, held_out)
+        )
 
 
 def test_a_saved_model_scores_trips_it_has_never_seen(spark, trained, source_of):
@@ -113,7 +126,9 @@ def test_the_forecast_beats_last_week_and_ignores_later_trips(spark, sample, sou
     forecast = queries.trip_demand_forecast(spark, sample)
     counts = run_sql(
         sample,
-        """WITH departures AS (SELECT origin_city, departure_datetime::DATE AS day FROM trips JOIN routes USING (route_id))
+        """WITH departures AS (
+            SELECT origin_city, departure_datetime::DATE AS day FROM trips JOIN routes USING (route_id)
+        )
         SELECT city, DATE '2026-06-03' + n::INT AS wanted,
                (SELECT count(*) FROM departures WHERE origin_city = city AND day = wanted),
                (SELECT count(*) FROM departures WHERE origin_city = city AND day = DATE '2026-05-27' + n::INT % 7)
@@ -122,9 +137,14 @@ def test_the_forecast_beats_last_week_and_ignores_later_trips(spark, sample, sou
     )
     assert sorted_tuples(forecast.drop("predicted_trips")) == sorted_tuples(counts)
     rows = forecast.toPandas()
-    assert np.linalg.norm(rows.predicted_trips - rows.actual_trips) <= 0.9 * np.linalg.norm(rows.baseline_trips - rows.actual_trips)
+    assert np.linalg.norm(rows.predicted_trips - rows.actual_trips) <= 0.9 * np.linalg.norm(
+        rows.baseline_trips - rows.actual_trips
+    )
 
-    past = source_of(trips=run_sql(sample, "FROM trips WHERE departure_datetime < '2026-06-03'"), routes=run_sql(sample, "FROM routes"))
+    past = source_of(
+        trips=run_sql(sample, "FROM trips WHERE departure_datetime < '2026-06-03'"),
+        routes=run_sql(sample, "FROM routes"),
+    )
     blind = queries.trip_demand_forecast(spark, past)
     assert sorted_tuples(blind.drop("actual_trips")) == sorted_tuples(forecast.drop("actual_trips"))
 
@@ -156,7 +176,9 @@ def test_segments_are_tight_ordered_and_reproducible(spark, sample, source_of, c
 
 
 def test_customers_who_are_all_alike_share_a_segment(spark, source_of):
-    source = source_of(deliveries=[(n, None, None, f"Firm {n}", None, 5, None, "2026-06-01", "delivered") for n in range(4)])
+    source = source_of(
+        deliveries=[(n, None, None, f"Firm {n}", None, 5, None, "2026-06-01", "delivered") for n in range(4)]
+    )
     assert [row[4] for row in tuples(queries.customer_segments(spark, source))] == [1, 1, 1, 1]
 
 
@@ -172,7 +194,10 @@ def test_waypoints_are_proposed_only_where_the_stored_ones_fail(spark, source_of
 
     pings = [ping for route in (1, 2, 3, 4) for vehicle in (1, 2, 3) for ping in journey(route, vehicle)]
     detour, lone_journey = journey(1, 4, lon=1.1), journey(5, 1)
-    faults = [(-n, *pings[0][1:6], place, (2.0, 1.0)) for n, place in enumerate([(0.0, 0.0), (7.0, 7.0), (math.nan, 1.0), None])]
+    faults = [
+        (-n, *pings[0][1:6], place, (2.0, 1.0))
+        for n, place in enumerate([(0.0, 0.0), (7.0, 7.0), (math.nan, 1.0), None])
+    ]
     source = source_of(
         gps_pings=pings * 2 + detour + lone_journey + faults,
         routes_waypoints=[(1, line(1.0, 28)), (2, line(1.0, 3)), (3, line(1.2, 28)), (4, []), (5, line(1.2, 28))],

@@ -24,7 +24,14 @@ def delivery(delivery_id: int, trip_id: int, weight: float = 10, status: str = "
 
 @pytest.fixture
 def source(source_of) -> str:
-    deliveries = [delivery(1, 1), delivery(2, 2), delivery(3, 3), delivery(4, 4, status="s" * 21), delivery(5, 1, 0), delivery(6, 99)]
+    deliveries = [
+        delivery(1, 1),
+        delivery(2, 2),
+        delivery(3, 3),
+        delivery(4, 4, status="s" * 21),
+        delivery(5, 1, 0),
+        delivery(6, 99),
+    ]
     return source_of(trips=[trip(n, 10 * n) for n in (1, 2, 3, 4)], deliveries=deliveries)
 
 
@@ -44,14 +51,18 @@ def test_cost_is_shared_with_stops_that_the_filter_drops(spark, source_of):
 
 def test_every_delivery_is_either_kept_or_rejected(spark, awkward):
     deliveries, trips = read_tables(spark, awkward, "deliveries", "trips")
-    kept, rejected = (split(deliveries, trips).select("delivery_id") for split in (valid_deliveries, rejected_deliveries))
+    kept, rejected = (
+        split(deliveries, trips).select("delivery_id") for split in (valid_deliveries, rejected_deliveries)
+    )
     assert sorted_tuples(kept.union(rejected)) == sorted_tuples(deliveries.select("delivery_id"))
 
 
 def test_a_run_loads_facts_dimensions_and_totals_once(spark, source, store):
     report = nightly.run_nightly_load(spark, source, store.root, MONDAY)
     assert report == nightly.LoadReport(epoch_seconds(MONDAY), 5, 4, 3, 1, 2, 2)
-    assert sorted_tuples(store.read(model.FACT).select("delivery_id", "is_on_time")) == [(1, True), (2, True), (3, False)]
+    assert sorted_tuples(store.read(model.FACT).select("delivery_id", "is_on_time")) == [
+        (1, True), (2, True), (3, False)
+    ]
     assert tuples(store.read(nightly.LOAD_ERRORS).select("delivery_id", "failed_columns")) == [(4, "delivery_status")]
     sizes = {"dim_vehicle": 4, "dim_driver": 0, "dim_route": 1, "dim_customer": 1, "dim_date": 0, model.CONTROL: 1}
     assert {table: store.read(table).count() for table in sizes} == sizes
@@ -76,13 +87,17 @@ def test_a_stopped_run_leaves_no_trace_and_can_be_repeated(spark, source, store,
     assert nightly.run_nightly_load(spark, source, store.root, TUESDAY).records_loaded == 1
     facts = store.read(model.FACT).select("delivery_id", "on_time_limit_minutes", "is_on_time")
     assert sorted_tuples(facts) == [(1, 25, True), (2, 25, True), (3, 25, False), (7, 30, False)]
-    assert sorted_tuples(store.read(model.CONTROL).select("total_deliveries", "total_revenue")) == [(3, 75_000), (4, 100_000)]
+    assert sorted_tuples(store.read(model.CONTROL).select("total_deliveries", "total_revenue")) == [
+        (3, 75_000), (4, 100_000)
+    ]
     assert store.read("dim_vehicle").count() == 5
 
 
 def test_facts_can_be_appended_blindly_under_a_fixed_limit(spark, source, store):
     for run_time in (MONDAY, TUESDAY):
-        report = nightly.run_nightly_load(spark, source, store.root, run_time, policy="thirty_minutes", skip_stored=False)
+        report = nightly.run_nightly_load(
+            spark, source, store.root, run_time, policy="thirty_minutes", skip_stored=False
+        )
     assert (report.records_on_time, report.records_delayed, store.read(model.FACT).count()) == (3, 1, 6)
 
 

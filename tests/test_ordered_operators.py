@@ -58,7 +58,9 @@ def test_scans_match_a_walk_through_each_group(frame, rng):
             earlier = [value for place, value in present if place < index]
             ahead = [value for place, value in present if place >= index]
             total = sum(so_far) if so_far else None
-            expected[row[2]] = (index + 1, len(group), total, [None, *so_far][-1], [None, *earlier][-1], [*ahead, None][0])
+            expected[row[2]] = (
+                index + 1, len(group), total, [None, *so_far][-1], [None, *earlier][-1], [*ahead, None][0]
+            )
     assert sorted_tuples(result.drop("key", "step", "value")) == [(n, *expected[n]) for n in range(2000)]
 
 
@@ -105,7 +107,10 @@ def test_as_of_join_takes_the_latest_version_not_after_the_row(frame, rng):
     rows = [(n, rng.choice([None, *[hot_key(rng)] * 9]), rng.choice([None, *range(50)])) for n in range(900)]
     joined = as_of_join(
         frame("id int, key int, day int", rows),
-        frame("key int, since int, label int", [(*key, label) for key, label in versions.items()] + [(None, 0, 1), (1, None, 1)]),
+        frame(
+            "key int, since int, label int",
+            [(*key, label) for key, label in versions.items()] + [(None, 0, 1), (1, None, 1)],
+        ),
         ["key"],
         "day",
         "since",

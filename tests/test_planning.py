@@ -7,6 +7,7 @@ import pytest
 from roadledger.defaults import TODAY
 from roadledger.plans.planning import queries
 from roadledger.plans.planning.assignments import HOURLY_WEIGHTS
+from roadledger.plans.planning.scenario import projected_stops
 from roadledger.plans.quality.checks import checked_trips
 from roadledger.sources.tables import read_table
 from tests.support import sorted_tuples, tuples
@@ -48,7 +49,12 @@ def test_standby_crews_are_active_and_drawn_independently(spark, source_of):
 
 @pytest.mark.parametrize(
     "query",
-    [queries.dispatch_hour_assignment, queries.standby_crew_assignment, queries.maintenance_plan, queries.delivery_scenario],
+    [
+        queries.dispatch_hour_assignment,
+        queries.standby_crew_assignment,
+        queries.maintenance_plan,
+        queries.delivery_scenario,
+    ],
 )
 def test_draws_do_not_depend_on_row_order_or_partitions(spark, awkward, awkward_tables, source_of, configure, query):
     expected = sorted_tuples(query(spark, awkward))
@@ -59,19 +65,23 @@ def test_draws_do_not_depend_on_row_order_or_partitions(spark, awkward, awkward_
 
 def test_services_are_spread_over_the_time_in_use_and_priced_by_type(spark, source_of):
     departures = [(1, "2026-04-01")] + [(1, "2026-01-01")] * 44 + [(2, "2026-01-01"), (2, "2026-04-01"), (3, None)]
-    history = [(1, 9, "2025-01-01", "Oil", None, 100, "2025-01-31"), (2, 9, "2025-01-01", "Oil", None, 0.01, "2025-02-01")]
+    history = [
+        (1, 9, "2025-01-01", "Oil", None, 100, "2025-01-31"), (2, 9, "2025-01-01", "Oil", None, 0.01, "2025-02-01")
+    ]
     source = source_of(
         vehicles=[(1,), (2,), (3,), (4,)],
         trips=[(n, vehicle, None, None, day) for n, (vehicle, day) in enumerate(departures)],
         maintenance=[*history, (3, 9, None, "Oil"), (4, 9, None, None, None, 7)],
     )
     plan = sorted_tuples(queries.maintenance_plan(spark, source))
-    assert [(vehicle, str(day)) for vehicle, _, _, day, *_ in plan] == [(1, "2026-01-31"), (1, "2026-03-02"), (2, "2026-02-15")]
+    assert [(vehicle, str(day)) for vehicle, _, _, day, *_ in plan] == [
+        (1, "2026-01-31"), (1, "2026-03-02"), (2, "2026-02-15")
+    ]
     assert {(kind, cost, (due - day).days) for _, _, _, day, kind, cost, due in plan} == {("Oil", 50.005, 30)}
 
 
 def test_the_scenario_keeps_to_the_planning_assumptions(spark, sample):
-    trips, stops = queries.trip_scenario(spark, sample), queries.delivery_scenario(spark, sample)
+    trips = queries.trip_scenario(spark, sample)
     checked = checked_trips(trips, read_table(spark, sample, "vehicles"))
     assert checked.where("orphan_trips OR reversed_trips OR overloaded_trips").isEmpty()
     assert trips.join(read_table(spark, sample, "routes"), "route_id").where(
@@ -79,7 +89,7 @@ def test_the_scenario_keeps_to_the_planning_assumptions(spark, sample):
         OR bigint(arrival_datetime - departure_datetime) / 3600 / estimated_duration_hours NOT BETWEEN 0.799 AND 1.3"""
     ).isEmpty()
 
-    rows = stops.join(trips, "trip_id").toPandas()
+    rows = projected_stops(trips, seed=1).join(trips, "trip_id").toPandas()
     per_trip = rows.groupby("trip_id")
     assert set(per_trip.size()) == {2, 3, 4, 5, 6} and per_trip.size().mean() == pytest.approx(4, abs=0.1)
     surplus = per_trip.package_weight_kg.sum().astype(float) - 0.95 * per_trip.total_weight_kg.first().astype(float)

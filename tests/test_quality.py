@@ -21,12 +21,16 @@ def test_rows_at_the_limits_pass(spark, source_of):
 def test_the_summary_is_a_json_document(spark, source_of, tmp_path):
     summary.write_summary(spark, source_of(**AT_THE_LIMITS), str(tmp_path), RUN_TIME)
     [document] = [json.loads(path.read_text()) for path in (tmp_path / summary.SUMMARY).glob("*/*.json")]
-    expected = {"trips_rows": 2, "drivers_rows": 0, "total_records": 6, "avg_deliveries": 1.5, "validations_passed": True}
+    expected = {
+        "trips_rows": 2, "drivers_rows": 0, "total_records": 6, "avg_deliveries": 1.5, "validations_passed": True
+    }
     assert expected.items() < document.items() and document["summary_time"].startswith("2026-07-01T02:00")
 
 
 def test_the_fact_audit_checks_each_key_against_its_own_parent(spark, frame, source_of):
-    parents = read_tables(spark, source_of(vehicles=[(1,)], drivers=[(2,)], routes=[(3,)]), "vehicles", "drivers", "routes")
+    parents = read_tables(
+        spark, source_of(vehicles=[(1,)], drivers=[(2,)], routes=[(3,)]), "vehicles", "drivers", "routes"
+    )
     fact = frame(
         "delivery_id bigint, vehicle_key bigint, driver_key bigint, route_key bigint, date_key int",
         [(1, 1, 2, 3, 20260131), (2, 2, None, 3, 20260201), (2, 2, None, 3, 20260201)],

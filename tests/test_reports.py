@@ -18,8 +18,12 @@ def test_the_established_and_the_corrected_maintenance_cost(spark, source_of):
     source = source_of(
         vehicles=[(1,), (2,)],
         routes=[{"route_id": 1, "distance_km": 50}],
-        trips=[{"trip_id": n, "vehicle_id": 1, "route_id": 1, "total_weight_kg": kg} for n, kg in enumerate([10, 10, 20])],
-        maintenance=[{"maintenance_id": n, "vehicle_id": n // 2 + 1, "cost": cost} for n, cost in enumerate([100, 200, 100])],
+        trips=[
+            {"trip_id": n, "vehicle_id": 1, "route_id": 1, "total_weight_kg": kg} for n, kg in enumerate([10, 10, 20])
+        ],
+        maintenance=[
+            {"maintenance_id": n, "vehicle_id": n // 2 + 1, "cost": cost} for n, cost in enumerate([100, 200, 100])
+        ],
     )
     assert tuples(queries.maintenance_cost_per_km(spark, source)) == [(2, None, 100, 0, None), (1, None, 900, 30, 18)]
     corrected = queries.maintenance_cost_per_km_corrected(spark, source)
@@ -38,9 +42,13 @@ def test_the_established_and_the_corrected_efficiency_rank(spark, source_of):
 
 
 def test_late_december_joins_week_one_unless_iso_years_are_used(spark, source_of):
-    source = source_of(trips=[{"trip_id": n, "departure_datetime": day} for n, day in enumerate(["2024-01-02", "2024-12-30"])])
+    source = source_of(
+        trips=[{"trip_id": n, "departure_datetime": day} for n, day in enumerate(["2024-01-02", "2024-12-30"])]
+    )
     assert tuples(queries.weekly_trip_trend(spark, source)) == [(2024, 1, 2, None, None)]
-    assert tuples(queries.weekly_trip_trend_iso(spark, source)) == [(2024, 1, 1, None, 1, None), (2025, 1, 1, 1, None, 0)]
+    assert tuples(queries.weekly_trip_trend_iso(spark, source)) == [
+        (2024, 1, 1, None, 1, None), (2025, 1, 1, 1, None, 0)
+    ]
 
 
 def test_a_rerun_replaces_the_reports_of_its_date_only(spark, awkward, source_of, tmp_path):

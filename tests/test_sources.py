@@ -126,7 +126,9 @@ def test_a_database_table_is_read_in_id_ranges_with_declared_types(spark, frame,
     # The address and the password are made up for the test; nothing connects to them.
     database = Database("jdbc:postgresql://example.invalid/fleet", {"password": "made-up"}, SHORT_TIME_NAMES, 4)
     assert read_table(spark, database, "trips").dtypes == frame(SCHEMAS["trips"], []).dtypes
-    ranges = {"dbtable": "trips", "partitionColumn": "trip_id", "lowerBound": "3", "upperBound": "900", "numPartitions": "4"}
+    ranges = {
+        "dbtable": "trips", "partitionColumn": "trip_id", "lowerBound": "3", "upperBound": "900", "numPartitions": "4"
+    }
     assert ranges.items() <= requests[-1].items() and requests[-1]["password"] == "made-up"
     assert "made-up" not in repr(database)
 
@@ -134,7 +136,7 @@ def test_a_database_table_is_read_in_id_ranges_with_declared_types(spark, frame,
 @pytest.mark.parametrize("file_format", ["csv", "json"])
 def test_archives_restore_every_value_and_are_never_overwritten(spark, frame, tmp_path, file_format):
     schema = "id bigint, text string, amount decimal(10,2), moment timestamp_ntz, day date, flag boolean, last string"
-    texts = [*NASTY_TEXTS, None, "", " ", ",", '\\"', '"\\', "%25", "\x85 \x1a", "😀" * 100_000]
+    texts = [*NASTY_TEXTS, None, "", " ", ",", '\\"', '"\\', "%25", "\x85\u2028\x1a", "😀" * 100_000]
     rows = [(n, text, None, None, None, None, text) for n, text in enumerate(texts)] + [
         (-(2**63), "", "-0.10", "0001-01-01 00:00:00.000001", "0001-01-01", False, None),
         (2**63 - 1, None, "99999999.99", "9999-12-31 23:59:59.999999", "1582-10-10", True, ""),

@@ -31,7 +31,9 @@ def comparisons(request, spark):
 
     selected = [test.callspec.params for test in request.session.items if "comparisons" in test.fixturenames]
     pool = ThreadPoolExecutor(max_workers=5)
-    yield {case["name"]: pool.submit(compare, case["name"]) for case in selected if case["comparisons"] == request.param}
+    yield {
+        case["name"]: pool.submit(compare, case["name"]) for case in selected if case["comparisons"] == request.param
+    }
     pool.shutdown(cancel_futures=True)
 
 

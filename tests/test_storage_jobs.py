@@ -26,7 +26,8 @@ def test_a_stopped_migration_resumes_at_the_unfinished_table(spark, awkward_tabl
 
     add_file(source, "routes", [(404,)])
     differing = migration.reconcile(spark, source, target).where("differing_rows > 0")
-    assert tuples(differing.selectExpr("table_name", "source_rows - target_rows", "differing_rows")) == [("routes", 1, 1)]
+    [row] = differing.collect()
+    assert (row.table_name, row.source_rows - row.target_rows, row.differing_rows) == ("routes", 1, 1)
 
 
 def test_an_archive_that_differs_from_its_source_fails_verification(spark, source_of, tmp_path):
@@ -39,11 +40,15 @@ def test_the_daily_report_does_not_open_other_folders(spark, awkward, tmp_path):
     stored = clustering.cluster_tables(spark, awkward, str(tmp_path))
 
     def report() -> list[tuple]:
-        rows = clustering.daily_driver_deliveries(stored["trips"], stored["deliveries"], date(2026, 6, 1), date(2026, 5, 1))
+        rows = clustering.daily_driver_deliveries(
+            stored["trips"], stored["deliveries"], date(2026, 6, 1), date(2026, 5, 1)
+        )
         return tuples(rows.orderBy("delivered_date", "driver_id"))
 
     expected = report()
-    irrelevant = ("deliveries/is_delivered=false/*", "deliveries/*/delivered_month=2026-03-01", "trips/departure_month=2025-*")
+    irrelevant = (
+        "deliveries/is_delivered=false/*", "deliveries/*/delivered_month=2026-03-01", "trips/departure_month=2025-*"
+    )
     for folders in irrelevant:
         files = list(tmp_path.glob(f"{folders}/*.parquet"))
         assert files

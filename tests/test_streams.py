@@ -4,6 +4,7 @@ import json
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -77,10 +78,11 @@ def test_the_result_does_not_depend_on_batches_or_stops(troubled_runs, awkward,
 
 def test_the_outbox_holds_one_json_message_per_alert(troubled_runs):
     job, alerts = troubled_runs["stream_deviation_alerts"].result()
-    folders = [Path(job.store.root, part["folder"]) for part in job.store.snapshot().parts(job.outbox)]
-    lines = [line for folder in folders for file in folder.glob("*.json") for line in file.read_text().splitlines()]
+    files = [Path(urlparse(uri).path) for uri in job.messages().inputFiles()]
+    lines = [line for file in files for line in file.read_text().splitlines()]
     messages = sorted((message["alert_id"], message["driver_id"]) for message in map(json.loads, lines))
     assert messages == sorted_tuples(alerts.select("alert_id", "driver_id"))
+    assert job.messages(after_version=0).count() == len(messages) - job.store.snapshot(0).count(job.outbox) > 0
 
 
 def ping(event_id: int, minute: int, lat: float) -> tuple:
@@ -89,7 +91,9 @@ def ping(event_id: int, minute: int, lat: float) -> tuple:
 
 
 def test_a_late_ping_joins_two_sessions(spark, source_of, tmp_path):
-    source = source_of(gps_pings=[ping(1, -20, 1.0), ping(2, 0, 2.0), ping(3, 60, 3.0), ping(4, 80, 4.0), ping(5, 111, 5.0)])
+    source = source_of(
+        gps_pings=[ping(1, -20, 1.0), ping(2, 0, 2.0), ping(3, 60, 3.0), ping(4, 80, 4.0), ping(5, 111, 5.0)]
+    )
     job = vehicles.VehicleSessions(spark, source, str(tmp_path))
     assert [row[3:] for row in sorted_tuples(job.catch_up())] == [(2, 0, 111), (2, 0, 111), (1, 0, 0)]
     add_file(source, "gps_pings", [ping(6, 30, 1.0)])
@@ -122,4 +126,6 @@ def test_live_estimates_emit_closed_windows_without_repeats(spark, source_of, co
     source = source_of(gps_pings=[ping(1, 0, 6.0), ping(2, 4, 7.0), ping(2, 4, 7.0), ping(3, 5, 8.0), ping(4, 16, 8.5)])
     writer = live_estimates(read_stream(spark, source, "gps_pings")).writeStream.trigger(availableNow=True)
     writer.start(str(tmp_path / "out"), "parquet", checkpointLocation=str(tmp_path / "state")).awaitTermination()
-    assert tuples(spark.read.parquet(str(tmp_path / "out"))) == [(1, at("2026-06-01 12:00"), 2, 2, 222, at("2026-06-01 14:04"))]
+    assert tuples(spark.read.parquet(str(tmp_path / "out"))) == [
+        (1, at("2026-06-01 12:00"), 2, 2, 222, at("2026-06-01 14:04"))
+    ]

@@ -15,7 +15,7 @@ from roadledger.operators.effects import ridge_effects
 from roadledger.operators.graph import connected_components, shortest_paths
 from roadledger.operators.keys import SurrogateKeys, key_violations
 from roadledger.operators.nearest import SiteIndex
-from roadledger.operators.reconcile import count_differences
+from roadledger.operators.reconcile import compare
 from roadledger.operators.versions import BEGINNING, merge_newest, version_history
 from roadledger.sources.schemas import POINT
 from tests.support import sorted_tuples, tuples
@@ -31,7 +31,9 @@ def test_components_of_a_long_chain_a_star_and_a_pair(frame):
 
 def test_shortest_paths_match_floyd_warshall(frame):
     rng, nodes = random.Random(2), range(20)
-    edges = [(a, a + 1, 1) for a in range(17)] + [(rng.choice(nodes), rng.choice(nodes), rng.randint(2, 9)) for _ in range(20)]
+    edges = [(a, a + 1, 1) for a in range(17)] + [
+        (rng.choice(nodes), rng.choice(nodes), rng.randint(2, 9)) for _ in range(20)
+    ]
     best = {}
     for a, b, length in edges:
         best[a, b] = min(best.get((a, b), (length, 1)), (length, 1))
@@ -89,8 +91,12 @@ def test_rows_that_do_not_fit_are_set_aside_with_all_their_failures(frame):
 
 def test_newer_updates_overwrite_with_nulls_and_older_ones_do_not(frame):
     schema = "id int, colour string, serial int"
-    current, updates = frame(schema, [(1, "red", None), (2, "red", 5)]), frame(schema, [(1, None, 1), (2, "blue", 4), (3, "new", 2)] * 2)
-    assert sorted_tuples(merge_newest(current, updates, ["id"], ["serial"])) == [(1, None, 1), (2, "red", 5), (3, "new", 2)]
+    current, updates = frame(schema, [(1, "red", None), (2, "red", 5)]), frame(
+        schema, [(1, None, 1), (2, "blue", 4), (3, "new", 2)] * 2
+    )
+    assert sorted_tuples(merge_newest(current, updates, ["id"], ["serial"])) == [
+        (1, None, 1), (2, "red", 5), (3, "new", 2)
+    ]
 
 
 def test_only_changes_open_a_version(frame):
@@ -133,7 +139,7 @@ def test_key_audit_finds_each_kind_of_problem(frame):
 )
 def test_copies_differ_in_repeats_and_nulls_but_not_in_order(frame, copy, differing):
     original = frame("a string, b string", [("x", None), ("x", None), ("y", "")])
-    assert count_differences(original, frame("a string, b string", copy)) == differing
+    assert compare(original, frame("a string, b string", copy), F.max("a")) == (3, len(copy), differing, ("y",))
 
 
 def test_a_huge_repeat_count_is_spread_over_tasks(frame):
@@ -146,13 +152,17 @@ def test_a_huge_repeat_count_is_spread_over_tasks(frame):
 
 def test_parents_are_drawn_evenly_whatever_their_ids(spark, frame):
     parents = frame("parent bigint", [(n**9,) for n in range(100)])
-    counts = dict(tuples(assign_parent(spark.range(40_000), parents, "parent", Draws(1, "id")).groupBy("parent").count()))
+    counts = dict(
+        tuples(assign_parent(spark.range(40_000), parents, "parent", Draws(1, "id")).groupBy("parent").count())
+    )
     assert counts.keys() == {n**9 for n in range(100)} and all(300 < count < 500 for count in counts.values())
     assert tuples(assign_parent(spark.range(1), parents.where("false"), "parent", Draws(1, "id"))) == [(0, None)]
 
 
 def test_allocation_applies_the_floor_and_splits_evenly_without_claims(frame):
-    claims = frame("id int, lot int, claim decimal(10,2)", [(1, 1, 9), (2, 1, 1), (3, 1, -4), (4, 2, 0), (5, 2, None), (6, 3, 1)])
+    claims = frame(
+        "id int, lot int, claim decimal(10,2)", [(1, 1, 9), (2, 1, 1), (3, 1, -4), (4, 2, 0), (5, 2, None), (6, 3, 1)]
+    )
     totals = frame("lot int, total decimal(10,2)", [(1, 0.95), (2, 1.25)])
     result = allocate(claims, totals, ["lot"], F.col("claim"), Decimal("0.5")).select("id", "share", "allocated")
     assert [(share, str(part)) for _, share, part in sorted_tuples(result)] == [

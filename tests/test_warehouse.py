@@ -24,7 +24,9 @@ def built(spark, awkward, tmp_path_factory):
 
 
 @pytest.mark.parametrize(
-    "view, stated_as", [(views.SALES_VIEW, "sales_deliveries_view"), (views.OPERATIONS_VIEW, "operations_deliveries_view")]
+    "view, stated_as", [
+        (views.SALES_VIEW, "sales_deliveries_view"), (views.OPERATIONS_VIEW, "operations_deliveries_view")
+    ]
 )
 def test_role_views_work_on_the_stored_star(spark, awkward, built, view, stated_as):
     views.expose_warehouse(built)
@@ -63,7 +65,9 @@ def test_a_customer_keeps_its_key_when_rows_are_added(spark, awkward, awkward_ta
 
 def test_calendar_parameters(spark):
     days = calendars.days_between(spark, date(2025, 4, 18), date(2026, 4, 18))
-    calendar = calendars.dim_date(days, {date(2025, 4, 18): "Good Friday", (7, 20): "Independence"}, fiscal_start_month=1)
+    calendar = calendars.dim_date(
+        days, {date(2025, 4, 18): "Good Friday", (7, 20): "Independence"}, fiscal_start_month=1
+    )
     assert sorted_tuples(calendar.where("is_holiday").select("date_key", "holiday_name")) == [
         (20250418, "Good Friday"),
         (20250720, "Independence"),
@@ -79,7 +83,13 @@ def test_calendar_parameters(spark):
 
 
 def status_update(update_id: int, received: str, effective: str, status: str) -> dict:
-    return {"update_id": update_id, "received_at": received, "effective_date": effective, "driver_id": 1, "driver": {"status": status}}
+    return {
+        "update_id": update_id,
+        "received_at": received,
+        "effective_date": effective,
+        "driver_id": 1,
+        "driver": {"status": status},
+    }
 
 
 def test_a_backdated_change_revives_a_record_that_had_changed_nothing(spark, source_of, store):
