@@ -151,8 +151,7 @@ def stream(spark: SparkSession, job: str, source: str, output: str, every: str |
 
 def train(spark: SparkSession, model: str, source: str, output: str, holdout_start: date) -> None:
     """Fit and save a model and print how it does on the held-out rows."""
-    training = MODELS[model](spark, source, output, holdout_start)
-    print(json.dumps({"model_path": training.model_path, **training.evaluation}))
+    print(json.dumps(MODELS[model](spark, source, output, holdout_start).evaluation))
 
 
 def query(spark: SparkSession, name: str, source: str, output: str | None = None, shown_rows: int = 50) -> None:

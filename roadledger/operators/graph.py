@@ -1,11 +1,9 @@
 """Graph algorithms as repeated joins. Each pass is written to shared storage, which keeps plans short."""
 
-from itertools import count
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.sources.scratch import materialize
+from roadledger.sources.scratch import materialize, materialize_with_count, materialize_with_totals
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,19 +14,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     factor in expectation, chains and stars alike, and no task holds a neighbourhood (randomised contraction:
     Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020).
     """
-    edges = materialize(_simple(edges), "edges")
+    edges, remaining = materialize_with_count(_simple(edges), "edges")
     moves = []
-    for attempt in count():
-        if edges.isEmpty():
-            break
+    while remaining:
         neighbours = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)")
-        own, others = (_priority(name, attempt) for name in ("node", "other"))
+        own, others = (_priority(name, len(moves)) for name in ("node", "other"))
         target = F.min_by(F.when(others < own, F.col("other")).otherwise(F.col("node")), F.least(own, others))
         move = materialize(neighbours.groupBy("node").agg(target.alias("component")), "moves")
         moves.append(move)
         for end in ("a", "b"):
             edges = edges.join(move.toDF(end, "_moved"), end).withColumn(end, F.col("_moved")).drop("_moved")
-        edges = materialize(_simple(edges), "edges")
+        edges, remaining = materialize_with_count(_simple(edges), "edges")
 
     # Composing from the smallest graph outwards joins each pass's nodes only once.
     components = moves.pop() if moves else edges.toDF("node", "component")
@@ -56,9 +52,10 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     a best chain of up to ``2k`` hops is a best chain of exactly ``k`` followed by one already known.
     """
     length_type = edges.schema["length"].dataType
-    paths = _best_paths(edges.withColumn("hops", F.lit(1)))
+    paths, most_hops = _best_paths(edges.withColumn("hops", F.lit(1)))
     covered = 1
-    while not (longest := paths.where(F.col("hops") == covered)).isEmpty():
+    while most_hops == covered:
+        longest = paths.where(F.col("hops") == covered)
         onward = paths.toDF("target", "_end", "_length", "_hops")
         extended = longest.join(onward, "target").select(
             "source",
@@ -66,12 +63,14 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
             (F.col("length") + F.col("_length")).cast(length_type).alias("length"),
             (F.col("hops") + F.col("_hops")).alias("hops"),
         )
-        paths = _best_paths(paths.unionByName(extended))
+        paths, most_hops = _best_paths(paths.unionByName(extended))
         covered *= 2
     return paths
 
 
-def _best_paths(paths: DataFrame) -> DataFrame:
+def _best_paths(paths: DataFrame) -> tuple[DataFrame, int | None]:
+    """The best chain of each pair, and the most hops among them."""
     best = F.min(F.struct("length", "hops")).alias("best")
     chosen = paths.where("source != target").groupBy("source", "target").agg(best)
-    return materialize(chosen.select("source", "target", "best.*"), "paths")
+    stored, totals = materialize_with_totals(chosen.select("source", "target", "best.*"), "paths", hops=F.max("hops"))
+    return stored, totals["hops"]

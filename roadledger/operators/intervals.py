@@ -12,7 +12,11 @@ from pyspark.sql import functions as F
 
 from roadledger.operators.joins import as_of_join, spread_join
 from roadledger.operators.ordered import position, running_sum, scan, upcoming
-from roadledger.sources.scratch import materialize
+from roadledger.operators.versions import newest
+from roadledger.sources.scratch import materialize, materialize_with_count
+
+# Trying this many intervals on a row costs less than sorting it into a timeline.
+FEW_INTERVALS = 100
 
 _BLOCK = ["_level", "_block"]
 
@@ -99,16 +103,36 @@ def enclosing_interval_join(
     start: str,
     end: str,
     interval_id: str,
+    few_intervals: int = FEW_INTERVALS,
 ) -> DataFrame:
-    """Inner-join each row to the interval of its key with ``start <= at <= end``.
+    """Inner-join each row to the interval of its key with ``start <= at <= end``. Copies of a row count once.
 
-    Of several, the one that started last is taken, then the greatest id. The winner is worked out once for
-    each stretch between interval ends; the rows themselves only take part in one as-of join.
+    Of several, the one that started last is taken, then the greatest id. Where a key has ``few_intervals`` its
+    rows simply try them all. For the other keys the winner is worked out once for each stretch between interval
+    ends, and their rows take part in an as-of join.
     """
+    keys, described = list(keys), [start, interval_id, end]
+    proper = intervals.dropna(subset=keys).where(F.col(start) <= F.col(end))
+    proper = materialize(proper.select(*keys, *described), "intervals")
+    sizes = proper.groupBy(keys).count()
+    crowded, any_crowded = materialize_with_count(sizes.where(F.col("count") > few_intervals).select(keys), "crowded")
+
+    tried = rows.join(proper.join(crowded, keys, "left_anti"), keys).where(F.col(at).between(F.col(start), F.col(end)))
+    matched = newest(tried, [row_id], [start, interval_id]).select(*rows.columns, *described)
+    if not any_crowded:
+        return matched
+
+    stretches = materialize(_stretches(proper.join(crowded, keys, "left_semi"), keys, *described), "stretches")
+    others = materialize(rows.join(crowded, keys, "left_semi").distinct(), "crowded-rows")
+    found = as_of_join(others, stretches, keys, at, "_at", row_id).where(F.col(interval_id).isNotNull())
+    return matched.unionByName(found)
+
+
+def _stretches(intervals: DataFrame, keys: Sequence[str], start: str, interval_id: str, end: str) -> DataFrame:
+    """Each moment ``_at`` which an interval of a key opens or closes, with the open one that started last, if any."""
     described = [start, interval_id, end]
-    proper = intervals.dropna(subset=list(keys)).where(F.col(start) <= F.col(end))
     just_after = F.col(end) + F.expr("INTERVAL '0.000001' SECOND")
-    ends = _ends(proper, [*keys, *described], F.col(start), just_after)
+    ends = _ends(intervals, [*keys, *described], F.col(start), just_after)
     ends = materialize(scan(ends, keys, ["_at", "_opens", interval_id], _position=position()), "interval-ends")
 
     ranges = ends.groupBy(*keys, *described).agg(
@@ -117,14 +141,12 @@ def enclosing_interval_join(
     winners = _range_blocks(ranges).groupBy(*keys, *_BLOCK).agg(F.max(F.struct(*described)).alias("_winner"))
     points = _position_blocks(ends.select(*keys, "_at", "_position"), ranges, keys)
     # Where several ends share a moment, the state after the last of them holds from then on.
-    stretches = (
+    return (
         spread_join(points, winners, [*keys, *_BLOCK], "left")
         .groupBy(*keys, "_at")
         .agg(F.max(F.struct("_position", "_winner"))["_winner"].alias("_winner"))
         .select(*keys, "_at", "_winner.*")
     )
-    matched = as_of_join(rows, materialize(stretches, "stretches"), keys, at, "_at", row_id)
-    return matched.where(F.col(interval_id).isNotNull())
 
 
 def count_followers(

@@ -1,7 +1,6 @@
 """Surrogate keys, and an audit of the primary and foreign keys that files cannot enforce."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 from functools import reduce
 from itertools import count
 
@@ -9,45 +8,53 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.sources.scratch import materialize
+from roadledger.sources.store import Batch
 
 
-@dataclass(frozen=True)
 class SurrogateKeys:
-    """Unique 64-bit keys computed from a natural key, in place of a counter.
+    """64-bit keys computed from a natural key, in place of a counter.
 
     A key is a hash, so it is the same on every run and facts get it without a join to the dimension. Among
-    billions of members a few hashes do coincide; only those members are looked up, in ``exceptions``.
+    billions of members a few hashes do coincide. ``settled`` and ``store`` find those members and return keys that
+    are unique, by looking just them up in ``exceptions``.
     """
 
-    natural_key: Sequence[str]
-    hashed: Column
-    exceptions: DataFrame | None = None
+    def __init__(self, natural_key: Sequence[str], hashed: Column | None = None, exceptions: DataFrame | None = None):
+        self.natural_key = list(natural_key)
+        self.hashed = F.xxhash64(*natural_key) if hashed is None else hashed
+        self.exceptions = exceptions
 
-    @classmethod
-    def of(cls, members: DataFrame, natural_key: Sequence[str], hashed: Column | None = None) -> "SurrogateKeys":
-        """Keys for ``members``, which has one row per non-null natural key.
+    def add_to(self, rows: DataFrame, *names: str) -> DataFrame:
+        """Set the named columns to the key of each row's member."""
+        if self.exceptions is None:
+            return rows.withColumns(dict.fromkeys(names, self.hashed))
+        looked_up = rows.join(self.exceptions, self.natural_key, "left").select(*rows.columns, "_exception")
+        return looked_up.withColumns(dict.fromkeys(names, F.coalesce("_exception", self.hashed))).drop("_exception")
+
+    def settled(self, members: DataFrame) -> "SurrogateKeys":
+        """Unique keys for ``members``, a stored table with one row per non-null natural key.
 
         Of members with the same hash the first in order keeps it and the others are hashed anew.
         """
-        keys = cls(natural_key, F.xxhash64(*natural_key) if hashed is None else hashed)
-        member = F.struct(*natural_key)
+        keys, member = self, F.struct(*self.natural_key)
         for attempt in count():
-            keyed = keys.add_to(members.select(*natural_key), "_key")
+            keyed = keys.add_to(members.select(self.natural_key), "_key")
             shared = keyed.groupBy("_key").count().where("count > 1").select("_key")
             if shared.isEmpty():
                 return keys
             owners = keyed.join(shared, "_key").groupBy("_key").agg(F.min(member).alias("_owner"))
             key = F.when(member != F.col("_owner"), F.xxhash64(F.lit(attempt), member)).otherwise(F.col("_key"))
-            settled = keyed.join(owners, "_key", "left").select(*natural_key, key.alias("_exception"))
-            exceptions = settled.where(F.col("_exception") != keys.hashed)
-            keys = cls(natural_key, keys.hashed, materialize(exceptions, "key-exceptions"))
-
-    def add_to(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the key of each row's member as ``name``."""
-        if self.exceptions is None:
-            return rows.withColumn(name, self.hashed)
-        looked_up = rows.join(self.exceptions, list(self.natural_key), "left")
-        return looked_up.select(*rows.columns, F.coalesce("_exception", self.hashed).alias(name))
+            moved = keyed.join(owners, "_key", "left").select(*self.natural_key, key.alias("_exception"))
+            exceptions = materialize(moved.where(F.col("_exception") != self.hashed), "key-exceptions")
+            keys = SurrogateKeys(self.natural_key, self.hashed, exceptions)
+
+    def store(self, batch: Batch, table: str, members: DataFrame, *names: str) -> "SurrogateKeys":
+        """Make the keyed ``members`` a table's content. It is written again only if hashes turn out to coincide."""
+        batch.replace(table, self.add_to(members, *names))
+        keys = self.settled(batch.read(table))
+        if keys is not self:
+            batch.replace(table, keys.add_to(batch.read(table), *names))
+        return keys
 
 
 def key_violations(table: DataFrame, primary_key: str, foreign_keys: Mapping[str, DataFrame]) -> DataFrame:

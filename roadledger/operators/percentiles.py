@@ -1,16 +1,20 @@
 """Exact, linearly interpolated percentiles of groups of any size."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadledger.operators.joins import spread_join
 from roadledger.operators.ordered import running_sum, scan
-from roadledger.sources.scratch import materialize
+from roadledger.sources.scratch import materialize, materialize_with_count
 
-# Spark's own percentile keeps a group's distinct values in one buffer; this many fit with room to spare.
-BUFFERED_VALUES = 250_000
+# Spark's own percentile keeps a group's distinct values in one buffer; this many take about 50 MB.
+BUFFERED_VALUES = 500_000
+
+# The relative width of a bin. All doubles together fill fewer than 150,000 bins.
+BIN_WIDTH = 0.01
 
 
 def exact_percentiles(
@@ -23,40 +27,78 @@ def exact_percentiles(
 ) -> DataFrame:
     """One row per group with the ``count`` of non-null values and a double for each named quantile.
 
-    A row counts ``weight`` times. Values are first counted; when more than ``buffered_values`` different
-    ones remain they are ranked in slices instead of being buffered.
+    A row counts ``weight`` times. ``rows`` is read once, to count each value. When more than ``buffered_values``
+    different ones remain, they go through ``binned_percentiles`` instead of being buffered.
     """
     frequency = F.sum(weight) if weight else F.count("*")
     counted = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(frequency.alias("_count"))
-    histogram = materialize(counted, "histogram")
+    histogram, size = materialize_with_count(counted, "histogram")
+    if size > buffered_values:
+        return binned_percentiles(histogram, keys, value, quantiles, "_count")
+    found = F.percentile(F.col(value).cast("double"), list(quantiles.values()), F.col("_count"))
+    return histogram.groupBy(*keys).agg(
+        F.sum("_count").alias("count"), *(found[index].alias(name) for index, name in enumerate(quantiles))
+    )
+
+
+def exact_median(rows: DataFrame, value: str, weight: str | None = None) -> float | None:
+    """The median over the whole table; None without values."""
+    return exact_percentiles(rows, [], value, {"median": 0.5}, weight).first()["median"]
+
+
+def binned_percentiles(
+    rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float], weight: str | None = None
+) -> DataFrame:
+    """The same result as ``exact_percentiles``, for a stored table whose values rarely repeat.
+
+    A first pass counts the values in bins, which tells in which bin each quantile lies. A second pass ranks only
+    the values of those bins, so the table as a whole is never sorted.
+    """
     number = F.col(value).cast("double")
-    if histogram.count() <= buffered_values:
-        return histogram.groupBy(*keys).agg(
-            F.sum("_count").alias("count"),
-            *(F.percentile(number, share, F.col("_count")).alias(name) for name, share in quantiles.items()),
-        )
-
-    ranked = scan(histogram, keys, [value], _through=running_sum("_count"))
-    totals = histogram.groupBy(*keys).agg(F.sum("_count").alias("_total"))
-    if keys:
-        group = F.struct(*keys).alias("_keys")
-        ranked = spread_join(ranked.select("*", group), totals.select(group, "_total"), "_keys")
-    else:
-        ranked = ranked.withColumn("_total", totals.scalar())
+    binned = rows.where(number.isNotNull()).select(
+        *keys,
+        F.floor(F.signum(number) * F.log1p(F.abs(number)) / BIN_WIDTH).alias("_bin"),
+        number.alias("_value"),
+        (F.col(weight) if weight else F.lit(1)).alias("_count"),
+    )
+    bin_keys = [*keys, "_bin"]
+    wanted = materialize(_bins_holding(quantiles, binned, keys), "bins").alias("wanted")
+    same_bin = [F.col(f"binned.{key}").eqNullSafe(F.col(f"wanted.{key}")) for key in bin_keys]
+    candidates = (
+        binned.alias("binned")
+        .join(wanted, same_bin)
+        .select("wanted.*", "_value", "_count")
+        .groupBy(*wanted.columns, "_value")
+        .agg(F.sum("_count").alias("_count"))
+    )
+    ranked = scan(materialize(candidates, "candidates"), bin_keys, ["_value"], _within=running_sum("_count"))
     return ranked.groupBy(*keys).agg(
-        F.sum("_count").alias("count"),
-        *(_interpolate(number, share).alias(name) for name, share in quantiles.items()),
+        F.max("_total").alias("count"), *(_interpolated(share).alias(name) for name, share in quantiles.items())
     )
 
 
-def _interpolate(number: Column, share: float) -> Column:
-    place = (F.col("_total") - 1) * share
-    lower = F.min(F.when(F.col("_through") > F.floor(place), number))
-    upper = F.min(F.when(F.col("_through") > F.ceil(place), number))
-    fraction = F.max(place - F.floor(place))
-    return F.when(lower == upper, lower).otherwise((1 - fraction) * lower + fraction * upper)
+def _place(share: float) -> Column:
+    """Where a quantile lies among the ``_total`` ascending values of its group, counting from 0."""
+    return (F.col("_total") - 1) * share
 
 
-def exact_median(rows: DataFrame, value: str, weight: str | None = None) -> float | None:
-    """The median over the whole table; None without values."""
-    return exact_percentiles(rows, [], value, {"median": 0.5}, weight).first()["median"]
+def _bins_holding(quantiles: Mapping[str, float], binned: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The bins with a value next to a quantile, each with the number of values ``_before`` it and the ``_total``."""
+    group = Window.partitionBy(*keys)
+    bins = (
+        binned.groupBy(*keys, "_bin")
+        .agg(F.sum("_count").alias("_size"))
+        .withColumn("_through", F.sum("_size").over(group.orderBy("_bin")))
+        .withColumns({"_before": F.col("_through") - F.col("_size"), "_total": F.sum("_size").over(group)})
+    )
+    places = map(_place, quantiles.values())
+    holds = ((F.col("_before") <= F.ceil(place)) & (F.floor(place) < F.col("_through")) for place in places)
+    return bins.where(reduce(or_, holds)).select(*keys, "_bin", "_before", "_total")
+
+
+def _interpolated(share: float) -> Column:
+    place, through = _place(share), F.col("_before") + F.col("_within")
+    lower = F.min(F.when(through > F.floor(place), F.col("_value")))
+    upper = F.min(F.when(through > F.ceil(place), F.col("_value")))
+    fraction = F.max(place - F.floor(place))
+    return F.when(lower == upper, lower).otherwise((1 - fraction) * lower + fraction * upper)

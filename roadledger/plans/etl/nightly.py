@@ -8,6 +8,7 @@ import logging
 from dataclasses import asdict, dataclass, fields
 from datetime import datetime
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,17 +16,10 @@ from pyspark.sql import functions as F
 from roadledger.functions.temporal import epoch_seconds, timestamp_literal
 from roadledger.operators.conform import conform
 from roadledger.plans.etl.on_time import flag_on_time, is_on_time, on_time_limit
-from roadledger.plans.etl.transform import (
-    has_valid_times,
-    has_valid_weight,
-    rejected_deliveries,
-    trip_context,
-    valid_deliveries,
-    with_fact_identity,
-)
+from roadledger.plans.etl.transform import counted_trips, rejected_deliveries, with_fact_identity, with_measures
 from roadledger.plans.warehouse import model
 from roadledger.session import concurrently
-from roadledger.sources.scratch import materialize, scratch_scope
+from roadledger.sources.scratch import materialize, materialize_with_totals, scratch_scope
 from roadledger.sources.store import Batch, Store
 from roadledger.sources.tables import Source, read_stable, read_tables
 
@@ -40,20 +34,32 @@ OBSERVED_STATUS = "Activo"
 
 _OBSERVED = ("vehicle", "driver", "route")
 _DELIVERY_COLUMNS = ("delivery_id", "trip_id", "package_weight_kg", "delivery_status")
-_TRIP_COLUMNS = ("trip_id", "vehicle_id", "driver_id", "route_id", "departure_datetime", "arrival_datetime")
+_TRIP_TIMES = ("departure_datetime", "arrival_datetime")
+_TRIP_COLUMNS = ("trip_id", "vehicle_id", "driver_id", "route_id", *_TRIP_TIMES)
 
 
 @dataclass(frozen=True)
 class LoadReport:
-    """A run's counters. ``errors`` are valid rows that do not fit the fact table."""
+    """A run's counters. ``errors`` are valid rows that were not stored because they do not fit the fact table."""
 
     batch_id: int
     records_extracted: int
     records_transformed: int
-    records_loaded: int
-    errors: int
-    records_on_time: int
-    records_delayed: int
+    records_loaded: int = 0
+    errors: int = 0
+    records_on_time: int = 0
+    records_delayed: int = 0
+
+
+class Extract(NamedTuple):
+    """What a run works from."""
+
+    # One row per trip with valid deliveries. That is enough for the median and the dimension members.
+    trips: DataFrame
+    # The source's deliveries that the warehouse does not hold yet.
+    pending: DataFrame
+    extracted: int
+    transformed: int
 
 
 def run_nightly_load(
@@ -95,63 +101,58 @@ def stage_load(
     skip_stored: bool = True,
 ) -> LoadReport:
     """Write everything a run adds into ``batch``, without committing it."""
-    spark = batch.spark
     model.create_tables(batch)
-    with scratch_scope(spark):
-        deliveries = read_stable(spark, source, "deliveries", _DELIVERY_COLUMNS)
-        trips = read_stable(spark, source, "trips", _TRIP_COLUMNS)
-        if arrived_before is not None:
-            trips = trips.where(F.col("arrival_datetime") < timestamp_literal(arrived_before))
-
-        # The counters, the median and the dimension members cover the whole source, but need only a row per trip.
-        tallies = materialize(_tally_trips(deliveries, trips), "trip-tallies")
-        used = tallies.where(F.col("transformed") > 0)
-        limit = on_time_limit(used, policy, weight="transformed")
-        facts = nightly_facts(valid_deliveries(deliveries, trips), limit, run_time)
-        fitting, misfits = conform(facts, model.TABLES[model.FACT])
-
-        store_facts = partial(batch.insert_new, key="delivery_id") if skip_stored else batch.append
-        done = concurrently(
-            spark,
-            {
-                "facts": partial(store_facts, model.FACT, fitting),
-                "errors": partial(batch.replace, LOAD_ERRORS, misfits),
-                "dimensions": partial(load_observed_dimensions, batch, used),
-                "counters": partial(_count_records, tallies, limit),
-            },
-        )
-    report = LoadReport(
-        batch_id=epoch_seconds(run_time),
-        records_loaded=done["facts"].count(model.FACT),
-        errors=batch.count(LOAD_ERRORS),
-        **done["counters"],
-    )
+    batch.withdraw(LOAD_ERRORS)
+    with scratch_scope(batch.spark):
+        extract = _extract(batch, source, arrived_before, skip_stored)
+        counters = _load(batch, extract, run_time, policy) if extract.transformed else {}
+    report = LoadReport(epoch_seconds(run_time), extract.extracted, extract.transformed, **counters)
     append_control_totals(batch, JOB, run_time, asdict(report))
     return report
 
 
-def _tally_trips(deliveries: DataFrame, trips: DataFrame) -> DataFrame:
-    """Per trip with deliveries: how many are ``extracted``, and how many of those are ``transformed``."""
-    counts = deliveries.groupBy("trip_id").agg(
-        F.count("*").alias("extracted"), F.count_if(has_valid_weight()).alias("transformed")
-    )
-    return (
-        trip_context(trips)
-        .join(counts, "trip_id")
-        .withColumn("transformed", F.when(has_valid_times(), F.col("transformed")).otherwise(0))
-        .drop("trip_id", "departure_datetime", "arrival_datetime")
+def _extract(batch: Batch, source: Source, arrived_before: datetime | None, skip_stored: bool) -> Extract:
+    deliveries = read_stable(batch.spark, source, "deliveries", *_DELIVERY_COLUMNS)
+    trips = read_stable(batch.spark, source, "trips", *_TRIP_COLUMNS)
+    if arrived_before is not None:
+        trips = trips.where(F.col("arrival_datetime") < timestamp_literal(arrived_before))
+
+    def count_trips() -> tuple[DataFrame, dict]:
+        counted = counted_trips(deliveries, trips).drop(*_TRIP_TIMES)
+        return materialize_with_totals(counted, "trips", all=F.sum("deliveries_in_trip"), valid=F.sum("deliveries"))
+
+    def find_pending() -> DataFrame:
+        if not (skip_stored and batch.count(model.FACT)):
+            return deliveries
+        stored = batch.read(model.FACT).select("delivery_id")
+        return materialize(deliveries.join(stored, "delivery_id", "left_anti"), "pending")
+
+    found = concurrently(batch.spark, {"trips": count_trips, "pending": find_pending})
+    counted, totals = found["trips"]
+    return Extract(counted.where(F.col("deliveries") > 0), found["pending"], totals["all"] or 0, totals["valid"] or 0)
+
+
+def _load(batch: Batch, extract: Extract, run_time: datetime, policy: str) -> dict[str, int]:
+    """Store the pending facts, those that do not fit, and the dimension members. Returns the counters."""
+    limit = on_time_limit(extract.trips, policy, weight="deliveries")
+    valid = with_measures(extract.pending.join(extract.trips.drop("deliveries", "deliveries_in_trip"), "trip_id"))
+    fitting, misfits = conform(nightly_facts(valid, limit, run_time), model.TABLES[model.FACT])
+    done = concurrently(
+        batch.spark,
+        {
+            "facts": partial(batch.append, model.FACT, fitting),
+            "errors": partial(batch.append, LOAD_ERRORS, misfits),
+            "dimensions": partial(load_observed_dimensions, batch, extract.trips),
+            "on_time": extract.trips.where(is_on_time(limit)).agg(F.sum("deliveries")).first,
+        },
     )
-
-
-def _count_records(tallies: DataFrame, limit: float | None) -> dict[str, int]:
-    valid = F.col("transformed")
-    sums = tallies.agg(
-        F.sum("extracted").alias("records_extracted"),
-        F.sum(valid).alias("records_transformed"),
-        F.sum(F.when(is_on_time(limit), valid)).alias("records_on_time"),
-        F.sum(F.when(~is_on_time(limit), valid)).alias("records_delayed"),
-    )
-    return {name: total or 0 for name, total in sums.first().asDict().items()}
+    on_time = done["on_time"][0] or 0
+    return {
+        "records_loaded": done["facts"].rows,
+        "errors": done["errors"].rows,
+        "records_on_time": on_time,
+        "records_delayed": extract.transformed - on_time,
+    }
 
 
 def nightly_facts(valid: DataFrame, limit: float | None, run_time: datetime) -> DataFrame:

@@ -24,24 +24,28 @@ TRACKING_PREFIX = "TRK-"
 
 
 def has_valid_times() -> Column:
+    """The quality filter on trips. A missing time fails it, so an unfinished trip waits for a later load."""
     return F.col("arrival_datetime") >= F.col("departure_datetime")
 
 
 def has_valid_weight() -> Column:
+    """The quality filter on deliveries. A delivery is valid if both it and its trip pass."""
     return (F.col("package_weight_kg") > 0) & (F.col("package_weight_kg") < WEIGHT_LIMIT_KG)
 
 
-def is_valid() -> Column:
-    """The quality filter. Missing values fail it, so deliveries of unfinished trips wait for a later load."""
-    return has_valid_times() & has_valid_weight()
-
-
 def trip_context(trips: DataFrame) -> DataFrame:
-    """Trips with their duration, under names that do not clash with those of a delivery."""
+    """Trips with what their deliveries share, under names that do not clash with those of a delivery.
+
+    A delivery's time is that of its whole trip; it is dated by the arrival and timed by the departure.
+    """
     minutes = F.bround(seconds_between("departure_datetime", "arrival_datetime") / 60, 2)
-    return trips.withColumnsRenamed(
-        {"status": "trip_status", "fuel_consumed_liters": "trip_fuel_liters"}
-    ).withColumn("delivery_time_minutes", minutes.cast("decimal(12,2)"))
+    return trips.withColumnsRenamed({"status": "trip_status", "fuel_consumed_liters": "trip_fuel_liters"}).withColumns(
+        {
+            "delivery_time_minutes": minutes.cast("decimal(12,2)"),
+            "date_key": date_key("arrival_datetime"),
+            "scheduled_time_key": time_key("departure_datetime"),
+        }
+    )
 
 
 def extract_deliveries(deliveries: DataFrame, trips: DataFrame) -> DataFrame:
@@ -50,15 +54,10 @@ def extract_deliveries(deliveries: DataFrame, trips: DataFrame) -> DataFrame:
 
 
 def with_measures(extract: DataFrame) -> DataFrame:
-    """The extracted rows that pass the quality filter, with their date and time keys, fuel and revenue.
-
-    A delivery's time is that of its whole trip, and all of it counts as delay.
-    """
+    """The extracted rows of valid weight, with fuel and revenue. All of a delivery's time counts as delay."""
     weight = F.col("package_weight_kg")
-    return extract.where(is_valid()).withColumns(
+    return extract.where(has_valid_weight()).withColumns(
         {
-            "date_key": date_key("arrival_datetime"),
-            "scheduled_time_key": time_key("departure_datetime"),
             "delay_minutes": F.col("delivery_time_minutes"),
             "fuel_consumed_liters": F.bround(weight * LITERS_PER_KG + BASE_LITERS, 2).cast("decimal(10,2)"),
             "revenue_per_delivery": (weight * FARE_PER_KG + BASE_FARE).cast("decimal(10,2)"),
@@ -68,38 +67,46 @@ def with_measures(extract: DataFrame) -> DataFrame:
 
 def valid_deliveries(deliveries: DataFrame, trips: DataFrame) -> DataFrame:
     """The deliveries that pass the quality filter, with their trip and measures."""
-    return with_measures(extract_deliveries(deliveries, trips))
+    return with_measures(extract_deliveries(deliveries, trips.where(has_valid_times())))
 
 
-def valid_trips(deliveries: DataFrame, trips: DataFrame) -> DataFrame:
-    """The trips that have valid deliveries, with their number in ``deliveries``.
+def counted_trips(deliveries: DataFrame, trips: DataFrame) -> DataFrame:
+    """The trips that have deliveries: ``deliveries_in_trip`` in all, of which ``deliveries`` are valid.
 
-    Whatever depends only on the trip can be computed here, on fewer rows than ``valid_deliveries`` has.
+    Whatever depends only on the trip can be computed here, on fewer rows and without a hot trip.
     """
-    counts = deliveries.where(has_valid_weight()).groupBy("trip_id").agg(F.count("*").alias("deliveries"))
-    return trip_context(trips).where(has_valid_times()).join(counts, "trip_id")
+    counts = deliveries.groupBy("trip_id").agg(
+        F.count("*").alias("deliveries_in_trip"), F.count_if(has_valid_weight()).alias("deliveries")
+    )
+    valid = F.when(F.col("_in_order"), F.col("deliveries")).otherwise(0)
+    judged = trip_context(trips).withColumn("_in_order", has_valid_times())
+    return judged.join(counts, "trip_id").withColumn("deliveries", valid).drop("_in_order")
 
 
-def costed_deliveries(deliveries: DataFrame, trips: DataFrame) -> DataFrame:
-    """``valid_deliveries`` with throughput, prorated cost and margin.
+def valid_trips(deliveries: DataFrame, trips: DataFrame) -> DataFrame:
+    """The ``counted_trips`` that have valid deliveries."""
+    return counted_trips(deliveries, trips).where(F.col("deliveries") > 0)
 
-    Cost is shared among all stops of a trip, also those that fail the quality filter.
-    """
-    stops = F.col("deliveries_in_trip")
+
+def with_throughput(counted: DataFrame) -> DataFrame:
+    """Add the hours and the deliveries per hour of ``counted_trips``; the rate is null for zero hours."""
     hours = F.bround(F.col("delivery_time_minutes") / 60, 2).cast("decimal(12,2)")
-    per_hour = F.bround(F.try_divide(stops, F.col("trip_duration_hours")), 2).cast("decimal(14,2)")
-    sized_trips = (
-        trip_context(trips)
-        .join(deliveries.groupBy("trip_id").agg(F.count("*").alias("deliveries_in_trip")), "trip_id")
-        .withColumn("trip_duration_hours", hours)
-        .withColumn("deliveries_per_hour", per_hour)
-    )
+    per_hour = F.bround(F.try_divide("deliveries_in_trip", "trip_duration_hours"), 2).cast("decimal(14,2)")
+    return counted.withColumn("trip_duration_hours", hours).withColumn("deliveries_per_hour", per_hour)
+
+
+def with_costs(measured: DataFrame) -> DataFrame:
+    """Add cost and margin. Cost is shared among all stops of a trip, also those that fail the quality filter."""
     expense = (F.col("fuel_consumed_liters") * PRICE_PER_LITER + HANDLING_COST).cast("decimal(12,2)")
-    return (
-        with_measures(spread_join(deliveries, sized_trips, "trip_id"))
-        .withColumn("cost_per_delivery", F.bround(expense / stops, 2).cast("decimal(10,2)"))
-        .withColumn("margin", (F.col("revenue_per_delivery") - F.col("cost_per_delivery")).cast("decimal(12,2)"))
-    )
+    cost = F.bround(expense / F.col("deliveries_in_trip"), 2).cast("decimal(10,2)")
+    margin = (F.col("revenue_per_delivery") - F.col("cost_per_delivery")).cast("decimal(12,2)")
+    return measured.withColumn("cost_per_delivery", cost).withColumn("margin", margin)
+
+
+def costed_deliveries(deliveries: DataFrame, trips: DataFrame) -> DataFrame:
+    """``valid_deliveries`` with throughput, prorated cost and margin."""
+    counted = with_throughput(valid_trips(deliveries, trips))
+    return with_costs(with_measures(spread_join(deliveries, counted, "trip_id")))
 
 
 def with_fact_identity(facts: DataFrame, run_time: datetime) -> DataFrame:

@@ -11,7 +11,7 @@ from roadledger.operators.ordered import with_rank
 from roadledger.plans.etl.transform import valid_deliveries
 from roadledger.plans.warehouse.dimensions import with_customer_type
 from roadledger.plans.warehouse.model import customer_name
-from roadledger.sources.scratch import materialize
+from roadledger.sources.scratch import materialize, materialize_with_totals
 
 # 2 ** 14 registers estimate a distinct count with a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -43,13 +43,13 @@ def retention_cohorts(deliveries: DataFrame, customer_types: DataFrame) -> DataF
 
 def revenue_ranking(deliveries: DataFrame, trips: DataFrame) -> DataFrame:
     """All customers ranked by revenue, with the share of revenue from those ranked as high or higher."""
-    totals = (
+    customers = (
         valid_deliveries(deliveries, trips)
         .groupBy(customer_name())
         .agg(F.count("*").alias("deliveries"), F.sum("revenue_per_delivery").alias("revenue"))
     )
-    customers = materialize(totals, "customer-revenue")
-    share = ratio("running_revenue", customers.agg(F.sum("revenue")).scalar())
+    customers, totals = materialize_with_totals(customers, "customer-revenue", revenue=F.sum("revenue"))
+    share = ratio("running_revenue", F.lit(totals["revenue"]))
     ranked = with_rank(customers, -F.col("revenue"), "revenue_rank", running_revenue="revenue")
     return ranked.withColumn("cumulative_share", share).drop("running_revenue")
 

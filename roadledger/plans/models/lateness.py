@@ -2,7 +2,6 @@
 
 from datetime import date
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,26 +10,26 @@ from roadledger.functions.temporal import iso_weekday, minutes_between, timestam
 from roadledger.operators.ordered import running_sum, scan
 from roadledger.plans.models.learning import Training, fit_logistic, release, score, traits
 from roadledger.plans.reports.demand import is_late
+from roadledger.sources.scratch import materialize
 from roadledger.sources.store import Store
 from roadledger.sources.tables import Source, read_tables
 
 
 def risk_inputs(deliveries: DataFrame, trips: DataFrame, routes: DataFrame) -> DataFrame:
     """Deliveries with their route, when they are due, and how far into the trip that is."""
-    plans = trips.join(routes, "route_id", "left").select(
-        "trip_id", "route_id", "departure_datetime", "estimated_duration_hours"
-    )
+    estimates = routes.select("route_id", (F.col("estimated_duration_hours") * 60).cast("double").alias("planned"))
+    plans = trips.select("trip_id", "route_id", "departure_datetime").join(estimates, "route_id", "left")
     due = F.col("scheduled_datetime")
-    progress = ratio(minutes_between("departure_datetime", due), F.col("estimated_duration_hours") * 60)
+    progress = ratio(minutes_between("departure_datetime", due), "planned")
     quarter = F.when(progress >= 0, F.least(F.floor(progress * 4), F.lit(3)))
     return deliveries.join(plans, "trip_id", "left").withColumn(
         "traits", traits(route="route_id", hour=F.hour(due), weekday=iso_weekday(due), progress=quarter)
     )
 
 
-def predict_risk(model: PipelineModel, inputs: DataFrame) -> DataFrame:
+def predict_risk(model: DataFrame, inputs: DataFrame) -> DataFrame:
     """Add ``late_probability`` to ``risk_inputs``."""
-    return score(model, inputs).withColumn("late_probability", F.round("prediction", 6))
+    return score(model, inputs).withColumn("late_probability", F.round(1 / (1 + F.exp(-F.col("score"))), 6))
 
 
 def evaluate_risk(scored: DataFrame) -> DataFrame:
@@ -40,7 +39,7 @@ def evaluate_risk(scored: DataFrame) -> DataFrame:
         .groupBy("late_probability")
         .agg(F.count_if("is_late").alias("late"), F.count_if(~F.col("is_late")).alias("punctual"))
     )
-    ranked = scan(scores, [], ["late_probability"], punctual_so_far=running_sum("punctual"))
+    ranked = scan(materialize(scores, "scores"), [], ["late_probability"], punctual_so_far=running_sum("punctual"))
     rows = F.col("late") + F.col("punctual")
     well_ordered_pairs = F.sum(F.col("late") * (F.col("punctual_so_far") - F.col("punctual") / 2))
     return ranked.agg(
@@ -57,7 +56,7 @@ def train_risk_model(spark: SparkSession, source: Source, output: str, holdout_s
     inputs = inputs.withColumn("is_late", F.when(F.col("delivery_status") == "delivered", is_late()))
     is_held_out = F.col("scheduled_datetime") >= timestamp_literal(holdout_start)
 
-    def predict(model: PipelineModel) -> DataFrame:
+    def predict(model: DataFrame) -> DataFrame:
         return predict_risk(model, inputs.where(is_held_out)).select("delivery_id", "is_late", "late_probability")
 
     model = fit_logistic(inputs.where(~is_held_out & F.col("is_late").isNotNull()), F.col("is_late"))

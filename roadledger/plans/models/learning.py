@@ -1,37 +1,43 @@
 """Fitting, saving and judging additive models on categorical traits.
 
-Training rows are first reduced to one weighted row per combination of traits, and the models are solved from
+Training rows are first reduced to one weighted row per combination of traits, and MLlib solves the models from
 their normal equations. That takes one pass over the data and gives the same model under any partitioning.
+
+A fitted model is a small table of ``trait``, ``value`` and ``effect``. Analysts can read it, and scoring is a join.
 """
 
 import logging
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.functions import ColumnLike, column
-from roadledger.sources.scratch import materialize
+from roadledger.sources.scratch import materialize_with_totals
 from roadledger.sources.store import Store
 from roadledger.sources.tables import small_table
 
 logger = logging.getLogger(__name__)
 
+MODEL = "model"
 PREDICTIONS = "predictions"
 EVALUATION = "evaluation"
 
+# The trait of the one effect that applies to every row.
+INTERCEPT = "intercept"
+
 # The most that MLlib solves directly. Should there be more trait values, the rarest get no effect of their own.
-_MOST_EFFECTS = 4096
+MOST_EFFECTS = 4096
 
 
 class Training(NamedTuple):
     """A saved model, its predictions for the held-out rows, and how good they are."""
 
-    model_path: str
+    model: DataFrame
     predictions: DataFrame
     evaluation: dict[str, float | None]
 
@@ -41,55 +47,67 @@ def traits(**values: ColumnLike) -> Column:
     return F.struct(*(column(value).alias(name) for name, value in values.items()))
 
 
-def _with_terms(rows: DataFrame) -> DataFrame:
-    """Spell the traits out as terms like ``route=7``, each of which gets an effect."""
-    names = rows.schema["traits"].dataType.names
-    terms = (F.concat_ws("=", F.lit(name), F.col("traits")[name].cast("string")) for name in names)
-    return rows.withColumn("terms", F.array(*terms))
-
-
-def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Add the model's ``prediction``. Values it has not seen have no effect."""
-    return model.transform(_with_terms(rows)).drop("terms", "features")
+def score(model: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add ``score``: the sum of the effects of a row's traits. Values the model has not seen have none."""
+    scored = rows.withColumn("score", model.where(F.col("trait") == INTERCEPT).select("effect").scalar())
+    for trait in rows.schema["traits"].dataType:
+        effects = model.where(F.col("trait") == trait.name).select(
+            F.col("value").try_cast(trait.dataType).alias("_value"), F.col("effect").alias("_effect")
+        )
+        # A model has at most MOST_EFFECTS of them.
+        scored = scored.join(F.broadcast(effects), F.col("traits")[trait.name].eqNullSafe(F.col("_value")), "left")
+        scored = scored.withColumn("score", F.col("score") + F.zeroifnull("_effect")).drop("_value", "_effect")
+    return scored
 
 
-def fit_linear(rows: DataFrame, label: Column, neutral: float = 0.0, shrinkage: float = 0.3) -> PipelineModel:
+def fit_linear(rows: DataFrame, label: Column, neutral: float = 0.0, shrinkage: float = 0.3) -> DataFrame:
     """Least squares on the ``traits`` column; ``shrinkage`` pulls the effects of rare traits towards 0."""
     regression = LinearRegression(weightCol="weight", solver="normal", standardization=False)
     return _fit(rows, label, regression, shrinkage, neutral)
 
 
-def fit_logistic(rows: DataFrame, label: Column, shrinkage: float = 30.0) -> PipelineModel:
-    """Logistic regression on the ``traits`` column; an effect needs about ``shrinkage`` rows to count by half."""
+def fit_logistic(rows: DataFrame, label: Column, shrinkage: float = 30.0) -> DataFrame:
+    """Logistic regression, whose scores are log odds; an effect needs about ``shrinkage`` rows to count by half."""
     regression = GeneralizedLinearRegression(family="binomial", weightCol="weight", tol=1e-3)
     return _fit(rows, label.cast("double"), regression, shrinkage, neutral=0.5)
 
 
-def _fit(rows: DataFrame, label: Column, regression: Estimator, shrinkage: float, neutral: float) -> PipelineModel:
-    cells = rows.groupBy("traits").agg(F.avg(label).alias("label"), F.count("*").alias("weight"))
-    cells = _with_terms(cells).select("terms", "label", "weight")
+def _fit(rows: DataFrame, label: Column, regression: Estimator, shrinkage: float, neutral: float) -> DataFrame:
+    cells, totals = materialize_with_totals(_cells(rows, label, neutral), "training-cells", rows=F.sum("weight"))
+    encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MOST_EFFECTS).fit(cells)
+    fitted = regression.setRegParam(shrinkage / totals["rows"]).fit(encoder.transform(cells))
+
+    effects = [(INTERCEPT, None, fitted.intercept)]
+    for term, effect in zip(encoder.vocabulary, fitted.coefficients.toArray().tolist()):
+        trait, has_value, value = term.partition("=")
+        effects.append((trait, value if has_value else None, effect))
+    return small_table(rows.sparkSession, effects, "trait string, value string, effect double").coalesce(1)
+
+
+def _cells(rows: DataFrame, label: Column, neutral: float) -> DataFrame:
+    """The mean ``label`` and the ``weight`` of each combination of traits, spelled as ``terms`` like route=7."""
+    names = rows.schema["traits"].dataType.names
+    cells = rows.select("traits.*", label.alias("label")).groupBy(names)
+    cells = cells.agg(F.avg("label").alias("label"), F.count("*").alias("weight"))
+    terms = F.array(*(F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in names))
     # One neutral observation gives a usable model even before there is any history.
     prior = small_table(rows.sparkSession, [(["prior"], neutral, 1)], "terms array<string>, label double, weight long")
-    cells = materialize(cells.unionByName(prior), "training-cells")
-    regression.setRegParam(shrinkage / cells.agg(F.sum("weight")).first()[0])
-    encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_MOST_EFFECTS)
-    return Pipeline(stages=[encoder, regression]).fit(cells)
+    return cells.select(terms.alias("terms"), "label", "weight").unionByName(prior)
 
 
 def release(
-    model: PipelineModel,
+    model: DataFrame,
     store: Store,
-    predict: Callable[[PipelineModel], DataFrame],
+    predict: Callable[[DataFrame], DataFrame],
     evaluate: Callable[[DataFrame], DataFrame],
 ) -> Training:
-    """Save the model, predict with the saved copy, and store predictions and evaluation as one batch."""
+    """Save the model, predict with the saved copy, and publish both with their evaluation as one batch."""
     with store.begin() as batch:
-        model_path = batch.new_path("model")
-        model.save(model_path)
-        batch.replace(PREDICTIONS, predict(PipelineModel.load(model_path)))
-        evaluation = evaluate(batch.read(PREDICTIONS)).withColumn("model_path", F.lit(model_path))
+        batch.replace(MODEL, model)
+        batch.replace(PREDICTIONS, predict(batch.read(MODEL)))
+        evaluation = evaluate(batch.read(PREDICTIONS))
         batch.create(EVALUATION, evaluation.schema, "json")
         batch.replace(EVALUATION, evaluation)
-    measures = batch.read(EVALUATION).drop("model_path").first().asDict()
-    logger.info("saved %s; on held-out rows: %s", model_path, measures)
-    return Training(model_path, batch.read(PREDICTIONS), measures)
+    measures = batch.read(EVALUATION).first().asDict()
+    logger.info("saved a model in %s; on held-out rows: %s", store.root, measures)
+    return Training(batch.read(MODEL), batch.read(PREDICTIONS), measures)

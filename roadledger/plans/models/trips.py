@@ -5,8 +5,8 @@ Both models learn a factor on a simple baseline: route, vehicle and circumstance
 
 import math
 from datetime import date
+from string import ascii_lowercase
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +14,7 @@ from roadledger.functions.numeric import ratio
 from roadledger.functions.temporal import iso_weekday, minutes_between, timestamp_literal
 from roadledger.operators.effects import ridge_effects
 from roadledger.plans.models.learning import Training, fit_linear, release, score, traits
-from roadledger.sources.scratch import materialize
+from roadledger.sources.scratch import materialize_with_totals
 from roadledger.sources.store import Store
 from roadledger.sources.tables import Source, read_tables
 
@@ -33,7 +33,8 @@ def _departures(trips: DataFrame, routes: DataFrame, vehicles: DataFrame) -> Dat
 
 def _vehicle_class() -> Column:
     """The vehicle type regardless of case, spacing and accents."""
-    return F.regexp_replace(F.translate(F.lower("vehicle_type"), "áéíóúüñ", "aeiouun"), r"[\s\p{M}]", "")
+    letters, plain = f"{ascii_lowercase}áéíóúüñ", f"{ascii_lowercase}aeiouun"
+    return F.regexp_replace(F.translate("vehicle_type", letters + letters.upper(), plain * 2), r"[\s\p{M}]", "")
 
 
 def _within(value: Column, low: float, high: float) -> Column:
@@ -57,9 +58,9 @@ def fuel_inputs(trips: DataFrame, routes: DataFrame, vehicles: DataFrame) -> Dat
     )
 
 
-def predict_fuel(model: PipelineModel, inputs: DataFrame) -> DataFrame:
+def predict_fuel(model: DataFrame, inputs: DataFrame) -> DataFrame:
     """Add ``predicted_liters`` to ``fuel_inputs``."""
-    liters = F.exp("prediction") * F.col("distance_km")
+    liters = F.exp("score") * F.col("distance_km")
     return score(model, inputs).withColumn("predicted_liters", F.round(liters, 3))
 
 
@@ -71,7 +72,7 @@ def train_fuel_model(spark: SparkSession, source: Source, output: str, holdout_s
     fleet_rate = history.agg(ratio(F.sum("fuel_consumed_liters"), F.sum("distance_km"))).first()[0] or 1.0
     rate = _within(ratio("fuel_consumed_liters", "distance_km"), fleet_rate / FUEL_SPREAD, fleet_rate * FUEL_SPREAD)
 
-    def predict(model: PipelineModel) -> DataFrame:
+    def predict(model: DataFrame) -> DataFrame:
         return predict_fuel(model, inputs.where(is_held_out)).select(
             "trip_id",
             F.col("fuel_consumed_liters").alias("actual_liters"),
@@ -99,9 +100,9 @@ def duration_inputs(trips: DataFrame, routes: DataFrame, vehicles: DataFrame) ->
     )
 
 
-def predict_duration(model: PipelineModel, inputs: DataFrame) -> DataFrame:
+def predict_duration(model: DataFrame, inputs: DataFrame) -> DataFrame:
     """Add ``predicted_minutes`` to ``duration_inputs``."""
-    minutes = F.exp("prediction") * F.col("estimated_minutes")
+    minutes = F.exp("score") * F.col("estimated_minutes")
     return score(model, inputs).withColumn("predicted_minutes", F.round(minutes, 3))
 
 
@@ -114,7 +115,7 @@ def train_duration_model(spark: SparkSession, source: Source, output: str, holdo
     history = inputs.where(is_timed & (F.col("arrival_datetime") < start))
     factor = _within(ratio("actual_minutes", "estimated_minutes"), 1 / DURATION_SPREAD, DURATION_SPREAD)
 
-    def predict(model: PipelineModel) -> DataFrame:
+    def predict(model: DataFrame) -> DataFrame:
         scored = predict_duration(model, inputs.where(F.col("departure_datetime") >= start))
         return scored.select("trip_id", "actual_minutes", "estimated_minutes", "predicted_minutes")
 
@@ -129,14 +130,13 @@ def driver_fuel_factors(
 ) -> DataFrame:
     """Each driver's fuel use relative to peers on the same routes and vehicle types; below 1 is thriftier."""
     measured = trips.where("status = 'completed' AND driver_id IS NOT NULL AND fuel_consumed_liters > 0")
-    cells = materialize(
+    cells = (
         measured.join(routes.where(F.col("distance_km") > 0), "route_id")
         .join(vehicles.where(F.col("vehicle_type").isNotNull()), "vehicle_id")
         .groupBy("driver_id", "route_id", "vehicle_type")
-        .agg(F.count("*").alias("rows"), F.sum(F.log(ratio("fuel_consumed_liters", "distance_km"))).alias("total")),
-        "fuel-cells",
+        .agg(F.count("*").alias("rows"), F.sum(F.log(ratio("fuel_consumed_liters", "distance_km"))).alias("total"))
     )
-    mean = cells.agg(ratio(F.sum("total"), F.sum("rows"))).first()[0] or 0.0
-    centred = cells.withColumn("total", F.col("total") - F.col("rows") * mean)
+    cells, totals = materialize_with_totals(cells, "fuel-cells", mean=ratio(F.sum("total"), F.sum("rows")))
+    centred = cells.withColumn("total", F.col("total") - F.col("rows") * (totals["mean"] or 0.0))
     effects = ridge_effects(centred, "driver_id", ["route_id", "vehicle_type"], penalty)
     return effects.select("driver_id", F.col("rows").alias("trips"), F.exp("effect").alias("fuel_factor"))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from roadledger.functions.draws import Draws
 from roadledger.functions.text import plate_code, serial_code
 from roadledger.operators.allocation import assign_parent
-from roadledger.operators.joins import spread_join
 from roadledger.operators.ordered import position, scan
 from roadledger.sources.scratch import materialize
 
@@ -43,7 +42,7 @@ def needing_code(rows: DataFrame, row_id: str, code: str) -> DataFrame:
     coded = rows.select(row_id, code)
     given = coded.where(F.col(code) != "")
     owners = given.groupBy(code).agg(F.min(row_id).alias("_owner"), F.count("*").alias("_uses")).where("_uses > 1")
-    duplicate = spread_join(given, owners, code).where(F.col(row_id) != F.col("_owner"))
+    duplicate = given.join(materialize(owners, "shared-codes"), code).where(F.col(row_id) != F.col("_owner"))
     missing = coded.where(F.col(code).isNull() | (F.col(code) == ""))
     needing = duplicate.select(row_id, F.lit("duplicate").alias("reason"), code).unionByName(
         missing.withColumn("reason", F.lit("missing"))

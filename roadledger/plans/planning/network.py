@@ -1,12 +1,12 @@
 """The network of served cities."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.functions.text import serial_code
 from roadledger.operators.graph import shortest_paths
 from roadledger.operators.ordered import position, scan
-from roadledger.sources.scratch import materialize
+from roadledger.sources.scratch import materialize_with_totals
 
 # Planning assumptions for a route that has not been driven yet.
 DEFAULT_DISTANCE_KM = 500
@@ -18,6 +18,11 @@ TOLL_PER_100_KM = 15_000
 VARIANTS = 2
 
 
+def toll(distance_km: Column) -> Column:
+    """The planned toll: a fixed amount for every full 100 km."""
+    return (F.floor(distance_km / 100) * TOLL_PER_100_KM).cast("decimal(14,2)")
+
+
 def _legs(routes: DataFrame) -> DataFrame:
     return routes.where((F.col("origin_city") != F.col("destination_city")) & (F.col("distance_km") > 0))
 
@@ -30,9 +35,14 @@ def route_catalog(routes: DataFrame) -> DataFrame:
     """
     mentions = routes.selectExpr("stack(2, origin_city, 1, destination_city, 0) AS (city, starts)")
     served = mentions.where("city IS NOT NULL").groupBy("city").agg(F.sum("starts").alias("starts"))
-    cities = materialize(scan(served, [], ["city"], number=position()), "cities")
-    size, hub = cities.agg(F.count("*"), F.min_by("number", F.struct(-F.col("starts"), "number"))).first()
-    others, hub = max(size - 1, 1), F.lit(hub)
+    cities, totals = materialize_with_totals(
+        scan(served, [], ["city"], number=position()),
+        "cities",
+        size=F.count("*"),
+        hub=F.min_by("number", F.struct(-F.col("starts"), "number")),
+    )
+    size, hub = totals["size"], F.lit(totals["hub"])
+    others = max(size - 1, 1)
 
     origin, destination = F.col("origin"), F.col("destination")
     nth_other = F.col("id") % others + 1
@@ -64,7 +74,7 @@ def route_catalog(routes: DataFrame) -> DataFrame:
             distance.alias("distance_km"),
             (distance.cast("double") / FASTEST_KMH).alias("min_hours"),
             (distance.cast("double") / SLOWEST_KMH).alias("max_hours"),
-            (F.floor(distance / 100) * TOLL_PER_100_KM).cast("decimal(14,2)").alias("toll_cost"),
+            toll(distance).alias("toll_cost"),
         )
     )
 

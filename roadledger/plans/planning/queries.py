@@ -5,7 +5,7 @@ from datetime import datetime, time
 from pyspark.sql import DataFrame, SparkSession
 
 from roadledger.defaults import SEED, TODAY
-from roadledger.plans.planning import assignments, network, scenario, servicing, timetable
+from roadledger.plans.planning import assignments, capacity, network, scenario, servicing, timetable
 from roadledger.sources.tables import Source, read_table, read_tables
 
 _MIDNIGHT = datetime.combine(TODAY, time.min)
@@ -85,3 +85,13 @@ def maintenance_plan(spark: SparkSession, source: Source) -> DataFrame:
     """One service per 20 trips of each vehicle, priced from the workshop's history."""
     catalog = servicing.service_catalog(read_table(spark, source, "maintenance"))
     return servicing.plan_maintenance(vehicle_activity(spark, source), catalog, SEED)
+
+
+def maintenance_scenario(spark: SparkSession, source: Source) -> DataFrame:
+    """The maintenance plan as workshop records, with costs drawn around the expected ones."""
+    return scenario.projected_services(maintenance_plan(spark, source), SEED)
+
+
+def daily_fleet_peaks(spark: SparkSession, source: Source) -> DataFrame:
+    """The most trips under way at once on each day, for sizing fleet and staff."""
+    return capacity.daily_peaks(read_table(spark, source, "trips"))

@@ -1,4 +1,4 @@
-"""What the real trips would look like if the planning assumptions held.
+"""What the real routes, trips and services would look like if the planning assumptions held.
 
 The results have the shape of the operational tables and no personal data, so they also serve as a seeded
 stand-in for them when a warehouse is sized or a job is tried out.
@@ -12,15 +12,33 @@ from pyspark.sql import functions as F
 from roadledger.functions.draws import Draws
 from roadledger.functions.temporal import add_seconds, timestamp_literal
 from roadledger.plans.planning.assignments import HOURLY_WEIGHTS
+from roadledger.plans.planning.network import FASTEST_KMH, SLOWEST_KMH, toll
 from roadledger.plans.planning.timetable import LATE_MINUTES, ON_TIME_MINUTES, allocate_load, due_time
 
 # Planning assumptions: ranges that values are drawn from evenly, weights, and probabilities.
+KM_OFF_KNOWN_DISTANCE = (-50, 50)
 DURATION_OVER_ESTIMATE = (0.8, 1.3)
 LITERS_PER_KM = (0.08, 0.15)
 LOAD_OVER_CAPACITY = (0.4, 0.9)
 STOP_COUNT_WEIGHTS = {2: 1, 3: 2, 4: 4, 5: 2, 6: 1}
 ON_TIME_PROBABILITY = 0.9
 SIGNATURE_PROBABILITY = 0.95
+COST_OVER_EXPECTED = (0.8, 1.2)
+
+
+def projected_routes(catalog: DataFrame, seed: int) -> DataFrame:
+    """The ``route_catalog`` with a length of at least 1 km and a speed drawn for each variant."""
+    draws = Draws(seed, "origin_city", "destination_city", "variant")
+    distance = F.greatest(F.col("distance_km") + draws.uniform("distance", *KM_OFF_KNOWN_DISTANCE), F.lit(1))
+    hours = F.col("distance_km") / draws.uniform("speed", SLOWEST_KMH, FASTEST_KMH)
+    return catalog.withColumn("distance_km", distance.try_cast("decimal(10,2)")).select(
+        "route_code",
+        "origin_city",
+        "destination_city",
+        "distance_km",
+        hours.try_cast("decimal(5,2)").alias("estimated_duration_hours"),
+        toll(F.col("distance_km")).try_cast("decimal(10,2)").alias("toll_cost"),
+    )
 
 
 def projected_trips(trips: DataFrame, vehicles: DataFrame, routes: DataFrame, as_of: datetime, seed: int) -> DataFrame:
@@ -79,3 +97,16 @@ def projected_stops(trips: DataFrame, seed: int) -> DataFrame:
             (finished & draws.chance("signature", SIGNATURE_PROBABILITY)).alias("recipient_signature"),
         )
     )
+
+
+def projected_services(plan: DataFrame, seed: int) -> DataFrame:
+    """A maintenance plan as the workshop would record it, each service at a cost near the expected one."""
+    factor = Draws(seed, "vehicle_id", "service_number").uniform("cost", *COST_OVER_EXPECTED)
+    return plan.select(
+        "vehicle_id",
+        F.col("planned_date").alias("maintenance_date"),
+        "maintenance_type",
+        F.format_string("Planned service %d of %d", "service_number", "services").alias("description"),
+        (F.col("expected_cost") * factor).try_cast("decimal(10,2)").alias("cost"),
+        F.col("next_date").alias("next_maintenance_date"),
+    )

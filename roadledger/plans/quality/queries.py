@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roadledger.defaults import RUN_TIME
-from roadledger.plans.quality import checks
+from roadledger.plans.quality import checks, hygiene
 from roadledger.plans.quality.summary import write_summary
 from roadledger.sources.scratch import scratch_path
-from roadledger.sources.tables import Source, read_tables
+from roadledger.sources.tables import Source, read_operational_tables, read_tables
 
 
 def data_quality_report(spark: SparkSession, source: Source) -> DataFrame:
@@ -22,3 +22,13 @@ def quality_violation_rows(spark: SparkSession, source: Source) -> DataFrame:
 def dataset_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Table sizes, deliveries per trip and the quality verdict, saved as JSON."""
     return write_summary(spark, source, scratch_path(spark, "summary"), RUN_TIME)
+
+
+def double_entered_records(spark: SparkSession, source: Source) -> DataFrame:
+    """Operational rows that repeat an earlier row under another id."""
+    return hygiene.double_entries(read_operational_tables(spark, source))
+
+
+def operational_column_profile(spark: SparkSession, source: Source) -> DataFrame:
+    """Nulls, blanks and the longest text of every operational column."""
+    return hygiene.column_profile(read_operational_tables(spark, source))

@@ -7,16 +7,15 @@ from pyspark.sql import functions as F
 
 from roadledger.functions.temporal import timestamp_literal
 from roadledger.plans.quality.checks import side_by_side, violation_counts
-from roadledger.sources.schemas import OPERATIONAL_TABLES
 from roadledger.sources.store import Store
-from roadledger.sources.tables import Source, read_table
+from roadledger.sources.tables import Source, read_operational_tables
 
 SUMMARY = "dataset_summary"
 
 
 def summarize(spark: SparkSession, source: Source, summary_time: datetime) -> DataFrame:
     """Table sizes, the deliveries per trip id that occurs, and the verdict of the quality checks."""
-    tables = {name: read_table(spark, source, name) for name in OPERATIONAL_TABLES}
+    tables = read_operational_tables(spark, source)
     sizes = {f"{name}_rows": rows.agg(F.count("*").alias(f"{name}_rows")) for name, rows in tables.items()}
     stats = {"avg_deliveries": F.avg, "min_deliveries": F.min, "max_deliveries": F.max}
     per_trip = (aggregate("deliveries").alias(name) for name, aggregate in stats.items())

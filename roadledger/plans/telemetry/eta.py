@@ -9,7 +9,7 @@ from roadledger.functions.geo import is_blank_point, is_finite_point, planar_km
 from roadledger.functions.numeric import is_finite
 from roadledger.functions.temporal import add_seconds, minutes_between, timestamp_literal, whole_seconds_between
 from roadledger.operators.intervals import enclosing_interval_join
-from roadledger.operators.percentiles import exact_percentiles
+from roadledger.operators.percentiles import binned_percentiles
 from roadledger.operators.versions import newest
 from roadledger.sources.scratch import materialize
 
@@ -109,11 +109,10 @@ def estimate_accuracy(pings: DataFrame, trips: DataFrame) -> DataFrame:
     moving = pings.where(is_usable_position() & is_finite(_speed()) & (_speed() > 0) & F.col("route_id").isNotNull())
     to_go = planar_km("current_location", "destination") / _speed() * 60
     estimates = moving.select("event_id", "vehicle_id", "route_id", "event_time", to_go.alias("minutes_to_go"))
-    estimates = materialize(estimates.distinct(), "estimates")
-    first, last = (estimates.agg(bound("event_time")).scalar() for bound in (F.min, F.max))
+    period = pings.agg(F.array(F.min("event_time"), F.max("event_time"))).scalar()
     matched = enclosing_interval_join(
         estimates,
-        trips.where((F.col("arrival_datetime") >= first) & (F.col("departure_datetime") <= last)),
+        trips.where((F.col("arrival_datetime") >= period[0]) & (F.col("departure_datetime") <= period[1])),
         ["vehicle_id", "route_id"],
         at="event_time",
         row_id="event_id",
@@ -124,12 +123,17 @@ def estimate_accuracy(pings: DataFrame, trips: DataFrame) -> DataFrame:
     error = F.col("minutes_to_go") - minutes_between("event_time", "arrival_datetime")
     errors = materialize(matched.select("route_id", "trip_id", error.alias("error")), "errors")
     errors = errors.withColumn("miss", F.abs("error"))
-    medians = exact_percentiles(errors, ["route_id"], "miss", {"median_abs_error_minutes": 0.5})
-    totals = errors.groupBy("route_id").agg(
+    medians = binned_percentiles(errors, ["route_id"], "miss", {"median_abs_error_minutes": 0.5})
+    per_trip = errors.groupBy("route_id", "trip_id").agg(
         F.count("*").alias("pings"),
-        F.count_distinct("trip_id").alias("trips"),
-        F.avg("error").alias("mean_error_minutes"),
-        F.avg((F.col("miss") <= GOOD_ESTIMATE_MINUTES).cast("int")).alias("within_30_share"),
+        F.sum("error").alias("error"),
+        F.count_if(F.col("miss") <= GOOD_ESTIMATE_MINUTES).alias("good"),
+    )
+    totals = per_trip.groupBy("route_id").agg(
+        F.sum("pings").alias("pings"),
+        F.count("*").alias("trips"),
+        (F.sum("error") / F.sum("pings")).alias("mean_error_minutes"),
+        (F.sum("good") / F.sum("pings")).alias("within_30_share"),
     )
     return totals.join(medians, "route_id").select(
         "route_id", "pings", "trips", "mean_error_minutes", "median_abs_error_minutes", "within_30_share"

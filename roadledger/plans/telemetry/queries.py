@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roadledger.defaults import TODAY
-from roadledger.plans.telemetry import calls, deviation, eta
+from roadledger.plans.telemetry import calls, deviation, eta, feeds
 from roadledger.sources.tables import Source, read_table, read_tables
 
 
@@ -44,3 +44,8 @@ def eta_accuracy_backtest(spark: SparkSession, source: Source) -> DataFrame:
 def status_store_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Deliveries on which the app's status store and the operational table disagree."""
     return calls.status_disagreements(*read_tables(spark, source, "deliveries", "deliveries_status"), TODAY)
+
+
+def event_feed_health(spark: SparkSession, source: Source) -> DataFrame:
+    """Events, repeats and late arrivals of both feeds, per day."""
+    return feeds.feed_health({name: read_table(spark, source, name) for name in ("gps_pings", "app_events")})

@@ -14,7 +14,7 @@ from roadledger.operators.joins import as_of_join
 from roadledger.operators.keys import SurrogateKeys
 from roadledger.operators.versions import BEGINNING, compare_states, merge_newest, version_history
 from roadledger.plans.etl.transform import has_valid_times, valid_deliveries
-from roadledger.sources.scratch import materialize, scratch_scope
+from roadledger.sources.scratch import materialize
 from roadledger.sources.store import Batch, Snapshot, Store
 from roadledger.sources.tables import Source, read_tables
 
@@ -35,6 +35,9 @@ DRIVER_ATTRIBUTES = (
     "status",
 )
 
+# What identifies one version of a driver.
+_VERSION = ("driver_id", "valid_from")
+
 
 def received(updates: DataFrame, since: datetime | None = None, before: datetime | None = None) -> DataFrame:
     """The updates received from ``since`` up to, but excluding, ``before``."""
@@ -103,25 +106,27 @@ def _merged_records(records: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def _versions(records: DataFrame) -> DataFrame:
-    return version_history(records, "driver_id", "effective_date", DRIVER_ATTRIBUTES)
+    """The rows of the driver history, with their key still to be filled in."""
+    unkeyed = F.lit(None).cast("bigint").alias("driver_key")
+    versions = version_history(records, "driver_id", "effective_date", DRIVER_ATTRIBUTES)
+    return versions.select("driver_id", "valid_from", unkeyed, *DRIVER_ATTRIBUTES, "valid_to", "is_current")
 
 
-def _keyed_versions(versions: DataFrame) -> DataFrame:
-    keyed = SurrogateKeys.of(versions, ["driver_id", "valid_from"]).add_to(versions, "driver_key")
-    return keyed.select("driver_id", "valid_from", "driver_key", *DRIVER_ATTRIBUTES, "valid_to", "is_current")
+def _store_history(batch: Batch, versions: DataFrame) -> None:
+    SurrogateKeys(_VERSION).store(batch, DRIVER_HISTORY, versions, "driver_key")
 
 
 def driver_history(drivers: DataFrame, updates: DataFrame) -> DataFrame:
     """All versions of all drivers, worked out in one go. Merging the same updates gives the same rows."""
-    versions = _versions(_merged_records(_initial_records(drivers), updates))
-    return _keyed_versions(materialize(versions, "versions"))
+    versions = materialize(_versions(_merged_records(_initial_records(drivers), updates)), "versions")
+    return SurrogateKeys(_VERSION).settled(versions).add_to(versions, "driver_key")
 
 
 def start_drivers(batch: Batch, drivers: DataFrame) -> None:
     """Write one open version per driver unless the store has a history."""
     if DRIVER_HISTORY not in batch:
-        records = _initial_records(drivers)
-        batch.replace_all({DRIVER_RECORDS: records, DRIVER_HISTORY: _keyed_versions(_versions(records))})
+        batch.replace(DRIVER_RECORDS, _initial_records(drivers))
+        _store_history(batch, _versions(batch.read(DRIVER_RECORDS)))
 
 
 def merge_drivers(batch: Batch, updates: DataFrame) -> None:
@@ -133,9 +138,8 @@ def merge_drivers(batch: Batch, updates: DataFrame) -> None:
     updated = _driver_updates(updates).select("driver_id").distinct()
     batch.replace(DRIVER_RECORDS, _merged_records(batch.read(DRIVER_RECORDS), updates))
     rebuilt = _versions(batch.read(DRIVER_RECORDS).join(updated, "driver_id", "left_semi"))
-    kept = batch.read(DRIVER_HISTORY).join(updated, "driver_id", "left_anti").drop("driver_key")
-    with scratch_scope(batch.spark):
-        batch.replace(DRIVER_HISTORY, _keyed_versions(materialize(kept.unionByName(rebuilt), "versions")))
+    kept = batch.read(DRIVER_HISTORY).join(updated, "driver_id", "left_anti")
+    _store_history(batch, kept.unionByName(rebuilt))
 
 
 def with_driver_version(trips: DataFrame, history: DataFrame, *attributes: str) -> DataFrame:

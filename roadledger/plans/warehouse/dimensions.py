@@ -93,11 +93,11 @@ def with_customer_type(customers: DataFrame, customer_types: DataFrame) -> DataF
     return listed.withColumn("customer_type", customer_type).drop("_listed")
 
 
-def customer_keys(customers: DataFrame) -> SurrogateKeys:
-    """Keys for distinct customer names. The default customer has the key that the nightly load gives it."""
+def customer_keys() -> SurrogateKeys:
+    """Keys for customer names. The default customer has the key that the nightly load gives it."""
     is_default = F.col("customer_name") == model.DEFAULT_CUSTOMER_NAME
     hashed = F.when(is_default, model.DEFAULT_CUSTOMER_KEY).otherwise(F.xxhash64("customer_name"))
-    return SurrogateKeys.of(customers, ["customer_name"], hashed)
+    return SurrogateKeys(["customer_name"], hashed)
 
 
 def customer_profiles(

@@ -1,0 +1,55 @@
+"""As much of the star as each role's view needs, derived from the source tables without storing the fact."""
+
+from datetime import date
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from roadledger.plans.etl.on_time import flag_on_time, on_time_limit
+from roadledger.plans.etl.transform import valid_deliveries, valid_trips
+from roadledger.plans.warehouse import calendars, dimensions, model
+from roadledger.plans.warehouse.star import with_customer_key
+from roadledger.session import concurrently
+from roadledger.sources.scratch import materialize
+
+
+def sales_star(deliveries: DataFrame, trips: DataFrame, customer_types: DataFrame) -> dict[str, DataFrame]:
+    """The fact with its dates and typed customers."""
+    star = _dated_facts(deliveries, trips)
+    return star | {"dim_customer": dimensions.with_customer_type(star["dim_customer"], customer_types)}
+
+
+def operations_star(
+    deliveries: DataFrame, trips: DataFrame, vehicles: DataFrame, drivers: DataFrame, routes: DataFrame, as_of: date
+) -> dict[str, DataFrame]:
+    """The fact with its on-time flag and all six dimensions."""
+    spark = trips.sparkSession
+    keyed_trips = trips.withColumns({f"{name}_key": F.col(f"{name}_id") for name in ("vehicle", "driver", "route")})
+    prepared = concurrently(
+        spark,
+        {
+            "star": partial(_dated_facts, deliveries, keyed_trips),
+            "limit": partial(on_time_limit, valid_trips(deliveries, trips), weight="deliveries"),
+        },
+    )
+    star = prepared["star"]
+    return star | {
+        model.FACT: flag_on_time(star[model.FACT], prepared["limit"]),
+        "dim_time": calendars.dim_time(spark),
+        "dim_vehicle": dimensions.dim_vehicle(vehicles, as_of),
+        "dim_driver": dimensions.dim_driver(drivers, as_of),
+        "dim_route": dimensions.dim_route(routes),
+    }
+
+
+def _dated_facts(deliveries: DataFrame, trips: DataFrame) -> dict[str, DataFrame]:
+    """The fact with its date dimension and the names of its customers."""
+    names = materialize(deliveries.select(model.customer_name()).distinct(), "customers")
+    keys = dimensions.customer_keys().settled(names)
+    return {
+        model.FACT: valid_deliveries(with_customer_key(deliveries, keys), trips),
+        # Stored, so that Spark knows how small it is.
+        "dim_date": materialize(calendars.dim_date(calendars.days_of_trip_years(trips)), "dates"),
+        "dim_customer": keys.add_to(names, "customer_key"),
+    }

@@ -1,16 +1,11 @@
 """The star and its dimensions, built from a source into a scratch warehouse."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.defaults import RECOVERY_POINT, RUN_TIME, TODAY, VEHICLE_MERGES, YEAR_START
-from roadledger.plans.etl.on_time import flag_on_time, on_time_limit
-from roadledger.plans.etl.transform import valid_deliveries, valid_trips
-from roadledger.plans.warehouse import calendars, changes, dimensions, history, model, star, views
-from roadledger.session import concurrently
-from roadledger.sources.scratch import materialize, scratch_path
+from roadledger.plans.warehouse import calendars, changes, dimensions, history, live, model, star, views
+from roadledger.sources.scratch import scratch_path
 from roadledger.sources.store import Store
 from roadledger.sources.tables import Source, read_table, read_tables
 
@@ -40,10 +35,13 @@ def _scratch_store(spark: SparkSession) -> Store:
     return Store(spark, scratch_path(spark, "warehouse"))
 
 
-def _stored(table: str, members: DataFrame, natural_key: str | None = None) -> DataFrame:
-    """Write a dimension and read it back, with its natural key in front."""
-    stored = _scratch_store(members.sparkSession).publish(table, model.shaped(members, table))
-    return stored.select(sorted(stored.columns, key=lambda name: name != natural_key))
+def _stored(table: str, members: DataFrame) -> DataFrame:
+    """Write a dimension and read it back."""
+    return _scratch_store(members.sparkSession).publish(table, model.shaped(members, table))
+
+
+def _led_by(natural_key: str, members: DataFrame) -> DataFrame:
+    return members.select(natural_key, *(name for name in members.columns if name != natural_key))
 
 
 def dim_date_build(spark: SparkSession, source: Source) -> DataFrame:
@@ -62,26 +60,28 @@ def dim_vehicle_build(spark: SparkSession, source: Source) -> DataFrame:
     """Vehicles with their age and last service."""
     vehicles, maintenance = read_tables(spark, source, "vehicles", "maintenance")
     members = dimensions.with_last_service(dimensions.dim_vehicle(vehicles, TODAY), maintenance, TODAY)
-    return _stored("dim_vehicle", members, "vehicle_id")
+    return _led_by("vehicle_id", _stored("dim_vehicle", members))
 
 
 def dim_driver_build(spark: SparkSession, source: Source) -> DataFrame:
     """Drivers with their experience and a performance category from their deliveries."""
     drivers, trips, deliveries = read_tables(spark, source, "drivers", "trips", "deliveries")
-    members = dimensions.with_performance(dimensions.dim_driver(drivers, TODAY), *star.timed_trips(deliveries, trips))
+    timed, limit = star.timed_trips(deliveries, trips, "driver_id")
+    members = dimensions.with_performance(dimensions.dim_driver(drivers, TODAY), timed, limit)
     return _stored("dim_driver", members).drop("driver_key", "valid_from", "valid_to", "is_current")
 
 
 def dim_route_build(spark: SparkSession, source: Source) -> DataFrame:
     """Routes with a difficulty level and a type."""
-    return _stored("dim_route", dimensions.dim_route(read_table(spark, source, "routes")), "route_id")
+    return _led_by("route_id", _stored("dim_route", dimensions.dim_route(read_table(spark, source, "routes"))))
 
 
 def dim_customer_build(spark: SparkSession, source: Source) -> DataFrame:
     """Customers as named on deliveries, with type, first delivery and volume category."""
     tables = read_tables(spark, source, "deliveries", "trips", "routes", "customer_types")
-    customers, _ = star.keyed_customers(dimensions.customer_profiles(*tables))
-    return _stored("dim_customer", customers, "customer_name").drop("customer_id")
+    with _scratch_store(spark).begin() as batch:
+        star.store_customers(batch, dimensions.customer_profiles(*tables))
+    return _led_by("customer_name", batch.read("dim_customer").drop("customer_id"))
 
 
 def vehicle_scd1_merge(spark: SparkSession, source: Source) -> DataFrame:
@@ -143,38 +143,11 @@ def fact_driver_version_lookup(spark: SparkSession, source: Source) -> DataFrame
 
 def sales_deliveries_view(spark: SparkSession, source: Source) -> DataFrame:
     """The sales view, served straight from the source without storing the fact."""
-    deliveries, trips, customer_types = read_tables(spark, source, "deliveries", "trips", "customer_types")
-    tables = _live_star(deliveries, trips)
-    tables["dim_customer"] = dimensions.with_customer_type(tables["dim_customer"], customer_types)
+    tables = live.sales_star(*read_tables(spark, source, "deliveries", "trips", "customer_types"))
     return views.expose(views.SALES_VIEW, views.sales_view(tables))
 
 
 def operations_deliveries_view(spark: SparkSession, source: Source) -> DataFrame:
     """The operations view, served straight from the source without storing the fact."""
-    deliveries, trips = read_tables(spark, source, "deliveries", "trips")
-    vehicles, drivers, routes = read_tables(spark, source, "vehicles", "drivers", "routes")
-    keyed_trips = trips.withColumns({f"{name}_key": F.col(f"{name}_id") for name in ("vehicle", "driver", "route")})
-    tables = _live_star(deliveries, keyed_trips)
-    limit = on_time_limit(valid_trips(deliveries, trips), weight="deliveries")
-    tables |= {
-        model.FACT: flag_on_time(tables[model.FACT], limit),
-        "dim_time": calendars.dim_time(spark),
-        "dim_vehicle": dimensions.dim_vehicle(vehicles, TODAY),
-        "dim_driver": dimensions.dim_driver(drivers, TODAY),
-        "dim_route": dimensions.dim_route(routes),
-    }
-    return views.expose(views.OPERATIONS_VIEW, views.operations_view(tables))
-
-
-def _live_star(deliveries: DataFrame, trips: DataFrame) -> dict[str, DataFrame]:
-    """An unstored fact with its date and customer dimensions."""
-    prepared = concurrently(
-        trips.sparkSession,
-        {
-            "dates": partial(materialize, calendars.dim_date(calendars.days_of_trip_years(trips)), "dates"),
-            "customers": partial(star.keyed_customers, deliveries.select(model.customer_name()).distinct()),
-        },
-    )
-    customers, keys = prepared["customers"]
-    facts = valid_deliveries(star.with_customer_key(deliveries, keys), trips)
-    return {model.FACT: facts, "dim_date": prepared["dates"], "dim_customer": customers}
+    tables = read_tables(spark, source, "deliveries", "trips", "vehicles", "drivers", "routes")
+    return views.expose(views.OPERATIONS_VIEW, views.operations_view(live.operations_star(*tables, TODAY)))

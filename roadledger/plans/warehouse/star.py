@@ -8,19 +8,31 @@ from pyspark.sql import functions as F
 
 from roadledger.functions.temporal import time_key
 from roadledger.operators.keys import SurrogateKeys, key_violations
+from roadledger.plans.etl import transform
 from roadledger.plans.etl.nightly import append_control_totals
 from roadledger.plans.etl.on_time import flag_on_time, on_time_limit
-from roadledger.plans.etl.transform import costed_deliveries, valid_trips, with_fact_identity
 from roadledger.plans.warehouse import calendars, dimensions, model
 from roadledger.plans.warehouse.changes import with_driver_version
 from roadledger.session import concurrently
-from roadledger.sources.schemas import OPERATIONAL_TABLES
 from roadledger.sources.scratch import materialize, scratch_scope
-from roadledger.sources.store import Snapshot, Store
-from roadledger.sources.tables import Source, read_table, read_tables
+from roadledger.sources.store import Batch, Snapshot, Store
+from roadledger.sources.tables import Source, read_stable, read_tables
 
 JOB = "star_build"
 
+# What the facts need to know of their trip.
+_TRIP_COLUMNS = (
+    "trip_id",
+    "vehicle_id",
+    "driver_id",
+    "route_id",
+    "arrival_datetime",
+    "date_key",
+    "scheduled_time_key",
+    "trip_fuel_liters",
+    "deliveries_in_trip",
+)
+
 
 class BrokenKeys(RuntimeError):
     """A fact key is repeated, or does not find exactly one dimension row."""
@@ -41,52 +53,71 @@ def build_star(
     if (stored := store.snapshot()).has_run(JOB, run_time):
         return stored
 
-    vehicles, drivers, routes, trips, deliveries, maintenance = read_tables(spark, source, *OPERATIONAL_TABLES)
-    profiles = dimensions.customer_profiles(deliveries, trips, routes, read_table(spark, source, "customer_types"))
-    crew = dimensions.dim_driver(drivers if driver_history is None else driver_history, as_of)
+    vehicles, drivers, routes = read_tables(spark, source, "vehicles", "drivers", "routes")
+    maintenance, customer_types = read_tables(spark, source, "maintenance", "customer_types")
+    versioned = driver_history is not None
     with scratch_scope(spark), store.begin(JOB, run_time) as batch:
         model.create_tables(batch)
-        prepared = concurrently(
-            spark,
-            {"customers": partial(keyed_customers, profiles), "timing": partial(timed_trips, deliveries, trips)},
-        )
-        customers, customer_keys = prepared["customers"]
-        timed, limit = prepared["timing"]
+        trips, deliveries = read_stable(spark, source, "trips"), read_stable(spark, source, "deliveries")
+        customers = dimensions.customer_profiles(deliveries, trips, routes, customer_types)
         members = {
             "dim_date": calendars.dim_date(calendars.days_of_trip_years(trips)),
             "dim_time": calendars.dim_time(spark),
             "dim_vehicle": dimensions.with_last_service(dimensions.dim_vehicle(vehicles, as_of), maintenance, as_of),
-            "dim_driver": dimensions.with_performance(crew, timed, limit),
             "dim_route": dimensions.dim_route(routes),
-            "dim_customer": customers,
         }
-        batch.replace_all({table: model.shaped(rows, table) for table, rows in members.items()})
-
-        keyed_trips = resolve_trip_keys(trips, batch, versioned_drivers=driver_history is not None)
-        facts = complete_facts(deliveries, keyed_trips, customer_keys, limit, run_time)
-        batch.replace(model.FACT, model.shaped(facts, model.FACT))
-        if examples := broken_keys(batch).take(5):
-            raise BrokenKeys(f"the star was not published; for example: {examples}")
-        append_control_totals(batch, JOB, run_time, {"records_loaded": batch.count(model.FACT), "errors": 0})
+        prepared = concurrently(
+            spark,
+            {
+                "timing": partial(timed_trips, deliveries, trips, *_TRIP_COLUMNS),
+                "dim_customer": partial(store_customers, batch, customers),
+                **{table: partial(_store_shaped, batch, table, rows) for table, rows in members.items()},
+            },
+        )
+        timed, limit = prepared["timing"]
+        crew = dimensions.dim_driver(driver_history if versioned else drivers, as_of)
+        _store_shaped(batch, "dim_driver", dimensions.with_performance(crew, timed, limit))
+
+        keyed_trips = resolve_trip_keys(timed, batch, versioned)
+        facts = complete_facts(deliveries, keyed_trips, prepared["dim_customer"], limit, run_time)
+        _store_shaped(batch, model.FACT, facts)
+        _audit(batch, run_time)
     return batch
 
 
-def keyed_customers(customers: DataFrame) -> tuple[DataFrame, SurrogateKeys]:
-    """Distinct customers with their keys, and the means to put the same keys on facts."""
-    customers = materialize(customers, "customers")
-    keys = dimensions.customer_keys(customers)
-    return keys.add_to(customers, "customer_key").withColumn("customer_id", F.col("customer_key")), keys
+def _store_shaped(batch: Batch, table: str, rows: DataFrame) -> None:
+    batch.replace(table, model.shaped(rows, table))
+
+
+def _audit(batch: Batch, run_time: datetime) -> None:
+    """Record the control totals, and raise unless every key resolves."""
+    counters = {"records_loaded": batch.count(model.FACT), "errors": 0}
+    outcomes = concurrently(
+        batch.spark,
+        {
+            "worst": partial(broken_keys(batch).orderBy(F.desc("rows")).take, 5),
+            "totals": partial(append_control_totals, batch, JOB, run_time, counters),
+        },
+    )
+    if outcomes["worst"]:
+        raise BrokenKeys(f"the star was not published; for example: {outcomes['worst']}")
+
+
+def store_customers(batch: Batch, profiles: DataFrame) -> SurrogateKeys:
+    """Write the customer dimension and return the means to put the same keys on facts."""
+    members = model.shaped(profiles, "dim_customer")
+    return dimensions.customer_keys().store(batch, "dim_customer", members, "customer_key", "customer_id")
 
 
-def timed_trips(deliveries: DataFrame, trips: DataFrame) -> tuple[DataFrame, float | None]:
-    """Driver, duration and valid deliveries of each trip, and the median duration over those deliveries."""
-    timed = valid_trips(deliveries, trips).select("driver_id", "delivery_time_minutes", "deliveries")
+def timed_trips(deliveries: DataFrame, trips: DataFrame, *kept: str) -> tuple[DataFrame, float | None]:
+    """Duration, valid deliveries and ``kept`` columns of each valid trip, and the median over those deliveries."""
+    timed = transform.valid_trips(deliveries, trips).select("delivery_time_minutes", "deliveries", *kept)
     timed = materialize(timed, "timed-trips")
     return timed, on_time_limit(timed, weight="deliveries")
 
 
 def resolve_trip_keys(trips: DataFrame, star: Snapshot, versioned_drivers: bool = False) -> DataFrame:
-    """Trips with the keys of their stored vehicle, driver and route, null for unknown ones.
+    """``valid_trips`` with the keys of their stored vehicle, driver and route, null for unknown ones.
 
     Keys and route measures are looked up per trip, before the join multiplies the rows.
     """
@@ -94,7 +125,7 @@ def resolve_trip_keys(trips: DataFrame, star: Snapshot, versioned_drivers: bool
         trips = with_driver_version(trips, star.read("dim_driver"))
     else:
         trips = trips.join(star.read("dim_driver").select("driver_id", "driver_key"), "driver_id", "left")
-    km_per_liter = F.bround(F.try_divide("distance_km", "fuel_consumed_liters"), 2).try_cast("decimal(5,2)")
+    km_per_liter = F.bround(F.try_divide("distance_km", "trip_fuel_liters"), 2).try_cast("decimal(5,2)")
     return (
         trips.join(star.read("dim_vehicle").select("vehicle_id", "vehicle_key"), "vehicle_id", "left")
         .join(star.read("dim_route").select("route_id", "route_key", "distance_km"), "route_id", "left")
@@ -118,7 +149,8 @@ def complete_facts(
     stops = with_customer_key(deliveries, customer_keys).withColumns(
         {"delivered_time_key": time_key("delivered_datetime"), "has_signature": F.col("recipient_signature")}
     )
-    return with_fact_identity(flag_on_time(costed_deliveries(stops, keyed_trips), limit), run_time)
+    measured = transform.with_measures(stops.join(transform.with_throughput(keyed_trips), "trip_id"))
+    return transform.with_fact_identity(flag_on_time(transform.with_costs(measured), limit), run_time)
 
 
 def broken_keys(star: Snapshot) -> DataFrame:

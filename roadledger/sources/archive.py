@@ -13,29 +13,31 @@ from pyspark.sql import functions as F
 # The percent sign comes first when encoding and last when decoding.
 _ESCAPES = {"%": "%25", "\n": "%0A", "\r": "%0D", "\0": "%00"}
 
-_SHARED_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "mode": "FAILFAST"}
 _OPTIONS = {
     "csv": {
-        **_SHARED_OPTIONS,
         "header": "true",
         "escape": '"',
         "nullValue": "%N",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
     },
-    "json": _SHARED_OPTIONS,
+    "json": {},
 }
 
+# Spark would write only milliseconds. It reads this form by itself, and faster than when told the pattern.
+_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
 
 def write_archive(rows: DataFrame, path: str, file_format: str, compression: str = "none") -> None:
     """Write a new 'csv' or 'json' archive. An existing one is never overwritten."""
     encoded = _map_text(rows, _encode) if file_format == "csv" else rows
-    encoded.write.format(file_format).options(**_OPTIONS[file_format], compression=compression).save(path)
+    writer = encoded.write.format(file_format).options(**_OPTIONS[file_format])
+    writer.options(timestampNTZFormat=_TIME_FORMAT, compression=compression).save(path)
 
 
 def read_archive(spark: SparkSession, path: str, file_format: str, schema: str) -> DataFrame:
     """Read an archive back. A damaged record fails the read instead of turning into nulls."""
-    rows = spark.read.format(file_format).options(**_OPTIONS[file_format]).schema(schema).load(path)
+    rows = spark.read.format(file_format).options(**_OPTIONS[file_format], mode="FAILFAST").schema(schema).load(path)
     return _map_text(rows, _decode) if file_format == "csv" else rows
 
 

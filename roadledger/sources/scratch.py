@@ -8,11 +8,14 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadledger.sources.files import locate
+from roadledger.sources.folders import read_folders, write_folder
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 _application_folders: dict[tuple[str, str], str] = {}
@@ -65,7 +68,18 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once and return a scan of the stored result."""
+    return materialize_with_totals(rows, label)[0]
+
+
+def materialize_with_count(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """``materialize``, also returning the number of rows."""
+    stored, totals = materialize_with_totals(rows, label, rows=F.count("*"))
+    return stored, totals["rows"]
+
+
+def materialize_with_totals(rows: DataFrame, label: str, /, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize``, also returning the values of some aggregates over all the rows."""
     spark = rows.sparkSession
     path = scratch_path(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    values = write_folder(rows, path, totals)
+    return read_folders(spark, [path], rows.schema), values

@@ -1,46 +1,65 @@
-"""A folder of tables that change together, one batch at a time.
+"""Publishing a job's output tables together, so that readers see a run whole or not at all.
 
-Spark writes each change to a new directory, ``<root>/<table>/<version>-<random>``. A batch ends by publishing
-one small file, ``<root>/_commits/<version>.json``, that lists the directories of every table. Readers follow
-only that list, so they never see an unfinished batch, and older lists give the tables as they were. Nothing
-is overwritten or deleted. A store is meant for one writer at a time; a batch that was overtaken fails to commit.
+Spark writes each change to a new folder, ``<root>/<table>/<version>-<random>``. A batch ends by publishing one
+small file, ``<root>/_commits/<version>.json``, that lists the folders of every table. Readers follow only that
+list, so they never see an unfinished batch, and older lists give the tables as they were. Nothing is overwritten
+or deleted. A store is meant for one writer at a time; a batch that was overtaken fails to commit.
 """
 
 import json
 from bisect import bisect_left
 from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 from datetime import datetime
 from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roadledger.functions.temporal import timestamp_literal
 from roadledger.session import concurrently
 from roadledger.sources import files
+from roadledger.sources.folders import read_folders, write_folder
 
-Period = tuple[datetime, datetime]
 
-# ``compact`` merges this many directories at a time, and rewrites a row at most this often.
-MERGED_TOGETHER = 16
-MOST_MERGES = 2
+class HistoryUnavailable(LookupError):
+    """The requested state lies before the first run or has expired."""
 
-_FORMAT_OPTIONS = {
-    "parquet": {},
-    "json": {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"},
-}
 
+@dataclass(frozen=True)
+class Part:
+    """One folder of a table, and the version that wrote it."""
 
-class HistoryUnavailable(LookupError):
-    """The requested state lies before the first run or has expired."""
+    folder: str
+    version: int
+    rows: int
+    # The values, as text, of the aggregates that the writer asked to have noted.
+    notes: dict[str, str]
+
+
+@dataclass
+class Table:
+    """A table's schema in Spark's JSON form, and its folders from oldest to newest."""
+
+    schema: dict
+    file_format: str
+    parts: list[Part] = field(default_factory=list)
+
+
+@dataclass(frozen=True)
+class Run:
+    """A dated run of a job, and the version it committed."""
+
+    job: str
+    time: datetime
+    version: int
 
 
 class Snapshot:
     """The tables of a store at one version, and the dated runs that led there."""
 
-    def __init__(self, store: "Store", version: int, tables: dict, runs: list[dict], oldest: int = 0):
+    def __init__(self, store: "Store", version: int, tables: dict[str, Table], runs: list[Run], oldest: int = 0):
         self.spark = store.spark
         self.store = store
         self.version = version
@@ -53,97 +72,71 @@ class Snapshot:
         return table in self.tables
 
     def has_run(self, job: str, run_time: datetime) -> bool:
-        return any(run["job"] == job and run["time"] == run_time.isoformat() for run in self.runs)
+        return any(run.job == job and run.time == run_time for run in self.runs)
 
     def version_at(self, moment: datetime) -> int | None:
         """The version that the last run at or before ``moment`` committed."""
-        return max((run["version"] for run in self.runs if run["time"] <= moment.isoformat()), default=None)
+        return max((run.version for run in self.runs if run.time <= moment), default=None)
 
-    def parts(self, table: str) -> list[dict]:
-        """The table's directories, oldest first, each with its row count."""
-        return self.tables[table]["parts"] if table in self else []
+    def parts(self, table: str) -> list[Part]:
+        return list(self.tables[table].parts) if table in self else []
 
     def count(self, table: str) -> int:
-        """Rows stored, as counted in the files when they were written."""
-        return sum(part["rows"] for part in self.parts(table))
-
-    def period(self, table: str, column: str) -> Period | None:
-        """The first and last moment in one of the table's time columns; None while it is empty."""
-        ends = [datetime.fromisoformat(end) for part in self.parts(table) for end in part["periods"][column]]
-        return (min(ends), max(ends)) if ends else None
+        """Rows stored, as counted when they were written."""
+        return sum(part.rows for part in self.parts(table))
 
-    def read(self, table: str, **during: Period) -> DataFrame:
-        """The table's rows, or those whose named time columns lie within the given periods.
-
-        Directories outside these periods are not opened.
-        """
-
-        def touches(part: dict, column: str) -> bool:
-            (first, last), (start, end) = part["periods"][column], during[column]
-            return first <= end.isoformat() and last >= start.isoformat()
-
-        parts = [part for part in self.parts(table) if all(touches(part, column) for column in during)]
-        rows = self.read_parts(table, parts)
-        for column, period in during.items():
-            rows = rows.where(F.col(column).between(*map(timestamp_literal, period)))
-        return rows
-
-    def read_parts(self, table: str, parts: Sequence[dict]) -> DataFrame:
+    def read(self, table: str, parts: Sequence[Part] | None = None) -> DataFrame:
+        """The table's rows, or only those in the given folders."""
         entry = self.tables[table]
-        reader = self.spark.read.format(entry["format"]).options(**_FORMAT_OPTIONS[entry["format"]])
-        paths = [f"{self.store.root}/{part['folder']}" for part in parts]
-        rows = reader.schema(StructType.fromJson(entry["schema"])).load(paths)
-        return rows if parts else rows.where("false")
+        paths = [f"{self.store.root}/{part.folder}" for part in (entry.parts if parts is None else parts)]
+        return read_folders(self.spark, paths, StructType.fromJson(entry.schema), entry.file_format)
 
 
 class Batch(Snapshot):
     """Changes that only this object sees until ``commit``."""
 
-    def create(self, table: str, schema: StructType, file_format: str = "parquet", times: Sequence[str] = ()) -> None:
-        """Declare an empty table unless it exists. ``times`` are the non-null time columns it is read by."""
-        entry = {"schema": schema.toNullable().jsonValue(), "format": file_format, "times": times, "parts": []}
-        self.tables.setdefault(table, entry)
-
-    def new_path(self, name: str) -> str:
-        """An unused location under ``name`` that belongs to this batch."""
-        return f"{self.store.root}/{name}/{self.version}-{uuid4().hex[:12]}"
+    def create(self, table: str, schema: StructType, file_format: str = "parquet") -> None:
+        """Declare an empty table unless it exists."""
+        self.tables.setdefault(table, Table(schema.toNullable().jsonValue(), file_format))
 
-    def append(self, table: str, rows: DataFrame) -> Snapshot:
-        """Add rows, creating the table if need be. Returns a snapshot that holds just those rows."""
+    def append(self, table: str, rows: DataFrame, **notes: Column) -> Part:
+        """Write rows to a new folder, creating the table if need be. An empty folder does not join the table."""
         self.create(table, rows.schema)
-        written = self._write(table, rows)
-        self.tables[table]["parts"] += written
-        return Snapshot(self.store, self.version, {table: {**self.tables[table], "parts": written}}, [])
-
-    def insert_new(self, table: str, rows: DataFrame, key: str, **during: Period) -> Snapshot:
-        """Append the rows whose ``key`` the table does not hold yet, searching only the periods ``during``."""
+        entry, folder = self.tables[table], f"{table}/{self.version}-{uuid4().hex[:12]}"
+        typed = rows.to(StructType.fromJson(entry.schema))
+        totals = write_folder(typed, f"{self.store.root}/{folder}", {"rows": F.count("*"), **notes}, entry.file_format)
+        part = Part(folder, self.version, totals["rows"], {name: str(totals[name]) for name in notes})
+        if part.rows:
+            entry.parts.append(part)
+        return part
+
+    def insert_new(self, table: str, rows: DataFrame, key: str) -> Part:
+        """Append the rows whose ``key`` the table does not hold yet."""
         if self.count(table):
-            rows = rows.join(self.read(table, **during).select(key), key, "left_anti")
+            rows = rows.join(self.read(table).select(key), key, "left_anti")
         return self.append(table, rows)
 
+    def withdraw(self, table: str, parts: Sequence[Part] | None = None) -> None:
+        """Take all folders, or the given ones, out of a table. They stay readable."""
+        for part in self.parts(table) if parts is None else parts:
+            self.tables[table].parts.remove(part)
+
     def replace(self, table: str, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content. They may be derived from its present content."""
-        if table in self:
-            self.tables[table]["parts"] = []
+        self.withdraw(table)
         self.append(table, rows)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables side by side."""
         concurrently(self.spark, {name: partial(self.replace, name, rows) for name, rows in tables.items()})
 
-    def compact(self, table: str) -> None:
-        """Merge the newest directories once enough have piled up, so that frequent appends leave few files."""
-        parts, times = self.parts(table), self.tables[table]["times"]
-        for merges in range(MOST_MERGES):
-            newest = parts[-MERGED_TOGETHER:]
-            if [part["merges"] for part in newest] == [merges] * MERGED_TOGETHER:
-                rows = self.read_parts(table, newest)
-                rows = rows.sortWithinPartitions(*times) if times else rows
-                parts[-MERGED_TOGETHER:] = self._write(table, rows, merges + 1)
-
     def commit(self) -> None:
         """Publish the batch. Raises ``FileExistsError`` if another one was committed since it began."""
-        state = {"tables": self.tables, "runs": self.runs, "oldest": self.oldest}
+        state = {
+            "tables": {name: asdict(table) for name, table in self.tables.items()},
+            "runs": [asdict(run) | {"time": run.time.isoformat()} for run in self.runs],
+            "oldest": self.oldest,
+        }
         files.publish_text(self.spark, self.store.commit_path(self.version), json.dumps(state))
 
     def __enter__(self) -> "Batch":
@@ -153,21 +146,6 @@ class Batch(Snapshot):
         if error_type is None:
             self.commit()
 
-    def _write(self, table: str, rows: DataFrame, merges: int = 0) -> list[dict]:
-        """Write one directory and describe it, unless it turns out empty."""
-        entry, path = self.tables[table], self.new_path(table)
-        writer = rows.to(StructType.fromJson(entry["schema"])).write.format(entry["format"])
-        writer.options(**_FORMAT_OPTIONS[entry["format"]]).save(path)
-
-        # Measured on the files rather than during the write, where a retried task could count twice.
-        part = {"folder": path.removeprefix(f"{self.store.root}/"), "version": self.version, "merges": merges}
-        bounds = (F.array(F.min(column), F.max(column)) for column in entry["times"])
-        count, *ends = self.read_parts(table, [part]).agg(F.count("*"), *bounds).first()
-        if not count:
-            return []
-        periods = {column: [end.isoformat() for end in both] for column, both in zip(entry["times"], ends)}
-        return [{**part, "rows": count, "periods": periods}]
-
 
 class Store:
     """The tables under ``root``. Versions count from 0; an empty store is at version -1."""
@@ -195,7 +173,13 @@ class Store:
         version = self.version() if version is None else version
         if version < 0:
             return Snapshot(self, version, {}, [])
-        return Snapshot(self, version, **json.loads(files.read_text(self.spark, self.commit_path(version))))
+        state = json.loads(files.read_text(self.spark, self.commit_path(version)))
+        tables = {
+            name: Table(table["schema"], table["file_format"], [Part(**part) for part in table["parts"]])
+            for name, table in state["tables"].items()
+        }
+        runs = [Run(run["job"], datetime.fromisoformat(run["time"]), run["version"]) for run in state["runs"]]
+        return Snapshot(self, version, tables, runs, state["oldest"])
 
     def at(self, moment: datetime) -> Snapshot:
         """The tables as the last run at or before ``moment`` left them."""
@@ -212,8 +196,8 @@ class Store:
         """All rows that the batches after ``version`` wrote to a table, also those replaced since."""
         latest = self.snapshot()
         later = map(self.snapshot, range(version + 1, latest.version + 1))
-        parts = [part for state in later for part in state.parts(table) if part["version"] == state.version]
-        return latest.read_parts(table, parts)
+        parts = [part for state in later for part in state.parts(table) if part.version == state.version]
+        return latest.read(table, parts)
 
     def begin(self, job: str | None = None, run_time: datetime | None = None) -> Batch:
         """Open the next batch; a ``with`` block commits it unless it raises.
@@ -223,9 +207,9 @@ class Store:
         latest = self.snapshot()
         batch = Batch(self, latest.version + 1, latest.tables, latest.runs, latest.oldest)
         if run_time is not None:
-            if any(run["time"] > run_time.isoformat() for run in latest.runs):
+            if any(run.time > run_time for run in latest.runs):
                 raise ValueError(f"{self.root} already holds a run later than {run_time}")
-            batch.runs.append({"version": batch.version, "job": job, "time": run_time.isoformat()})
+            batch.runs.append(Run(job, run_time, batch.version))
         return batch
 
     def publish(self, table: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
@@ -244,10 +228,10 @@ class Store:
             batch.commit()
 
     def unused_folders(self) -> list[str]:
-        """Directories of expired versions and abandoned batches, which the storage's owner may remove."""
+        """Folders of expired versions and abandoned batches, which the storage's owner may remove."""
         latest = self.snapshot()
         retained = map(self.snapshot, range(latest.oldest, latest.version + 1))
-        used = {part["folder"] for state in retained for table in state.tables for part in state.parts(table)}
+        used = {part.folder for state in retained for table in state.tables for part in state.parts(table)}
         return sorted(
             f"{self.root}/{table}/{name}"
             for table in latest.tables

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
-from roadledger.sources.schemas import SCHEMAS
+from roadledger.sources.schemas import OPERATIONAL_TABLES, SCHEMAS
 from roadledger.sources.scratch import materialize
 
 # Pass as ``stored_names`` for systems that spell the two trip times this way.
@@ -112,12 +112,17 @@ def read_tables(spark: SparkSession, source: Source, *names: str) -> list[DataFr
     return [read_table(spark, source, name) for name in names]
 
 
-def read_stable(spark: SparkSession, source: Source, name: str, columns: Sequence[str]) -> DataFrame:
-    """Columns of a table that stay the same however often they are used.
+def read_operational_tables(spark: SparkSession, source: Source) -> dict[str, DataFrame]:
+    """The six tables of the operational database by name, parents first."""
+    return {name: read_table(spark, source, name) for name in OPERATIONAL_TABLES}
+
+
+def read_stable(spark: SparkSession, source: Source, name: str, *columns: str) -> DataFrame:
+    """A table, or some of its columns, that stays the same however often it is used.
 
     A folder's files are listed once and do not change. A database does, so it is read once into a working table.
     """
-    rows = read_table(spark, source, name).select(*columns)
+    rows = read_table(spark, source, name).select(list(columns) or "*")
     return materialize(rows, name) if isinstance(source, Database) else rows
 
 

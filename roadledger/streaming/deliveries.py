@@ -23,10 +23,11 @@ class VerifyDeliveries(StreamJob):
         return events.where(F.col("kind") == "verify")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self.responses.add(batch, calls.verify_deliveries(rows, self.lookup("deliveries_status")), rows)
+        answers = calls.verify_deliveries(rows, self.lookup("deliveries_status"))
+        self.responses.add(batch, answers.distinct(), drawn_from=rows)
 
     def result(self, state: Snapshot) -> DataFrame:
-        return state.read(self.responses.name).drop("event_time", "received_at")
+        return self.responses.read(state).drop("event_time", "received_at")
 
 
 class StatusUpsert(StreamJob):
@@ -58,11 +59,11 @@ class MarkVerification(StreamJob):
         return calls.marks_and_requests(events)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        new = self.log.add(batch, rows)
+        new = self.log.add(batch, rows.distinct(), drawn_from=rows)
         if new.are_first:
             self.marks.upsert(batch, calls.verified_marks(new.rows))
         elif new.period:
-            around = batch.read(self.log.name, event_time=widened(new.period, calls.VERIFY_WITHIN))
+            around = self.log.read(batch, event_time=widened(new.period, calls.VERIFY_WITHIN))
             touched = new.rows.select("delivery_id").distinct()
             nearby = materialize(spread_join(around, touched, "delivery_id", "left_semi"), "nearby-calls")
             # Later marks cannot have changed, and their requests were not all read.

@@ -38,11 +38,17 @@ class StreamJob(ABC):
         """A source table as it is now; each micro-batch reads it anew."""
         return read_table(self.spark, self.source, name)
 
-    def start(self, every: str | None = None) -> StreamingQuery:
-        """Resume from the checkpoint. Without an interval such as '5 minutes' it stops once it has caught up."""
-        stream = self.transform(read_stream(self.spark, self.source, self.events, self.max_batch_bytes))
+    def start(self, every: str | None = None, feed: DataFrame | None = None) -> StreamingQuery:
+        """Resume from the checkpoint. Without an interval such as '5 minutes' it stops once it has caught up.
+
+        ``feed`` is a stream with the event table's columns, such as a parsed Kafka topic, to follow instead of the
+        table's files.
+        """
+        if feed is None:
+            feed = read_stream(self.spark, self.source, self.events, self.max_batch_bytes)
         return (
-            stream.writeStream.outputMode(self.output_mode)
+            self.transform(feed)
+            .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.store.root}/_checkpoint")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(lambda rows, _: self._commit(rows))

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from roadledger.functions.temporal import add_seconds, seconds_between, timestamp_literal
 from roadledger.plans.telemetry import eta
+from roadledger.plans.telemetry.feeds import PATIENCE
 
 
-def live_estimates(pings: DataFrame, every: timedelta = eta.REFRESH, patience: str = "10 minutes") -> DataFrame:
+def live_estimates(pings: DataFrame, every: timedelta = eta.REFRESH, patience: timedelta = PATIENCE) -> DataFrame:
     """A stream of estimates per vehicle and window, for any sink in update or append mode.
 
     Pings more than ``patience`` behind the newest may be ignored, which keeps the state small. ``EtaRefresh``
@@ -20,7 +21,7 @@ def live_estimates(pings: DataFrame, every: timedelta = eta.REFRESH, patience: s
     estimates = (
         eta.ping_estimates(pings)
         .withColumn("instant", F.timestamp_seconds(seconds_between(epoch, "event_time")))
-        .withWatermark("instant", patience)
+        .withWatermark("instant", f"{patience.total_seconds():.0f} seconds")
         .dropDuplicates(["event_id", "instant"])
     )
     windows = eta.periodic_estimates(estimates, every, clock="instant")

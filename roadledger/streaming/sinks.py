@@ -1,21 +1,68 @@
 """Tables that micro-batches can be applied to more than once and in any order."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.functions.temporal import shifted
+from roadledger.functions.temporal import shifted, timestamp_literal
 from roadledger.operators.versions import newest
-from roadledger.sources.store import Batch, Period, Snapshot
+from roadledger.sources.store import Batch, Part, Snapshot
+
+Period = tuple[datetime, datetime]
+
+# Folders with fewer rows than this are small, and are merged into one when there are this many.
+SMALL_FOLDER_ROWS = 1_000_000
+MERGED_TOGETHER = 16
 
 
 def widened(period: Period, margin: timedelta) -> Period:
     return shifted(period[0], -margin), shifted(period[1], margin)
 
 
+@dataclass(frozen=True)
+class TimedTable:
+    """A table that notes the range of its non-null ``times`` columns per folder, so that it can be read by period."""
+
+    name: str
+    times: Sequence[str]
+
+    def append(self, batch: Batch, rows: DataFrame) -> Part:
+        first = {f"first_{column}": F.min(column) for column in self.times}
+        last = {f"last_{column}": F.max(column) for column in self.times}
+        return batch.append(self.name, rows, **first, **last)
+
+    def read(self, state: Snapshot, **during: Period) -> DataFrame:
+        """The rows whose named columns lie within the given periods. Folders outside them are not opened."""
+
+        def touches(part: Part, column: str) -> bool:
+            (first, last), (start, end) = _period(part, column), during[column]
+            return first <= end and last >= start
+
+        parts = [part for part in state.parts(self.name) if all(touches(part, column) for column in during)]
+        rows = state.read(self.name, parts)
+        for column, period in during.items():
+            rows = rows.where(F.col(column).between(*map(timestamp_literal, period)))
+        return rows
+
+    def merge(self, batch: Batch, parts: Sequence[Part], tidy: Callable[[DataFrame], DataFrame]) -> None:
+        """Put one folder with the tidied rows of ``parts`` in their place."""
+        batch.withdraw(self.name, parts)
+        self.append(batch, tidy(batch.read(self.name, parts)))
+
+    def merge_small_folders(self, batch: Batch, tidy: Callable[[DataFrame], DataFrame]) -> None:
+        """Keep frequent micro-batches from leaving ever more small files."""
+        small = [part for part in batch.parts(self.name) if part.rows < SMALL_FOLDER_ROWS]
+        if len(small) >= MERGED_TOGETHER:
+            self.merge(batch, small, tidy)
+
+
+def _period(part: Part, column: str) -> Period:
+    return datetime.fromisoformat(part.notes[f"first_{column}"]), datetime.fromisoformat(part.notes[f"last_{column}"])
+
+
 @dataclass(frozen=True)
 class Arrivals:
     """The events that a micro-batch added to a log."""
@@ -27,59 +74,62 @@ class Arrivals:
     are_first: bool
 
 
-@dataclass(frozen=True)
 class EventLog:
     """An append-only table with one row per ``event_id``."""
 
-    name: str
+    def __init__(self, name: str):
+        self.name = name
+        self._table = TimedTable(name, ("event_time", "received_at"))
 
-    def add(self, batch: Batch, events: DataFrame, drawn_from: DataFrame | None = None) -> Arrivals:
-        """Store the events not seen before.
+    def add(self, batch: Batch, events: DataFrame, drawn_from: DataFrame) -> Arrivals:
+        """Store those of the distinct ``events`` that were not seen before.
 
         Copies share their ``received_at``, which is recent even for a late event, so only a short stretch of the
-        log is searched. That stretch is measured on ``drawn_from`` if the events were costly to pick from there.
+        log is searched. That stretch is measured on the micro-batch that the events were ``drawn_from``.
         """
-        batch.create(self.name, events.schema, times=("event_time", "received_at"))
-        are_first, searched = not batch.count(self.name), {}
+        are_first = not batch.count(self.name)
         if not are_first:
-            timed = events if drawn_from is None else drawn_from
-            first, last = timed.agg(F.min("received_at"), F.max("received_at")).first()
+            first, last = drawn_from.agg(F.min("received_at"), F.max("received_at")).first()
             if first is None:
-                return Arrivals(batch.read(self.name).where("false"), None, False)
-            searched = {"received_at": (first, last)}
-        added = batch.insert_new(self.name, events.distinct(), "event_id", **searched)
-        batch.compact(self.name)
-        return Arrivals(added.read(self.name), added.period(self.name, "event_time"), are_first)
+                return Arrivals(batch.read(self.name, []), None, are_first)
+            seen = self.read(batch, received_at=(first, last)).select("event_id")
+            events = events.join(seen, "event_id", "left_anti")
+        added = self._table.append(batch, events)
+        self._table.merge_small_folders(batch, lambda rows: rows.sortWithinPartitions("event_time"))
+        return Arrivals(batch.read(self.name, [added]), _period(added, "event_time") if added.rows else None, are_first)
+
+    def read(self, state: Snapshot, **during: Period) -> DataFrame:
+        """All events, or those whose ``event_time`` or ``received_at`` lies within a period."""
+        return self._table.read(state, **during)
 
 
-@dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key: the greatest in ``order``, and among equals the last written.
 
     Changes are appended and resolved on reading, so a micro-batch writes in proportion to its own size rather
-    than to the table's.
+    than to the table's. ``span`` names the time column at which a row applies, or the two between which it does.
+    Later changes may widen a row's span, not narrow it.
     """
 
-    name: str
-    keys: Sequence[str]
-    order: Sequence[str] = ()
-    # The time columns between which a row applies, if any. Later changes may widen a row's span, not narrow it.
-    span: Sequence[str] = ()
+    def __init__(self, name: str, keys: Sequence[str], order: Sequence[str] = (), span: Sequence[str] = ()):
+        self.name = name
+        self.keys = list(keys)
+        self.order = list(order)
+        self.span = span
+        self._changes = TimedTable(name, span)
 
     def upsert(self, batch: Batch, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Drop the ``removed`` rows, then insert or replace ``rows``, of which there is one per key."""
         changes = rows.withColumn("_live", F.lit(True))
         if removed is not None:
             changes = changes.unionByName(removed.withColumn("_live", F.lit(False)))
-        changes = changes.withColumn("_batch", F.lit(batch.version).cast("bigint"))
-        batch.create(self.name, changes.schema, times=self.span)
-        batch.append(self.name, changes)
+        self._changes.append(batch, changes.withColumn("_batch", F.lit(batch.version).cast("bigint")))
 
         # Timeless keys are overwritten again and again, so superseded rows are shed when the table has doubled.
         parts = batch.parts(self.name)
-        if not self.span and parts and batch.count(self.name) >= 2 * parts[0]["rows"]:
-            batch.replace(self.name, self._resolved(batch, {}))
-        batch.compact(self.name)
+        if not self.span and parts and batch.count(self.name) >= 2 * parts[0].rows:
+            self._changes.merge(batch, parts, lambda stored: self._last_changes(stored).where("_live"))
+        self._changes.merge_small_folders(batch, self._last_changes)
 
     def read(self, state: Snapshot, during: Period | None = None) -> DataFrame:
         """The current rows, or those whose span touches the period ``during``."""
@@ -87,11 +137,13 @@ class KeyedTable:
         if during and len(self.span) == 1:
             periods = {self.span[0]: during}
         elif during:
-            periods = dict(zip(self.span, [(datetime.min, during[1]), (during[0], datetime.max)]))
-        return self._resolved(state, periods).drop("_live", "_batch")
-
-    def _resolved(self, state: Snapshot, periods: dict[str, Period]) -> DataFrame:
-        rows, parts = state.read(self.name, **periods), state.parts(self.name)
-        if len(parts) > 1 or any(part["merges"] for part in parts):
-            rows = newest(rows, self.keys, [*self.order, "_batch", "_live"])
-        return rows.where("_live")
+            start, end = self.span
+            periods = {start: (datetime.min, during[1]), end: (during[0], datetime.max)}
+        changes = self._changes.read(state, **periods)
+        # Within one folder a key has at most one live row.
+        if len(state.parts(self.name)) > 1:
+            changes = self._last_changes(changes)
+        return changes.where("_live").drop("_live", "_batch")
+
+    def _last_changes(self, changes: DataFrame) -> DataFrame:
+        return newest(changes, self.keys, [*self.order, "_batch", "_live"])

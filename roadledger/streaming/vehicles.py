@@ -43,14 +43,13 @@ class EtaRefresh(StreamJob):
         return eta.ping_estimates(events)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        new = self.log.add(batch, rows)
+        new = self.log.add(batch, rows.distinct(), drawn_from=rows)
         windows = eta.periodic_estimates(new.rows)
         if new.are_first:
             self.estimates.upsert(batch, windows)
         elif new.period:
-            keys = list(self.estimates.keys)
-            stored = self.estimates.read(batch, widened(new.period, eta.REFRESH)).join(windows, keys, "left_semi")
-            both = windows.unionByName(stored)
+            stored = self.estimates.read(batch, widened(new.period, eta.REFRESH))
+            both = windows.unionByName(stored.join(windows, self.estimates.keys, "left_semi"))
             self.estimates.upsert(batch, eta.periodic_estimates(both, pings=F.col("pings")))
 
     def result(self, state: Snapshot) -> DataFrame:
@@ -68,8 +67,8 @@ class DeviationAlerts(StreamJob):
         return events.select(*deviation.PING_COLUMNS)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        raised = self.history.add(batch, deviation.deviation_alerts(rows, self.lookup("routes_waypoints")), rows)
-        messages = deviation.notifications(raised.rows)
+        alerts = deviation.deviation_alerts(rows, self.lookup("routes_waypoints"))
+        messages = deviation.notifications(self.history.add(batch, alerts, drawn_from=rows).rows)
         batch.create(self.outbox, messages.schema, "json")
         batch.replace(self.outbox, messages)
 
@@ -78,7 +77,7 @@ class DeviationAlerts(StreamJob):
         return self.store.written_after(self.outbox, after_version)
 
     def result(self, state: Snapshot) -> DataFrame:
-        return state.read(self.history.name).drop("received_at")
+        return self.history.read(state).drop("received_at")
 
 
 class SessionJob(StreamJob):
@@ -110,7 +109,7 @@ class SessionJob(StreamJob):
 
         whole = F.min("_from").alias("_from"), F.max("_to").alias("_to")
         stretches = touched.union(stale.select(*keys, "session_start", "session_end")).groupBy(keys).agg(*whole)
-        logged = batch.read(self.log.name, event_time=tuple(stretches.agg(*whole).first()))
+        logged = self.log.read(batch, event_time=tuple(stretches.agg(*whole).first()))
         covered = spread_join(logged, stretches, keys).where("event_time BETWEEN _from AND _to")
         pings = materialize(covered.select(*logged.columns), "session-pings")
         self.sessions.upsert(batch, self.summarize(pings), removed=stale)
@@ -131,7 +130,7 @@ class DeviationEpisodes(SessionJob):
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         off_route = movement.off_route_pings(rows, self.lookup("routes_waypoints"))
-        self.update_sessions(self.log.add(batch, off_route, rows), batch)
+        self.update_sessions(self.log.add(batch, off_route, drawn_from=rows), batch)
 
     def summarize(self, pings: DataFrame) -> DataFrame:
         return movement.deviation_episodes(pings, self.gap)
@@ -152,7 +151,7 @@ class VehicleSessions(SessionJob):
         return movement.located_pings(events)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self.update_sessions(self.log.add(batch, rows), batch)
+        self.update_sessions(self.log.add(batch, rows.distinct(), drawn_from=rows), batch)
 
     def summarize(self, pings: DataFrame) -> DataFrame:
         return movement.driving_sessions(pings, self.gap)

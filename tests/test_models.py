@@ -6,7 +6,6 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from roadledger.defaults import HOLDOUT_START
@@ -101,7 +100,7 @@ def test_every_held_out_row_gets_a_usable_prediction(spark, awkward, tmp_path):
 def test_a_saved_model_scores_trips_it_has_never_seen(spark, trained, source_of):
     source = source_of(trips=[(1, 404, None, 404, "2027-01-01")], routes=[{"route_id": 404, "distance_km": 100}])
     inputs = trips.fuel_inputs(*read_tables(spark, source, "trips", "routes", "vehicles"))
-    assert 3 < trips.predict_fuel(PipelineModel.load(trained["fuel"].model_path), inputs).first().predicted_liters < 40
+    assert 3 < trips.predict_fuel(trained["fuel"].model, inputs).first().predicted_liters < 40
 
 
 @pytest.mark.parametrize("source", ["sample", "awkward"])

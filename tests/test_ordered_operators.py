@@ -13,7 +13,7 @@ from roadledger.functions.temporal import interval
 from roadledger.operators import ordered
 from roadledger.operators.intervals import count_followers, enclosing_interval_join, overlaps
 from roadledger.operators.joins import as_of_join
-from roadledger.operators.percentiles import exact_median, exact_percentiles
+from roadledger.operators.percentiles import binned_percentiles, exact_median, exact_percentiles
 from roadledger.operators.sessions import sessionize
 from tests.support import at, sorted_tuples, tuples
 
@@ -82,7 +82,7 @@ def test_ranks_share_ties_and_leave_gaps(frame, rng):
     ]
 
 
-@pytest.mark.parametrize("buffered_values", [10_000, 0], ids=["buffered", "ranked"])
+@pytest.mark.parametrize("buffered_values", [10_000, 0], ids=["buffered", "binned"])
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_percentiles_are_exact(frame, rng, keys, buffered_values):
     rows = [(rng.choice([None, hot_key(rng)]), rng.randrange(-400, 400) / 4, rng.randint(1, 5)) for _ in range(900)]
@@ -97,6 +97,12 @@ def test_percentiles_are_exact(frame, rng, keys, buffered_values):
     }
 
 
+def test_percentiles_within_one_crowded_bin_and_between_distant_bins(frame):
+    rows = [(1, 1000 + n / 1024) for n in range(2000)] + [(2, value) for value in (-1e300, -3.0, 7e9, float("inf"))]
+    result = binned_percentiles(frame("key int, value double", rows), ["key"], "value", {"half": 0.5, "top": 1.0})
+    assert sorted_tuples(result) == [(1, 2000, 1000 + 999.5 / 1024, 1000 + 1999 / 1024), (2, 4, 3.5e9 - 1.5, np.inf)]
+
+
 def test_median_interpolates_and_is_none_without_values(frame):
     assert exact_median(frame("value decimal(5,2)", [(1.01,), (1.02,)]), "value") == pytest.approx(1.015)
     assert exact_median(frame("value int", [(None,)]), "value") is None
@@ -139,11 +145,12 @@ def test_overlaps_match_a_comparison_of_all_pairs(frame, rng):
     assert sorted_tuples(result) == sorted((*row, len(ids), min(ids)) for row, ids in others.items() if ids)
 
 
-def test_a_moment_joins_the_interval_that_started_last(frame, rng):
+@pytest.mark.parametrize("few_intervals", [0, 3, 1000], ids=["timeline", "mixed", "tried"])
+def test_a_moment_joins_the_interval_that_started_last(frame, rng, few_intervals):
     spans = random_intervals(rng, [-1, 0, 1, 1, 2, 3, 40])
     moments = [(n, hot_key(rng), minute(rng.randrange(-5, 360))) for n in range(900)]
     joined = enclosing_interval_join(
-        frame("id int, key int, moment timestamp_ntz", moments),
+        frame("id int, key int, moment timestamp_ntz", moments + moments[:50]),
         frame("span int, key int, a timestamp_ntz, b timestamp_ntz", [*spans, (900, 1, minute(0), None)]),
         ["key"],
         at="moment",
@@ -151,6 +158,7 @@ def test_a_moment_joins_the_interval_that_started_last(frame, rng):
         start="a",
         end="b",
         interval_id="span",
+        few_intervals=few_intervals,
     )
     around = {n: [(a, span) for span, owner, a, b in spans if owner == key and a <= t <= b] for n, key, t in moments}
     assert sorted_tuples(joined.select("id", "span")) == [(n, max(found)[1]) for n, found in around.items() if found]

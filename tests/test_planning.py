@@ -7,10 +7,10 @@ import pytest
 from roadledger.defaults import TODAY
 from roadledger.plans.planning import queries
 from roadledger.plans.planning.assignments import HOURLY_WEIGHTS
-from roadledger.plans.planning.scenario import projected_stops
+from roadledger.plans.planning.scenario import projected_routes, projected_stops
 from roadledger.plans.quality.checks import checked_trips
 from roadledger.sources.tables import read_table
-from tests.support import sorted_tuples, tuples
+from tests.support import at, sorted_tuples, tuples
 
 
 def assert_near(count: int, expected: float) -> None:
@@ -100,3 +100,35 @@ def test_the_scenario_keeps_to_the_planning_assumptions(spark, sample):
     assert made.scheduled_datetime.between(made.departure_datetime, made.arrival_datetime).all()
     assert (delay.between(-30, 30) | delay.between(60, 180)).all()
     assert ((delay > 30).mean(), made.recipient_signature.mean()) == pytest.approx((0.1, 0.95), abs=0.015)
+
+
+def test_drawn_routes_stay_near_the_known_distances(spark, sample):
+    catalog = queries.route_catalog_expansion(spark, sample)
+    known = catalog.selectExpr("route_code", "distance_km AS known_km")
+    rows = projected_routes(catalog, seed=1).join(known, "route_code").where("known_km > 100").toPandas()
+    km, hours = rows.distance_km.astype(float), rows.estimated_duration_hours.astype(float)
+    off = km - rows.known_km.astype(float)
+    assert off.between(-50.01, 50.01).all() and off.std() == pytest.approx(100 / math.sqrt(12), rel=0.05)
+    assert (km / hours).between(59.5, 80.7).all() and (rows.toll_cost.astype(float) == km // 100 * 15_000).all()
+
+
+def test_drawn_services_cost_about_what_the_plan_expects(spark, source_of):
+    source = source_of(
+        vehicles=[(1,)],
+        trips=[(n, 1, None, None, "2026-01-01") for n in range(4000)],
+        maintenance=[(1, 1, "2025-01-01", "Oil", None, 100, "2025-01-31")],
+    )
+    services = queries.maintenance_scenario(spark, source).toPandas()
+    costs = services.cost.astype(float)
+    assert 80 <= costs.min() < 83 and 117 < costs.max() <= 120
+    assert set(services.description) == {f"Planned service {n} of 200" for n in range(1, 201)}
+
+
+def test_a_peak_counts_trips_from_the_night_before_but_not_those_just_arrived(spark, source_of):
+    spans = [("01 22:00", "02 03:00"), ("01 23:00", "02 04:00"), ("02 04:00", "02 05:00"), ("02 23:00", "03 00:00")]
+    trips = [(n, None, None, None, *(f"2026-06-{moment}" for moment in span)) for n, span in enumerate(spans)]
+    assert [row[1:] for row in sorted_tuples(queries.daily_fleet_peaks(spark, source_of(trips=trips)))] == [
+        (2, 2, at("2026-06-01 23:00")),
+        (2, 2, at("2026-06-02 00:00")),
+        (0, 0, at("2026-06-03 00:00")),
+    ]

@@ -3,7 +3,7 @@ from datetime import date
 
 from roadledger.defaults import RUN_TIME
 from roadledger.plans.quality import checks, queries, summary
-from roadledger.sources.tables import read_tables
+from roadledger.sources.tables import read_operational_tables, read_tables
 from tests.support import sorted_tuples, tuples
 
 AT_THE_LIMITS = {
@@ -41,3 +41,25 @@ def test_the_fact_audit_checks_each_key_against_its_own_parent(spark, frame, sou
         ("driver_key", "null", None, 2),
         ("vehicle_key", "dangling", 2, 2),
     ]
+
+
+def test_only_rows_equal_in_every_column_are_double_entries(spark, source_of):
+    # Hashing skips nulls, so vehicles 4 and 5 share a fingerprint without being equal.
+    vehicles = [(3, "AAA100", "Van"), (1, "AAA100", "Van"), (2, "AAA100", "Van"), (4, "Van"), (5, None, "Van")]
+    trips = [(1, 1, 1, 1, "2026-06-01 00:00:00.000001"), (2, 1, 1, 1, "2026-06-01 00:00:00.000002"), (3,), (4,)]
+    assert sorted_tuples(queries.double_entered_records(spark, source_of(vehicles=vehicles, trips=trips))) == [
+        ("trips", 4, 3, 2),
+        ("vehicles", 2, 1, 3),
+        ("vehicles", 3, 1, 3),
+    ]
+
+
+def test_the_column_profile_matches_counting_by_hand(spark, awkward, awkward_tables):
+    expected = []
+    for table, rows in read_operational_tables(spark, awkward).items():
+        for (column, kind), values in zip(rows.dtypes, zip(*awkward_tables[table])):
+            given = [value for value in values if value is not None]
+            blanks = sum(not text.strip(" ") for text in given) if kind == "string" else None
+            longest = max(map(len, given)) if kind == "string" else None
+            expected.append((table, column, len(values), values.count(None), blanks, longest))
+    assert sorted_tuples(queries.operational_column_profile(spark, awkward)) == sorted(expected)

@@ -3,6 +3,7 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from roadledger.session import concurrently
 from roadledger.sources import scratch
@@ -71,24 +72,15 @@ def test_earlier_states_are_readable_until_they_expire(spark, store):
         store.begin("load", at("2026-01-02"))
 
 
-def test_reading_a_period_opens_only_the_folders_that_touch_it(frame, store):
-    schema = "id int, moment timestamp_ntz"
-    with store.begin() as batch:
-        batch.create("events", frame(schema, []).schema, times=["moment"])
-        batch.append("events", frame(schema, [(1, "2026-01-01")]))
-        batch.append("events", frame(schema, [(2, "2026-02-01"), (3, "2026-02-09")]).coalesce(1))
-    february = store.snapshot().read("events", moment=(at("2026-01-15"), at("2026-02-01")))
-    assert ids(february) == [2] and len(february.inputFiles()) == 1
-
+def test_totals_are_measured_while_writing(spark, store):
+    rows, totals = scratch.materialize_with_totals(spark.range(5).orderBy(F.desc("id")), "few", top=F.max("id"))
+    assert (ids(rows), totals) == ([0, 1, 2, 3, 4], {"top": 4})
+    assert scratch.materialize_with_count(rows.where("id < 0").distinct().join(rows, "id"), "none")[1] == 0
 
-def test_frequent_appends_are_merged_a_limited_number_of_times(spark, store, monkeypatch):
-    monkeypatch.setattr("roadledger.sources.store.MERGED_TOGETHER", 2)
-    with store.begin() as batch:
-        for row in range(11):
-            batch.append("a", spark.range(row, row + 1, numPartitions=1))
-            batch.compact("a")
-    assert [part["rows"] for part in batch.parts("a")] == [4, 4, 2, 1]
-    assert ids(store.read("a")) == list(range(11))
+    batch = store.begin()
+    part = batch.append("a", rows, total=F.sum("id"))
+    assert (part.rows, part.notes) == (5, {"total": "10"})
+    assert batch.append("a", rows.where("false")).rows == 0 and batch.parts("a") == [part]
 
 
 def test_working_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark):

@@ -46,4 +46,4 @@ def test_queries_without_a_statement_accept_empty_tables(spark, empty):
     unstated = sorted(QUERIES.keys() - STATED.keys())
     with ThreadPoolExecutor(max_workers=5) as pool:
         sizes = dict(zip(unstated, pool.map(lambda name: QUERIES[name](spark, empty).count(), unstated)))
-    assert sizes == dict.fromkeys(unstated, 0) | {"operational_reports_run": 12}
+    assert sizes == dict.fromkeys(unstated, 0) | {"operational_reports_run": 12, "operational_column_profile": 50}

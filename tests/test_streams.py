@@ -9,12 +9,13 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from roadledger.sources.schemas import SCHEMAS
 from roadledger.sources.store import Store
 from roadledger.sources.tables import read_stream
 from roadledger.statements import statement
 from roadledger.streaming import deliveries, vehicles
 from roadledger.streaming.live import live_estimates
-from roadledger.streaming.sinks import KeyedTable
+from roadledger.streaming.sinks import KeyedTable, TimedTable
 from tests.support import add_file, assert_matches_sql, at, sorted_tuples, tuples, write_source
 
 JOBS = {
@@ -65,7 +66,7 @@ def troubled_runs(spark, awkward_tables, tmp_path_factory):
         return job, job.catch_up()
 
     with pytest.MonkeyPatch.context() as patched, ThreadPoolExecutor(max_workers=len(JOBS)) as pool:
-        patched.setattr("roadledger.sources.store.MERGED_TOGETHER", 2)
+        patched.setattr("roadledger.streaming.sinks.MERGED_TOGETHER", 3)
         return {name: pool.submit(run, job_type, tmp_path_factory.mktemp(name)) for name, job_type in JOBS.items()}
 
 
@@ -105,6 +106,35 @@ def test_a_job_without_any_file_yet_has_an_empty_result(spark, tmp_path):
     assert vehicles.VehicleTracking(spark, str(tmp_path), str(tmp_path / "output")).catch_up().isEmpty()
 
 
+def test_a_job_can_follow_another_kind_of_stream(spark, frame, source_of, tmp_path):
+    frame(SCHEMAS["gps_pings"], [ping(1, 0, 1.0), ping(2, 1, 2.0)]).write.json(str(tmp_path / "feed"))
+    feed = spark.readStream.json(str(tmp_path / "feed"), SCHEMAS["gps_pings"])
+    job = vehicles.DeviationAlerts(spark, source_of(routes_waypoints=[(1, [(1.0, 0.0)])]), str(tmp_path / "output"))
+    job.start(feed=feed).awaitTermination()
+    assert tuples(job.messages().select("alert_id", "deviation_km")) == [("DEV-2", 111)]
+
+
+def test_reading_a_period_opens_only_the_folders_that_touch_it(spark, frame, tmp_path):
+    table, schema = TimedTable("events", ["moment"]), "id int, moment timestamp_ntz"
+    store = Store(spark, str(tmp_path))
+    with store.begin() as batch:
+        table.append(batch, frame(schema, [(1, "2026-01-01")]))
+        table.append(batch, frame(schema, [(2, "2026-02-01"), (3, "2026-02-09")]).coalesce(1))
+    february = table.read(store.snapshot(), moment=(at("2026-01-15"), at("2026-02-01")))
+    assert tuples(february.select("id")) == [(2,)] and len(february.inputFiles()) == 1
+
+
+def test_small_folders_are_merged_and_large_ones_left_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("roadledger.streaming.sinks.MERGED_TOGETHER", 2)
+    monkeypatch.setattr("roadledger.streaming.sinks.SMALL_FOLDER_ROWS", 4)
+    table, batch = TimedTable("events", []), Store(spark, str(tmp_path)).begin()
+    for row in range(11):
+        table.append(batch, spark.range(row, row + 1, numPartitions=1))
+        table.merge_small_folders(batch, lambda rows: rows)
+    assert [part.rows for part in batch.parts(table.name)] == [4, 4, 3]
+    assert sorted_tuples(table.read(batch)) == [(row,) for row in range(11)]
+
+
 def test_changes_to_a_keyed_table_are_merged_once_they_outnumber_it(spark, frame, tmp_path):
     table = KeyedTable("states", ["id"])
     store = Store(spark, str(tmp_path))

@@ -18,6 +18,7 @@ from roadledger.operators.nearest import SiteIndex
 from roadledger.operators.reconcile import compare
 from roadledger.operators.versions import BEGINNING, merge_newest, version_history
 from roadledger.sources.schemas import POINT
+from roadledger.sources.store import Store
 from tests.support import sorted_tuples, tuples
 
 
@@ -109,10 +110,10 @@ def test_only_changes_open_a_version(frame):
     ]
 
 
-def test_members_whose_hashes_coincide_still_get_different_keys(frame):
-    members = frame("name string", [("a",), ("b",), ("c",), ("dd",)])
-    keys = SurrogateKeys.of(members, ["name"], hashed=F.length("name").cast("bigint"))
-    assigned = dict(tuples(keys.add_to(members, "key")))
+def test_members_whose_hashes_coincide_still_get_different_keys(spark, frame, tmp_path):
+    members, batch = frame("name string", [("a",), ("b",), ("c",), ("dd",)]), Store(spark, str(tmp_path)).begin()
+    keys = SurrogateKeys(["name"], hashed=F.length("name").cast("bigint")).store(batch, "members", members, "key")
+    assigned = dict(tuples(batch.read("members")))
     assert len(set(assigned.values())) == 4 and (assigned["a"], assigned["dd"]) == (1, 2)
     assert tuples(keys.add_to(frame("name string", [("c",), ("c",)]), "key")) == [("c", assigned["c"])] * 2
 
