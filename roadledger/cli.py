@@ -37,7 +37,32 @@ STREAMS = {
     "vehicle-sessions": vehicles.VehicleSessions,
 }
 MODELS = {
-    "fuel": trips.train_fuel_model, "duration": trips.train_duration_model, "late-risk": lateness.train_risk_model
+    "fuel": trips.train_fuel_model,
+    "duration": trips.train_duration_model,
+    "late-risk": lateness.train_risk_model,
+}
+
+OPTION_HELP = {
+    "archive": "the folder of the cold archive",
+    "arrived_before": "leave out trips that arrived at or after this time, to replay a past run",
+    "as_of": "read the warehouse as it stood at this time",
+    "compression": "a codec for the archive's files, such as gzip",
+    "every": "keep running, with a micro-batch at this interval",
+    "holdout_start": "learn from what happened before this day and test on the rest",
+    "job": "the stream to run",
+    "model": "what to predict",
+    "name": "a query, as 'list-queries' shows them",
+    "now": "the time from which the retention counts back",
+    "output": "the folder to write to",
+    "policy": "what counts as on time",
+    "received_since": "skip updates received before this time, which earlier runs have merged",
+    "report_date": "the day the reports are for, like 2026-07-01",
+    "run_time": "the time that identifies this run, like 2026-07-01T02:00",
+    "shown_rows": "how many rows to print",
+    "source": "a folder of Parquet tables or, except for streams, a JDBC URL",
+    "statement": "the SQL to run",
+    "target": "where the tables go",
+    "warehouse": "the warehouse's folder",
 }
 
 
@@ -59,10 +84,8 @@ def nightly_load(
 
 
 def build_star(spark: SparkSession, source: str, warehouse: str, run_time: datetime) -> None:
-    """Rebuild all dimensions and the fact, using the driver history if the warehouse keeps one."""
-    stored = Store(spark, warehouse).snapshot()
-    versions = stored.read(changes.DRIVER_HISTORY) if changes.DRIVER_HISTORY in stored else None
-    _print_sizes(star.build_star(spark, source, warehouse, run_time, versions))
+    """Rebuild all dimensions and the fact, with the fleet updates merged so far."""
+    _print_sizes(star.build_star(spark, source, warehouse, run_time))
 
 
 def merge_updates(
@@ -90,7 +113,7 @@ def quarantine(spark: SparkSession, source: str, output: str) -> None:
 def sql(
     spark: SparkSession, warehouse: str, statement: str, as_of: datetime | None = None, shown_rows: int = 50
 ) -> None:
-    """Run SQL on the warehouse's tables and role views, as they are or as they were."""
+    """Run SQL on the tables and role views of a warehouse or of a job's output, as they are or as they were."""
     store = Store(spark, warehouse)
     views.expose_warehouse(store.at(as_of) if as_of else store.snapshot())
     spark.sql(statement).show(shown_rows, truncate=False)
@@ -134,7 +157,7 @@ def back_up(spark: SparkSession, source: str, archive: str, compression: str = "
 
 
 def restore(spark: SparkSession, archive: str, target: str) -> None:
-    """Insert the tables of a cold archive into a source folder."""
+    """Insert the tables of a cold archive into a source folder or database."""
     for name in backup.FORMATS:
         write_table(backup.restore(spark, archive, name), target, name)
 
@@ -163,6 +186,12 @@ def query(spark: SparkSession, name: str, source: str, output: str | None = None
         result.show(shown_rows, truncate=False)
 
 
+def list_queries() -> None:
+    """Show the ready-made queries and what each returns."""
+    for name, function in catalog.queries().items():
+        print(f"{name:35} {inspect.getdoc(function).splitlines()[0]}")
+
+
 COMMANDS = (
     nightly_load,
     build_star,
@@ -182,20 +211,25 @@ COMMANDS = (
     stream,
     train,
     query,
+    list_queries,
 )
 _READERS = {str: str, int: int, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
 def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
     choices = {"policy": on_time.POLICIES, "job": STREAMS, "model": MODELS, "name": sorted(catalog.queries())}
-    for parameter in list(inspect.signature(command).parameters.values())[1:]:
+    for name, parameter in inspect.signature(command).parameters.items():
+        if name == "spark":
+            continue
         kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
         parser.add_argument(
-            f"--{parameter.name.replace('_', '-')}",
+            f"--{name.replace('_', '-')}",
             type=_READERS[kind],
-            choices=choices.get(parameter.name),
+            choices=choices.get(name),
+            metavar="QUERY" if name == "name" else None,
             required=parameter.default is parameter.empty,
             default=parameter.default,
+            help=OPTION_HELP[name],
         )
     parser.set_defaults(command=command)
 
@@ -210,4 +244,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("roadledger").setLevel(logging.INFO)
-    return options.pop("command")(build_session(), **options) or 0
+    command = options.pop("command")
+    if "spark" in inspect.signature(command).parameters:
+        options["spark"] = build_session()
+    return command(**options) or 0

@@ -117,13 +117,14 @@ def enclosing_interval_join(
     sizes = proper.groupBy(keys).count()
     crowded, any_crowded = materialize_with_count(sizes.where(F.col("count") > few_intervals).select(keys), "crowded")
 
-    tried = rows.join(proper.join(crowded, keys, "left_anti"), keys).where(F.col(at).between(F.col(start), F.col(end)))
-    matched = newest(tried, [row_id], [start, interval_id]).select(*rows.columns, *described)
+    tried = spread_join(rows, proper.join(crowded, keys, "left_anti"), keys)
+    enclosing = tried.where(F.col(at).between(F.col(start), F.col(end)))
+    matched = newest(enclosing, [row_id], [start, interval_id]).select(*rows.columns, *described)
     if not any_crowded:
         return matched
 
     stretches = materialize(_stretches(proper.join(crowded, keys, "left_semi"), keys, *described), "stretches")
-    others = materialize(rows.join(crowded, keys, "left_semi").distinct(), "crowded-rows")
+    others = materialize(spread_join(rows, crowded, keys, "left_semi").distinct(), "crowded-rows")
     found = as_of_join(others, stretches, keys, at, "_at", row_id).where(F.col(interval_id).isNotNull())
     return matched.unionByName(found)
 

@@ -9,11 +9,11 @@ from roadledger.operators.ordered import latest, scan
 
 
 def spread_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join that adaptive execution can split, for a ``lookup`` aggregated on the join key.
+    """An equi-join whose hot keys adaptive execution can split, whatever comes before or after it.
 
-    Spark splits a hot join partition only when both sides come straight from a shuffle and the next step
-    does not rely on the join's partitioning. An aggregate on the same key breaks either condition, and the
-    hot key then lands in one task. Joining on the key's hash as well gives the join its own shuffles.
+    Spark splits a hot join partition only when both sides come straight from a shuffle and the next step does
+    not rely on the join's partitioning. An aggregate or another join on the same key breaks either condition, and
+    the hot key then lands in one task. Joining on the key's hash as well gives the join its own shuffles.
     """
     keys = [on] if isinstance(on, str) else list(on)
     left, right = (side.withColumn("_spread", F.hash(*keys)) for side in (rows, lookup))

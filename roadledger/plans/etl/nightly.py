@@ -133,7 +133,15 @@ def _extract(batch: Batch, source: Source, arrived_before: datetime | None, skip
 
 
 def _load(batch: Batch, extract: Extract, run_time: datetime, policy: str) -> dict[str, int]:
-    """Store the pending facts, those that do not fit, and the dimension members. Returns the counters."""
+    """Load facts and dimensions side by side and return the counters."""
+    loads = {
+        "facts": partial(_load_facts, batch, extract, run_time, policy),
+        "dimensions": partial(load_observed_dimensions, batch, extract.trips),
+    }
+    return concurrently(batch.spark, loads)["facts"]
+
+
+def _load_facts(batch: Batch, extract: Extract, run_time: datetime, policy: str) -> dict[str, int]:
     limit = on_time_limit(extract.trips, policy, weight="deliveries")
     valid = with_measures(extract.pending.join(extract.trips.drop("deliveries", "deliveries_in_trip"), "trip_id"))
     fitting, misfits = conform(nightly_facts(valid, limit, run_time), model.TABLES[model.FACT])
@@ -142,7 +150,6 @@ def _load(batch: Batch, extract: Extract, run_time: datetime, policy: str) -> di
         {
             "facts": partial(batch.append, model.FACT, fitting),
             "errors": partial(batch.append, LOAD_ERRORS, misfits),
-            "dimensions": partial(load_observed_dimensions, batch, extract.trips),
             "on_time": extract.trips.where(is_on_time(limit)).agg(F.sum("deliveries")).first,
         },
     )

@@ -30,21 +30,13 @@ def learn_corridors(pings: DataFrame, spacing_km: float = SPACING_KM) -> DataFra
     identified = pings.where(is_given("route_id") & is_given("vehicle_id"))
     usable = identified.where(on_earth("current_location") & on_earth("destination"))
     stage = F.floor(planar_km("current_location", "destination") / spacing_km)
-    sightings = usable.select(
-        "event_id",
-        "route_id",
-        stage.alias("stage"),
-        "vehicle_id",
-        F.col("event_time").cast("date").alias("day"),
-        "current_location.*",
-    ).distinct()
-    # Each journey has one vote per stage, so a vehicle parked off the road cannot outvote those passing by.
-    votes = sightings.groupBy("route_id", "stage", "vehicle_id", "day").agg(
-        F.count("*").alias("pings"), *(F.min_by(axis, "event_id").alias(axis) for axis in ("lat", "lon"))
+    # Each journey has one vote per stage, so neither repeated pings nor a vehicle parked off the road can
+    # outvote those passing by.
+    votes = usable.groupBy("route_id", stage.alias("stage"), "vehicle_id", F.col("event_time").cast("date")).agg(
+        *(F.min_by(f"current_location.{axis}", "event_id").alias(axis) for axis in ("lat", "lon"))
     )
     stages = votes.groupBy("route_id", "stage").agg(
         F.struct(*(F.percentile_approx(axis, 0.5).alias(axis) for axis in ("lat", "lon"))).alias("point"),
-        F.sum("pings").alias("pings"),
         F.count("*").alias("journeys"),
     )
     # The size of the earth bounds a route's stages.
@@ -53,7 +45,7 @@ def learn_corridors(pings: DataFrame, spacing_km: float = SPACING_KM) -> DataFra
     return (
         stages.withColumn("continues", to_neighbour <= 3 * spacing_km)
         .where(F.col("continues") | (F.col("journeys") >= CONVINCING_JOURNEYS))
-        .select("route_id", F.row_number().over(in_travel_order).alias("position"), "point", "pings", "journeys")
+        .select("route_id", F.row_number().over(in_travel_order).alias("position"), "point", "journeys")
     )
 
 
@@ -84,6 +76,6 @@ def propose_waypoints(pings: DataFrame, routes_waypoints: DataFrame) -> DataFram
     return (
         measured.join(gaps, "route_id", "left")
         .withColumn("stored_state", state)
-        .select("route_id", "position", "point.*", "pings", "journeys", "stored_distance_km", "stored_state")
+        .select("route_id", "position", "point.*", "journeys", "stored_distance_km", "stored_state")
         .withColumn("proposed", F.col("stored_state").isin("missing", "sparse", "outdated"))
     )

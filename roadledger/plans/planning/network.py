@@ -1,6 +1,6 @@
 """The network of served cities."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.functions.text import serial_code
@@ -31,46 +31,29 @@ def route_catalog(routes: DataFrame) -> DataFrame:
     """Numbered candidate routes from every served city to every other, with distance, hours and toll.
 
     The hub is the city where most routes start. A pair's distance is that of its shortest route either way.
-    The catalogue is generated from a range of row numbers, which spreads evenly over any number of tasks.
     """
     mentions = routes.selectExpr("stack(2, origin_city, 1, destination_city, 0) AS (city, starts)")
     served = mentions.where("city IS NOT NULL").groupBy("city").agg(F.sum("starts").alias("starts"))
     cities, totals = materialize_with_totals(
         scan(served, [], ["city"], number=position()),
         "cities",
-        size=F.count("*"),
+        count=F.count("*"),
         hub=F.min_by("number", F.struct(-F.col("starts"), "number")),
     )
-    size, hub = totals["size"], F.lit(totals["hub"])
-    others = max(size - 1, 1)
-
-    origin, destination = F.col("origin"), F.col("destination")
-    nth_other = F.col("id") % others + 1
-    pairs = (
-        routes.sparkSession.range(size * max(size - 1, 0))
-        .withColumn("origin", F.expr(f"id div {others} + 1"))
-        .withColumn("destination", nth_other + (nth_other >= origin).cast("int"))
-    )
-    # Earlier pairs that involve the hub: one per earlier origin, except the hub itself, all of whose pairs do.
-    earlier_hub_pairs = (
-        origin - 1
-        + F.when(origin > hub, others - 1).otherwise(0)
-        + F.when(origin == hub, nth_other - 1).otherwise((destination > hub).cast("int"))
-    )
-    variants = VARIANTS + ((origin == hub) | (destination == hub)).cast("int")
+    names = cities.select("number", "city")
 
     ends = ["origin_city", "destination_city"]
     both_ways = _legs(routes).select(*ends, "distance_km").union(_legs(routes).select(*ends[::-1], "distance_km"))
     distance = F.coalesce("known_km", F.lit(DEFAULT_DISTANCE_KM)).cast("decimal(10,2)")
     return (
-        pairs.join(cities.select("number", "city").toDF("origin", "origin_city"), "origin")
-        .join(cities.select("number", "city").toDF("destination", "destination_city"), "destination")
+        _numbered_candidates(routes.sparkSession, totals["count"], totals["hub"])
+        .join(names.toDF("origin", "origin_city"), "origin")
+        .join(names.toDF("destination", "destination_city"), "destination")
         .join(both_ways.groupBy(ends).agg(F.min("distance_km").alias("known_km")), ends, "left")
-        .withColumn("variant", F.explode(F.sequence(F.lit(1), variants)))
         .select(
             *ends,
             "variant",
-            serial_code("R", F.col("id") * VARIANTS + earlier_hub_pairs + F.col("variant"), 3).alias("route_code"),
+            serial_code("R", "serial", 3).alias("route_code"),
             distance.alias("distance_km"),
             (distance.cast("double") / FASTEST_KMH).alias("min_hours"),
             (distance.cast("double") / SLOWEST_KMH).alias("max_hours"),
@@ -79,6 +62,29 @@ def route_catalog(routes: DataFrame) -> DataFrame:
     )
 
 
+def _numbered_candidates(spark: SparkSession, cities: int, hub: int | None) -> DataFrame:
+    """``origin``, ``destination`` and ``variant`` for cities numbered from 1, with a ``serial`` in that order.
+
+    Everything follows from a pair's place in a range of numbers, which spreads evenly over any number of tasks.
+    """
+    others = max(cities - 1, 1)
+    pair, origin, destination = F.col("id"), F.col("origin"), F.col("destination")
+    nth_other = pair % others + 1
+    variants = VARIANTS + ((origin == hub) | (destination == hub)).cast("int")
+
+    # An earlier origin has one pair with the hub, unless it is the hub itself, all of whose pairs count.
+    of_earlier_origins = origin - 1 + F.when(origin > hub, others - 1).otherwise(0)
+    of_this_origin = F.when(origin == hub, nth_other - 1).otherwise((destination > hub).cast("int"))
+    earlier_hub_pairs = of_earlier_origins + of_this_origin
+    return (
+        spark.range(cities * max(cities - 1, 0))
+        .withColumn("origin", F.expr(f"id div {others} + 1"))
+        .withColumn("destination", nth_other + (nth_other >= origin).cast("int"))
+        .withColumn("variant", F.explode(F.sequence(F.lit(1), variants)))
+        .withColumn("serial", pair * VARIANTS + earlier_hub_pairs + F.col("variant"))
+    )
+
+
 def shortest_distances(routes: DataFrame) -> DataFrame:
     """The shortest chain of one-way routes between each two connected cities, beside the direct route if any."""
     direct = (

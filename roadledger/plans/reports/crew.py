@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roadledger.functions.numeric import rounded_ratio
 from roadledger.operators.ordered import with_rank
 from roadledger.plans.reports.demand import recent_trips, with_delivery_counts
-from roadledger.sources.scratch import materialize
+from roadledger.sources.scratch import materialize, materialize_with_totals
 
 _IDENTITY = ("driver_id", "employee_code", "first_name", "last_name")
 _NAME = ("driver_id", "first_name", "last_name")
@@ -59,13 +59,16 @@ def driver_efficiency_rank(drivers: DataFrame, trips: DataFrame) -> DataFrame:
     Its rank only tells drivers with fuel records, who all rank first, from the rest, who tie after them. That
     takes a count and no sort.
     """
-    totals = _completed(trips).groupBy("driver_id").agg(
-        F.count("*").alias("trips"), F.sum("fuel_consumed_liters").alias("fuel_liters")
+    usage = (
+        _completed(trips)
+        .groupBy("driver_id")
+        .agg(F.count("*").alias("trips"), F.sum("fuel_consumed_liters").alias("fuel_liters"))
     )
-    known = drivers.select(*_NAME).join(totals, "driver_id")
     has_fuel = F.col("fuel_liters") != 0
-    ranked_first = known.agg(F.count_if(has_fuel)).scalar()
-    return known.withColumn("efficiency_rank", F.when(has_fuel, 1).otherwise(ranked_first + 1))
+    known = drivers.select(*_NAME).join(usage, "driver_id")
+    known, totals = materialize_with_totals(known, "fuel-use", ranked_first=F.count_if(has_fuel))
+    rank = F.when(has_fuel, 1).otherwise(totals["ranked_first"] + 1)
+    return known.withColumn("efficiency_rank", rank.cast("bigint"))
 
 
 def driver_fuel_rank(drivers: DataFrame, trips: DataFrame, routes: DataFrame) -> DataFrame:

@@ -86,21 +86,28 @@ def ping_estimates(pings: DataFrame) -> DataFrame:
     return estimates.select("vehicle_id", "received_at", *_ESTIMATE)
 
 
-def periodic_estimates(
-    estimates: DataFrame, every: timedelta = REFRESH, clock: str = "event_time", pings: Column | None = None
-) -> DataFrame:
-    """Per vehicle and clock-aligned window of distinct ``ping_estimates``: their number and the last of them.
-
-    A row may stand for several ``pings``, so earlier results can be merged with new estimates.
-    """
-    last = F.max_by(F.struct(*_ESTIMATE), F.struct(*EVENT_ORDER))
+def periodic_estimates(estimates: DataFrame, every: timedelta = REFRESH, clock: str = "event_time") -> DataFrame:
+    """Per vehicle and clock-aligned window of distinct ``ping_estimates``: their number and the last of them."""
     return (
         estimates.groupBy("vehicle_id", F.window(clock, f"{every.total_seconds():.0f} seconds"))
-        .agg((F.count("*") if pings is None else F.sum(pings)).alias("pings"), last.alias("last"))
+        .agg(F.count("*").alias("pings"), _last_estimate())
         .select("vehicle_id", F.col("window.start").alias("window_start"), "pings", "last.*")
     )
 
 
+def merge_windows(windows: DataFrame) -> DataFrame:
+    """Combine the ``periodic_estimates`` of separate sets of pings into those of all of them."""
+    return (
+        windows.groupBy("vehicle_id", "window_start")
+        .agg(F.sum("pings").alias("pings"), _last_estimate())
+        .select("vehicle_id", "window_start", "pings", "last.*")
+    )
+
+
+def _last_estimate() -> Column:
+    return F.max_by(F.struct(*_ESTIMATE), F.struct(*EVENT_ORDER)).alias("last")
+
+
 def estimate_accuracy(pings: DataFrame, trips: DataFrame) -> DataFrame:
     """Per route, how far estimates were from the arrival of the trip each ping was sent on.
 

@@ -12,11 +12,11 @@ from roadledger.plans.etl import transform
 from roadledger.plans.etl.nightly import append_control_totals
 from roadledger.plans.etl.on_time import flag_on_time, on_time_limit
 from roadledger.plans.warehouse import calendars, dimensions, model
-from roadledger.plans.warehouse.changes import with_driver_version
+from roadledger.plans.warehouse.changes import DRIVER_HISTORY, VEHICLES, with_driver_version
 from roadledger.session import concurrently
 from roadledger.sources.scratch import materialize, scratch_scope
 from roadledger.sources.store import Batch, Snapshot, Store
-from roadledger.sources.tables import Source, read_stable, read_tables
+from roadledger.sources.tables import Source, read_stable, read_table, read_tables
 
 JOB = "star_build"
 
@@ -38,24 +38,20 @@ class BrokenKeys(RuntimeError):
     """A fact key is repeated, or does not find exactly one dimension row."""
 
 
-def build_star(
-    spark: SparkSession,
-    source: Source,
-    warehouse: str,
-    run_time: datetime,
-    driver_history: DataFrame | None = None,
-) -> Snapshot:
+def build_star(spark: SparkSession, source: Source, warehouse: str, run_time: datetime) -> Snapshot:
     """Rebuild the star from the source as one batch, which is committed only if every key resolves.
 
-    With a ``driver_history`` the dimension holds all its versions, and each fact points to the one in force.
+    Once fleet updates have been merged into the warehouse, vehicles and drivers come from there. The driver
+    dimension then holds every version, and each fact points to the one in force.
     """
     store, as_of = Store(spark, warehouse), run_time.date()
     if (stored := store.snapshot()).has_run(JOB, run_time):
         return stored
 
-    vehicles, drivers, routes = read_tables(spark, source, "vehicles", "drivers", "routes")
-    maintenance, customer_types = read_tables(spark, source, "maintenance", "customer_types")
-    versioned = driver_history is not None
+    versioned = DRIVER_HISTORY in stored
+    drivers = stored.read(DRIVER_HISTORY) if versioned else read_table(spark, source, "drivers")
+    vehicles = stored.read(VEHICLES) if VEHICLES in stored else read_table(spark, source, "vehicles")
+    routes, maintenance, customer_types = read_tables(spark, source, "routes", "maintenance", "customer_types")
     with scratch_scope(spark), store.begin(JOB, run_time) as batch:
         model.create_tables(batch)
         trips, deliveries = read_stable(spark, source, "trips"), read_stable(spark, source, "deliveries")
@@ -75,8 +71,8 @@ def build_star(
             },
         )
         timed, limit = prepared["timing"]
-        crew = dimensions.dim_driver(driver_history if versioned else drivers, as_of)
-        _store_shaped(batch, "dim_driver", dimensions.with_performance(crew, timed, limit))
+        crew = dimensions.with_performance(dimensions.dim_driver(drivers, as_of), timed, limit)
+        _store_shaped(batch, "dim_driver", crew)
 
         keyed_trips = resolve_trip_keys(timed, batch, versioned)
         facts = complete_facts(deliveries, keyed_trips, prepared["dim_customer"], limit, run_time)

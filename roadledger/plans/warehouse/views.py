@@ -55,7 +55,8 @@ def expose(name: str, rows: DataFrame) -> DataFrame:
 
 
 def expose_warehouse(state: Snapshot) -> None:
-    """Make a stored warehouse's tables and both role views available to SQL."""
-    star = {table: expose(table, state.read(table)) for table in model.TABLES}
-    expose(SALES_VIEW, sales_view(star))
-    expose(OPERATIONS_VIEW, operations_view(star))
+    """Make all of a store's tables available to SQL, and both role views if it holds the star."""
+    tables = {table: expose(table, state.read(table)) for table in state.tables}
+    if model.FACT in tables:
+        expose(SALES_VIEW, sales_view(tables))
+        expose(OPERATIONS_VIEW, operations_view(tables))

@@ -7,6 +7,7 @@ or deleted. A store is meant for one writer at a time; a batch that was overtake
 """
 
 import json
+import logging
 from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
@@ -22,6 +23,8 @@ from roadledger.session import concurrently
 from roadledger.sources import files
 from roadledger.sources.folders import read_folders, write_folder
 
+logger = logging.getLogger(__name__)
+
 
 class HistoryUnavailable(LookupError):
     """The requested state lies before the first run or has expired."""
@@ -81,6 +84,10 @@ class Snapshot:
     def parts(self, table: str) -> list[Part]:
         return list(self.tables[table].parts) if table in self else []
 
+    def own_parts(self, table: str) -> list[Part]:
+        """The table's folders that this very version wrote."""
+        return [part for part in self.parts(table) if part.version == self.version]
+
     def count(self, table: str) -> int:
         """Rows stored, as counted when they were written."""
         return sum(part.rows for part in self.parts(table))
@@ -138,6 +145,8 @@ class Batch(Snapshot):
             "oldest": self.oldest,
         }
         files.publish_text(self.spark, self.store.commit_path(self.version), json.dumps(state))
+        written = {name: rows for name in self.tables if (rows := sum(part.rows for part in self.own_parts(name)))}
+        logger.info("%s is at version %d; rows written: %s", self.store.root, self.version, written)
 
     def __enter__(self) -> "Batch":
         return self
@@ -196,8 +205,7 @@ class Store:
         """All rows that the batches after ``version`` wrote to a table, also those replaced since."""
         latest = self.snapshot()
         later = map(self.snapshot, range(version + 1, latest.version + 1))
-        parts = [part for state in later for part in state.parts(table) if part.version == state.version]
-        return latest.read(table, parts)
+        return latest.read(table, [part for state in later for part in state.own_parts(table)])
 
     def begin(self, job: str | None = None, run_time: datetime | None = None) -> Batch:
         """Open the next batch; a ``with`` block commits it unless it raises.

@@ -1,5 +1,6 @@
 """Source systems: a folder of Parquet tables or a JDBC database, read with declared schemas."""
 
+import os
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -15,6 +16,9 @@ from roadledger.sources.scratch import materialize
 # Pass as ``stored_names`` for systems that spell the two trip times this way.
 SHORT_TIME_NAMES = {"departure_datetime": "departure_time", "arrival_datetime": "arrival_time"}
 
+# Where a source given as a bare JDBC URL finds its credentials, so that they stay off the command line.
+CREDENTIAL_VARIABLES = {"user": "ROADLEDGER_DB_USER", "password": "ROADLEDGER_DB_PASSWORD"}
+
 MAX_BATCH_BYTES = 256 << 30
 
 
@@ -99,11 +103,16 @@ Source = str | Folder | Database
 
 
 def _system(source: Source) -> Folder | Database:
-    return source if isinstance(source, Folder | Database) else Folder(str(source))
+    if isinstance(source, Folder | Database):
+        return source
+    if str(source).startswith("jdbc:"):
+        credentials = {name: os.environ[key] for name, key in CREDENTIAL_VARIABLES.items() if key in os.environ}
+        return Database(source, credentials)
+    return Folder(str(source))
 
 
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
-    """One source table. A plain path stands for a ``Folder``."""
+    """One source table. A plain path stands for a ``Folder``, a JDBC URL for a ``Database``."""
     return _system(source).read(spark, name)
 
 
@@ -123,7 +132,7 @@ def read_stable(spark: SparkSession, source: Source, name: str, *columns: str) -
     A folder's files are listed once and do not change. A database does, so it is read once into a working table.
     """
     rows = read_table(spark, source, name).select(list(columns) or "*")
-    return materialize(rows, name) if isinstance(source, Database) else rows
+    return materialize(rows, name) if isinstance(_system(source), Database) else rows
 
 
 def write_table(rows: DataFrame, target: Source, name: str) -> None:
@@ -136,7 +145,8 @@ def read_stream(spark: SparkSession, folder: str, name: str, max_batch_bytes: in
 
     A backlog is worked off in micro-batches of about ``max_batch_bytes``.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", max_batch_bytes)
+    # By default Spark passes over a file that is moved in more than a week after it was written.
+    reader = spark.readStream.schema(SCHEMAS[name]).options(maxBytesPerTrigger=max_batch_bytes, maxFileAge="36500d")
     # The file source accepts a single file as well as a directory when the path is a glob.
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
 

@@ -23,16 +23,25 @@ def widened(period: Period, margin: timedelta) -> Period:
 
 
 @dataclass(frozen=True)
-class TimedTable:
-    """A table that notes the range of its non-null ``times`` columns per folder, so that it can be read by period."""
+class AppendedTable:
+    """A table that each micro-batch adds a folder to, so that it writes in proportion to its own size.
+
+    The range of the non-null ``times`` columns is noted per folder, for reading by period. Where rows of different
+    micro-batches belong together, ``fold`` combines them whenever they are read or merged.
+    """
 
     name: str
-    times: Sequence[str]
+    times: Sequence[str] = ()
+    fold: Callable[[DataFrame], DataFrame] | None = None
 
-    def append(self, batch: Batch, rows: DataFrame) -> Part:
-        first = {f"first_{column}": F.min(column) for column in self.times}
-        last = {f"last_{column}": F.max(column) for column in self.times}
-        return batch.append(self.name, rows, **first, **last)
+    def add(self, batch: Batch, rows: DataFrame) -> Part:
+        """Append rows. Small folders are merged now and then, so that frequent micro-batches leave few files."""
+        added = self._write(batch, rows)
+        small = [part for part in batch.parts(self.name) if part.rows < SMALL_FOLDER_ROWS]
+        if len(small) >= MERGED_TOGETHER:
+            batch.withdraw(self.name, small)
+            self._write(batch, self._folded(batch.read(self.name, small)))
+        return added
 
     def read(self, state: Snapshot, **during: Period) -> DataFrame:
         """The rows whose named columns lie within the given periods. Folders outside them are not opened."""
@@ -45,18 +54,15 @@ class TimedTable:
         rows = state.read(self.name, parts)
         for column, period in during.items():
             rows = rows.where(F.col(column).between(*map(timestamp_literal, period)))
-        return rows
+        return self._folded(rows) if len(parts) > 1 else rows
 
-    def merge(self, batch: Batch, parts: Sequence[Part], tidy: Callable[[DataFrame], DataFrame]) -> None:
-        """Put one folder with the tidied rows of ``parts`` in their place."""
-        batch.withdraw(self.name, parts)
-        self.append(batch, tidy(batch.read(self.name, parts)))
+    def _folded(self, rows: DataFrame) -> DataFrame:
+        return self.fold(rows) if self.fold else rows
 
-    def merge_small_folders(self, batch: Batch, tidy: Callable[[DataFrame], DataFrame]) -> None:
-        """Keep frequent micro-batches from leaving ever more small files."""
-        small = [part for part in batch.parts(self.name) if part.rows < SMALL_FOLDER_ROWS]
-        if len(small) >= MERGED_TOGETHER:
-            self.merge(batch, small, tidy)
+    def _write(self, batch: Batch, rows: DataFrame) -> Part:
+        first = {f"first_{column}": F.min(column) for column in self.times}
+        last = {f"last_{column}": F.max(column) for column in self.times}
+        return batch.append(self.name, rows, **first, **last)
 
 
 def _period(part: Part, column: str) -> Period:
@@ -79,7 +85,7 @@ class EventLog:
 
     def __init__(self, name: str):
         self.name = name
-        self._table = TimedTable(name, ("event_time", "received_at"))
+        self._table = AppendedTable(name, ("event_time", "received_at"))
 
     def add(self, batch: Batch, events: DataFrame, drawn_from: DataFrame) -> Arrivals:
         """Store those of the distinct ``events`` that were not seen before.
@@ -94,8 +100,7 @@ class EventLog:
                 return Arrivals(batch.read(self.name, []), None, are_first)
             seen = self.read(batch, received_at=(first, last)).select("event_id")
             events = events.join(seen, "event_id", "left_anti")
-        added = self._table.append(batch, events)
-        self._table.merge_small_folders(batch, lambda rows: rows.sortWithinPartitions("event_time"))
+        added = self._table.add(batch, events)
         return Arrivals(batch.read(self.name, [added]), _period(added, "event_time") if added.rows else None, are_first)
 
     def read(self, state: Snapshot, **during: Period) -> DataFrame:
@@ -106,9 +111,8 @@ class EventLog:
 class KeyedTable:
     """A table with one row per key: the greatest in ``order``, and among equals the last written.
 
-    Changes are appended and resolved on reading, so a micro-batch writes in proportion to its own size rather
-    than to the table's. ``span`` names the time column at which a row applies, or the two between which it does.
-    Later changes may widen a row's span, not narrow it.
+    ``span`` names the time column at which a row applies, or the two between which it does. Later changes may
+    widen a row's span, not narrow it.
     """
 
     def __init__(self, name: str, keys: Sequence[str], order: Sequence[str] = (), span: Sequence[str] = ()):
@@ -116,20 +120,19 @@ class KeyedTable:
         self.keys = list(keys)
         self.order = list(order)
         self.span = span
-        self._changes = TimedTable(name, span)
+        self._changes = AppendedTable(name, span, self._last_changes)
 
     def upsert(self, batch: Batch, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Drop the ``removed`` rows, then insert or replace ``rows``, of which there is one per key."""
         changes = rows.withColumn("_live", F.lit(True))
         if removed is not None:
             changes = changes.unionByName(removed.withColumn("_live", F.lit(False)))
-        self._changes.append(batch, changes.withColumn("_batch", F.lit(batch.version).cast("bigint")))
+        self._changes.add(batch, changes.withColumn("_batch", F.lit(batch.version).cast("bigint")))
 
         # Timeless keys are overwritten again and again, so superseded rows are shed when the table has doubled.
         parts = batch.parts(self.name)
         if not self.span and parts and batch.count(self.name) >= 2 * parts[0].rows:
-            self._changes.merge(batch, parts, lambda stored: self._last_changes(stored).where("_live"))
-        self._changes.merge_small_folders(batch, self._last_changes)
+            batch.replace(self.name, self._changes.read(batch).where("_live"))
 
     def read(self, state: Snapshot, during: Period | None = None) -> DataFrame:
         """The current rows, or those whose span touches the period ``during``."""
@@ -139,11 +142,7 @@ class KeyedTable:
         elif during:
             start, end = self.span
             periods = {start: (datetime.min, during[1]), end: (during[0], datetime.max)}
-        changes = self._changes.read(state, **periods)
-        # Within one folder a key has at most one live row.
-        if len(state.parts(self.name)) > 1:
-            changes = self._last_changes(changes)
-        return changes.where("_live").drop("_live", "_batch")
+        return self._changes.read(state, **periods).where("_live").drop("_live", "_batch")
 
     def _last_changes(self, changes: DataFrame) -> DataFrame:
         return newest(changes, self.keys, [*self.order, "_batch", "_live"])

@@ -12,7 +12,7 @@ from roadledger.plans.telemetry import deviation, eta, movement
 from roadledger.sources.scratch import materialize
 from roadledger.sources.store import Batch, Snapshot
 from roadledger.streaming.job import StreamJob
-from roadledger.streaming.sinks import Arrivals, EventLog, KeyedTable, widened
+from roadledger.streaming.sinks import AppendedTable, Arrivals, EventLog, KeyedTable, widened
 
 
 class VehicleTracking(StreamJob):
@@ -37,20 +37,14 @@ class EtaRefresh(StreamJob):
 
     events = "gps_pings"
     log = EventLog("ping_estimates")
-    estimates = KeyedTable("eta_refresh", ["vehicle_id", "window_start"], span=["window_start"])
+    estimates = AppendedTable("eta_refresh", ["window_start"], fold=eta.merge_windows)
 
     def transform(self, events: DataFrame) -> DataFrame:
         return eta.ping_estimates(events)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         new = self.log.add(batch, rows.distinct(), drawn_from=rows)
-        windows = eta.periodic_estimates(new.rows)
-        if new.are_first:
-            self.estimates.upsert(batch, windows)
-        elif new.period:
-            stored = self.estimates.read(batch, widened(new.period, eta.REFRESH))
-            both = windows.unionByName(stored.join(windows, self.estimates.keys, "left_semi"))
-            self.estimates.upsert(batch, eta.periodic_estimates(both, pings=F.col("pings")))
+        self.estimates.add(batch, eta.periodic_estimates(new.rows))
 
     def result(self, state: Snapshot) -> DataFrame:
         return self.estimates.read(state).drop("event_time")

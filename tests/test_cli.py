@@ -2,6 +2,7 @@ import json
 
 import pytest
 
+from roadledger import catalog
 from roadledger.cli import main
 from roadledger.sources.tables import read_table
 from tests.support import sorted_tuples
@@ -36,6 +37,20 @@ def test_a_query_writes_its_result(spark, awkward, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out")).count() == 10
 
 
+def test_published_reports_can_be_queried(source_of, tmp_path, capsys):
+    source = source_of(vehicles=[(1, None, "Rickshaw")])
+    main(["reports", "--source", source, "--output", str(tmp_path), "--report-date", "2026-07-01"])
+    assert json.loads(capsys.readouterr().out)["fleet_composition"] == 1
+    main(["sql", "--warehouse", str(tmp_path / "2026-07-01"), "--statement", "SELECT * FROM fleet_composition"])
+    assert "Rickshaw" in capsys.readouterr().out
+
+
+def test_every_query_is_listed_with_a_description(capsys):
+    main(["list-queries"])
+    listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
+    assert listed.keys() == catalog.queries().keys()
+
+
 @pytest.mark.parametrize("arguments", [[], ["check"], ["query", "--name", "nothing", "--source", "."]])
 def test_bad_arguments_are_refused(arguments):
     with pytest.raises(SystemExit, match="2"):

@@ -19,11 +19,8 @@ TRAINERS = {"fuel": trips.train_fuel_model, "duration": trips.train_duration_mod
 
 
 def train_all(spark, source: str, folder) -> dict:
-    return concurrently(
-        spark, {
-            name: partial(train, spark, source, str(folder / name), HOLDOUT_START) for name, train in TRAINERS.items()
-        }
-    )
+    runs = {name: partial(train, spark, source, str(folder / name), HOLDOUT_START) for name, train in TRAINERS.items()}
+    return concurrently(spark, runs)
 
 
 @pytest.fixture(scope="module")
@@ -210,7 +207,7 @@ def test_waypoints_are_proposed_only_where_the_stored_ones_fail(spark, source_of
         (5, "unconfirmed", False),
     ]
     assert (learned.lon == 1).all() and learned.groupby("route_id").lat.diff().dropna().between(0.01, 0.05).all()
-    assert learned[learned.route_id == 4].pings.sum() == 3 * 51
+    assert learned[learned.route_id == 4].journeys.tolist() == [3] * 28
 
 
 def test_learned_corridors_cover_the_pings_of_other_vehicles(spark, sample):

@@ -2,6 +2,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
@@ -10,7 +11,7 @@ from roadledger.sources import scratch
 from roadledger.sources.archive import read_archive, write_archive
 from roadledger.sources.schemas import SCHEMAS
 from roadledger.sources.store import HistoryUnavailable, Store
-from roadledger.sources.tables import SHORT_TIME_NAMES, Database, Folder, read_table, write_table
+from roadledger.sources.tables import SHORT_TIME_NAMES, Database, Folder, read_stable, read_table, write_table
 from tests.awkward import NASTY_TEXTS
 from tests.support import at, sorted_tuples, tuples
 
@@ -83,6 +84,16 @@ def test_totals_are_measured_while_writing(spark, store):
     assert batch.append("a", rows.where("false")).rows == 0 and batch.parts("a") == [part]
 
 
+def test_rows_of_a_retried_task_are_stored_and_counted_once(spark, store):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("failed on purpose")
+
+    stored = store.publish("a", spark.range(0, 50_000, numPartitions=2).mapInArrow(fail_once, "id bigint"))
+    assert store.snapshot().count("a") == stored.count() == 50_000
+
+
 def test_working_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     lasting = scratch.materialize(spark.range(2), "lasting")
@@ -118,13 +129,23 @@ def test_a_database_table_is_read_in_id_ranges_with_declared_types(spark, frame,
     # The address and the password are made up for the test; nothing connects to them.
     database = Database("jdbc:postgresql://example.invalid/fleet", {"password": "made-up"}, SHORT_TIME_NAMES, 4)
     assert read_table(spark, database, "trips").dtypes == frame(SCHEMAS["trips"], []).dtypes
-    ranges = {
-        "dbtable": "trips", "partitionColumn": "trip_id", "lowerBound": "3", "upperBound": "900", "numPartitions": "4"
-    }
-    assert ranges.items() <= requests[-1].items() and requests[-1]["password"] == "made-up"
+    ranges = {"partitionColumn": "trip_id", "lowerBound": "3", "upperBound": "900", "numPartitions": "4"}
+    assert {**ranges, "dbtable": "trips", "password": "made-up"}.items() <= requests[-1].items()
     assert "made-up" not in repr(database)
 
 
+def test_a_jdbc_url_takes_its_credentials_from_the_environment(spark, frame, monkeypatch):
+    def answer(self, session, options):
+        return frame(SCHEMAS["customer_types"], [(options["user"], options.get("password"))])
+
+    monkeypatch.setattr(Database, "_load", answer)
+    # The address and the user are made up for the test; nothing connects to them.
+    monkeypatch.setenv("ROADLEDGER_DB_USER", "made-up")
+    monkeypatch.delenv("ROADLEDGER_DB_PASSWORD", raising=False)
+    rows = read_stable(spark, "jdbc:postgresql://example.invalid/fleet", "customer_types")
+    assert tuples(rows) == [("made-up", None)] and rows.inputFiles()
+
+
 @pytest.mark.parametrize("file_format", ["csv", "json"])
 def test_archives_restore_every_value_and_are_never_overwritten(spark, frame, tmp_path, file_format):
     schema = "id bigint, text string, amount decimal(10,2), moment timestamp_ntz, day date, flag boolean, last string"

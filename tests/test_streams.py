@@ -1,6 +1,7 @@
 """Streams give the batch result however events are split, reordered, repeated or interrupted."""
 
 import json
+import os
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
@@ -15,7 +16,7 @@ from roadledger.sources.tables import read_stream
 from roadledger.statements import statement
 from roadledger.streaming import deliveries, vehicles
 from roadledger.streaming.live import live_estimates
-from roadledger.streaming.sinks import KeyedTable, TimedTable
+from roadledger.streaming.sinks import AppendedTable, KeyedTable
 from tests.support import add_file, assert_matches_sql, at, sorted_tuples, tuples, write_source
 
 JOBS = {
@@ -101,6 +102,15 @@ def test_a_late_ping_joins_two_sessions(spark, source_of, tmp_path):
     assert [row[3:] for row in sorted_tuples(job.catch_up())] == [(5, 0, 555), (1, 0, 0)]
 
 
+def test_a_file_written_long_ago_is_not_passed_over(spark, source_of, tmp_path):
+    source = source_of(gps_pings=[ping(1, 0, 1.0)])
+    job = vehicles.EtaRefresh(spark, source, str(tmp_path))
+    job.catch_up()
+    add_file(source, "gps_pings", [ping(2, 1, 2.0)])
+    os.utime(max(Path(source, "gps_pings.parquet").iterdir()), (1, 1))
+    assert tuples(job.catch_up().select("pings", "event_id")) == [(2, 2)]
+
+
 def test_a_job_without_any_file_yet_has_an_empty_result(spark, tmp_path):
     (tmp_path / "gps_pings.parquet").mkdir()
     assert vehicles.VehicleTracking(spark, str(tmp_path), str(tmp_path / "output")).catch_up().isEmpty()
@@ -115,11 +125,11 @@ def test_a_job_can_follow_another_kind_of_stream(spark, frame, source_of, tmp_pa
 
 
 def test_reading_a_period_opens_only_the_folders_that_touch_it(spark, frame, tmp_path):
-    table, schema = TimedTable("events", ["moment"]), "id int, moment timestamp_ntz"
+    table, schema = AppendedTable("events", ["moment"]), "id int, moment timestamp_ntz"
     store = Store(spark, str(tmp_path))
     with store.begin() as batch:
-        table.append(batch, frame(schema, [(1, "2026-01-01")]))
-        table.append(batch, frame(schema, [(2, "2026-02-01"), (3, "2026-02-09")]).coalesce(1))
+        table.add(batch, frame(schema, [(1, "2026-01-01")]))
+        table.add(batch, frame(schema, [(2, "2026-02-01"), (3, "2026-02-09")]).coalesce(1))
     february = table.read(store.snapshot(), moment=(at("2026-01-15"), at("2026-02-01")))
     assert tuples(february.select("id")) == [(2,)] and len(february.inputFiles()) == 1
 
@@ -127,10 +137,9 @@ def test_reading_a_period_opens_only_the_folders_that_touch_it(spark, frame, tmp
 def test_small_folders_are_merged_and_large_ones_left_alone(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("roadledger.streaming.sinks.MERGED_TOGETHER", 2)
     monkeypatch.setattr("roadledger.streaming.sinks.SMALL_FOLDER_ROWS", 4)
-    table, batch = TimedTable("events", []), Store(spark, str(tmp_path)).begin()
+    table, batch = AppendedTable("events"), Store(spark, str(tmp_path)).begin()
     for row in range(11):
-        table.append(batch, spark.range(row, row + 1, numPartitions=1))
-        table.merge_small_folders(batch, lambda rows: rows)
+        table.add(batch, spark.range(row, row + 1, numPartitions=1))
     assert [part.rows for part in batch.parts(table.name)] == [4, 4, 3]
     assert sorted_tuples(table.read(batch)) == [(row,) for row in range(11)]
 

@@ -92,12 +92,10 @@ def test_rows_that_do_not_fit_are_set_aside_with_all_their_failures(frame):
 
 def test_newer_updates_overwrite_with_nulls_and_older_ones_do_not(frame):
     schema = "id int, colour string, serial int"
-    current, updates = frame(schema, [(1, "red", None), (2, "red", 5)]), frame(
-        schema, [(1, None, 1), (2, "blue", 4), (3, "new", 2)] * 2
-    )
-    assert sorted_tuples(merge_newest(current, updates, ["id"], ["serial"])) == [
-        (1, None, 1), (2, "red", 5), (3, "new", 2)
-    ]
+    current = frame(schema, [(1, "red", None), (2, "red", 5)])
+    updates = frame(schema, [(1, None, 1), (2, "blue", 4), (3, "new", 2)] * 2)
+    merged = merge_newest(current, updates, ["id"], ["serial"])
+    assert sorted_tuples(merged) == [(1, None, 1), (2, "red", 5), (3, "new", 2)]
 
 
 def test_only_changes_open_a_version(frame):

@@ -24,9 +24,8 @@ def built(spark, awkward, tmp_path_factory):
 
 
 @pytest.mark.parametrize(
-    "view, stated_as", [
-        (views.SALES_VIEW, "sales_deliveries_view"), (views.OPERATIONS_VIEW, "operations_deliveries_view")
-    ]
+    "view, stated_as",
+    [(views.SALES_VIEW, "sales_deliveries_view"), (views.OPERATIONS_VIEW, "operations_deliveries_view")],
 )
 def test_role_views_work_on_the_stored_star(spark, awkward, built, view, stated_as):
     views.expose_warehouse(built)
@@ -110,11 +109,19 @@ def test_a_backdated_change_revives_a_record_that_had_changed_nothing(spark, sou
         (date(2026, 3, 1), None, "active"),
     ]
 
-    built = star.build_star(spark, source, store.root, RUN_TIME, history)
+    built = star.build_star(spark, source, store.root, RUN_TIME)
     facts = built.read(model.FACT).join(built.read("dim_driver"), "driver_key")
     assert sorted_tuples(facts.select("delivery_id", "status")) == [(0, "active"), (1, "inactive"), (2, "active")]
 
 
+def test_the_star_shows_vehicles_as_the_merges_left_them(spark, source_of, store):
+    update = (1, "2026-06-01", "2026-06-01", 5, {"license_plate": "NEW200"})
+    source = source_of(vehicles=[(5, "OLD100")], fleet_updates=[update])
+    changes.merge_fleet_updates(spark, source, store.root, RUN_TIME)
+    built = star.build_star(spark, source, store.root, RUN_TIME)
+    assert tuples(built.read("dim_vehicle").select("vehicle_key", "license_plate")) == [(5, "NEW200")]
+
+
 def test_merges_depend_only_on_which_updates_were_seen(spark, awkward, store):
     vehicles, drivers, updates = read_tables(spark, awkward, "vehicles", "drivers", "fleet_updates")
     for part in ("update_id > 0", "update_id <= 0", "update_id > 0"):
