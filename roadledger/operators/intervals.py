@@ -114,16 +114,17 @@ def enclosing_interval_join(
     keys, described = list(keys), [start, interval_id, end]
     proper = intervals.dropna(subset=keys).where(F.col(start) <= F.col(end))
     proper = materialize(proper.select(*keys, *described), "intervals")
-    sizes = proper.groupBy(keys).count()
-    crowded, any_crowded = materialize_with_count(sizes.where(F.col("count") > few_intervals).select(keys), "crowded")
+    crowded = proper.groupBy(keys).count().where(F.col("count") > few_intervals).select(keys)
+    crowded, any_crowded = materialize_with_count(crowded, "crowded-keys")
 
-    tried = spread_join(rows, proper.join(crowded, keys, "left_anti"), keys)
-    enclosing = tried.where(F.col(at).between(F.col(start), F.col(end)))
+    few = spread_join(proper, crowded, keys, "left_anti") if any_crowded else proper
+    enclosing = spread_join(rows, few, keys).where(F.col(at).between(F.col(start), F.col(end)))
     matched = newest(enclosing, [row_id], [start, interval_id]).select(*rows.columns, *described)
     if not any_crowded:
         return matched
 
-    stretches = materialize(_stretches(proper.join(crowded, keys, "left_semi"), keys, *described), "stretches")
+    many = spread_join(proper, crowded, keys, "left_semi")
+    stretches = materialize(_stretches(many, keys, *described), "stretches")
     others = materialize(spread_join(rows, crowded, keys, "left_semi").distinct(), "crowded-rows")
     found = as_of_join(others, stretches, keys, at, "_at", row_id).where(F.col(interval_id).isNotNull())
     return matched.unionByName(found)

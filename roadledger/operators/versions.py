@@ -16,14 +16,12 @@ def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     This is an aggregate rather than a window, so a hot key is reduced before the shuffle and the same code
     serves streams.
     """
-    others = [name for name in rows.columns if name not in keys]
-    winner = F.max_by(F.struct(*others), F.struct(*order)).alias("_newest")
+    others = [name for name in rows.columns if name not in (*keys, *order)]
+    winner = F.max(F.struct(*order, *others)).alias("_newest")
     return rows.groupBy(*keys).agg(winner).select(*keys, "_newest.*").select(*rows.columns)
 
 
-def merge_newest(
-    current: DataFrame, updates: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> DataFrame:
+def merge_newest(current: DataFrame, updates: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Overwrite rows with newer updates, nulls included, and insert new keys.
 
     The ``order`` columns stay in the table, so old, repeated and reordered updates change nothing.

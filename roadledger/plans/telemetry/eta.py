@@ -20,7 +20,7 @@ GOOD_ESTIMATE_MINUTES = 30
 EVENT_ORDER = ("event_time", "event_id")
 
 _POSITION = ("vehicle_id", "event_id", "event_time", "current_location", "destination", "current_speed_kmh")
-_ESTIMATE = ("event_id", "event_time", "distance_remaining_km", "eta")
+_ESTIMATE = (*EVENT_ORDER, "distance_remaining_km", "eta")
 
 
 def is_given(identifier: str) -> Column:
@@ -105,7 +105,7 @@ def merge_windows(windows: DataFrame) -> DataFrame:
 
 
 def _last_estimate() -> Column:
-    return F.max_by(F.struct(*_ESTIMATE), F.struct(*EVENT_ORDER)).alias("last")
+    return F.max(F.struct(*_ESTIMATE)).alias("last")
 
 
 def estimate_accuracy(pings: DataFrame, trips: DataFrame) -> DataFrame:

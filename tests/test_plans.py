@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roadledger import catalog
 from roadledger.operators.joins import spread_join
+from roadledger.sources.tables import read_table, write_table
 from tests.support import final_plan
 
 QUERIES = catalog.queries()
@@ -18,6 +19,7 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
 }
 
 
@@ -29,6 +31,32 @@ def test_a_hot_key_is_split_when_rows_are_joined_to_their_own_aggregate(spark, c
     assert "skew=true" in final_plan(spread_join(rows, sizes, "key"))
 
 
+@pytest.fixture(scope="module")
+def one_huge_trip(spark, sample, tmp_path_factory) -> str:
+    """The sample with two in three deliveries moved to one trip."""
+    source = str(tmp_path_factory.mktemp("skewed"))
+    deliveries = read_table(spark, sample, "deliveries").repartition(8)
+    write_table(deliveries.withColumn("trip_id", F.expr("if(delivery_id % 3 = 0, trip_id, 1)")), source, "deliveries")
+    for name in ("trips", "routes", "vehicles"):
+        write_table(read_table(spark, sample, name), source, name)
+    return source
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "delivery_cost_metrics",
+        "trip_weight_allocation",
+        "trip_stop_schedule",
+        "quality_violation_rows",
+        "approx_distinct_customers",
+    ],
+)
+def test_queries_split_the_join_of_a_huge_trip(spark, one_huge_trip, configure, name):
+    configure(AS_IF_LARGE)
+    assert "skew=true" in final_plan(QUERIES[name](spark, one_huge_trip))
+
+
 def test_filters_and_column_lists_reach_the_files(spark, sample, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     plan = final_plan(QUERIES["deliveries_by_destination"](spark, sample))
