@@ -45,6 +45,7 @@ MODELS = {
 OPTION_HELP = {
     "archive": "the folder of the cold archive",
     "arrived_before": "leave out trips that arrived at or after this time, to replay a past run",
+    "arrived_since": "look only at trips that arrived at or after this time",
     "as_of": "read the warehouse as it stood at this time",
     "compression": "a codec for the archive's files, such as gzip",
     "every": "keep running, with a micro-batch at this interval",
@@ -55,7 +56,7 @@ OPTION_HELP = {
     "now": "the time from which the retention counts back",
     "output": "the folder to write to",
     "policy": "what counts as on time",
-    "received_since": "skip updates received before this time, which earlier runs have merged",
+    "received_since": "skip what was received before this time, as earlier runs have dealt with it",
     "report_date": "the day the reports are for, like 2026-07-01",
     "run_time": "the time that identifies this run, like 2026-07-01T02:00",
     "shown_rows": "how many rows to print",
@@ -76,11 +77,12 @@ def nightly_load(
     warehouse: str,
     run_time: datetime,
     policy: str = "median",
+    arrived_since: datetime | None = None,
     arrived_before: datetime | None = None,
 ) -> None:
     """Add new delivery facts to the warehouse and print the run's counters."""
-    report = nightly.run_nightly_load(spark, source, warehouse, run_time, arrived_before=arrived_before, policy=policy)
-    print(json.dumps(asdict(report)))
+    options = nightly.LoadOptions(policy, arrived_since, arrived_before)
+    print(json.dumps(asdict(nightly.run_nightly_load(spark, source, warehouse, run_time, options))))
 
 
 def build_star(spark: SparkSession, source: str, warehouse: str, run_time: datetime) -> None:
@@ -95,9 +97,11 @@ def merge_updates(
     _print_sizes(changes.merge_fleet_updates(spark, source, warehouse, run_time, received_since))
 
 
-def stage_payloads(spark: SparkSession, source: str, warehouse: str, run_time: datetime) -> None:
+def stage_payloads(
+    spark: SparkSession, source: str, warehouse: str, run_time: datetime, received_since: datetime | None = None
+) -> None:
     """Land the app's new JSON payloads in the staging table."""
-    _print_sizes(staging.stage_payloads(spark, source, warehouse, run_time))
+    _print_sizes(staging.stage_payloads(spark, source, warehouse, run_time, received_since))
 
 
 def conform(spark: SparkSession, source: str, output: str, run_time: datetime) -> None:

@@ -23,6 +23,16 @@ def timestamp_literal(moment: date | datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
+def is_within(moment: ColumnLike, since: datetime | None = None, before: datetime | None = None) -> Column:
+    """The moment lies from ``since`` up to, but excluding, ``before``. Without either bound even null does."""
+    condition = F.lit(True)
+    if since is not None:
+        condition &= column(moment) >= timestamp_literal(since)
+    if before is not None:
+        condition &= column(moment) < timestamp_literal(before)
+    return condition
+
+
 def interval(length: timedelta) -> Column:
     return F.expr(f"INTERVAL '{length.total_seconds():.6f}' SECOND")
 

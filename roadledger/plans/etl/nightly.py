@@ -13,14 +13,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadledger.functions.temporal import epoch_seconds, timestamp_literal
+from roadledger.functions.temporal import epoch_seconds, is_within, timestamp_literal
 from roadledger.operators.conform import conform
 from roadledger.plans.etl.on_time import flag_on_time, is_on_time, on_time_limit
 from roadledger.plans.etl.transform import counted_trips, rejected_deliveries, with_fact_identity, with_measures
 from roadledger.plans.warehouse import model
+from roadledger.plans.warehouse.changes import DRIVER_HISTORY, with_driver_version
 from roadledger.session import concurrently
 from roadledger.sources.scratch import materialize, materialize_with_totals, scratch_scope
-from roadledger.sources.store import Batch, Store
+from roadledger.sources.store import Batch, Snapshot, Store
 from roadledger.sources.tables import Source, read_stable, read_tables
 
 logger = logging.getLogger(__name__)
@@ -34,8 +35,21 @@ OBSERVED_STATUS = "Activo"
 
 _OBSERVED = ("vehicle", "driver", "route")
 _DELIVERY_COLUMNS = ("delivery_id", "trip_id", "package_weight_kg", "delivery_status")
-_TRIP_TIMES = ("departure_datetime", "arrival_datetime")
-_TRIP_COLUMNS = ("trip_id", "vehicle_id", "driver_id", "route_id", *_TRIP_TIMES)
+_TRIP_COLUMNS = ("trip_id", "vehicle_id", "driver_id", "route_id", "departure_datetime", "arrival_datetime")
+
+
+@dataclass(frozen=True)
+class LoadOptions:
+    """What a run sees and how it treats that. By default it sees the whole source."""
+
+    # What counts as on time. The median is taken over everything the run sees; stored facts keep their flag.
+    policy: str = "median"
+    # Leave out trips that arrived earlier. On a large source this makes a night's work follow the recent trips.
+    arrived_since: datetime | None = None
+    # Leave out trips that arrived then or later, which lets past runs be replayed.
+    arrived_before: datetime | None = None
+    # Without this, facts are appended blindly, which saves a join when the source holds only new rows.
+    skip_stored: bool = True
 
 
 @dataclass(frozen=True)
@@ -63,26 +77,14 @@ class Extract(NamedTuple):
 
 
 def run_nightly_load(
-    spark: SparkSession,
-    source: Source,
-    warehouse: str,
-    run_time: datetime,
-    *,
-    arrived_before: datetime | None = None,
-    policy: str = "median",
-    skip_stored: bool = True,
+    spark: SparkSession, source: Source, warehouse: str, run_time: datetime, options: LoadOptions = LoadOptions()
 ) -> LoadReport:
-    """Load the source's valid deliveries into the warehouse and return the run's counters.
-
-    ``arrived_before`` leaves out later trips, which lets past runs be replayed. ``policy`` defines on time;
-    the median is taken over everything the run sees, and stored facts keep their flag. Without
-    ``skip_stored`` the facts are appended blindly, which saves a join when the source holds only new rows.
-    """
+    """Load the source's valid deliveries into the warehouse and return the run's counters."""
     store = Store(spark, warehouse)
     if store.snapshot().has_run(JOB, run_time):
         return _recorded_report(store, run_time)
     with store.begin(JOB, run_time) as batch:
-        report = stage_load(batch, source, run_time, arrived_before, policy, skip_stored)
+        report = stage_load(batch, source, run_time, options)
     logger.info("nightly load finished: %s", report)
     return report
 
@@ -92,40 +94,38 @@ def _recorded_report(store: Store, run_time: datetime) -> LoadReport:
     return LoadReport(*control.select([counter.name for counter in fields(LoadReport)]).first())
 
 
-def stage_load(
-    batch: Batch,
-    source: Source,
-    run_time: datetime,
-    arrived_before: datetime | None = None,
-    policy: str = "median",
-    skip_stored: bool = True,
-) -> LoadReport:
+def stage_load(batch: Batch, source: Source, run_time: datetime, options: LoadOptions) -> LoadReport:
     """Write everything a run adds into ``batch``, without committing it."""
     model.create_tables(batch)
     batch.withdraw(LOAD_ERRORS)
     with scratch_scope(batch.spark):
-        extract = _extract(batch, source, arrived_before, skip_stored)
-        counters = _load(batch, extract, run_time, policy) if extract.transformed else {}
+        extract = _extract(batch, source, options)
+        counters = _load(batch, extract, run_time, options.policy) if extract.transformed else {}
     report = LoadReport(epoch_seconds(run_time), extract.extracted, extract.transformed, **counters)
     append_control_totals(batch, JOB, run_time, asdict(report))
     return report
 
 
-def _extract(batch: Batch, source: Source, arrived_before: datetime | None, skip_stored: bool) -> Extract:
+def _extract(batch: Batch, source: Source, options: LoadOptions) -> Extract:
     deliveries = read_stable(batch.spark, source, "deliveries", *_DELIVERY_COLUMNS)
     trips = read_stable(batch.spark, source, "trips", *_TRIP_COLUMNS)
-    if arrived_before is not None:
-        trips = trips.where(F.col("arrival_datetime") < timestamp_literal(arrived_before))
+    trips = trips.where(is_within("arrival_datetime", options.arrived_since, options.arrived_before))
+    stored = batch.read(model.FACT).select("delivery_id")
+    if options.arrived_since is not None:
+        trips = materialize(trips, "recent-trips")
+        recent = deliveries.join(trips.select("trip_id"), "trip_id")
+        deliveries, ids = materialize_with_totals(recent, "recent", low=F.min("delivery_id"), high=F.max("delivery_id"))
+        # Ids mostly grow with time, so this range skips the files of older facts.
+        stored = stored.where(F.col("delivery_id").between(ids["low"], ids["high"]))
 
     def count_trips() -> tuple[DataFrame, dict]:
-        counted = counted_trips(deliveries, trips).drop(*_TRIP_TIMES)
+        counted = counted_trips(deliveries, trips).drop("departure_datetime")
         return materialize_with_totals(counted, "trips", all=F.sum("deliveries_in_trip"), valid=F.sum("deliveries"))
 
     def find_pending() -> DataFrame:
-        if not (skip_stored and batch.count(model.FACT)):
-            return deliveries
-        stored = batch.read(model.FACT).select("delivery_id")
-        return materialize(deliveries.join(stored, "delivery_id", "left_anti"), "pending")
+        if options.skip_stored and batch.count(model.FACT):
+            return materialize(deliveries.join(stored, "delivery_id", "left_anti"), "pending")
+        return deliveries
 
     found = concurrently(batch.spark, {"trips": count_trips, "pending": find_pending})
     counted, totals = found["trips"]
@@ -143,8 +143,8 @@ def _load(batch: Batch, extract: Extract, run_time: datetime, policy: str) -> di
 
 def _load_facts(batch: Batch, extract: Extract, run_time: datetime, policy: str) -> dict[str, int]:
     limit = on_time_limit(extract.trips, policy, weight="deliveries")
-    valid = with_measures(extract.pending.join(extract.trips.drop("deliveries", "deliveries_in_trip"), "trip_id"))
-    fitting, misfits = conform(nightly_facts(valid, limit, run_time), model.TABLES[model.FACT])
+    valid = with_measures(extract.pending.join(_with_member_keys(extract.trips, batch), "trip_id"))
+    fitting, misfits = conform(with_fact_identity(flag_on_time(valid, limit), run_time), model.TABLES[model.FACT])
     done = concurrently(
         batch.spark,
         {
@@ -162,11 +162,17 @@ def _load_facts(batch: Batch, extract: Extract, run_time: datetime, policy: str)
     }
 
 
-def nightly_facts(valid: DataFrame, limit: float | None, run_time: datetime) -> DataFrame:
-    """Facts keyed by the operational ids and billed to the default customer."""
+def _with_member_keys(trips: DataFrame, warehouse: Snapshot) -> DataFrame:
+    """Key trips by their operational ids and bill them to the default customer.
+
+    Where the driver dimension holds versions of a trip's driver, the one in force is used instead.
+    """
     keys = {f"{subject}_key": F.col(f"{subject}_id") for subject in _OBSERVED}
     keys["customer_key"] = F.lit(model.DEFAULT_CUSTOMER_KEY).cast("bigint")
-    return with_fact_identity(flag_on_time(valid, limit), run_time).withColumns(keys)
+    if DRIVER_HISTORY in warehouse:
+        trips = with_driver_version(trips, warehouse.read("dim_driver"))
+        keys["driver_key"] = F.coalesce("driver_key", "driver_id")
+    return trips.withColumns(keys)
 
 
 def observed_dimensions(valid: DataFrame) -> dict[str, DataFrame]:
@@ -188,7 +194,7 @@ def observed_dimensions(valid: DataFrame) -> dict[str, DataFrame]:
 def load_observed_dimensions(batch: Batch, valid: DataFrame) -> None:
     """Add the members that the dimensions lack. A dimension without new members stays as it is."""
     loads = {
-        table: partial(batch.insert_new, table, members, key=members.columns[0])
+        table: partial(batch.insert_new, table, members, key=model.natural_key(table))
         for table, members in observed_dimensions(valid).items()
     }
     concurrently(batch.spark, loads)

@@ -49,7 +49,8 @@ def incremental_fact_load(spark: SparkSession, source: Source) -> DataFrame:
     store = Store(spark, scratch_path(spark, "warehouse"))
     first, interrupted, last = RECENT_RUNS
     _replay(store, source, first)
-    nightly.stage_load(store.begin(nightly.JOB, interrupted), source, interrupted, arrived_before=interrupted)
+    abandoned = store.begin(nightly.JOB, interrupted)
+    nightly.stage_load(abandoned, source, interrupted, nightly.LoadOptions(arrived_before=interrupted))
     _replay(store, source, interrupted, last)
     return store.read(model.FACT).select(
         "delivery_id",
@@ -78,7 +79,8 @@ def fact_time_travel(spark: SparkSession, source: Source) -> DataFrame:
 
 def _replay(store: Store, source: Source, *run_times: datetime) -> None:
     for run_time in run_times:
-        nightly.run_nightly_load(store.spark, source, store.root, run_time, arrived_before=run_time)
+        options = nightly.LoadOptions(arrived_before=run_time)
+        nightly.run_nightly_load(store.spark, source, store.root, run_time, options)
 
 
 def delivery_cost_metrics(spark: SparkSession, source: Source) -> DataFrame:

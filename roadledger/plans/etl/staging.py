@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.functions.payloads import as_number, as_text, field, object_fields, with_parsed
-from roadledger.functions.temporal import timestamp_literal
+from roadledger.functions.temporal import is_within, timestamp_literal
 from roadledger.functions.text import full_name
 from roadledger.operators.conform import conform, storage_schema
 from roadledger.operators.versions import BEGINNING
@@ -27,10 +27,12 @@ _TARGETS = (
 )
 
 
-def stage_payloads(spark: SparkSession, source: Source, warehouse: str, load_time: datetime) -> Snapshot:
+def stage_payloads(
+    spark: SparkSession, source: Source, warehouse: str, load_time: datetime, received_since: datetime | None = None
+) -> Snapshot:
     """Land each new app event's payload as a variant; keep those that are not JSON aside as text."""
-    loaded_at = timestamp_literal(load_time).alias("load_timestamp")
-    events = read_table(spark, source, "app_events").select("event_id", "payload", loaded_at).distinct()
+    received = read_table(spark, source, "app_events").where(is_within("received_at", received_since))
+    events = received.select("event_id", "payload", timestamp_literal(load_time).alias("load_timestamp")).distinct()
     with Store(spark, warehouse).begin() as batch:
         batch.create(model.STAGING, storage_schema(model.TABLES[model.STAGING]))
         readable = with_parsed(events, "payload", "raw_data").where(F.col("raw_data").isNotNull())

@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadledger.functions.temporal import timestamp_literal
+from roadledger.functions.temporal import is_within
 from roadledger.operators.joins import as_of_join
 from roadledger.operators.keys import SurrogateKeys
 from roadledger.operators.versions import BEGINNING, compare_states, merge_newest, version_history
@@ -41,11 +41,7 @@ _VERSION = ("driver_id", "valid_from")
 
 def received(updates: DataFrame, since: datetime | None = None, before: datetime | None = None) -> DataFrame:
     """The updates received from ``since`` up to, but excluding, ``before``."""
-    if since is not None:
-        updates = updates.where(F.col("received_at") >= timestamp_literal(since))
-    if before is not None:
-        updates = updates.where(F.col("received_at") < timestamp_literal(before))
-    return updates
+    return updates.where(is_within("received_at", since, before))
 
 
 def _update_records(updates: DataFrame, subject: str) -> DataFrame:

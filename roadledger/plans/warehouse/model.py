@@ -87,6 +87,11 @@ def primary_key(table: str) -> str:
     return TABLES[table].split()[0]
 
 
+def natural_key(dimension: str) -> str:
+    """The column with a member's operational id, such as ``driver_id`` in ``dim_driver``."""
+    return f"{dimension.removeprefix('dim_')}_id"
+
+
 def create_tables(batch: Batch) -> None:
     """Create the warehouse tables that do not exist yet."""
     for table, definition in TABLES.items():

@@ -1,6 +1,7 @@
 """Writing rows to a new folder and reading them back."""
 
 from collections.abc import Mapping, Sequence
+from threading import Thread
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -11,6 +12,9 @@ _OPTIONS = {
     "json": {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"},
 }
 
+# Observed totals arrive as a listener event, and an overloaded application drops events.
+OBSERVATION_WAIT_SECONDS = 30
+
 
 def write_folder(
     rows: DataFrame, path: str, totals: Mapping[str, Column], file_format: str = "parquet"
@@ -18,12 +22,26 @@ def write_folder(
     """Write ``rows`` and return the values of the aggregates in ``totals``, which cost no second pass.
 
     They are observed in the stage that writes, and Spark counts each of its tasks once however often it is retried.
+    Only if the observation gets lost are they computed from the written files.
     """
+    aggregates = [total.alias(name) for name, total in totals.items()]
     observation = Observation()
-    if totals:
-        rows = rows.observe(observation, *(total.alias(name) for name, total in totals.items()))
-    rows.write.format(file_format).options(**_OPTIONS[file_format]).save(path)
-    return observation.get if totals else {}
+    observed = rows.observe(observation, *aggregates) if totals else rows
+    observed.write.format(file_format).options(**_OPTIONS[file_format]).save(path)
+    if not totals:
+        return {}
+    if values := _awaited(observation):
+        return values
+    return read_folders(rows.sparkSession, [path], rows.schema, file_format).agg(*aggregates).first().asDict()
+
+
+def _awaited(observation: Observation) -> dict[str, Any]:
+    """The observed values, or none if they do not arrive in time."""
+    values = {}
+    waiting = Thread(target=lambda: values.update(observation.get), daemon=True)
+    waiting.start()
+    waiting.join(OBSERVATION_WAIT_SECONDS)
+    return values
 
 
 def read_folders(

@@ -215,8 +215,8 @@ class Store:
         latest = self.snapshot()
         batch = Batch(self, latest.version + 1, latest.tables, latest.runs, latest.oldest)
         if run_time is not None:
-            if any(run.time > run_time for run in latest.runs):
-                raise ValueError(f"{self.root} already holds a run later than {run_time}")
+            if latest.has_run(job, run_time) or any(run.time > run_time for run in latest.runs):
+                raise ValueError(f"{self.root} already holds the run of {run_time} or a later one")
             batch.runs.append(Run(job, run_time, batch.version))
         return batch
 

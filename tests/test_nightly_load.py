@@ -94,13 +94,25 @@ def test_a_stopped_run_leaves_no_trace_and_can_be_repeated(spark, source, store,
 
 
 def test_facts_can_be_appended_blindly_under_a_fixed_limit(spark, source, store):
+    options = nightly.LoadOptions(policy="thirty_minutes", skip_stored=False)
     for run_time in (MONDAY, TUESDAY):
-        report = nightly.run_nightly_load(
-            spark, source, store.root, run_time, policy="thirty_minutes", skip_stored=False
-        )
+        report = nightly.run_nightly_load(spark, source, store.root, run_time, options)
     assert (report.records_on_time, report.records_delayed, store.read(model.FACT).count()) == (3, 1, 6)
 
 
+def test_a_run_can_look_at_recent_trips_only(spark, source, store):
+    nightly.run_nightly_load(spark, source, store.root, MONDAY)
+    add_file(source, "deliveries", [delivery(7, 1), delivery(8, 3)])
+    recent = nightly.LoadOptions(arrived_since=at("2026-06-01 08:30"))
+    report = nightly.run_nightly_load(spark, source, store.root, TUESDAY, recent)
+    assert report == nightly.LoadReport(epoch_seconds(TUESDAY), 3, 3, 1, 1, 2, 1)
+    assert sorted_tuples(store.read(model.FACT).select("delivery_id")) == [(1,), (2,), (3,), (8,)]
+
+    wednesday, nothing = at("2026-06-10 02:00"), nightly.LoadOptions(arrived_since=TUESDAY)
+    assert nightly.run_nightly_load(spark, source, store.root, wednesday, nothing).records_extracted == 0
+    assert store.read(nightly.LOAD_ERRORS).isEmpty()
+
+
 def test_an_unknown_policy_is_refused(spark):
     with pytest.raises(ValueError, match="six_hours"):
         on_time_limit(spark.range(1), "lenient")
@@ -119,6 +131,12 @@ def test_payloads_are_staged_once_and_unreadable_ones_kept_as_text(spark, source
     assert tuples(landed.read(staging.UNREADABLE)) == [(2, '{"cut', MONDAY)]
 
 
+def test_staging_can_skip_what_was_received_earlier(spark, source_of, store):
+    source = source_of(app_events=[(1, MONDAY, MONDAY, "eta", "1"), (2, MONDAY, TUESDAY, "eta", "2")])
+    landed = staging.stage_payloads(spark, source, store.root, TUESDAY, received_since=TUESDAY)
+    assert tuples(landed.read(model.STAGING).select("event_id")) == [(2,)]
+
+
 def test_conformed_tables_get_defaults_and_rejects_keep_their_record(spark, source_of, store):
     source = source_of(vehicles=[(1, "AAA100"), (2, "P" * 21)], deliveries=[delivery(1, 1)])
     loaded = staging.load_conformed(spark, source, store.root, MONDAY)

@@ -1,9 +1,11 @@
+import time
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import AnalysisException
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from roadledger.session import concurrently
@@ -69,8 +71,9 @@ def test_earlier_states_are_readable_until_they_expire(spark, store):
             store.at(at(moment))
     [unused] = map(Path, store.unused_folders())
     assert unused.parent.name == "members" and unused.exists()
-    with pytest.raises(ValueError, match="later"):
-        store.begin("load", at("2026-01-02"))
+    for overtaken_or_repeated in ("2026-01-02 12:00", "2026-01-03"):
+        with pytest.raises(ValueError, match="later"):
+            store.begin("load", at(overtaken_or_repeated))
 
 
 def test_totals_are_measured_while_writing(spark, store):
@@ -84,6 +87,12 @@ def test_totals_are_measured_while_writing(spark, store):
     assert batch.append("a", rows.where("false")).rows == 0 and batch.parts("a") == [part]
 
 
+def test_totals_come_from_the_files_if_their_observation_is_lost(spark, monkeypatch):
+    monkeypatch.setattr("roadledger.sources.folders.OBSERVATION_WAIT_SECONDS", 0.01)
+    monkeypatch.setattr(Observation, "get", property(lambda _: time.sleep(5) or {"rows": -1}))
+    assert scratch.materialize_with_count(spark.range(7), "unobserved")[1] == 7
+
+
 def test_rows_of_a_retried_task_are_stored_and_counted_once(spark, store):
     def fail_once(batches):
         yield from batches

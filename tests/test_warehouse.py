@@ -114,6 +114,23 @@ def test_a_backdated_change_revives_a_record_that_had_changed_nothing(spark, sou
     assert sorted_tuples(facts.select("delivery_id", "status")) == [(0, "active"), (1, "inactive"), (2, "active")]
 
 
+def test_the_nightly_load_uses_the_driver_versions_of_the_star(spark, source_of, store):
+    source = source_of(
+        drivers=[{"driver_id": 1, "status": "active"}],
+        fleet_updates=[status_update(1, "2026-03-01", "2026-03-01", "inactive")],
+    )
+    changes.merge_fleet_updates(spark, source, store.root, RUN_TIME)
+    star.build_star(spark, source, store.root, RUN_TIME)
+
+    driven = [(1, "2026-02-28"), (1, "2026-03-01"), (2, "2026-03-01")]
+    add_file(source, "trips", [(n, None, driver, None, day, day) for n, (driver, day) in enumerate(driven)])
+    add_file(source, "deliveries", [{"delivery_id": n, "trip_id": n, "package_weight_kg": 1} for n in range(3)])
+    nightly.run_nightly_load(spark, source, store.root, RUN_TIME + timedelta(days=1))
+    facts = store.read(model.FACT).join(store.read("dim_driver"), "driver_key")
+    assert sorted_tuples(facts.select("delivery_id", "status")) == [(0, "active"), (1, "inactive"), (2, "Activo")]
+    assert store.snapshot().count("dim_driver") == 3
+
+
 def test_the_star_shows_vehicles_as_the_merges_left_them(spark, source_of, store):
     update = (1, "2026-06-01", "2026-06-01", 5, {"license_plate": "NEW200"})
     source = source_of(vehicles=[(5, "OLD100")], fleet_updates=[update])
