@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 
 from roadledger import catalog
 from roadledger.plans.etl import nightly, on_time, staging
-from roadledger.plans.models import lateness, trips
+from roadledger.plans.models import lateness, learning, trips
 from roadledger.plans.quality import checks, summary
 from roadledger.plans.reports.publish import publish_reports
 from roadledger.plans.storage import backup, clustering, migration
@@ -36,19 +36,21 @@ STREAMS = {
     "deviation-episodes": vehicles.DeviationEpisodes,
     "vehicle-sessions": vehicles.VehicleSessions,
 }
+# How to train each model, and how to apply it.
 MODELS = {
-    "fuel": trips.train_fuel_model,
-    "duration": trips.train_duration_model,
-    "late-risk": lateness.train_risk_model,
+    "fuel": (trips.train_fuel_model, trips.apply_fuel_model),
+    "duration": (trips.train_duration_model, trips.apply_duration_model),
+    "late-risk": (lateness.train_risk_model, lateness.apply_risk_model),
 }
 
 OPTION_HELP = {
     "archive": "the folder of the cold archive",
     "arrived_before": "leave out trips that arrived at or after this time, to replay a past run",
     "arrived_since": "look only at trips that arrived at or after this time",
-    "as_of": "read the warehouse as it stood at this time",
+    "as_of": "the day or time that the answer is for",
     "compression": "a codec for the archive's files, such as gzip",
     "every": "keep running, with a micro-batch at this interval",
+    "export": "a new folder for the result as plain Parquet, once the job has caught up",
     "holdout_start": "learn from what happened before this day and test on the rest",
     "job": "the stream to run",
     "model": "what to predict",
@@ -59,10 +61,13 @@ OPTION_HELP = {
     "received_since": "skip what was received before this time, as earlier runs have dealt with it",
     "report_date": "the day the reports are for, like 2026-07-01",
     "run_time": "the time that identifies this run, like 2026-07-01T02:00",
+    "seed": "the seed of a query that draws at random",
     "shown_rows": "how many rows to print",
+    "since": "the first day to predict",
     "source": "a folder of Parquet tables or, except for streams, a JDBC URL",
     "statement": "the SQL to run",
     "target": "where the tables go",
+    "trained": "the folder that 'train' wrote",
     "warehouse": "the warehouse's folder",
 }
 
@@ -171,19 +176,46 @@ def cluster(spark: SparkSession, source: str, output: str) -> None:
     clustering.cluster_tables(spark, source, output)
 
 
-def stream(spark: SparkSession, job: str, source: str, output: str, every: str | None = None) -> None:
+def stream(
+    spark: SparkSession, job: str, source: str, output: str, every: str | None = None, export: str | None = None
+) -> None:
     """Run a streaming job until it has caught up, or for ever at an interval such as '5 minutes'."""
-    STREAMS[job](spark, source, output).start(every).awaitTermination()
+    running = STREAMS[job](spark, source, output)
+    if every:
+        running.start(every).awaitTermination()
+        return
+    result = running.catch_up()
+    if export:
+        result.write.parquet(export)
 
 
 def train(spark: SparkSession, model: str, source: str, output: str, holdout_start: date) -> None:
     """Fit and save a model and print how it does on the held-out rows."""
-    print(json.dumps(MODELS[model](spark, source, output, holdout_start).evaluation))
+    train_model, _ = MODELS[model]
+    print(json.dumps(train_model(spark, source, output, holdout_start).evaluation))
+
+
+def predict(spark: SparkSession, model: str, trained: str, source: str, since: date, output: str) -> None:
+    """Apply a saved model to a source's trips or deliveries and write the predictions as Parquet."""
+    _, apply_model = MODELS[model]
+    apply_model(spark, source, Store(spark, trained).read(learning.MODEL), since).write.parquet(output)
 
 
-def query(spark: SparkSession, name: str, source: str, output: str | None = None, shown_rows: int = 50) -> None:
+def query(
+    spark: SparkSession,
+    name: str,
+    source: str,
+    as_of: date | None = None,
+    seed: int | None = None,
+    output: str | None = None,
+    shown_rows: int = 50,
+) -> None:
     """Run a ready-made query and show its result, or write it as Parquet."""
-    result = catalog.queries()[name](spark, source)
+    function = catalog.queries()[name]
+    given = {option: value for option, value in {"as_of": as_of, "seed": seed}.items() if value is not None}
+    if unused := given.keys() - inspect.signature(function).parameters.keys():
+        raise SystemExit(f"{name} does not take {' or '.join(sorted(unused))}")
+    result = function(spark, source, **given)
     if output:
         result.write.parquet(output)
     else:
@@ -214,6 +246,7 @@ COMMANDS = (
     cluster,
     stream,
     train,
+    predict,
     query,
     list_queries,
 )
@@ -239,6 +272,7 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit code."""
     parser = argparse.ArgumentParser(prog="roadledger", description="Fleet and delivery analytics on Apache Spark.")
     subparsers = parser.add_subparsers(required=True, metavar="command")
     for command in COMMANDS:

@@ -1,7 +1,7 @@
 """Dates and seed of the ready-made queries.
 
-No job reads the clock, so every result can be reproduced. The jobs take these values as arguments; the
-``queries`` modules pass the ones below.
+No job reads the clock, so every result can be reproduced. The jobs take these values as arguments, and
+the ``queries`` modules pass the ones below unless they are given another ``as_of`` or ``seed``.
 """
 
 from datetime import date, datetime

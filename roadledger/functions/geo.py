@@ -23,6 +23,7 @@ def is_blank_point(point: ColumnLike) -> Column:
 
 
 def is_finite_point(point: ColumnLike) -> Column:
+    """Both coordinates are given and are neither NaN nor infinite."""
     point = column(point)
     return is_finite(point["lat"]) & is_finite(point["lon"])
 

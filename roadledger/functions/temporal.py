@@ -34,6 +34,7 @@ def is_within(moment: ColumnLike, since: datetime | None = None, before: datetim
 
 
 def interval(length: timedelta) -> Column:
+    """A span of time as a literal, exact to the microsecond."""
     return F.expr(f"INTERVAL '{length.total_seconds():.6f}' SECOND")
 
 

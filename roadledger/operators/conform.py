@@ -17,6 +17,8 @@ from pyspark.sql.types import (
 
 
 class Conformed(NamedTuple):
+    """Rows split by whether they fit a table. The fitting ones have its columns and types."""
+
     fitting: DataFrame
     # The source rows as they were, plus ``failed_columns``: the comma-separated names, in table order.
     rejected: DataFrame

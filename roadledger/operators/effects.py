@@ -1,4 +1,9 @@
-"""Ridge regression on categorical factors, one of which may have any number of levels."""
+"""Ridge regression on categorical factors, one of which may have any number of levels.
+
+That factor is the subject, such as the driver; the others are controls, such as route and vehicle type. Once the
+controls' effects are known, each subject's effect is a shrunken mean of what they leave unexplained. Substituting
+that into the normal equations leaves a system in the controls alone, whose size does not depend on the subjects.
+"""
 
 from collections.abc import Sequence
 
@@ -55,8 +60,10 @@ def _solve_directly(cells: DataFrame, subject: str, factors: int, names: list[st
     size = len(names)
 
     def reduced_system(batches):
+        # One equation per level; the last column is the right-hand side.
         system = np.zeros((size, size + 1))
         for batch in batches:
+            # For each cell: its subject's place in the batch, its rows and total, and the numbers of its levels.
             lists = batch.column("cells")
             owner = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
             level_lists, rows, total = lists.flatten().flatten()
@@ -65,11 +72,14 @@ def _solve_directly(cells: DataFrame, subject: str, factors: int, names: list[st
             places = np.searchsorted(np.array(names, dtype=object), labels.dictionary.to_numpy(False))
             level = places[labels.indices.to_numpy()].reshape(-1, factors)
 
+            # The normal equations as they would be without subjects.
+            np.add.at(system, (level[:, :, None], level[:, None, :]), rows[:, None, None])
+            np.add.at(system, (level, size), total[:, None])
+
+            # Less what each subject's own effect absorbs, given its rows per level and its total.
             exposure = np.zeros((len(lists), size + 1))
             np.add.at(exposure, (owner[:, None], level), rows[:, None])
             np.add.at(exposure, (owner, size), total)
-            np.add.at(system, (level[:, :, None], level[:, None, :]), rows[:, None, None])
-            np.add.at(system, (level, size), total[:, None])
             system -= (exposure[:, :size].T / (np.bincount(owner, rows) + penalty)) @ exposure
         row, column = system.nonzero()
         yield pa.record_batch({"row": row, "column": column, "value": system[row, column]})

@@ -16,6 +16,8 @@ def spread_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     the hot key then lands in one task. Joining on the key's hash as well gives the join its own shuffles.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    if differing := [key for key in keys if rows.schema[key].dataType != lookup.schema[key].dataType]:
+        raise TypeError(f"equal values of different types hash differently; cast {', '.join(differing)} first")
     left, right = (side.withColumn("_spread", F.hash(*keys)) for side in (rows, lookup))
     return left.join(right, [*keys, "_spread"], how).drop("_spread")
 

@@ -10,6 +10,8 @@ from roadledger.session import concurrently
 
 
 class Comparison(NamedTuple):
+    """The sizes of two tables, how far they differ, and the aggregates asked of the copy."""
+
     original_rows: int
     copied_rows: int
     # Rows on either side without an identical row on the other; repeats count.

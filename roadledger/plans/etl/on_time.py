@@ -19,6 +19,7 @@ def on_time_limit(timed: DataFrame, policy: str = "median", weight: str | None =
 
 
 def is_on_time(limit: float | None) -> Column:
+    """The delivery's trip took at most ``limit`` minutes."""
     return F.col("delivery_time_minutes").cast("double") <= F.lit(limit)
 
 

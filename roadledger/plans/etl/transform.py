@@ -80,7 +80,8 @@ def counted_trips(deliveries: DataFrame, trips: DataFrame) -> DataFrame:
     )
     valid = F.when(F.col("_in_order"), F.col("deliveries")).otherwise(0)
     judged = trip_context(trips).withColumn("_in_order", has_valid_times())
-    return judged.join(counts, "trip_id").withColumn("deliveries", valid).drop("_in_order")
+    # Both sides have a row per trip, so neither is worth broadcasting.
+    return judged.join(counts.hint("merge"), "trip_id").withColumn("deliveries", valid).drop("_in_order")
 
 
 def valid_trips(deliveries: DataFrame, trips: DataFrame) -> DataFrame:

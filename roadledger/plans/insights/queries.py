@@ -1,5 +1,7 @@
 """Analyses of a source."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roadledger.defaults import TODAY
@@ -12,9 +14,9 @@ def revenue_margin_rollup(spark: SparkSession, source: Source) -> DataFrame:
     return costs.margin_rollup(*read_tables(spark, source, "deliveries", "trips", "routes"))
 
 
-def fleet_cost_by_age(spark: SparkSession, source: Source) -> DataFrame:
+def fleet_cost_by_age(spark: SparkSession, source: Source, *, as_of: date = TODAY) -> DataFrame:
     """Operating cost per kilometre by vehicle type and age."""
-    return costs.fleet_cost_by_age(*read_tables(spark, source, "vehicles", "trips", "routes", "maintenance"), TODAY)
+    return costs.fleet_cost_by_age(*read_tables(spark, source, "vehicles", "trips", "routes", "maintenance"), as_of)
 
 
 def route_duration_vs_estimate(spark: SparkSession, source: Source) -> DataFrame:

@@ -32,6 +32,13 @@ def predict_risk(model: DataFrame, inputs: DataFrame) -> DataFrame:
     return score(model, inputs).withColumn("late_probability", F.round(1 / (1 + F.exp(-F.col("score"))), 6))
 
 
+def apply_risk_model(spark: SparkSession, source: Source, model: DataFrame, since: date) -> DataFrame:
+    """The probability of being late for the source's deliveries that are scheduled from ``since`` on."""
+    inputs = risk_inputs(*read_tables(spark, source, "deliveries", "trips", "routes"))
+    due = inputs.where(F.col("scheduled_datetime") >= timestamp_literal(since))
+    return predict_risk(model, due).select("delivery_id", "late_probability")
+
+
 def evaluate_risk(scored: DataFrame) -> DataFrame:
     """The exact area under the ROC curve, and the mean probability beside the real share of late deliveries."""
     scores = (

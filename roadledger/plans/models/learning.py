@@ -77,10 +77,11 @@ def _fit(rows: DataFrame, label: Column, regression: Estimator, shrinkage: float
     encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MOST_EFFECTS).fit(cells)
     fitted = regression.setRegParam(shrinkage / totals["rows"]).fit(encoder.transform(cells))
 
-    effects = [(INTERCEPT, None, fitted.intercept)]
+    # Rounding removes what the order of summation did to the last digits.
+    effects = [(INTERCEPT, None, round(fitted.intercept, 6))]
     for term, effect in zip(encoder.vocabulary, fitted.coefficients.toArray().tolist()):
         trait, has_value, value = term.partition("=")
-        effects.append((trait, value if has_value else None, effect))
+        effects.append((trait, value if has_value else None, round(effect, 6)))
     return small_table(rows.sparkSession, effects, "trait string, value string, effect double").coalesce(1)
 
 

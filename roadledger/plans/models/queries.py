@@ -1,5 +1,7 @@
 """Models trained on a source's history and applied to its most recent rows."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roadledger.defaults import FORECAST_START, HOLDOUT_START, SEED, TODAY
@@ -8,20 +10,20 @@ from roadledger.sources.scratch import scratch_path
 from roadledger.sources.tables import Source, read_table, read_tables
 
 
-def trip_fuel_model(spark: SparkSession, source: Source) -> DataFrame:
+def trip_fuel_model(spark: SparkSession, source: Source, *, as_of: date = HOLDOUT_START) -> DataFrame:
     """Predicted beside measured fuel for the held-out trips."""
-    training = trips.train_fuel_model(spark, source, scratch_path(spark, "fuel-model"), HOLDOUT_START)
+    training = trips.train_fuel_model(spark, source, scratch_path(spark, "fuel-model"), as_of)
     return training.predictions.drop("baseline_liters")
 
 
-def trip_duration_model(spark: SparkSession, source: Source) -> DataFrame:
+def trip_duration_model(spark: SparkSession, source: Source, *, as_of: date = HOLDOUT_START) -> DataFrame:
     """Predicted beside real and estimated minutes for the held-out trips."""
-    return trips.train_duration_model(spark, source, scratch_path(spark, "duration-model"), HOLDOUT_START).predictions
+    return trips.train_duration_model(spark, source, scratch_path(spark, "duration-model"), as_of).predictions
 
 
-def late_delivery_risk_model(spark: SparkSession, source: Source) -> DataFrame:
+def late_delivery_risk_model(spark: SparkSession, source: Source, *, as_of: date = HOLDOUT_START) -> DataFrame:
     """The probability of being late for the held-out deliveries."""
-    return lateness.train_risk_model(spark, source, scratch_path(spark, "risk-model"), HOLDOUT_START).predictions
+    return lateness.train_risk_model(spark, source, scratch_path(spark, "risk-model"), as_of).predictions
 
 
 def driver_fuel_effects(spark: SparkSession, source: Source) -> DataFrame:
@@ -29,14 +31,14 @@ def driver_fuel_effects(spark: SparkSession, source: Source) -> DataFrame:
     return trips.driver_fuel_factors(*read_tables(spark, source, "trips", "routes", "vehicles"))
 
 
-def trip_demand_forecast(spark: SparkSession, source: Source) -> DataFrame:
+def trip_demand_forecast(spark: SparkSession, source: Source, *, as_of: date = FORECAST_START) -> DataFrame:
     """Daily departures per origin city, four weeks ahead."""
-    return demand.forecast_departures(*read_tables(spark, source, "trips", "routes"), FORECAST_START)
+    return demand.forecast_departures(*read_tables(spark, source, "trips", "routes"), as_of)
 
 
-def customer_segments(spark: SparkSession, source: Source) -> DataFrame:
+def customer_segments(spark: SparkSession, source: Source, *, as_of: date = TODAY, seed: int = SEED) -> DataFrame:
     """Customers in three segments by volume, weight and recency."""
-    return segments.segment_customers(read_table(spark, source, "deliveries"), TODAY, SEED)
+    return segments.segment_customers(read_table(spark, source, "deliveries"), as_of, seed)
 
 
 def route_waypoints_from_pings(spark: SparkSession, source: Source) -> DataFrame:

@@ -31,6 +31,10 @@ def _departures(trips: DataFrame, routes: DataFrame, vehicles: DataFrame) -> Dat
     return departed.join(routes, "route_id").join(fleet, "vehicle_id", "left")
 
 
+def _departs_from(day: date) -> Column:
+    return F.col("departure_datetime") >= timestamp_literal(day)
+
+
 def _vehicle_class() -> Column:
     """The vehicle type regardless of case, spacing and accents."""
     letters, plain = f"{ascii_lowercase}áéíóúüñ", f"{ascii_lowercase}aeiouun"
@@ -64,10 +68,16 @@ def predict_fuel(model: DataFrame, inputs: DataFrame) -> DataFrame:
     return score(model, inputs).withColumn("predicted_liters", F.round(liters, 3))
 
 
+def apply_fuel_model(spark: SparkSession, source: Source, model: DataFrame, since: date) -> DataFrame:
+    """The predicted litres of the source's trips that depart from ``since`` on."""
+    inputs = fuel_inputs(*read_tables(spark, source, "trips", "routes", "vehicles"))
+    return predict_fuel(model, inputs.where(_departs_from(since))).select("trip_id", "predicted_liters")
+
+
 def train_fuel_model(spark: SparkSession, source: Source, output: str, holdout_start: date) -> Training:
     """Learn litres per kilometre from earlier trips; the baseline is the fleet's average."""
     inputs = fuel_inputs(*read_tables(spark, source, "trips", "routes", "vehicles"))
-    is_held_out = F.col("departure_datetime") >= timestamp_literal(holdout_start)
+    is_held_out = _departs_from(holdout_start)
     history = inputs.where(~is_held_out & (F.col("fuel_consumed_liters") > 0))
     fleet_rate = history.agg(ratio(F.sum("fuel_consumed_liters"), F.sum("distance_km"))).first()[0] or 1.0
     rate = _within(ratio("fuel_consumed_liters", "distance_km"), fleet_rate / FUEL_SPREAD, fleet_rate * FUEL_SPREAD)
@@ -106,17 +116,23 @@ def predict_duration(model: DataFrame, inputs: DataFrame) -> DataFrame:
     return score(model, inputs).withColumn("predicted_minutes", F.round(minutes, 3))
 
 
+def apply_duration_model(spark: SparkSession, source: Source, model: DataFrame, since: date) -> DataFrame:
+    """The predicted minutes of the source's trips that depart from ``since`` on."""
+    inputs = duration_inputs(*read_tables(spark, source, "trips", "routes", "vehicles"))
+    return predict_duration(model, inputs.where(_departs_from(since))).select("trip_id", "predicted_minutes")
+
+
 def train_duration_model(spark: SparkSession, source: Source, output: str, holdout_start: date) -> Training:
     """Learn how real durations differ from the route's estimate, which is the baseline."""
     minutes = minutes_between("departure_datetime", "arrival_datetime")
     inputs = duration_inputs(*read_tables(spark, source, "trips", "routes", "vehicles"))
     inputs = inputs.withColumn("actual_minutes", F.when(minutes > 0, minutes))
-    start, is_timed = timestamp_literal(holdout_start), F.col("actual_minutes").isNotNull()
-    history = inputs.where(is_timed & (F.col("arrival_datetime") < start))
+    is_timed = F.col("actual_minutes").isNotNull()
+    history = inputs.where(is_timed & (F.col("arrival_datetime") < timestamp_literal(holdout_start)))
     factor = _within(ratio("actual_minutes", "estimated_minutes"), 1 / DURATION_SPREAD, DURATION_SPREAD)
 
     def predict(model: DataFrame) -> DataFrame:
-        scored = predict_duration(model, inputs.where(F.col("departure_datetime") >= start))
+        scored = predict_duration(model, inputs.where(_departs_from(holdout_start)))
         return scored.select("trip_id", "actual_minutes", "estimated_minutes", "predicted_minutes")
 
     def evaluate(scored: DataFrame) -> DataFrame:

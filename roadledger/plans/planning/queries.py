@@ -1,6 +1,6 @@
 """Plans drawn up from a source."""
 
-from datetime import datetime, time
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,27 +8,31 @@ from roadledger.defaults import SEED, TODAY
 from roadledger.plans.planning import assignments, capacity, network, scenario, servicing, timetable
 from roadledger.sources.tables import Source, read_table, read_tables
 
-_MIDNIGHT = datetime.combine(TODAY, time.min)
 
+def _midnight(day: date) -> datetime:
+    return datetime.combine(day, time.min)
 
-def dispatch_hour_assignment(spark: SparkSession, source: Source) -> DataFrame:
+
+def dispatch_hour_assignment(spark: SparkSession, source: Source, *, seed: int = SEED) -> DataFrame:
     """A dispatch hour for every pending delivery."""
-    return assignments.dispatch_hours(read_table(spark, source, "deliveries"), SEED)
+    return assignments.dispatch_hours(read_table(spark, source, "deliveries"), seed)
 
 
-def inspection_date_assignment(spark: SparkSession, source: Source) -> DataFrame:
+def inspection_date_assignment(
+    spark: SparkSession, source: Source, *, as_of: date = TODAY, seed: int = SEED
+) -> DataFrame:
     """An inspection date within 90 days for every vehicle."""
-    return assignments.inspection_dates(read_table(spark, source, "vehicles"), TODAY, SEED)
+    return assignments.inspection_dates(read_table(spark, source, "vehicles"), as_of, seed)
 
 
-def standby_crew_assignment(spark: SparkSession, source: Source) -> DataFrame:
+def standby_crew_assignment(spark: SparkSession, source: Source, *, seed: int = SEED) -> DataFrame:
     """A standby vehicle and driver for every trip in progress."""
-    return assignments.standby_crews(*read_tables(spark, source, "trips", "vehicles", "drivers"), SEED)
+    return assignments.standby_crews(*read_tables(spark, source, "trips", "vehicles", "drivers"), seed)
 
 
-def tracking_number_backfill(spark: SparkSession, source: Source) -> DataFrame:
+def tracking_number_backfill(spark: SparkSession, source: Source, *, as_of: date = TODAY) -> DataFrame:
     """New tracking numbers for deliveries whose own is missing or taken."""
-    return assignments.backfill_tracking_numbers(read_table(spark, source, "deliveries"), TODAY.year)
+    return assignments.backfill_tracking_numbers(read_table(spark, source, "deliveries"), as_of.year)
 
 
 def license_plate_reissue(spark: SparkSession, source: Source) -> DataFrame:
@@ -46,9 +50,9 @@ def city_shortest_distances(spark: SparkSession, source: Source) -> DataFrame:
     return network.shortest_distances(read_table(spark, source, "routes"))
 
 
-def trip_schedule_leveling(spark: SparkSession, source: Source) -> DataFrame:
+def trip_schedule_leveling(spark: SparkSession, source: Source, *, as_of: date = TODAY) -> DataFrame:
     """All trips spread evenly over the last 730 days."""
-    return timetable.level_schedule(*read_tables(spark, source, "trips", "routes"), _MIDNIGHT)
+    return timetable.level_schedule(*read_tables(spark, source, "trips", "routes"), _midnight(as_of))
 
 
 def trip_stop_schedule(spark: SparkSession, source: Source) -> DataFrame:
@@ -66,14 +70,14 @@ def delivery_outcome_bands(spark: SparkSession, source: Source) -> DataFrame:
     return timetable.outcome_bands(read_table(spark, source, "deliveries"))
 
 
-def trip_scenario(spark: SparkSession, source: Source) -> DataFrame:
+def trip_scenario(spark: SparkSession, source: Source, *, as_of: date = TODAY, seed: int = SEED) -> DataFrame:
     """The trips with hour, duration, fuel and load drawn from the planning assumptions."""
-    return scenario.projected_trips(*read_tables(spark, source, "trips", "vehicles", "routes"), _MIDNIGHT, SEED)
+    return scenario.projected_trips(*read_tables(spark, source, "trips", "vehicles", "routes"), _midnight(as_of), seed)
 
 
-def delivery_scenario(spark: SparkSession, source: Source) -> DataFrame:
+def delivery_scenario(spark: SparkSession, source: Source, *, seed: int = SEED) -> DataFrame:
     """Stops, package weights and outcomes of the trips, drawn from the planning assumptions."""
-    return scenario.projected_stops(read_table(spark, source, "trips"), SEED)
+    return scenario.projected_stops(read_table(spark, source, "trips"), seed)
 
 
 def vehicle_activity(spark: SparkSession, source: Source) -> DataFrame:
@@ -81,15 +85,15 @@ def vehicle_activity(spark: SparkSession, source: Source) -> DataFrame:
     return servicing.vehicle_activity(*read_tables(spark, source, "vehicles", "trips"))
 
 
-def maintenance_plan(spark: SparkSession, source: Source) -> DataFrame:
+def maintenance_plan(spark: SparkSession, source: Source, *, seed: int = SEED) -> DataFrame:
     """One service per 20 trips of each vehicle, priced from the workshop's history."""
     catalog = servicing.service_catalog(read_table(spark, source, "maintenance"))
-    return servicing.plan_maintenance(vehicle_activity(spark, source), catalog, SEED)
+    return servicing.plan_maintenance(vehicle_activity(spark, source), catalog, seed)
 
 
-def maintenance_scenario(spark: SparkSession, source: Source) -> DataFrame:
+def maintenance_scenario(spark: SparkSession, source: Source, *, seed: int = SEED) -> DataFrame:
     """The maintenance plan as workshop records, with costs drawn around the expected ones."""
-    return scenario.projected_services(maintenance_plan(spark, source), SEED)
+    return scenario.projected_services(maintenance_plan(spark, source, seed=seed), seed)
 
 
 def daily_fleet_peaks(spark: SparkSession, source: Source) -> DataFrame:

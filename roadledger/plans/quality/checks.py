@@ -21,6 +21,7 @@ CHECKS = ("orphan_trips", "orphan_deliveries", "reversed_trips", "overloaded_tri
 
 
 def lacks_tracking() -> Column:
+    """The tracking number is null or empty; white space passes."""
     return F.col("tracking_number").isNull() | (F.col("tracking_number") == "")
 
 

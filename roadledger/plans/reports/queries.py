@@ -1,5 +1,7 @@
 """The operational reports of a source."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roadledger.defaults import TODAY
@@ -14,9 +16,9 @@ def fleet_composition(spark: SparkSession, source: Source) -> DataFrame:
     return fleet.fleet_composition(read_table(spark, source, "vehicles"))
 
 
-def expiring_licenses(spark: SparkSession, source: Source) -> DataFrame:
+def expiring_licenses(spark: SparkSession, source: Source, *, as_of: date = TODAY) -> DataFrame:
     """Drivers whose licence has expired or does so within 60 days."""
-    return crew.expiring_licenses(read_table(spark, source, "drivers"), TODAY)
+    return crew.expiring_licenses(read_table(spark, source, "drivers"), as_of)
 
 
 def trips_by_status(spark: SparkSession, source: Source) -> DataFrame:
@@ -24,9 +26,9 @@ def trips_by_status(spark: SparkSession, source: Source) -> DataFrame:
     return demand.trips_by_status(read_table(spark, source, "trips"))
 
 
-def deliveries_by_destination(spark: SparkSession, source: Source) -> DataFrame:
+def deliveries_by_destination(spark: SparkSession, source: Source, *, as_of: date = TODAY) -> DataFrame:
     """Deliveries per destination city over the last two months."""
-    return demand.deliveries_by_destination(*read_tables(spark, source, "deliveries", "trips", "routes"), TODAY)
+    return demand.deliveries_by_destination(*read_tables(spark, source, "deliveries", "trips", "routes"), as_of)
 
 
 def driver_workload(spark: SparkSession, source: Source) -> DataFrame:
@@ -34,9 +36,9 @@ def driver_workload(spark: SparkSession, source: Source) -> DataFrame:
     return crew.driver_workload(*read_tables(spark, source, "drivers", "trips"))
 
 
-def deliveries_per_trip_by_driver(spark: SparkSession, source: Source) -> DataFrame:
+def deliveries_per_trip_by_driver(spark: SparkSession, source: Source, *, as_of: date = TODAY) -> DataFrame:
     """Each driver's average deliveries per trip over the last six months."""
-    return crew.deliveries_per_trip_by_driver(*read_tables(spark, source, "drivers", "trips", "deliveries"), TODAY)
+    return crew.deliveries_per_trip_by_driver(*read_tables(spark, source, "drivers", "trips", "deliveries"), as_of)
 
 
 def route_fuel_per_km(spark: SparkSession, source: Source) -> DataFrame:
@@ -90,8 +92,8 @@ def delivery_heatmap(spark: SparkSession, source: Source) -> DataFrame:
     return demand.delivery_heatmap(read_table(spark, source, "deliveries"))
 
 
-def operational_reports_run(spark: SparkSession, source: Source) -> DataFrame:
+def operational_reports_run(spark: SparkSession, source: Source, *, as_of: date = TODAY) -> DataFrame:
     """Publish the twelve daily reports and list the rows stored for each."""
-    published = publish_reports(spark, source, scratch_path(spark, "reports"), TODAY)
+    published = publish_reports(spark, source, scratch_path(spark, "reports"), as_of)
     counts = [(report, published.count(report)) for report in sorted(published.tables)]
     return small_table(spark, counts, "report string, row_count bigint")

@@ -1,6 +1,6 @@
 """The storage jobs, run from a source into scratch locations."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,9 +31,9 @@ def cold_archive_restore(spark: SparkSession, source: Source) -> DataFrame:
     return backup.restore(spark, archive, "deliveries")
 
 
-def clustered_table_layout(spark: SparkSession, source: Source) -> DataFrame:
+def clustered_table_layout(spark: SparkSession, source: Source, *, as_of: date = TODAY) -> DataFrame:
     """Lay out the large tables, and report last month's deliveries per day and driver from the copies."""
     stored = clustering.cluster_tables(spark, source, scratch_path(spark, "clustered"))
-    last_month = (TODAY.replace(day=1) - timedelta(days=1)).replace(day=1)
+    last_month = (as_of.replace(day=1) - timedelta(days=1)).replace(day=1)
     month_before = (last_month - timedelta(days=1)).replace(day=1)
     return clustering.daily_driver_deliveries(stored["trips"], stored["deliveries"], last_month, month_before)

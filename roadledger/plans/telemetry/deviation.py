@@ -17,6 +17,7 @@ PING_COLUMNS = ("event_id", "event_time", "received_at", "vehicle_id", "driver_i
 
 
 def waypoint_index(routes_waypoints: DataFrame, near_km: float = THRESHOLD_KM) -> SiteIndex:
+    """The routes' waypoints, prepared for finding the nearest one."""
     return SiteIndex(routes_waypoints, "route_id", "waypoints", near_km)
 
 

@@ -29,6 +29,7 @@ def is_given(identifier: str) -> Column:
 
 
 def is_usable_position() -> Column:
+    """The report names a vehicle, where it is and where it is going."""
     return is_given("vehicle_id") & is_finite_point("current_location") & is_finite_point("destination")
 
 

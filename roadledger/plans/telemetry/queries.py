@@ -1,5 +1,7 @@
 """Telemetry replayed over a source's stored events. Repeated events count once."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roadledger.defaults import TODAY
@@ -41,9 +43,9 @@ def eta_accuracy_backtest(spark: SparkSession, source: Source) -> DataFrame:
     return eta.estimate_accuracy(*read_tables(spark, source, "gps_pings", "trips"))
 
 
-def status_store_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
+def status_store_reconciliation(spark: SparkSession, source: Source, *, as_of: date = TODAY) -> DataFrame:
     """Deliveries on which the app's status store and the operational table disagree."""
-    return calls.status_disagreements(*read_tables(spark, source, "deliveries", "deliveries_status"), TODAY)
+    return calls.status_disagreements(*read_tables(spark, source, "deliveries", "deliveries_status"), as_of)
 
 
 def event_feed_health(spark: SparkSession, source: Source) -> DataFrame:

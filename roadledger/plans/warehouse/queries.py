@@ -1,5 +1,7 @@
 """The star and its dimensions, built from a source into a scratch warehouse."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,18 +58,18 @@ def dim_time_build(spark: SparkSession, source: Source) -> DataFrame:
     return calendars.departures_by_minute(minutes, read_table(spark, source, "trips"))
 
 
-def dim_vehicle_build(spark: SparkSession, source: Source) -> DataFrame:
+def dim_vehicle_build(spark: SparkSession, source: Source, *, as_of: date = TODAY) -> DataFrame:
     """Vehicles with their age and last service."""
     vehicles, maintenance = read_tables(spark, source, "vehicles", "maintenance")
-    members = dimensions.with_last_service(dimensions.dim_vehicle(vehicles, TODAY), maintenance, TODAY)
+    members = dimensions.with_last_service(dimensions.dim_vehicle(vehicles, as_of), maintenance, as_of)
     return _led_by("vehicle_id", _stored("dim_vehicle", members))
 
 
-def dim_driver_build(spark: SparkSession, source: Source) -> DataFrame:
+def dim_driver_build(spark: SparkSession, source: Source, *, as_of: date = TODAY) -> DataFrame:
     """Drivers with their experience and a performance category from their deliveries."""
     drivers, trips, deliveries = read_tables(spark, source, "drivers", "trips", "deliveries")
     timed, limit = star.timed_trips(deliveries, trips, "driver_id")
-    members = dimensions.with_performance(dimensions.dim_driver(drivers, TODAY), timed, limit)
+    members = dimensions.with_performance(dimensions.dim_driver(drivers, as_of), timed, limit)
     return _stored("dim_driver", members).drop("driver_key", "valid_from", "valid_to", "is_current")
 
 
@@ -147,7 +149,7 @@ def sales_deliveries_view(spark: SparkSession, source: Source) -> DataFrame:
     return views.expose(views.SALES_VIEW, views.sales_view(tables))
 
 
-def operations_deliveries_view(spark: SparkSession, source: Source) -> DataFrame:
+def operations_deliveries_view(spark: SparkSession, source: Source, *, as_of: date = TODAY) -> DataFrame:
     """The operations view, served straight from the source without storing the fact."""
     tables = read_tables(spark, source, "deliveries", "trips", "vehicles", "drivers", "routes")
-    return views.expose(views.OPERATIONS_VIEW, views.operations_view(live.operations_star(*tables, TODAY)))
+    return views.expose(views.OPERATIONS_VIEW, views.operations_view(live.operations_star(*tables, as_of)))

@@ -19,6 +19,7 @@ MERGED_TOGETHER = 16
 
 
 def widened(period: Period, margin: timedelta) -> Period:
+    """The period with ``margin`` added at both ends."""
     return shifted(period[0], -margin), shifted(period[1], margin)
 
 

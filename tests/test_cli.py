@@ -1,11 +1,12 @@
 import json
+from datetime import date
 
 import pytest
 
 from roadledger import catalog
 from roadledger.cli import main
 from roadledger.sources.tables import read_table
-from tests.support import sorted_tuples
+from tests.support import sorted_tuples, tuples
 
 
 def test_load_then_query_the_warehouse_as_it_was(source_of, tmp_path, capsys):
@@ -37,6 +38,33 @@ def test_a_query_writes_its_result(spark, awkward, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out")).count() == 10
 
 
+def test_a_query_takes_a_date_only_if_it_depends_on_one(spark, source_of, tmp_path):
+    source = source_of(drivers=[{"driver_id": 1, "license_expiry": "2030-01-31"}])
+    options = ["--source", source, "--as-of", "2030-01-01", "--output", str(tmp_path / "out")]
+    main(["query", "--name", "expiring_licenses", *options])
+    assert tuples(spark.read.parquet(str(tmp_path / "out")).select("license_expiry")) == [(date(2030, 1, 31),)]
+    with pytest.raises(SystemExit, match="does not take as_of"):
+        main(["query", "--name", "trips_by_status", *options])
+
+
+def test_a_stream_exports_its_result(spark, source_of, tmp_path):
+    source = source_of(app_events=[(1, "2026-06-01", "2026-06-01", "verify", '{"delivery_id": 4}')] * 2)
+    folders = ["--source", source, "--output", str(tmp_path / "job"), "--export", str(tmp_path / "out")]
+    main(["stream", "--job", "verify-deliveries", *folders])
+    assert tuples(spark.read.parquet(str(tmp_path / "out")).select("outcome")) == [("not_found",)]
+
+
+def test_a_trained_model_predicts_for_another_source(spark, source_of, tmp_path):
+    routes = [{"route_id": 1, "distance_km": 200}]
+    past = source_of(routes=routes, trips=[(n, None, None, 1, "2026-01-01", None, 30) for n in range(5)])
+    planned = source_of(routes=routes, trips=[(8, None, None, 1, "2026-08-31"), (9, None, None, 1, "2026-09-01")])
+    trained, output = str(tmp_path / "model"), str(tmp_path / "out")
+    main(["train", "--model", "fuel", "--source", past, "--output", trained, "--holdout-start", "2026-04-01"])
+    folders = ["--trained", trained, "--source", planned, "--output", output]
+    main(["predict", "--model", "fuel", *folders, "--since", "2026-09-01"])
+    assert tuples(spark.read.parquet(output)) == [(9, 30)]
+
+
 def test_published_reports_can_be_queried(source_of, tmp_path, capsys):
     source = source_of(vehicles=[(1, None, "Rickshaw")])
     main(["reports", "--source", source, "--output", str(tmp_path), "--report-date", "2026-07-01"])

@@ -94,6 +94,15 @@ def test_every_held_out_row_gets_a_usable_prediction(spark, awkward, tmp_path):
         )
 
 
+@pytest.mark.parametrize(
+    "model, apply",
+    [("fuel", trips.apply_fuel_model), ("duration", trips.apply_duration_model), ("risk", lateness.apply_risk_model)],
+)
+def test_applying_a_saved_model_repeats_its_held_out_predictions(spark, trained, outcomes_hidden, model, apply):
+    applied = apply(spark, outcomes_hidden, trained[model].model, HOLDOUT_START)
+    assert sorted_tuples(applied) == sorted_tuples(trained[model].predictions.select(applied.columns))
+
+
 def test_a_saved_model_scores_trips_it_has_never_seen(spark, trained, source_of):
     source = source_of(trips=[(1, 404, None, 404, "2027-01-01")], routes=[{"route_id": 404, "distance_km": 100}])
     inputs = trips.fuel_inputs(*read_tables(spark, source, "trips", "routes", "vehicles"))

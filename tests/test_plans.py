@@ -31,6 +31,11 @@ def test_a_hot_key_is_split_when_rows_are_joined_to_their_own_aggregate(spark, c
     assert "skew=true" in final_plan(spread_join(rows, sizes, "key"))
 
 
+def test_keys_of_different_types_are_refused_rather_than_left_unmatched(spark, frame):
+    with pytest.raises(TypeError, match="cast id"):
+        spread_join(spark.range(1), frame("id int", [(0,)]), "id")
+
+
 @pytest.fixture(scope="module")
 def one_huge_trip(spark, sample, tmp_path_factory) -> str:
     """The sample with two in three deliveries moved to one trip."""
