@@ -271,9 +271,17 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
     parser.set_defaults(command=command)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
     parser = argparse.ArgumentParser(prog="roadledger", description="Fleet and delivery analytics on Apache Spark.")
+    parser.add_argument(
+        "--conf", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="a Spark setting; repeatable"
+    )
     subparsers = parser.add_subparsers(required=True, metavar="command")
     for command in COMMANDS:
         name = command.__name__.replace("_", "-")
@@ -282,7 +290,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("roadledger").setLevel(logging.INFO)
-    command = options.pop("command")
+    command, settings = options.pop("command"), dict(options.pop("conf"))
     if "spark" in inspect.signature(command).parameters:
-        options["spark"] = build_session()
+        options["spark"] = build_session(settings=settings)
     return command(**options) or 0

@@ -15,13 +15,16 @@ TOLERATED_SHARE = 0.1
 # One vehicle on one day may just have made a detour; this many such journeys show where the route runs.
 CONVINCING_JOURNEYS = 3
 
+# On a busy route even stray fixes add up, so a point also needs this share of the journeys of the route's best one.
+LEAST_SUPPORT = 0.1
+
 
 def learn_corridors(pings: DataFrame, spacing_km: float = SPACING_KM) -> DataFrame:
     """Waypoints about ``spacing_km`` apart for each route, numbered in travel order.
 
     Pings are grouped by the distance they have left to go, and each group gives its median position, which
-    ignores detours of a minority. Points that do not continue the line of their neighbours come from jumps
-    of the receiver and are left out. This suits routes that keep closing in on their destination.
+    ignores detours of a minority. Rare points, and those that do not continue the line of their neighbours, come
+    from jumps of the receiver and are left out. This suits routes that keep closing in on their destination.
     """
 
     def on_earth(point: str) -> Column:
@@ -40,10 +43,13 @@ def learn_corridors(pings: DataFrame, spacing_km: float = SPACING_KM) -> DataFra
         F.count("*").alias("journeys"),
     )
     # The size of the earth bounds a route's stages.
-    in_travel_order = Window.partitionBy("route_id").orderBy(F.desc("stage"))
+    route = Window.partitionBy("route_id")
+    in_travel_order = route.orderBy(F.desc("stage"))
     to_neighbour = F.least(*(planar_km("point", side("point").over(in_travel_order)) for side in (F.lag, F.lead)))
     return (
-        stages.withColumn("continues", to_neighbour <= 3 * spacing_km)
+        stages.withColumn("support", F.col("journeys") / F.max("journeys").over(route))
+        .where(F.col("support") >= LEAST_SUPPORT)
+        .withColumn("continues", to_neighbour <= 3 * spacing_km)
         .where(F.col("continues") | (F.col("journeys") >= CONVINCING_JOURNEYS))
         .select("route_id", F.row_number().over(in_travel_order).alias("position"), "point", "journeys")
     )

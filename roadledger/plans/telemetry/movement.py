@@ -1,4 +1,4 @@
-"""Pings folded into detours and driving sessions."""
+"""Pings folded into detours, driving sessions and arrivals."""
 
 from datetime import timedelta
 
@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 from roadledger.functions.geo import has_fix, planar_km
 from roadledger.functions.temporal import interval
+from roadledger.operators.joins import as_of_join
 from roadledger.operators.ordered import latest, scan
 from roadledger.operators.sessions import sessionize
+from roadledger.operators.versions import newest
 from roadledger.plans.telemetry.deviation import deviating_pings
 from roadledger.plans.telemetry.eta import EVENT_ORDER, is_given
+from roadledger.sources.scratch import materialize
 
 EPISODE_GAP = timedelta(minutes=10)
 SESSION_GAP = timedelta(minutes=30)
+ARRIVED_WITHIN_KM = 5.0
 
 
 def off_route_pings(pings: DataFrame, routes_waypoints: DataFrame) -> DataFrame:
@@ -48,3 +52,23 @@ def driving_sessions(located: DataFrame, gap: timedelta = SESSION_GAP) -> DataFr
         "distance_km": (F.sum, step_km),
     }
     return sessionize(steps, ["vehicle_id"], "event_time", gap, measures)
+
+
+def unrecorded_arrivals(pings: DataFrame, trips: DataFrame, within_km: float = ARRIVED_WITHIN_KM) -> DataFrame:
+    """Trips without an arrival whose vehicle did reach the destination, and when it was first seen there.
+
+    The nightly load holds back the deliveries of such a trip until someone closes it. A ping belongs to the trip
+    of its vehicle and route that departed last; of several, the one with the greatest id.
+    """
+    journey = ["vehicle_id", "route_id"]
+    is_there = has_fix("current_location") & (planar_km("current_location", "destination") <= within_km)
+    sightings = pings.where(is_given("vehicle_id") & is_there).select(*journey, "event_id", "event_time")
+    departures = trips.select(*journey, "departure_datetime", "trip_id", F.isnull("arrival_datetime").alias("is_open"))
+    departures = newest(departures, [*journey, "departure_datetime"], ["trip_id"])
+    sightings, departures = materialize(sightings, "sightings"), materialize(departures, "departures")
+    return (
+        as_of_join(sightings, departures, journey, "event_time", "departure_datetime", "event_id")
+        .where("is_open")
+        .groupBy("trip_id", *journey)
+        .agg(F.min("event_time").alias("seen_at_destination"))
+    )

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from roadledger.defaults import TODAY
-from roadledger.plans.telemetry import calls, deviation, eta, feeds
+from roadledger.plans.telemetry import calls, deviation, eta, feeds, movement
 from roadledger.sources.tables import Source, read_table, read_tables
 
 
@@ -51,3 +51,8 @@ def status_store_reconciliation(spark: SparkSession, source: Source, *, as_of: d
 def event_feed_health(spark: SparkSession, source: Source) -> DataFrame:
     """Events, repeats and late arrivals of both feeds, per day."""
     return feeds.feed_health({name: read_table(spark, source, name) for name in ("gps_pings", "app_events")})
+
+
+def unclosed_trip_arrivals(spark: SparkSession, source: Source) -> DataFrame:
+    """Trips that were never closed although the pings show them at their destination."""
+    return movement.unrecorded_arrivals(*read_tables(spark, source, "gps_pings", "trips"))

@@ -79,7 +79,9 @@ def test_every_query_is_listed_with_a_description(capsys):
     assert listed.keys() == catalog.queries().keys()
 
 
-@pytest.mark.parametrize("arguments", [[], ["check"], ["query", "--name", "nothing", "--source", "."]])
+@pytest.mark.parametrize(
+    "arguments", [[], ["check"], ["query", "--name", "nothing", "--source", "."], ["--conf", "bare", "list-queries"]]
+)
 def test_bad_arguments_are_refused(arguments):
     with pytest.raises(SystemExit, match="2"):
         main(arguments)

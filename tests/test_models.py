@@ -219,6 +219,13 @@ def test_waypoints_are_proposed_only_where_the_stored_ones_fail(spark, source_of
     assert learned[learned.route_id == 4].journeys.tolist() == [3] * 28
 
 
+def test_stray_fixes_do_not_add_up_to_a_waypoint_on_a_busy_route(spark, source_of):
+    pings = [ping for vehicle in range(1, 51) for ping in journey(1, vehicle)]
+    strays = [(-vehicle, *journey(1, vehicle)[0][1:6], (0.5, 1.0), (2.0, 1.0)) for vehicle in range(1, 5)]
+    learned = corridors.learn_corridors(read_table(spark, source_of(gps_pings=pings + strays), "gps_pings"))
+    assert learned.agg(F.min("point.lat")).first()[0] == 1
+
+
 def test_learned_corridors_cover_the_pings_of_other_vehicles(spark, sample):
     pings = read_table(spark, sample, "gps_pings").where("route_id = 7")
     learned = corridors.learn_corridors(pings.where("vehicle_id % 3 != 0"))

@@ -46,3 +46,16 @@ def test_deviation_is_measured_to_waypoints_and_judged_before_rounding(spark, so
         ("not_found", None, None),
         ("invalid", None, None),
     ]
+
+
+def test_an_arrival_is_credited_to_the_trip_that_departed_last(spark, source_of):
+    source = source_of(
+        trips=[
+            (1, 1, None, 1, "2026-05-20"),
+            (2, 1, None, 1, "2026-06-01 08:00"),
+            (3, 2, None, 1, "2026-06-01 08:00", "2026-06-01 12:05"),
+            (4, 3, None, 1, "2026-06-01 08:00"),
+        ],
+        gps_pings=[ping(1, (3.04, 4.0)), ping(2, (3.0, 4.0), vehicle=2), ping(3, (3.05, 4.0), vehicle=3)],
+    )
+    assert sorted_tuples(queries.unclosed_trip_arrivals(spark, source)) == [(2, 1, 1, NOON)]
