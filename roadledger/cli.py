@@ -1,47 +1,16 @@
-"""The command line: ``roadledger <command> --help``.
-
-Each command below runs one job. Its parameters become the command's options, and its result the exit code.
-"""
+"""The command line, built from the functions in ``commands``: ``roadledger <command> --help``."""
 
 import argparse
 import inspect
-import json
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import asdict
 from datetime import date, datetime
 from typing import get_args
 
-from pyspark.sql import SparkSession
-
 from roadledger import catalog
-from roadledger.plans.etl import nightly, on_time, staging
-from roadledger.plans.models import lateness, learning, trips
-from roadledger.plans.quality import checks, summary
-from roadledger.plans.reports.publish import publish_reports
-from roadledger.plans.storage import backup, clustering, migration
-from roadledger.plans.warehouse import changes, history, star, views
+from roadledger.commands import COMMANDS, MODELS, STREAMS
+from roadledger.plans.etl import on_time
 from roadledger.session import build_session
-from roadledger.sources.store import Snapshot, Store
-from roadledger.sources.tables import read_tables, write_table
-from roadledger.streaming import deliveries, vehicles
-
-STREAMS = {
-    "verify-deliveries": deliveries.VerifyDeliveries,
-    "status-upsert": deliveries.StatusUpsert,
-    "mark-verification": deliveries.MarkVerification,
-    "vehicle-tracking": vehicles.VehicleTracking,
-    "eta-refresh": vehicles.EtaRefresh,
-    "deviation-alerts": vehicles.DeviationAlerts,
-    "deviation-episodes": vehicles.DeviationEpisodes,
-    "vehicle-sessions": vehicles.VehicleSessions,
-}
-# How to train each model, and how to apply it.
-MODELS = {
-    "fuel": (trips.train_fuel_model, trips.apply_fuel_model),
-    "duration": (trips.train_duration_model, trips.apply_duration_model),
-    "late-risk": (lateness.train_risk_model, lateness.apply_risk_model),
-}
 
 OPTION_HELP = {
     "archive": "the folder of the cold archive",
@@ -72,185 +41,14 @@ OPTION_HELP = {
 }
 
 
-def _print_sizes(state: Snapshot) -> None:
-    print(json.dumps({table: state.count(table) for table in sorted(state.tables)}))
-
-
-def nightly_load(
-    spark: SparkSession,
-    source: str,
-    warehouse: str,
-    run_time: datetime,
-    policy: str = "median",
-    arrived_since: datetime | None = None,
-    arrived_before: datetime | None = None,
-) -> None:
-    """Add new delivery facts to the warehouse and print the run's counters."""
-    options = nightly.LoadOptions(policy, arrived_since, arrived_before)
-    print(json.dumps(asdict(nightly.run_nightly_load(spark, source, warehouse, run_time, options))))
-
-
-def build_star(spark: SparkSession, source: str, warehouse: str, run_time: datetime) -> None:
-    """Rebuild all dimensions and the fact, with the fleet updates merged so far."""
-    _print_sizes(star.build_star(spark, source, warehouse, run_time))
-
-
-def merge_updates(
-    spark: SparkSession, source: str, warehouse: str, run_time: datetime, received_since: datetime | None = None
-) -> None:
-    """Merge the fleet updates received before the run time into the vehicles and the driver history."""
-    _print_sizes(changes.merge_fleet_updates(spark, source, warehouse, run_time, received_since))
-
-
-def stage_payloads(
-    spark: SparkSession, source: str, warehouse: str, run_time: datetime, received_since: datetime | None = None
-) -> None:
-    """Land the app's new JSON payloads in the staging table."""
-    _print_sizes(staging.stage_payloads(spark, source, warehouse, run_time, received_since))
-
-
-def conform(spark: SparkSession, source: str, output: str, run_time: datetime) -> None:
-    """Load the operational rows that fit the warehouse's limits and set the others aside."""
-    _print_sizes(staging.load_conformed(spark, source, output, run_time))
-
-
-def quarantine(spark: SparkSession, source: str, output: str) -> None:
-    """Store the deliveries that the nightly load drops and count them by reason."""
-    nightly.quarantine_rejected(spark, source, output).groupBy("reason").count().show(truncate=False)
-
-
-def sql(
-    spark: SparkSession, warehouse: str, statement: str, as_of: datetime | None = None, shown_rows: int = 50
-) -> None:
-    """Run SQL on the tables and role views of a warehouse or of a job's output, as they are or as they were."""
-    store = Store(spark, warehouse)
-    views.expose_warehouse(store.at(as_of) if as_of else store.snapshot())
-    spark.sql(statement).show(shown_rows, truncate=False)
-
-
-def expire(spark: SparkSession, warehouse: str, now: datetime) -> None:
-    """Give up history older than the retention and list the folders that may then be removed."""
-    store = Store(spark, warehouse)
-    history.expire_history(store, now)
-    print(*store.unused_folders(), sep="\n")
-
-
-def reports(spark: SparkSession, source: str, output: str, report_date: date) -> None:
-    """Publish the twelve operational reports for a date."""
-    _print_sizes(publish_reports(spark, source, output, report_date))
-
-
-def check(spark: SparkSession, source: str) -> int:
-    """Run the quality checks; the exit code is 1 if any fails."""
-    counts = checks.violation_counts(*read_tables(spark, source, "vehicles", "trips", "deliveries")).first()
-    print(json.dumps(counts.asDict()))
-    return 0 if counts["all_passed"] else 1
-
-
-def summarize(spark: SparkSession, source: str, output: str, run_time: datetime) -> None:
-    """Store table sizes and the quality verdict as JSON."""
-    summary.write_summary(spark, source, output, run_time).show(vertical=True)
-
-
-def migrate(spark: SparkSession, source: str, target: str) -> int:
-    """Copy the operational tables to a store and reconcile; the exit code is 1 if any row differs."""
-    migration.migrate(spark, source, target)
-    compared = migration.reconcile(spark, source, target)
-    compared.show()
-    return 0 if compared.where("differing_rows > 0").isEmpty() else 1
-
-
-def back_up(spark: SparkSession, source: str, archive: str, compression: str = "none") -> None:
-    """Write a cold archive and verify it."""
-    backup.back_up(spark, source, archive, compression)
-
-
-def restore(spark: SparkSession, archive: str, target: str) -> None:
-    """Insert the tables of a cold archive into a source folder or database."""
-    for name in backup.FORMATS:
-        write_table(backup.restore(spark, archive, name), target, name)
-
-
-def cluster(spark: SparkSession, source: str, output: str) -> None:
-    """Lay out trips, deliveries and maintenance for the reports' access paths."""
-    clustering.cluster_tables(spark, source, output)
-
-
-def stream(
-    spark: SparkSession, job: str, source: str, output: str, every: str | None = None, export: str | None = None
-) -> None:
-    """Run a streaming job until it has caught up, or for ever at an interval such as '5 minutes'."""
-    running = STREAMS[job](spark, source, output)
-    if every:
-        running.start(every).awaitTermination()
-        return
-    result = running.catch_up()
-    if export:
-        result.write.parquet(export)
-
-
-def train(spark: SparkSession, model: str, source: str, output: str, holdout_start: date) -> None:
-    """Fit and save a model and print how it does on the held-out rows."""
-    train_model, _ = MODELS[model]
-    print(json.dumps(train_model(spark, source, output, holdout_start).evaluation))
-
-
-def predict(spark: SparkSession, model: str, trained: str, source: str, since: date, output: str) -> None:
-    """Apply a saved model to a source's trips or deliveries and write the predictions as Parquet."""
-    _, apply_model = MODELS[model]
-    apply_model(spark, source, Store(spark, trained).read(learning.MODEL), since).write.parquet(output)
-
-
-def query(
-    spark: SparkSession,
-    name: str,
-    source: str,
-    as_of: date | None = None,
-    seed: int | None = None,
-    output: str | None = None,
-    shown_rows: int = 50,
-) -> None:
-    """Run a ready-made query and show its result, or write it as Parquet."""
-    function = catalog.queries()[name]
-    given = {option: value for option, value in {"as_of": as_of, "seed": seed}.items() if value is not None}
-    if unused := given.keys() - inspect.signature(function).parameters.keys():
-        raise SystemExit(f"{name} does not take {' or '.join(sorted(unused))}")
-    result = function(spark, source, **given)
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show(shown_rows, truncate=False)
-
-
-def list_queries() -> None:
-    """Show the ready-made queries and what each returns."""
-    for name, function in catalog.queries().items():
-        print(f"{name:35} {inspect.getdoc(function).splitlines()[0]}")
+def _zoneless_time(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    if moment.tzinfo:
+        raise argparse.ArgumentTypeError("give the time without a zone, as the tables do")
+    return moment
 
 
-COMMANDS = (
-    nightly_load,
-    build_star,
-    merge_updates,
-    stage_payloads,
-    conform,
-    quarantine,
-    sql,
-    expire,
-    reports,
-    check,
-    summarize,
-    migrate,
-    back_up,
-    restore,
-    cluster,
-    stream,
-    train,
-    predict,
-    query,
-    list_queries,
-)
-_READERS = {str: str, int: int, date: date.fromisoformat, datetime: datetime.fromisoformat}
+_READERS = {str: str, int: int, date: date.fromisoformat, datetime: _zoneless_time}
 
 
 def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:

@@ -5,8 +5,9 @@ import pytest
 
 from roadledger import catalog
 from roadledger.cli import main
+from roadledger.sources.store import Store
 from roadledger.sources.tables import read_table
-from tests.support import sorted_tuples, tuples
+from tests.support import at, sorted_tuples, tuples
 
 
 def test_load_then_query_the_warehouse_as_it_was(source_of, tmp_path, capsys):
@@ -21,6 +22,31 @@ def test_load_then_query_the_warehouse_as_it_was(source_of, tmp_path, capsys):
     assert "TRK-5" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    "command, printed",
+    [
+        ("merge-updates --warehouse {folder} --run-time 2026-07-01", '"vehicle_master": 11'),
+        ("build-star --warehouse {folder} --run-time 2026-07-01", '"dim_time": 1440'),
+        ("stage-payloads --warehouse {folder} --run-time 2026-07-01", '"staging_unreadable"'),
+        ("conform --output {folder} --run-time 2026-07-01", '"conform_rejects"'),
+        ("quarantine --output {folder}", "weight_out_of_range"),
+        ("summarize --output {folder} --run-time 2026-07-01", "validations_passed | false"),
+        ("migrate --target {folder}", "differing_rows"),
+    ],
+)
+def test_jobs_report_what_they_stored(awkward, tmp_path, capsys, command, printed):
+    assert main([*(word.format(folder=tmp_path) for word in command.split()), "--source", awkward]) == 0
+    assert printed in capsys.readouterr().out
+
+
+def test_expiring_lists_the_folders_that_are_no_longer_needed(spark, tmp_path, capsys):
+    for day in ("2026-01-01", "2026-02-01"):
+        with Store(spark, str(tmp_path)).begin("load", at(day)) as batch:
+            batch.replace("members", spark.range(1))
+    main(["expire", "--warehouse", str(tmp_path), "--now", "2026-07-01"])
+    assert capsys.readouterr().out.splitlines() == [str(folder) for folder in tmp_path.glob("members/0-*")]
+
+
 def test_failed_checks_set_the_exit_code(awkward, empty):
     assert (main(["check", "--source", awkward]), main(["check", "--source", empty])) == (1, 0)
 
@@ -80,7 +106,14 @@ def test_every_query_is_listed_with_a_description(capsys):
 
 
 @pytest.mark.parametrize(
-    "arguments", [[], ["check"], ["query", "--name", "nothing", "--source", "."], ["--conf", "bare", "list-queries"]]
+    "arguments",
+    [
+        [],
+        ["check"],
+        ["query", "--name", "nothing", "--source", "."],
+        ["--conf", "bare", "list-queries"],
+        ["expire", "--warehouse", ".", "--now", "2026-07-01T02:00+02:00"],
+    ],
 )
 def test_bad_arguments_are_refused(arguments):
     with pytest.raises(SystemExit, match="2"):

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import AnalysisException
-from pyspark.sql import Observation
+from pyspark.sql import DataFrameWriter, Observation
 from pyspark.sql import functions as F
 
 from roadledger.session import concurrently
@@ -143,6 +143,16 @@ def test_a_database_table_is_read_in_id_ranges_with_declared_types(spark, frame,
     assert "made-up" not in repr(database)
 
 
+def test_a_database_is_written_in_batches_over_few_connections(frame, monkeypatch):
+    sent = {}
+    monkeypatch.setattr(DataFrameWriter, "options", lambda writer, **options: sent.update(options) or writer)
+    monkeypatch.setattr(DataFrameWriter, "save", lambda writer: None)
+    # The address is made up for the test; nothing connects to it.
+    database = Database("jdbc:postgresql://example.invalid/fleet", connections=3, batch_rows=500)
+    write_table(frame(SCHEMAS["routes"], [(1,)]), database, "routes")
+    assert {"dbtable": "routes", "numPartitions": 3, "batchsize": "500"}.items() <= sent.items()
+
+
 def test_a_jdbc_url_takes_its_credentials_from_the_environment(spark, frame, monkeypatch):
     def answer(self, session, options):
         return frame(SCHEMAS["customer_types"], [(options["user"], options.get("password"))])
