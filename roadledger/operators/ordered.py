@@ -155,7 +155,8 @@ def _slice_large_groups(rows: DataFrame, keys: Sequence[str], sort_key: Column)
         same_group = [F.col(key).eqNullSafe(F.col(f"_cut_{key}")) for key in keys]
         sliced = rows.join(F.broadcast(cuts), same_group, "left")
     else:
-        sliced = rows.withColumns({"_group": F.lit(0), "_cuts": cuts.select("_cuts").scalar()})
+        only_group = cuts.select(F.struct("_group", "_cuts")).scalar()
+        sliced = rows.withColumn("_only", only_group).select(*rows.columns, "_only.*")
 
     # Binary search for the number of cut points at or before the row.
     sliced = sliced.withColumn("_slice", F.lit(0))

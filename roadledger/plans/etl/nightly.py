@@ -22,7 +22,7 @@ from roadledger.plans.warehouse.changes import DRIVER_HISTORY, with_driver_versi
 from roadledger.session import concurrently
 from roadledger.sources.scratch import materialize, materialize_with_totals, scratch_scope
 from roadledger.sources.store import Batch, Snapshot, Store
-from roadledger.sources.tables import Source, read_stable, read_tables
+from roadledger.sources.tables import Source, read_stable, read_tables, small_table
 
 logger = logging.getLogger(__name__)
 
@@ -176,28 +176,37 @@ def _with_member_keys(trips: DataFrame, warehouse: Snapshot) -> DataFrame:
 
 
 def observed_dimensions(valid: DataFrame) -> dict[str, DataFrame]:
-    """The vehicles, drivers and routes that ``valid`` uses, and the default customer unless it is empty."""
-    members = {
-        subject: valid.select(f"{subject}_id").where(F.col(f"{subject}_id").isNotNull()).distinct()
-        for subject in _OBSERVED
-    }
-    members["customer"] = valid.select(F.lit(model.DEFAULT_CUSTOMER_KEY).alias("customer_id")).distinct()
-    defaults = {
-        **{f"{subject}_key": F.col(f"{subject}_id") for subject in members},
-        "status": F.lit(OBSERVED_STATUS),
-        "customer_name": F.lit(model.DEFAULT_CUSTOMER_NAME),
-        "customer_type": F.lit(model.DEFAULT_CUSTOMER_TYPE),
-    }
-    return {f"dim_{subject}": model.shaped(ids, f"dim_{subject}", defaults) for subject, ids in members.items()}
+    """The vehicles, drivers and routes that ``valid`` uses, as rows of their dimensions."""
+    members = {}
+    for subject in _OBSERVED:
+        table, member_id = f"dim_{subject}", F.col(f"{subject}_id")
+        ids = valid.select(member_id).where(member_id.isNotNull()).distinct()
+        members[table] = model.shaped(ids, table, {f"{subject}_key": member_id, "status": F.lit(OBSERVED_STATUS)})
+    return members
+
+
+def default_customer(spark: SparkSession) -> DataFrame:
+    """The row of the customer dimension that the nightly facts are billed to."""
+    key = model.DEFAULT_CUSTOMER_KEY
+    columns = "customer_key bigint, customer_id bigint, customer_name string, customer_type string"
+    row = small_table(spark, [(key, key, model.DEFAULT_CUSTOMER_NAME, model.DEFAULT_CUSTOMER_TYPE)], columns)
+    return model.shaped(row, "dim_customer")
 
 
 def load_observed_dimensions(batch: Batch, valid: DataFrame) -> None:
-    """Add the members that the dimensions lack. A dimension without new members stays as it is."""
+    """Add the members that ``valid`` uses and the dimensions lack. A dimension without new ones stays as it is."""
+
+    def load_default_customer() -> None:
+        is_default = F.col("customer_key") == model.DEFAULT_CUSTOMER_KEY
+        is_stored = batch.count("dim_customer") and not batch.read("dim_customer").where(is_default).isEmpty()
+        if not is_stored and not valid.isEmpty():
+            batch.append("dim_customer", default_customer(batch.spark))
+
     loads = {
         table: partial(batch.insert_new, table, members, key=model.natural_key(table))
         for table, members in observed_dimensions(valid).items()
     }
-    concurrently(batch.spark, loads)
+    concurrently(batch.spark, {**loads, "dim_customer": load_default_customer})
 
 
 def fact_totals(fact: DataFrame) -> DataFrame:

@@ -76,14 +76,15 @@ def apply_fuel_model(spark: SparkSession, source: Source, model: DataFrame, sinc
 
 def train_fuel_model(spark: SparkSession, source: Source, output: str, holdout_start: date) -> Training:
     """Learn litres per kilometre from earlier trips; the baseline is the fleet's average."""
-    inputs = fuel_inputs(*read_tables(spark, source, "trips", "routes", "vehicles"))
-    is_held_out = _departs_from(holdout_start)
-    history = inputs.where(~is_held_out & (F.col("fuel_consumed_liters") > 0))
-    fleet_rate = history.agg(ratio(F.sum("fuel_consumed_liters"), F.sum("distance_km"))).first()[0] or 1.0
+    trips, routes, vehicles = read_tables(spark, source, "trips", "routes", "vehicles")
+    measured = trips.where(~_departs_from(holdout_start) & (F.col("fuel_consumed_liters") > 0))
+    driven = measured.join(routes.where(F.col("distance_km") > 0), "route_id")
+    fleet_rate = driven.agg(ratio(F.sum("fuel_consumed_liters"), F.sum("distance_km"))).first()[0] or 1.0
     rate = _within(ratio("fuel_consumed_liters", "distance_km"), fleet_rate / FUEL_SPREAD, fleet_rate * FUEL_SPREAD)
 
     def predict(model: DataFrame) -> DataFrame:
-        return predict_fuel(model, inputs.where(is_held_out)).select(
+        held_out = fuel_inputs(trips.where(_departs_from(holdout_start)), routes, vehicles)
+        return predict_fuel(model, held_out).select(
             "trip_id",
             F.col("fuel_consumed_liters").alias("actual_liters"),
             "predicted_liters",
@@ -94,7 +95,7 @@ def train_fuel_model(spark: SparkSession, source: Source, output: str, holdout_s
         errors = _absolute_errors("actual_liters", "predicted_liters", "baseline_liters")
         return scored.where(F.col("actual_liters") > 0).agg(*errors)
 
-    model = fit_linear(history, F.log(rate), neutral=math.log(fleet_rate))
+    model = fit_linear(fuel_inputs(measured, routes, vehicles), F.log(rate), neutral=math.log(fleet_rate))
     return release(model, Store(spark, output), predict, evaluate)
 
 

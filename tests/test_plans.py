@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from roadledger import catalog
@@ -94,3 +95,16 @@ def test_plans_force_no_broadcast_and_use_neither_nested_loops_nor_python(spark,
 @pytest.mark.parametrize("name", ["trip_schedule_leveling", "tracking_number_backfill"])
 def test_numbering_a_whole_table_needs_no_single_partition(spark, sample, name):
     assert "SinglePartition" not in final_plan(QUERIES[name](spark, sample))
+
+
+@pytest.mark.parametrize("name", ["fact_time_travel", "eta_accuracy_backtest"])
+def test_intermediate_writes_use_no_nested_loops_either(spark, awkward, monkeypatch, name):
+    plans, save = [], DataFrameWriter.save
+
+    def recording(writer: DataFrameWriter, path: str) -> None:
+        plans.append(writer._df._jdf.queryExecution().sparkPlan().toString())
+        save(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "save", recording)
+    QUERIES[name](spark, awkward)
+    assert plans and not re.findall("NestedLoop|CartesianProduct|Python", "".join(plans))
