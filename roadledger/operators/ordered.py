@@ -117,8 +117,8 @@ def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **outputs:
             for name, out in outputs.items()
         ),
     )
-    within = sliced.withColumns(
-        {name: out.within(_window([*keys, "_slice"], order, out)) for name, out in outputs.items()}
+    within = _dealt_out(sliced, keys).withColumns(
+        {name: out.within(_window([*keys, "_slice", "_task"], order, out)) for name, out in outputs.items()}
     )
     # One row per slice: the size follows the number of shuffle partitions, not the data.
     return within.join(F.broadcast(carried), ["_group", "_slice"], "left").select(
@@ -131,6 +131,14 @@ def _window(keys: Sequence[str], order: Sequence[str], output: Scan) -> WindowSp
     return Window.partitionBy(*keys).orderBy(*map(F.desc if output.backward else F.asc, order))
 
 
+def _dealt_out(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Hand each group's slices to one ``_task`` after the other. Hashing them would give some tasks several."""
+    tasks = shuffle_partitions(sliced.sparkSession)
+    first_task = F.hash(*keys).cast("bigint") if keys else F.lit(0)
+    task = F.pmod(first_task + F.col("_slice"), F.lit(tasks)).cast("int")
+    return sliced.withColumn("_task", task).repartitionById(tasks, "_task")
+
+
 def _slice_large_groups(rows: DataFrame, keys: Sequence[str], sort_key: Column) -> DataFrame | None:
     """Add ``_slice`` and, for rows of large groups, ``_group``. None if no group is large."""
     spark = rows.sparkSession

@@ -44,14 +44,14 @@ def daily_delivery_etl(spark: SparkSession, source: Source) -> DataFrame:
 def incremental_fact_load(spark: SparkSession, source: Source) -> DataFrame:
     """Replay three loads as a recovery drill, and show which of them stored each fact.
 
-    The second is abandoned after writing its files and then started again.
+    The second is abandoned after writing its files and then started again, and the third is started twice.
     """
     store = Store(spark, scratch_path(spark, "warehouse"))
     first, interrupted, last = RECENT_RUNS
     _replay(store, source, first)
     abandoned = store.begin(nightly.JOB, interrupted)
     nightly.stage_load(abandoned, source, interrupted, nightly.LoadOptions(arrived_before=interrupted))
-    _replay(store, source, interrupted, last)
+    _replay(store, source, interrupted, last, last)
     return store.read(model.FACT).select(
         "delivery_id",
         "etl_batch_id",

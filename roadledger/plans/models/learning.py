@@ -67,7 +67,7 @@ def fit_linear(rows: DataFrame, label: Column, neutral: float = 0.0, shrinkage:
 
 
 def fit_logistic(rows: DataFrame, label: Column, shrinkage: float = 30.0) -> DataFrame:
-    """Logistic regression, whose scores are log odds; an effect needs about ``shrinkage`` rows to count by half."""
+    """Logistic regression, whose scores are log odds; ``shrinkage`` pulls the effects towards 0."""
     regression = GeneralizedLinearRegression(family="binomial", weightCol="weight", tol=1e-3)
     return _fit(rows, label.cast("double"), regression, shrinkage, neutral=0.5)
 
@@ -75,7 +75,13 @@ def fit_logistic(rows: DataFrame, label: Column, shrinkage: float = 30.0) -> Dat
 def _fit(rows: DataFrame, label: Column, regression: Estimator, shrinkage: float, neutral: float) -> DataFrame:
     cells, totals = materialize_with_totals(_cells(rows, label, neutral), "training-cells", rows=F.sum("weight"))
     encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MOST_EFFECTS).fit(cells)
-    fitted = regression.setRegParam(shrinkage / totals["rows"]).fit(encoder.transform(cells))
+    # MLlib starts a heavy cell at its own extreme log odds, from where it can diverge. Shares start all near 0.
+    share = (F.col("weight") / totals["rows"]).alias("weight")
+    examples = encoder.transform(cells).select("features", "label", share).persist()
+    try:
+        fitted = regression.setRegParam(shrinkage / totals["rows"]).fit(examples)
+    finally:
+        examples.unpersist()
 
     # Rounding removes what the order of summation did to the last digits.
     effects = [(INTERCEPT, None, round(fitted.intercept, 6))]

@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # With few partitions, a key that holds a third of the rows stays under the default factor of 5.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Split a hot join partition even when that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Micro-batches and iterations repeat more generated classes than the default cache holds.
@@ -24,7 +26,7 @@ SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Leave ``master`` out under ``spark-submit``."""
+    """Start or reuse a session; ``settings`` override those above. Leave ``master`` out under ``spark-submit``."""
     builder = SparkSession.builder.appName("roadledger").config(map={**SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadledger.defaults import HOLDOUT_START
-from roadledger.plans.models import corridors, lateness, queries, trips
+from roadledger.plans.models import corridors, lateness, learning, queries, trips
 from roadledger.plans.telemetry.deviation import check_deviation
 from roadledger.session import concurrently
 from roadledger.sources.tables import read_table, read_tables
@@ -68,6 +68,19 @@ def test_late_risk_ranks_well_and_is_calibrated(trained):
     assert trained["risk"].evaluation["area_under_roc"] == pytest.approx(area)
 
 
+def test_logistic_fitting_converges_when_many_rows_are_alike(spark):
+    pattern = F.col("id") % 400
+    rows = spark.range(400 * 5000).select(
+        learning.traits(route=pattern % 20, hour=F.floor(pattern / 20)).alias("traits"),
+        (F.pmod(F.hash(pattern), F.lit(5)) == 0).alias("is_late"),
+    )
+    scored = learning.score(learning.fit_logistic(rows, F.col("is_late")), rows)
+    probability = 1 / (1 + F.exp(-F.col("score")))
+    by_route = scored.groupBy("traits.route").agg(F.avg(probability), F.expr("avg(int(is_late))"))
+    for _, predicted, real in tuples(by_route):
+        assert predicted == pytest.approx(real, abs=0.001)
+
+
 def test_predictions_depend_neither_on_later_outcomes_nor_on_row_order(spark, trained, outcomes_hidden, tmp_path):
     blind = train_all(spark, outcomes_hidden, tmp_path)
     for model, outcome in (("fuel", "actual_liters"), ("duration", "actual_minutes"), ("risk", "is_late")):
