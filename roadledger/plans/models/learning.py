@@ -1,7 +1,7 @@
 """Fitting, saving and judging additive models on categorical traits.
 
 Training rows are first reduced to one weighted row per combination of traits, and MLlib solves the models from
-their normal equations. That takes one pass over the data and gives the same model under any partitioning.
+their normal equations. That takes one pass over the data and gives the same predictions under any partitioning.
 
 A fitted model is a small table of ``trait``, ``value`` and ``effect``. Analysts can read it, and scoring is a join.
 """
@@ -83,11 +83,11 @@ def _fit(rows: DataFrame, label: Column, regression: Estimator, shrinkage: float
     finally:
         examples.unpersist()
 
-    # Rounding removes what the order of summation did to the last digits.
-    effects = [(INTERCEPT, None, round(fitted.intercept, 6))]
+    # Not rounded: the order of summation shifts the last digits of single effects, but cancels in their sum.
+    effects = [(INTERCEPT, None, fitted.intercept)]
     for term, effect in zip(encoder.vocabulary, fitted.coefficients.toArray().tolist()):
         trait, has_value, value = term.partition("=")
-        effects.append((trait, value if has_value else None, round(effect, 6)))
+        effects.append((trait, value if has_value else None, effect))
     return small_table(rows.sparkSession, effects, "trait string, value string, effect double").coalesce(1)
 
 
