@@ -16,7 +16,11 @@ from roadledger.functions import ColumnLike, column
 from roadledger.session import shuffle_partitions
 from roadledger.sources.scratch import materialize
 
-SLICES_PER_PARTITION = 2
+# A table is worked on by all shuffle partitions only if each then gets this many rows.
+ROWS_PER_TASK = 100_000
+FEWEST_TASKS = 16
+
+SLICES_PER_TASK = 2
 SAMPLED_ROWS_PER_SLICE = 40
 
 
@@ -100,7 +104,10 @@ def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **outputs:
     times, mostly just its keys, so materialize it first if it is expensive to compute.
     """
     sort_key = F.struct(*order)
-    sliced = _slice_large_groups(rows, keys, sort_key)
+    size = rows.count()
+    tasks = min(shuffle_partitions(rows.sparkSession), max(FEWEST_TASKS, size // ROWS_PER_TASK))
+    sampled_share = min(1.0, SAMPLED_ROWS_PER_SLICE * SLICES_PER_TASK * tasks / max(size, 1))
+    sliced = _slice_large_groups(rows, keys, sort_key, sampled_share)
     if sliced is None:
         return rows.withColumns({name: out.within(_window(keys, order, out)) for name, out in outputs.items()})
 
@@ -117,7 +124,7 @@ def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **outputs:
             for name, out in outputs.items()
         ),
     )
-    within = _dealt_out(sliced, keys).withColumns(
+    within = _dealt_out(sliced, keys, tasks).withColumns(
         {name: out.within(_window([*keys, "_slice", "_task"], order, out)) for name, out in outputs.items()}
     )
     # One row per slice: the size follows the number of shuffle partitions, not the data.
@@ -131,23 +138,23 @@ def _window(keys: Sequence[str], order: Sequence[str], output: Scan) -> WindowSp
     return Window.partitionBy(*keys).orderBy(*map(F.desc if output.backward else F.asc, order))
 
 
-def _dealt_out(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _dealt_out(sliced: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
     """Hand each group's slices to one ``_task`` after the other. Hashing them would give some tasks several."""
-    tasks = shuffle_partitions(sliced.sparkSession)
     first_task = F.hash(*keys).cast("bigint") if keys else F.lit(0)
     task = F.pmod(first_task + F.col("_slice"), F.lit(tasks)).cast("int")
     return sliced.withColumn("_task", task).repartitionById(tasks, "_task")
 
 
-def _slice_large_groups(rows: DataFrame, keys: Sequence[str], sort_key: Column) -> DataFrame | None:
-    """Add ``_slice`` and, for rows of large groups, ``_group``. None if no group is large."""
+def _slice_large_groups(rows: DataFrame, keys: Sequence[str], sort_key: Column, share: float) -> DataFrame | None:
+    """Add ``_slice`` and, for rows of large groups, ``_group``, judging by a ``share`` of the rows.
+
+    None if no group is large.
+    """
     spark = rows.sparkSession
-    sample_size = SAMPLED_ROWS_PER_SLICE * SLICES_PER_PARTITION * shuffle_partitions(spark)
-    fraction = min(1.0, sample_size / max(rows.count(), 1))
     sampled = F.sort_array(F.collect_list("_sort_key"))
     found = (
         rows.select(*keys, sort_key.alias("_sort_key"))
-        .sample(fraction, seed=0)
+        .sample(share, seed=0)
         .groupBy(*(F.col(key).alias(f"_cut_{key}") for key in keys))
         .agg(F.filter(sampled, lambda _, index: (index + 1) % SAMPLED_ROWS_PER_SLICE == 0).alias("_cuts"))
         .where(F.size("_cuts") > 0)
