@@ -38,6 +38,15 @@ def find(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.where(ordered[places] == values, places, -1)
 
 
+def among(hashes: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """Which hashes are in a short ascending array. A table of low bits rules out most without a search."""
+    possible = np.zeros(1 << 16, bool)
+    possible[ordered.astype(np.uint16)] = True
+    found = possible[hashes.astype(np.uint16)]
+    found[found] = find(ordered, hashes[found]) >= 0
+    return found
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser: a one-to-one map of unsigned 64-bit numbers in which each bit affects all."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

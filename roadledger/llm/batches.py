@@ -19,9 +19,11 @@ Batches = Iterable[pa.RecordBatch]
 Columns = Sequence[pa.Array | np.ndarray | Sequence]
 
 
-def map_batches(rows: DataFrame, work: Callable[..., Iterator[Columns]], schema: str, *arguments) -> DataFrame:
+def map_batches(
+    rows: DataFrame, work: Callable[..., Iterator[Columns]], schema: str | StructType, *arguments
+) -> DataFrame:
     """Call ``work(batches, *arguments)`` once per partition. It yields the columns of ``schema``, in order."""
-    fields = to_arrow_schema(StructType.fromDDL(schema))
+    fields = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
     def run(batches: Batches) -> Batches:
         for columns in work(batches, *arguments):

@@ -22,14 +22,14 @@ def texts_of(documents: DataFrame, whole_rows: bool = False) -> DataFrame:
     return documents.select(*columns, *([F.struct("*").alias("row")] if whole_rows else []))
 
 
-def with_text(rows: DataFrame, *added: str) -> DataFrame:
-    """Unpack ``row`` with ``text`` as its text, followed by the ``added`` columns, which replace any namesakes."""
-    row = F.col("row")
-    for name in ("text", *added):
-        row = row.withField(name, F.col(name))
-    return rows.select(F.inline(F.array(row)))
-
-
 def editable(documents: DataFrame) -> DataFrame:
-    """``texts_of`` with whole rows for ``with_text``, but without carrying each text twice."""
+    """``texts_of`` with whole rows whose own text is blanked, so that it is not carried twice."""
     return texts_of(documents, whole_rows=True).withColumn("row", F.col("row").withField("text", F.lit("")))
+
+
+def unpack_row(rows: DataFrame, *added: str) -> DataFrame:
+    """The fields of ``row`` and then the ``added`` columns, which replace fields of the same name."""
+    row = F.col("row")
+    for name in added:
+        row = row.withField(name, F.col(name))
+    return rows.select(row.alias("row")).select("row.*")

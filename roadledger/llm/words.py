@@ -34,15 +34,27 @@ class Words:
         """The number of the text that each of the given words stands in."""
         return np.searchsorted(self.bounds, words, "right") - 1
 
+    def between(self, first: int, stop: int) -> list[bytes]:
+        """Some consecutive words."""
+        return [self.data[a:b] for a, b in zip(self.starts[first:stop].tolist(), self.ends[first:stop].tolist())]
+
     def column(self) -> pa.Array:
         """The words as an Arrow column of bytes."""
         return binary_column(np.frombuffer(self.data, np.uint8)[self._inside], bounds_of(self.ends - self.starts))
 
-    def spaced(self) -> tuple[bytes, np.ndarray]:
-        """All words with one space after each, and the place there at which each word starts."""
+    def passages(self, firsts: np.ndarray, lengths: np.ndarray | int) -> list[bytes]:
+        """Runs of consecutive words, given by their first word and number of words, joined by single spaces."""
         data, kept = np.frombuffer(self.data, np.uint8).copy(), self._inside.copy()
         data[self.ends], kept[self.ends] = ord(" "), True
-        return data[kept].tobytes(), bounds_of(self.ends - self.starts + 1)
+        spaced, places = data[kept].tobytes(), bounds_of(self.ends - self.starts + 1)
+        return [spaced[a : b - 1] for a, b in zip(places[firsts].tolist(), places[firsts + lengths].tolist())]
+
+    def without(self, text: int, dropped: np.ndarray) -> bytes:
+        """One text without the words marked in ``dropped``, each with the white space after it."""
+        places = np.append(self.starts[self.bounds[text] : self.bounds[text + 1]], self.text_starts[text + 1] - 1)
+        switches = np.flatnonzero(np.diff(dropped, prepend=False, append=False))
+        edges = [self.text_starts[text], *places[switches], places[-1]]
+        return b"".join(self.data[start:stop] for start, stop in zip(edges[0::2], edges[1::2]))
 
     def hashes(self, first_bytes: int | None = None) -> np.ndarray:
         """An unsigned 64-bit hash of each word, or of its beginning."""

@@ -29,7 +29,7 @@ def prose(seed: int, words: int, vocabulary: int = 5000) -> str:
 def edited(text: str, seed: int, edits: int) -> str:
     """The text with some words replaced, dropped or added."""
     draws, words = random.Random(seed), text.split(" ")
-    for _ in range(edits):
+    for _ in range(min(edits, len(words))):
         place = draws.randrange(len(words))
         words[place : place + 1] = draws.choice([[f"x{draws.randrange(50)}"], [], [words[place], "extra"]])
     return " ".join(words)
