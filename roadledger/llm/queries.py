@@ -1,20 +1,76 @@
 """Ready-made queries: each corpus operator with its production settings, on the tables in a folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadledger.llm import byte_pairs, exact_copies
+from roadledger.llm import aligned_lines, byte_pairs, exact_copies, licenses, packing, repeats, toxicity
 from roadledger.llm.corpus import read_corpus_table
 from roadledger.llm.fragments import TOKEN_ID
+from roadledger.llm.license_notices import BASE_PHRASES
+from roadledger.llm.neighbours.lists import nearest_neighbours
+from roadledger.llm.similar.join import similarity_groups
+from roadledger.llm.similar.shingles import Similarity
+from roadledger.llm.token_totals import TokenLedger, count_tokens
 from roadledger.llm.vocabularies import Vocabulary, tokenizer_file
+from roadledger.sources.scratch import scratch_path
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
+TRAINING_TOKENIZER = "byte_bpe_50k.json"
+
+
+def _documents(spark: SparkSession, folder: str) -> DataFrame:
+    return read_corpus_table(spark, folder, "documents")
+
+
+def _texts(spark: SparkSession, folder: str) -> DataFrame:
+    return _documents(spark, folder).select("doc_id", "text")
+
+
+def token_totals(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Documents and tokens by source, language and tokenizer version, after entering the corpus in a new ledger."""
+    vocabulary = Vocabulary.read(spark, tokenizer_file(TRAINING_TOKENIZER, tokenizer_folder))
+    ledger = TokenLedger(spark, scratch_path(spark, "token-ledger"))
+    ledger.apply("corpus", count_tokens(_documents(spark, folder), vocabulary))
+    return ledger.totals()
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group and number of links, at a Jaccard similarity of 0.9 on three-word shingles."""
+    return similarity_groups(_texts(spark, folder), Similarity(width=3, threshold=0.9), count_links=True)
+
+
+def without_copied_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text without the blocks of lines that align with an earlier document."""
+    return aligned_lines.remove_aligned_blocks(_texts(spark, folder))
+
+
+def license_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's plain mentions of the MIT, Apache and GPL licences, all its licences and its best coverage."""
+
+    def labels(matches: str) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.col(matches)["label"])), ",")
+
+    base = F.filter("matches", lambda match: match["template"] < len(BASE_PHRASES))
+    return (
+        licenses.scan_licenses(_texts(spark, folder))
+        .withColumn("base", base)
+        .select(
+            "doc_id",
+            "n_words",
+            F.size("base").cast("long").alias("n_base"),
+            F.array_min("base.word").alias("first_word"),
+            F.array_max("base.word").alias("last_word"),
+            labels("base").alias("base_labels"),
+            labels("matches").alias("labels"),
+            F.zeroifnull(F.array_max("matches.coverage")).alias("score"),
+        )
+    )
 
 
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
     vocabulary = Vocabulary.read(spark, tokenizer_file(MULTILINGUAL_RANKS, tokenizer_folder))
-    encoded = byte_pairs.encode_documents(read_corpus_table(spark, folder, "documents"), vocabulary)
+    encoded = byte_pairs.encode_documents(_texts(spark, folder), vocabulary)
     return byte_pairs.decode_documents(encoded, vocabulary).select(
         "doc_id",
         (F.octet_length("ids") / TOKEN_ID.itemsize).cast("long").alias("n_tokens"),
@@ -23,6 +79,47 @@ def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_folder: str | Non
     )
 
 
+def sequence_layout(documents: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
+    """Where each piece of the documents lies in sequences of 2,048 tokens, with a checksum in place of its ids."""
+    vocabulary = Vocabulary.read(documents.sparkSession, tokenizer_file(TRAINING_TOKENIZER, tokenizer_folder))
+    return packing.pack(packing.cut_pieces(documents, vocabulary).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def packed_pieces(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """The ``sequence_layout`` of all documents."""
+    return sequence_layout(_texts(spark, folder), tokenizer_folder)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest neighbours, among all vectors, of those whose id is a multiple of 100."""
+    embeddings = read_corpus_table(spark, folder, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 100 == 0))
+
+
+def _is_held_out() -> Column:
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
+    """A model of the folder's labels. A fifth of the ids is held out, so that its accuracy can be measured."""
+    labels = read_corpus_table(spark, folder, "labels")
+    return toxicity.train_toxicity(_texts(spark, folder), labels.where(~_is_held_out()))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity score and verdict, and whether its label was held out of the training."""
+    score = toxicity_model(spark, folder).score(F.col("text"))
+    scored = _texts(spark, folder).select("doc_id", _is_held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each document's words repeat 50 words of an earlier one, with a digest of the others."""
+    single_spaced = F.trim(F.regexp_replace("text", r"\s{2,}|[\t-\r]", " "))
+    cut = repeats.remove_repeats(_texts(spark, folder))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
+
+
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document with the size of its group of identical texts and the newest of them, which stays."""
-    return exact_copies.copy_groups(read_corpus_table(spark, folder, "documents"), keep="largest")
+    return exact_copies.copy_groups(_texts(spark, folder), keep="largest")

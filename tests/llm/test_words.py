@@ -18,7 +18,8 @@ def test_words_are_those_of_each_text(texts):
     words, expected = Words(texts), [text.split() for text in texts]
     assert words.counts.tolist() == [len(each) for each in expected]
     assert words.column().to_pylist() == sum(expected, [])
-    assert words.spaced()[0] == b"".join(word + b" " for word in sum(expected, []))
+    some = words.counts > 0
+    assert words.passages(words.bounds[:-1][some], words.counts[some]) == [b" ".join(each) for each in expected if each]
     alphanumeric = [word for text in texts for word in re.findall(rb"[a-z0-9\x80-\xff]+", text.lower())]
     assert Words(texts, ALPHANUMERIC, lower=True).column().to_pylist() == alphanumeric
 
