@@ -35,9 +35,6 @@ class Draws:
         """A date from ``first`` to ``last`` inclusive."""
         return F.date_add(F.lit(first), self.integer(purpose, 0, (last - first).days).cast("int"))
 
-    def chance(self, purpose: str, probability: float) -> Column:
-        return self.uniform(purpose) < probability
-
     def exponential(self, purpose: str) -> Column:
         """Exponentially distributed with mean 1. Normalised within a group, these split a total at random."""
         return -F.log1p(-self.uniform(purpose))

@@ -5,7 +5,7 @@ from datetime import date, datetime, time
 from pyspark.sql import DataFrame, SparkSession
 
 from roadledger.defaults import SEED, TODAY
-from roadledger.plans.planning import assignments, capacity, network, scenario, servicing, timetable
+from roadledger.plans.planning import assignments, capacity, network, servicing, timetable
 from roadledger.sources.tables import Source, read_table, read_tables
 
 
@@ -70,16 +70,6 @@ def delivery_outcome_bands(spark: SparkSession, source: Source) -> DataFrame:
     return timetable.outcome_bands(read_table(spark, source, "deliveries"))
 
 
-def trip_scenario(spark: SparkSession, source: Source, *, as_of: date = TODAY, seed: int = SEED) -> DataFrame:
-    """The trips with hour, duration, fuel and load drawn from the planning assumptions."""
-    return scenario.projected_trips(*read_tables(spark, source, "trips", "vehicles", "routes"), _midnight(as_of), seed)
-
-
-def delivery_scenario(spark: SparkSession, source: Source, *, seed: int = SEED) -> DataFrame:
-    """Stops, package weights and outcomes of the trips, drawn from the planning assumptions."""
-    return scenario.projected_stops(read_table(spark, source, "trips"), seed)
-
-
 def vehicle_activity(spark: SparkSession, source: Source) -> DataFrame:
     """Trips and first and last departure per vehicle."""
     return servicing.vehicle_activity(*read_tables(spark, source, "vehicles", "trips"))
@@ -91,11 +81,6 @@ def maintenance_plan(spark: SparkSession, source: Source, *, seed: int = SEED) -
     return servicing.plan_maintenance(vehicle_activity(spark, source), catalog, seed)
 
 
-def maintenance_scenario(spark: SparkSession, source: Source, *, seed: int = SEED) -> DataFrame:
-    """The maintenance plan as workshop records, with costs drawn around the expected ones."""
-    return scenario.projected_services(maintenance_plan(spark, source, seed=seed), seed)
-
-
 def daily_fleet_peaks(spark: SparkSession, source: Source) -> DataFrame:
     """The most trips under way at once on each day, for sizing fleet and staff."""
     return capacity.daily_peaks(read_table(spark, source, "trips"))

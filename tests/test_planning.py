@@ -7,9 +7,6 @@ import pytest
 from roadledger.defaults import TODAY
 from roadledger.plans.planning import queries
 from roadledger.plans.planning.assignments import HOURLY_WEIGHTS
-from roadledger.plans.planning.scenario import projected_routes, projected_stops
-from roadledger.plans.quality.checks import checked_trips
-from roadledger.sources.tables import read_table
 from tests.support import at, sorted_tuples, tuples
 
 
@@ -48,13 +45,7 @@ def test_standby_crews_are_active_and_drawn_independently(spark, source_of):
 
 
 @pytest.mark.parametrize(
-    "query",
-    [
-        queries.dispatch_hour_assignment,
-        queries.standby_crew_assignment,
-        queries.maintenance_plan,
-        queries.delivery_scenario,
-    ],
+    "query", [queries.dispatch_hour_assignment, queries.standby_crew_assignment, queries.maintenance_plan]
 )
 def test_draws_do_not_depend_on_row_order_or_partitions(spark, awkward, awkward_tables, source_of, configure, query):
     expected = sorted_tuples(query(spark, awkward))
@@ -80,50 +71,6 @@ def test_services_are_spread_over_the_time_in_use_and_priced_by_type(spark, sour
     assert {(kind, cost, (due - day).days) for _, _, _, day, kind, cost, due in plan} == {("Oil", 50.005, 30)}
 
 
-def test_the_scenario_keeps_to_the_planning_assumptions(spark, sample):
-    trips = queries.trip_scenario(spark, sample)
-    checked = checked_trips(trips, read_table(spark, sample, "vehicles"))
-    assert checked.where("orphan_trips OR reversed_trips OR overloaded_trips").isEmpty()
-    assert trips.join(read_table(spark, sample, "routes"), "route_id").where(
-        """fuel_consumed_liters NOT BETWEEN 0.08 * distance_km - 0.01 AND 0.15 * distance_km + 0.01
-        OR bigint(arrival_datetime - departure_datetime) / 3600 / estimated_duration_hours NOT BETWEEN 0.799 AND 1.3"""
-    ).isEmpty()
-
-    rows = projected_stops(trips, seed=1).join(trips, "trip_id").toPandas()
-    per_trip = rows.groupby("trip_id")
-    assert set(per_trip.size()) == {2, 3, 4, 5, 6} and per_trip.size().mean() == pytest.approx(4, abs=0.1)
-    surplus = per_trip.package_weight_kg.sum().astype(float) - 0.95 * per_trip.total_weight_kg.first().astype(float)
-    assert surplus.between(-0.03, 3).all() and rows.package_weight_kg.min() >= 0.5
-
-    made = rows[rows.delivery_status == "delivered"]
-    delay = (made.delivered_datetime - made.scheduled_datetime).dt.total_seconds() / 60
-    assert made.scheduled_datetime.between(made.departure_datetime, made.arrival_datetime).all()
-    assert (delay.between(-30, 30) | delay.between(60, 180)).all()
-    assert ((delay > 30).mean(), made.recipient_signature.mean()) == pytest.approx((0.1, 0.95), abs=0.015)
-
-
-def test_drawn_routes_stay_near_the_known_distances(spark, sample):
-    catalog = queries.route_catalog_expansion(spark, sample)
-    known = catalog.selectExpr("route_code", "distance_km AS known_km")
-    rows = projected_routes(catalog, seed=1).join(known, "route_code").where("known_km > 100").toPandas()
-    km, hours = rows.distance_km.astype(float), rows.estimated_duration_hours.astype(float)
-    off = km - rows.known_km.astype(float)
-    assert off.between(-50.01, 50.01).all() and off.std() == pytest.approx(100 / math.sqrt(12), rel=0.05)
-    assert (km / hours).between(59.5, 80.7).all() and (rows.toll_cost.astype(float) == km // 100 * 15_000).all()
-
-
-def test_drawn_services_cost_about_what_the_plan_expects(spark, source_of):
-    source = source_of(
-        vehicles=[(1,)],
-        trips=[(n, 1, None, None, "2026-01-01") for n in range(4000)],
-        maintenance=[(1, 1, "2025-01-01", "Oil", None, 100, "2025-01-31")],
-    )
-    services = queries.maintenance_scenario(spark, source).toPandas()
-    costs = services.cost.astype(float)
-    assert 80 <= costs.min() < 83 and 117 < costs.max() <= 120
-    assert set(services.description) == {f"Planned service {n} of 200" for n in range(1, 201)}
-
-
 def test_a_peak_counts_trips_from_the_night_before_but_not_those_just_arrived(spark, source_of):
     spans = [("01 22:00", "02 03:00"), ("01 23:00", "02 04:00"), ("02 04:00", "02 05:00"), ("02 23:00", "03 00:00")]
     trips = [(n, None, None, None, *(f"2026-06-{moment}" for moment in span)) for n, span in enumerate(spans)]
