@@ -1,137 +1,78 @@
-"""Ridge regression on categorical factors, one of which may have any number of levels.
+"""Ridge regression on categorical factors, one of which may have more levels than one machine can hold.
 
 That factor is the subject, such as the driver; the others are controls, such as route and vehicle type. Once the
 controls' effects are known, each subject's effect is a shrunken mean of what they leave unexplained. Substituting
-that into the normal equations leaves a system in the controls alone, whose size does not depend on the subjects.
+that into the normal equations leaves a system in the controls alone. It is never written out: each step of the
+solver is one pass over the subjects, and only one number per control level leaves the cluster.
 """
 
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadledger.operators.joins import spread_join
+from roadledger.operators.solver import conjugate_gradients
 from roadledger.sources.scratch import materialize
 from roadledger.sources.tables import small_table
 
-# A dense system of this many unknowns takes 8 MB.
-DIRECT_LEVELS = 1000
-TOLERANCE = 1e-11
 
-
-def ridge_effects(
-    cells: DataFrame, subject: str, controls: Sequence[str], penalty: float, direct_levels: int = DIRECT_LEVELS
-) -> DataFrame:
+def ridge_effects(cells: DataFrame, subject: str, controls: Sequence[str], penalty: float) -> DataFrame:
     """The ``effect`` and the ``rows`` of each ``subject``, net of the effects of the ``controls``.
 
     The effects minimise the squared error of their sum plus ``penalty`` times their own squares. ``cells`` is
     a stored table with one row per combination of the non-null factors: the number of ``rows`` and the
-    ``total`` of their responses. While the controls have at most ``direct_levels`` levels the solution takes
-    one pass; beyond that it is iterated, entirely in tables.
+    ``total`` of their responses.
     """
-    labels = F.array(*(F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in controls))
-    cells = cells.select(subject, labels.alias("levels"), "rows", "total")
-    levels = cells.select(F.explode("levels").alias("level")).distinct()
-    names = sorted(row["level"] for row in levels.take(direct_levels + 1))
-    if len(names) <= direct_levels:
-        effects = _solve_directly(cells, subject, len(controls), names, penalty)
-    else:
-        effects = _solve_iteratively(cells, subject, len(controls), penalty)
-    unexplained = F.sum(F.col("total") - F.col("rows") * F.col("fitted"))
-    return (
-        _with_fitted(cells, effects, len(controls))
-        .groupBy(subject)
-        .agg(F.sum("rows").alias("rows"), (unexplained / (F.sum("rows") + penalty)).alias("effect"))
+    labels = [F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in controls]
+    levels = cells.select(F.explode(F.array(*labels)).alias("level"), "rows").groupBy("level").sum("rows")
+    names, exposure = levels.toArrow().sort_by("level").columns
+
+    numbered, numbers = _look_up(cells, labels, names, np.arange(len(names)))
+    # A subject has at most one cell per combination of control levels.
+    own_cells = F.collect_list(F.struct(F.array(*numbers).cast("array<int>"), "rows", "total")).alias("cells")
+    subjects = materialize(numbered.groupBy(subject).agg(own_cells).select("cells"), "subjects")
+    effects = conjugate_gradients(
+        lambda direction: _net_of_subjects(subjects, len(names), penalty, direction) + penalty * direction,
+        _net_of_subjects(subjects, len(names), penalty),
+        exposure.to_numpy() + penalty,
     )
 
-
-def _with_fitted(cells: DataFrame, values: DataFrame, factors: int) -> DataFrame:
-    """Add ``fitted``: the sum of the values of a cell's levels. ``values`` has the level and its value."""
-    summed = cells.withColumn("fitted", F.lit(0.0))
-    for factor in range(factors):
-        matched = summed.withColumn("level", F.col("levels")[factor]).join(values.toDF("level", "value"), "level")
-        summed = matched.select(*cells.columns, (F.col("fitted") + F.col("value")).alias("fitted"))
-    return summed
-
-
-def _solve_directly(cells: DataFrame, subject: str, factors: int, names: list[str], penalty: float) -> DataFrame:
-    """Eliminate the subjects in the tasks that hold them, add up what is left, and solve that small system."""
-    size = len(names)
-
-    def reduced_system(batches):
-        # One equation per level; the last column is the right-hand side.
-        system = np.zeros((size, size + 1))
-        for batch in batches:
-            # For each cell: its subject's place in the batch, its rows and total, and the numbers of its levels.
-            lists = batch.column("cells")
-            owner = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
-            level_lists, rows, total = lists.flatten().flatten()
-            rows, total = rows.to_numpy(), total.to_numpy()
-            labels = level_lists.flatten().dictionary_encode()
-            places = np.searchsorted(np.array(names, dtype=object), labels.dictionary.to_numpy(False))
-            level = places[labels.indices.to_numpy()].reshape(-1, factors)
-
-            # The normal equations as they would be without subjects.
-            np.add.at(system, (level[:, :, None], level[:, None, :]), rows[:, None, None])
-            np.add.at(system, (level, size), total[:, None])
-
-            # Less what each subject's own effect absorbs, given its rows per level and its total.
-            exposure = np.zeros((len(lists), size + 1))
-            np.add.at(exposure, (owner[:, None], level), rows[:, None])
-            np.add.at(exposure, (owner, size), total)
-            system -= (exposure[:, :size].T / (np.bincount(owner, rows) + penalty)) @ exposure
-        row, column = system.nonzero()
-        yield pa.record_batch({"row": row, "column": column, "value": system[row, column]})
-
-    # A subject has at most one cell per combination of the few control levels.
-    per_subject = cells.groupBy(subject).agg(F.collect_list(F.struct("levels", "rows", "total")).alias("cells"))
-    shares = per_subject.select("cells").mapInArrow(reduced_system, "row bigint, column bigint, value double")
-    entries = shares.groupBy("row", "column").agg(F.sum("value")).toArrow()
-    system = np.zeros((size, size + 1))
-    system[entries[0].to_numpy(), entries[1].to_numpy()] = entries[2].to_numpy()
-    solution = np.linalg.solve(system[:, :size] + penalty * np.eye(size), system[:, size])
-    return small_table(cells.sparkSession, zip(names, solution.tolist()), "level string, effect double")
-
-
-def _solve_iteratively(cells: DataFrame, subject: str, factors: int, penalty: float) -> DataFrame:
-    """Conjugate gradients with a diagonal preconditioner, on the same system without the subjects."""
-    exposure = materialize(
-        cells.select(subject, F.explode("levels").alias("level"), "rows")
-        .groupBy(subject, "level")
-        .agg(F.sum("rows").alias("rows")),
-        "exposure",
+    explained, parts = _look_up(cells, labels, names, effects)
+    unexplained = F.sum(F.col("total") - F.col("rows") * sum(parts))
+    return explained.groupBy(subject).agg(
+        F.sum("rows").alias("rows"), (unexplained / (F.sum("rows") + penalty)).alias("effect")
     )
 
-    def net_of_subjects(totals: DataFrame) -> DataFrame:
-        """Per level, the sum of ``total`` less what the subjects' own effects would take of it."""
-        taken = totals.groupBy(subject).agg((F.sum("total") / (F.sum("rows") + penalty)).alias("own"))
-        deductions = exposure.join(taken, subject).select("level", -F.col("rows") * F.col("own"))
-        gross = totals.select(F.explode("levels").alias("level"), "total")
-        return gross.union(deductions).groupBy("level").agg(F.sum("total").alias("net"))
 
-    def total(state: DataFrame, expression: str) -> float:
-        return state.selectExpr(f"sum({expression})").first()[0]
+def _look_up(
+    cells: DataFrame, labels: list[Column], names: pa.ChunkedArray, values: np.ndarray
+) -> tuple[DataFrame, list[Column]]:
+    """The cells with the value of each of their levels, and the columns that hold those."""
+    table = small_table(cells.sparkSession, zip(names.to_pylist(), values.tolist()), "_level string, _value double")
+    for place, label in enumerate(labels):
+        cells = spread_join(cells.withColumn("_level", label), table.toDF("_level", f"_value{place}"), "_level")
+    return cells, [F.col(f"_value{place}") for place in range(len(labels))]
 
-    weights = exposure.groupBy("level").agg((F.sum("rows") + penalty).alias("weight"))
-    start = weights.join(net_of_subjects(cells), "level")
-    state = materialize(
-        start.selectExpr("level", "weight", "0d AS effect", "net AS residual", "net / weight AS direction"), "effects"
-    )
-    remaining = initial = total(state, "residual * residual / weight")
-    while remaining > initial * TOLERANCE**2:
-        moved = _with_fitted(cells, state.select("level", "direction"), factors)
-        response = net_of_subjects(moved.withColumn("total", F.col("rows") * F.col("fitted")))
-        state = state.join(response, "level").withColumn("net", F.col("net") + penalty * F.col("direction"))
-        state = materialize(state, "effects")
-        step = remaining / total(state, "direction * net")
-        state = state.withColumns(
-            {
-                "effect": F.col("effect") + step * F.col("direction"),
-                "residual": F.col("residual") - step * F.col("net"),
-            }
-        ).drop("net")
-        previous, remaining = remaining, total(state, "residual * residual / weight")
-        direction = F.col("residual") / F.col("weight") + remaining / previous * F.col("direction")
-        state = state.withColumn("direction", direction)
-    return state.select("level", "effect")
+
+def _net_of_subjects(subjects: DataFrame, size: int, penalty: float, effects: np.ndarray | None = None) -> np.ndarray:
+    """Per level, the responses less what the subjects' own effects would take of them.
+
+    The responses are the real ones, or those that the given ``effects`` predict.
+    """
+
+    def add_up(batches):
+        sums = np.zeros(size)
+        for batch in filter(len, batches):
+            owner = np.repeat(np.arange(len(batch)), batch["cells"].value_lengths().to_numpy())
+            levels, rows, total = batch["cells"].flatten().flatten()
+            levels, rows = levels.flatten().to_numpy().reshape(len(owner), -1), rows.to_numpy()
+            total = total.to_numpy() if effects is None else rows * effects[levels].sum(axis=1)
+            own = np.bincount(owner, total) / (np.bincount(owner, rows) + penalty)
+            sums += np.bincount(levels.ravel(), (total - rows * own[owner]).repeat(levels.shape[1]), size)
+        yield pa.record_batch({"level": np.arange(size), "net": sums})
+
+    found = subjects.mapInArrow(add_up, "level bigint, net double").groupBy("level").sum("net")
+    return found.toArrow().sort_by("level")[1].to_numpy()

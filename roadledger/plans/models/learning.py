@@ -1,23 +1,25 @@
 """Fitting, saving and judging additive models on categorical traits.
 
-Training rows are first reduced to one weighted row per combination of traits, and MLlib solves the models from
-their normal equations. That takes one pass over the data and gives the same predictions under any partitioning.
+Training rows are first reduced to one weighted row per combination of traits. Spark sums these into sparse normal
+equations, with one entry per two trait values that occur together, so what is collected follows the size of the
+model and not that of the data. Every value gets its effect, however many there are, and predictions are the same
+under any partitioning.
 
-A fitted model is a small table of ``trait``, ``value`` and ``effect``. Analysts can read it, and scoring is a join.
+A fitted model is a table of ``trait``, ``value`` and ``effect``. Analysts can read it, and scoring is a join.
 """
 
 import logging
 from collections.abc import Callable
+from itertools import combinations_with_replacement
 from typing import NamedTuple
 
-from pyspark.ml import Estimator
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.functions import ColumnLike, column
-from roadledger.sources.scratch import materialize_with_totals
+from roadledger.operators.solver import NotConverged, conjugate_gradients
+from roadledger.sources.scratch import materialize
 from roadledger.sources.store import Store
 from roadledger.sources.tables import small_table
 
@@ -30,8 +32,13 @@ EVALUATION = "evaluation"
 # The trait of the one effect that applies to every row.
 INTERCEPT = "intercept"
 
-# The most that MLlib solves directly. Should there be more trait values, the rarest get no effect of their own.
-MOST_EFFECTS = 4096
+# A logistic fit ends once a step changes no effect by more than this; what error is left is about its square.
+SETTLED_CHANGE = 1e-3
+LARGEST_CHANGE = 2.0
+MOST_NEWTON_STEPS = 50
+
+# Effects by their term: the trait, followed by its value unless that is null, like route=7.
+Effects = dict[str, float]
 
 
 class Training(NamedTuple):
@@ -54,52 +61,71 @@ def score(model: DataFrame, rows: DataFrame) -> DataFrame:
         effects = model.where(F.col("trait") == trait.name).select(
             F.col("value").try_cast(trait.dataType).alias("_value"), F.col("effect").alias("_effect")
         )
-        # A model has at most MOST_EFFECTS of them.
-        scored = scored.join(F.broadcast(effects), F.col("traits")[trait.name].eqNullSafe(F.col("_value")), "left")
+        scored = scored.join(effects, F.col("traits")[trait.name].eqNullSafe(F.col("_value")), "left")
         scored = scored.withColumn("score", F.col("score") + F.zeroifnull("_effect")).drop("_value", "_effect")
     return scored
 
 
 def fit_linear(rows: DataFrame, label: Column, neutral: float = 0.0, shrinkage: float = 0.3) -> DataFrame:
-    """Least squares on the ``traits`` column; ``shrinkage`` pulls the effects of rare traits towards 0."""
-    regression = LinearRegression(weightCol="weight", solver="normal", standardization=False)
-    return _fit(rows, label, regression, shrinkage, neutral)
-
+    """Least squares on the ``traits`` column.
 
-def fit_logistic(rows: DataFrame, label: Column, shrinkage: float = 30.0) -> DataFrame:
-    """Logistic regression, whose scores are log odds; ``shrinkage`` pulls the effects towards 0."""
-    regression = GeneralizedLinearRegression(family="binomial", weightCol="weight", tol=1e-3)
-    return _fit(rows, label.cast("double"), regression, shrinkage, neutral=0.5)
-
-
-def _fit(rows: DataFrame, label: Column, regression: Estimator, shrinkage: float, neutral: float) -> DataFrame:
-    cells, totals = materialize_with_totals(_cells(rows, label, neutral), "training-cells", rows=F.sum("weight"))
-    encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MOST_EFFECTS).fit(cells)
-    # MLlib starts a heavy cell at its own extreme log odds, from where it can diverge. Shares start all near 0.
-    share = (F.col("weight") / totals["rows"]).alias("weight")
-    examples = encoder.transform(cells).select("features", "label", share).persist()
-    try:
-        fitted = regression.setRegParam(shrinkage / totals["rows"]).fit(examples)
-    finally:
-        examples.unpersist()
+    ``shrinkage`` pulls the effects of rare values towards 0 and the intercept towards ``neutral``, which gives a
+    usable model even before there is any history.
+    """
+    weight = F.col("weight")
+    effects = _best_change(_cells(rows, label), weight, weight * (F.col("label") - neutral), {}, shrinkage)
+    return _model(rows.sparkSession, effects | {INTERCEPT: neutral + effects.get(INTERCEPT, 0.0)})
 
-    # Not rounded: the order of summation shifts the last digits of single effects, but cancels in their sum.
-    effects = [(INTERCEPT, None, fitted.intercept)]
-    for term, effect in zip(encoder.vocabulary, fitted.coefficients.toArray().tolist()):
-        trait, has_value, value = term.partition("=")
-        effects.append((trait, value if has_value else None, effect))
-    return small_table(rows.sparkSession, effects, "trait string, value string, effect double").coalesce(1)
 
-
-def _cells(rows: DataFrame, label: Column, neutral: float) -> DataFrame:
-    """The mean ``label`` and the ``weight`` of each combination of traits, spelled as ``terms`` like route=7."""
+def fit_logistic(rows: DataFrame, label: Column, shrinkage: float = 30.0) -> DataFrame:
+    """Logistic regression by Newton's method. Scores are log odds; ``shrinkage`` pulls the effects towards 0."""
+    cells, effects = materialize(_cells(rows, label.cast("double")), "training-cells"), {INTERCEPT: 0.0}
+    weight, chance = F.col("weight"), 1 / (1 + F.exp(-F.col("score")))
+    curvature, error = weight * chance * (1 - chance), weight * (F.col("label") - chance)
+    for _ in range(MOST_NEWTON_STEPS):
+        change = _best_change(score(_model(rows.sparkSession, effects), cells), curvature, error, effects, shrinkage)
+        largest = max(map(abs, change.values()), default=0.0)
+        damping = max(largest / LARGEST_CHANGE, 1.0)
+        effects |= {term: effects.get(term, 0.0) + step / damping for term, step in change.items()}
+        if largest < SETTLED_CHANGE:
+            return _model(rows.sparkSession, effects)
+    raise NotConverged(f"the effects still change after {MOST_NEWTON_STEPS} steps")
+
+
+def _cells(rows: DataFrame, label: Column) -> DataFrame:
+    """The mean ``label`` and the ``weight`` of each combination of ``traits``."""
     names = rows.schema["traits"].dataType.names
     cells = rows.select("traits.*", label.alias("label")).groupBy(names)
     cells = cells.agg(F.avg("label").alias("label"), F.count("*").alias("weight"))
-    terms = F.array(*(F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in names))
-    # One neutral observation gives a usable model even before there is any history.
-    prior = small_table(rows.sparkSession, [(["prior"], neutral, 1)], "terms array<string>, label double, weight long")
-    return cells.select(terms.alias("terms"), "label", "weight").unionByName(prior)
+    return cells.select(F.struct(names).alias("traits"), "label", "weight")
+
+
+def _best_change(cells: DataFrame, curvature: Column, error: Column, effects: Effects, shrinkage: float) -> Effects:
+    """The change of ``effects`` that minimises the penalised loss, given each cell's slope and curvature of it."""
+    names = cells.schema["traits"].dataType.names
+    terms = [F.lit(INTERCEPT), *(F.concat_ws("=", F.lit(name), F.col("traits")[name].cast("string")) for name in names)]
+    pairs = (F.struct(a.alias("a"), b.alias("b")) for a, b in combinations_with_replacement(terms, 2))
+    entries = cells.select(curvature.alias("curvature"), error.alias("error"), F.inline(F.array(*pairs)))
+    sums = entries.groupBy("a", "b").sum("curvature", "error").toArrow()
+    a, b, weights, errors = (values.to_numpy() for values in sums.columns)
+
+    known, places = np.unique(np.concatenate([a, b]), return_inverse=True)
+    (a, b), size = places.reshape(2, -1), len(known)
+    penalty = np.where(known == INTERCEPT, min(shrinkage, 1.0), shrinkage)
+    diagonal, mutual = np.bincount(a, weights * (a == b), size) + penalty, weights * (a != b)
+    slope = np.bincount(a, errors * (a == b), size) - penalty * [effects.get(term, 0.0) for term in known]
+
+    def times(vector: np.ndarray) -> np.ndarray:
+        return diagonal * vector + np.bincount(a, mutual * vector[b], size) + np.bincount(b, mutual * vector[a], size)
+
+    return dict(zip(known, conjugate_gradients(times, slope, diagonal).tolist()))
+
+
+def _model(spark: SparkSession, effects: Effects) -> DataFrame:
+    # Not rounded: the order of summation shifts the last digits of single effects, but cancels in their sum.
+    parts = ((*term.partition("="), effect) for term, effect in effects.items())
+    rows = [(trait, value if has_value else None, effect) for trait, has_value, value, effect in parts]
+    return small_table(spark, rows, "trait string, value string, effect double")
 
 
 def release(
@@ -110,7 +136,7 @@ def release(
 ) -> Training:
     """Save the model, predict with the saved copy, and publish both with their evaluation as one batch."""
     with store.begin() as batch:
-        batch.replace(MODEL, model)
+        batch.replace(MODEL, model.coalesce(1))
         batch.replace(PREDICTIONS, predict(batch.read(MODEL)))
         evaluation = evaluate(batch.read(PREDICTIONS))
         batch.create(EVALUATION, evaluation.schema, "json")

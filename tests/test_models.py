@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadledger.defaults import HOLDOUT_START
+from roadledger.operators.solver import NotConverged, conjugate_gradients
 from roadledger.plans.models import corridors, lateness, learning, queries, trips
 from roadledger.plans.telemetry.deviation import check_deviation
 from roadledger.session import concurrently
 from roadledger.sources.tables import read_table, read_tables
-from tests.support import run_sql, sorted_tuples, tuples, write_source
+from tests.support import final_plan, run_sql, sorted_tuples, tuples, write_source
 
 TRAINERS = {"fuel": trips.train_fuel_model, "duration": trips.train_duration_model, "risk": lateness.train_risk_model}
 
@@ -81,6 +82,26 @@ def test_logistic_fitting_converges_when_many_rows_are_alike(spark):
         assert predicted == pytest.approx(real, abs=0.001)
 
 
+@pytest.mark.parametrize("fit", [learning.fit_linear, partial(learning.fit_logistic, shrinkage=1.0)])
+def test_each_of_many_routes_gets_its_effect_without_a_forced_broadcast(spark, configure, fit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    # The last route has most of the rows, and the label is the route's parity.
+    route = F.when(F.col("id") < 60_000, F.col("id") % 6000).otherwise(6001)
+    rows = spark.range(400_000).select(learning.traits(route=route, weekday=F.col("id") % 7).alias("traits"))
+    is_odd = F.col("traits.route") % 2
+    model = fit(rows, is_odd)
+    assert model.where("trait = 'route' AND effect * (int(value) % 2 - 0.5) > 0.2").count() == 6001
+    scores = learning.score(model, rows).groupBy(is_odd).agg(F.min("score"), F.max("score"))
+    assert "Broadcast" not in final_plan(scores)
+    (_, _, highest_even), (_, lowest_odd, _) = sorted_tuples(scores)
+    assert highest_even + 0.9 < lowest_odd
+
+
+def test_a_stalled_solver_raises():
+    with pytest.raises(NotConverged):
+        conjugate_gradients(lambda vector: vector * np.nan, np.ones(3), np.ones(3))
+
+
 def test_predictions_depend_neither_on_later_outcomes_nor_on_row_order(spark, trained, outcomes_hidden, tmp_path):
     blind = train_all(spark, outcomes_hidden, tmp_path)
     for model, outcome in (("fuel", "actual_liters"), ("duration", "actual_minutes"), ("risk", "is_late")):

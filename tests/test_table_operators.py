@@ -47,8 +47,7 @@ def test_shortest_paths_match_floyd_warshall(frame):
     assert sorted_tuples(paths) == sorted((a, b, *chain) for (a, b), chain in best.items() if a != b)
 
 
-@pytest.mark.parametrize("direct_levels", [100, 0], ids=["direct", "iterated"])
-def test_effects_match_a_dense_ridge_regression(frame, direct_levels):
+def test_effects_match_a_dense_ridge_regression(frame):
     rng = np.random.default_rng(3)
     combinations = [levels for levels in product(range(12), range(3), range(2)) if rng.random() < 0.5]
     counts, means = rng.integers(1, 40, len(combinations)), rng.normal(size=len(combinations))
@@ -58,7 +57,7 @@ def test_effects_match_a_dense_ridge_regression(frame, direct_levels):
 
     rows = [(who, road, "añ"[kind], int(n), n * y) for (who, road, kind), n, y in zip(combinations, counts, means)]
     cells = frame("who int, road int, kind string, rows bigint, total double", rows)
-    effects = ridge_effects(cells, "who", ["road", "kind"], 5.0, direct_levels)
+    effects = ridge_effects(cells, "who", ["road", "kind"], 5.0)
     assert [effect for _, _, effect in sorted_tuples(effects)] == pytest.approx(expected[:12], abs=1e-9)
 
 
