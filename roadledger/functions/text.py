@@ -1,4 +1,4 @@
-"""Names and serial codes."""
+"""Names, statuses and serial codes."""
 
 from string import ascii_uppercase
 
@@ -17,6 +17,11 @@ def full_name(first: ColumnLike = "first_name", last: ColumnLike = "last_name")
     return F.concat_ws(" ", first, last)
 
 
+def reads_as(text: ColumnLike, word: str) -> Column:
+    """The text is the lower-case ``word``, whatever its case and padding; false for null."""
+    return F.lower(F.trim(text)).eqNullSafe(word)
+
+
 def serial_code(prefix: str, serial: ColumnLike, digits: int) -> Column:
     """A code like ``EMP0007``. The serial is padded with zeros and never cut."""
     text = column(serial).cast("string")

@@ -1,33 +1,47 @@
 """How many vehicles and drivers the trips need at once."""
 
-from pyspark.sql import Column, DataFrame
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadledger.functions.temporal import timestamp_literal
+from roadledger.functions.text import reads_as
 from roadledger.operators.ordered import running_sum, scan
 from roadledger.sources.scratch import materialize
 
+# A trip that has been in progress for longer was never closed.
+LONGEST_RUN = timedelta(hours=48)
 
-def daily_peaks(trips: DataFrame) -> DataFrame:
-    """For each day with a departure or an arrival: the most trips under way at once, and when that was first so.
 
-    A trip is under way from its departure up to, but excluding, its arrival. The number under way is a running
-    sum of departures less arrivals, so trips are never compared with each other.
-    """
+def daily_peaks(trips: DataFrame, as_of: datetime, longest_run: timedelta = LONGEST_RUN) -> DataFrame:
+    """For each day with a trip under way: the most that were at once, and when that was first so.
 
-    def change(moment: Column, step: int) -> Column:
-        return F.struct(moment.alias("moment"), F.lit(step).alias("step"))
+    A trip is under way from its departure up to, but excluding, its arrival. One in progress counts up to ``as_of`` if
+    it departed at most ``longest_run`` before. Other trips without an arrival are left out, as nobody knows when they
+    ended, and so are cancelled ones. The number under way is a running sum of departures less arrivals, so trips are
+    never compared with each other.
+    """
+    departure = F.col("departure_datetime")
+    is_running = reads_as("status", "in_progress") & (departure >= timestamp_literal(as_of - longest_run))
+    end = F.coalesce("arrival_datetime", F.when(is_running, timestamp_literal(as_of)))
+    spans = trips.where((end > departure) & ~reads_as("status", "cancelled")).withColumn("end", end)
 
-    departure, arrival = F.col("departure_datetime"), F.col("arrival_datetime")
-    # A step of 0 at midnight makes the trips that run on from the day before count.
-    midnights = (change(moment.cast("date").cast("timestamp_ntz"), 0) for moment in (departure, arrival))
+    changes = spans.selectExpr("stack(2, departure_datetime, 1, arrival_datetime, -1) AS (moment, step)")
+    cut_off = spans.where("arrival_datetime IS NULL").selectExpr("end", "-1")
+    # A step of 0 at each midnight makes the trips that run on from the day before count.
+    days = spans.selectExpr("date(departure_datetime) AS first", "date(end) AS last").distinct()
+    midnights = days.selectExpr("explode(sequence(first, last)) AS day").selectExpr("cast(day AS timestamp_ntz)", "0")
     moments = (
-        trips.where(arrival > departure)
-        .select(F.inline(F.array(change(departure, 1), change(arrival, -1), *midnights)))
+        changes.where("moment IS NOT NULL")
+        .union(cut_off)
+        .union(midnights)
         .groupBy("moment")
         .agg(F.sum("step").alias("step"), F.count_if(F.col("step") > 0).alias("departures"))
     )
     return (
         scan(materialize(moments, "moments"), [], ["moment"], under_way=running_sum("step"))
+        .where("under_way > 0")
         .groupBy(F.col("moment").cast("date").alias("day"))
         .agg(
             F.sum("departures").alias("departures"),

@@ -1,18 +1,20 @@
-WITH timed AS (FROM trips WHERE arrival_datetime > departure_datetime),
+WITH spans AS (
+    SELECT departure_datetime AS began,
+           coalesce(arrival_datetime, CASE WHEN lower(trim(status)) = 'in_progress'
+                    AND departure_datetime >= TIMESTAMP '2026-06-29' THEN TIMESTAMP '2026-07-01' END) AS ended
+    FROM trips
+    WHERE ended > began AND lower(trim(status)) IS DISTINCT FROM 'cancelled'
+),
 moments AS (
-    SELECT DISTINCT unnest([
-        departure_datetime, arrival_datetime, departure_datetime::DATE::TIMESTAMP, arrival_datetime::DATE::TIMESTAMP
-    ]) AS moment
-    FROM timed
+    SELECT began AS moment FROM spans
+    UNION SELECT unnest(generate_series(began::DATE, ended::DATE, INTERVAL 1 DAY)) FROM spans
 ),
-departed AS (SELECT departure_datetime AS moment, count(*) AS departures FROM timed GROUP BY ALL),
-arrived AS (SELECT arrival_datetime AS moment, count(*) AS arrivals FROM timed GROUP BY ALL),
 levels AS (
-    SELECT moment, coalesce(departures, 0) AS started,
-           sum(coalesce(departures, 0) - coalesce(arrivals, 0)) OVER (ORDER BY moment) AS under_way
-    FROM moments LEFT JOIN departed USING (moment) LEFT JOIN arrived USING (moment)
+    SELECT moment, count(*) FILTER (began = moment) AS started, count(*) AS under_way
+    FROM moments JOIN spans ON began <= moment AND moment < ended
+    GROUP BY moment
 )
-SELECT moment::DATE AS day, sum(started)::BIGINT AS departures, max(under_way)::BIGINT AS peak_trips,
+SELECT moment::DATE AS day, sum(started)::BIGINT AS departures, max(under_way) AS peak_trips,
        first(moment ORDER BY under_way DESC, moment) AS peak_time
 FROM levels
 GROUP BY day

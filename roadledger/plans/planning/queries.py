@@ -81,6 +81,6 @@ def maintenance_plan(spark: SparkSession, source: Source, *, seed: int = SEED) -
     return servicing.plan_maintenance(vehicle_activity(spark, source), catalog, seed)
 
 
-def daily_fleet_peaks(spark: SparkSession, source: Source) -> DataFrame:
+def daily_fleet_peaks(spark: SparkSession, source: Source, *, as_of: date = TODAY) -> DataFrame:
     """The most trips under way at once on each day, for sizing fleet and staff."""
-    return capacity.daily_peaks(read_table(spark, source, "trips"))
+    return capacity.daily_peaks(read_table(spark, source, "trips"), _midnight(as_of))

@@ -77,5 +77,23 @@ def test_a_peak_counts_trips_from_the_night_before_but_not_those_just_arrived(sp
     assert [row[1:] for row in sorted_tuples(queries.daily_fleet_peaks(spark, source_of(trips=trips)))] == [
         (2, 2, at("2026-06-01 23:00")),
         (2, 2, at("2026-06-02 00:00")),
-        (0, 0, at("2026-06-03 00:00")),
+    ]
+
+
+def test_long_and_running_trips_count_on_every_day_and_abandoned_ones_on_none(spark, source_of):
+    spans = [
+        ("06-01 09:00", "06-04 09:00", "completed"),
+        ("06-02 09:00", "06-02 10:00", "cancelled"),
+        ("06-28 23:59", None, "in_progress"),
+        ("06-29 00:00", None, "IN_PROGRESS"),
+        ("06-30 18:00", None, "in_progress"),
+        ("06-30 19:00", None, "completed"),
+    ]
+    trips = [
+        (n, None, None, None, f"2026-{start}", end and f"2026-{end}", None, None, status)
+        for n, (start, end, status) in enumerate(spans)
+    ]
+    peaks = sorted_tuples(queries.daily_fleet_peaks(spark, source_of(trips=trips)))
+    assert [(day.day, departures, peak) for day, departures, peak, _ in peaks] == [
+        (1, 1, 1), (2, 0, 1), (3, 0, 1), (4, 0, 1), (29, 1, 1), (30, 1, 2)
     ]
