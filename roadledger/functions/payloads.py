@@ -12,9 +12,8 @@ _BLANK_VALUES = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
 def with_parsed(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add ``name``: the column ``text`` as a variant, or null unless it is exactly one JSON value.
 
-    Of a field given twice the last one counts; this is switched on for the session.
+    Of a field given twice the last one counts, in a session that has ``session.PAYLOAD_SETTINGS``.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Spark ignores whatever follows the first value. Inside an array, trailing text either breaks the syntax
     # or displaces the checksum that has to come second.
     checksum = F.xxhash64(text)

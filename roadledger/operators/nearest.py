@@ -6,33 +6,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.functions.geo import KM_PER_DEGREE, is_finite_point, planar_km
+from roadledger.sources.scratch import materialize
 
 
 class SiteIndex:
-    """Lists of sites, one per ``key``, laid on a grid whose cells are a little wider than ``near_km``.
+    """Lists of sites, one per ``key``, laid on a grid whose cells are a little over twice as wide as ``near_km``.
 
-    Any site within ``near_km`` of a point lies in the point's cell or one next to it. Such a point is therefore
-    compared with a handful of sites, and only the others with their key's whole list.
+    A cell lists the sites in and around it, and with them every site within ``near_km`` of a point inside. A point
+    therefore meets one short list, and only if none of those is near, its key's whole list. It stays one row.
     """
 
     def __init__(self, site_lists: DataFrame, key: str, sites: str, near_km: float):
         self.key = key
         self.near_km = near_km
         is_sound = F.forall(sites, is_finite_point)
-        around = F.expr("explode(array(-1, 0, 1))")
-        self._cells = (
+        # Just under half a cell is a little over near_km.
+        around = F.expr("explode(array(-0.499d, 0.499d))")
+        cells = (
             site_lists.where(is_sound)
-            .select(F.col(key).alias("_cell_key"), F.explode(sites).alias("_near"))
-            .withColumn("_row", around)
-            .withColumn("_column", around)
-            .withColumn("_row", F.col("_row") + self._cell("_near.lat"))
-            .withColumn("_column", F.col("_column") + self._cell("_near.lon"))
+            .select(key, F.explode(sites).alias("_site"))
+            .withColumn("_north", around)
+            .withColumn("_east", around)
+            .groupBy(key, self._cell("_site", F.col("_north"), F.col("_east")).alias("_cell"))
+            .agg(F.collect_list("_site").alias("_sites"))
         )
+        # Stored, so that Spark judges a broadcast by its real size.
+        self._cells = materialize(cells, "site-cells")
         self._whole_lists = site_lists.select(
-            F.col(key).alias("_unsettled"),
+            key,
             F.when(F.array_size(sites) > 0, float("nan")).otherwise(float("inf")).alias("_unmeasurable"),
-            F.when(is_sound, F.col(sites)).alias("_far"),
-        ).withColumn("_far", F.explode_outer("_far"))
+            F.when(is_sound, F.col(sites)).alias("_sites"),
+        )
 
     def distances(self, rows: DataFrame, point: str, kept: Sequence[str], name: str) -> DataFrame:
         """The distinct ``kept`` columns, which must identify a point, with its exact distance as ``name``.
@@ -40,31 +44,34 @@ class SiteIndex:
         It is null for an unknown key, infinite for a null or empty list, and otherwise NaN if the point or any
         site of the list lacks a finite coordinate.
         """
-        matched = rows.join(self._cells, self._is_near(point), "left")
-        return self._least(matched.withColumn("_near_km", planar_km("_near", point)), point, kept, name)
+        tried = self._try_cells(self._needed(rows, point, kept).distinct(), point)
+        settled = tried.where("_is_settled").select(*kept, F.col("_near_km").alias(name))
+        return settled.union(self._try_all(tried.where("NOT _is_settled"), point, kept, name))
 
     def distances_if_far(self, rows: DataFrame, point: str, kept: Sequence[str], name: str) -> DataFrame:
-        """Like ``distances``, but points within ``near_km`` of a site are left out before any shuffle."""
-        unmatched = rows.join(self._cells, self._is_near(point), "left_anti")
-        return self._least(unmatched.withColumn("_near_km", F.lit(None)), point, kept, name)
-
-    def _least(self, rows: DataFrame, point: str, kept: Sequence[str], name: str) -> DataFrame:
-        far_km = F.when(is_finite_point(point), planar_km("_far", point))
-        return (
-            rows.withColumn("_unsettled", F.when(F.isnull("_near_km"), F.col(self.key)))
-            .join(self._whole_lists, "_unsettled", "left")
-            .groupBy(*kept)
-            .agg(F.min(F.coalesce("_near_km", far_km, "_unmeasurable")).alias(name))
-        )
+        """Like ``distances``, but without the points that have no key or lie within ``near_km`` of a site."""
+        unsettled = self._try_cells(rows, point).where("NOT _is_settled")
+        return self._try_all(self._needed(unsettled, point, kept).distinct(), point, kept, name)
+
+    def _needed(self, rows: DataFrame, point: str, kept: Sequence[str]) -> DataFrame:
+        return rows.select(*dict.fromkeys([*kept, self.key, point]))
+
+    def _try_cells(self, rows: DataFrame, point: str) -> DataFrame:
+        located = rows.withColumn("_cell", self._cell(point)).join(self._cells, [self.key, "_cell"], "left")
+        is_settled = F.coalesce(F.col("_near_km") <= self.near_km, F.isnull(self.key))
+        return located.withColumn("_near_km", _least_km(point)).drop("_sites").withColumn("_is_settled", is_settled)
+
+    def _try_all(self, rows: DataFrame, point: str, kept: Sequence[str], name: str) -> DataFrame:
+        km = F.coalesce(F.when(is_finite_point(point), _least_km(point)), "_unmeasurable")
+        return rows.join(self._whole_lists, self.key, "left").select(*kept, km.alias(name))
+
+    def _cell(self, point: str, north: Column | int = 0, east: Column | int = 0) -> Column:
+        """The cell of a point that is moved by fractions of a cell. Cells that share a number share their list."""
+        # Rows and columns stay doubles so that none can overflow.
+        width = 2.01 * (self.near_km + 0.01) / KM_PER_DEGREE
+        places = (F.col(point)[axis] / width + moved for axis, moved in (("lat", north), ("lon", east)))
+        return F.xxhash64(*(F.rint(place) + 0.0 for place in places))
+
 
-    def _is_near(self, point: str) -> list[Column]:
-        return [
-            F.col(self.key) == F.col("_cell_key"),
-            self._cell(f"{point}.lat") == F.col("_row"),
-            self._cell(f"{point}.lon") == F.col("_column"),
-            planar_km("_near", point) <= self.near_km,
-        ]
-
-    def _cell(self, degrees: str) -> Column:
-        # The margin absorbs rounding at cell borders. Cell numbers stay doubles so that none can overflow.
-        return F.rint(F.col(degrees) / ((self.near_km + 0.01) / KM_PER_DEGREE))
+def _least_km(point: str) -> Column:
+    return F.array_min(F.transform("_sites", lambda site: planar_km(site, point)))

@@ -12,12 +12,18 @@ Measure = tuple[Callable[[Column | str], Column], Column]
 
 
 def sessionize(
-    events: DataFrame, keys: Sequence[str], at: str, gap: timedelta, measures: Mapping[str, Measure]
+    events: DataFrame,
+    keys: Sequence[str],
+    at: str,
+    gap: timedelta,
+    measures: Mapping[str, Measure],
+    until: str | None = None,
 ) -> DataFrame:
     """One row per session, with ``session_start``, ``session_end`` and the measures.
 
     Events at most ``gap`` apart, which is a second or more, share a session. A measure pairs a function
-    that can be applied to its own results (sum, min, max) with the value to aggregate.
+    that can be applied to its own results (sum, min, max) with the value to aggregate. Events that last
+    ``until`` some time can be sessions themselves, which merges them.
 
     No session can end inside a clock slot as long as the gap, so events are first aggregated per slot. The
     window then sees at most one row per slot, however many events the key has.
@@ -25,11 +31,12 @@ def sessionize(
     slot = F.floor(whole_seconds_between(timestamp_literal(datetime.min), at) / int(gap.total_seconds()))
     slots = events.groupBy(*keys, slot.alias("_slot")).agg(
         F.min(at).alias("_first"),
-        F.max(at).alias("_last"),
+        F.max(until or at).alias("_last"),
         *(combine(value).alias(name) for name, (combine, value) in measures.items()),
     )
     in_order = Window.partitionBy(*keys).orderBy("_slot")
-    continues = F.col("_first") - F.lag("_last").over(in_order) <= interval(gap)
+    reached = F.max("_last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    continues = F.col("_first") - reached <= interval(gap)
     return (
         slots.withColumn("_opening", F.when(continues, None).otherwise(F.col("_first")))
         .withColumn("session_start", F.max("_opening").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))

@@ -12,6 +12,7 @@ from roadledger.functions.text import full_name
 from roadledger.operators.conform import conform, storage_schema
 from roadledger.operators.versions import BEGINNING
 from roadledger.plans.warehouse import model
+from roadledger.session import prepare_for_payloads
 from roadledger.sources.store import Snapshot, Store
 from roadledger.sources.tables import Source, read_table
 
@@ -31,6 +32,7 @@ def stage_payloads(
     spark: SparkSession, source: Source, warehouse: str, load_time: datetime, received_since: datetime | None = None
 ) -> Snapshot:
     """Land each new app event's payload as a variant; keep those that are not JSON aside as text."""
+    prepare_for_payloads(spark)
     received = read_table(spark, source, "app_events").where(is_within("received_at", received_since))
     events = received.select("event_id", "payload", timestamp_literal(load_time).alias("load_timestamp")).distinct()
     with Store(spark, warehouse).begin() as batch:

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadledger.functions.geo import is_blank_point
 from roadledger.functions.payloads import (
     as_integer,
     as_number,
@@ -18,8 +19,8 @@ from roadledger.functions.payloads import (
 from roadledger.functions.temporal import interval, timestamp_literal
 from roadledger.operators.intervals import count_followers
 from roadledger.operators.joins import spread_join
-from roadledger.plans.telemetry.deviation import check_deviation
-from roadledger.plans.telemetry.eta import is_usable_position, with_estimate
+from roadledger.plans.telemetry.deviation import THRESHOLD_KM, check_deviation
+from roadledger.plans.telemetry.eta import is_given, is_usable_position, with_estimate
 
 # The payload fields that each kind of call must carry.
 REQUIRED_FIELDS = {
@@ -60,22 +61,30 @@ def validate_calls(events: DataFrame) -> DataFrame:
     )
 
 
-def verify_deliveries(events: DataFrame, deliveries_status: DataFrame) -> DataFrame:
-    """Answer each verify call from the status store; the tracking number in the call is ignored."""
-    requests = parsed_calls(events, "verify").select(
+def verify_requests(events: DataFrame) -> DataFrame:
+    """The verify calls with the delivery that each asks for; the tracking number in a call is ignored."""
+    return parsed_calls(events, "verify").select(
         "event_id",
         "event_time",
         "received_at",
         is_blank(_sent("delivery_id")).alias("_blank"),
         F.nullif(as_integer(_sent("delivery_id")), F.lit(0)).alias("delivery_id"),
     )
+
+
+def verify_deliveries(requests: DataFrame, deliveries_status: DataFrame) -> DataFrame:
+    """Answer ``verify_requests``, which are read twice, from the status store.
+
+    The store is narrowed to the requested ids first. While those are few, Spark does that without shuffling it.
+    """
+    asked_for = deliveries_status.join(requests.select("delivery_id"), "delivery_id", "left_semi")
     outcome = (
         F.when(F.col("_blank"), "invalid")
         .when(F.col("delivery_id").isNull(), "error")
         .when(F.col("_stored"), "ok")
         .otherwise("not_found")
     )
-    return spread_join(requests, deliveries_status.withColumn("_stored", F.lit(True)), "delivery_id", "left").select(
+    return spread_join(requests, asked_for.withColumn("_stored", F.lit(True)), "delivery_id", "left").select(
         "event_id",
         "event_time",
         "received_at",
@@ -88,8 +97,8 @@ def verify_deliveries(events: DataFrame, deliveries_status: DataFrame) -> DataFr
     )
 
 
-def answer_eta_calls(events: DataFrame) -> DataFrame:
-    """Answer each eta call with the remaining distance and the estimated arrival."""
+def eta_requests(events: DataFrame) -> DataFrame:
+    """The eta calls in the shape of pings, with their ``outcome``."""
     speed = _sent("current_speed_kmh")
     requests = parsed_calls(events, "eta").select(
         "event_id",
@@ -106,23 +115,40 @@ def answer_eta_calls(events: DataFrame) -> DataFrame:
         .when(is_usable_position() & F.col("_speed_readable"), "ok")
         .otherwise("error")
     )
-    return with_estimate(requests.withColumn("outcome", outcome), F.col("outcome") == "ok").select(
+    return requests.withColumn("outcome", outcome).drop("_incomplete", "_speed_readable")
+
+
+def answer_eta_calls(events: DataFrame) -> DataFrame:
+    """Answer each eta call with the remaining distance and the estimated arrival."""
+    return with_estimate(eta_requests(events), F.col("outcome") == "ok").select(
         "event_id", "vehicle_id", "outcome", "distance_remaining_km", "eta", "estimated_minutes"
     )
 
 
-def answer_deviation_calls(events: DataFrame, routes_waypoints: DataFrame) -> DataFrame:
-    """Answer each deviation call, once, with the distance from the route."""
+def deviation_requests(events: DataFrame) -> DataFrame:
+    """The deviation calls in the shape of pings, with the outcome of those that cannot be checked as ``refusal``.
+
+    A vehicle id that was sent but cannot be read is no reason to refuse: someone is still off the route.
+    """
     requests = parsed_calls(events, "deviation").select(
         "event_id",
+        "event_time",
+        "received_at",
         *(as_integer(_sent(name)).alias(name) for name in ("vehicle_id", "driver_id", "route_id")),
         _sent_point("current_location"),
         (_missing_fields("deviation") != "").alias("_incomplete"),
     )
-    # A field that was sent but could not be read looks missing to the route check.
-    outcome = F.when(F.col("_incomplete"), "invalid").when(F.col("outcome") == "invalid", "error")
-    checked = check_deviation(requests, routes_waypoints, "vehicle_id", "driver_id", "route_id", "_incomplete")
-    return checked.withColumn("outcome", outcome.otherwise(F.col("outcome"))).drop("_incomplete")
+    unreadable = ~is_given("route_id") | is_blank_point("current_location")
+    refusal = F.when(F.col("_incomplete"), "invalid").when(unreadable, "error")
+    return requests.withColumn("refusal", refusal).drop("_incomplete")
+
+
+def answer_deviation_calls(events: DataFrame, routes_waypoints: DataFrame) -> DataFrame:
+    """Answer each deviation call, once, with the distance from the route and whether that raises an alert."""
+    named = "vehicle_id", "driver_id", "route_id"
+    checked = check_deviation(deviation_requests(events), routes_waypoints, *named, refusal=F.col("refusal"))
+    threshold = F.when(F.col("outcome") == "ok", THRESHOLD_KM)
+    return checked.withColumns({"alert_sent": F.col("is_deviated").eqNullSafe(True), "threshold_km": threshold})
 
 
 def _about_deliveries(events: DataFrame, *kinds: str) -> DataFrame:

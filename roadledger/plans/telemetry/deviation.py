@@ -21,41 +21,52 @@ def waypoint_index(routes_waypoints: DataFrame, near_km: float = THRESHOLD_KM) -
     return SiteIndex(routes_waypoints, "route_id", "waypoints", near_km)
 
 
-def _is_complete() -> Column:
+def is_complete() -> Column:
+    """The ping names a vehicle, a route and a place."""
     return is_given("vehicle_id") & is_given("route_id") & ~is_blank_point("current_location")
 
 
 def check_deviation(
-    pings: DataFrame, routes_waypoints: DataFrame, *kept: str, threshold_km: float = THRESHOLD_KM
+    reports: DataFrame,
+    routes_waypoints: DataFrame,
+    *kept: str,
+    refusal: Column | None = None,
+    threshold_km: float = THRESHOLD_KM,
 ) -> DataFrame:
-    """One row per ``event_id`` with the ``kept`` columns, its outcome and, if that is 'ok', its deviation."""
-    measured = waypoint_index(routes_waypoints).distances(
-        pings.withColumn("_complete", _is_complete()), "current_location", ["event_id", *kept, "_complete"], "_km"
-    )
-    outcome = (
-        F.when(~F.col("_complete"), "invalid")
-        .when(F.isnull("_km"), "not_found")
-        .when(F.isnan("_km"), "error")
-        .otherwise("ok")
-    )
+    """One row per ``event_id`` with the ``kept`` columns, its outcome and, if that is 'ok', its deviation.
+
+    ``refusal`` is the outcome of reports that cannot be checked; by default 'invalid' for incomplete pings.
+    """
+    reports = reports.withColumn("_refusal", F.when(~is_complete(), "invalid") if refusal is None else refusal)
+    index = waypoint_index(routes_waypoints)
+    measured = index.distances(reports, "current_location", ["event_id", *kept, "_refusal"], "_km")
+    outcome = F.coalesce("_refusal", F.when(F.isnull("_km"), "not_found").when(F.isnan("_km"), "error").otherwise("ok"))
     km = F.when(F.col("outcome") == "ok", F.col("_km"))
     return measured.withColumn("outcome", outcome).select(
         "event_id", *kept, "outcome", F.bround(km, 2).alias("deviation_km"), (km > threshold_km).alias("is_deviated")
     )
 
 
-def deviating_pings(pings: DataFrame, routes_waypoints: DataFrame, threshold_km: float = THRESHOLD_KM) -> DataFrame:
-    """The distinct pings more than ``threshold_km`` from their route, with the unrounded ``exact_km``."""
+def deviating(
+    reports: DataFrame, routes_waypoints: DataFrame, *kept: str, threshold_km: float = THRESHOLD_KM
+) -> DataFrame:
+    """Of reports that can be checked, the distinct ones off their route, with the unrounded ``exact_km``."""
     index = waypoint_index(routes_waypoints, threshold_km)
-    far = index.distances_if_far(pings.where(_is_complete()), "current_location", PING_COLUMNS, "exact_km")
+    far = index.distances_if_far(reports, "current_location", [*PING_COLUMNS, *kept], "exact_km")
     return far.where(F.isnotnull("exact_km") & ~F.isnan("exact_km"))
 
 
-def deviation_alerts(pings: DataFrame, routes_waypoints: DataFrame, threshold_km: float = THRESHOLD_KM) -> DataFrame:
-    """One alert per deviating ping. Its id comes from the event's, so a replay raises the same alert."""
-    return deviating_pings(pings, routes_waypoints, threshold_km).select(
+def alerts_of(
+    reports: DataFrame, routes_waypoints: DataFrame, *origin: str, threshold_km: float = THRESHOLD_KM
+) -> DataFrame:
+    """One alert per ``deviating`` report. Its id comes from the event's, so a replay raises the same alert.
+
+    The ``origin`` columns tell apart feeds whose event ids may coincide.
+    """
+    return deviating(reports, routes_waypoints, *origin, threshold_km=threshold_km).select(
         "event_id",
-        F.concat(F.lit("DEV-"), F.col("event_id").cast("string")).alias("alert_id"),
+        *origin,
+        F.concat_ws("-", F.lit("DEV"), *origin, F.col("event_id").cast("string")).alias("alert_id"),
         "vehicle_id",
         "driver_id",
         "route_id",

@@ -1,5 +1,6 @@
 """Remaining distance and estimated arrival."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +20,7 @@ GOOD_ESTIMATE_MINUTES = 30
 
 EVENT_ORDER = ("event_time", "event_id")
 
-_POSITION = ("vehicle_id", "event_id", "event_time", "current_location", "destination", "current_speed_kmh")
+_POSITION = ("current_location", "destination", "current_speed_kmh")
 _ESTIMATE = (*EVENT_ORDER, "distance_remaining_km", "eta")
 
 
@@ -64,13 +65,12 @@ def estimate_arrivals(pings: DataFrame) -> DataFrame:
     return with_estimate(pings.withColumn("outcome", outcome), F.col("outcome") == "ok")
 
 
-def latest_positions(pings: DataFrame) -> DataFrame:
+def latest_positions(pings: DataFrame, order: Sequence[str] = EVENT_ORDER) -> DataFrame:
     """Each vehicle's last usable position with its estimate. On a stream the state is one row per vehicle."""
-    positions = pings.where(is_usable_position()).select(*_POSITION)
-    return with_estimate(newest(positions, ["vehicle_id"], EVENT_ORDER)).select(
+    positions = pings.where(is_usable_position()).select("vehicle_id", *order, *_POSITION)
+    return with_estimate(newest(positions, ["vehicle_id"], order)).select(
         "vehicle_id",
-        "event_id",
-        "event_time",
+        *reversed(order),
         "current_location.lat",
         "current_location.lon",
         F.col("destination.lat").alias("destination_lat"),

@@ -1,35 +1,36 @@
-"""Pings folded into detours, driving sessions and arrivals."""
+"""Pings folded into detours and driving sessions, at once or as they arrive."""
 
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.functions.geo import has_fix, planar_km
+from roadledger.functions.numeric import is_finite
 from roadledger.functions.temporal import interval
-from roadledger.operators.joins import as_of_join
 from roadledger.operators.ordered import latest, scan
-from roadledger.operators.sessions import sessionize
-from roadledger.operators.versions import newest
-from roadledger.plans.telemetry.deviation import deviating_pings
+from roadledger.operators.sessions import Measure, sessionize
+from roadledger.plans.telemetry.deviation import deviating, is_complete
 from roadledger.plans.telemetry.eta import EVENT_ORDER, is_given
-from roadledger.sources.scratch import materialize
 
 EPISODE_GAP = timedelta(minutes=10)
 SESSION_GAP = timedelta(minutes=30)
-ARRIVED_WITHIN_KM = 5.0
+
+# What is remembered of a ping to measure the way from it to the next.
+TRACE = (*EVENT_ORDER, "current_location")
 
 
 def off_route_pings(pings: DataFrame, routes_waypoints: DataFrame) -> DataFrame:
     """The distinct pings that deviate from a mapped route."""
     mapped = routes_waypoints.where(F.array_size("waypoints") > 0)
-    return deviating_pings(pings, mapped).drop("driver_id", "current_location")
+    return deviating(pings.where(is_complete()), mapped).drop("driver_id", "current_location")
 
 
-def deviation_episodes(off_route: DataFrame, gap: timedelta = EPISODE_GAP) -> DataFrame:
-    """One session per detour of a vehicle from a route, given distinct ``off_route_pings``."""
+def deviation_episodes(off_route: DataFrame, known: DataFrame | None = None, gap: timedelta = EPISODE_GAP) -> DataFrame:
+    """One session per detour of a vehicle from a route: the ``known`` ones with further ``off_route_pings`` added."""
     measures = {"pings": (F.sum, F.lit(1)), "max_deviation_km": (F.max, F.col("exact_km"))}
-    return sessionize(off_route, ["vehicle_id", "route_id"], "event_time", gap, measures)
+    return _extended(known, off_route, ["vehicle_id", "route_id"], gap, measures)
 
 
 def located_pings(pings: DataFrame) -> DataFrame:
@@ -40,35 +41,45 @@ def located_pings(pings: DataFrame) -> DataFrame:
     )
 
 
-def driving_sessions(located: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """Each vehicle's sessions with the distance from ping to ping, given distinct ``located_pings``."""
-    before = latest(F.struct("event_time", "current_location"), inclusive=False)
-    steps = scan(located, ["vehicle_id"], EVENT_ORDER, before=before)
-    continues = F.col("event_time") - F.col("before.event_time") <= interval(gap)
-    step_km = F.when(continues, planar_km("before.current_location", "current_location")).otherwise(0)
+def driving_sessions(
+    located: DataFrame,
+    known: DataFrame | None = None,
+    neighbours: DataFrame | None = None,
+    gap: timedelta = SESSION_GAP,
+) -> DataFrame:
+    """Each vehicle's sessions with the distance covered: the ``known`` ones with further ``located_pings`` added.
+
+    ``neighbours`` has the vehicle and ``TRACE`` of counted pings, at least of those next to a new one within the gap.
+    A new ping between two of them replaces the leg from one to the other, so no session is measured again.
+    """
+    pings, trace = located.withColumn("is_new", F.lit(True)), F.struct(*TRACE)
+    if neighbours is not None:
+        pings = pings.unionByName(neighbours.withColumn("is_new", F.lit(False)), allowMissingColumns=True)
+    before = latest(F.struct(*TRACE, "is_new"), inclusive=False)
+    formerly = latest(F.when(~F.col("is_new"), trace), inclusive=False)
+    steps = scan(pings, ["vehicle_id"], EVENT_ORDER, before=before, formerly=formerly).where("is_new OR before.is_new")
+
+    def leg_km(origin: str) -> Column:
+        continues = F.col("event_time") - F.col(f"{origin}.event_time") <= interval(gap)
+        return F.when(continues, planar_km(f"{origin}.current_location", "current_location")).otherwise(0)
+
+    replaced_km = F.when(~F.col("is_new") & is_finite(leg_km("formerly")), leg_km("formerly")).otherwise(0)
     measures = {
-        "pings": (F.sum, F.lit(1)),
+        "pings": (F.sum, F.col("is_new").cast("int")),
         "stopped_pings": (F.sum, F.col("current_speed_kmh").eqNullSafe(0).cast("int")),
-        "distance_km": (F.sum, step_km),
+        "distance_km": (F.sum, leg_km("before") - replaced_km),
+        "last_ping": (F.max, trace),
     }
-    return sessionize(steps, ["vehicle_id"], "event_time", gap, measures)
-
+    return _extended(known, steps, ["vehicle_id"], gap, measures)
 
-def unrecorded_arrivals(pings: DataFrame, trips: DataFrame, within_km: float = ARRIVED_WITHIN_KM) -> DataFrame:
-    """Trips without an arrival whose vehicle did reach the destination, and when it was first seen there.
 
-    The nightly load holds back the deliveries of such a trip until someone closes it. A ping belongs to the trip
-    of its vehicle and route that departed last; of several, the one with the greatest id.
-    """
-    journey = ["vehicle_id", "route_id"]
-    is_there = has_fix("current_location") & (planar_km("current_location", "destination") <= within_km)
-    sightings = pings.where(is_given("vehicle_id") & is_there).select(*journey, "event_id", "event_time")
-    departures = trips.select(*journey, "departure_datetime", "trip_id", F.isnull("arrival_datetime").alias("is_open"))
-    departures = newest(departures, [*journey, "departure_datetime"], ["trip_id"])
-    sightings, departures = materialize(sightings, "sightings"), materialize(departures, "departures")
-    return (
-        as_of_join(sightings, departures, journey, "event_time", "departure_datetime", "event_id")
-        .where("is_open")
-        .groupBy("trip_id", *journey)
-        .agg(F.min("event_time").alias("seen_at_destination"))
-    )
+def _extended(
+    known: DataFrame | None, pings: DataFrame, keys: Sequence[str], gap: timedelta, measures: Mapping[str, Measure]
+) -> DataFrame:
+    """Make each ping a session of its own, and merge those with each other and the ``known`` ones."""
+    moments = (F.col("event_time").alias(name) for name in ("session_start", "session_end"))
+    parts = pings.select(*keys, *moments, *(value.alias(name) for name, (_, value) in measures.items()))
+    if known is not None:
+        parts = parts.unionByName(known)
+    combined = {name: (combine, F.col(name)) for name, (combine, _) in measures.items()}
+    return sessionize(parts, keys, "session_start", gap, combined, until="session_end")

@@ -5,23 +5,29 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from roadledger.defaults import TODAY
-from roadledger.plans.telemetry import calls, deviation, eta, feeds, movement
+from roadledger.plans.telemetry import calls, deviation, eta, feeds, journeys
+from roadledger.session import prepare_for_payloads
 from roadledger.sources.tables import Source, read_table, read_tables
 
 
+def _app_events(spark: SparkSession, source: Source) -> DataFrame:
+    prepare_for_payloads(spark)
+    return read_table(spark, source, "app_events")
+
+
 def event_payload_validation(spark: SparkSession, source: Source) -> DataFrame:
     """The required fields that each app call lacks."""
-    return calls.validate_calls(read_table(spark, source, "app_events")).distinct()
+    return calls.validate_calls(_app_events(spark, source)).distinct()
 
 
 def app_eta_responses(spark: SparkSession, source: Source) -> DataFrame:
     """The answer to each of the app's calls for an arrival estimate."""
-    return calls.answer_eta_calls(read_table(spark, source, "app_events")).distinct()
+    return calls.answer_eta_calls(_app_events(spark, source)).distinct()
 
 
 def app_deviation_responses(spark: SparkSession, source: Source) -> DataFrame:
     """The answer to each of the app's calls for a route check."""
-    return calls.answer_deviation_calls(*read_tables(spark, source, "app_events", "routes_waypoints"))
+    return calls.answer_deviation_calls(_app_events(spark, source), read_table(spark, source, "routes_waypoints"))
 
 
 def ping_eta_estimates(spark: SparkSession, source: Source) -> DataFrame:
@@ -55,4 +61,9 @@ def event_feed_health(spark: SparkSession, source: Source) -> DataFrame:
 
 def unclosed_trip_arrivals(spark: SparkSession, source: Source) -> DataFrame:
     """Trips that were never closed although the pings show them at their destination."""
-    return movement.unrecorded_arrivals(*read_tables(spark, source, "gps_pings", "trips"))
+    return journeys.unrecorded_arrivals(*read_tables(spark, source, "gps_pings", "trips", "routes"))
+
+
+def trip_detour_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """What leaving the route cost each tracked trip in distance, time and fuel."""
+    return journeys.detour_costs(*read_tables(spark, source, "gps_pings", "routes_waypoints", "trips", "routes"))

@@ -8,7 +8,11 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Without this, Spark takes JSON that gives a field twice for unreadable.
+PAYLOAD_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 SETTINGS = {
+    **PAYLOAD_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -33,6 +37,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
+def prepare_for_payloads(spark: SparkSession) -> None:
+    """Give a session that was built elsewhere the ``PAYLOAD_SETTINGS``. Jobs that read app calls start with this."""
+    for name, value in PAYLOAD_SETTINGS.items():
+        spark.conf.set(name, value)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions a shuffle starts with."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

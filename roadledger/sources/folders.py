@@ -17,17 +17,19 @@ OBSERVATION_WAIT_SECONDS = 30
 
 
 def write_folder(
-    rows: DataFrame, path: str, totals: Mapping[str, Column], file_format: str = "parquet"
+    rows: DataFrame, path: str, totals: Mapping[str, Column], file_format: str = "parquet", page_rows: int | None = None
 ) -> dict[str, Any]:
     """Write ``rows`` and return the values of the aggregates in ``totals``, which cost no second pass.
 
     They are observed in the stage that writes, and Spark counts each of its tasks once however often it is retried.
-    Only if the observation gets lost are they computed from the written files.
+    Only if the observation gets lost are they computed from the written files. Parquet pages of few ``page_rows``
+    let a filter on sorted rows skip more.
     """
     aggregates = [total.alias(name) for name, total in totals.items()]
     observation = Observation()
     observed = rows.observe(observation, *aggregates) if totals else rows
-    observed.write.format(file_format).options(**_OPTIONS[file_format]).save(path)
+    paging = {"parquet.page.row.count.limit": page_rows} if page_rows else {}
+    observed.write.format(file_format).options(**_OPTIONS[file_format], **paging).save(path)
     if not totals:
         return {}
     if values := _awaited(observation):

@@ -106,12 +106,13 @@ class Batch(Snapshot):
         """Declare an empty table unless it exists."""
         self.tables.setdefault(table, Table(schema.toNullable().jsonValue(), file_format))
 
-    def append(self, table: str, rows: DataFrame, **notes: Column) -> Part:
+    def append(self, table: str, rows: DataFrame, page_rows: int | None = None, **notes: Column) -> Part:
         """Write rows to a new folder, creating the table if need be. An empty folder does not join the table."""
         self.create(table, rows.schema)
         entry, folder = self.tables[table], f"{table}/{self.version}-{uuid4().hex[:12]}"
         typed = rows.to(StructType.fromJson(entry.schema))
-        totals = write_folder(typed, f"{self.store.root}/{folder}", {"rows": F.count("*"), **notes}, entry.file_format)
+        wanted = {"rows": F.count("*"), **notes}
+        totals = write_folder(typed, f"{self.store.root}/{folder}", wanted, entry.file_format, page_rows)
         part = Part(folder, self.version, totals["rows"], {name: str(totals[name]) for name in notes})
         if part.rows:
             entry.parts.append(part)
@@ -201,12 +202,6 @@ class Store:
     def read(self, table: str) -> DataFrame:
         return self.snapshot().read(table)
 
-    def written_after(self, table: str, version: int) -> DataFrame:
-        """All rows that the batches after ``version`` wrote to a table, also those replaced since."""
-        latest = self.snapshot()
-        later = map(self.snapshot, range(version + 1, latest.version + 1))
-        return latest.read(table, [part for state in later for part in state.own_parts(table)])
-
     def begin(self, job: str | None = None, run_time: datetime | None = None) -> Batch:
         """Open the next batch; a ``with`` block commits it unless it raises.
 
@@ -244,5 +239,5 @@ class Store:
             f"{self.root}/{table}/{name}"
             for table in latest.tables
             for name in files.list_names(self.spark, f"{self.root}/{table}")
-            if f"{table}/{name}" not in used and not name.startswith(f"{latest.version + 1}-")
+            if f"{table}/{name}" not in used and not name.startswith((f"{latest.version + 1}-", "_"))
         )

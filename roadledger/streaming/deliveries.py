@@ -1,16 +1,13 @@
 """Jobs on the mobile app's calls."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from roadledger.functions.temporal import timestamp_literal
-from roadledger.operators.joins import spread_join
 from roadledger.operators.versions import newest
 from roadledger.plans.telemetry import calls
 from roadledger.sources.scratch import materialize
 from roadledger.sources.store import Batch, Snapshot
 from roadledger.streaming.job import StreamJob
-from roadledger.streaming.sinks import EventLog, KeyedTable, widened
+from roadledger.streaming.sinks import EventLog, KeyedTable
 
 
 class VerifyDeliveries(StreamJob):
@@ -20,11 +17,12 @@ class VerifyDeliveries(StreamJob):
     responses = EventLog("verify_responses")
 
     def transform(self, events: DataFrame) -> DataFrame:
-        return events.where(F.col("kind") == "verify")
+        return calls.verify_requests(events)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        answers = calls.verify_deliveries(rows, self.lookup("deliveries_status"))
-        self.responses.add(batch, answers.distinct(), drawn_from=rows)
+        requests = materialize(rows.distinct(), "requests")
+        answers = calls.verify_deliveries(requests, self.lookup("deliveries_status"))
+        self.responses.add(batch, answers, drawn_from=requests)
 
     def result(self, state: Snapshot) -> DataFrame:
         return self.responses.read(state).drop("event_time", "received_at")
@@ -52,8 +50,9 @@ class MarkVerification(StreamJob):
     """Keeps, for each mark that says 'delivered', the verify requests that followed within ten minutes."""
 
     events = "app_events"
-    log = EventLog("marks_and_requests")
-    marks = KeyedTable("mark_verification", ["event_id"], span=["mark_time"])
+    log = EventLog("marks_and_requests", subject="delivery_id")
+    # Requests only ever add up, so a recount that did not see all of a mark's requests cannot win.
+    marks = KeyedTable("mark_verification", ["event_id"], ["requests"], span=["mark_time"])
 
     def transform(self, events: DataFrame) -> DataFrame:
         return calls.marks_and_requests(events)
@@ -63,12 +62,8 @@ class MarkVerification(StreamJob):
         if new.are_first:
             self.marks.upsert(batch, calls.verified_marks(new.rows))
         elif new.period:
-            around = self.log.read(batch, event_time=widened(new.period, calls.VERIFY_WITHIN))
-            touched = new.rows.select("delivery_id").distinct()
-            nearby = materialize(spread_join(around, touched, "delivery_id", "left_semi"), "nearby-calls")
-            # Later marks cannot have changed, and their requests were not all read.
-            affected = F.col("mark_time") <= timestamp_literal(new.period[1])
-            self.marks.upsert(batch, calls.verified_marks(nearby).where(affected))
+            nearby = materialize(self.log.around(batch, new.rows, calls.VERIFY_WITHIN), "nearby-calls")
+            self.marks.upsert(batch, calls.verified_marks(nearby))
 
     def result(self, state: Snapshot) -> DataFrame:
         return self.marks.read(state)

@@ -1,14 +1,19 @@
 """What all streaming jobs share: the source, the checkpoint and the commit of a micro-batch."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from roadledger.session import prepare_for_payloads
 from roadledger.sources.scratch import scratch_scope
 from roadledger.sources.store import Batch, Snapshot, Store
 from roadledger.sources.tables import MAX_BATCH_BYTES, read_stream, read_table
 
+# From the name of an event table to its rows, as a stream or all at once.
+Reader = Callable[[str], DataFrame]
+
 
 class StreamJob(ABC):
     """Follows one event table in the folder ``source`` and keeps its tables and checkpoint under ``output``."""
@@ -22,6 +27,10 @@ class StreamJob(ABC):
         self.store = Store(spark, output)
         self.max_batch_bytes = max_batch_bytes
 
+    def feed(self, read: Reader) -> DataFrame:
+        """The events to follow."""
+        return read(self.events)
+
     @abstractmethod
     def transform(self, events: DataFrame) -> DataFrame:
         """The part of the work that runs on the stream itself."""
@@ -44,8 +53,9 @@ class StreamJob(ABC):
         ``feed`` is a stream with the event table's columns, such as a parsed Kafka topic, to follow instead of the
         table's files.
         """
+        prepare_for_payloads(self.spark)
         if feed is None:
-            feed = read_stream(self.spark, self.source, self.events, self.max_batch_bytes)
+            feed = self.feed(lambda name: read_stream(self.spark, self.source, name, self.max_batch_bytes))
         return (
             self.transform(feed)
             .writeStream.outputMode(self.output_mode)
@@ -59,7 +69,7 @@ class StreamJob(ABC):
         """Process all events that have arrived and return the result."""
         self.start().awaitTermination()
         if self.store.version() < 0:
-            self._commit(self.transform(self.lookup(self.events).where("false")))
+            self._commit(self.transform(self.feed(self.lookup).where("false")))
         return self.result(self.store.snapshot())
 
     def _commit(self, rows: DataFrame) -> None:

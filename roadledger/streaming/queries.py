@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roadledger.sources.scratch import scratch_path
-from roadledger.streaming import deliveries, vehicles
+from roadledger.streaming import deliveries, dispatch, vehicles
 
 
 def stream_verify_deliveries(spark: SparkSession, source: str) -> DataFrame:
@@ -44,3 +44,8 @@ def stream_deviation_episodes(spark: SparkSession, source: str) -> DataFrame:
 def stream_vehicle_sessions(spark: SparkSession, source: str) -> DataFrame:
     """Each vehicle's driving sessions and the distance covered."""
     return vehicles.VehicleSessions(spark, source, scratch_path(spark, "sessions")).catch_up()
+
+
+def stream_dispatch_state(spark: SparkSession, source: str) -> DataFrame:
+    """Each vehicle's position, alerts and unsent messages, from the pings and the app's calls together."""
+    return dispatch.DispatchState(spark, source, scratch_path(spark, "dispatch")).catch_up()

@@ -1,21 +1,31 @@
 """Tables that micro-batches can be applied to more than once and in any order."""
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from heapq import nlargest
+from itertools import chain, dropwhile, pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.functions.temporal import shifted, timestamp_literal
+from roadledger.functions.temporal import interval, shifted, timestamp_literal, whole_seconds_between
 from roadledger.operators.versions import newest
+from roadledger.sources import files
 from roadledger.sources.store import Batch, Part, Snapshot
 
 Period = tuple[datetime, datetime]
 
-# Folders with fewer rows than this are small, and are merged into one when there are this many.
-SMALL_FOLDER_ROWS = 1_000_000
+# So many folders of one generation are merged into one of the next. A folder of the last generation holds
+# 256 micro-batches, which is most of a day at five minutes.
 MERGED_TOGETHER = 16
+LAST_GENERATION = 2
+
+# A log that is searched by subject is sorted by event hour and then by this many buckets, in short Parquet pages.
+BUCKETS = 256
+PAGE_ROWS = 1000
+SEARCHED_RANGES = 100
 
 
 def widened(period: Period, margin: timedelta) -> Period:
@@ -28,20 +38,21 @@ class AppendedTable:
     """A table that each micro-batch adds a folder to, so that it writes in proportion to its own size.
 
     The range of the non-null ``times`` columns is noted per folder, for reading by period. Where rows of different
-    micro-batches belong together, ``fold`` combines them whenever they are read or merged.
+    micro-batches belong together, ``fold`` combines them. Such rows must agree in the first of the ``times``: only
+    days that several folders hold are folded on reading, and merges leave each quiet day in one folder.
     """
 
     name: str
     times: Sequence[str] = ()
     fold: Callable[[DataFrame], DataFrame] | None = None
+    sorted_by: str | None = None
 
     def add(self, batch: Batch, rows: DataFrame) -> Part:
-        """Append rows. Small folders are merged now and then, so that frequent micro-batches leave few files."""
-        added = self._write(batch, rows)
-        small = [part for part in batch.parts(self.name) if part.rows < SMALL_FOLDER_ROWS]
-        if len(small) >= MERGED_TOGETHER:
-            batch.withdraw(self.name, small)
-            self._write(batch, self._folded(batch.read(self.name, small)))
+        """Append rows, and merge the generations of folders that are complete."""
+        added = self.write(batch, rows)
+        for generation in range(LAST_GENERATION):
+            if len(due := self._generation(batch, generation)) >= MERGED_TOGETHER:
+                self._merge(batch, due, generation + 1)
         return added
 
     def read(self, state: Snapshot, **during: Period) -> DataFrame:
@@ -51,25 +62,63 @@ class AppendedTable:
             (first, last), (start, end) = _period(part, column), during[column]
             return first <= end and last >= start
 
-        parts = [part for part in state.parts(self.name) if all(touches(part, column) for column in during)]
-        rows = state.read(self.name, parts)
-        for column, period in during.items():
-            rows = rows.where(F.col(column).between(*map(timestamp_literal, period)))
-        return self._folded(rows) if len(parts) > 1 else rows
-
-    def _folded(self, rows: DataFrame) -> DataFrame:
-        return self.fold(rows) if self.fold else rows
+        def rows_of(some: list[Part]) -> DataFrame:
+            rows = state.read(self.name, some)
+            for column, period in during.items():
+                rows = rows.where(F.col(column).between(*map(timestamp_literal, period)))
+            return rows
 
-    def _write(self, batch: Batch, rows: DataFrame) -> Part:
-        first = {f"first_{column}": F.min(column) for column in self.times}
-        last = {f"last_{column}": F.max(column) for column in self.times}
-        return batch.append(self.name, rows, **first, **last)
+        parts = [part for part in state.parts(self.name) if all(touches(part, column) for column in during)]
+        if not self.fold or len(parts) < 2:
+            return rows_of(parts)
+        if not self.times:
+            return self.fold(rows_of(parts))
+        holders = Counter(day for part in parts for day in _days(part))
+        scattered = {day for day in holders if holders[day] > 1}
+        unfolded = rows_of([part for part in parts if scattered & _days(part)]).where(self._falls_on(scattered))
+        return rows_of(parts).where(~self._falls_on(scattered)).unionByName(self.fold(unfolded))
+
+    def write(self, batch: Batch, rows: DataFrame, generation: int = 0) -> Part:
+        """Append rows as one folder with its notes."""
+        notes = {"generation": F.max(F.lit(generation))}
+        for column in self.times:
+            notes |= {f"first_{column}": F.min(column), f"last_{column}": F.max(column)}
+        if self.fold and self.times:
+            notes["days"] = F.concat_ws(" ", F.collect_set(self._day()))
+        if self.sorted_by:
+            return batch.append(self.name, rows.sortWithinPartitions(self.sorted_by), PAGE_ROWS, **notes)
+        return batch.append(self.name, rows, **notes)
+
+    def _generation(self, state: Snapshot, generation: int) -> list[Part]:
+        return [part for part in state.parts(self.name) if part.notes.get("generation") == str(generation)]
+
+    def _merge(self, batch: Batch, due: list[Part], generation: int) -> None:
+        selections = [F.lit(True)]
+        if self.fold and self.times and generation == LAST_GENERATION:
+            # Earlier folders with the same days are taken in. Their other days have gone quiet and are set apart.
+            active = set().union(*map(_days, due))
+            due = due + [part for part in self._generation(batch, generation) if active & _days(part)]
+            selections = [~self._falls_on(active), self._falls_on(active)]
+        batch.withdraw(self.name, due)
+        for selection in selections:
+            rows = batch.read(self.name, due).where(selection)
+            self.write(batch, self.fold(rows) if self.fold else rows, generation)
+
+    def _day(self) -> Column:
+        return F.col(self.times[0]).cast("date").cast("string")
+
+    def _falls_on(self, days: set[str]) -> Column:
+        return self._day().isin(sorted(days))
 
 
 def _period(part: Part, column: str) -> Period:
     return datetime.fromisoformat(part.notes[f"first_{column}"]), datetime.fromisoformat(part.notes[f"last_{column}"])
 
 
+def _days(part: Part) -> set[str]:
+    return set(part.notes["days"].split())
+
+
 @dataclass(frozen=True)
 class Arrivals:
     """The events that a micro-batch added to a log."""
@@ -82,11 +131,13 @@ class Arrivals:
 
 
 class EventLog:
-    """An append-only table with one row per ``event_id``."""
+    """An append-only table with one row per ``key``. With a ``subject`` column, it can be searched by that and time."""
 
-    def __init__(self, name: str):
+    def __init__(self, name: str, key: str = "event_id", subject: str | None = None):
         self.name = name
-        self._table = AppendedTable(name, ("event_time", "received_at"))
+        self.key = key
+        self.subject = subject
+        self._table = AppendedTable(name, ("event_time", "received_at"), sorted_by="_cell" if subject else None)
 
     def add(self, batch: Batch, events: DataFrame, drawn_from: DataFrame) -> Arrivals:
         """Store those of the distinct ``events`` that were not seen before.
@@ -98,22 +149,49 @@ class EventLog:
         if not are_first:
             first, last = drawn_from.agg(F.min("received_at"), F.max("received_at")).first()
             if first is None:
-                return Arrivals(batch.read(self.name, []), None, are_first)
-            seen = self.read(batch, received_at=(first, last)).select("event_id")
-            events = events.join(seen, "event_id", "left_anti")
+                return Arrivals(batch.read(self.name, []).drop("_cell"), None, are_first)
+            events = events.join(self.read(batch, received_at=(first, last)).select(self.key), self.key, "left_anti")
+        if self.subject:
+            events = events.withColumn("_cell", self._cell(F.col("event_time")))
         added = self._table.add(batch, events)
-        return Arrivals(batch.read(self.name, [added]), _period(added, "event_time") if added.rows else None, are_first)
+        period = _period(added, "event_time") if added.rows else None
+        return Arrivals(batch.read(self.name, [added]).drop("_cell"), period, are_first)
 
     def read(self, state: Snapshot, **during: Period) -> DataFrame:
         """All events, or those whose ``event_time`` or ``received_at`` lies within a period."""
-        return self._table.read(state, **during)
+        return self._table.read(state, **during).drop("_cell")
+
+    def around(self, state: Snapshot, events: DataFrame, margin: timedelta) -> DataFrame:
+        """The logged events within ``margin`` of one of ``events`` of their subject, and a few more.
+
+        Only the touched hours and buckets are read. Their list is bounded by the hours that the events span.
+        """
+        first, last = (F.col("event_time") + sign * interval(margin) for sign in (-1, 1))
+        touched = events.withColumn("_cell", F.explode(F.sequence(self._cell(first), self._cell(last), F.lit(BUCKETS))))
+        cells, *period = touched.agg(F.collect_set("_cell"), F.min("event_time"), F.max("event_time")).first()
+        if not cells:
+            return state.read(self.name, []).drop("_cell")
+        nearby = self._table.read(state, event_time=widened(period, margin))
+        nearby = nearby.where(" OR ".join(f"_cell BETWEEN {low} AND {high}" for low, high in _covering_ranges(cells)))
+        return nearby.drop("_cell").join(events.select(self.subject).distinct(), self.subject, "left_semi")
+
+    def _cell(self, moment: Column) -> Column:
+        hour = F.floor(whole_seconds_between(timestamp_literal(datetime.min), moment) / 3600)
+        return hour * BUCKETS + F.pmod(F.xxhash64(self.subject), F.lit(BUCKETS))
+
+
+def _covering_ranges(cells: list[int]) -> list[tuple[int, int]]:
+    """A few ranges that hold all cells and leave out the widest gaps. Parquet skips pages by ranges, not by lists."""
+    gaps = sorted(nlargest(SEARCHED_RANGES - 1, pairwise(sorted(cells)), key=lambda gap: gap[1] - gap[0]))
+    edges = [min(cells), *chain.from_iterable(gaps), max(cells)]
+    return list(zip(edges[0::2], edges[1::2]))
 
 
 class KeyedTable:
     """A table with one row per key: the greatest in ``order``, and among equals the last written.
 
     ``span`` names the time column at which a row applies, or the two between which it does. Later changes may
-    widen a row's span, not narrow it.
+    extend the end of a row's span, but not move its start.
     """
 
     def __init__(self, name: str, keys: Sequence[str], order: Sequence[str] = (), span: Sequence[str] = ()):
@@ -133,7 +211,9 @@ class KeyedTable:
         # Timeless keys are overwritten again and again, so superseded rows are shed when the table has doubled.
         parts = batch.parts(self.name)
         if not self.span and parts and batch.count(self.name) >= 2 * parts[0].rows:
-            batch.replace(self.name, self._changes.read(batch).where("_live"))
+            current = self._changes.read(batch).where("_live")
+            batch.withdraw(self.name)
+            self._changes.write(batch, current, LAST_GENERATION)
 
     def read(self, state: Snapshot, during: Period | None = None) -> DataFrame:
         """The current rows, or those whose span touches the period ``during``."""
@@ -147,3 +227,34 @@ class KeyedTable:
 
     def _last_changes(self, changes: DataFrame) -> DataFrame:
         return newest(changes, self.keys, [*self.order, "_batch", "_live"])
+
+
+@dataclass(frozen=True)
+class Outbox:
+    """JSON messages that stay in their table until a sender acknowledges them.
+
+    The sender takes a snapshot, sends what is ``unsent`` in it and acknowledges that snapshot. This only marks the
+    folders, so it can happen while the stream runs; the stream releases marked folders with its next micro-batch.
+    """
+
+    name: str
+
+    def add(self, batch: Batch, messages: DataFrame) -> None:
+        batch.create(self.name, messages.schema, "json")
+        unsent = self._unsent_parts(batch)
+        batch.withdraw(self.name, batch.parts(self.name)[: -len(unsent) or None])
+        batch.append(self.name, messages)
+
+    def unsent(self, state: Snapshot) -> DataFrame:
+        return state.read(self.name, self._unsent_parts(state))
+
+    def acknowledge(self, state: Snapshot) -> None:
+        for part in self._unsent_parts(state):
+            files.publish_text(state.spark, _sent_mark(state, part), "")
+
+    def _unsent_parts(self, state: Snapshot) -> list[Part]:
+        return list(dropwhile(lambda part: files.exists(state.spark, _sent_mark(state, part)), state.parts(self.name)))
+
+
+def _sent_mark(state: Snapshot, part: Part) -> str:
+    return f"{state.store.root}/{part.folder}/_SENT"

@@ -1,6 +1,5 @@
 """Jobs on the GPS pings."""
 
-from abc import abstractmethod
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -12,7 +11,7 @@ from roadledger.plans.telemetry import deviation, eta, movement
 from roadledger.sources.scratch import materialize
 from roadledger.sources.store import Batch, Snapshot
 from roadledger.streaming.job import StreamJob
-from roadledger.streaming.sinks import AppendedTable, Arrivals, EventLog, KeyedTable, widened
+from roadledger.streaming.sinks import AppendedTable, Arrivals, EventLog, KeyedTable, Outbox, widened
 
 
 class VehicleTracking(StreamJob):
@@ -55,100 +54,81 @@ class DeviationAlerts(StreamJob):
 
     events = "gps_pings"
     history = EventLog("alerts_history")
-    outbox = "alert_outbox"
+    outbox = Outbox("alert_outbox")
 
     def transform(self, events: DataFrame) -> DataFrame:
-        return events.select(*deviation.PING_COLUMNS)
+        return events.where(deviation.is_complete()).select(*deviation.PING_COLUMNS)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        alerts = deviation.deviation_alerts(rows, self.lookup("routes_waypoints"))
-        messages = deviation.notifications(self.history.add(batch, alerts, drawn_from=rows).rows)
-        batch.create(self.outbox, messages.schema, "json")
-        batch.replace(self.outbox, messages)
-
-    def messages(self, after_version: int = -1) -> DataFrame:
-        """The messages a sender has yet to deliver, given the version of the store it has dealt with."""
-        return self.store.written_after(self.outbox, after_version)
+        alerts = deviation.alerts_of(rows, self.lookup("routes_waypoints"))
+        self.outbox.add(batch, deviation.notifications(self.history.add(batch, alerts, drawn_from=rows).rows))
 
     def result(self, state: Snapshot) -> DataFrame:
         return self.history.read(state).drop("received_at")
 
 
-class SessionJob(StreamJob):
-    """Keeps sessions exact when late pings extend them, fill them in or join two into one."""
-
-    events = "gps_pings"
-    gap: timedelta
-    log: EventLog
-    sessions: KeyedTable
-
-    @abstractmethod
-    def summarize(self, pings: DataFrame) -> DataFrame:
-        """The sessions of distinct pings."""
-
-    def update_sessions(self, new: Arrivals, batch: Batch) -> None:
-        """Rebuild the stored sessions within reach of the new pings, from the logged pings they cover."""
-        if new.are_first:
-            self.sessions.upsert(batch, self.summarize(new.rows))
-            return
-        if not new.period:
-            return
-
-        keys = [key for key in self.sessions.keys if key != "session_start"]
-        touched = new.rows.groupBy(keys).agg(F.min("event_time").alias("_from"), F.max("event_time").alias("_to"))
-        stored = self.sessions.read(batch, widened(new.period, self.gap))
-        apart = F.greatest(F.col("session_start") - F.col("_to"), F.col("_from") - F.col("session_end"))
-        stale = stored.join(touched, keys).where(apart <= interval(self.gap)).select(*stored.columns)
-        stale = materialize(stale, "stale-sessions")
-
-        whole = F.min("_from").alias("_from"), F.max("_to").alias("_to")
-        stretches = touched.union(stale.select(*keys, "session_start", "session_end")).groupBy(keys).agg(*whole)
-        logged = self.log.read(batch, event_time=tuple(stretches.agg(*whole).first()))
-        covered = spread_join(logged, stretches, keys).where("event_time BETWEEN _from AND _to")
-        pings = materialize(covered.select(*logged.columns), "session-pings")
-        self.sessions.upsert(batch, self.summarize(pings), removed=stale)
+_SESSION_SPAN = ("session_start", "session_end")
 
 
-_SESSION_SPAN = ("session_start", "session_end")
+def _within_reach(sessions: KeyedTable, state: Snapshot, new: Arrivals, gap: timedelta) -> DataFrame:
+    """The stored sessions that the new pings may extend, fill in or join."""
+    keys = [key for key in sessions.keys if key != "session_start"]
+    touched = new.rows.groupBy(keys).agg(F.min("event_time").alias("_from"), F.max("event_time").alias("_to"))
+    stored = sessions.read(state, widened(new.period, gap))
+    apart = F.greatest(F.col("session_start") - F.col("_to"), F.col("_from") - F.col("session_end"))
+    return materialize(stored.join(touched, keys).where(apart <= interval(gap)).select(*stored.columns), "sessions")
 
 
-class DeviationEpisodes(SessionJob):
-    """Keeps one row per detour, so that dispatchers do not see every alert."""
+class DeviationEpisodes(StreamJob):
+    """Keeps one row per detour, so that dispatchers do not see every alert. The log only serves to spot repeats."""
 
-    gap = movement.EPISODE_GAP
+    events = "gps_pings"
     log = EventLog("off_route_pings")
-    sessions = KeyedTable("deviation_episodes", ["vehicle_id", "route_id", "session_start"], span=_SESSION_SPAN)
+    episodes = KeyedTable("deviation_episodes", ["vehicle_id", "route_id", "session_start"], span=_SESSION_SPAN)
 
     def transform(self, events: DataFrame) -> DataFrame:
         return events.select(*deviation.PING_COLUMNS)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        off_route = movement.off_route_pings(rows, self.lookup("routes_waypoints"))
-        self.update_sessions(self.log.add(batch, off_route, drawn_from=rows), batch)
-
-    def summarize(self, pings: DataFrame) -> DataFrame:
-        return movement.deviation_episodes(pings, self.gap)
+        new = self.log.add(batch, movement.off_route_pings(rows, self.lookup("routes_waypoints")), drawn_from=rows)
+        if new.are_first:
+            self.episodes.upsert(batch, movement.deviation_episodes(new.rows))
+        elif new.period:
+            known = _within_reach(self.episodes, batch, new, movement.EPISODE_GAP)
+            self.episodes.upsert(batch, movement.deviation_episodes(new.rows, known), removed=known)
 
     def result(self, state: Snapshot) -> DataFrame:
         names = {"session_start": "episode_start", "session_end": "episode_end"}
-        return self.sessions.read(state).withColumnsRenamed(names)
+        return self.episodes.read(state).withColumnsRenamed(names)
+
 
+class VehicleSessions(StreamJob):
+    """Keeps each vehicle's driving sessions and the distance covered in them.
 
-class VehicleSessions(SessionJob):
-    """Keeps each vehicle's driving sessions and the distance covered in them."""
+    A session remembers its last ping, which is all that pings in order need. Only late ones look into the log.
+    """
 
-    gap = movement.SESSION_GAP
-    log = EventLog("located_pings")
+    events = "gps_pings"
+    log = EventLog("located_pings", subject="vehicle_id")
     sessions = KeyedTable("vehicle_sessions", ["vehicle_id", "session_start"], span=_SESSION_SPAN)
 
     def transform(self, events: DataFrame) -> DataFrame:
         return movement.located_pings(events)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self.update_sessions(self.log.add(batch, rows.distinct(), drawn_from=rows), batch)
-
-    def summarize(self, pings: DataFrame) -> DataFrame:
-        return movement.driving_sessions(pings, self.gap)
+        new = self.log.add(batch, rows.distinct(), drawn_from=rows)
+        if new.are_first:
+            self.sessions.upsert(batch, movement.driving_sessions(new.rows))
+        elif new.period:
+            known = _within_reach(self.sessions, batch, new, movement.SESSION_GAP)
+            extended = movement.driving_sessions(new.rows, known, self._neighbours(new.rows, known))
+            self.sessions.upsert(batch, extended, removed=known)
+
+    def _neighbours(self, new: DataFrame, known: DataFrame) -> DataFrame:
+        ends = known.groupBy("vehicle_id").agg(F.max("session_end").alias("session_end"))
+        late = spread_join(new, ends, "vehicle_id").where("event_time <= session_end")
+        logged = self.log.around(self.store.snapshot(), late, movement.SESSION_GAP).select("vehicle_id", *movement.TRACE)
+        return materialize(logged.union(known.select("vehicle_id", "last_ping.*")).distinct(), "neighbours")
 
     def result(self, state: Snapshot) -> DataFrame:
-        return self.sessions.read(state)
+        return self.sessions.read(state).drop("last_ping")

@@ -9,15 +9,16 @@ from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from roadledger.sources.schemas import SCHEMAS
 from roadledger.sources.store import Store
 from roadledger.sources.tables import read_stream
 from roadledger.statements import statement
-from roadledger.streaming import deliveries, vehicles
+from roadledger.streaming import deliveries, dispatch, sinks, vehicles
 from roadledger.streaming.live import live_estimates
-from roadledger.streaming.sinks import AppendedTable, KeyedTable
-from tests.support import add_file, assert_matches_sql, at, sorted_tuples, tuples, write_source
+from roadledger.streaming.sinks import AppendedTable, EventLog, KeyedTable
+from tests.support import add_file, assert_matches_sql, at, rows_scanned, sorted_tuples, tuples, write_source
 
 JOBS = {
     "stream_verify_deliveries": deliveries.VerifyDeliveries,
@@ -28,6 +29,7 @@ JOBS = {
     "stream_deviation_alerts": vehicles.DeviationAlerts,
     "stream_deviation_episodes": vehicles.DeviationEpisodes,
     "stream_vehicle_sessions": vehicles.VehicleSessions,
+    "stream_dispatch_state": dispatch.DispatchState,
 }
 
 
@@ -80,11 +82,10 @@ def test_the_result_does_not_depend_on_batches_or_stops(troubled_runs, awkward,
 
 def test_the_outbox_holds_one_json_message_per_alert(troubled_runs):
     job, alerts = troubled_runs["stream_deviation_alerts"].result()
-    files = [Path(urlparse(uri).path) for uri in job.messages().inputFiles()]
+    files = [Path(urlparse(uri).path) for uri in job.outbox.unsent(job.store.snapshot()).inputFiles()]
     lines = [line for file in files for line in file.read_text().splitlines()]
     messages = sorted((message["alert_id"], message["driver_id"]) for message in map(json.loads, lines))
     assert messages == sorted_tuples(alerts.select("alert_id", "driver_id"))
-    assert job.messages(after_version=0).count() == len(messages) - job.store.snapshot(0).count(job.outbox) > 0
 
 
 def ping(event_id: int, minute: int, lat: float) -> tuple:
@@ -102,6 +103,81 @@ def test_a_late_ping_joins_two_sessions(spark, source_of, tmp_path):
     assert [row[3:] for row in sorted_tuples(job.catch_up())] == [(5, 0, 555), (1, 0, 0)]
 
 
+def test_messages_stay_until_they_are_acknowledged(spark, source_of, tmp_path):
+    source = source_of(routes_waypoints=[(1, [(1.0, 0.0)])])
+
+    def restarted_with(*pings: tuple) -> list[str]:
+        for one in pings:
+            add_file(source, "gps_pings", [one])
+        job = vehicles.DeviationAlerts(spark, source, str(tmp_path), max_batch_bytes=1)
+        job.catch_up()
+        job.store.expire(at("2030-01-01"))
+        return [alert_id for alert_id, *_ in sorted_tuples(job.store.read(job.outbox.name))]
+
+    store = Store(spark, str(tmp_path))
+    assert restarted_with(ping(1, 0, 2.0), ping(2, 1, 2.0)) == ["DEV-1", "DEV-2"]
+    taken_by_sender = store.snapshot()
+    folders = {f"{store.root}/{part.folder}" for part in taken_by_sender.parts("alert_outbox")}
+    assert restarted_with(ping(1, 0, 2.0), ping(3, 2, 2.0)) == ["DEV-1", "DEV-2", "DEV-3"]
+    assert folders.isdisjoint(store.unused_folders())
+
+    vehicles.DeviationAlerts.outbox.acknowledge(taken_by_sender)
+    assert vehicles.DeviationAlerts.outbox.unsent(store.snapshot()).count() == 1
+    assert restarted_with(ping(2, 1, 2.0), ping(4, 3, 2.0)) == ["DEV-3", "DEV-4"]
+    assert folders <= set(store.unused_folders())
+
+
+def test_calls_move_vehicles_and_raise_alerts_as_pings_do(spark, source_of, tmp_path):
+    def call(event_id: int, minute: int, kind: str, vehicle, lat: float) -> tuple:
+        places = {"current_location": {"lat": lat, "lon": 0}, "destination": {"lat": 9, "lon": 0}}
+        return *ping(event_id, minute, lat)[:3], kind, json.dumps({"vehicle_id": vehicle, "route_id": 1, **places})
+
+    calls = [call(9, 0, "eta", 1, 7), call(1, 0, "deviation", 1, 3), call(2, 0, "deviation", "1", 3)]
+    calls += [call(3, 0, "deviation", 2, 1), call(4, 0, "eta", 3, 8)]
+    source = source_of(routes_waypoints=[(1, [(1.0, 0.0)])], gps_pings=[ping(1, 0, 2.0)], app_events=calls * 2)
+    job = dispatch.DispatchState(spark, source, str(tmp_path))
+    shown = "vehicle_id", "feed", "distance_remaining_km", "gps_alerts", "app_alerts", "messages"
+    assert sorted_tuples(job.catch_up().select(*shown)) == [
+        (None, None, None, 0, 1, 1),
+        (1, "gps", 777, 1, 1, 2),
+        (3, "app", 111, 0, 0, 0),
+    ]
+    add_file(source, "app_events", [call(5, 1, "eta", 1, 7), calls[1]])
+    assert tuples(job.catch_up().where("vehicle_id = 1").select(*shown)) == [(1, "app", 222, 1, 1, 2)]
+
+
+@pytest.mark.parametrize("name", ["stream_vehicle_sessions", "stream_mark_verification"])
+def test_stragglers_read_little_of_the_log_and_commits_stay_small(spark, source_of, tmp_path, monkeypatch, name):
+    def event(subject: int, minute: int, received: int) -> tuple:
+        event_id, sent, arrived = minute * 100 + subject, ping(0, minute, 0)[1], ping(0, received, 0)[1]
+        if name == "stream_vehicle_sessions":
+            return event_id, sent, arrived, subject, None, 1, (1 + minute % 7 / 10, 1.0)
+        kind = "mark" if minute % 60 == 0 else "verify"
+        return event_id, sent, arrived, kind, json.dumps({"delivery_id": subject, "status": "delivered"})
+
+    # Three days of history, then micro-batches with one event per subject and one that is nearly three days late.
+    subjects, job_type = range(1, 41), JOBS[name]
+    history = [event(subject, minute, minute) for minute in range(0, 4320, 5) for subject in subjects]
+    source = source_of(**{job_type.events: history})
+    for number, minute in enumerate(range(4320, 4365, 5), 1):
+        add_file(source, job_type.events, [*(event(s, minute, minute) for s in subjects), event(number, 62, minute)])
+
+    scanned, around = [], EventLog.around
+
+    def measuring(log, state, events, margin):
+        found = around(log, state, events, margin)
+        scanned.append(rows_scanned(found))
+        return found
+
+    monkeypatch.setattr(EventLog, "around", measuring)
+    monkeypatch.setattr(sinks, "MERGED_TOGETHER", 3)
+    monkeypatch.setattr(sinks, "PAGE_ROWS", 100)
+    job = job_type(spark, source, str(tmp_path), max_batch_bytes=1)
+    assert_matches_sql(job.catch_up(), source, statement(name))
+    assert len(scanned) == 9 and max(scanned) < len(history) / 15
+    assert all(len(table.parts) <= 3 for table in job.store.snapshot().tables.values())
+
+
 def test_a_file_written_long_ago_is_not_passed_over(spark, source_of, tmp_path):
     source = source_of(gps_pings=[ping(1, 0, 1.0)])
     job = vehicles.EtaRefresh(spark, source, str(tmp_path))
@@ -121,7 +197,7 @@ def test_a_job_can_follow_another_kind_of_stream(spark, frame, source_of, tmp_pa
     feed = spark.readStream.json(str(tmp_path / "feed"), SCHEMAS["gps_pings"])
     job = vehicles.DeviationAlerts(spark, source_of(routes_waypoints=[(1, [(1.0, 0.0)])]), str(tmp_path / "output"))
     job.start(feed=feed).awaitTermination()
-    assert tuples(job.messages().select("alert_id", "deviation_km")) == [("DEV-2", 111)]
+    assert tuples(job.store.read(job.outbox.name).select("alert_id", "deviation_km")) == [("DEV-2", 111)]
 
 
 def test_reading_a_period_opens_only_the_folders_that_touch_it(spark, frame, tmp_path):
@@ -134,16 +210,30 @@ def test_reading_a_period_opens_only_the_folders_that_touch_it(spark, frame, tmp
     assert tuples(february.select("id")) == [(2,)] and len(february.inputFiles()) == 1
 
 
-def test_small_folders_are_merged_and_large_ones_left_alone(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("roadledger.streaming.sinks.MERGED_TOGETHER", 2)
-    monkeypatch.setattr("roadledger.streaming.sinks.SMALL_FOLDER_ROWS", 4)
+def test_folders_are_merged_by_generations_whatever_their_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "MERGED_TOGETHER", 2)
     table, batch = AppendedTable("events"), Store(spark, str(tmp_path)).begin()
     for row in range(11):
         table.add(batch, spark.range(row, row + 1, numPartitions=1))
-    assert [part.rows for part in batch.parts(table.name)] == [4, 4, 3]
+    assert [part.rows for part in batch.parts(table.name)] == [4, 4, 2, 1]
     assert sorted_tuples(table.read(batch)) == [(row,) for row in range(11)]
 
 
+def test_quiet_days_are_read_without_folding(spark, frame, tmp_path, monkeypatch):
+    folded = []
+
+    def add_up(rows):
+        folded.append(rows)
+        return rows.groupBy("moment").agg(F.sum("n").alias("n"))
+
+    monkeypatch.setattr(sinks, "MERGED_TOGETHER", 2)
+    table, batch = AppendedTable("counts", ["moment"], add_up), Store(spark, str(tmp_path)).begin()
+    for day in range(11, 20):
+        table.add(batch, frame("moment timestamp_ntz, n long", [(f"2026-01-{day - late}", 1) for late in (0, 1)]))
+    assert [n for _, n in sorted_tuples(table.read(batch))] == [1, *[2] * 8, 1]
+    assert tuples(folded[-1]) == [(at("2026-01-18"), 1)] * 2
+
+
 def test_changes_to_a_keyed_table_are_merged_once_they_outnumber_it(spark, frame, tmp_path):
     table = KeyedTable("states", ["id"])
     store = Store(spark, str(tmp_path))

@@ -3,7 +3,8 @@
 import math
 
 from roadledger.plans.telemetry import queries
-from tests.support import at, sorted_tuples
+from roadledger.statements import statement
+from tests.support import assert_matches_sql, at, sorted_tuples
 
 NOON = at("2026-06-01 12:00")
 
@@ -48,14 +49,44 @@ def test_deviation_is_measured_to_waypoints_and_judged_before_rounding(spark, so
     ]
 
 
-def test_an_arrival_is_credited_to_the_trip_that_departed_last(spark, source_of):
+def drive(vehicle: int, *stops: tuple[str, float]) -> list[tuple]:
+    """A vehicle's pings at the given times and latitudes, on its way to latitude 3."""
+    return [
+        (vehicle * 100 + number, f"2026-06-01 {time}", NOON, vehicle, None, 1, (lat, 4.0), (3.0, 4.0))
+        for number, (time, lat) in enumerate(stops)
+    ]
+
+
+def test_only_a_plausible_arrival_of_a_driven_trip_is_reported(spark, source_of):
+    def trip(trip_id: int, vehicle: int, departure: str = "2026-06-01 08:00", status: str = "in_progress") -> tuple:
+        return trip_id, vehicle, None, 1, departure, None, None, None, status
+
+    arriving = ("09:00", 2.0), ("11:58", 3.05), ("12:00", 3.04), ("12:02", 3.0)
+    cases = {
+        "an older open trip, and a cancelled one that left later": (
+            [trip(10, 1, "2026-05-20"), trip(1, 1), trip(11, 1, "2026-06-01 08:30", "cancelled")],
+            drive(1, *arriving),
+        ),
+        "closed": ([(2, 2, None, 1, "2026-06-01 08:00", "2026-06-01 12:05")], drive(2, *arriving)),
+        "cancelled": ([trip(3, 3, status="Cancelled ")], drive(3, *arriving)),
+        "stale": ([trip(4, 4, "2024-08-01")], drive(4, *arriving)),
+        "never leaves": ([trip(5, 5)], drive(5, ("08:02", 3.01), ("12:00", 3.0))),
+        "starts near and returns": ([trip(6, 6)], drive(6, ("08:02", 3.01), *arriving)),
+        "too fast, then just in time": ([trip(7, 7)], drive(7, ("08:02", 2.0), ("09:59", 3.0), ("10:00", 3.0))),
+    }
+    trips, pings = (sum(rows, []) for rows in zip(*cases.values()))
+    source = source_of(trips=trips, gps_pings=pings, routes=[{"route_id": 1, "estimated_duration_hours": 4}])
+    found = queries.unclosed_trip_arrivals(spark, source)
+    assert sorted_tuples(found) == [(1, 1, 1, NOON), (6, 6, 1, NOON), (7, 7, 1, at("2026-06-01 10:00"))]
+    assert_matches_sql(found, source, statement("unclosed_trip_arrivals"))
+
+
+def test_a_detour_is_the_legs_whose_two_ends_deviate(spark, source_of):
+    stops = ("08:00", 1.0), ("08:10", 1.5), ("08:40", 2.5), ("09:00", 3.0), ("09:01", 7.0)
     source = source_of(
-        trips=[
-            (1, 1, None, 1, "2026-05-20"),
-            (2, 1, None, 1, "2026-06-01 08:00"),
-            (3, 2, None, 1, "2026-06-01 08:00", "2026-06-01 12:05"),
-            (4, 3, None, 1, "2026-06-01 08:00"),
-        ],
-        gps_pings=[ping(1, (3.04, 4.0)), ping(2, (3.0, 4.0), vehicle=2), ping(3, (3.05, 4.0), vehicle=3)],
+        trips=[(1, 1, 5, 1, "2026-06-01 08:00", "2026-06-01 09:00", 30)],
+        routes=[{"route_id": 1, "estimated_duration_hours": 0.75}],
+        routes_waypoints=[(1, [(1.0, 4.0), (3.0, 4.0)])],
+        gps_pings=drive(1, *stops) * 2,
     )
-    assert sorted_tuples(queries.unclosed_trip_arrivals(spark, source)) == [(2, 1, 1, NOON)]
+    assert sorted_tuples(queries.trip_detour_audit(spark, source)) == [(1, 5, 4, 2, 222, 111, 30, 15, 15)]
