@@ -24,16 +24,17 @@ OPTION_HELP = {
     "job": "the stream to run",
     "model": "what to predict",
     "name": "a query, as 'list-queries' shows them",
-    "now": "the time from which the retention counts back",
+    "now": "the time from which the retention counts back; for 'sql', by default that of the last run",
     "output": "the folder to write to",
     "policy": "what counts as on time",
     "received_since": "skip what was received before this time, as earlier runs have dealt with it",
     "report_date": "the day the reports are for, like 2026-07-01",
     "run_time": "the time that identifies this run, like 2026-07-01T02:00",
+    "schema": "the name that analysts put before each table's",
     "seed": "the seed of a query that draws at random",
     "shown_rows": "how many rows to print",
     "since": "the first day to predict",
-    "source": "a folder of Parquet tables or, except for streams, a JDBC URL",
+    "source": "a folder of Parquet tables or, except for streams, a migrated store or a JDBC URL",
     "statement": "the SQL to run",
     "target": "where the tables go",
     "trained": "the folder that 'train' wrote",

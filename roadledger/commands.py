@@ -15,11 +15,11 @@ from roadledger.plans.etl import nightly, staging
 from roadledger.plans.models import lateness, learning, trips
 from roadledger.plans.quality import checks, summary
 from roadledger.plans.reports.publish import publish_reports
-from roadledger.plans.storage import backup, clustering, migration
-from roadledger.plans.warehouse import changes, history, star, views
+from roadledger.plans.storage import backup, clustering, cutover, migration
+from roadledger.plans.warehouse import changes, history, refresh, star, views
 from roadledger.sources.store import Snapshot, Store
 from roadledger.sources.tables import read_tables, write_table
-from roadledger.streaming import deliveries, vehicles
+from roadledger.streaming import deliveries, dispatch, vehicles
 
 STREAMS = {
     "verify-deliveries": deliveries.VerifyDeliveries,
@@ -30,6 +30,7 @@ STREAMS = {
     "deviation-alerts": vehicles.DeviationAlerts,
     "deviation-episodes": vehicles.DeviationEpisodes,
     "vehicle-sessions": vehicles.VehicleSessions,
+    "dispatch-state": dispatch.DispatchState,
 }
 # How to train each model, and how to apply it.
 MODELS = {
@@ -69,6 +70,16 @@ def build_star(spark: SparkSession, source: str, warehouse: str, run_time: datet
     _print_sizes(star.build_star(spark, source, warehouse, run_time))
 
 
+def refresh_star(spark: SparkSession, source: str, warehouse: str, run_time: datetime) -> None:
+    """Bring the star up to date with new members, fleet updates, calendar days and facts."""
+    _print_sizes(refresh.refresh_star(spark, source, warehouse, run_time))
+
+
+def publish(spark: SparkSession, warehouse: str, schema: str = views.DEFAULT_SCHEMA) -> None:
+    """Give the star and its role views lasting names, and print the script that defines them."""
+    print(views.publish(Store(spark, warehouse).snapshot(), schema))
+
+
 def merge_updates(
     spark: SparkSession, source: str, warehouse: str, run_time: datetime, received_since: datetime | None = None
 ) -> None:
@@ -98,12 +109,13 @@ def sql(
     warehouse: str,
     statement: str,
     as_of: datetime | None = None,
+    now: datetime | None = None,
     output: str | None = None,
     shown_rows: int = 50,
 ) -> None:
     """Run SQL on the tables and role views of a warehouse or of a job's output, as they are or as they were."""
     store = Store(spark, warehouse)
-    views.expose_warehouse(store.at(as_of) if as_of else store.snapshot())
+    views.expose_warehouse(history.state_at(store, as_of, now) if as_of else store.snapshot())
     _hand_over(spark.sql(statement), output, shown_rows)
 
 
@@ -139,6 +151,11 @@ def migrate(spark: SparkSession, source: str, target: str) -> int:
     return 0 if compared.where("differing_rows > 0").isEmpty() else 1
 
 
+def cut_over(spark: SparkSession, source: str, target: str, output: str, run_time: datetime) -> None:
+    """Run the daily work on a source and on its migrated target, and fail if any row differs."""
+    cutover.cut_over(spark, source, target, output, run_time).show(truncate=False)
+
+
 def back_up(spark: SparkSession, source: str, archive: str, compression: str = "none") -> None:
     """Write a cold archive and verify it."""
     backup.back_up(spark, source, archive, compression)
@@ -206,6 +223,8 @@ def list_queries() -> None:
 COMMANDS = (
     nightly_load,
     build_star,
+    refresh_star,
+    publish,
     merge_updates,
     stage_payloads,
     conform,
@@ -216,6 +235,7 @@ COMMANDS = (
     check,
     summarize,
     migrate,
+    cut_over,
     back_up,
     restore,
     cluster,

@@ -14,6 +14,7 @@ SEED = 42
 FIRST_RUN = datetime(2024, 6, 30, 2, 0)
 RECENT_RUNS = (datetime(2026, 5, 15, 2, 0), datetime(2026, 6, 15, 2, 0), RUN_TIME)
 VEHICLE_MERGES = (datetime(2026, 5, 1, 2, 0), *RECENT_RUNS)
+STAR_REFRESHES = (datetime(2024, 8, 1, 2, 0), datetime(2025, 12, 15, 2, 0), RUN_TIME)
 YEAR_START = datetime(2026, 1, 1)
 
 # When history is inspected, and the moments looked back at.

@@ -31,14 +31,14 @@ class SurrogateKeys:
         looked_up = rows.join(self.exceptions, self.natural_key, "left").select(*rows.columns, "_exception")
         return looked_up.withColumns(dict.fromkeys(names, F.coalesce("_exception", self.hashed))).drop("_exception")
 
-    def settled(self, members: DataFrame) -> "SurrogateKeys":
+    def settled(self, members: DataFrame, *precedence: str) -> "SurrogateKeys":
         """Unique keys for ``members``, a stored table with one row per non-null natural key.
 
-        Of members with the same hash the first in order keeps it and the others are hashed anew.
+        Of members with the same hash the first by ``precedence`` and natural key keeps it; the others are hashed anew.
         """
-        keys, member = self, F.struct(*self.natural_key)
+        keys, member = self, F.struct(*precedence, *self.natural_key)
         for attempt in count():
-            keyed = keys.add_to(members.select(self.natural_key), "_key")
+            keyed = keys.add_to(members.select(*precedence, *self.natural_key), "_key")
             shared = keyed.groupBy("_key").count().where("count > 1").select("_key")
             if shared.isEmpty():
                 return keys
@@ -56,6 +56,23 @@ class SurrogateKeys:
             batch.replace(table, keys.add_to(batch.read(table), *names))
         return keys
 
+    def merge(self, batch: Batch, table: str, members: DataFrame, *names: str, overwrite: bool) -> "SurrogateKeys":
+        """Add the ``members`` that a table lacks, and ``overwrite`` the others or not. Stored keys never change."""
+        if not batch.count(table):
+            return self.store(batch, table, members, *names)
+        stored = batch.read(table)
+        members = materialize(members if overwrite else members.join(stored, self.natural_key, "left_anti"), "members")
+        key = F.col(names[0])
+        irregular = stored.where(key != self.hashed).select(*self.natural_key, key.alias("_exception"))
+        newcomers = members.join(stored, self.natural_key, "left_anti").select(*self.natural_key, F.lit(True))
+        everyone = stored.select(*self.natural_key, F.lit(False).alias("_is_new")).union(newcomers)
+        keys = SurrogateKeys(self.natural_key, self.hashed, None if irregular.isEmpty() else irregular)
+        keys = keys.settled(everyone, "_is_new")
+        if overwrite:
+            batch.replace(table, stored.join(members, self.natural_key, "left_anti"))
+        batch.append(table, keys.add_to(members, *names))
+        return keys
+
 
 def key_violations(table: DataFrame, primary_key: str, foreign_keys: Mapping[str, DataFrame]) -> DataFrame:
     """One row per ``column_name``, ``problem`` and ``key_value``, with the ``rows`` concerned.

@@ -1,4 +1,4 @@
-"""The nightly job: add new delivery facts, the dimension members they use, and one row of control totals.
+"""The nightly job: add new delivery facts, the members and calendar days they use, and a row of control totals.
 
 A run is one batch of the warehouse store, so it becomes visible as a whole or not at all. A run that stopped
 is simply started again; a run that finished is recognised by its run time and not repeated.
@@ -17,12 +17,12 @@ from roadledger.functions.temporal import epoch_seconds, is_within, timestamp_li
 from roadledger.operators.conform import conform
 from roadledger.plans.etl.on_time import flag_on_time, is_on_time, on_time_limit
 from roadledger.plans.etl.transform import counted_trips, rejected_deliveries, with_fact_identity, with_measures
-from roadledger.plans.warehouse import model
+from roadledger.plans.warehouse import calendars, dimensions, model, views
 from roadledger.plans.warehouse.changes import DRIVER_HISTORY, with_driver_version
 from roadledger.session import concurrently
 from roadledger.sources.scratch import materialize, materialize_with_totals, scratch_scope
 from roadledger.sources.store import Batch, Snapshot, Store
-from roadledger.sources.tables import Source, read_stable, read_tables, small_table
+from roadledger.sources.tables import Source, has_table, read_stable, read_table, read_tables, small_table
 
 logger = logging.getLogger(__name__)
 
@@ -34,7 +34,7 @@ QUARANTINE = "rejected_deliveries"
 OBSERVED_STATUS = "Activo"
 
 _OBSERVED = ("vehicle", "driver", "route")
-_DELIVERY_COLUMNS = ("delivery_id", "trip_id", "package_weight_kg", "delivery_status")
+_DELIVERY_COLUMNS = ("delivery_id", "trip_id", "customer_name", "package_weight_kg", "delivery_status")
 _TRIP_COLUMNS = ("trip_id", "vehicle_id", "driver_id", "route_id", "departure_datetime", "arrival_datetime")
 
 
@@ -70,7 +70,7 @@ class Extract(NamedTuple):
 
     # One row per trip with valid deliveries. That is enough for the median and the dimension members.
     trips: DataFrame
-    # The source's deliveries that the warehouse does not hold yet.
+    # The source's deliveries that the warehouse does not hold yet, with the key of the customer that they name.
     pending: DataFrame
     extracted: int
     transformed: int
@@ -82,10 +82,12 @@ def run_nightly_load(
     """Load the source's valid deliveries into the warehouse and return the run's counters."""
     store = Store(spark, warehouse)
     if store.snapshot().has_run(JOB, run_time):
-        return _recorded_report(store, run_time)
-    with store.begin(JOB, run_time) as batch:
-        report = stage_load(batch, source, run_time, options)
-    logger.info("nightly load finished: %s", report)
+        report = _recorded_report(store, run_time)
+    else:
+        with store.begin(JOB, run_time) as batch:
+            report = stage_load(batch, source, run_time, options)
+        logger.info("nightly load finished: %s", report)
+    views.republish(store.snapshot())
     return report
 
 
@@ -119,24 +121,41 @@ def _extract(batch: Batch, source: Source, options: LoadOptions) -> Extract:
         stored = stored.where(F.col("delivery_id").between(ids["low"], ids["high"]))
 
     def count_trips() -> tuple[DataFrame, dict]:
-        counted = counted_trips(deliveries, trips).drop("departure_datetime")
+        counted = counted_trips(deliveries, trips)
         return materialize_with_totals(counted, "trips", all=F.sum("deliveries_in_trip"), valid=F.sum("deliveries"))
 
     def find_pending() -> DataFrame:
+        pending = deliveries
         if options.skip_stored and batch.count(model.FACT):
-            return materialize(deliveries.join(stored, "delivery_id", "left_anti"), "pending")
-        return deliveries
+            pending = materialize(deliveries.join(stored, "delivery_id", "left_anti"), "pending")
+        return _with_named_customers(batch, source, pending)
 
     found = concurrently(batch.spark, {"trips": count_trips, "pending": find_pending})
     counted, totals = found["trips"]
     return Extract(counted.where(F.col("deliveries") > 0), found["pending"], totals["all"] or 0, totals["valid"] or 0)
 
 
+def _with_named_customers(batch: Batch, source: Source, pending: DataFrame) -> DataFrame:
+    """Add the customers that the dimension lacks, and give each delivery the key of its own.
+
+    In a source without the sales office's list their type stays unknown, which hides them from sales.
+    """
+    names = pending.select(model.customer_name()).distinct()
+    if has_table(batch.spark, source, "customer_types"):
+        customers = dimensions.with_customer_type(names, read_table(batch.spark, source, "customer_types"))
+    else:
+        is_default = F.col("customer_name") == model.DEFAULT_CUSTOMER_NAME
+        customers = names.withColumn("customer_type", F.when(is_default, model.DEFAULT_CUSTOMER_TYPE))
+    keys = dimensions.merge_customers(batch, customers, overwrite=False)
+    return dimensions.with_customer_key(pending, keys, "named_customer_key")
+
+
 def _load(batch: Batch, extract: Extract, run_time: datetime, policy: str) -> dict[str, int]:
     """Load facts and dimensions side by side and return the counters."""
     loads = {
         "facts": partial(_load_facts, batch, extract, run_time, policy),
         "dimensions": partial(load_observed_dimensions, batch, extract.trips),
+        "calendars": partial(calendars.extend_calendars, batch, extract.trips),
     }
     return concurrently(batch.spark, loads)["facts"]
 

@@ -40,7 +40,9 @@ def deliveries_by_destination(
 ) -> DataFrame:
     """Deliveries of any status per destination city of recent trips, busiest first."""
     return (
-        with_delivery_counts(recent_trips(trips, as_of, months), deliveries)
+        deliveries.join(recent_trips(trips, as_of, months), "trip_id")
+        .groupBy("route_id")
+        .agg(F.count("*").alias("deliveries"))
         .join(routes, "route_id")
         .groupBy("destination_city")
         .agg(F.sum("deliveries").alias("deliveries"))

@@ -1,4 +1,4 @@
-"""Copying the operational database to a store and reconciling the two."""
+"""Copying the operational database to a store, which then serves as a source, and reconciling the two."""
 
 from collections.abc import Sequence
 from functools import partial
@@ -10,7 +10,7 @@ from roadledger.operators.reconcile import compare
 from roadledger.session import concurrently
 from roadledger.sources.schemas import OPERATIONAL_TABLES
 from roadledger.sources.store import Store
-from roadledger.sources.tables import Source, read_table, small_table
+from roadledger.sources.tables import Migrated, Source, has_table, read_table, small_table, write_table
 
 _RECONCILIATION = """
     table_name string, load_order int, source_rows bigint, target_rows bigint, min_id bigint, max_id bigint,
@@ -21,11 +21,9 @@ def migrate(
     spark: SparkSession, source: Source, target: str, tables: Sequence[str] = OPERATIONAL_TABLES
 ) -> list[str]:
     """Copy the tables in order, committing each on its own. Returns those copied; finished ones are skipped."""
-    store = Store(spark, target)
-    finished = store.snapshot()
-    pending = [name for name in tables if name not in finished]
+    pending = [name for name in tables if not has_table(spark, Migrated(target), name)]
     for name in pending:
-        store.publish(name, read_table(spark, source, name))
+        write_table(read_table(spark, source, name), Migrated(target), name)
     return pending
 
 

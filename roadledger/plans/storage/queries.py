@@ -4,24 +4,32 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadledger.defaults import TODAY
-from roadledger.plans.storage import backup, clustering, migration
+from roadledger.defaults import RUN_TIME, TODAY
+from roadledger.plans.storage import backup, clustering, cutover, migration
 from roadledger.sources.schemas import OPERATIONAL_TABLES
 from roadledger.sources.scratch import scratch_path
 from roadledger.sources.store import Store
 from roadledger.sources.tables import Source, read_table
 
 
-def migrate_operational_tables(spark: SparkSession, source: Source) -> DataFrame:
-    """Migrate the six tables as a recovery drill, and reconcile the copy with the source.
-
-    The first attempt is abandoned while it copies trips; the second finishes the job.
-    """
+def _migrated_in_two_attempts(spark: SparkSession, source: Source) -> str:
+    """A recovery drill: the first attempt is abandoned while it copies trips, and the second finishes the job."""
     target = scratch_path(spark, "migrated")
     migration.migrate(spark, source, target, OPERATIONAL_TABLES[: OPERATIONAL_TABLES.index("trips")])
     Store(spark, target).begin().append("trips", read_table(spark, source, "trips"))
     migration.migrate(spark, source, target)
-    return migration.reconcile(spark, source, target)
+    return target
+
+
+def migrate_operational_tables(spark: SparkSession, source: Source) -> DataFrame:
+    """Migrate the six tables with a stop and a restart, and reconcile the copy with the source."""
+    return migration.reconcile(spark, source, _migrated_in_two_attempts(spark, source))
+
+
+def migration_cutover(spark: SparkSession, source: Source) -> DataFrame:
+    """Migrate, then show that the reports, checks and nightly load give the same rows on both sides."""
+    target = _migrated_in_two_attempts(spark, source)
+    return cutover.cut_over(spark, source, target, scratch_path(spark, "cutover"), RUN_TIME)
 
 
 def cold_archive_restore(spark: SparkSession, source: Source) -> DataFrame:

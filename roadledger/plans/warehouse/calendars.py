@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from datetime import date
+from functools import partial
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 
 from roadledger.functions.numeric import banded
 from roadledger.functions.temporal import date_key, iso_weekday, time_key, weekday_name
+from roadledger.session import concurrently
+from roadledger.sources.store import Batch
 
 # Yearly holidays by month and day.
 HOLIDAYS = {(1, 1): "New Year", (5, 1): "Labour Day", (12, 25): "Christmas"}
@@ -109,6 +112,14 @@ def dim_time(
     )
 
 
+def extend_calendars(batch: Batch, trips: DataFrame) -> None:
+    """Add the days of the trips' years that the stored calendar lacks, and the minutes of the day if it has none."""
+    loads = {"dates": partial(batch.insert_new, "dim_date", dim_date(days_of_trip_years(trips)), "date_key")}
+    if not batch.count("dim_time"):
+        loads["minutes"] = partial(batch.append, "dim_time", dim_time(batch.spark))
+    concurrently(batch.spark, loads)
+
+
 def departures_by_minute(minutes: DataFrame, trips: DataFrame) -> DataFrame:
     """The time dimension with the number of trips that depart in each minute."""
     counts = trips.groupBy(time_key("departure_datetime").alias("time_key")).agg(F.count("*").alias("departures"))

@@ -57,17 +57,16 @@ def _initial_records(table: DataFrame) -> DataFrame:
 def merge_fleet_updates(
     spark: SparkSession, source: Source, warehouse: str, run_time: datetime, received_since: datetime | None = None
 ) -> Snapshot:
-    """Merge the updates received before ``run_time``. The first run starts from the operational tables."""
+    """Take in the source's new vehicles and drivers, and merge the updates received before ``run_time``."""
     store = Store(spark, warehouse)
     if (stored := store.snapshot()).has_run(JOB, run_time):
         return stored
     vehicles, drivers, updates = read_tables(spark, source, "vehicles", "drivers", "fleet_updates")
     updates = received(updates, received_since, run_time)
     with store.begin(JOB, run_time) as batch:
-        start_vehicles(batch, vehicles)
+        admit_vehicles(batch, vehicles)
         merge_vehicles(batch, updates)
-        start_drivers(batch, drivers)
-        merge_drivers(batch, updates)
+        merge_drivers(batch, updates, drivers)
     return batch
 
 
@@ -75,10 +74,9 @@ def _keyed_vehicles(records: DataFrame) -> DataFrame:
     return records.withColumn("vehicle_key", F.col("vehicle_id"))
 
 
-def start_vehicles(batch: Batch, vehicles: DataFrame) -> None:
-    """Write the initial vehicle dimension unless the store has one."""
-    if VEHICLES not in batch:
-        batch.replace(VEHICLES, _keyed_vehicles(_initial_records(vehicles)))
+def admit_vehicles(batch: Batch, vehicles: DataFrame) -> None:
+    """Add the operational vehicles that the store does not know yet."""
+    batch.insert_new(VEHICLES, _keyed_vehicles(_initial_records(vehicles)), "vehicle_id")
 
 
 def merge_vehicles(batch: Batch, updates: DataFrame) -> None:
@@ -97,8 +95,8 @@ def _driver_updates(updates: DataFrame) -> DataFrame:
     return _update_records(updates, "driver").where(F.col("effective_date") > BEGINNING)
 
 
-def _merged_records(records: DataFrame, updates: DataFrame) -> DataFrame:
-    return merge_newest(records, _driver_updates(updates), ["driver_id", "effective_date"], ["update_id"])
+def _merged_records(records: DataFrame, more: DataFrame) -> DataFrame:
+    return merge_newest(records, more, ["driver_id", "effective_date"], ["update_id"])
 
 
 def _versions(records: DataFrame) -> DataFrame:
@@ -114,28 +112,41 @@ def _store_history(batch: Batch, versions: DataFrame) -> None:
 
 def driver_history(drivers: DataFrame, updates: DataFrame) -> DataFrame:
     """All versions of all drivers, worked out in one go. Merging the same updates gives the same rows."""
-    versions = materialize(_versions(_merged_records(_initial_records(drivers), updates)), "versions")
+    versions = materialize(_versions(_merged_records(_initial_records(drivers), _driver_updates(updates))), "versions")
     return SurrogateKeys(_VERSION).settled(versions).add_to(versions, "driver_key")
 
 
-def start_drivers(batch: Batch, drivers: DataFrame) -> None:
-    """Write one open version per driver unless the store has a history."""
-    if DRIVER_HISTORY not in batch:
-        batch.replace(DRIVER_RECORDS, _initial_records(drivers))
-        _store_history(batch, _versions(batch.read(DRIVER_RECORDS)))
+def admit_drivers(batch: Batch, drivers: DataFrame) -> None:
+    """Give each operational driver whose row the store has not seen that row as the first record."""
+    _fit_into_history(batch, _unseen_drivers(batch, drivers))
+
+
+def merge_drivers(batch: Batch, updates: DataFrame, drivers: DataFrame | None = None) -> None:
+    """Fit updates, backdated ones too, into the stored history, and admit any ``drivers`` in the same pass."""
+    records = _driver_updates(updates)
+    _fit_into_history(batch, records if drivers is None else records.unionByName(_unseen_drivers(batch, drivers)))
 
 
-def merge_drivers(batch: Batch, updates: DataFrame) -> None:
-    """Fit updates, backdated ones too, into the stored history. Only updated drivers are versioned anew.
+def _unseen_drivers(state: Snapshot, drivers: DataFrame) -> DataFrame:
+    if state.count(DRIVER_RECORDS):
+        drivers = drivers.join(state.read(DRIVER_RECORDS).where("effective_date IS NULL"), "driver_id", "left_anti")
+    return _initial_records(drivers)
+
+
+def _fit_into_history(batch: Batch, records: DataFrame) -> None:
+    """Only the drivers of the given records are versioned anew.
 
     The winning record of every day is stored beside the versions: one that changes nothing today starts to
     matter when a backdated change is slipped in before it.
     """
-    updated = _driver_updates(updates).select("driver_id").distinct()
-    batch.replace(DRIVER_RECORDS, _merged_records(batch.read(DRIVER_RECORDS), updates))
-    rebuilt = _versions(batch.read(DRIVER_RECORDS).join(updated, "driver_id", "left_semi"))
-    kept = batch.read(DRIVER_HISTORY).join(updated, "driver_id", "left_anti")
-    _store_history(batch, kept.unionByName(rebuilt))
+    batch.create(DRIVER_RECORDS, records.schema)
+    batch.replace(DRIVER_RECORDS, _merged_records(batch.read(DRIVER_RECORDS), records))
+    if DRIVER_HISTORY not in batch:
+        _store_history(batch, _versions(batch.read(DRIVER_RECORDS)))
+        return
+    changed = records.select("driver_id").distinct()
+    rebuilt = _versions(batch.read(DRIVER_RECORDS).join(changed, "driver_id", "left_semi"))
+    _store_history(batch, batch.read(DRIVER_HISTORY).join(changed, "driver_id", "left_anti").unionByName(rebuilt))
 
 
 def with_driver_version(trips: DataFrame, history: DataFrame, *attributes: str) -> DataFrame:

@@ -13,6 +13,7 @@ from roadledger.operators.keys import SurrogateKeys
 from roadledger.operators.versions import BEGINNING
 from roadledger.plans.etl.on_time import is_on_time
 from roadledger.plans.warehouse import model
+from roadledger.sources.store import Batch
 
 # The value from which each label applies; anything lower is 'Bajo', 'Fácil' and 'Ocasional'.
 PERFORMANCE_FROM_SHARE = {"Medio": 0.4, "Alto": 0.6}
@@ -100,6 +101,17 @@ def customer_keys() -> SurrogateKeys:
     return SurrogateKeys(["customer_name"], hashed)
 
 
+def with_customer_key(deliveries: DataFrame, keys: SurrogateKeys, *names: str) -> DataFrame:
+    """Swap the customer's name for its key, so that the name is not carried through later shuffles."""
+    return keys.add_to(deliveries.withColumn("customer_name", model.customer_name()), *names).drop("customer_name")
+
+
+def merge_customers(batch: Batch, customers: DataFrame, overwrite: bool) -> SurrogateKeys:
+    """Bring customers into the stored dimension and return the means to put their keys on facts."""
+    members = model.shaped(customers, "dim_customer")
+    return customer_keys().merge(batch, "dim_customer", members, "customer_key", "customer_id", overwrite=overwrite)
+
+
 def customer_profiles(
     deliveries: DataFrame,
     trips: DataFrame,

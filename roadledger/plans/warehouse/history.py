@@ -19,8 +19,12 @@ _FACT_STATE = """
     max_date_key int"""
 
 
-def state_at(store: Store, moment: datetime, now: datetime, retention: timedelta = RETENTION) -> Snapshot:
-    """The tables after the last run at or before ``moment``, which must lie within the retention."""
+def state_at(store: Store, moment: datetime, now: datetime | None, retention: timedelta = RETENTION) -> Snapshot:
+    """The tables after the last run at or before ``moment``, which must lie within the retention.
+
+    Without ``now``, the retention counts back from the store's last run.
+    """
+    now = now or max((run.time for run in store.snapshot().runs), default=moment)
     if now - moment > retention:
         raise HistoryUnavailable(f"{moment} is more than {retention.days} days before {now}")
     return store.at(moment)

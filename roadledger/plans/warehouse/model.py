@@ -50,7 +50,7 @@ TABLES = {
         customer_category varchar(20)""",
     FACT: """
         delivery_key bigint not null, date_key int, scheduled_time_key int, delivered_time_key int,
-        vehicle_key bigint, driver_key bigint, route_key bigint, customer_key bigint,
+        vehicle_key bigint, driver_key bigint, route_key bigint, customer_key bigint, named_customer_key bigint,
         delivery_id bigint not null, trip_id bigint not null, tracking_number varchar(50),
         package_weight_kg decimal(10,2), distance_km decimal(10,2), fuel_consumed_liters decimal(10,2),
         delivery_time_minutes decimal(12,2), delay_minutes decimal(12,2), deliveries_per_hour decimal(14,2),
@@ -71,7 +71,8 @@ TABLES = {
         recipient_signature boolean, is_damaged boolean, load_timestamp timestamp_ntz""",
 }
 
-# The dimension that each of the fact's foreign keys points to.
+# The dimension that each of the fact's foreign keys points to. A fact is billed to ``customer_key``, which the
+# nightly load sets to the default customer; ``named_customer_key`` is always the one that the delivery names.
 FOREIGN_KEYS = {
     "date_key": "dim_date",
     "scheduled_time_key": "dim_time",
@@ -80,8 +81,11 @@ FOREIGN_KEYS = {
     "driver_key": "dim_driver",
     "route_key": "dim_route",
     "customer_key": "dim_customer",
+    "named_customer_key": "dim_customer",
 }
 
+STAR = (FACT, *dict.fromkeys(FOREIGN_KEYS.values()))
+
 
 def primary_key(table: str) -> str:
     return TABLES[table].split()[0]

@@ -5,17 +5,21 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadledger.defaults import RECOVERY_POINT, RUN_TIME, TODAY, VEHICLE_MERGES, YEAR_START
-from roadledger.plans.warehouse import calendars, changes, dimensions, history, live, model, star, views
+from roadledger.defaults import RECENT_RUNS, RECOVERY_POINT, RUN_TIME, STAR_REFRESHES, TODAY, VEHICLE_MERGES, YEAR_START
+from roadledger.plans.warehouse import calendars, changes, dimensions, history, model, refresh, star, views
 from roadledger.sources.scratch import scratch_path
-from roadledger.sources.store import Store
-from roadledger.sources.tables import Source, read_table, read_tables
+from roadledger.sources.store import Snapshot, Store
+from roadledger.sources.tables import Source, read_table, read_tables, small_table
+
+
+def _built(spark: SparkSession, source: Source) -> Snapshot:
+    return star.build_star(spark, source, scratch_path(spark, "warehouse"), RUN_TIME)
 
 
 def star_warehouse_build(spark: SparkSession, source: Source) -> DataFrame:
     """Build the whole star and read each fact back with the members it points to."""
-    built = star.build_star(spark, source, scratch_path(spark, "warehouse"), RUN_TIME)
-    return star.facts_with_members(built).select(
+    members = {f"{member}_key": [f"{member}_id"] for member in ("vehicle", "driver", "route")}
+    return star.facts_with_members(_built(spark, source), **members, customer_key=["customer_name"]).select(
         "delivery_id",
         "delivery_key",
         "date_key",
@@ -33,6 +37,37 @@ def star_warehouse_build(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def star_nightly_refresh(spark: SparkSession, source: Source) -> DataFrame:
+    """Keep one star current over three nights, and read each fact back through its stored keys."""
+    warehouse = scratch_path(spark, "warehouse")
+    *_, refreshed = (refresh.refresh_star(spark, source, warehouse, run_time) for run_time in STAR_REFRESHES)
+    facts = star.facts_with_members(
+        refreshed,
+        date_key=["full_date"],
+        vehicle_key=["license_plate"],
+        driver_key=["status AS driver_status", "license_expiry"],
+        route_key=["route_code"],
+        customer_key=["customer_name", "customer_type"],
+    )
+    shown = "full_date", "license_plate", "driver_status", "license_expiry", "route_code", "customer_name"
+    return facts.select("delivery_id", "etl_batch_id", *shown, "customer_type")
+
+
+def warehouse_catalog_publish(spark: SparkSession, source: Source, *, schema: str = views.DEFAULT_SCHEMA) -> DataFrame:
+    """Build and publish the star twice, and size up each table and view by name from another session."""
+    warehouse, earlier = scratch_path(spark, "warehouse"), RECENT_RUNS[-2]
+    views.publish(star.build_star(spark, source, warehouse, earlier, arrived_before=earlier), schema)
+    star.build_star(spark, source, warehouse, RUN_TIME)
+
+    def size_up(name: str) -> str:
+        kind = "view" if name in views.ROLE_VIEWS else "table"
+        revenue = "sum(revenue_per_delivery)" if name in (model.FACT, views.SALES_VIEW) else "NULL"
+        return f"SELECT '{name}', '{kind}', count(*), {revenue} FROM `{schema}`.{name}"
+
+    found = spark.newSession().sql(" UNION ALL ".join(map(size_up, (*model.STAR, *views.ROLE_VIEWS)))).collect()
+    return small_table(spark, found, "object_name string, kind string, row_count bigint, total_revenue decimal(20,2)")
+
+
 def _scratch_store(spark: SparkSession) -> Store:
     return Store(spark, scratch_path(spark, "warehouse"))
 
@@ -91,7 +126,7 @@ def vehicle_scd1_merge(spark: SparkSession, source: Source) -> DataFrame:
     vehicles, updates = read_tables(spark, source, "vehicles", "fleet_updates")
     store = _scratch_store(spark)
     with store.begin() as batch:
-        changes.start_vehicles(batch, vehicles)
+        changes.admit_vehicles(batch, vehicles)
     before = store.read(changes.VEHICLES)
     with store.begin(changes.JOB, RUN_TIME) as batch:
         changes.merge_vehicles(batch, updates)
@@ -104,7 +139,7 @@ def dimension_time_travel(spark: SparkSession, source: Source) -> DataFrame:
     vehicles, updates = read_tables(spark, source, "vehicles", "fleet_updates")
     store = _scratch_store(spark)
     with store.begin() as batch:
-        changes.start_vehicles(batch, vehicles)
+        changes.admit_vehicles(batch, vehicles)
     for since, merged_at in zip((None, *VEHICLE_MERGES), VEHICLE_MERGES):
         with store.begin(changes.JOB, merged_at) as batch:
             changes.merge_vehicles(batch, changes.received(updates, since, merged_at))
@@ -129,7 +164,7 @@ def driver_scd2_merge(spark: SparkSession, source: Source) -> DataFrame:
     drivers, updates = read_tables(spark, source, "drivers", "fleet_updates")
     store = _scratch_store(spark)
     with store.begin() as batch:
-        changes.start_drivers(batch, drivers)
+        changes.admit_drivers(batch, drivers)
     with store.begin(changes.JOB, YEAR_START) as batch:
         changes.merge_drivers(batch, changes.received(updates, before=YEAR_START))
     with store.begin(changes.JOB, RUN_TIME) as batch:
@@ -144,12 +179,10 @@ def fact_driver_version_lookup(spark: SparkSession, source: Source) -> DataFrame
 
 
 def sales_deliveries_view(spark: SparkSession, source: Source) -> DataFrame:
-    """The sales view, served straight from the source without storing the fact."""
-    tables = live.sales_star(*read_tables(spark, source, "deliveries", "trips", "customer_types"))
-    return views.expose(views.SALES_VIEW, views.sales_view(tables))
+    """Build the star and show what sales sees of it: customers and revenue, without the government's."""
+    return views.expose_view(_built(spark, source), views.SALES_VIEW)
 
 
-def operations_deliveries_view(spark: SparkSession, source: Source, *, as_of: date = TODAY) -> DataFrame:
-    """The operations view, served straight from the source without storing the fact."""
-    tables = read_tables(spark, source, "deliveries", "trips", "vehicles", "drivers", "routes")
-    return views.expose(views.OPERATIONS_VIEW, views.operations_view(live.operations_star(*tables, as_of)))
+def operations_deliveries_view(spark: SparkSession, source: Source) -> DataFrame:
+    """Build the star and show what operations sees of it: crew, route, customer and performance."""
+    return views.expose_view(_built(spark, source), views.OPERATIONS_VIEW)

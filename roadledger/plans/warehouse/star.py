@@ -1,27 +1,27 @@
 """Building the whole star: six dimensions and a completed delivery fact whose keys all resolve."""
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadledger.functions.temporal import time_key
+from roadledger.functions.temporal import is_within, time_key
 from roadledger.operators.keys import SurrogateKeys, key_violations
 from roadledger.plans.etl import transform
 from roadledger.plans.etl.nightly import append_control_totals
 from roadledger.plans.etl.on_time import flag_on_time, on_time_limit
-from roadledger.plans.warehouse import calendars, dimensions, model
-from roadledger.plans.warehouse.changes import DRIVER_HISTORY, VEHICLES, with_driver_version
+from roadledger.plans.warehouse import calendars, changes, dimensions, model, views
 from roadledger.session import concurrently
 from roadledger.sources.scratch import materialize, scratch_scope
 from roadledger.sources.store import Batch, Snapshot, Store
-from roadledger.sources.tables import Source, read_stable, read_table, read_tables
+from roadledger.sources.tables import Source, read_stable, read_tables
 
 JOB = "star_build"
 
 # What the facts need to know of their trip.
-_TRIP_COLUMNS = (
+TRIP_COLUMNS = (
     "trip_id",
     "vehicle_id",
     "driver_id",
@@ -38,61 +38,73 @@ class BrokenKeys(RuntimeError):
     """A fact key is repeated, or does not find exactly one dimension row."""
 
 
-def build_star(spark: SparkSession, source: Source, warehouse: str, run_time: datetime) -> Snapshot:
+def build_star(
+    spark: SparkSession, source: Source, warehouse: str, run_time: datetime, arrived_before: datetime | None = None
+) -> Snapshot:
     """Rebuild the star from the source as one batch, which is committed only if every key resolves.
 
-    Once fleet updates have been merged into the warehouse, vehicles and drivers come from there. The driver
-    dimension then holds every version, and each fact points to the one in force.
+    Once fleet updates have been merged into the warehouse, vehicles and drivers come from there, joined by the
+    source's new ones. The driver dimension then holds every version, and each fact points to the one in force.
+    ``arrived_before`` leaves out later trips, which lets a past build be replayed.
     """
-    store, as_of = Store(spark, warehouse), run_time.date()
-    if (stored := store.snapshot()).has_run(JOB, run_time):
-        return stored
-
-    versioned = DRIVER_HISTORY in stored
-    drivers = stored.read(DRIVER_HISTORY) if versioned else read_table(spark, source, "drivers")
-    vehicles = stored.read(VEHICLES) if VEHICLES in stored else read_table(spark, source, "vehicles")
+    store = Store(spark, warehouse)
+    if not store.snapshot().has_run(JOB, run_time):
+        with scratch_scope(spark), store.begin(JOB, run_time) as batch:
+            _stage_build(batch, source, run_time, arrived_before)
+    views.republish(built := store.snapshot())
+    return built
+
+
+def _stage_build(batch: Batch, source: Source, run_time: datetime, arrived_before: datetime | None) -> None:
+    spark, as_of = batch.spark, run_time.date()
+    vehicles, drivers = read_tables(spark, source, "vehicles", "drivers")
+    if changes.VEHICLES in batch:
+        changes.admit_vehicles(batch, vehicles)
+        vehicles = batch.read(changes.VEHICLES)
+    if versioned := changes.DRIVER_HISTORY in batch:
+        changes.admit_drivers(batch, drivers)
+        drivers = batch.read(changes.DRIVER_HISTORY)
+
+    model.create_tables(batch)
     routes, maintenance, customer_types = read_tables(spark, source, "routes", "maintenance", "customer_types")
-    with scratch_scope(spark), store.begin(JOB, run_time) as batch:
-        model.create_tables(batch)
-        trips, deliveries = read_stable(spark, source, "trips"), read_stable(spark, source, "deliveries")
-        customers = dimensions.customer_profiles(deliveries, trips, routes, customer_types)
-        members = {
-            "dim_date": calendars.dim_date(calendars.days_of_trip_years(trips)),
-            "dim_time": calendars.dim_time(spark),
-            "dim_vehicle": dimensions.with_last_service(dimensions.dim_vehicle(vehicles, as_of), maintenance, as_of),
-            "dim_route": dimensions.dim_route(routes),
-        }
-        prepared = concurrently(
-            spark,
-            {
-                "timing": partial(timed_trips, deliveries, trips, *_TRIP_COLUMNS),
-                "dim_customer": partial(store_customers, batch, customers),
-                **{table: partial(_store_shaped, batch, table, rows) for table, rows in members.items()},
-            },
-        )
-        timed, limit = prepared["timing"]
-        crew = dimensions.with_performance(dimensions.dim_driver(drivers, as_of), timed, limit)
-        _store_shaped(batch, "dim_driver", crew)
-
-        keyed_trips = resolve_trip_keys(timed, batch, versioned)
-        facts = complete_facts(deliveries, keyed_trips, prepared["dim_customer"], limit, run_time)
-        _store_shaped(batch, model.FACT, facts)
-        _audit(batch, run_time)
-    return batch
-
-
-def _store_shaped(batch: Batch, table: str, rows: DataFrame) -> None:
+    trips = read_stable(spark, source, "trips").where(is_within("arrival_datetime", before=arrived_before))
+    deliveries = read_stable(spark, source, "deliveries")
+    customers = dimensions.customer_profiles(deliveries, trips, routes, customer_types)
+    members = {
+        "dim_date": calendars.dim_date(calendars.days_of_trip_years(trips)),
+        "dim_time": calendars.dim_time(spark),
+        "dim_vehicle": dimensions.with_last_service(dimensions.dim_vehicle(vehicles, as_of), maintenance, as_of),
+        "dim_route": dimensions.dim_route(routes),
+    }
+    prepared = concurrently(
+        spark,
+        {
+            "timing": partial(timed_trips, deliveries, trips, *TRIP_COLUMNS),
+            "dim_customer": partial(store_customers, batch, customers),
+            **{table: partial(store_shaped, batch, table, rows) for table, rows in members.items()},
+        },
+    )
+    timed, limit = prepared["timing"]
+    store_shaped(batch, "dim_driver", dimensions.with_performance(dimensions.dim_driver(drivers, as_of), timed, limit))
+
+    keyed_trips = resolve_trip_keys(timed, batch, versioned)
+    store_shaped(batch, model.FACT, complete_facts(deliveries, keyed_trips, prepared["dim_customer"], limit, run_time))
+    audit(batch, JOB, run_time, batch.count(model.FACT))
+
+
+def store_shaped(batch: Batch, table: str, rows: DataFrame) -> None:
+    """Replace a warehouse table by ``rows``, in its columns and types."""
     batch.replace(table, model.shaped(rows, table))
 
 
-def _audit(batch: Batch, run_time: datetime) -> None:
+def audit(batch: Batch, job: str, run_time: datetime, loaded: int) -> None:
     """Record the control totals, and raise unless every key resolves."""
-    counters = {"records_loaded": batch.count(model.FACT), "errors": 0}
+    counters = {"records_loaded": loaded, "errors": 0}
     outcomes = concurrently(
         batch.spark,
         {
             "worst": partial(broken_keys(batch).orderBy(F.desc("rows")).take, 5),
-            "totals": partial(append_control_totals, batch, JOB, run_time, counters),
+            "totals": partial(append_control_totals, batch, job, run_time, counters),
         },
     )
     if outcomes["worst"]:
@@ -112,26 +124,20 @@ def timed_trips(deliveries: DataFrame, trips: DataFrame, *kept: str) -> tuple[Da
     return timed, on_time_limit(timed, weight="deliveries")
 
 
-def resolve_trip_keys(trips: DataFrame, star: Snapshot, versioned_drivers: bool = False) -> DataFrame:
-    """``valid_trips`` with the keys of their stored vehicle, driver and route, null for unknown ones.
-
-    Keys and route measures are looked up per trip, before the join multiplies the rows.
-    """
+def with_member_keys(trips: DataFrame, star: Snapshot, versioned_drivers: bool) -> DataFrame:
+    """Trips with the keys of their stored vehicle, driver and route, null for unknown ones, and the route's length."""
     if versioned_drivers:
-        trips = with_driver_version(trips, star.read("dim_driver"))
+        trips = changes.with_driver_version(trips, star.read("dim_driver"))
     else:
         trips = trips.join(star.read("dim_driver").select("driver_id", "driver_key"), "driver_id", "left")
-    km_per_liter = F.bround(F.try_divide("distance_km", "trip_fuel_liters"), 2).try_cast("decimal(5,2)")
-    return (
-        trips.join(star.read("dim_vehicle").select("vehicle_id", "vehicle_key"), "vehicle_id", "left")
-        .join(star.read("dim_route").select("route_id", "route_key", "distance_km"), "route_id", "left")
-        .withColumn("fuel_efficiency_km_per_liter", km_per_liter)
-    )
+    trips = trips.join(star.read("dim_vehicle").select("vehicle_id", "vehicle_key"), "vehicle_id", "left")
+    return trips.join(star.read("dim_route").select("route_id", "route_key", "distance_km"), "route_id", "left")
 
 
-def with_customer_key(facts: DataFrame, keys: SurrogateKeys) -> DataFrame:
-    """Swap the customer's name for its key, so that the name is not carried through later shuffles."""
-    return keys.add_to(facts.withColumn("customer_name", model.customer_name()), "customer_key").drop("customer_name")
+def resolve_trip_keys(trips: DataFrame, star: Snapshot, versioned_drivers: bool = False) -> DataFrame:
+    """``valid_trips`` with their keys and route measures, looked up before the join multiplies the rows."""
+    km_per_liter = F.bround(F.try_divide("distance_km", "trip_fuel_liters"), 2).try_cast("decimal(5,2)")
+    return with_member_keys(trips, star, versioned_drivers).withColumn("fuel_efficiency_km_per_liter", km_per_liter)
 
 
 def complete_facts(
@@ -142,7 +148,7 @@ def complete_facts(
     run_time: datetime,
 ) -> DataFrame:
     """Every valid delivery with all keys and measures. No source records damage, so that stays unknown."""
-    stops = with_customer_key(deliveries, customer_keys).withColumns(
+    stops = dimensions.with_customer_key(deliveries, customer_keys, "customer_key", "named_customer_key").withColumns(
         {"delivered_time_key": time_key("delivered_datetime"), "has_signature": F.col("recipient_signature")}
     )
     measured = transform.with_measures(stops.join(transform.with_throughput(keyed_trips), "trip_id"))
@@ -156,15 +162,9 @@ def broken_keys(star: Snapshot) -> DataFrame:
     return violations.where(F.col("problem") != "null")
 
 
-def facts_with_members(star: Snapshot) -> DataFrame:
-    """The stored facts with the natural key of each member they point to."""
-    natural_keys = {
-        "vehicle_key": "vehicle_id",
-        "driver_key": "driver_id",
-        "route_key": "route_id",
-        "customer_key": "customer_name",
-    }
+def facts_with_members(star: Snapshot, **attributes: Sequence[str]) -> DataFrame:
+    """The stored facts with, for each named foreign key, some attributes of the member that it points to."""
     facts = star.read(model.FACT)
-    for key, natural_key in natural_keys.items():
-        facts = facts.join(star.read(model.FOREIGN_KEYS[key]).select(key, natural_key), key, "left")
+    for key, shown in attributes.items():
+        facts = facts.join(star.read(model.FOREIGN_KEYS[key]).selectExpr(key, *shown), key, "left")
     return facts

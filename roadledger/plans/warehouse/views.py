@@ -1,62 +1,100 @@
-"""What the sales and operations roles see of the star."""
+"""What the sales and operations roles see of the star, and publishing it under lasting names.
 
-from collections.abc import Mapping
+A table's directory also holds replaced and abandoned batches, so a published table names just the folders of one
+commit. The statements that do so are run in the session's catalog and kept as ``_catalog/<schema>/<version>.sql`` in
+the warehouse. A process without that catalog runs the newest of these files first, as ``spark-sql -i`` does.
+"""
+
+import re
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from roadledger.plans.warehouse import model
+from roadledger.sources import files
 from roadledger.sources.store import Snapshot
 
 SALES_VIEW = "v_sales_deliveries"
 OPERATIONS_VIEW = "v_operations_deliveries"
+DEFAULT_SCHEMA = "analytics"
 
-# The customer type that sales may not see.
-RESTRICTED_CUSTOMER_TYPE = "Gobierno"
-
-Star = Mapping[str, DataFrame]
-
-
-def sales_view(star: Star) -> DataFrame:
-    """Deliveries with customer and revenue. Government customers, and those of unknown type, are hidden."""
-    visible = star["dim_customer"].where(F.col("customer_type") != RESTRICTED_CUSTOMER_TYPE)
-    measures = ("package_weight_kg", "delivery_status", "revenue_per_delivery")
-    return (
-        star[model.FACT]
-        .select("date_key", "customer_key", *measures)
-        .join(star["dim_date"], "date_key")
-        .join(visible, "customer_key")
-        .select("full_date", "customer_name", "customer_type", *measures)
-    )
-
-
-def operations_view(star: Star) -> DataFrame:
-    """Deliveries with date, departure time, vehicle, driver, route, customer and performance."""
-    labels = {
-        "date_key": F.col("full_date"),
-        "scheduled_time_key": F.col("hour_24"),
-        "vehicle_key": F.col("license_plate"),
-        "driver_key": F.col("full_name").alias("driver_name"),
-        "route_key": F.col("route_code"),
-        "customer_key": F.col("customer_name"),
-    }
-    measures = ("delivery_time_minutes", "delay_minutes", "is_on_time", "fuel_consumed_liters")
-    rows = star[model.FACT].select(*labels, *measures)
-    for key, label in labels.items():
-        dimension = model.FOREIGN_KEYS[key]
-        rows = rows.join(star[dimension].select(F.col(model.primary_key(dimension)).alias(key), label), key)
-    return rows.select("full_date", "hour_24", "license_plate", "driver_name", "route_code", "customer_name", *measures)
-
-
-def expose(name: str, rows: DataFrame) -> DataFrame:
-    """Make ``rows`` available to SQL as ``name`` and return that view."""
-    rows.createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)
+# Sales may not see government customers, nor those whose type is unknown. {schema} ends in a dot or is empty.
+ROLE_VIEWS = {
+    SALES_VIEW: """
+        SELECT full_date, customer_name, customer_type, package_weight_kg, delivery_status, revenue_per_delivery
+        FROM {schema}fact_deliveries
+        JOIN {schema}dim_date USING (date_key)
+        JOIN {schema}dim_customer customer ON customer.customer_key = named_customer_key
+        WHERE customer_type != 'Gobierno'""",
+    OPERATIONS_VIEW: """
+        SELECT full_date, hour_24, license_plate, full_name AS driver_name, route_code, customer_name,
+               delivery_time_minutes, delay_minutes, is_on_time, fuel_consumed_liters
+        FROM {schema}fact_deliveries
+        JOIN {schema}dim_date USING (date_key)
+        JOIN {schema}dim_time ON time_key = scheduled_time_key
+        JOIN {schema}dim_vehicle USING (vehicle_key)
+        JOIN {schema}dim_driver USING (driver_key)
+        JOIN {schema}dim_route USING (route_key)
+        JOIN {schema}dim_customer customer ON customer.customer_key = named_customer_key""",
+}
 
 
 def expose_warehouse(state: Snapshot) -> None:
-    """Make all of a store's tables available to SQL, and both role views if it holds the star."""
-    tables = {table: expose(table, state.read(table)) for table in state.tables}
-    if model.FACT in tables:
-        expose(SALES_VIEW, sales_view(tables))
-        expose(OPERATIONS_VIEW, operations_view(tables))
+    """Make all of a store's tables available to this session's SQL, and both role views if it holds the star."""
+    for table in state.tables:
+        state.read(table).createOrReplaceTempView(table)
+    if model.FACT in state:
+        for view in ROLE_VIEWS:
+            expose_view(state, view)
+
+
+def expose_view(star: Snapshot, view: str) -> DataFrame:
+    """Make one role view of a stored star available to this session's SQL, and return it."""
+    template = re.sub(r"\{schema\}(\w+)", r"{\1}", ROLE_VIEWS[view])
+    rows = star.spark.sql(template, **{table: star.read(table) for table in model.STAR})
+    rows.createOrReplaceTempView(view)
+    return rows
+
+
+def publish(star: Snapshot, schema: str = DEFAULT_SCHEMA) -> str:
+    """Point the schema's tables and role views at this state of the star, and return the script that does so."""
+    if not re.fullmatch(r"\w+", schema, re.ASCII):
+        raise ValueError(f"a schema's name has only letters, digits and underscores, unlike {schema!r}")
+    statements = _definitions(star, schema)
+    script = f"{_catalog(star)}/{schema}/{star.version:08d}.sql"
+    if not files.exists(star.spark, script):
+        files.publish_text(star.spark, script, "".join(f"{statement};\n" for statement in statements))
+    for statement in statements:
+        star.spark.sql(statement)
+    return script
+
+
+def republish(star: Snapshot) -> None:
+    """Bring every schema that the warehouse was published under up to this state."""
+    for schema in files.list_names(star.spark, _catalog(star)):
+        publish(star, schema)
+
+
+def _catalog(star: Snapshot) -> str:
+    return f"{star.store.root}/_catalog"
+
+
+def _definitions(star: Snapshot, schema: str) -> list[str]:
+    root = files.qualified(star.spark, star.store.root).replace("'", r"\'")
+    statements = [f"CREATE SCHEMA IF NOT EXISTS `{schema}` LOCATION '{root}/_catalog/{schema}/own-tables'"]
+    for table in model.STAR:
+        name, columns = f"`{schema}`.{table}", StructType.fromJson(star.tables[table].schema).toDDL()
+        location = f"LOCATION '{root}/{table}/{_folder_pattern(star, table)}'"
+        statements += [f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {location}"]
+        statements += [f"ALTER TABLE {name} SET {location}"]
+    for view, text in ROLE_VIEWS.items():
+        statements += [f"CREATE OR REPLACE VIEW `{schema}`.{view} AS {text.format(schema=f'`{schema}`.')}"]
+    return statements
+
+
+def _folder_pattern(star: Snapshot, table: str) -> str:
+    names = [part.folder.rpartition("/")[2] for part in star.parts(table)]
+    if not names:
+        files.make_folder(star.spark, f"{star.store.root}/{table}/_empty")
+        return "_empty"
+    return names[0] if len(names) == 1 else f"{{{','.join(names)}}}"

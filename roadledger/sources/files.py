@@ -16,6 +16,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system and from the root, so that it means the same to any process."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    system, location = locate(spark, path)
+    system.mkdirs(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names in a folder; none if it does not exist."""
     system, location = locate(spark, folder)

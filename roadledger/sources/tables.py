@@ -1,4 +1,4 @@
-"""Source systems: a folder of Parquet tables or a JDBC database, read with declared schemas."""
+"""Source systems: a folder of Parquet tables, a JDBC database or a migrated store, read with declared schemas."""
 
 import os
 from collections.abc import Iterable, Mapping, Sequence
@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
+from roadledger.sources import files
 from roadledger.sources.schemas import OPERATIONAL_TABLES, SCHEMAS
 from roadledger.sources.scratch import materialize
+from roadledger.sources.store import Snapshot, Store
 
 # Pass as ``stored_names`` for systems that spell the two trip times this way.
 SHORT_TIME_NAMES = {"departure_datetime": "departure_time", "arrival_datetime": "arrival_time"}
@@ -32,6 +34,9 @@ class Folder:
     path: str
     stored_names: Mapping[str, str] = field(default_factory=dict)
 
+    def has(self, spark: SparkSession, name: str) -> bool:
+        return files.exists(spark, f"{self.path}/{name}.parquet")
+
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         location = f"{self.path}/{name}.parquet"
         if not self.stored_names:
@@ -57,6 +62,8 @@ class Database:
     stored_names: Mapping[str, str] = field(default_factory=dict)
     connections: int = 16
     batch_rows: int = 10_000
+    # What the database is known to hold. A job that can do without another table does.
+    tables: Sequence[str] = OPERATIONAL_TABLES
 
     def options(self, name: str) -> dict[str, str]:
         """Options of Spark's JDBC source that reads and writes share."""
@@ -69,6 +76,9 @@ class Database:
             **self.properties,
         }
 
+    def has(self, spark: SparkSession, name: str) -> bool:
+        return name in self.tables
+
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         declared = StructType.fromDDL(SCHEMAS[name])
         stored = [self.stored_names.get(column, column) for column in declared.names]
@@ -99,31 +109,64 @@ class Database:
         return spark.read.format("jdbc").options(**options).load()
 
 
-Source = str | Folder | Database
+class UnfinishedMigration(RuntimeError):
+    """A migration's target still lacks some of the operational tables."""
 
 
-def _system(source: Source) -> Folder | Database:
-    if isinstance(source, Folder | Database):
+@dataclass(frozen=True)
+class Migrated:
+    """The store that a migration fills, one whole table at a time. It can be read once it has them all."""
+
+    path: str
+
+    def finished(self, spark: SparkSession) -> Snapshot:
+        state = Store(spark, self.path).snapshot()
+        if missing := [name for name in OPERATIONAL_TABLES if name not in state]:
+            raise UnfinishedMigration(f"{self.path} lacks {', '.join(missing)}; run the migration again")
+        return state
+
+    def has(self, spark: SparkSession, name: str) -> bool:
+        return name in Store(spark, self.path).snapshot()
+
+    def read(self, spark: SparkSession, name: str) -> DataFrame:
+        return self.finished(spark).read(name)
+
+    def append(self, rows: DataFrame, name: str) -> None:
+        with Store(rows.sparkSession, self.path).begin() as batch:
+            batch.append(name, rows)
+
+
+System = Folder | Database | Migrated
+Source = str | System
+
+
+def _system(spark: SparkSession, source: Source) -> System:
+    if isinstance(source, System):
         return source
     if str(source).startswith("jdbc:"):
         credentials = {name: os.environ[key] for name, key in CREDENTIAL_VARIABLES.items() if key in os.environ}
         return Database(source, credentials)
-    return Folder(str(source))
+    return Migrated(str(source)) if files.exists(spark, Store(spark, source).commit_path(0)) else Folder(str(source))
+
+
+def has_table(spark: SparkSession, source: Source, name: str) -> bool:
+    return _system(spark, source).has(spark, name)
 
 
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
-    """One source table. A plain path stands for a ``Folder``, a JDBC URL for a ``Database``."""
-    return _system(source).read(spark, name)
+    """One source table. A JDBC URL stands for a ``Database``, and a path for a ``Folder`` or a ``Migrated`` store."""
+    return _system(spark, source).read(spark, name)
 
 
 def read_tables(spark: SparkSession, source: Source, *names: str) -> list[DataFrame]:
     """Several source tables, in the order asked for."""
-    return [read_table(spark, source, name) for name in names]
+    system = _system(spark, source)
+    return [system.read(spark, name) for name in names]
 
 
 def read_operational_tables(spark: SparkSession, source: Source) -> dict[str, DataFrame]:
     """The six tables of the operational database by name, parents first."""
-    return {name: read_table(spark, source, name) for name in OPERATIONAL_TABLES}
+    return dict(zip(OPERATIONAL_TABLES, read_tables(spark, source, *OPERATIONAL_TABLES)))
 
 
 def read_stable(spark: SparkSession, source: Source, name: str, *columns: str) -> DataFrame:
@@ -132,12 +175,12 @@ def read_stable(spark: SparkSession, source: Source, name: str, *columns: str) -
     A folder's files are listed once and do not change. A database does, so it is read once into a working table.
     """
     rows = read_table(spark, source, name).select(list(columns) or "*")
-    return materialize(rows, name) if isinstance(_system(source), Database) else rows
+    return materialize(rows, name) if isinstance(_system(spark, source), Database) else rows
 
 
 def write_table(rows: DataFrame, target: Source, name: str) -> None:
     """Insert rows into a source table, as its declared columns and types."""
-    _system(target).append(rows.to(StructType.fromDDL(SCHEMAS[name])), name)
+    _system(rows.sparkSession, target).append(rows.to(StructType.fromDDL(SCHEMAS[name])), name)
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:

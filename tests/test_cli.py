@@ -5,7 +5,7 @@ import pytest
 
 from roadledger import catalog
 from roadledger.cli import main
-from roadledger.sources.store import Store
+from roadledger.sources.store import HistoryUnavailable, Store
 from roadledger.sources.tables import read_table
 from tests.support import at, sorted_tuples, tuples
 
@@ -22,11 +22,23 @@ def test_load_then_query_the_warehouse_as_it_was(source_of, tmp_path, capsys):
     assert "TRK-5" in capsys.readouterr().out
 
 
+def test_a_state_older_than_the_retention_is_refused_before_it_is_expired(spark, tmp_path):
+    for day in ("2026-06-01", "2026-07-02"):
+        with Store(spark, str(tmp_path)).begin("load", at(day)) as batch:
+            batch.replace("members", spark.range(1))
+    query = ["sql", "--warehouse", str(tmp_path), "--statement", "SELECT * FROM members", "--as-of"]
+    assert main([*query, "2026-06-02"]) == 0
+    for too_old in (["2026-06-01T23:59"], ["2026-06-02", "--now", "2026-07-03"]):
+        with pytest.raises(HistoryUnavailable, match="30 days"):
+            main([*query, *too_old])
+
+
 @pytest.mark.parametrize(
     "command, printed",
     [
         ("merge-updates --warehouse {folder} --run-time 2026-07-01", '"vehicle_master": 11'),
         ("build-star --warehouse {folder} --run-time 2026-07-01", '"dim_time": 1440'),
+        ("refresh-star --warehouse {folder} --run-time 2026-07-01", '"driver_history"'),
         ("stage-payloads --warehouse {folder} --run-time 2026-07-01", '"staging_unreadable"'),
         ("conform --output {folder} --run-time 2026-07-01", '"conform_rejects"'),
         ("quarantine --output {folder}", "weight_out_of_range"),

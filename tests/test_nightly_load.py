@@ -64,7 +64,7 @@ def test_a_run_loads_facts_dimensions_and_totals_once(spark, source, store):
         (1, True), (2, True), (3, False)
     ]
     assert tuples(store.read(nightly.LOAD_ERRORS).select("delivery_id", "failed_columns")) == [(4, "delivery_status")]
-    sizes = {"dim_vehicle": 4, "dim_driver": 0, "dim_route": 1, "dim_customer": 1, "dim_date": 0, model.CONTROL: 1}
+    sizes = {"dim_vehicle": 4, "dim_driver": 0, "dim_route": 1, "dim_customer": 1, "dim_date": 365, model.CONTROL: 1}
     assert {table: store.read(table).count() for table in sizes} == sizes
 
     assert nightly.run_nightly_load(spark, source, store.root, MONDAY) == report

@@ -3,9 +3,12 @@ from uuid import uuid4
 
 import pytest
 
-from roadledger.plans.storage import backup, clustering, migration
+from roadledger.defaults import RUN_TIME
+from roadledger.plans.reports import queries as reports
+from roadledger.plans.storage import backup, clustering, cutover, migration
 from roadledger.sources.layout import Buckets
 from roadledger.sources.store import Batch, Store
+from roadledger.sources.tables import UnfinishedMigration
 from tests.support import add_file, final_plan, tuples
 
 
@@ -21,8 +24,11 @@ def test_a_stopped_migration_resumes_at_the_unfinished_table(spark, awkward_tabl
         patched.setattr(Batch, "commit", stop_during_trips)
         migration.migrate(spark, source, target)
     assert list(Store(spark, target).snapshot().tables) == ["vehicles", "drivers", "routes"]
+    with pytest.raises(UnfinishedMigration, match="trips, deliveries, maintenance"):
+        reports.fleet_composition(spark, target)
     assert migration.migrate(spark, source, target) == ["trips", "deliveries", "maintenance"]
     assert migration.migrate(spark, source, target) == []
+    assert tuples(reports.driver_workload(spark, target)) == tuples(reports.driver_workload(spark, source))
 
     add_file(source, "routes", [(404,)])
     differing = migration.reconcile(spark, source, target).where("differing_rows > 0")
@@ -30,6 +36,14 @@ def test_a_stopped_migration_resumes_at_the_unfinished_table(spark, awkward_tabl
     assert (row.table_name, row.source_rows - row.target_rows, row.differing_rows) == ("routes", 1, 1)
 
 
+def test_a_cutover_fails_when_the_source_has_moved_on(spark, source_of, tmp_path):
+    source, target = source_of(vehicles=[(1, None, "Van")]), str(tmp_path / "target")
+    migration.migrate(spark, source, target)
+    add_file(source, "vehicles", [(2, None, "Van")])
+    with pytest.raises(cutover.CutoverMismatch, match="{'fleet_composition': 2, 'maintenance_cost_per_km': 1}"):
+        cutover.cut_over(spark, source, target, str(tmp_path / "output"), RUN_TIME)
+
+
 def test_an_archive_that_differs_from_its_source_fails_verification(spark, source_of, tmp_path):
     backup.back_up(spark, source_of(vehicles=[(1, "")], drivers=[(1, "E1")]), str(tmp_path))
     with pytest.raises(backup.ArchiveMismatch, match="{'vehicles': 2}"):

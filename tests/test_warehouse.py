@@ -1,4 +1,5 @@
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,9 +7,9 @@ from pyspark.sql import functions as F
 from roadledger.defaults import RUN_TIME
 from roadledger.operators.versions import BEGINNING
 from roadledger.plans.etl import nightly
-from roadledger.plans.warehouse import calendars, changes, model, queries, star, views
+from roadledger.plans.warehouse import calendars, changes, model, queries, refresh, star, views
 from roadledger.sources.store import Store
-from roadledger.sources.tables import read_tables
+from roadledger.sources.tables import read_table, read_tables, write_table
 from roadledger.statements import statement
 from tests.support import add_file, assert_matches_sql, at, sorted_tuples, tuples
 
@@ -143,8 +144,8 @@ def test_merges_depend_only_on_which_updates_were_seen(spark, awkward, store):
     vehicles, drivers, updates = read_tables(spark, awkward, "vehicles", "drivers", "fleet_updates")
     for part in ("update_id > 0", "update_id <= 0", "update_id > 0"):
         with store.begin() as batch:
-            changes.start_vehicles(batch, vehicles)
-            changes.start_drivers(batch, drivers)
+            changes.admit_vehicles(batch, vehicles)
+            changes.admit_drivers(batch, drivers)
             changes.merge_vehicles(batch, updates.where(part))
             changes.merge_drivers(batch, updates.where(part))
 
@@ -162,3 +163,107 @@ def test_a_version_key_stands_for_one_record_of_one_driver(spark, awkward):
     keys = [key for key, *_ in versions if key is not None]
     assert len(keys) == len(set(keys)) > 12
     assert all(rest == [None, None, None] for key, _, *rest in versions if key is None)
+
+
+def add_delivery(source: str, number: int, day: str, customer: str, member: int = 1) -> None:
+    add_file(source, "trips", [(number, member, member, 1, f"{day} 08:05", f"{day} 09:00")])
+    add_file(source, "deliveries", [(number, number, None, customer, None, 1)])
+
+
+def seen_by_roles(spark, prefix: str = "") -> tuple[list[tuple], list[tuple]]:
+    sales = spark.sql(f"SELECT customer_name, customer_type, year(full_date) FROM {prefix}{views.SALES_VIEW}")
+    operations = spark.sql(f"SELECT customer_name, license_plate, driver_name FROM {prefix}{views.OPERATIONS_VIEW}")
+    return sorted_tuples(sales), sorted_tuples(operations)
+
+
+@pytest.fixture
+def carrier(source_of) -> str:
+    source = source_of(
+        vehicles=[(1, "AAA100")],
+        drivers=[(1, None, "Ana")],
+        routes=[(1, "R1")],
+        customer_types=[("Ministry", "Gobierno"), ("Shop", "Empresa")],
+    )
+    add_delivery(source, 1, "2026-06-01", "Bo")
+    return source
+
+
+def test_role_views_stay_right_after_nightly_loads(spark, carrier, store):
+    star.build_star(spark, carrier, store.root, RUN_TIME)
+    add_delivery(carrier, 2, "2026-07-01", "Ministry")
+    add_delivery(carrier, 3, "2027-01-01", "Shop")
+    nightly.run_nightly_load(spark, carrier, store.root, at("2027-01-02"))
+    views.expose_warehouse(store.snapshot())
+    assert seen_by_roles(spark) == (
+        [("Bo", "Individual", 2026), ("Shop", "Empresa", 2027)],
+        [(name, "AAA100", "Ana") for name in ("Bo", "Ministry", "Shop")],
+    )
+    assert tuples(store.read(model.FACT).where("delivery_id > 1").select("customer_key")) == [(1,), (1,)]
+
+
+def test_without_the_list_of_types_sales_sees_no_named_customer(spark, carrier, store, tmp_path):
+    add_delivery(carrier, 2, "2026-06-02", None)
+    for table in ("trips", "deliveries"):
+        write_table(read_table(spark, carrier, table), str(tmp_path / "bare"), table)
+    nightly.run_nightly_load(spark, str(tmp_path / "bare"), store.root, RUN_TIME)
+    views.expose_warehouse(store.snapshot())
+    assert seen_by_roles(spark) == (
+        [("Consumidor Final", "Individual", 2026)],
+        [("Bo", None, None), ("Consumidor Final", None, None)],
+    )
+
+
+@pytest.mark.parametrize("merged_again", [True, False])
+def test_new_vehicles_and_drivers_reach_a_merged_warehouse(spark, carrier, store, merged_again):
+    first_keys = changes.merge_fleet_updates(spark, carrier, store.root, at("2026-06-02")).read(changes.DRIVER_HISTORY)
+    add_file(carrier, "vehicles", [(2, "BBB200")])
+    add_file(carrier, "drivers", [(2, None, "Cy")])
+    add_delivery(carrier, 2, "2026-06-03", "Shop", member=2)
+    if merged_again:
+        changes.merge_fleet_updates(spark, carrier, store.root, at("2026-06-04"))
+    built = star.build_star(spark, carrier, store.root, RUN_TIME)
+    facts = star.facts_with_members(built, vehicle_key=["vehicle_id"], driver_key=["driver_id"])
+    assert sorted_tuples(facts.select("vehicle_id", "driver_id")) == [(1, 1), (2, 2)]
+    assert tuples(facts.where("driver_id = 1").select("driver_key")) == tuples(first_keys.select("driver_key"))
+
+
+def test_a_refresh_repoints_only_the_folders_that_need_it(spark, carrier, store):
+    def refreshed(day: str) -> tuple[list[tuple], list[int]]:
+        state = refresh.refresh_star(spark, carrier, store.root, at(day))
+        facts = star.facts_with_members(state, vehicle_key=["license_plate"], driver_key=["status"])
+        shown = facts.selectExpr("delivery_id", "day(etl_timestamp)", "license_plate", "status")
+        return sorted_tuples(shown), [part.version for part in state.parts(model.FACT)]
+
+    add_delivery(carrier, 2, "2026-06-02", "Ministry", member=2)
+    add_file(carrier, "vehicles", [{"vehicle_id": 2, "license_plate": "BBB200", "acquisition_date": "2026-06-03"}])
+    assert refreshed("2026-06-02") == ([(1, 2, "AAA100", None)], [0])
+    assert refreshed("2026-06-03") == ([(1, 2, "AAA100", None), (2, 3, None, None)], [0, 1])
+    assert refreshed("2026-06-04") == ([(1, 2, "AAA100", None), (2, 3, "BBB200", None)], [0, 2])
+
+    add_file(carrier, "fleet_updates", [status_update(1, "2026-06-04", "2026-06-01", "inactive")])
+    assert refreshed("2026-06-05") == refreshed("2026-06-05") == (
+        [(1, 2, "AAA100", "inactive"), (2, 3, "BBB200", None)],
+        [2, 3],
+    )
+    assert sorted_tuples(store.read(model.CONTROL).select("records_loaded")) == [(0,), (0,), (1,), (1,)]
+    views.expose_warehouse(store.snapshot())
+    assert seen_by_roles(spark)[0] == [("Bo", "Individual", 2026)]
+
+
+def test_published_names_follow_finished_loads_and_can_be_restored_from_their_script(spark, carrier, store):
+    views.publish(star.build_star(spark, carrier, store.root, RUN_TIME), "lasting")
+    add_delivery(carrier, 2, "2027-01-01", "Shop")
+    nightly.run_nightly_load(spark, carrier, store.root, at("2027-01-02"))
+    add_delivery(carrier, 3, "2027-01-02", "Abandoned")
+    nightly.stage_load(store.begin(), carrier, at("2027-01-03"), nightly.LoadOptions())
+
+    expected = [("Bo", "Individual", 2026), ("Shop", "Empresa", 2027)]
+    assert seen_by_roles(spark.newSession(), "lasting.")[0] == expected
+    script = Path(views.publish(store.snapshot(), "lasting"))
+    assert sorted(script.parent.glob("*.sql"))[1:] == [script]
+
+    spark.sql("DROP SCHEMA lasting CASCADE")
+    analyst = spark.newSession()
+    for text in script.read_text().split(";\n")[:-1]:
+        analyst.sql(text)
+    assert seen_by_roles(analyst, "lasting.")[0] == expected
