@@ -45,12 +45,16 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    publish_bytes(spark, path, text.encode("utf-8"))
+
+
+def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file that readers see either whole or not at all."""
     system, location = locate(spark, path)
     draft = location.suffix(f".{uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:
-        stream.write(text.encode("utf-8"))
+        stream.write(content)
     finally:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):

@@ -38,7 +38,8 @@ def _new_folder(spark: SparkSession) -> str:
     return folder
 
 
-def _application_folder(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
+    """A shared folder that lasts as long as the application."""
     owner = (spark.sparkContext.applicationId, shared_folder(spark))
     if owner not in _application_folders:
         folder = _new_folder(spark)
@@ -50,7 +51,7 @@ def _application_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path that lasts until the enclosing ``scratch_scope`` ends, or else the application."""
-    return f"{_scope.get() or _application_folder(spark)}/{label}-{uuid4().hex}"
+    return f"{_scope.get() or application_folder(spark)}/{label}-{uuid4().hex}"
 
 
 @contextmanager

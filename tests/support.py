@@ -1,6 +1,7 @@
 """Building small sources and comparing results."""
 
 import math
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime
 from decimal import Decimal
@@ -106,12 +107,12 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def rows_scanned(result: DataFrame) -> int:
-    """How many rows the file scans had to decode."""
+def rows_through(result: DataFrame, step: str, metric: str = "numOutputRows") -> int:
+    """How many rows passed the topmost steps of the executed plan whose description matches a pattern."""
 
     def below(node) -> int:
-        if node.nodeName().startswith("Scan"):
-            return node.metrics().apply("numOutputRows").value()
+        if re.match(step, node.simpleString(10)):
+            return node.metrics().apply(metric).value()
         if node.nodeName() == "AdaptiveSparkPlan":
             return below(node.executedPlan())
         if node.nodeName().endswith("QueryStage"):
@@ -120,3 +121,8 @@ def rows_scanned(result: DataFrame) -> int:
 
     result.collect()
     return below(result._jdf.queryExecution().executedPlan())
+
+
+def numbered(columns: str, *rows: Sequence) -> list[dict]:
+    """Rows that give only the named columns, of which the first counts from 1."""
+    return [dict(zip(columns.split(), (number, *row), strict=True)) for number, row in enumerate(rows, 1)]

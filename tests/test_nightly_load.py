@@ -3,7 +3,7 @@ from decimal import Decimal
 import pytest
 
 from roadledger.functions.temporal import epoch_seconds
-from roadledger.plans.etl import nightly, staging
+from roadledger.plans.etl import nightly, queries, staging
 from roadledger.plans.etl.on_time import on_time_limit
 from roadledger.plans.etl.transform import costed_deliveries, rejected_deliveries, valid_deliveries
 from roadledger.plans.warehouse import model
@@ -144,3 +144,14 @@ def test_conformed_tables_get_defaults_and_rejects_keep_their_record(spark, sour
     assert tuples(loaded.read(model.LANDED_DELIVERIES).select("load_timestamp", "is_damaged")) == [(MONDAY, None)]
     [(table, row_id, failed, record)] = tuples(loaded.read(staging.REJECTS))
     assert (table, row_id, failed) == ("vehicles", 2, "license_plate") and "P" * 21 in record
+
+
+def test_each_policy_judges_the_rounded_minutes_and_the_median_is_over_deliveries(spark, source_of):
+    ends = "08:30:00.3", "08:30:00.9", "14:00", "14:01"
+    trips = [(n, None, None, None, "2026-06-01 08:00", f"2026-06-01 {end}") for n, end in enumerate(ends)]
+    source = source_of(trips=trips, deliveries=[delivery(n, trip_id) for n, trip_id in enumerate([0, 1, 2, 3, 3, 3])])
+    assert sorted_tuples(queries.on_time_policy_split(spark, source)) == [
+        ("median", 360.5, 3, 3),
+        ("six_hours", 360, 3, 3),
+        ("thirty_minutes", 30, 1, 5),
+    ]

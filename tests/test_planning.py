@@ -7,7 +7,7 @@ import pytest
 from roadledger.defaults import TODAY
 from roadledger.plans.planning import queries
 from roadledger.plans.planning.assignments import HOURLY_WEIGHTS
-from tests.support import at, sorted_tuples, tuples
+from tests.support import at, numbered, sorted_tuples, tuples
 
 
 def assert_near(count: int, expected: float) -> None:
@@ -97,3 +97,30 @@ def test_long_and_running_trips_count_on_every_day_and_abandoned_ones_on_none(sp
     assert [(day.day, departures, peak) for day, departures, peak, _ in peaks] == [
         (1, 1, 1), (2, 0, 1), (3, 0, 1), (4, 0, 1), (29, 1, 1), (30, 1, 2)
     ]
+
+
+def test_outcome_bands_meet_at_their_limits(spark, source_of):
+    due, tick = at("2026-06-30 23:00"), timedelta(microseconds=1)
+    delays = [timedelta(minutes=m) + ticks * tick for m, ticks in [(-30, -1), (30, 1), (60, -1), (180, 1)]]
+    delays += [timedelta(minutes=m) for m in (-30, 30, 60, 180)]
+    made = [(due, due + delay, "delivered", True) for delay in delays]
+    columns = "delivery_id scheduled_datetime delivered_datetime delivery_status recipient_signature"
+    source = source_of(deliveries=numbered(columns, *made, (None, due, "delivered", None), (None, due, None, False)))
+    assert [row[1:] for row in sorted_tuples(queries.delivery_outcome_bands(spark, source))] == [
+        ("undelivered", 1, 0, 0.5),
+        ("untimed", 1, 0, 0.5),
+        ("early", 1, 1, 0.125),
+        ("late", 2, 2, 0.25),
+        ("on_time", 2, 2, 0.25),
+        ("slightly_late", 2, 2, 0.25),
+        ("very_late", 1, 1, 0.125),
+    ]
+
+
+def test_reissued_plates_skip_those_in_use(spark, source_of):
+    source = source_of(vehicles=list(enumerate(["AAA101", None, "AAA101", "", "aaa100", "AAA103"], 1)))
+    assert sorted_tuples(queries.license_plate_reissue(spark, source)) == [
+        (2, "missing", None, "AAA100"),
+        (3, "duplicate", "AAA101", "AAA102"),
+        (4, "missing", "", "AAA104"),
+    ]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from roadledger import catalog
 from roadledger.operators.joins import spread_join
 from roadledger.sources.tables import read_table, write_table
-from tests.support import final_plan
+from tests.support import final_plan, rows_through
 
 QUERIES = catalog.queries()
 
@@ -63,6 +63,15 @@ def test_queries_split_the_join_of_a_huge_trip(spark, one_huge_trip, configure,
     assert "skew=true" in final_plan(QUERIES[name](spark, one_huge_trip))
 
 
+def test_only_pings_off_their_route_are_shuffled_to_the_whole_waypoint_lists(spark, sample, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    checked = QUERIES["route_deviation_check"](spark, sample)
+    by_route_alone = rows_through(checked, r"Exchange hashpartitioning\(route_id#\d+L, \d+\)", "shuffleRecordsWritten")
+    unsettled = checked.where("route_id IS NOT NULL AND is_deviated IS NOT FALSE").count()
+    assert 0 < by_route_alone <= unsettled + read_table(spark, sample, "routes_waypoints").count()
+    assert unsettled < checked.count() / 5
+
+
 def test_filters_and_column_lists_reach_the_files(spark, sample, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     plan = final_plan(QUERIES["deliveries_by_destination"](spark, sample))

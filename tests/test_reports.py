@@ -1,11 +1,12 @@
 """Cases worked out by hand, and the publishing job."""
 
 from datetime import date
+from decimal import Decimal
 
 from roadledger.defaults import TODAY
 from roadledger.plans.reports import publish, queries
 from roadledger.statements import statement
-from tests.support import run_sql, sorted_tuples, tuples
+from tests.support import numbered, run_sql, sorted_tuples, tuples
 
 
 def test_licences_are_listed_up_to_the_sixtieth_day(spark, source_of):
@@ -63,3 +64,57 @@ def test_a_rerun_replaces_the_reports_of_its_date_only(spark, awkward, source_of
         expected = run_sql(awkward, statement(report))
         assert sorted_tuples(published.read(report)) == sorted_tuples(expected)
         assert published.count(report) == expected.num_rows
+
+
+def test_workload_counts_exact_statuses_and_keeps_idle_drivers(spark, source_of):
+    source = source_of(
+        drivers=numbered("driver_id status", ["active"], ["active"], ["Active"], ["active"]),
+        trips=numbered("trip_id driver_id status", *[(2, "completed")] * 2, (1, "completed "), (3, "completed")),
+    )
+    assert [(row[0], row[-1]) for row in tuples(queries.driver_workload(spark, source))] == [(2, 2), (1, 0), (4, 0)]
+
+
+def test_deliveries_per_trip_start_at_new_year_and_round_halves_up(spark, source_of):
+    departures = [*[(1, "2026-01-01")] * 9, (1, "2025-12-31 23:59:59"), (2, "2027-01-01"), (3, None)]
+    source = source_of(
+        drivers=[(1,), (2,), (3,)],
+        trips=numbered("trip_id driver_id departure_datetime", *departures),
+        deliveries=list(enumerate([1, *range(1, 9), 10, 10, 11, 11, 12])),
+    )
+    averages = queries.deliveries_per_trip_by_driver(spark, source).select("driver_id", "avg_deliveries")
+    assert tuples(averages) == [(2, 2), (1, Decimal("1.13"))]
+
+
+def test_a_trip_without_fuel_still_adds_its_distance(spark, source_of):
+    source = source_of(
+        routes=numbered("route_id distance_km", [100], [0], [100], [100]),
+        trips=numbered("trip_id route_id fuel_consumed_liters", (1, 20.01), (1, None), (2, 5), (3, None)),
+    )
+    found = queries.route_fuel_per_km(spark, source).select("route_id", "liters_per_km", "trips")
+    assert tuples(found) == [(2, None, 1), (3, None, 1), (1, Decimal("0.1001"), 2)]
+
+
+WEEKEND_TRIPS = numbered("trip_id departure_datetime", ["2026-06-07 23:59:59"], ["2026-06-08"], [None])
+
+
+def test_undelivered_means_any_other_status_but_not_a_missing_one(spark, source_of):
+    statuses = (1, "Delivered"), (1, "failed"), (1, None), (2, "delivered"), (2, ""), (3, "pending"), (9, "failed")
+    source = source_of(trips=WEEKEND_TRIPS, deliveries=numbered("delivery_id trip_id delivery_status", *statuses))
+    assert tuples(queries.undelivered_by_weekday(spark, source)) == [(1, "Monday", 1), (7, "Sunday", 2), (None, None, 1)]
+
+
+def test_exactly_thirty_minutes_is_not_late(spark, source_of):
+    made = (1, "12:30:00.000001"), (1, "12:30"), (1, None), (2, "09:00"), (3, "18:00")
+    stops = ((trip, "2026-06-09 12:00", time and f"2026-06-09 {time}") for trip, time in made)
+    deliveries = numbered("delivery_id trip_id scheduled_datetime delivered_datetime", *stops)
+    found = queries.late_by_weekday(spark, source_of(trips=WEEKEND_TRIPS, deliveries=deliveries))
+    assert tuples(found) == [(1, "Monday", 1, 0, 0), (7, "Sunday", 2, 1, 0.5)]
+
+
+def test_the_heatmap_turns_from_sunday_to_monday_at_midnight(spark, source_of):
+    made = [(time, "delivered") for time in ("2026-06-07 23:59:59", "2026-06-08", "2026-06-15 00:59", None)]
+    deliveries = numbered("delivery_id delivered_datetime delivery_status", *made, ("2026-06-09 05:00", "Delivered"))
+    assert tuples(queries.delivery_heatmap(spark, source_of(deliveries=deliveries))) == [
+        (0, 2, 0, 0, 0, 0, 0, 0),
+        (23, 0, 0, 0, 0, 0, 0, 1),
+    ]

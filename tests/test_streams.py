@@ -18,7 +18,7 @@ from roadledger.statements import statement
 from roadledger.streaming import deliveries, dispatch, sinks, vehicles
 from roadledger.streaming.live import live_estimates
 from roadledger.streaming.sinks import AppendedTable, EventLog, KeyedTable
-from tests.support import add_file, assert_matches_sql, at, rows_scanned, sorted_tuples, tuples, write_source
+from tests.support import add_file, assert_matches_sql, at, rows_through, sorted_tuples, tuples, write_source
 
 JOBS = {
     "stream_verify_deliveries": deliveries.VerifyDeliveries,
@@ -166,7 +166,7 @@ def test_stragglers_read_little_of_the_log_and_commits_stay_small(spark, source_
 
     def measuring(log, state, events, margin):
         found = around(log, state, events, margin)
-        scanned.append(rows_scanned(found))
+        scanned.append(rows_through(found, "FileScan"))
         return found
 
     monkeypatch.setattr(EventLog, "around", measuring)

@@ -115,6 +115,20 @@ def test_members_whose_hashes_coincide_still_get_different_keys(spark, frame, tm
     assert tuples(keys.add_to(frame("name string", [("c",), ("c",)]), "key")) == [("c", assigned["c"])] * 2
 
 
+@pytest.mark.parametrize("overwrite", [False, True])
+def test_stored_members_keep_their_keys_when_a_newcomer_has_the_same_hash(spark, frame, tmp_path, overwrite):
+    keys, batch = SurrogateKeys(["name"], hashed=F.length("name").cast("bigint")), Store(spark, str(tmp_path)).begin()
+
+    def merged(note: str, *names: str) -> dict[str, tuple]:
+        members = frame("name string, note string", [(name, note) for name in names])
+        keys.merge(batch, "members", members, "key", overwrite=overwrite)
+        return {name: (note, key) for name, note, key in tuples(batch.read("members"))}
+
+    before, after = merged("old", "b", "c"), merged("new", "a", "c")
+    assert after["b"] == before["b"] == ("old", 1) and after["c"] == ("new" if overwrite else "old", before["c"][1])
+    assert len({key for _, key in after.values()}) == 3
+
+
 def test_key_audit_finds_each_kind_of_problem(frame):
     fact = frame("id int, parent int", [(1, 10), (1, 11), (None, 12), (2, None), (3, 12)])
     assert sorted_tuples(key_violations(fact, "id", {"parent": frame("key int", [(10,), (11,), (11,)])})) == [

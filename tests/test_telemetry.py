@@ -1,10 +1,11 @@
 """Cases worked out by hand."""
 
+import json
 import math
 
 from roadledger.plans.telemetry import queries
 from roadledger.statements import statement
-from tests.support import assert_matches_sql, at, sorted_tuples
+from tests.support import assert_matches_sql, at, numbered, sorted_tuples
 
 NOON = at("2026-06-01 12:00")
 
@@ -90,3 +91,44 @@ def test_a_detour_is_the_legs_whose_two_ends_deviate(spark, source_of):
         gps_pings=drive(1, *stops) * 2,
     )
     assert sorted_tuples(queries.trip_detour_audit(spark, source)) == [(1, 5, 4, 2, 222, 111, 30, 15, 15)]
+
+
+def test_answers_to_deviation_calls(spark, source_of):
+    def call(event_id: int, **changes) -> tuple:
+        sent = {"vehicle_id": 1, "route_id": 1, "current_location": {"lat": 1, "lon": 0}} | changes
+        return event_id, NOON, NOON, "deviation", json.dumps(sent)
+
+    calls = [call(1), call(2, current_location={"lat": 0.04504, "lon": 0}), call(3, vehicle_id="1")]
+    calls += [call(4, vehicle_id=0), call(5, route_id="1"), call(6, current_location={"lat": 1}), call(7, route_id=9)]
+    source = source_of(app_events=calls * 2, routes_waypoints=[(1, [(0.0, 0.0)])])
+    found = queries.app_deviation_responses(spark, source).drop("driver_id", "route_id", "is_deviated")
+    assert sorted_tuples(found) == [
+        (1, 1, "ok", 111, True, 5),
+        (2, 1, "ok", 5, False, 5),
+        (3, None, "ok", 111, True, 5),
+        (4, 0, "invalid", None, False, None),
+        (5, 1, "error", None, False, None),
+        (6, 1, "error", None, False, None),
+        (7, 1, "not_found", None, False, None),
+    ]
+
+
+def test_the_status_store_is_held_to_its_horizon_and_the_first_difference_counts(spark, source_of):
+    same = "2026-03-23", "T", "delivered", NOON
+    columns = "delivery_id scheduled_datetime tracking_number delivery_status delivered_datetime"
+    deliveries = numbered(columns, *[same] * 4, ("2026-03-22 23:59:59", *same[1:]), ("2026-06-01", None, None, None))
+    stored = [(1, "t", "Delivered", None), (2, "t", "delivered", None), (3, "t", "delivered", NOON), (6,), (7,)]
+    found = queries.status_store_reconciliation(spark, source_of(deliveries=deliveries, deliveries_status=stored))
+    assert [row[:2] for row in sorted_tuples(found)] == [
+        (1, "status_differs"),
+        (2, "time_differs"),
+        (3, "tracking_differs"),
+        (4, "missing_in_store"),
+        (7, "unknown_delivery"),
+    ]
+
+
+def test_feed_health_counts_a_repeated_late_event_once_on_the_day_it_was_sent(spark, source_of):
+    pings = [(1, NOON, "2026-06-01 12:10"), *[(2, "2026-06-01 23:59", "2026-06-02 00:09:30")] * 3]
+    found = queries.event_feed_health(spark, source_of(gps_pings=pings, app_events=[(1, NOON, NOON)]))
+    assert sorted_tuples(found) == [("app_events", NOON.date(), 1, 0, 0, 0), ("gps_pings", NOON.date(), 2, 2, 1, 10.5)]

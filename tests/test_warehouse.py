@@ -11,7 +11,7 @@ from roadledger.plans.warehouse import calendars, changes, model, queries, refre
 from roadledger.sources.store import Store
 from roadledger.sources.tables import read_table, read_tables, write_table
 from roadledger.statements import statement
-from tests.support import add_file, assert_matches_sql, at, sorted_tuples, tuples
+from tests.support import add_file, assert_matches_sql, at, numbered, sorted_tuples, tuples
 
 
 @pytest.fixture
@@ -267,3 +267,35 @@ def test_published_names_follow_finished_loads_and_can_be_restored_from_their_sc
     for text in script.read_text().split(";\n")[:-1]:
         analyst.sql(text)
     assert seen_by_roles(analyst, "lasting.")[0] == expected
+
+
+def test_driver_categories_begin_exactly_at_their_shares(spark, source_of):
+    # Each driver has a quick and a slow trip, and five deliveries of which 3, 2, 1 and 5 are on the quick one.
+    spans = ((driver, "2026-06-01", f"2026-06-01 {end}") for driver in (1, 2, 3, 9) for end in ("01:00", "09:00"))
+    on_trips = [2 * place + 1 + (stop >= quick) for place, quick in enumerate((3, 2, 1, 5)) for stop in range(5)]
+    people = (" Ana", "Paz", "2026-06-01"), (None, "Paz", "2026-06-02"), (None, None, "2026-07-02"), ("Bo", None, None)
+    source = source_of(
+        drivers=numbered("driver_id first_name last_name hire_date", *people),
+        trips=numbered("trip_id driver_id departure_datetime arrival_datetime", *spans),
+        deliveries=numbered("delivery_id trip_id package_weight_kg", *((trip, 1) for trip in on_trips)),
+    )
+    shown = "driver_id", "full_name", "experience_months", "on_time_share", "performance_category"
+    assert sorted_tuples(queries.dim_driver_build(spark, source).select(*shown)) == [
+        (1, " Ana Paz", 1, 0.6, "Alto"),
+        (2, "Paz", 0, 0.4, "Medio"),
+        (3, "", -1, 0.2, "Bajo"),
+        (4, "Bo", None, None, None),
+    ]
+
+
+def test_route_classes_begin_exactly_at_their_limits(spark, source_of):
+    routes = ("A", "A", 299.99, 0), ("A", "a", 300, 4.62), (None, None, 650, 10), ("A", "B", 700, 0), ("A", "B", None, 1)
+    columns = "route_id origin_city destination_city distance_km estimated_duration_hours"
+    found = queries.dim_route_build(spark, source_of(routes=numbered(columns, *routes)))
+    assert [row[-2:] for row in sorted_tuples(found)] == [
+        ("Fácil", "Urbana"),
+        ("Medio", "Rural"),
+        ("Medio", "Interurbana"),
+        ("Difícil", None),
+        (None, None),
+    ]
