@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from roadledger.llm.arrays import bounds_of, run_starts
+from roadledger.llm.shipping import ship_library
 
 # Working arrays take some twenty times the text they describe. At this size they stay in the processor's cache.
 SLICE_BYTES = 1 << 19
@@ -23,6 +24,7 @@ def map_batches(
     rows: DataFrame, work: Callable[..., Iterator[Columns]], schema: str | StructType, *arguments
 ) -> DataFrame:
     """Call ``work(batches, *arguments)`` once per partition. It yields the columns of ``schema``, in order."""
+    ship_library(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
     def run(batches: Batches) -> Batches:
