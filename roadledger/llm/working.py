@@ -2,9 +2,11 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadledger.sources import files
 from roadledger.sources.folders import read_folders, write_folder
 from roadledger.sources.scratch import materialize, scratch_path, scratch_scope
 
@@ -30,7 +32,20 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
 
 def stored_alone(spark: SparkSession, label: str, compute: Callable[[], DataFrame]) -> DataFrame:
     """Store the result of ``compute`` and drop the working tables that it made on the way."""
-    path = scratch_path(spark, label)
+    return _write_result(spark, scratch_path(spark, label), compute)
+
+
+def written_once(spark: SparkSession, path: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The table at ``path``, computed first unless an earlier run left it. It appears there only when it is whole."""
+    if not files.exists(spark, path):
+        _write_result(spark, draft := f"{path}.{uuid4().hex}.draft", compute)
+        system, location = files.locate(spark, path)
+        if not system.rename(files.locate(spark, draft)[1], location):
+            raise OSError(f"{draft} could not be renamed to {path}")
+    return spark.read.parquet(path)
+
+
+def _write_result(spark: SparkSession, path: str, compute: Callable[[], DataFrame]) -> DataFrame:
     with scratch_scope(spark):
         rows = compute()
         with _releasing_shuffles(spark):

@@ -45,6 +45,18 @@ def test_run_packs_what_the_stages_kept(spark, planted):
     assert sorted_tuples(packed.select("doc_id")) == [(number,) for number in (*range(60), 102, 104)]
 
 
+def test_a_stopped_job_goes_on_after_its_finished_stages(spark, planted, tmp_path, monkeypatch):
+    def stop(*_):
+        raise ConnectionError("stopped on purpose")
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(corpus_pipeline, "drop_near_duplicates", stop)
+        corpus_pipeline.write_training_set(spark, planted, str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "drop_toxic", stop)
+    sequences = corpus_pipeline.write_training_set(spark, planted, str(tmp_path))
+    assert sorted_tuples(sequences.selectExpr("explode(pieces.doc_id)")) == [(n,) for n in (*range(60), 102, 104)]
+
+
 @pytest.mark.parametrize("rows", [odd_documents(), []], ids=["odd", "empty"])
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_each_stage_accepts_odd_tables(spark, planted, documents_of, name, rows):
