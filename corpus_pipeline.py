@@ -6,6 +6,7 @@ executor repeats part of one stage only. All stages but the last return the colu
 nulls in any column, repeated rows, other columns of any name and empty tables; a null text counts as empty.
 """
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +14,14 @@ from pyspark.sql import functions as F
 
 from roadledger.llm.corpus import read_corpus_table
 from roadledger.llm.exact_copies import drop_exact_copies
-from roadledger.llm.queries import sequence_layout, toxicity_model
+from roadledger.llm.packing import cut_pieces, training_sequences
+from roadledger.llm.queries import TRAINING_TOKENIZER, sequence_layout, toxicity_model
 from roadledger.llm.repeats import remove_repeats
 from roadledger.llm.similar.join import drop_near_duplicates
 from roadledger.llm.toxicity import drop_toxic
-from roadledger.llm.working import stored_alone
+from roadledger.llm.vocabularies import Vocabulary, tokenizer_file
+from roadledger.llm.working import stored_alone, written_once
+from roadledger.session import build_session
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,7 +48,8 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     cut = remove_repeats(docs.select("doc_id", "text", rest.alias("rest")))
     row = F.col("rest").withField("text", F.when(F.col("rest.text").isNotNull(), F.col("text")))
     if "n_chars" in docs.columns:
-        row = row.withField("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("rest.n_chars")))
+        recounted = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("rest.n_chars"))
+        row = row.withField("n_chars", recounted)
     return cut.where("n_removed = 0 OR n_removed < n_words").select(row.alias("row")).select("row.*")
 
 
@@ -72,3 +77,23 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return docs
 
     return stored_alone(spark, "training-set", apply_stages)
+
+
+def write_training_set(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Keep each filtering stage's documents under ``output``, and the packed token ids in ``<output>/sequences``.
+
+    Started again after a stop, it goes on with the first stage that had not finished.
+    """
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    for name, stage in STAGES[:-1]:
+        docs = written_once(spark, f"{output}/{name}", partial(stage, spark, docs, sf_dir))
+    pieces = cut_pieces(docs, Vocabulary.read(spark, tokenizer_file(TRAINING_TOKENIZER)))
+    return written_once(spark, f"{output}/sequences", partial(training_sequences, pieces))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder to write to")
+    options = parser.parse_args()
+    print(write_training_set(build_session(), options.tables, options.output).count(), "sequences")
