@@ -2,6 +2,6 @@
 
 Events arrive at least once and may be days late, and none may be lost. A watermark would drop late events and
 state without one would grow for ever, so the jobs keep what they need to remember in their output store and
-look back only at the period a micro-batch touches. Each micro-batch is one batch of that store, and applying
+look back only at what a micro-batch touches. Each micro-batch is one batch of that store, and applying
 it twice changes nothing. ``live`` has a watermarked variant for when speed matters more than late events.
 """
