@@ -108,9 +108,9 @@ def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity score and verdict, and whether its label was held out of the training."""
-    score = toxicity_model(spark, folder).score(F.col("text"))
-    scored = _texts(spark, folder).select("doc_id", _is_held_out().alias("held_out"), score.alias("score"))
-    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    scored = toxicity.score_documents(_texts(spark, folder), toxicity_model(spark, folder))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted)
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.llm.arrays import among, find, run_starts
@@ -54,16 +54,9 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
 
-    def score(self, text: Column) -> Column:
-        """How likely the text is toxic, from 0 to 1. A null or empty text has no features."""
-
-        @F.arrow_udf("double")
-        def toxicity(texts: pa.Array) -> pa.Array:
-            slices = text_slices([pa.record_batch({"text": texts})])
-            logits = [_design(utf8(some["text"]), self.features).times(self.weights) for some in slices]
-            return pa.array(sigmoid(self.bias + np.concatenate(logits)))
-
-        return toxicity(text.cast("string"))
+    def scores(self, texts: pa.Array) -> np.ndarray:
+        """How likely each text is toxic, from 0 to 1. A null or empty text has no features."""
+        return sigmoid(self.bias + _design(utf8(texts), self.features).times(self.weights))
 
     def to_json(self) -> str:
         return json.dumps({"features": self.features.tolist(), "weights": self.weights.tolist(), "bias": self.bias})
@@ -74,9 +67,25 @@ class ToxicityModel:
         return cls(np.array(saved["features"], np.int64), np.array(saved["weights"], float), saved["bias"])
 
 
+def score_documents(documents: DataFrame, model: ToxicityModel) -> DataFrame:
+    """One row per input row, whatever its id: ``doc_id`` and the ``score`` of its text."""
+    return map_batches(texts_of(documents).drop("version"), _score_texts, "doc_id long, score double", model)
+
+
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows that score below ``threshold``, unchanged. Each row is judged by its text alone."""
-    return documents.where(model.score(F.col("text")) < threshold)
+    rows = texts_of(documents, whole_rows=True).select("row")
+    return map_batches(rows, _keep_clean, rows.schema, model, threshold).select("row.*")
+
+
+def _score_texts(batches: Batches, model: ToxicityModel) -> Iterator[Columns]:
+    for batch in text_slices(batches):
+        yield batch["doc_id"], model.scores(batch["text"])
+
+
+def _keep_clean(batches: Batches, model: ToxicityModel, threshold: float) -> Iterator[Columns]:
+    for batch in text_slices(batch.append_column("text", batch["row"].field("text")) for batch in batches):
+        yield [batch["row"].filter(model.scores(batch["text"]) < threshold)]
 
 
 def train_toxicity(documents: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:

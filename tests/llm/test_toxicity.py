@@ -4,12 +4,11 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from roadledger.llm import queries, toxicity
 from roadledger.llm.corpus import read_corpus_table
 from roadledger.llm.identities import IdentitySwapper
-from roadledger.llm.toxicity import ToxicityModel, Training, drop_toxic, train_toxicity
+from roadledger.llm.toxicity import ToxicityModel, Training, drop_toxic, score_documents, train_toxicity
 from tests.llm.corpora import SCHEMAS, odd_documents, prose, with_clashing_columns, write_corpus
 from tests.support import sorted_tuples, tuples
 
@@ -44,8 +43,7 @@ def model(train):
 @pytest.fixture(scope="module")
 def scores(documents_of):
     def of(model: ToxicityModel, *texts: str) -> list[float]:
-        scored = documents_of(list(enumerate(texts))).select("doc_id", model.score(F.col("text")))
-        return [score for _, score in sorted_tuples(scored)]
+        return [score for _, score in sorted_tuples(score_documents(documents_of(list(enumerate(texts))), model))]
 
     return of
 
