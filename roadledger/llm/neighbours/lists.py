@@ -22,8 +22,10 @@ from roadledger.llm.neighbours.centroids import CentroidGraph, balanced_centroid
 from roadledger.llm.working import stored
 from roadledger.sources.tables import small_table
 
-# Vectors, and queries, that one task compares at a time. Longer lists are cut; no result depends on it.
-BLOCK_ROWS = 2048
+# Vectors and queries that a task compares at a time. Neighbouring lists are searched together up to that size, and
+# longer ones are cut. No result depends on it.
+BLOCK_ROWS = 4096
+BLOCK_QUERIES = 512
 
 _FOUND = "query_id long, vec_id long, score double"
 
@@ -78,19 +80,21 @@ class PostingIndex:
         """
         selection = (self.settings.beam_width, ratio, self.owned, k + 1)
         probes = stored(_with_lists(self._comparable(queries), self.graph, CentroidGraph.select, *selection), "probes")
-        shards = enumerate(np.ceil(self.posted / BLOCK_ROWS).astype(int).tolist())
+        together = max(int(BLOCK_ROWS / max(self.posted.mean(), 1)), 1)
+        shards = -(-np.add.reduceat(self.posted, range(0, len(self.posted), together)) // BLOCK_ROWS)
+        asking, listed = _by_shelf(probes, together), _by_shelf(self.postings, together)
         grid = (
-            probes.select(F.explode("lists").alias("list"))
-            .groupBy("list")
-            .agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
-            .join(small_table(queries.sparkSession, shards, "list int, shards long").where("shards > 0"), "list")
+            asking.groupBy("shelf")
+            .agg(F.ceil(F.count("*") / BLOCK_QUERIES).alias("blocks"))
+            .join(small_table(queries.sparkSession, enumerate(shards.tolist()), "shelf long, shards long"), "shelf")
+            .where("shards > 0")
         )
 
-        def search_block(asking: pa.Table, listed: pa.Table) -> pa.Table:
-            return _nearest_in_block(asking, listed, k)
+        def search_block(some_asking: pa.Table, some_listed: pa.Table) -> pa.Table:
+            return _nearest_in_block(some_asking, some_listed, k)
 
-        asking, listed = _by_cell(probes, grid, "block", "shard"), _by_cell(self.postings, grid, "shard", "block")
-        return _best(asking.cogroup(listed).applyInArrow(search_block, _FOUND), k)
+        cells = _by_cell(asking, grid, "block", "shard").cogroup(_by_cell(listed, grid, "shard", "block"))
+        return _best(cells.applyInArrow(search_block, _FOUND), k)
 
     def exact_sample(self, queries: DataFrame, k: int = 10, sampled_queries: int = 200) -> DataFrame:
         """What ``search`` should return for a sample of the queries, by comparing them with every vector."""
@@ -178,17 +182,22 @@ def _blocks(batches: Batches, rows: int) -> Batches:
     return (batch[start : start + rows] for batch in batches for start in range(0, len(batch), rows))
 
 
+def _by_shelf(rows: DataFrame, together: int) -> DataFrame:
+    """Each row once per ``shelf``, a run of neighbouring lists, with those of its ``lists`` that lie there."""
+    shelves = F.array_distinct(F.transform("lists", lambda number: F.floor(number / together)))
+    own = F.filter("lists", lambda number: F.floor(number / together) == F.col("shelf"))
+    return rows.withColumn("shelf", F.explode(shelves)).withColumn("lists", own)
+
+
 def _by_cell(rows: DataFrame, grid: DataFrame, own: str, other: str) -> GroupedData:
-    """Send each row, for each of its lists, to one part of its own side and all parts of the other."""
-    # One row per list, and the settings bound the number of lists.
-    entries = rows.withColumn("list", F.explode("lists")).join(F.broadcast(grid), "list")
+    """Send each row to one part of its own side of its shelf, and to all parts of the other."""
+    # One row per shelf, and the settings bound the number of lists.
+    entries = rows.join(F.broadcast(grid), "shelf")
     return entries.select(
-        "vec_id",
-        "embedding",
-        "list",
+        *rows.columns,
         F.pmod(F.xxhash64("vec_id", "embedding"), F.col(f"{own}s")).alias(own),
         F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other),
-    ).groupBy("list", "shard", "block")
+    ).groupBy("shelf", "shard", "block")
 
 
 def _scan_all(batches: Batches, asking: Broadcast, k: int) -> Iterator[Columns]:
@@ -204,15 +213,31 @@ def _nearest_in_block(asking: pa.Table, listed: pa.Table | pa.RecordBatch, k: in
         # So many rows hold k items besides the query's own.
         enough = min(k + len(ids) - len(np.unique(ids)), len(ids) - 1)
         longest = (vectors**2).sum(axis=1).max()
-        for query_id, point, rough in zip(asking["vec_id"].to_numpy(), points, squared_distances(points, vectors)):
+        distances = np.full((len(points), len(vectors)), np.inf)
+        for opening, posted in _meetings(asking, listed):
+            distances[np.ix_(opening, posted)] = squared_distances(points[opening], vectors[posted])
+        for query_id, point, rough in zip(asking["vec_id"].to_numpy(), points, distances):
             limit = np.partition(rough, enough)[enough] + 1e-10 * (longest + point @ point)
-            near = np.flatnonzero((rough <= limit) & (ids != query_id))
+            near = np.flatnonzero((rough < limit) & (ids != query_id))
             scores = np.sqrt(((vectors[near] - point) ** 2).sum(axis=1))
             best = np.lexsort((ids[near], scores))[: enough + 1]
             found.append((np.full(len(best), query_id), ids[near[best]], scores[best]))
     return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
 
 
+def _meetings(asking: pa.Table, listed: pa.Table | pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per list, the queries that open it and the vectors posted to it. Without lists, all meet all."""
+    if "lists" not in asking.column_names:
+        yield np.arange(len(asking)), np.arange(len(listed))
+        return
+    (opened, query), (posted, vector) = (
+        (pc.list_flatten(side["lists"]).to_numpy(), pc.list_parent_indices(side["lists"]).to_numpy())
+        for side in (asking, listed)
+    )
+    for number in np.intersect1d(opened, posted):
+        yield query[opened == number], vector[posted == number]
+
+
 def _best(found: DataFrame, k: int) -> DataFrame:
     nearest = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))

@@ -56,7 +56,8 @@ def test_the_tuned_ratio_holds_for_queries_outside_its_sample(embeddings_of, sha
 
 
 def test_a_vector_that_a_third_of_the_rows_share_is_searched_in_blocks(embeddings_of, monkeypatch):
-    monkeypatch.setattr(lists, "BLOCK_ROWS", 16)
+    monkeypatch.setattr(lists, "BLOCK_ROWS", 128)
+    monkeypatch.setattr(lists, "BLOCK_QUERIES", 16)
     vectors = clustered(900)
     vectors[::3] = vectors[0]
     rows = embeddings_of(vectors)
