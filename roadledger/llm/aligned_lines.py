@@ -42,10 +42,11 @@ def remove_aligned_blocks(
         return blocks.select(*ROW_KEY, line).groupBy(ROW_KEY).agg(F.collect_set("line").alias("removed"))
 
     removals = stored_alone(documents.sparkSession, "removed-lines", removed_lines)
-    joined = editable(documents).join(removals, ROW_KEY, "left").withColumn("lines", F.split("text", "\n"))
+    # Line numbers compress so well that their size on disk is no bound for a broadcast.
+    joined = editable(documents).join(removals.hint("merge"), ROW_KEY, "left")
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
     shortened = F.array_join(F.transform(kept, lambda number: F.col("lines")[number]), "\n")
-    edited = joined.select(
+    edited = joined.withColumn("lines", F.split("text", "\n")).select(
         "row",
         F.coalesce(shortened, "text").alias("text"),
         F.size("lines").cast("long").alias("n_lines"),
@@ -63,7 +64,8 @@ def aligned_blocks(
     smaller id: rows that share an id are not aligned with each other, and a row without an id takes no part.
     """
     identified = texts_of(documents).where("doc_id IS NOT NULL")
-    outlines = identified.select(*ROW_KEY, F.transform(F.split("text", "\n"), _fingerprint).alias("lines"))
+    bare_lines = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(" \t\r")))
+    outlines = identified.select(*ROW_KEY, F.transform(bare_lines, _fingerprint).alias("lines"))
     outlines = stored(outlines.dropDuplicates(ROW_KEY), "line-outlines")
     earlier = outlines.toDF("earlier_id", "earlier_version", "earlier_lines")
     pairs = spread_join(_overlapping_pairs(outlines, rare_up_to), outlines, ROW_KEY)
@@ -73,20 +75,21 @@ def aligned_blocks(
 
 
 def _fingerprint(line: Column) -> Column:
-    bare = F.btrim(line, F.lit(" \t\r"))
-    return F.struct(F.xxhash64(bare).alias("hash"), F.hash(bare).alias("check"), F.length(bare).alias("chars"))
+    return F.struct(F.xxhash64(line).alias("hash"), F.hash(line).alias("check"), F.length(line).alias("chars"))
 
 
 def _overlapping_pairs(outlines: DataFrame, rare_up_to: int) -> DataFrame:
-    lines = outlines.select(*ROW_KEY, F.inline("lines")).where("chars > 0")
-    in_texts = lines.groupBy("hash", "version").agg(F.min("doc_id").alias("doc_id"))
-    holders = in_texts.groupBy("hash").agg(F.count("*").alias("texts"), F.min(F.struct(ROW_KEY)).alias("earliest"))
-
-    by_rarity = Window.partitionBy(ROW_KEY).orderBy("texts")
-    rarer = F.sum("chars").over(by_rarity.rangeBetween(Window.unboundedPreceding, -1))
-    whole = F.sum("chars").over(by_rarity.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    is_rare = (F.col("texts") <= rare_up_to) | (2 * F.coalesce(rarer, F.lit(0)) < whole)
-    rare = spread_join(lines, holders, "hash").withColumn("is_rare", is_rare).where("is_rare")
+    whole = F.aggregate("lines.chars", F.lit(0).cast("long"), lambda total, chars: total + chars)
+    lines = outlines.withColumn("whole", whole).select(*ROW_KEY, "whole", F.inline("lines")).where("chars > 0")
+    in_texts = lines.groupBy("hash", "version").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("uses"))
+    holders = in_texts.groupBy("hash").agg(
+        F.count("*").alias("texts"), F.min(F.struct(ROW_KEY)).alias("earliest"), F.sum("uses").alias("uses")
+    )
+
+    # The characters of the document's lines that are at least as common as this one.
+    as_common = F.sum("chars").over(Window.partitionBy(ROW_KEY).orderBy(F.desc("texts")))
+    is_rare = (F.col("texts") <= max(rare_up_to, 1)) | (2 * as_common > F.col("whole"))
+    rare = spread_join(lines, holders.where("uses > 1"), "hash").withColumn("is_rare", is_rare).where("is_rare")
     later = rare.where("earliest.doc_id < doc_id")
     return later.selectExpr(*ROW_KEY, "earliest.doc_id AS earlier_id", "earliest.version AS earlier_version").distinct()
 
