@@ -6,6 +6,7 @@ them, mostly single words, recur so often that nearly all are answered from a ca
 """
 
 from collections.abc import Callable
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +22,11 @@ Encode = Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]
 # Token ids as they are stored.
 TOKEN_ID = np.dtype("<u4")
 
-# The more text is encoded together, the smaller the share of its fragments that are distinct.
-ENCODED_BYTES = 1 << 21
+# The more text is encoded together, the less it matters that the cache is hashed anew each time.
+ENCODED_BYTES = 1 << 22
 
-# Bounds of each of a cache's two generations. They affect speed only.
-CACHED_FRAGMENTS = 250_000
-LONGEST_CACHED = 48
+# The most that a cache holds before it drops its less used half. This affects speed only.
+CACHED_BYTES = 20 << 20
 
 # First bytes of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
@@ -35,37 +35,59 @@ _ASCII_LETTER = bytes(value < 128 and chr(value).isalpha() for value in range(25
 
 
 class FragmentCache:
-    """Wraps an encoder that splits by ``SPLIT_PATTERN``, and asks it only for fragments not seen lately."""
+    """Wraps an encoder that splits by ``SPLIT_PATTERN``, and asks it only for fragments that it does not know."""
 
     def __init__(self, encode: Encode):
         self._encode = encode
-        self._recent: dict[bytes, bytes] = {}
-        self._older: dict[bytes, bytes] = {}
+        self._fragments = self._packed_ids = pa.array([], pa.large_binary())
+        self._uses = np.zeros(0, np.int64)
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The same result as the wrapped encoder's."""
         text_bounds = bounds_of([len(text) for text in texts])
         data = b"".join(texts)
         borders = _borders(data, text_bounds)
-        fragments = binary_column(data, borders).dictionary_encode()
-        known = self._packed_ids(fragments.dictionary.to_numpy(zero_copy_only=False).tolist())
-        _, offsets, ids = pa.array(known, pa.large_binary()).take(fragments.indices).buffers()
+        entries = self._look_up(binary_column(data, borders))
+        _, offsets, ids = self._packed_ids.take(entries).buffers()
+        self._forget_unused()
         bounds = np.frombuffer(offsets, np.int64)[np.searchsorted(borders, text_bounds)] // TOKEN_ID.itemsize
         return np.frombuffer(ids, TOKEN_ID, bounds[-1]), bounds
 
-    def _packed_ids(self, fragments: list[bytes]) -> list[bytes]:
-        packed = list(map(self._recent.get, fragments))
-        missed = [place for place, ids in enumerate(packed) if ids is None]
-        for place in missed:
-            packed[place] = self._older.pop(fragments[place], None)
-        new = [place for place in missed if packed[place] is None]
-        encoded = packed_column(*self._encode([fragments[place] for place in new]))
-        for place, ids in zip(new, encoded.to_numpy(zero_copy_only=False)):
-            packed[place] = ids
-        if len(self._recent) + len(missed) > CACHED_FRAGMENTS:
-            self._older, self._recent = self._recent, {}
-        self._recent.update({fragments[i]: packed[i] for i in missed if len(fragments[i]) <= LONGEST_CACHED})
-        return packed
+    def _look_up(self, fragments: pa.Array) -> np.ndarray:
+        """The entry of each fragment. Entries are numbered by first appearance, so the known ones keep theirs."""
+        known = len(self._fragments)
+        numbered = pa.concat_arrays([self._fragments, fragments]).dictionary_encode()
+        entries = numbered.indices.to_numpy()[known:]
+        new_ids = packed_column(*self._encode(numbered.dictionary[known:].to_numpy(zero_copy_only=False).tolist()))
+        uses = np.bincount(entries, minlength=len(numbered.dictionary))
+        uses[:known] += self._uses
+        self._fragments, self._packed_ids = numbered.dictionary, pa.concat_arrays([self._packed_ids, new_ids])
+        self._uses = uses
+        return entries
+
+    def _forget_unused(self) -> None:
+        while self._fragments.nbytes + self._packed_ids.nbytes > CACHED_BYTES:
+            kept = np.argsort(-self._uses)[: len(self._uses) // 2]
+            self._fragments, self._packed_ids = self._fragments.take(kept), self._packed_ids.take(kept)
+            # Old uses fade, so that the cache follows a corpus whose language changes.
+            self._uses = self._uses[kept] - self._uses[kept] // 4
+
+
+def run_together(encode: Encode, token_bytes: np.ndarray) -> Encode:
+    """Wrap an encoder that splits by ``SPLIT_PATTERN`` and has a high cost per text, given its tokens' lengths.
+
+    A fragment that surely begins a new match is passed on as part of the one before it.
+    """
+
+    def encode_runs(fragments: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        if not _is_utf8(b" ".join(fragments)):
+            return encode(fragments)
+        data, bounds = b"".join(fragments), bounds_of(list(map(len, fragments)))
+        cuts = np.union1d(0, bounds[~_spaces_before_words(data)[bounds]]).tolist()
+        ids, _ = encode([data[start:stop] for start, stop in pairwise(cuts)])
+        return ids, np.searchsorted(bounds_of(token_bytes[ids]), bounds)
+
+    return encode_runs
 
 
 def packed_column(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -73,12 +95,21 @@ def packed_column(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return binary_column(ids.astype(TOKEN_ID, copy=False), bounds * TOKEN_ID.itemsize)
 
 
+def _is_utf8(data: bytes) -> bool:
+    return data.decode(errors="ignore").encode() == data
+
+
+def _spaces_before_words(data: bytes) -> np.ndarray:
+    """For each place, the end included, whether a space stands there that no white space follows."""
+    found = np.zeros(len(data) + 1, bool)
+    no_space = np.frombuffer(data.translate(_SURELY_NO_SPACE), bool)
+    found[:-2] = (np.frombuffer(data, np.uint8)[:-1] == ord(" ")) & no_space[1:]
+    return found
+
+
 def _borders(data: bytes, text_bounds: np.ndarray) -> np.ndarray:
-    """Places before a space that no white space follows, and after a letter that another kind of sign follows."""
-    values = np.frombuffer(data, np.uint8)
-    no_space, letter = (np.frombuffer(data.translate(table), bool) for table in (_SURELY_NO_SPACE, _ASCII_LETTER))
-    is_border = np.zeros(len(data) + 1, bool)
-    is_border[1:-1] = letter[:-1] & ~letter[1:] & (values[1:] < 128)
-    is_border[:-2] |= (values[:-1] == ord(" ")) & no_space[1:]
+    """Those places, the ends of the texts, and the places after an ASCII letter that another ASCII sign follows."""
+    is_border, letter = _spaces_before_words(data), np.frombuffer(data.translate(_ASCII_LETTER), bool)
+    is_border[1:-1] |= letter[:-1] & ~letter[1:] & (np.frombuffer(data, np.uint8)[1:] < 128)
     is_border[text_bounds] = True
     return np.flatnonzero(is_border)

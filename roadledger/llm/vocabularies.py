@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from roadledger.llm.arrays import bounds_of
-from roadledger.llm.fragments import TOKEN_ID, Encode, FragmentCache
+from roadledger.llm.fragments import TOKEN_ID, Encode, FragmentCache, run_together
 
 _TEXTS_PER_CALL = 1024
 
@@ -59,7 +59,11 @@ def json_encoder(content: bytes) -> Encode:
             ids += [encoding.ids for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
         return np.fromiter(chain.from_iterable(ids), TOKEN_ID), bounds_of([len(each) for each in ids])
 
-    return FragmentCache(encode).encode if _only_splits_by_pattern(tokenizer) else encode
+    if not _only_splits_by_pattern(tokenizer):
+        return encode
+    # A byte-level token is spelled with one character per byte.
+    token_bytes = np.array([len(tokenizer.id_to_token(number) or "") for number in range(tokenizer.get_vocab_size())])
+    return FragmentCache(run_together(encode, token_bytes)).encode
 
 
 def _only_splits_by_pattern(tokenizer: Tokenizer) -> bool:

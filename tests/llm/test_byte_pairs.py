@@ -88,7 +88,7 @@ def test_of_equal_pairs_the_leftmost_merges():
 
 
 def test_a_cache_that_overflows_changes_nothing(merger, library, monkeypatch):
-    monkeypatch.setattr("roadledger.llm.fragments.CACHED_FRAGMENTS", 3)
+    monkeypatch.setattr("roadledger.llm.fragments.CACHED_BYTES", 80)
     cache = FragmentCache(merger.encode)
     for text in ["one two three", "three four five one", "two two six", "one"]:
         assert ids_of(cache.encode, [text]) == [library.encode_ordinary(text)]
