@@ -30,7 +30,7 @@ def count_tokens(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     No special tokens are added, so a null or empty text has 0.
     """
-    rows = documents.select(F.col("doc_id").cast("long"), *(F.col(c).cast("string") for c in ("source", "lang", "text")))
+    rows = documents.selectExpr("bigint(doc_id)", "string(source)", "string(lang)", "string(text)")
     counts = map_batches(rows, _count_tokens, "doc_id long, source string, lang string, n_tokens long", vocabulary)
     return counts.withColumn("tokenizer_version", F.lit(vocabulary.version))
 
@@ -73,12 +73,13 @@ class TokenLedger:
         standing = batch.read("entries")
         affected = standing.limit(0)
         if deleted is not None:
-            affected = _matching(standing, deleted, ["doc_id"], "left_semi")
+            affected = _matching(_in_range_of(standing, deleted), deleted, ["doc_id"], "left_semi")
             standing = _matching(standing, deleted, ["doc_id"], "left_anti")
         if counts is not None:
             inserts = counts.selectExpr("doc_id", *GROUP, "1 AS n_documents", "zeroifnull(n_tokens) AS n_tokens")
             inserts = batch.read("entries", [batch.append("entries", inserts)])
-            affected = affected.union(_matching(standing, inserts, ["doc_id", "tokenizer_version"], "left_semi"))
+            revised = _matching(_in_range_of(standing, inserts), inserts, ["doc_id", "tokenizer_version"], "left_semi")
+            affected = affected.union(revised)
         reversals = _net(affected, ["doc_id", *GROUP]).withColumns({c: -F.col(c) for c in ("n_documents", "n_tokens")})
         batch.append("entries", reversals)
 
@@ -108,6 +109,12 @@ def _net(entries: DataFrame, keys: list[str]) -> DataFrame:
     return entries.groupBy(keys).agg(*_sums()).where("n_documents != 0")
 
 
+def _in_range_of(entries: DataFrame, changes: DataFrame) -> DataFrame:
+    """Ids mostly grow with time, so the range of a batch's ids skips the files of most earlier batches."""
+    lowest, highest = changes.agg(F.min("doc_id"), F.max("doc_id")).first()
+    return entries.where(F.col("doc_id").between(lowest, highest) | F.isnull("doc_id"))
+
+
 def _matching(entries: DataFrame, changes: DataFrame, keys: list[str], how: str) -> DataFrame:
     changed = changes.select(keys).distinct().toDF(*(f"changed_{key}" for key in keys))
     return entries.join(changed, [F.col(key).eqNullSafe(F.col(f"changed_{key}")) for key in keys], how)
