@@ -89,10 +89,11 @@ class CentroidGraph:
         count, width = len(self.centroids), min(width, len(self.centroids))
         # The search starts from the best of a few centroids from all over the clustering tree.
         entries = np.arange(0, count, max(count // max(width, 2 * math.isqrt(count)), 1))
-        beam = entries[squared_distances(points, self.centroids[entries]).argsort(axis=1, kind="stable")[:, :width]]
-        seen = np.zeros((len(points), count), bool)
+        distance = np.sqrt(squared_distances(points, self.centroids[entries]))
+        kept = distance.argsort(axis=1, kind="stable")[:, :width]
+        beam, distance = entries[kept], np.take_along_axis(distance, kept, axis=1)
+        seen, is_open = np.zeros((len(points), count), bool), np.full(beam.shape, len(entries) < count)
         seen[:, entries] = True
-        distance, is_open = _distances(points, self.centroids[beam]), np.ones(beam.shape, bool)
         while len(active := np.flatnonzero(is_open.any(axis=1))):
             best = np.where(is_open[active], distance[active], np.inf).argmin(axis=1)
             is_open[active, best] = False

@@ -1,10 +1,10 @@
-"""Packing tokenized documents into few sequences of fixed capacity, by best fit in bulk-synchronous rounds.
+"""Packing tokenized documents into few sequences of fixed capacity, by bulk-synchronous best fit.
 
-A round range-sorts the waiting pieces and the gaps of open sequences together, largest first. Sweeping that order
+A superstep range-sorts the waiting pieces and the gaps of open sequences together, largest first. Sweeping that order
 with a stack of gaps would give each piece its successor: the tightest gap that holds it and that no piece of
 better rank has taken. The stack's depth is a running sum, so the sweep runs in all ranges at once, and a piece's gap
 is the row before it at the same depth. The longest pieces that found none open new sequences, the gaps are updated,
-and the other pieces wait for the next round. About six rounds suffice at any size.
+and the other pieces wait for the next superstep. Six or seven are usual at any size.
 
 Pieces and gaps stay on the cluster. Only their number per size is collected, at most twice ``capacity`` rows.
 """
@@ -30,9 +30,9 @@ from roadledger.operators.ordered import running_sum, scan
 
 CAPACITY = 2048
 
-# Of the sequences that are surely still needed, the share that each of the first rounds opens; later ones open all.
-# Holding back leaves short pieces to fill the gaps that the long ones make.
-OPENED_SHARES = (0.4, 0.6)
+# Of the sequences that are surely still needed, the share that each of the first supersteps opens; later ones open
+# all. Holding back leaves short pieces to fill the gaps that the long ones make.
+OPENED_SHARES = (0.3, 0.5, 0.7)
 
 
 def cut_pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
@@ -68,12 +68,12 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     def place_all() -> DataFrame:
         unplaced = {name: F.lit(None).cast("long") for name in ("sequence_id", "offset", "gap")}
         rows = pieces.select(F.struct("*").alias("row"), F.col("length").cast("long")).withColumns(unplaced)
-        rounds, opened = [stored(rows, "pieces")], 0
+        states, opened = [stored(rows, "pieces")], 0
         shares = chain(OPENED_SHARES, repeat(1.0))
-        while census := _Census.take(rounds[-1], capacity):
+        while census := _Census.take(states[-1], capacity):
             new_sequence, opened = _openings(census, next(shares), opened)
-            rounds.append(stored(_place(rounds[-1], census, new_sequence), "packing-round"))
-        placed = reduce(DataFrame.unionByName, rounds).where("row IS NOT NULL AND sequence_id IS NOT NULL")
+            states.append(stored(_place(states[-1], census, new_sequence), "superstep"))
+        placed = reduce(DataFrame.unionByName, states).where("row IS NOT NULL AND sequence_id IS NOT NULL")
         return placed.select("row", "sequence_id", "offset")
 
     return unpack_row(stored_alone(pieces.sparkSession, "layout", place_all), "sequence_id", "offset")
@@ -114,7 +114,7 @@ class _Census:
         return cls(capacity, waiting, gaps, lengths[0], lengths[-1]) if lengths else None
 
     def unmatched(self) -> np.ndarray:
-        """For each size, how many pieces of at least that length will find no gap in this round."""
+        """For each size, how many pieces of at least that length will find no gap in this superstep."""
         offers = self.gaps.copy()
         for size in range(self.capacity - self.longest, self.longest - 1, -1):
             offers[size] += offers[size + self.longest]
@@ -147,7 +147,7 @@ def _openings(census: _Census, share: float, opened: int) -> tuple[Column, int]:
 
 
 def _place(state: DataFrame, census: _Census, new_sequence: Column) -> DataFrame:
-    """One round. A sequence's earlier content is one row without a ``row``; its last row states its ``gap``."""
+    """One superstep. A sequence's earlier content is one row without a ``row``; its last row states its ``gap``."""
     waiting = state.where("sequence_id IS NULL")
     gaps = state.where(F.col("gap") >= census.shortest)
     matched = _sweep(waiting, gaps, census.longest).withColumn("sequence_id", F.coalesce("successor", new_sequence))
@@ -173,7 +173,8 @@ def _sweep(waiting: DataFrame, gaps: DataFrame, longest: int) -> DataFrame:
     offers = gaps.select("sequence_id", F.explode(sizes).alias("length"), F.lit(0).alias("is_piece"))
     both = waiting.select("row", "length", F.lit(1).alias("is_piece")).unionByName(offers, allowMissingColumns=True)
     order = ["shortness", "is_piece", "sequence_id", "row"]
-    swept = scan(both.withColumn("shortness", -F.col("length")), [], order, depth=running_sum(1 - 2 * F.col("is_piece")))
+    depth = running_sum(1 - 2 * F.col("is_piece"))
+    swept = scan(both.withColumn("shortness", -F.col("length")), [], order, depth=depth)
 
     # Gaps and pieces take turns at each depth, with at most one of either kind per size.
     turns = Window.partitionBy("rank").orderBy("shortness", "is_piece")

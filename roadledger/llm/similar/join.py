@@ -33,14 +33,14 @@ def similarity_groups(
     """
 
     def compute() -> DataFrame:
-        survey = _Survey.of(documents, similarity)
-        links = survey.every_link() if count_links else survey.connecting_links()
-        sets = survey.with_leaders(links)
+        candidates = _Candidates.of(documents, similarity)
+        links = candidates.every_link() if count_links else candidates.connecting_links()
+        sets = candidates.with_leaders(links)
         columns = [F.col("size").cast("long").alias("n_shingles"), _leader()["doc_id"].alias("component_id")]
         if count_links:
             sets = sets.join(links.groupBy("set_id").agg(F.sum("links").alias("links")), "set_id", "left")
             columns.append((F.zeroifnull("links") + F.zeroifnull(F.col("copies") - 1)).alias("n_links"))
-        return survey.rows_with(sets).select("doc_id", *columns)
+        return candidates.rows_with(sets).select("doc_id", *columns)
 
     return stored_alone(documents.sparkSession, "similarity-groups", compute)
 
@@ -51,21 +51,22 @@ def similar_pairs(documents: DataFrame, similarity: Similarity = NEAR_DUPLICATES
     Returns the links between classes (``class_id`` <= ``other_class_id``, ``jaccard``) and each row's class
     (``doc_id``, ``class_id``).
     """
-    survey = _Survey.of(documents, similarity)
-    links = tiles.all_links(survey.every_tile_pair(), similarity)
+    candidates = _Candidates.of(documents, similarity)
+    links = tiles.all_links(candidates.every_tile_pair(), similarity)
     for side in ("a", "b"):
-        links = spread_join(links, survey.sets.select("set_id", "first.doc_id").toDF(side, f"{side}_id"), side)
+        links = spread_join(links, candidates.sets.select("set_id", "first.doc_id").toDF(side, f"{side}_id"), side)
     pairs = links.selectExpr("least(a_id, b_id) AS class_id", "if(a_id < b_id OR b_id IS NULL, b_id, a_id)", "jaccard")
-    classes = survey.rows_with(survey.sets.withColumnRenamed("first", "leader")).select("doc_id", _leader()["doc_id"])
-    return pairs.toDF("class_id", "other_class_id", "jaccard"), classes.toDF("doc_id", "class_id")
+    rows = candidates.rows_with(candidates.sets.withColumnRenamed("first", "leader"))
+    classes = rows.select("doc_id", _leader()["doc_id"].alias("class_id"))
+    return pairs.toDF("class_id", "other_class_id", "jaccard"), classes
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = NEAR_DUPLICATES) -> DataFrame:
     """Of each group, one row with its smallest id, unchanged. Rows without words stay, a repeated one once."""
 
     def compute() -> DataFrame:
-        survey = _Survey.of(documents, similarity)
-        rows = survey.rows_with(survey.with_leaders(survey.connecting_links()))
+        candidates = _Candidates.of(documents, similarity)
+        rows = candidates.rows_with(candidates.with_leaders(candidates.connecting_links()))
         return rows.where(_leader() != _row_key()).select(_row_key().alias("key")).distinct()
 
     followers = stored_alone(documents.sparkSession, "near-duplicates", compute)
@@ -84,8 +85,8 @@ def _leader() -> Column:
 
 
 @dataclass(frozen=True)
-class _Survey:
-    """What the index tells about a corpus."""
+class _Candidates:
+    """A corpus's sets, and which of them the index says must be compared."""
 
     similarity: Similarity
     outlines: DataFrame
@@ -97,7 +98,7 @@ class _Survey:
     members: DataFrame
 
     @classmethod
-    def of(cls, documents: DataFrame, similarity: Similarity) -> "_Survey":
+    def of(cls, documents: DataFrame, similarity: Similarity) -> "_Candidates":
         texts = texts_of(documents)
         outlines = stored(outline(texts, similarity), "outlines")
         sets = (

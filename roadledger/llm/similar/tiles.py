@@ -94,7 +94,7 @@ def paired_tiles(members: DataFrame, seats: DataFrame, pairs: DataFrame) -> Data
 
 
 def spanning_links(paired: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per pair of tiles and linked set: ``set_id``, the ``root`` of all it reaches there, and its number of ``links``."""
+    """Per pair of tiles and linked set: ``set_id``, the ``root`` of all it reaches there, and its ``links``."""
     return map_batches(paired, _summarise_links, "set_id long, root long, links long", similarity)
 
 

@@ -47,6 +47,8 @@ def json_encoder(content: bytes) -> Encode:
 
     It adds no special tokens, and their strings in a text are ordinary text.
     """
+    # Spark already runs one task per core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_buffer(content)
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()

@@ -68,8 +68,8 @@ def test_blocks_are_equal_and_in_order(left, right):
 
 def test_a_common_line_goes_only_from_a_document_that_a_rare_line_pairs(documents_of):
     layout = {1: "aFbc", 2: "xaFby", 3: "dFe", 4: "gFh", 5: "cz", None: "aFbc"}
-    rows = with_clashing_columns(documents_of([(n, text_of(each)) for n, each in layout.items()]).select("doc_id", "text"))
-    cut = remove_aligned_blocks(rows, rare_up_to=2)
+    rows = documents_of([(n, text_of(each)) for n, each in layout.items()]).select("doc_id", "text")
+    cut = remove_aligned_blocks(with_clashing_columns(rows), rare_up_to=2)
     assert cut.columns == ["doc_id", "text", *CLASHING_NAMES, "n_lines", "n_removed_lines"]
     expected = layout | {2: "xy", 5: "z"}
     assert dict(tuples(cut.select("doc_id", "text"))) == {n: text_of(each) for n, each in expected.items()}

@@ -52,7 +52,8 @@ def test_query_matches_tiktoken_and_returns_the_text(spark, corpus, library):
         return doc_id, len(ids), hashlib.sha256(ids).hexdigest(), hashlib.sha256((text or "").encode()).hexdigest()
 
     rows = tuples(read_corpus_table(spark, corpus, "documents").select("doc_id", "text"))
-    assert sorted(tuples(queries.bpe_round_trip(spark, corpus)), key=str) == sorted((expected(*r) for r in rows), key=str)
+    found = tuples(queries.bpe_round_trip(spark, corpus))
+    assert sorted(found, key=str) == sorted((expected(*row) for row in rows), key=str)
 
 
 @given(texts=TEXTS)

@@ -21,7 +21,8 @@ def pieces_by_hand():
 
     def cut(text: str | None, capacity: int) -> list[tuple[int, list[int]]]:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
-        return [(max(end - capacity, 0), ids[max(end - capacity, 0) : end]) for end in range(len(ids), 0, -capacity)][::-1]
+        ends = sorted(range(len(ids), 0, -capacity))
+        return [(start, ids[start:end]) for start, end in zip([0, *ends], ends)]
 
     return cut
 
