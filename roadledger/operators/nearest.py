@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.functions.geo import KM_PER_DEGREE, is_finite_point, planar_km
-from roadledger.sources.scratch import materialize
+
+# A site is listed in up to four cells, so the grid of this many takes about 50 MB.
+BROADCAST_SITES = 250_000
 
 
 class SiteIndex:
@@ -30,8 +32,9 @@ class SiteIndex:
             .groupBy(key, self._cell("_site", F.col("_north"), F.col("_east")).alias("_cell"))
             .agg(F.collect_list("_site").alias("_sites"))
         )
-        # Stored, so that Spark judges a broadcast by its real size.
-        self._cells = materialize(cells, "site-cells")
+        # Spark would judge a broadcast by the size of the files, which the grid exceeds many times.
+        total_sites = site_lists.agg(F.sum(F.array_size(sites))).first()[0] or 0
+        self._cells = cells.hint("broadcast" if total_sites <= BROADCAST_SITES else "merge")
         self._whole_lists = site_lists.select(
             key,
             F.when(F.array_size(sites) > 0, float("nan")).otherwise(float("inf")).alias("_unmeasurable"),
@@ -44,22 +47,25 @@ class SiteIndex:
         It is null for an unknown key, infinite for a null or empty list, and otherwise NaN if the point or any
         site of the list lacks a finite coordinate.
         """
-        tried = self._try_cells(self._needed(rows, point, kept).distinct(), point)
-        settled = tried.where("_is_settled").select(*kept, F.col("_near_km").alias(name))
-        return settled.union(self._try_all(tried.where("NOT _is_settled"), point, kept, name))
+        points = self._needed(rows, point, kept).distinct()
+        # Filters are not pushed through a generator, so each distance is computed once.
+        tried = self._with_cell(points, point).withColumn(name, F.explode(F.array(_least_km(point))))
+        settled = tried.where((F.col(name) <= self.near_km) | F.isnull(self.key)).select(*kept, name)
+        return settled.union(self._try_all(self._unsettled(points, point), point, kept, name))
 
     def distances_if_far(self, rows: DataFrame, point: str, kept: Sequence[str], name: str) -> DataFrame:
         """Like ``distances``, but without the points that have no key or lie within ``near_km`` of a site."""
-        unsettled = self._try_cells(rows, point).where("NOT _is_settled")
-        return self._try_all(self._needed(unsettled, point, kept).distinct(), point, kept, name)
+        return self._try_all(self._needed(self._unsettled(rows, point), point, kept).distinct(), point, kept, name)
 
     def _needed(self, rows: DataFrame, point: str, kept: Sequence[str]) -> DataFrame:
         return rows.select(*dict.fromkeys([*kept, self.key, point]))
 
-    def _try_cells(self, rows: DataFrame, point: str) -> DataFrame:
-        located = rows.withColumn("_cell", self._cell(point)).join(self._cells, [self.key, "_cell"], "left")
-        is_settled = F.coalesce(F.col("_near_km") <= self.near_km, F.isnull(self.key))
-        return located.withColumn("_near_km", _least_km(point)).drop("_sites").withColumn("_is_settled", is_settled)
+    def _with_cell(self, rows: DataFrame, point: str) -> DataFrame:
+        return rows.withColumn("_cell", self._cell(point)).join(self._cells, [self.key, "_cell"], "left")
+
+    def _unsettled(self, rows: DataFrame, point: str) -> DataFrame:
+        is_near = F.exists("_sites", lambda site: planar_km(site, point) <= self.near_km)
+        return self._with_cell(rows, point).where(~F.coalesce(is_near, F.isnull(self.key))).drop("_sites")
 
     def _try_all(self, rows: DataFrame, point: str, kept: Sequence[str], name: str) -> DataFrame:
         km = F.coalesce(F.when(is_finite_point(point), _least_km(point)), "_unmeasurable")

@@ -29,4 +29,4 @@ def conjugate_gradients(times: Callable[[np.ndarray], np.ndarray], target: np.nd
         solution, residual = solution + remaining / curvature * direction, residual - remaining / curvature * response
         previous, remaining = remaining, residual @ (residual / scale)
         direction = residual / scale + remaining / previous * direction
-    raise NotConverged(f"{len(target)} equations were not solved; {remaining / initial:.1e} of the squared error is left")
+    raise NotConverged(f"{len(target)} equations were not solved; {remaining / initial:.1e} of the error is left")

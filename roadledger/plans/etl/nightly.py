@@ -68,10 +68,11 @@ class LoadReport:
 class Extract(NamedTuple):
     """What a run works from."""
 
-    # One row per trip with valid deliveries. That is enough for the median and the dimension members.
-    trips: DataFrame
     # The source's deliveries that the warehouse does not hold yet, with the key of the customer that they name.
     pending: DataFrame
+    # One row per trip with valid deliveries. That is enough for the median and the dimension members.
+    trips: DataFrame
+    on_time_limit: float | None
     extracted: int
     transformed: int
 
@@ -102,7 +103,7 @@ def stage_load(batch: Batch, source: Source, run_time: datetime, options: LoadOp
     batch.withdraw(LOAD_ERRORS)
     with scratch_scope(batch.spark):
         extract = _extract(batch, source, options)
-        counters = _load(batch, extract, run_time, options.policy) if extract.transformed else {}
+        counters = _load(batch, extract, run_time) if extract.transformed else {}
     report = LoadReport(epoch_seconds(run_time), extract.extracted, extract.transformed, **counters)
     append_control_totals(batch, JOB, run_time, asdict(report))
     return report
@@ -120,9 +121,11 @@ def _extract(batch: Batch, source: Source, options: LoadOptions) -> Extract:
         # Ids mostly grow with time, so this range skips the files of older facts.
         stored = stored.where(F.col("delivery_id").between(ids["low"], ids["high"]))
 
-    def count_trips() -> tuple[DataFrame, dict]:
-        counted = counted_trips(deliveries, trips)
-        return materialize_with_totals(counted, "trips", all=F.sum("deliveries_in_trip"), valid=F.sum("deliveries"))
+    def time_trips() -> tuple[DataFrame, float | None, int, int]:
+        sums = {"all": F.sum("deliveries_in_trip"), "valid": F.sum("deliveries")}
+        counted, totals = materialize_with_totals(counted_trips(deliveries, trips), "trips", **sums)
+        valid = counted.where(F.col("deliveries") > 0)
+        return valid, on_time_limit(valid, options.policy, "deliveries"), totals["all"] or 0, totals["valid"] or 0
 
     def find_pending() -> DataFrame:
         pending = deliveries
@@ -130,9 +133,8 @@ def _extract(batch: Batch, source: Source, options: LoadOptions) -> Extract:
             pending = materialize(deliveries.join(stored, "delivery_id", "left_anti"), "pending")
         return _with_named_customers(batch, source, pending)
 
-    found = concurrently(batch.spark, {"trips": count_trips, "pending": find_pending})
-    counted, totals = found["trips"]
-    return Extract(counted.where(F.col("deliveries") > 0), found["pending"], totals["all"] or 0, totals["valid"] or 0)
+    found = concurrently(batch.spark, {"trips": time_trips, "pending": find_pending})
+    return Extract(found["pending"], *found["trips"])
 
 
 def _with_named_customers(batch: Batch, source: Source, pending: DataFrame) -> DataFrame:
@@ -150,18 +152,18 @@ def _with_named_customers(batch: Batch, source: Source, pending: DataFrame) -> D
     return dimensions.with_customer_key(pending, keys, "named_customer_key")
 
 
-def _load(batch: Batch, extract: Extract, run_time: datetime, policy: str) -> dict[str, int]:
+def _load(batch: Batch, extract: Extract, run_time: datetime) -> dict[str, int]:
     """Load facts and dimensions side by side and return the counters."""
     loads = {
-        "facts": partial(_load_facts, batch, extract, run_time, policy),
+        "facts": partial(_load_facts, batch, extract, run_time),
         "dimensions": partial(load_observed_dimensions, batch, extract.trips),
         "calendars": partial(calendars.extend_calendars, batch, extract.trips),
     }
     return concurrently(batch.spark, loads)["facts"]
 
 
-def _load_facts(batch: Batch, extract: Extract, run_time: datetime, policy: str) -> dict[str, int]:
-    limit = on_time_limit(extract.trips, policy, weight="deliveries")
+def _load_facts(batch: Batch, extract: Extract, run_time: datetime) -> dict[str, int]:
+    limit = extract.on_time_limit
     valid = with_measures(extract.pending.join(_with_member_keys(extract.trips, batch), "trip_id"))
     fitting, misfits = conform(with_fact_identity(flag_on_time(valid, limit), run_time), model.TABLES[model.FACT])
     done = concurrently(

@@ -16,5 +16,6 @@ FROM assigned there LEFT JOIN routes USING (route_id)
 WHERE arrival_datetime IS NULL AND km <= 5
   AND if(estimated_duration_hours > 0,
          minutes BETWEEN 30 * estimated_duration_hours AND 180 * estimated_duration_hours, minutes BETWEEN 15 AND 2880)
-  AND EXISTS (FROM assigned away WHERE away.trip_id = there.trip_id AND away.km > 5 AND away.event_time < there.event_time)
+  AND EXISTS (FROM assigned away
+              WHERE away.trip_id = there.trip_id AND away.km > 5 AND away.event_time < there.event_time)
 GROUP BY ALL

@@ -2,7 +2,9 @@
 WITH vehicles AS (FROM main.vehicles WHERE coalesce(acquisition_date < TIMESTAMP '2026-07-01 02:00', true)),
 drivers AS (FROM main.drivers WHERE coalesce(hire_date < TIMESTAMP '2026-07-01 02:00', true)),
 fleet_updates AS (FROM main.fleet_updates WHERE received_at < TIMESTAMP '2026-07-01 02:00'),
-runs(run_time) AS (VALUES (TIMESTAMP '2024-08-01 02:00'), (TIMESTAMP '2025-12-15 02:00'), (TIMESTAMP '2026-07-01 02:00')),
+runs(run_time) AS (
+    VALUES (TIMESTAMP '2024-08-01 02:00'), (TIMESTAMP '2025-12-15 02:00'), (TIMESTAMP '2026-07-01 02:00')
+),
 facts AS (
     SELECT delivery_id, vehicle_id, driver_id, route_id, arrival_datetime::DATE AS full_date,
            coalesce(customer_name, 'Consumidor Final') AS customer_name, epoch(min(run_time))::BIGINT AS etl_batch_id

@@ -231,13 +231,18 @@ class Store:
             batch.commit()
 
     def unused_folders(self) -> list[str]:
-        """Folders of expired versions and abandoned batches, which the storage's owner may remove."""
+        """Folders that no retained version has, which the storage's owner may remove.
+
+        A folder never returns to its table, so these are the ones written up to the oldest retained version and
+        missing from it. Those of later abandoned batches follow when their version expires.
+        """
         latest = self.snapshot()
-        retained = map(self.snapshot, range(latest.oldest, latest.version + 1))
-        used = {part.folder for state in retained for table in state.tables for part in state.parts(table)}
+        oldest = self.snapshot(min(latest.oldest, latest.version))
+        used = {part.folder for table in oldest.tables for part in oldest.parts(table)}
         return sorted(
             f"{self.root}/{table}/{name}"
             for table in latest.tables
             for name in files.list_names(self.spark, f"{self.root}/{table}")
-            if f"{table}/{name}" not in used and not name.startswith((f"{latest.version + 1}-", "_"))
+            if (version := name.partition("-")[0]).isdigit() and int(version) <= oldest.version
+            if f"{table}/{name}" not in used
         )

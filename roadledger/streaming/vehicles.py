@@ -127,8 +127,9 @@ class VehicleSessions(StreamJob):
     def _neighbours(self, new: DataFrame, known: DataFrame) -> DataFrame:
         ends = known.groupBy("vehicle_id").agg(F.max("session_end").alias("session_end"))
         late = spread_join(new, ends, "vehicle_id").where("event_time <= session_end")
-        logged = self.log.around(self.store.snapshot(), late, movement.SESSION_GAP).select("vehicle_id", *movement.TRACE)
-        return materialize(logged.union(known.select("vehicle_id", "last_ping.*")).distinct(), "neighbours")
+        logged = self.log.around(self.store.snapshot(), late, movement.SESSION_GAP)
+        traces = logged.select("vehicle_id", *movement.TRACE).union(known.select("vehicle_id", "last_ping.*"))
+        return materialize(traces.distinct(), "neighbours")
 
     def result(self, state: Snapshot) -> DataFrame:
         return self.sessions.read(state).drop("last_ping")

@@ -58,7 +58,7 @@ def test_a_trip_that_takes_just_the_estimate_is_no_overrun(spark, source_of):
 
 
 def test_the_scorecard_looks_back_by_calendar_months_and_not_by_rows(spark, source_of):
-    driven = ((1, 1, day, fuel, "completed") for day, fuel in [("2026-03-31", 10), ("2026-05-01", 0), ("2026-06-01", 30)])
+    driven = ((1, 1, f"2026-{day}", fuel, "completed") for day, fuel in [("03-31", 10), ("05-01", 0), ("06-01", 30)])
     made = (1, "13:00", True), (2, "12:30", None), (3, "12:31", True), (3, "12:00", True), (3, "12:00", False)
     stops = ((trip, "2026-06-02 12:00", f"2026-06-02 {time}", signed) for trip, time, signed in made)
     source = source_of(

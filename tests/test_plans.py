@@ -7,7 +7,11 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from roadledger import catalog
+from roadledger.defaults import RUN_TIME
+from roadledger.operators import nearest
 from roadledger.operators.joins import spread_join
+from roadledger.plans.warehouse import star, views
+from roadledger.plans.warehouse.dimensions import customer_keys
 from roadledger.sources.tables import read_table, write_table
 from tests.support import final_plan, rows_through
 
@@ -43,7 +47,7 @@ def one_huge_trip(spark, sample, tmp_path_factory) -> str:
     source = str(tmp_path_factory.mktemp("skewed"))
     deliveries = read_table(spark, sample, "deliveries").repartition(8)
     write_table(deliveries.withColumn("trip_id", F.expr("if(delivery_id % 3 = 0, trip_id, 1)")), source, "deliveries")
-    for name in ("trips", "routes", "vehicles"):
+    for name in ("trips", "routes", "vehicles", "drivers", "maintenance", "customer_types"):
         write_table(read_table(spark, sample, name), source, name)
     return source
 
@@ -63,7 +67,19 @@ def test_queries_split_the_join_of_a_huge_trip(spark, one_huge_trip, configure,
     assert "skew=true" in final_plan(QUERIES[name](spark, one_huge_trip))
 
 
-def test_only_pings_off_their_route_are_shuffled_to_the_whole_waypoint_lists(spark, sample, configure):
+def test_the_star_and_its_views_split_the_joins_of_a_huge_trip(spark, one_huge_trip, configure, tmp_path):
+    built = star.build_star(spark, one_huge_trip, str(tmp_path), RUN_TIME)
+    configure(AS_IF_LARGE)
+    deliveries, trips = (read_table(spark, one_huge_trip, name) for name in ("deliveries", "trips"))
+    timed, limit = star.timed_trips(deliveries, trips, *star.TRIP_COLUMNS)
+    facts = star.complete_facts(deliveries, star.resolve_trip_keys(timed, built), customer_keys(), limit, RUN_TIME)
+    results = [facts, star.facts_with_members(built, vehicle_key=["vehicle_id"])]
+    for result in results + [views.expose_view(built, view) for view in views.ROLE_VIEWS]:
+        assert "skew=true" in final_plan(result)
+
+
+def test_only_pings_off_their_route_are_shuffled_to_the_whole_waypoint_lists(spark, sample, configure, monkeypatch):
+    monkeypatch.setattr(nearest, "BROADCAST_SITES", 0)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     checked = QUERIES["route_deviation_check"](spark, sample)
     by_route_alone = rows_through(checked, r"Exchange hashpartitioning\(route_id#\d+L, \d+\)", "shuffleRecordsWritten")
@@ -96,7 +112,8 @@ def test_a_payload_is_parsed_once(spark, sample):
         "double_booked_trips",
     ],
 )
-def test_plans_force_no_broadcast_and_use_neither_nested_loops_nor_python(spark, sample, configure, name):
+def test_plans_force_no_broadcast_and_use_neither_nested_loops_nor_python(spark, sample, configure, monkeypatch, name):
+    monkeypatch.setattr(nearest, "BROADCAST_SITES", 0)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert not re.findall("Broadcast|CartesianProduct|Python", final_plan(QUERIES[name](spark, sample)))
 

@@ -100,7 +100,8 @@ WEEKEND_TRIPS = numbered("trip_id departure_datetime", ["2026-06-07 23:59:59"],
 def test_undelivered_means_any_other_status_but_not_a_missing_one(spark, source_of):
     statuses = (1, "Delivered"), (1, "failed"), (1, None), (2, "delivered"), (2, ""), (3, "pending"), (9, "failed")
     source = source_of(trips=WEEKEND_TRIPS, deliveries=numbered("delivery_id trip_id delivery_status", *statuses))
-    assert tuples(queries.undelivered_by_weekday(spark, source)) == [(1, "Monday", 1), (7, "Sunday", 2), (None, None, 1)]
+    found = queries.undelivered_by_weekday(spark, source)
+    assert tuples(found) == [(1, "Monday", 1), (7, "Sunday", 2), (None, None, 1)]
 
 
 def test_exactly_thirty_minutes_is_not_late(spark, source_of):

@@ -289,7 +289,8 @@ def test_driver_categories_begin_exactly_at_their_shares(spark, source_of):
 
 
 def test_route_classes_begin_exactly_at_their_limits(spark, source_of):
-    routes = ("A", "A", 299.99, 0), ("A", "a", 300, 4.62), (None, None, 650, 10), ("A", "B", 700, 0), ("A", "B", None, 1)
+    routes = [("A", "A", 299.99, 0), ("A", "a", 300, 4.62), (None, None, 650, 10)]
+    routes += [("A", "B", 700, 0), ("A", "B", None, 1)]
     columns = "route_id origin_city destination_city distance_km estimated_duration_hours"
     found = queries.dim_route_build(spark, source_of(routes=numbered(columns, *routes)))
     assert [row[-2:] for row in sorted_tuples(found)] == [
