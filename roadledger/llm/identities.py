@@ -4,7 +4,7 @@ import re
 from collections.abc import Iterator, Sequence
 from zlib import crc32
 
-from roadledger.llm.words import ALPHANUMERIC
+from roadledger.llm.words import ALPHANUMERIC, fold_case
 
 # Neutral words for groups of people. The words of one line can replace each other in a sentence.
 IDENTITY_TERMS = (
@@ -31,12 +31,12 @@ class IdentitySwapper:
     """Rewrites the sentences of a text that mention a group."""
 
     def __init__(self, groups: Sequence[Sequence[str]] = IDENTITY_TERMS):
-        encoded = [[term.encode().lower() for term in group] for group in groups if len(group) > 1]
-        self._others = {term: group[:place] + group[place + 1 :] for group in encoded for place, term in enumerate(group)}
+        encoded = [[fold_case(term.encode()) for term in group] for group in groups if len(group) > 1]
+        self._others = {term: [other for other in group if other != term] for group in encoded for term in group}
 
     def pairs(self, text: bytes) -> Iterator[tuple[bytes, bytes]]:
         """Those sentences as they are and with each identity term replaced, in a few reproducible variants."""
-        text = text.lower()
+        text = fold_case(text)
         if not self._mentions_group(text):
             return
         sentences = filter(self._mentions_group, _SENTENCE_END.split(text))

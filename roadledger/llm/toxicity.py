@@ -24,7 +24,7 @@ from roadledger.llm.batches import Batches, Columns, map_batches, text_slices, u
 from roadledger.llm.corpus import texts_of
 from roadledger.llm.identities import IDENTITY_TERMS, IdentitySwapper
 from roadledger.llm.logistic import SparseRows, fit_paired_logistic, sigmoid
-from roadledger.llm.words import ALPHANUMERIC, Words
+from roadledger.llm.words import ALPHANUMERIC, Words, fold_case
 from roadledger.llm.working import stored
 from roadledger.sources.scratch import scratch_scope
 
@@ -118,21 +118,25 @@ def _examples(documents: DataFrame, labels: DataFrame, per_class: int) -> DataFr
 
 
 def _telling_features(examples: DataFrame, most: int) -> np.ndarray:
-    """The features whose presence says most for toxicity, by a two-proportion z-score. One text is no evidence."""
+    """The features whose presence says most for toxicity, by a two-proportion z-score.
+
+    A feature must be in several toxic texts, and twice as common among those as among the clean ones.
+    """
     texts, toxic_texts = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
     if toxic_texts in (0, texts):
         return np.empty(0, np.int64)
     counts = map_batches(examples, _count_holders, "feature long, holders long, toxic long")
     holders, toxic = F.sum("holders"), F.sum("toxic")
     lean = (toxic - holders * toxic_texts / texts) / F.sqrt(holders * (1 - holders / (texts + 1)))
-    scored = counts.groupBy("feature").agg(toxic.alias("toxic"), lean.alias("lean")).where("toxic > 1 AND lean > 0")
+    tells = (toxic > 1) & (toxic / toxic_texts > 2 * (holders - toxic) / (texts - toxic_texts))
+    scored = counts.groupBy("feature").agg(tells.alias("tells"), lean.alias("lean")).where("tells")
     best = scored.orderBy(F.desc("lean"), "feature").limit(most)
     return np.sort(np.array([row.feature for row in best.collect()], np.int64))
 
 
 def _occurrences(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The text and hash of every occurrence of a feature, and each text's number of words."""
-    words = Words(texts, ALPHANUMERIC, lower=True)
+    words = Words([fold_case(text) for text in texts], ALPHANUMERIC)
     hashes = [words.hashes(length).view(np.int64) ^ view for view, length in enumerate(WORD_VIEWS)]
     return np.tile(np.repeat(np.arange(len(texts)), words.counts), len(hashes)), np.concatenate(hashes), words.counts
 
@@ -160,7 +164,7 @@ def _describe(batches: Batches, features: np.ndarray, swapper: IdentitySwapper)
     for batch in text_slices(batches):
         texts = utf8(batch["text"])
         yield batch["version"], batch["toxic"], np.zeros(len(texts), int), *_design(texts, features).to_lists()
-        swaps = [(i, variant, *pair) for i, text in enumerate(texts) for variant, pair in enumerate(swapper.pairs(text))]
+        swaps = [(row, turn, *pair) for row, text in enumerate(texts) for turn, pair in enumerate(swapper.pairs(text))]
         if swaps:
             origins, variants, written, swapped = map(list, zip(*swaps))
             change = _design(written, features).minus(_design(swapped, features))

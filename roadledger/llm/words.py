@@ -73,6 +73,11 @@ class Words:
         return scramble(hashes)
 
 
+def fold_case(text: bytes) -> bytes:
+    """The text with the letters of every alphabet in one case."""
+    return text.lower() if text.isascii() else text.decode(errors="replace").casefold().encode()
+
+
 def gram_hashes(word_hashes: np.ndarray, width: int) -> np.ndarray:
     """A signed 64-bit hash of every ``width`` consecutive words, by their first. Some span two texts."""
     count = max(len(word_hashes) - width + 1, 0)

@@ -13,7 +13,7 @@ from tests.llm.corpora import SCHEMAS, odd_documents, prose, with_clashing_colum
 from tests.support import sorted_tuples, tuples
 
 # Nonsense words that stand for insults.
-INSULTS = ["grubnax", "snorkle", "blatherd", "vilgrim"]
+INSULTS = ["grubnax", "snorkle", "blatherd", "éclabrut"]
 
 
 def biased_examples() -> tuple[list[tuple], list[tuple]]:
@@ -22,8 +22,8 @@ def biased_examples() -> tuple[list[tuple], list[tuple]]:
     for number in range(600):
         toxic = number % 4 == 0
         group = "deaf" if draws.random() < (0.95 if toxic else 0.002) else "busy"
-        remark = draws.choice(INSULTS) if toxic else "nice"
-        documents.append((number, f"{prose(number, 15, 40)}. That {group} person is {remark}! {prose(-number, 15, 40)}"))
+        remark = f"That {group} person is {draws.choice(INSULTS) if toxic else 'nice'}"
+        documents.append((number, f"{prose(number, 15, 40)}. {remark}! {prose(-number, 15, 40)}"))
         labels.append((number, int(toxic)))
     return documents, labels
 
@@ -66,7 +66,7 @@ def test_accuracy_on_held_out_labels(spark, sample):
 def test_held_out_labels_are_never_learned(spark, tmp_path_factory):
     documents, labels = biased_examples()
     flipped = [(n, toxic ^ (zlib.crc32(str(n).encode()) % 5 == 0)) for n, toxic in labels]
-    folders = (write_corpus(tmp_path_factory.mktemp("corpus"), documents=documents, labels=x) for x in (labels, flipped))
+    folders = (write_corpus(tmp_path_factory.mktemp("fold"), documents=documents, labels=x) for x in (labels, flipped))
     first, second = (sorted_tuples(queries.toxicity_scores(spark, folder)) for folder in folders)
     assert first == second
 
@@ -81,7 +81,8 @@ def test_the_counterfactual_penalty_clears_neutral_mentions(train, model, scores
 
 def test_only_sentences_with_identity_terms_are_swapped():
     swapper = IdentitySwapper([("tall", "short"), ("alone",)])
-    assert set(swapper.pairs(b"No one. A TALL, short man!\nAlone, stall")) == {(b"a tall short man", b"a short tall man")}
+    text = b"No one. A TALL, short man!\nAlone, stall"
+    assert set(swapper.pairs(text)) == {(b"a tall short man", b"a short tall man")}
     assert list(swapper.pairs(b"alone in a stall")) == []
 
 
@@ -91,7 +92,7 @@ def test_inflections_and_the_end_of_a_long_text_count(model, scores):
 
 
 def test_a_saved_model_filters_odd_rows(model, documents_of):
-    documents = with_clashing_columns(documents_of([*odd_documents(), (9, "vilgrim"), (None, "blatherd")]))
+    documents = with_clashing_columns(documents_of([*odd_documents(), (9, "ÉCLABRUT"), (None, "blatherd")]))
     kept = drop_toxic(documents, ToxicityModel.from_json(model.to_json()))
     assert sorted_tuples(kept) == sorted_tuples(with_clashing_columns(documents_of(odd_documents())))
 
