@@ -8,7 +8,8 @@ It follows Wang et al., "Leveraging set relations in exact set similarity join",
    block at the first position that is too late. The outcome is the pairs of families that can hold a link.
 3. ``tiles`` stores up to some hundred sets of a family as one base set and each member's differences from it. Only
    bases are intersected in full; a member's answers are derived from its base's by those differences.
-4. ``join`` puts the steps together and offers groups, pairs and a filter.
+4. ``links`` spares large families the tile comparisons whose outcome is known, partly by their ``cores``.
+5. ``join`` puts the steps together and offers groups, pairs and a filter.
 
 Shingles are compared by 64-bit hashes and whole sets by 128-bit digests.
 """

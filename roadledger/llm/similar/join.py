@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 
 from roadledger.llm.batches import Batches, Columns, map_batches, text_slices, utf8
 from roadledger.llm.corpus import texts_of
-from roadledger.llm.similar import tiles
 from roadledger.llm.similar.index import candidate_families
+from roadledger.llm.similar.links import Candidates, with_components
 from roadledger.llm.similar.shingles import Similarity, as_lists, outline
 from roadledger.llm.working import stored, stored_alone
-from roadledger.operators.graph import connected_components
 from roadledger.operators.joins import spread_join
 
 NEAR_DUPLICATES = Similarity(width=5, threshold=0.8)
@@ -27,20 +26,19 @@ def similarity_groups(
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links reach.
 
-    ``count_links`` adds ``n_links``, the number of other rows that the row links with. For that, all tiles of a group
-    of near copies must meet. Without it, sets already known to be connected are not compared, so the work on a huge
-    group of linked near copies grows only with its size.
+    ``count_links`` adds ``n_links``, the number of other rows that the row links with. Sets that are already known
+    to be connected must then still be compared, unless their link is certain.
     """
 
     def compute() -> DataFrame:
-        candidates = _Candidates.of(documents, similarity)
-        links = candidates.every_link() if count_links else candidates.connecting_links()
-        sets = candidates.with_leaders(links)
+        corpus = _IndexedCorpus.of(documents, similarity)
+        links = corpus.candidates.counted_links() if count_links else corpus.candidates.connecting_links()
+        sets = corpus.with_leaders(links)
         columns = [F.col("size").cast("long").alias("n_shingles"), _leader()["doc_id"].alias("component_id")]
         if count_links:
             sets = sets.join(links.groupBy("set_id").agg(F.sum("links").alias("links")), "set_id", "left")
             columns.append((F.zeroifnull("links") + F.zeroifnull(F.col("copies") - 1)).alias("n_links"))
-        return candidates.rows_with(sets).select("doc_id", *columns)
+        return corpus.rows_with(sets).select("doc_id", *columns)
 
     return stored_alone(documents.sparkSession, "similarity-groups", compute)
 
@@ -51,12 +49,12 @@ def similar_pairs(documents: DataFrame, similarity: Similarity = NEAR_DUPLICATES
     Returns the links between classes (``class_id`` <= ``other_class_id``, ``jaccard``) and each row's class
     (``doc_id``, ``class_id``).
     """
-    candidates = _Candidates.of(documents, similarity)
-    links = tiles.all_links(candidates.every_tile_pair(), similarity)
+    corpus = _IndexedCorpus.of(documents, similarity)
+    links = corpus.candidates.listed_links()
     for side in ("a", "b"):
-        links = spread_join(links, candidates.sets.select("set_id", "first.doc_id").toDF(side, f"{side}_id"), side)
+        links = spread_join(links, corpus.sets.select("set_id", "first.doc_id").toDF(side, f"{side}_id"), side)
     pairs = links.selectExpr("least(a_id, b_id) AS class_id", "if(a_id < b_id OR b_id IS NULL, b_id, a_id)", "jaccard")
-    rows = candidates.rows_with(candidates.sets.withColumnRenamed("first", "leader"))
+    rows = corpus.rows_with(corpus.sets.withColumnRenamed("first", "leader"))
     classes = rows.select("doc_id", _leader()["doc_id"].alias("class_id"))
     return pairs.toDF("class_id", "other_class_id", "jaccard"), classes
 
@@ -65,8 +63,8 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = NEAR_DUP
     """Of each group, one row with its smallest id, unchanged. Rows without words stay, a repeated one once."""
 
     def compute() -> DataFrame:
-        candidates = _Candidates.of(documents, similarity)
-        rows = candidates.rows_with(candidates.with_leaders(candidates.connecting_links()))
+        corpus = _IndexedCorpus.of(documents, similarity)
+        rows = corpus.rows_with(corpus.with_leaders(corpus.candidates.connecting_links()))
         return rows.where(_leader() != _row_key()).select(_row_key().alias("key")).distinct()
 
     followers = stored_alone(documents.sparkSession, "near-duplicates", compute)
@@ -85,20 +83,16 @@ def _leader() -> Column:
 
 
 @dataclass(frozen=True)
-class _Candidates:
-    """A corpus's sets, and which of them the index says must be compared."""
+class _IndexedCorpus:
+    """A corpus's rows and sets, and which of them have to be compared."""
 
-    similarity: Similarity
     outlines: DataFrame
     # The distinct sets that are not empty, with their number of ``copies`` and the ``first`` row that has them.
     sets: DataFrame
-    # The families ``a`` and ``b`` to compare, in both orders. One with several sets is paired with itself.
-    families: DataFrame
-    # The sets of those families with their ``shingles``. No other set is ever stored whole.
-    members: DataFrame
+    candidates: Candidates
 
     @classmethod
-    def of(cls, documents: DataFrame, similarity: Similarity) -> "_Candidates":
+    def of(cls, documents: DataFrame, similarity: Similarity) -> "_IndexedCorpus":
         texts = texts_of(documents)
         outlines = stored(outline(texts, similarity), "outlines")
         sets = (
@@ -116,44 +110,11 @@ class _Candidates:
         fetched = texts.select(_row_key().alias("first"), "text").join(wanted, "first").dropDuplicates(["first"])
         schema = "set_id long, family long, size int, copies long, shingles array<long>"
         members = stored(map_batches(fetched.drop("first", "digest"), _spell_out_sets, schema, similarity), "members")
-        return cls(similarity, outlines, sets, families, members)
-
-    def every_tile_pair(self) -> DataFrame:
-        seats = tiles.assign_tiles(self.members.withColumnRenamed("family", "group"))
-        return tiles.paired_tiles(self.members, seats, _tile_pairs(self.families, seats, seats))
-
-    def every_link(self) -> DataFrame:
-        return stored(tiles.spanning_links(self.every_tile_pair(), self.similarity), "links")
-
-    def connecting_links(self) -> DataFrame:
-        """Enough links to give the same components as all of them.
-
-        Every tile meets the lead tiles first. Sets outside lead tiles are then dealt anew by what they have joined,
-        and meet only those not known to be connected with them.
-        """
-        seats = tiles.assign_tiles(self.members.withColumnRenamed("family", "group"))
-        links = self._links(seats, _tile_pairs(self.families, seats, seats.where("lead")))
-        if (unmet := seats.where("NOT lead")).isEmpty():
-            return links
-
-        joined = _components(self.sets.join(unmet, "set_id", "left_semi"), links)
-        # Small components are pooled, lest each make a tile of its own.
-        label = F.when(F.count("*") * 8 >= tiles.TILE_SETS, F.col("component")).alias("label")
-        groups = joined.groupBy("family", "component").agg(label).withColumn("group", F.xxhash64("family", "label"))
-        groups = stored(groups, "known-groups")
-        seats = tiles.assign_tiles(spread_join(joined, groups, ["family", "component"]))
-        pairs, labelled = self.families, groups.select("family", "label", "group").distinct()
-        for side in ("a", "b"):
-            pairs = pairs.join(labelled.toDF(side, f"{side}_label", f"{side}_group"), side)
-        unsettled = pairs.where("(a_label = b_label) IS NOT TRUE").selectExpr("a_group AS a", "b_group AS b")
-        return links.union(self._links(seats, _tile_pairs(unsettled, seats, seats)))
-
-    def _links(self, seats: DataFrame, pairs: DataFrame) -> DataFrame:
-        return stored(tiles.spanning_links(tiles.paired_tiles(self.members, seats, pairs), self.similarity), "links")
+        return cls(outlines, sets, Candidates(similarity, families, members))
 
     def with_leaders(self, links: DataFrame) -> DataFrame:
         """The sets with the key of their component's first row as ``leader``."""
-        sets = _components(self.sets, links)
+        sets = with_components(self.sets, links)
         return spread_join(sets, sets.groupBy("component").agg(F.min("first").alias("leader")), "component")
 
     def rows_with(self, sets: DataFrame) -> DataFrame:
@@ -165,16 +126,3 @@ def _spell_out_sets(batches: Batches, similarity: Similarity) -> Iterator[Column
     for batch in text_slices(batches):
         shingles = as_lists(list(similarity.sets(utf8(batch["text"]))))
         yield batch["set_id"], batch["family"], batch["size"], batch["copies"], shingles
-
-
-def _tile_pairs(groups: DataFrame, seats: DataFrame, other_seats: DataFrame) -> DataFrame:
-    """For pairs of groups ``a`` and ``b``, the unordered pairs of their tiles."""
-    for side, seated in (("a", seats), ("b", other_seats)):
-        groups = spread_join(groups, seated.select("group", "tile").distinct().toDF(side, f"{side}_tile"), side)
-    return groups.selectExpr("least(a_tile, b_tile) AS a", "greatest(a_tile, b_tile) AS b").distinct()
-
-
-def _components(sets: DataFrame, links: DataFrame) -> DataFrame:
-    found = connected_components(links.selectExpr("set_id AS a", "root AS b")).withColumnRenamed("node", "set_id")
-    labelled = sets.join(found, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    return stored(labelled, "components")

@@ -52,6 +52,11 @@ class Similarity:
         shared, whole = self._ratio
         return -(-shared * (size + other_size) // (shared + whole))
 
+    def links(self, overlap, both_sizes):
+        """Whether sets with this overlap and this sum of sizes link. It takes Spark columns too."""
+        shared, whole = self._ratio
+        return overlap * (shared + whole) >= both_sizes * shared
+
     def sets(self, texts: list[bytes]) -> Iterator[np.ndarray]:
         """Each text's distinct shingle hashes, ascending."""
         words = Words(texts, lower=True)

@@ -6,7 +6,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.llm.arrays import bounds_of, distinct, find, run_starts, unpack_lists
@@ -74,6 +74,11 @@ class Tile:
         return matrix
 
 
+def fills_a_tile() -> Column:
+    """An aggregate: the sets are enough for tiles of their own. Fewer are better pooled with others."""
+    return F.count("*") * 8 >= TILE_SETS
+
+
 def assign_tiles(sets: DataFrame) -> DataFrame:
     """Deal the sets of each ``group`` to tiles: ``set_id``, ``group``, ``tile``, and whether that is its ``lead``."""
     needed = F.greatest(F.count("*") / TILE_SETS, F.sum("size") / TILE_SHINGLES)
@@ -121,7 +126,7 @@ def _compare(batch: pa.RecordBatch, similarity: Similarity) -> Iterator[tuple[Ti
     left, right = (map(Tile, *(_rows_of(batch[f"{side}_{name}"]) for name in _FIELDS)) for side in ("a", "b"))
     for one, other, same in zip(left, right, np.equal(*numbers(batch, "a", "b"))):
         overlaps = one.overlaps(other)
-        overlaps *= overlaps >= similarity.needed_overlap(one.sizes[:, None], other.sizes)
+        overlaps *= similarity.links(overlaps, one.sizes[:, None] + other.sizes)
         overlaps = np.triu(overlaps, 1) if same else overlaps
         if overlaps.any():
             yield one, other, overlaps

@@ -97,7 +97,8 @@ def test_pairs_are_all_links_between_classes(documents_of):
     assert sorted_tuples(pairs) == [(names[i], names[j], s) for i, j, s in links_by_brute_force(list(classes), 0.8)]
 
 
-def test_a_crowd_of_linked_near_copies_costs_comparisons_in_proportion(documents_of, small_parts, monkeypatch):
+@pytest.mark.parametrize("count_links", [False, True])
+def test_a_crowd_of_near_copies_costs_comparisons_in_proportion(documents_of, small_parts, monkeypatch, count_links):
     compared, paired_tiles = [], tiles.paired_tiles
 
     def counting(members, seats, pairs):
@@ -106,10 +107,17 @@ def test_a_crowd_of_linked_near_copies_costs_comparisons_in_proportion(documents
 
     monkeypatch.setattr(tiles, "paired_tiles", counting)
     rows = [(number, f"{prose(0, 150)} copy{number}") for number in range(3200)]
-    assert set(tuples(similarity_groups(documents_of(rows)).select("component_id"))) == {(0,)}
+    found = similarity_groups(documents_of(rows), count_links=count_links).drop("doc_id")
+    assert set(tuples(found)) == {(147, 0, 3199) if count_links else (147, 0)}
     assert sum(compared) < 5 * len(rows) / tiles.TILE_SETS
 
 
+def test_links_counted_in_bulk_and_by_comparison_add_up(documents_of, small_parts):
+    rows = [(number, edited(prose(0, 130), number, number % 5)) for number in range(700)]
+    found = tuples(similarity_groups(documents_of(rows), Similarity(3, 0.9), count_links=True))
+    assert sorted(found, key=str) == groups_by_brute_force(rows, Similarity(3, 0.9))
+
+
 @pytest.mark.parametrize("rows", [odd_documents(), []], ids=["odd", "empty"])
 def test_one_row_of_each_group_stays_unchanged(documents_of, rows):
     documents = with_clashing_columns(documents_of(rows))
