@@ -84,7 +84,8 @@ def _score_texts(batches: Batches, model: ToxicityModel) -> Iterator[Columns]:
 
 
 def _keep_clean(batches: Batches, model: ToxicityModel, threshold: float) -> Iterator[Columns]:
-    for batch in text_slices(batch.append_column("text", batch["row"].field("text")) for batch in batches):
+    with_texts = (batch.append_column("text", batch["row"].field("text").cast(pa.binary())) for batch in batches)
+    for batch in text_slices(with_texts):
         yield [batch["row"].filter(model.scores(batch["text"]) < threshold)]
 
 
