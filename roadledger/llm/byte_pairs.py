@@ -2,7 +2,7 @@
 
 A segment tree over a piece's byte positions holds the leftmost pair of lowest rank. A merge changes three leaves:
 the part that vanished, the merged part and its live left neighbour. A piece of n bytes therefore takes
-O(n log n) steps, however long it is. The trees of many pieces advance together as columns of one array.
+O(n log n) steps, however long it is. The trees of short pieces advance together as columns of one array.
 
 Both directions are maps: nothing is shuffled, and a lost task is simply run again.
 """
@@ -26,6 +26,8 @@ from roadledger.llm.vocabularies import Vocabulary
 
 _NO_RANK = (1 << 31) - 1
 _POSITION_BITS = 32
+# Pieces whose trees are higher are too rare to share the cost of array operations.
+_HIGHEST_SHARED_TREE = 8
 _SPLIT = regex.compile(SPLIT_PATTERN)
 
 
@@ -83,14 +85,14 @@ class PairMerger:
     def __init__(self, ranks: dict[bytes, int]):
         self._ranks = ranks
         self._byte_ids = np.array([ranks[bytes([value])] for value in range(256)])
-        merged = {
+        self._merged = {
             ranks[token[:cut]] << 32 | ranks[token[cut:]]: rank
             for token, rank in ranks.items()
             for cut in range(1, len(token))
             if token[:cut] in ranks and token[cut:] in ranks
         }
-        self._pairs = pd.Index(list(merged), np.int64)
-        self._pair_ranks = np.array([*merged.values(), _NO_RANK])
+        self._pairs = pd.Index(list(self._merged), np.int64)
+        self._pair_ranks = np.array([*self._merged.values(), _NO_RANK])
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text's ids."""
@@ -109,14 +111,18 @@ class PairMerger:
             places = starts[chosen][piece] + position
             parts = np.full((1 << height, len(chosen)), _NO_RANK)
             parts[position, piece] = byte_ids[places]
-            self._merge(parts)
+            if height <= _HIGHEST_SHARED_TREE:
+                self._merge_together(parts)
+            else:
+                for column in parts.T:
+                    self._merge_alone(column)
             ids[places] = parts[position, piece]
 
         # An empty piece closes each text.
         tokens = np.flatnonzero(ids != _NO_RANK)
         return ids[tokens], np.searchsorted(tokens, np.append(0, starts[lengths == 0]))
 
-    def _merge(self, parts: np.ndarray) -> None:
+    def _merge_together(self, parts: np.ndarray) -> None:
         """Merge in place. A column holds one piece, followed by at least one ``_NO_RANK``, which also precedes it."""
         size, count = parts.shape
         positions = np.arange(size)[:, None].repeat(count, axis=1)
@@ -133,6 +139,21 @@ class PairMerger:
             trees.update(pieces, left, self._rank_of(rank, parts[after, pieces]))
             trees.update(pieces, before, self._rank_of(parts[before, pieces], rank))
 
+    def _merge_alone(self, column: np.ndarray) -> None:
+        """The same for one piece, without the overhead of arrays."""
+        positions, parts = np.arange(len(column)), memoryview(column)
+        following, preceding = memoryview(np.roll(positions, -1)), memoryview(np.roll(positions, 1))
+        tree = _MinimumTrees(self._rank_of(column, np.roll(column, -1))[:, None]).single()
+        while (rank := tree[1] >> _POSITION_BITS) < _NO_RANK:
+            left = tree[1] & (1 << _POSITION_BITS) - 1
+            before, right = preceding[left], following[left]
+            after = following[right]
+            parts[left], parts[right] = rank, _NO_RANK
+            following[left], preceding[after] = after, left
+            _set_leaf(tree, right, _NO_RANK)
+            _set_leaf(tree, left, self._merged.get(rank << 32 | parts[after], _NO_RANK))
+            _set_leaf(tree, before, self._merged.get(parts[before] << 32 | rank, _NO_RANK))
+
     def _rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return self._pair_ranks[self._pairs.get_indexer(left << 32 | right)]
 
@@ -149,6 +170,10 @@ class _MinimumTrees:
             children = self._nodes[2 * width : 4 * width]
             self._nodes[width : 2 * width] = np.minimum(children[0::2], children[1::2])
 
+    def single(self) -> memoryview:
+        """The nodes of the first tree. Node ``i`` has the children ``2 * i`` and ``2 * i + 1``, and 1 is the root."""
+        return memoryview(self._nodes[:, 0])
+
     def unfinished(self, trees: np.ndarray) -> np.ndarray:
         return trees[self._nodes[1, trees] < _NO_RANK << _POSITION_BITS]
 
@@ -163,3 +188,13 @@ class _MinimumTrees:
         values[0] = ranks << _POSITION_BITS | positions
         values[1:] = self._nodes[path[:-1] ^ 1, trees]
         self._nodes[path, trees] = np.minimum.accumulate(values)
+
+
+def _set_leaf(tree: memoryview, position: int, rank: int) -> None:
+    """A point update of one tree, which ends at the first node that does not change."""
+    node, least = len(tree) // 2 + position, rank << _POSITION_BITS | position
+    while node and tree[node] != least:
+        tree[node] = least
+        if tree[node ^ 1] < least:
+            least = tree[node ^ 1]
+        node >>= 1

@@ -78,9 +78,9 @@ def test_json_vocabularies_encode_as_their_library_does(name):
     agrees()
 
 
-@pytest.mark.parametrize("piece", ["a" * 4097, "ab" * 2048, "é世" * 1000, "=" * 1023, " " * 513])
+@pytest.mark.parametrize("piece", ["a" * 255, "a" * 256, "a" * 4097, "ab" * 2048, "é世" * 1000, "=" * 1023, " " * 513])
 def test_long_pieces_full_of_ties(merger, library, piece):
-    assert ids_of(merger.encode, [piece]) == [library.encode_ordinary(piece)]
+    assert ids_of(merger.encode, [piece, piece]) == [library.encode_ordinary(piece)] * 2
 
 
 def test_of_equal_pairs_the_leftmost_merges():
