@@ -33,6 +33,10 @@ WORD_VIEWS = (None, 4, 6)
 
 UNINFORMED_LOGIT = -3.0
 
+# Each toxic example nominates this many features from a shortlist of the most telling ones.
+NOMINATIONS = 32
+SHORTLIST = 100_000
+
 
 @dataclass(frozen=True)
 class Training:
@@ -121,7 +125,8 @@ def _examples(documents: DataFrame, labels: DataFrame, per_class: int) -> DataFr
 def _telling_features(examples: DataFrame, most: int) -> np.ndarray:
     """The features whose presence says most for toxicity, by a two-proportion z-score.
 
-    A feature must be in several toxic texts, and twice as common among those as among the clean ones.
+    A feature must be in several toxic texts, and twice as common among those as among the clean ones. It must also be
+    among the best of some toxic text, so that the words of one much-copied text cannot crowd out all others.
     """
     texts, toxic_texts = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
     if toxic_texts in (0, texts):
@@ -131,8 +136,18 @@ def _telling_features(examples: DataFrame, most: int) -> np.ndarray:
     lean = (toxic - holders * toxic_texts / texts) / F.sqrt(holders * (1 - holders / (texts + 1)))
     tells = (toxic > 1) & (toxic / toxic_texts > 2 * (holders - toxic) / (texts - toxic_texts))
     scored = counts.groupBy("feature").agg(tells.alias("tells"), lean.alias("lean")).where("tells")
-    best = scored.orderBy(F.desc("lean"), "feature").limit(most)
-    return np.sort(np.array([row.feature for row in best.collect()], np.int64))
+    shortlist = scored.orderBy(F.desc("lean"), "feature").limit(SHORTLIST).toArrow()["feature"].to_numpy()
+    nominated = map_batches(examples.where("toxic = 1"), _nominate, "place long", shortlist).distinct()
+    return np.sort(shortlist[np.sort(nominated.toArrow()["place"].to_numpy())[:most]])
+
+
+def _nominate(batches: Batches, shortlist: np.ndarray) -> Iterator[Columns]:
+    order = np.argsort(shortlist)
+    for batch in text_slices(batches):
+        held = _design(utf8(batch["text"]), shortlist[order])
+        places = order[held.columns]
+        ranks = np.arange(len(places)) - np.searchsorted(held.rows, held.rows)
+        yield [places[np.lexsort((places, held.rows))][ranks < NOMINATIONS]]
 
 
 def _occurrences(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

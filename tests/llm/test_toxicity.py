@@ -91,6 +91,14 @@ def test_inflections_and_the_end_of_a_long_text_count(model, scores):
     assert clean < 0.5 < min(toxic)
 
 
+def test_many_near_copies_of_one_long_toxic_text_do_not_crowd_out_other_insults(documents_of, frame, scores):
+    documents, labels = biased_examples()
+    documents += [(number, f"{prose(0, 1500, 10**9)} grubnax {number}") for number in range(1000, 1300)]
+    labels += [(number, 1) for number in range(1000, 1300)]
+    model = train_toxicity(documents_of(documents), frame(SCHEMAS["labels"], labels))
+    assert min(scores(model, *INSULTS)) > 0.5
+
+
 def test_a_saved_model_filters_odd_rows(model, documents_of):
     documents = with_clashing_columns(documents_of([*odd_documents(), (9, "ÉCLABRUT"), (None, "blatherd")]))
     kept = drop_toxic(documents, ToxicityModel.from_json(model.to_json()))
