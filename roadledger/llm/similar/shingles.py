@@ -115,12 +115,13 @@ def _frequency_levels(texts: DataFrame, width: int) -> np.ndarray:
     schema = "segment int, counts binary"
     tasks = max(shuffle_partitions(texts.sparkSession), texts.sparkSession.sparkContext.defaultParallelism)
     partial = map_batches(texts.select("text").coalesce(tasks), _count_cells, schema, width)
-    counts = np.zeros((SEGMENTS, CELLS // SEGMENTS), np.int64)
-    for segment, packed in map_batches(partial.repartition("segment"), _add_counts, schema).collect():
-        counts[segment] = _unpacked(packed)
-    scale = distinct(np.concatenate([distinct(segment) for segment in counts]))
+    segments = map_batches(partial.repartition("segment"), _add_counts, schema).collect()
+    scale = distinct(np.concatenate([[0], *(distinct(_unpacked(counts)) for _, counts in segments)]))
     scale = scale[:: len(scale) // (1 << 16) + 1]
-    return np.concatenate([np.searchsorted(scale[1:], segment, "right").astype(np.uint16) for segment in counts])
+    levels = np.zeros((SEGMENTS, CELLS // SEGMENTS), np.uint16)
+    for segment, counts in segments:
+        levels[segment] = np.searchsorted(scale[1:], _unpacked(counts), "right")
+    return levels.ravel()
 
 
 def _count_cells(batches: Batches, width: int) -> Iterator[Columns]:
