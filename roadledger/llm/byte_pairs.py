@@ -8,6 +8,7 @@ Both directions are maps: nothing is shuffled, and a lost task is simply run aga
 """
 
 import base64
+import sys
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -17,6 +18,8 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.normalizers import Replace
 
 from roadledger.llm.arrays import binary_column, bounds_of, expand
 from roadledger.llm.batches import Batches, Columns, map_batches, text_slices, utf8
@@ -28,14 +31,14 @@ _NO_RANK = (1 << 31) - 1
 _POSITION_BITS = 32
 # Pieces whose trees are higher are too rare to share the cost of array operations.
 _HIGHEST_SHARED_TREE = 8
-_SPLIT = regex.compile(SPLIT_PATTERN)
+_LETTERS_AND_DIGITS = r"[\p{L}\p{N}]{1,4096}"
 
 
 def encode_documents(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """One row per input row, whatever its id: ``doc_id`` and ``ids``, as little-endian unsigned 32-bit integers.
 
     There are no special tokens. A null or empty text has no ids, and bytes that are not UTF-8 are read as U+FFFD.
-    What counts as a letter or digit follows the Unicode version of the ``regex`` package.
+    A letter or digit too new for the tokenizer libraries counts as another sign, as it does there.
     """
     return map_batches(texts_of(documents).drop("version"), _encode_texts, "doc_id long, ids binary", vocabulary)
 
@@ -79,6 +82,19 @@ def _cached_encoder(content: bytes) -> FragmentCache:
     return FragmentCache(PairMerger(parse_ranks(content)).encode)
 
 
+@lru_cache(maxsize=1)
+def _splitter() -> regex.Pattern:
+    """``SPLIT_PATTERN`` without the letters and digits that only the ``regex`` package's newer Unicode tables have."""
+    characters = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    without_known = Replace(Regex(_LETTERS_AND_DIGITS), "").normalize_str
+    newer = [ord(each) for run in regex.findall(_LETTERS_AND_DIGITS, characters) for each in without_known(run)]
+    if not newer:
+        return regex.compile(SPLIT_PATTERN)
+    runs = np.split(newer, np.flatnonzero(np.diff(newer) > 1) + 1)
+    ranges = "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs)
+    return regex.compile(regex.sub(r"\\p\{[LN]\}", rf"[\g<0>--[{ranges}]]", SPLIT_PATTERN), regex.VERSION1)
+
+
 class PairMerger:
     """Encodes texts by merging, again and again, the leftmost neighbours that form the token of lowest rank."""
 
@@ -96,7 +112,8 @@ class PairMerger:
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text's ids."""
-        pieces = [match.encode() for text in texts for match in (*_SPLIT.findall(text.decode(errors="replace")), "")]
+        split = _splitter().findall
+        pieces = [match.encode() for text in texts for match in (*split(text.decode(errors="replace")), "")]
         lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
         whole = np.array([self._ranks.get(piece, _NO_RANK) for piece in pieces], np.int64)
         byte_ids, starts = self._byte_ids[np.frombuffer(b"".join(pieces), np.uint8)], bounds_of(lengths)[:-1]

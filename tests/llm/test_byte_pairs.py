@@ -1,8 +1,10 @@
 import hashlib
+import sys
 from pathlib import Path
 
 import numpy as np
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -83,6 +85,14 @@ def test_long_pieces_full_of_ties(merger, library, piece):
     assert ids_of(merger.encode, [piece, piece]) == [library.encode_ordinary(piece)] * 2
 
 
+def test_every_letter_digit_and_space_splits_as_in_tiktoken(merger, library):
+    characters = regex.findall(r"[\p{L}\p{N}\s]", "".join(map(chr, range(sys.maxunicode + 1))))
+    # After any other sign, the apostrophe belongs to that sign and not to the contraction.
+    texts = [f"{character}'s" for character in characters]
+    differing = [text for text, ids in zip(texts, ids_of(merger.encode, texts)) if ids != library.encode_ordinary(text)]
+    assert not differing
+
+
 def test_of_equal_pairs_the_leftmost_merges():
     merger = PairMerger({bytes([value]): value for value in range(256)} | {b"aa": 256, b"aab": 257})
     assert ids_of(merger.encode, ["aaab", "aaaab"]) == [[256, ord("a"), ord("b")], [256, 257]]
