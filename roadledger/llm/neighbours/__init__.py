@@ -2,5 +2,5 @@
 
 ``centroids`` holds what stays in memory: the centres of equally large clusters and a graph to search them by.
 ``lists`` posts every vector to its nearest list and, near a boundary, to a few more, and answers queries from the
-lists whose centroid is within a ratio of the nearest one's distance.
+lists whose centroid is within a ratio of the nearest one's distance, and from tight lists a little further away.
 """

@@ -114,15 +114,22 @@ class CentroidGraph:
         return chosen.nonzero()[0], beam[chosen]
 
     def select(
-        self, points: np.ndarray, width: int, ratio: float, sizes: np.ndarray, needed: int
+        self, points: np.ndarray, width: int, ratio: float, sizes: np.ndarray, spreads: np.ndarray, needed: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a point and a list within ``ratio`` of its nearest, or needed for ``sizes`` to sum to ``needed``."""
+        """Pairs of a point and a list within ``ratio`` of its nearest, or needed for ``sizes`` to sum to ``needed``.
+
+        A list's members lie, in the mean square, its ``spreads`` further away than its centroid. A tight list is
+        therefore chosen beyond the ratio too, if its members are on average nearer than those of the nearest list.
+        """
         beam, distance = self.nearest(points, width)
         chosen = (distance <= ratio * distance[:, :1]) | (np.cumsum(sizes[beam], axis=1) - sizes[beam] < needed)
-        # Where even the last of the beam qualifies, more may.
-        wider = np.flatnonzero(chosen[:, -1] & (width < len(self.centroids)))
+        allowed_spread = distance[:, :1] ** 2 + spreads[beam[:, :1]] - distance**2
+        # Where even the last of the beam qualifies, or would as the tightest list, more may.
+        may_go_on = chosen[:, -1] | (spreads.min() < allowed_spread[:, -1])
+        chosen |= spreads[beam] < allowed_spread
+        wider = np.flatnonzero(may_go_on & (width < len(self.centroids)))
         if not len(wider):
             return chosen.nonzero()[0], beam[chosen]
         chosen[wider] = False
-        point, lists = self.select(points[wider], 4 * width, ratio, sizes, needed)
+        point, lists = self.select(points[wider], 4 * width, ratio, sizes, spreads, needed)
         return np.append(chosen.nonzero()[0], wider[point]), np.append(beam[chosen], lists)

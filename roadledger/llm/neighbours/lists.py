@@ -53,6 +53,8 @@ class PostingIndex:
     posted: np.ndarray
     # Per list, the items that count for it alone, so that sums over lists never count an item twice.
     owned: np.ndarray
+    # Per list, the mean squared distance of its vectors from their nearest centroid.
+    spreads: np.ndarray
 
     @classmethod
     def build(cls, embeddings: DataFrame, settings: IndexSettings = IndexSettings()) -> "PostingIndex":
@@ -66,20 +68,24 @@ class PostingIndex:
         closure = (settings.beam_width, settings.replicas, settings.replica_ratio)
         postings = stored(_with_lists(vectors, shared, CentroidGraph.closure, *closure), "postings")
         homes = postings.groupBy("vec_id").agg(F.min(F.col("lists")[0]).alias("list"))
-        sizes = np.zeros((2, len(graph.centroids)), np.int64)
-        for counted, entries in zip(sizes, (postings.select(F.explode("lists").alias("list")), homes)):
-            for number, size in entries.groupBy("list").count().collect():
-                counted[number] = size
-        return cls(postings, shared, settings, *sizes)
+        entries = postings.select(F.explode("lists").alias("list"), "spread")
+        posted, owned, spreads = (np.zeros(len(graph.centroids), kind) for kind in (np.int64, np.int64, np.float64))
+        for number, size, spread in entries.groupBy("list").agg(F.count("*"), F.avg("spread")).collect():
+            posted[number], spreads[number] = size, spread
+        for number, size in homes.groupBy("list").count().collect():
+            owned[number] = size
+        return cls(postings.drop("spread"), shared, settings, posted, owned, spreads)
 
     def search(self, queries: DataFrame, ratio: float, k: int = 10) -> DataFrame:
         """``query_id``, ``rank`` from 1, ``vec_id`` and distance ``score`` of the ``k`` nearest others found.
 
-        A query opens the lists whose centroid is at most ``ratio`` times as far as the nearest, and always enough
-        of them to find ``k`` items if there are so many. Ties go to the smaller id.
+        A query opens the lists whose centroid is at most ``ratio`` times as far as the nearest, those whose vectors
+        are on average nearer than that one's, and always enough to find ``k`` items if there are so many. Ties go to
+        the smaller id.
         """
-        selection = (self.settings.beam_width, ratio, self.owned, k + 1)
-        probes = stored(_with_lists(self._comparable(queries), self.graph, CentroidGraph.select, *selection), "probes")
+        selection = (self.settings.beam_width, ratio, self.owned, self.spreads, k + 1)
+        probes = _with_lists(self._comparable(queries), self.graph, CentroidGraph.select, *selection)
+        probes = stored(probes.drop("spread"), "probes")
         together = max(int(BLOCK_ROWS / max(self.posted.mean(), 1)), 1)
         shards = -(-np.add.reduceat(self.posted, range(0, len(self.posted), together)) // BLOCK_ROWS)
         asking, listed = _by_shelf(probes, together), _by_shelf(self.postings, together)
@@ -118,7 +124,9 @@ class PostingIndex:
         for row in wanted.groupBy("query_id", "embedding").agg(F.collect_list("lists").alias("holders")).collect():
             distances = np.linalg.norm(centroids - row.embedding, axis=1)
             if distances.min() > 0:
-                ratios += [distances[lists].min() / distances.min() for lists in row.holders]
+                to_members = distances**2 + self.spreads
+                needed = np.where(to_members < to_members[distances.argmin()], 1.0, distances / distances.min())
+                ratios += [needed[lists].min() for lists in row.holders]
         # The margin covers the rounding of distances.
         return float(np.quantile(ratios or [1.0], recall, method="higher")) * (1 + 1e-9)
 
@@ -166,16 +174,18 @@ def _fit_centroids(vectors: DataFrame, dimension: int, count: int, settings: Ind
 
 
 def _with_lists(vectors: DataFrame, graph: Broadcast, choose: Callable, *arguments) -> DataFrame:
-    """Add the ``lists`` that a method of the graph chooses for each vector."""
+    """Add the ``lists`` that a method of the graph chooses, and as ``spread`` the squared distance to the nearest."""
 
     def choose_lists(batches: Batches) -> Iterator[Columns]:
         for some in _blocks(batches, graph.value.points_at_once()):
-            point, lists = choose(graph.value, _matrix(some), *arguments)
-            bounds = bounds_of(np.bincount(point, minlength=len(some)))
-            yield some["vec_id"], some["embedding"], list_column(lists[np.argsort(point, kind="stable")], bounds)
+            points = _matrix(some)
+            point, lists = choose(graph.value, points, *arguments)
+            lists, bounds = lists[np.argsort(point, kind="stable")], bounds_of(np.bincount(point, minlength=len(some)))
+            spread = ((points - graph.value.centroids[lists[bounds[:-1]]]) ** 2).sum(axis=1)
+            yield some["vec_id"], some["embedding"], list_column(lists, bounds), spread
 
     embedding = vectors.schema["embedding"].dataType.simpleString()
-    return map_batches(vectors, choose_lists, f"vec_id long, embedding {embedding}, lists array<int>")
+    return map_batches(vectors, choose_lists, f"vec_id long, embedding {embedding}, lists array<int>, spread double")
 
 
 def _blocks(batches: Batches, rows: int) -> Batches:

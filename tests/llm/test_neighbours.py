@@ -65,6 +65,17 @@ def test_a_vector_that_a_third_of_the_rows_share_is_searched_in_blocks(embedding
     assert sorted_tuples(found) == by_brute_force(vectors, range(0, 900, 9))
 
 
+def test_a_tight_crowd_is_found_behind_the_nearer_centroids_of_wide_lists(embeddings_of):
+    vectors = np.random.default_rng(3).normal(size=(3000, 64))
+    vectors[2000:] = 8 * np.eye(64)[0] + 0.01 * vectors[2000:]
+    vectors[:20, 0] = 4.5
+    vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+    rows = embeddings_of(vectors)
+    found = PostingIndex.build(rows).search(rows.where("vec_id < 20"), ratio=1.0)
+    in_crowd = {(query_id, vec_id) for query_id, _, vec_id, _ in by_brute_force(vectors, range(20)) if vec_id >= 2000}
+    assert len(in_crowd) > 100 and in_crowd <= set(tuples(found.select("query_id", "vec_id")))
+
+
 def test_enough_lists_are_opened_for_a_full_answer(embeddings_of):
     rows = embeddings_of(clustered(60))
     found = PostingIndex.build(rows, IndexSettings(list_size=2)).search(rows, ratio=1.0, k=25)
