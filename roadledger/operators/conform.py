@@ -40,11 +40,27 @@ def conform(rows: DataFrame, definition: str, defaults: Mapping[str, Column] | N
     cannot be cast to its type. Text is never cut; fractions are rounded for whole-number columns. Columns
     the rows lack take their entry in ``defaults``, or null.
     """
+    values, failures = _fit(rows, definition, defaults or {})
+    fails = _any(failures.values())
+    failed_columns = F.concat_ws(",", *(F.when(failure, name) for name, failure in failures.items()))
+    return Conformed(
+        rows.where(~fails).select(values), rows.where(fails).withColumn("failed_columns", failed_columns)
+    )
+
+
+def is_misfit(rows: DataFrame, definition: str) -> Column:
+    """Whether ``conform`` would reject a row for one of the columns that it already has."""
+    _, failures = _fit(rows, definition, {})
+    return _any(failures[name] for name in rows.columns if name in failures)
+
+
+def _fit(rows: DataFrame, definition: str, defaults: Mapping[str, Column]) -> tuple[list[Column], dict[str, Column]]:
+    """The table's columns, and for those that can fail the condition under which they do."""
     present = {column.name: column.dataType for column in rows.schema}
     values, failures = [], {}
     for target in StructType.fromDDL(definition):
         name, stored_type = target.name, _storage_type(target.dataType)
-        source = value = F.col(name) if name in present else (defaults or {}).get(name, F.lit(None))
+        source = value = F.col(name) if name in present else defaults.get(name, F.lit(None))
         checks = []
         if present.get(name) != stored_type:
             if isinstance(present.get(name), FractionalType) and isinstance(stored_type, IntegralType):
@@ -59,12 +75,7 @@ def conform(rows: DataFrame, definition: str, defaults: Mapping[str, Column] | N
         if checks:
             failures[name] = _any(checks)
         values.append(value.alias(name))
-
-    fails = _any(failures.values())
-    failed_columns = F.concat_ws(",", *(F.when(failure, name) for name, failure in failures.items()))
-    return Conformed(
-        rows.where(~fails).select(values), rows.where(fails).withColumn("failed_columns", failed_columns)
-    )
+    return values, failures
 
 
 def _any(conditions) -> Column:

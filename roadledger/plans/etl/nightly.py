@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.functions.temporal import epoch_seconds, is_within, timestamp_literal
-from roadledger.operators.conform import conform
+from roadledger.operators.conform import conform, is_misfit
 from roadledger.plans.etl.on_time import flag_on_time, is_on_time, on_time_limit
 from roadledger.plans.etl.transform import counted_trips, rejected_deliveries, with_fact_identity, with_measures
 from roadledger.plans.warehouse import calendars, dimensions, model, views
@@ -75,6 +75,8 @@ class Extract(NamedTuple):
     on_time_limit: float | None
     extracted: int
     transformed: int
+    # Deliveries whose own columns do not fit the fact table. The derived columns always do.
+    misfits: int
 
 
 def run_nightly_load(
@@ -121,11 +123,12 @@ def _extract(batch: Batch, source: Source, options: LoadOptions) -> Extract:
         # Ids mostly grow with time, so this range skips the files of older facts.
         stored = stored.where(F.col("delivery_id").between(ids["low"], ids["high"]))
 
-    def time_trips() -> tuple[DataFrame, float | None, int, int]:
-        sums = {"all": F.sum("deliveries_in_trip"), "valid": F.sum("deliveries")}
-        counted, totals = materialize_with_totals(counted_trips(deliveries, trips), "trips", **sums)
-        valid = counted.where(F.col("deliveries") > 0)
-        return valid, on_time_limit(valid, options.policy, "deliveries"), totals["all"] or 0, totals["valid"] or 0
+    def time_trips() -> tuple[DataFrame, float | None, int, int, int]:
+        misfits = F.count_if(is_misfit(deliveries, model.TABLES[model.FACT])).alias("misfits")
+        sums = {name: F.sum(name) for name in ("deliveries_in_trip", "deliveries", "misfits")}
+        counted, totals = materialize_with_totals(counted_trips(deliveries, trips, misfits), "trips", **sums)
+        valid = counted.where(F.col("deliveries") > 0).drop("misfits")
+        return valid, on_time_limit(valid, options.policy, "deliveries"), *(totals[name] or 0 for name in sums)
 
     def find_pending() -> DataFrame:
         pending = deliveries
@@ -170,7 +173,7 @@ def _load_facts(batch: Batch, extract: Extract, run_time: datetime) -> dict[str,
         batch.spark,
         {
             "facts": partial(batch.append, model.FACT, fitting),
-            "errors": partial(batch.append, LOAD_ERRORS, misfits),
+            "errors": partial(batch.append, LOAD_ERRORS, misfits if extract.misfits else misfits.limit(0)),
             "on_time": extract.trips.where(is_on_time(limit)).agg(F.sum("deliveries")).first,
         },
     )

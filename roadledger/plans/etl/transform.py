@@ -70,13 +70,14 @@ def valid_deliveries(deliveries: DataFrame, trips: DataFrame) -> DataFrame:
     return with_measures(extract_deliveries(deliveries, trips.where(has_valid_times())))
 
 
-def counted_trips(deliveries: DataFrame, trips: DataFrame) -> DataFrame:
+def counted_trips(deliveries: DataFrame, trips: DataFrame, *measures: Column) -> DataFrame:
     """The trips that have deliveries: ``deliveries_in_trip`` in all, of which ``deliveries`` are valid.
 
-    Whatever depends only on the trip can be computed here, on fewer rows and without a hot trip.
+    Whatever depends only on the trip can be computed here, on fewer rows and without a hot trip. ``measures``
+    are further aggregates of a trip's deliveries.
     """
     counts = deliveries.groupBy("trip_id").agg(
-        F.count("*").alias("deliveries_in_trip"), F.count_if(has_valid_weight()).alias("deliveries")
+        F.count("*").alias("deliveries_in_trip"), F.count_if(has_valid_weight()).alias("deliveries"), *measures
     )
     valid = F.when(F.col("_in_order"), F.col("deliveries")).otherwise(0)
     judged = trip_context(trips).withColumn("_in_order", has_valid_times())

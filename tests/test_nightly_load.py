@@ -7,7 +7,7 @@ from roadledger.plans.etl import nightly, queries, staging
 from roadledger.plans.etl.on_time import on_time_limit
 from roadledger.plans.etl.transform import costed_deliveries, rejected_deliveries, valid_deliveries
 from roadledger.plans.warehouse import model
-from roadledger.sources.store import Store
+from roadledger.sources.store import Batch, Store
 from roadledger.sources.tables import read_tables
 from tests.support import add_file, at, sorted_tuples, tuples
 
@@ -113,6 +113,23 @@ def test_a_run_can_look_at_recent_trips_only(spark, source, store):
     assert store.read(nightly.LOAD_ERRORS).isEmpty()
 
 
+@pytest.mark.parametrize(
+    "last, errors", [(delivery(2, 1), 0), (delivery(None, 1), 1), (delivery(2, 1, status="é" * 21), 1)]
+)
+def test_the_source_is_searched_for_misfits_only_if_it_has_some(spark, source_of, store, monkeypatch, last, errors):
+    inputs, append = {}, Batch.append
+
+    def noting_append(batch, table, rows, **options):
+        inputs[table] = rows.inputFiles()
+        return append(batch, table, rows, **options)
+
+    monkeypatch.setattr(Batch, "append", noting_append)
+    source = source_of(trips=[trip(1, 10)], deliveries=[delivery(1, 1, status="é" * 20), last])
+    report = nightly.run_nightly_load(spark, source, store.root, MONDAY)
+    assert (report.records_loaded, report.errors) == (2 - errors, errors)
+    assert store.read(nightly.LOAD_ERRORS).count() == errors == bool(inputs[nightly.LOAD_ERRORS])
+
+
 def test_an_unknown_policy_is_refused(spark):
     with pytest.raises(ValueError, match="six_hours"):
         on_time_limit(spark.range(1), "lenient")
