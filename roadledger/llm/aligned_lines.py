@@ -1,11 +1,10 @@
 """Removing blocks of lines that a document shares with an earlier one, by pairwise alignment.
 
-Hashes of rare lines show which documents overlap. For each of its rare lines a document is paired with the earliest
+Hashes of lines show which documents overlap. For each line that is not blank, a document is paired with the earliest
 holder of that line, so a group of copies gives one pair per member, never all pairs. Each pair is aligned by patience
-diff, and the common blocks leave the later document, together with any everyday lines inside them.
+diff, and the common blocks leave the later document, together with any short or blank lines inside them.
 
-A line is *rare* if at most ``rare_up_to`` different texts have it, or if it is no more common than the bulk of the
-document it stands in. The second rule finds near copies however many they are; a mere shared footer pairs nothing.
+Rare and frequent lines pair alike, so what a document loses depends on the earlier documents alone.
 Lines are compared without the blanks around them, by their length and 96 bits of hash. Texts are shuffled once.
 """
 
@@ -14,7 +13,7 @@ from collections import Counter
 from collections.abc import Hashable, Iterator, Sequence
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.llm.batches import Batches, Columns, map_batches
@@ -22,22 +21,18 @@ from roadledger.llm.corpus import ROW_KEY, editable, texts_of, unpack_row
 from roadledger.llm.working import stored, stored_alone
 from roadledger.operators.joins import spread_join
 
-RARE_UP_TO = 100
-
 # Shorter blocks, such as a lone "Thanks.", coincide by chance.
 SHORTEST_BLOCK = 20
 
 
-def remove_aligned_blocks(
-    documents: DataFrame, rare_up_to: int = RARE_UP_TO, shortest_block: int = SHORTEST_BLOCK
-) -> DataFrame:
+def remove_aligned_blocks(documents: DataFrame, shortest_block: int = SHORTEST_BLOCK) -> DataFrame:
     """Every row without the lines of its ``aligned_blocks``, with its former ``n_lines`` and ``n_removed_lines``.
 
     Lines end at a line feed. A null text becomes empty, and an empty text is one blank line.
     """
 
     def removed_lines() -> DataFrame:
-        blocks = aligned_blocks(documents, rare_up_to, shortest_block)
+        blocks = aligned_blocks(documents, shortest_block)
         line = F.explode(F.sequence("first_line", F.col("first_line") + F.col("n_lines") - 1)).alias("line")
         return blocks.select(*ROW_KEY, line).groupBy(ROW_KEY).agg(F.collect_set("line").alias("removed"))
 
@@ -55,9 +50,7 @@ def remove_aligned_blocks(
     return unpack_row(edited, "text", "n_lines", "n_removed_lines")
 
 
-def aligned_blocks(
-    documents: DataFrame, rare_up_to: int = RARE_UP_TO, shortest_block: int = SHORTEST_BLOCK
-) -> DataFrame:
+def aligned_blocks(documents: DataFrame, shortest_block: int = SHORTEST_BLOCK) -> DataFrame:
     """Common blocks of at least ``shortest_block`` characters, judged on the input, with lines counted from 0.
 
     Returns ``doc_id``, ``version``, ``first_line``, ``n_lines``, ``earlier_id`` and ``earlier_line``. Earlier means a
@@ -68,7 +61,7 @@ def aligned_blocks(
     outlines = identified.select(*ROW_KEY, F.transform(bare_lines, _fingerprint).alias("lines"))
     outlines = stored(outlines.dropDuplicates(ROW_KEY), "line-outlines")
     earlier = outlines.toDF("earlier_id", "earlier_version", "earlier_lines")
-    pairs = spread_join(_overlapping_pairs(outlines, rare_up_to), outlines, ROW_KEY)
+    pairs = spread_join(_overlapping_pairs(outlines), outlines, ROW_KEY)
     pairs = spread_join(pairs, earlier, ["earlier_id", "earlier_version"])
     schema = "doc_id long, version long, first_line int, n_lines int, earlier_id long, earlier_line int"
     return map_batches(pairs, _align_pairs, schema, shortest_block)
@@ -78,19 +71,10 @@ def _fingerprint(line: Column) -> Column:
     return F.struct(F.xxhash64(line).alias("hash"), F.hash(line).alias("check"), F.length(line).alias("chars"))
 
 
-def _overlapping_pairs(outlines: DataFrame, rare_up_to: int) -> DataFrame:
-    whole = F.aggregate("lines.chars", F.lit(0).cast("long"), lambda total, chars: total + chars)
-    lines = outlines.withColumn("whole", whole).select(*ROW_KEY, "whole", F.inline("lines")).where("chars > 0")
-    in_texts = lines.groupBy("hash", "version").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("uses"))
-    holders = in_texts.groupBy("hash").agg(
-        F.count("*").alias("texts"), F.min(F.struct(ROW_KEY)).alias("earliest"), F.sum("uses").alias("uses")
-    )
-
-    # The characters of the document's lines that are at least as common as this one.
-    as_common = F.sum("chars").over(Window.partitionBy(ROW_KEY).orderBy(F.desc("texts")))
-    is_rare = (F.col("texts") <= max(rare_up_to, 1)) | (2 * as_common > F.col("whole"))
-    rare = spread_join(lines, holders.where("uses > 1"), "hash").withColumn("is_rare", is_rare).where("is_rare")
-    later = rare.where("earliest.doc_id < doc_id")
+def _overlapping_pairs(outlines: DataFrame) -> DataFrame:
+    held = outlines.select(*ROW_KEY, F.inline("lines")).where("chars > 0")
+    holders = held.groupBy("hash").agg(F.min(F.struct(ROW_KEY)).alias("earliest"), F.max("doc_id").alias("last_id"))
+    later = spread_join(held, holders.where("earliest.doc_id < last_id"), "hash").where("earliest.doc_id < doc_id")
     return later.selectExpr(*ROW_KEY, "earliest.doc_id AS earlier_id", "earliest.version AS earlier_version").distinct()
 
 

@@ -1,17 +1,12 @@
 from collections import defaultdict
 from itertools import pairwise
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from roadledger.llm import queries
-from roadledger.llm.aligned_lines import (
-    RARE_UP_TO,
-    SHORTEST_BLOCK,
-    aligned_blocks,
-    common_blocks,
-    remove_aligned_blocks,
-)
+from roadledger.llm.aligned_lines import SHORTEST_BLOCK, aligned_blocks, common_blocks, remove_aligned_blocks
 from roadledger.llm.corpus import read_corpus_table
 from tests.llm.corpora import CLASHING_NAMES, prose, with_clashing_columns
 from tests.support import sorted_tuples, tuples
@@ -35,8 +30,7 @@ def by_brute_force(rows: list[tuple]) -> list[tuple]:
         lines, gone = bare(text), set()
         for line in filter(None, set(lines) if doc_id is not None else ()):
             earlier, earlier_id = next(iter(holders[line].items()))
-            rarer = sum(len(other) for other in lines if len(holders[other]) < len(holders[line]))
-            if earlier_id < doc_id and (len(holders[line]) <= RARE_UP_TO or 2 * rarer < sum(map(len, lines))):
+            if earlier_id < doc_id:
                 for first, _, count in common_blocks(lines, bare(earlier)):
                     if sum(map(len, lines[first : first + count])) >= SHORTEST_BLOCK:
                         gone.update(range(first, first + count))
@@ -66,12 +60,12 @@ def test_blocks_are_equal_and_in_order(left, right):
     assert common_blocks(left, left) == ([(0, 0, len(left))] if left else [])
 
 
-def test_a_common_line_goes_only_from_a_document_that_a_rare_line_pairs(documents_of):
+def test_a_common_line_goes_from_every_later_document(documents_of):
     layout = {1: "aFbc", 2: "xaFby", 3: "dFe", 4: "gFh", 5: "cz", None: "aFbc"}
     rows = documents_of([(n, text_of(each)) for n, each in layout.items()]).select("doc_id", "text")
-    cut = remove_aligned_blocks(with_clashing_columns(rows), rare_up_to=2)
+    cut = remove_aligned_blocks(with_clashing_columns(rows))
     assert cut.columns == ["doc_id", "text", *CLASHING_NAMES, "n_lines", "n_removed_lines"]
-    expected = layout | {2: "xy", 5: "z"}
+    expected = layout | {2: "xy", 3: "de", 4: "gh", 5: "z"}
     assert dict(tuples(cut.select("doc_id", "text"))) == {n: text_of(each) for n, each in expected.items()}
 
 
@@ -79,3 +73,14 @@ def test_a_crowd_of_near_copies_gives_one_pair_per_member(documents_of):
     rows = [(n, f"{text_of('ab')}\n  note {n}\n {text_of('c')}\r") for n in range(1500)]
     blocks = aligned_blocks(documents_of(rows)).drop("version")
     assert sorted_tuples(blocks) == [block for n in range(1, 1500) for block in [(n, 0, 2, 0, 0), (n, 3, 1, 0, 3)]]
+
+
+@pytest.mark.parametrize("holders", [50, 5000])
+@pytest.mark.parametrize("block", ["a", "abc"])
+def test_a_block_stays_only_in_its_first_holder_however_many_share_it(documents_of, block, holders):
+    own = {n: (prose(1000 + n, 40), prose(10_000 + n, 40)) for n in range(holders)}
+    rows = [(n, f"{head}\n{text_of(block)}\n{tail}") for n, (head, tail) in own.items()]
+    cut = remove_aligned_blocks(documents_of(rows)).select("doc_id", "text")
+    assert sorted_tuples(cut) == [rows[0], *((n, "\n".join(own[n])) for n in range(1, holders))]
+    blocks = aligned_blocks(documents_of(rows)).drop("version")
+    assert sorted_tuples(blocks) == [(n, 1, len(block), 0, 1) for n in range(1, holders)]
