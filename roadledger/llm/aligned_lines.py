@@ -1,8 +1,9 @@
 """Removing blocks of lines that a document shares with an earlier one, by pairwise alignment.
 
-Hashes of lines show which documents overlap. For each line that is not blank, a document is paired with the earliest
-holder of that line, so a group of copies gives one pair per member, never all pairs. Each pair is aligned by patience
-diff, and the common blocks leave the later document, together with any short or blank lines inside them.
+Hashes show which documents overlap. A document is paired with the earliest holder of each of its lines, of each two
+lines in a row and of its whole text, so the pairs grow with the lines, never with the square of a group of copies. Each
+pair is aligned by patience diff, and the common blocks leave the later document, together with any short or blank lines
+inside them. An alignment keeps the order of lines: a block that is out of order against every partner stays.
 
 Rare and frequent lines pair alike, so what a document loses depends on the earlier documents alone.
 Lines are compared without the blanks around them, by their length and 96 bits of hash. Texts are shuffled once.
@@ -71,8 +72,24 @@ def _fingerprint(line: Column) -> Column:
     return F.struct(F.xxhash64(line).alias("hash"), F.hash(line).alias("check"), F.length(line).alias("chars"))
 
 
+def _pairing_hashes(outlines: DataFrame) -> DataFrame:
+    """A ``hash`` for each line that is not blank, for each two of them in a row and for the whole text.
+
+    The text's edges count as neighbours of its first and last line, since equal beginnings and endings always align.
+    A line that the text has only once gets a second hash, since a holder that repeats it may give no anchor.
+    """
+    written = F.filter("lines", lambda line: line["chars"] > 0)["hash"]
+    edge = F.array(F.lit(0).cast("long"))
+    twos = F.zip_with(F.concat(edge, "written"), F.concat("written", edge), lambda one, two: F.xxhash64(one, two))
+    ordered = F.sort_array("written")
+    repeated = F.zip_with(ordered, F.concat(edge, ordered), lambda one, before: F.when(one == before, one))
+    unique = F.transform(F.array_except("written", repeated), lambda line: F.xxhash64(line))
+    hashes = F.explode(F.concat("written", unique, twos, F.array(F.xxhash64("lines"))))
+    return outlines.withColumn("written", written).where("size(written) > 0").select(*ROW_KEY, hashes.alias("hash"))
+
+
 def _overlapping_pairs(outlines: DataFrame) -> DataFrame:
-    held = outlines.select(*ROW_KEY, F.inline("lines")).where("chars > 0")
+    held = _pairing_hashes(outlines)
     holders = held.groupBy("hash").agg(F.min(F.struct(ROW_KEY)).alias("earliest"), F.max("doc_id").alias("last_id"))
     later = spread_join(held, holders.where("earliest.doc_id < last_id"), "hash").where("earliest.doc_id < doc_id")
     return later.selectExpr(*ROW_KEY, "earliest.doc_id AS earlier_id", "earliest.version AS earlier_version").distinct()

@@ -1,4 +1,4 @@
-from collections import defaultdict
+from collections import Counter
 from itertools import pairwise
 
 import pytest
@@ -21,15 +21,19 @@ def by_brute_force(rows: list[tuple]) -> list[tuple]:
     def bare(text):
         return [line.strip(" \t\r") for line in text.split("\n")]
 
+    def traits(text):
+        written = list(filter(None, bare(text)))
+        unique = [(line,) for line, count in Counter(written).items() if count == 1]
+        return {*written, *unique, *pairwise([None, *written, None]), ("whole", tuple(bare(text)))} if written else ()
+
     documents = [(row[0], row[1] or "") for row in rows]
-    holders, results = defaultdict(dict), []
+    earliest, results = {}, []
     for doc_id, text in sorted(row for row in documents if row[0] is not None):
-        for line in filter(None, bare(text)):
-            holders[line].setdefault(text, doc_id)
+        for trait in traits(text):
+            earliest.setdefault(trait, (doc_id, text))
     for doc_id, text in documents:
         lines, gone = bare(text), set()
-        for line in filter(None, set(lines) if doc_id is not None else ()):
-            earlier, earlier_id = next(iter(holders[line].items()))
+        for earlier_id, earlier in {earliest[trait] for trait in traits(text) if doc_id is not None}:
             if earlier_id < doc_id:
                 for first, _, count in common_blocks(lines, bare(earlier)):
                     if sum(map(len, lines[first : first + count])) >= SHORTEST_BLOCK:
@@ -84,3 +88,20 @@ def test_a_block_stays_only_in_its_first_holder_however_many_share_it(documents_
     assert sorted_tuples(cut) == [rows[0], *((n, "\n".join(own[n])) for n in range(1, holders))]
     blocks = aligned_blocks(documents_of(rows)).drop("version")
     assert sorted_tuples(blocks) == [(n, 1, len(block), 0, 1) for n in range(1, holders)]
+
+
+@pytest.mark.parametrize(
+    ("layouts", "expected"),
+    [
+        pytest.param(["abcde", "cdeab", "cdeab", "cdeab"], ["abcde", "ab", "", ""], id="reordered copies"),
+        pytest.param(["abcde", "ucdeabv", "wcdeabx"], ["abcde", "uabv", "wx"], id="two lines in a row"),
+        pytest.param(["uavaw", "ax", "ay", "ra", "sa"], ["uavaw", "ax", "y", "r", "s"], id="repeated at first"),
+        pytest.param(["uav", "axay", "azaw", "raqa", "sata"], ["uav", "axay", "zw", "raqa", "st"], id="edges"),
+        pytest.param(
+            ["az", "uabbzv", "waabzzx", "abbbz", "abbbz"], ["az", "ubbv", "waabzzx", "b", ""], id="whole text"
+        ),
+    ],
+)
+def test_a_block_that_its_first_holder_does_not_match_goes_by_a_closer_one(documents_of, layouts, expected):
+    cut = remove_aligned_blocks(documents_of(list(enumerate(map(text_of, layouts)))))
+    assert sorted_tuples(cut.select("doc_id", "text")) == list(enumerate(map(text_of, expected)))
