@@ -121,8 +121,9 @@ def customer_profiles(
 ) -> DataFrame:
     """One row per exact customer name: type, volume category, and the date and city of the first delivery."""
     made = F.when(F.col("delivered_datetime").isNotNull(), F.struct("delivered_datetime", "delivery_id", "trip_id"))
+    # Taking the least struct sorts the deliveries by group, and a hash sorts faster than names that begin alike.
     customers = (
-        deliveries.groupBy(model.customer_name())
+        deliveries.groupBy(F.xxhash64(model.customer_name()), model.customer_name())
         .agg(F.count("*").alias("total_deliveries"), F.min(made).alias("first"))
         .select("customer_name", "total_deliveries", "first.delivered_datetime", "first.trip_id")
     )

@@ -22,6 +22,8 @@ JOB = "star_refresh"
 
 _MEMBERS = ("vehicle", "driver", "route")
 _KEYS = [f"{member}_key" for member in _MEMBERS]
+# A fact gets the warehouse's own tracking number, and is timed by its trip.
+_UNUSED_BY_FACTS = ("delivery_address", "tracking_number", "scheduled_datetime")
 
 
 def refresh_star(spark: SparkSession, source: Source, warehouse: str, run_time: datetime) -> Snapshot:
@@ -63,7 +65,7 @@ def _stage_refresh(batch: Batch, before: Snapshot, source: Source, run_time: dat
     if before.count(model.FACT):
         _repoint_facts(batch, before, all_trips)
         deliveries = deliveries.join(before.read(model.FACT).select("delivery_id"), "delivery_id", "left_anti")
-        deliveries = materialize(deliveries.drop("delivery_address"), "pending")
+        deliveries = materialize(deliveries.drop(*_UNUSED_BY_FACTS), "pending")
         timed = materialize(timed.join(deliveries.select("trip_id").distinct(), "trip_id"), "pending-trips")
     keyed_trips = star.resolve_trip_keys(timed, batch, versioned_drivers=True)
     facts = star.complete_facts(deliveries, keyed_trips, prepared["customers"], limit, run_time)
@@ -98,7 +100,7 @@ def _repoint_facts(batch: Batch, before: Snapshot, trips: DataFrame) -> None:
 
     A trip that has left the source is resolved by the members that its facts pointed to.
     """
-    folder = F.regexp_extract("_metadata.file_path", r"([^/]+/[^/]+)/[^/]+$", 1).alias("folder")
+    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 2).alias("folder")
     stored = before.read(model.FACT).select("trip_id", "date_key", F.struct(_KEYS).alias("old"), folder).distinct()
     former_drivers = before.read("dim_driver").selectExpr("driver_key AS old_key", "driver_id AS old_driver_id")
     identified = (

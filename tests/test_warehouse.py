@@ -2,6 +2,7 @@ from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from roadledger.defaults import RUN_TIME
@@ -250,6 +251,25 @@ def test_a_refresh_repoints_only_the_folders_that_need_it(spark, carrier, store)
     assert seen_by_roles(spark)[0] == [("Bo", "Individual", 2026)]
 
 
+def test_a_refresh_matches_no_pattern_per_fact_and_copies_only_what_facts_need(spark, carrier, tmp_path, monkeypatch):
+    written, save = {}, DataFrameWriter.save
+
+    def recording(writer: DataFrameWriter, path: str) -> None:
+        written[Path(path).name.rpartition("-")[0]] = writer._df
+        save(writer, path)
+
+    warehouse = str(tmp_path / "almacén central")
+    first = refresh.refresh_star(spark, carrier, warehouse, at("2026-06-02"))
+    add_file(carrier, "fleet_updates", [status_update(1, "2026-06-02", "2026-06-01", "inactive")])
+    monkeypatch.setattr(DataFrameWriter, "save", recording)
+    second = refresh.refresh_star(spark, carrier, warehouse, at("2026-06-03"))
+
+    assert tuples(star.facts_with_members(second, driver_key=["status"]).select("status")) == [("inactive",)]
+    assert tuples(written["stored-trips"].select("folder")) == [(first.parts(model.FACT)[0].folder,)]
+    assert "regexp" not in written["stored-trips"]._jdf.queryExecution().optimizedPlan().toString()
+    assert not {"delivery_address", "tracking_number", "scheduled_datetime"} & set(written["pending"].columns)
+
+
 def test_published_names_follow_finished_loads_and_can_be_restored_from_their_script(spark, carrier, store):
     views.publish(star.build_star(spark, carrier, store.root, RUN_TIME), "lasting")
     add_delivery(carrier, 2, "2027-01-01", "Shop")
