@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.functions.temporal import epoch_seconds, is_within, timestamp_literal
-from roadledger.operators.conform import conform, is_misfit
+from roadledger.operators.conform import Conformed, conform, is_misfit
+from roadledger.operators.membership import not_among, possibly_among
 from roadledger.plans.etl.on_time import flag_on_time, is_on_time, on_time_limit
 from roadledger.plans.etl.transform import counted_trips, rejected_deliveries, with_fact_identity, with_measures
 from roadledger.plans.warehouse import calendars, dimensions, model, views
 from roadledger.plans.warehouse.changes import DRIVER_HISTORY, with_driver_version
 from roadledger.session import concurrently
-from roadledger.sources.scratch import materialize, materialize_with_totals, scratch_scope
+from roadledger.sources.scratch import materialize, materialize_with_count, materialize_with_totals, scratch_scope
 from roadledger.sources.store import Batch, Snapshot, Store
 from roadledger.sources.tables import Source, has_table, read_stable, read_table, read_tables, small_table
 
@@ -70,6 +71,8 @@ class Extract(NamedTuple):
 
     # The source's deliveries that the warehouse does not hold yet, with the key of the customer that they name.
     pending: DataFrame
+    # How many those are; None if no stored facts were looked for.
+    pending_rows: int | None
     # One row per trip with valid deliveries. That is enough for the median and the dimension members.
     trips: DataFrame
     on_time_limit: float | None
@@ -127,17 +130,17 @@ def _extract(batch: Batch, source: Source, options: LoadOptions) -> Extract:
         misfits = F.count_if(is_misfit(deliveries, model.TABLES[model.FACT])).alias("misfits")
         sums = {name: F.sum(name) for name in ("deliveries_in_trip", "deliveries", "misfits")}
         counted, totals = materialize_with_totals(counted_trips(deliveries, trips, misfits), "trips", **sums)
-        valid = counted.where(F.col("deliveries") > 0).drop("misfits")
+        valid = counted.where(F.col("deliveries") > 0)
         return valid, on_time_limit(valid, options.policy, "deliveries"), *(totals[name] or 0 for name in sums)
 
-    def find_pending() -> DataFrame:
-        pending = deliveries
+    def find_pending() -> tuple[DataFrame, int | None]:
+        pending, size = deliveries, None
         if options.skip_stored and batch.count(model.FACT):
-            pending = materialize(deliveries.join(stored, "delivery_id", "left_anti"), "pending")
-        return _with_named_customers(batch, source, pending)
+            pending, size = materialize_with_count(not_among(deliveries, stored, "delivery_id"), "pending")
+        return _with_named_customers(batch, source, pending), size
 
     found = concurrently(batch.spark, {"trips": time_trips, "pending": find_pending})
-    return Extract(found["pending"], *found["trips"])
+    return Extract(*found["pending"], *found["trips"])
 
 
 def _with_named_customers(batch: Batch, source: Source, pending: DataFrame) -> DataFrame:
@@ -166,9 +169,15 @@ def _load(batch: Batch, extract: Extract, run_time: datetime) -> dict[str, int]:
 
 
 def _load_facts(batch: Batch, extract: Extract, run_time: datetime) -> dict[str, int]:
-    limit = extract.on_time_limit
-    valid = with_measures(extract.pending.join(_with_member_keys(extract.trips, batch), "trip_id"))
-    fitting, misfits = conform(with_fact_identity(flag_on_time(valid, limit), run_time), model.TABLES[model.FACT])
+    limit, needed = extract.on_time_limit, extract.trips
+    if extract.pending_rows is not None:
+        needed = possibly_among(needed, extract.pending, "trip_id", extract.pending_rows)
+
+    def facts_of(trips: DataFrame) -> Conformed:
+        valid = with_measures(extract.pending.join(_with_member_keys(trips.drop("misfits"), batch), "trip_id"))
+        return conform(with_fact_identity(flag_on_time(valid, limit), run_time), model.TABLES[model.FACT])
+
+    fitting, misfits = facts_of(needed).fitting, facts_of(extract.trips.where("misfits > 0")).rejected
     done = concurrently(
         batch.spark,
         {

@@ -1,15 +1,17 @@
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from roadledger.functions.temporal import epoch_seconds
+from roadledger.operators import membership
 from roadledger.plans.etl import nightly, queries, staging
 from roadledger.plans.etl.on_time import on_time_limit
 from roadledger.plans.etl.transform import costed_deliveries, rejected_deliveries, valid_deliveries
 from roadledger.plans.warehouse import model
 from roadledger.sources.store import Batch, Store
 from roadledger.sources.tables import read_tables
-from tests.support import add_file, at, sorted_tuples, tuples
+from tests.support import add_file, at, rows_through, sorted_tuples, tuples
 
 MONDAY, TUESDAY = at("2026-06-08 02:00"), at("2026-06-09 02:00")
 
@@ -130,6 +132,37 @@ def test_the_source_is_searched_for_misfits_only_if_it_has_some(spark, source_of
     assert store.read(nightly.LOAD_ERRORS).count() == errors == bool(inputs[nightly.LOAD_ERRORS])
 
 
+def test_a_later_run_shuffles_few_of_the_stored_deliveries_and_their_trips(
+    spark, source_of, store, configure, monkeypatch
+):
+    source = source_of(trips=[trip(n, 10) for n in range(1020)], deliveries=[delivery(n, n) for n in range(1000)])
+    nightly.run_nightly_load(spark, source, store.root, MONDAY)
+    add_file(source, "deliveries", [delivery(n, n) for n in range(1000, 1020)])
+    shuffled, save = {}, DataFrameWriter.save
+
+    def counting(writer: DataFrameWriter, path: str) -> None:
+        save(writer, path)
+        for table in ("pending", model.FACT):
+            if f"/{table}" in path:
+                shuffled[table] = rows_through(writer._df, "Exchange hashpartitioning", "shuffleRecordsWritten")
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(DataFrameWriter, "save", counting)
+    assert nightly.run_nightly_load(spark, source, store.root, TUESDAY).records_loaded == 20
+    assert 20 <= shuffled["pending"] < 200 and 20 <= shuffled[model.FACT] < 200
+
+
+@pytest.mark.parametrize("most_words", [1, membership.MOST_WORDS])
+def test_new_rows_are_found_exactly_however_full_the_filter_is(frame, monkeypatch, most_words):
+    monkeypatch.setattr(membership, "MOST_WORDS", most_words)
+    ids = [None, 0, 2**63 - 1, -(2**63), *(n * 7**18 for n in range(-500, 500))]
+    rows = frame("place int, id bigint", enumerate(ids * 2))
+    for stored in ([], ids[::2], ids[1::2], ids):
+        known = frame("id bigint", [(key,) for key in stored])
+        expected = rows.join(known, "id", "left_anti").select(rows.columns)
+        assert sorted_tuples(membership.not_among(rows, known, "id")) == sorted_tuples(expected)
+
+
 def test_an_unknown_policy_is_refused(spark):
     with pytest.raises(ValueError, match="six_hours"):
         on_time_limit(spark.range(1), "lenient")
